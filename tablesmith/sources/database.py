@@ -1,0 +1,34 @@
+"""Exchanging tables with a relational database. Its JDBC jar must be on Spark's class path."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_database(
+    spark: SparkSession, url: str, query: str, split_by: str, tasks: int, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a query's result over ``tasks`` connections, each taking a range of the column ``split_by``.
+
+    The column holds numbers, dates or timestamps. Rows in which it is null are read too.
+    """
+
+    def read(table: str, **more: object) -> DataFrame:
+        return spark.read.load(format="jdbc", url=url, dbtable=table, **{**(options or {}), **more})
+
+    source = f"({query}) source_rows"
+    low, high = read(f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {source}) limits").first()
+    if low is None:
+        return read(source)
+    return read(source, partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=tasks)
+
+
+def write_database(
+    rows: DataFrame, url: str, table: str, tasks: int, options: Mapping[str, str] | None = None
+) -> None:
+    """Insert rows in batches over at most ``tasks`` connections, creating the table if it is absent.
+
+    Each task is one transaction. Give the table a primary key if a retried task must not insert twice.
+    """
+    settings = {"batchsize": 10_000, **(options or {})}
+    rows.write.save(format="jdbc", mode="append", url=url, dbtable=table, numPartitions=tasks, **settings)
