@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators.ordered import last_id
 from tablesmith.plans.bibliography import load, tables
-from tablesmith.plans.bibliography.records import read_records, readable_records
+from tablesmith.plans.bibliography.records import deliveries, read_parsed, read_records
 from tablesmith.plans.bibliography.tables import AUTHORS, AUTHORSHIPS
 from tablesmith.sources.scratch import materialize
 from tablesmith.sources.store import TableStore
@@ -15,18 +15,6 @@ from tablesmith.sources.store import TableStore
 LATER_DELIVERY = date(2024, 10, 1)
 
 
-def parsed_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The named columns of the folder's readable records."""
-    return readable_records(read_records(spark, data_dir), *columns)
-
-
-def deliveries(spark: SparkSession, data_dir: str, cut: date) -> tuple[DataFrame, DataFrame]:
-    """The records received before ``cut``, and the others."""
-    records = read_records(spark, data_dir)
-    early = F.col("received_at") < cut
-    return records.where(early), records.where(~early)
-
-
 def load_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all records into the four tables and read them back as one."""
     store = TableStore.temporary(spark, "bibliography")
@@ -43,36 +31,36 @@ def validate_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first description of each ISSN, and the unknown journal."""
-    return tables.journals(parsed_records(spark, data_dir, *tables.JOURNAL_COLUMNS))
+    return tables.journals(read_parsed(spark, data_dir, *tables.JOURNAL_COLUMNS))
 
 
 def extract_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors, numbered without gaps in order of first appearance."""
-    return tables.new_authors(parsed_records(spark, data_dir, "record_no", "authors"), AUTHORS.empty(spark))
+    return tables.new_authors(read_parsed(spark, data_dir, "record_no", "authors"), AUTHORS.empty(spark))
 
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One article per readable record, with its publication date as year, month and day."""
-    return parsed_records(spark, data_dir, *tables.ARTICLE_COLUMNS)
+    return read_parsed(spark, data_dir, *tables.ARTICLE_COLUMNS)
 
 
 def extract_authorships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge between authors and pmids, which keeps articles without an author."""
-    parsed = materialize(parsed_records(spark, data_dir, *tables.AUTHOR_COLUMNS))
+    parsed = materialize(read_parsed(spark, data_dir, *tables.AUTHOR_COLUMNS))
     authors = tables.new_authors(parsed, AUTHORS.empty(spark))
     return tables.new_authorships(parsed, authors, AUTHORSHIPS.empty(spark))
 
 
 def articles_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles of the legacy load, which inherit a volume, issue or date that they do not set."""
-    parsed = materialize(parsed_records(spark, data_dir, *tables.INHERITANCE_COLUMNS))
+    parsed = materialize(read_parsed(spark, data_dir, *tables.INHERITANCE_COLUMNS))
     return tables.inherit_from_previous(parsed)
 
 
 def flatten_author_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author entry with the attributes, group name and affiliations that the author table drops."""
     columns = ("record_no", "pmid", "list_complete", "author_entries")
-    return tables.author_entries(parsed_records(spark, data_dir, *columns))
+    return tables.author_entries(read_parsed(spark, data_dir, *columns))
 
 
 def check_article_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What a citation record holds, and how its parts become columns."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +80,13 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "publication_xml"), "record_no")
 
 
+def deliveries(spark: SparkSession, data_dir: str, cut: date) -> tuple[DataFrame, DataFrame]:
+    """The records received before ``cut``, and the others."""
+    records = read_records(spark, data_dir)
+    early = F.col("received_at") < cut
+    return records.where(early), records.where(~early)
+
+
 def parse_records(records: DataFrame, *columns: str) -> DataFrame:
     """``readable`` and the named columns of every record; only what they need is extracted.
 
@@ -97,6 +106,11 @@ def readable_records(records: DataFrame, *columns: str) -> DataFrame:
     return parse_records(records, *columns).where("readable").drop("readable")
 
 
+def read_parsed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named columns of the readable records in a folder of input tables."""
+    return readable_records(read_records(spark, data_dir), *columns)
+
+
 def _conversions(extracted: set[str]) -> dict[str, Column]:
     converted = partial_date(*_DATE) if extracted >= set(_DATE) else {}
     if "pmid_text" in extracted:

@@ -33,10 +33,11 @@ def identify_people(parsed: DataFrame, max_namesakes: float = MAX_NAMESAKES) ->
     People are numbered from 1 in order of first appearance.
     """
     entries = materialize(_entries(parsed).withColumn("entry", F.monotonically_increasing_id()))
-    forms = materialize(_forms(entries, max_namesakes))
-    nodes = lookup(entries, forms.select("form", "sole_node"), ["form"], "inner")
-    nodes = nodes.withColumn("node", F.coalesce("sole_node", "entry"))
-    agreements = materialize(_agreements(nodes, entries, _blocks(forms), max_namesakes))
+    blocks = materialize(_blocks(materialize(_forms(entries))))
+    names = blocks.where("whole_name").groupBy("form", "entry").agg(F.max("namesakes").alias("namesakes"))
+    rare = names.where(F.col("namesakes") <= max_namesakes).selectExpr("form", "entry AS sole_node")
+    nodes = materialize(lookup(entries, rare, ["form"]).withColumn("node", F.coalesce("sole_node", "entry")))
+    agreements = materialize(_agreements(nodes, blocks, max_namesakes))
     peaceful = agreements.groupBy("block", "clue").agg(F.expr(f"{_CONFLICT} AS conflict")).where("NOT conflict")
     edges = star_edges(lookup(agreements, peaceful, ["block", "clue"], "left_semi"), ["block", "clue"], "node")
     linked = materialize(label_components(nodes.drop("clues"), "node", edges))
@@ -74,41 +75,48 @@ def _entries(parsed: DataFrame) -> DataFrame:
     return folded.selectExpr(*APPEARANCE, *NAME, "clues", f"explode(IF(surname || fore = '', NULL, array({form}))) form")
 
 
-def _forms(entries: DataFrame, max_namesakes: float) -> DataFrame:
-    """Each form with the namesakes expected ``by_initial`` and ``by_name``, and a ``sole_node`` if it is rare."""
+def _forms(entries: DataFrame) -> DataFrame:
+    """Each form with the number of other people expected to share it ``by_initial`` and ``by_name``.
+
+    A form with many times the usual number of entries is taken to stand for that many people.
+    """
     forms = materialize(entries.groupBy("form").agg(F.min("entry").alias("entry"), F.count("*").alias("entries")))
-    total = max(forms.count(), 1)
-    parts = counted = forms.selectExpr("*", "form.surname", "form.initial", "form.given")
+    total, usual = forms.agg(F.count("*"), F.avg("entries")).first()
+    parts = counted = forms.selectExpr("*", "form.*", f"greatest(1, entries / {usual or 1}D) AS people")
     for part in ("surname", "initial", "given"):
-        counted = lookup(counted, parts.groupBy(part).agg(F.expr(f"count(*) - 0.5D AS with_{part}")), [part], "inner")
+        counted = lookup(counted, parts.groupBy(part).agg(F.sum("people").alias(f"with_{part}")), [part], "inner")
+        # The form itself is left out of the count; half a person stands in for those who have not published.
+        counted = counted.withColumn(f"with_{part}", F.expr(f"with_{part} - people + 0.5"))
     return counted.selectExpr(
-        "form",
-        "entries",
-        f"with_surname * with_initial / {total} AS by_initial",
-        f"IF(given IS NULL, by_initial, with_surname * with_given / {total}) AS by_name",
-        f"IF(by_name <= {max_namesakes}, entry, NULL) AS sole_node",
+        *forms.columns,
+        f"with_surname * with_initial / {total or 1} AS by_initial",
+        f"IF(given IS NULL, by_initial, with_surname * with_given / {total or 1}) AS by_name",
     )
 
 
 def _blocks(forms: DataFrame) -> DataFrame:
-    """The name keys under which a form meets other nodes: itself, surname and initial, and near spellings."""
+    """The name keys under which a form meets others: itself, its surname and initial, and its near spellings.
+
+    A key is as common as its most common form, so a slip in a common name does not pass for a rare name.
+    """
     near = f"""IF(form.given IS NULL OR length(form.surname) < {MIN_SLIP_LENGTH}, array(), array_distinct(transform(
         sequence(1, length(form.surname) + 1),
-        cut -> struct(xxhash64('near', overlay(form.surname, '', cut, 1), form.given), 2 * by_name))))"""
-    exact = "array(struct(xxhash64(to_json(form)), by_name + 0), struct(xxhash64(form.surname, form.initial), by_initial + 0))"
-    blocks = forms.selectExpr(
-        "form", "IF(sole_node IS NULL, entries, 1) AS nodes", f"inline({exact} || {near}) AS (block, namesakes)"
+        cut -> struct(xxhash64('near', overlay(form.surname, '', cut, 1), form.given), TRUE))))"""
+    exact = "array(struct(xxhash64(to_json(form)), TRUE), struct(xxhash64(form.surname, form.initial), FALSE))"
+    keys = forms.selectExpr("*", f"inline({exact} || {near}) AS (block, whole_name)")
+    blocks = keys.groupBy("block").agg(
+        F.expr("max(IF(whole_name, by_name, by_initial)) AS namesakes"),
+        F.expr("count(*) > 1 OR any(block = xxhash64(to_json(form))) AS useful"),
     )
-    shared = blocks.groupBy("block").agg(F.sum("nodes").alias("met")).where("met > 1")
-    return lookup(blocks.drop("nodes"), shared, ["block"], "left_semi")
+    return lookup(keys.select("form", "entry", "block", "whole_name"), blocks.where("useful"), ["block"], "inner")
 
 
-def _agreements(nodes: DataFrame, entries: DataFrame, blocks: DataFrame, max_namesakes: float) -> DataFrame:
+def _agreements(nodes: DataFrame, blocks: DataFrame, max_namesakes: float) -> DataFrame:
     """Each node under every name key and clue that together are too rare to be shared by chance."""
-    shares = entries.selectExpr("explode(clues) AS clue").groupBy("clue").count().where("count > 1")
+    shares = nodes.selectExpr("explode(clues) AS clue").groupBy("clue").count().where("count > 1")
     keyed = nodes.join(blocks, "form").selectExpr("node", "form", "block", "namesakes", "explode(clues) AS clue")
     weighed = lookup(keyed.distinct(), shares, ["clue"], "inner")
-    telling = weighed.where(f"namesakes * count <= {max_namesakes * entries.count()}D")
+    telling = weighed.where(f"namesakes * count <= {max_namesakes * nodes.count()}D")
     return telling.select("block", "clue", "node", "form")
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesmith.plans.bibliography.queries import parsed_records
+from tablesmith.plans.bibliography.records import read_parsed
 from tablesmith.plans.network import coauthors, people
 
 
 def _bylines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coauthors.bylines(parsed_records(spark, data_dir, "pmid", "authors"))
+    return coauthors.bylines(read_parsed(spark, data_dir, "pmid", "authors"))
 
 
 def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,4 +27,4 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_author_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each named author entry, joining spellings and keeping namesakes apart."""
-    return people.identify_people(parsed_records(spark, data_dir, *people.COLUMNS))
+    return people.identify_people(read_parsed(spark, data_dir, *people.COLUMNS))

@@ -32,8 +32,11 @@ BYTES_PER_FILE = 128 * 2**20
 
 
 def tag_folder(tag: Column) -> Column:
-    """A folder name that any file system can hold: the tag percent-encoded, or its digest if that is long."""
-    encoded = F.url_encode(tag)
+    """A folder name that any file system can hold: the tag percent-encoded, or its digest if that is long.
+
+    Underscores are encoded too, since Spark gives a meaning of its own to some names that contain them.
+    """
+    encoded = F.regexp_replace(F.url_encode(tag), "_", "%5F")
     return F.when(F.length(encoded) <= 80, encoded).otherwise(F.sha2(tag, 256))
 
 
@@ -89,8 +92,7 @@ class TagStore:
     def tagged(self, tag: str) -> DataFrame:
         """The objects under one tag, given with or without ``#``. Only that tag's folder is scanned."""
         wanted = F.lit(tag.replace("#", ""))
-        in_folder = F.isnull("tag_folder") | (F.col("tag_folder") == tag_folder(wanted))
-        return self.read().where(in_folder & (F.col("tag") == wanted))
+        return self.read().where((F.col("tag_folder") == tag_folder(wanted)) & (F.col("tag") == wanted))
 
     def listing(self) -> DataFrame:
         """Each object with its path, the file it came from, and the size and SHA-256 digest of its content."""

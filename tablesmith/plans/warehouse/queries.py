@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tablesmith.operators.joins import union_all
 from tablesmith.plans.bibliography import tables
 from tablesmith.plans.bibliography.load import append_publications, load_publications
-from tablesmith.plans.bibliography.queries import LATER_DELIVERY, deliveries, parsed_records
-from tablesmith.plans.bibliography.records import read_records
+from tablesmith.plans.bibliography.queries import LATER_DELIVERY
+from tablesmith.plans.bibliography.records import deliveries, read_parsed, read_records
 from tablesmith.plans.warehouse import legacy, load, reports, sketches, star
 from tablesmith.plans.warehouse.star import MEASURES, MEMBER, MONTH, TIME
 from tablesmith.sources.scratch import materialize, scratch_path
@@ -21,11 +21,11 @@ LISTED_YEARS = (1976, 1978)
 
 
 def _article_star(spark: SparkSession, data_dir: str) -> star.Star:
-    return star.article_star(parsed_records(spark, data_dir, "pmid", *MONTH))
+    return star.article_star(read_parsed(spark, data_dir, "pmid", *MONTH))
 
 
 def _articles_and_credits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed = materialize(parsed_records(spark, data_dir, "pmid", *MONTH, "authors"))
+    parsed = materialize(read_parsed(spark, data_dir, "pmid", *MONTH, "authors"))
     return parsed, star.named_credits(parsed)
 
 
@@ -62,7 +62,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, cut: date = LATER_DELI
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and check its stored facts against a fresh reading of the source."""
     _, warehouse = _stores(read_records(spark, data_dir))
-    return reports.reconciliation(load.read_star(warehouse), parsed_records(spark, data_dir, "pmid", *MONTH))
+    return reports.reconciliation(load.read_star(warehouse), read_parsed(spark, data_dir, "pmid", *MONTH))
 
 
 def xml_to_journal_reports(
@@ -78,7 +78,7 @@ def xml_to_journal_reports(
 
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed months, then their years, then their quarters, numbered without gaps."""
-    return star.new_time_members(parsed_records(spark, data_dir, "year", "month"), TIME.empty(spark))
+    return star.new_time_members(read_parsed(spark, data_dir, "year", "month"), TIME.empty(spark))
 
 
 def monthly_journal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def distinct_authors_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one author sketch per journal and year, and estimate distinct authors at every level from them."""
     store = TableStore.temporary(spark, "sketches")
-    sketches.add_authors(parsed_records(spark, data_dir, *sketches.COLUMNS), store)
+    sketches.add_authors(read_parsed(spark, data_dir, *sketches.COLUMNS), store)
     return sketches.estimate_authors(store)
 
 
@@ -117,7 +117,7 @@ def articles_in_years(spark: SparkSession, data_dir: str, years: Sequence[int] =
 
 def journal_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journal's years with title, quarters, growth and rank."""
-    parsed = materialize(parsed_records(spark, data_dir, *tables.JOURNAL_COLUMNS, "pmid", "year", "month"))
+    parsed = materialize(read_parsed(spark, data_dir, *tables.JOURNAL_COLUMNS, "pmid", "year", "month"))
     return reports.journal_year_table(star.article_star(parsed), tables.journals(parsed))
 
 
@@ -128,12 +128,12 @@ def fit_journal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_monthly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly facts as the legacy warehouse held them."""
-    parsed = materialize(parsed_records(spark, data_dir, *tables.INHERITANCE_COLUMNS, "authors"))
+    parsed = materialize(read_parsed(spark, data_dir, *tables.INHERITANCE_COLUMNS, "authors"))
     articles = materialize(legacy.legacy_articles(parsed.drop("authors")).select("pmid", *MONTH))
     return star.month_facts(articles, star.named_credits(parsed))
 
 
 def legacy_year_totals(spark: SparkSession, data_dir: str, years: Sequence[int] = LISTED_YEARS) -> DataFrame:
     """Each journal's articles in the listed years, beside the figures that the legacy warehouse gave."""
-    parsed = materialize(parsed_records(spark, data_dir, *tables.INHERITANCE_COLUMNS))
+    parsed = materialize(read_parsed(spark, data_dir, *tables.INHERITANCE_COLUMNS))
     return legacy.year_total_differences(parsed, years)

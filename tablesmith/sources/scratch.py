@@ -12,7 +12,8 @@ _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
@@ -26,7 +27,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            folder = OwnFolder(spark, _shared_root(spark), "tablesmith")
+            folder = OwnFolder(spark, shared_root(spark), "tablesmith")
             folder.remove_at_exit()
             _application_folders[application] = folder.path
     return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
