@@ -11,11 +11,26 @@ WHOLE_YEAR = 13
 QUARTERS = (14, 15, 16, 17)
 
 
+def quarter_of(month: str) -> Column:
+    """The code of a month's quarter; null for the unknown month."""
+    return F.expr(f"IF(`{month}` = {UNKNOWN_MONTH}, NULL, {WHOLE_YEAR} + int((`{month}` + 2) div 3))")
+
+
 def covering_periods(month: str) -> Column:
     """The periods that a month counts in: itself, its year and, if it is known, its quarter."""
-    own = f"`{month}`, {WHOLE_YEAR}"
-    quarter = f"{WHOLE_YEAR} + int((`{month}` + 2) div 3)"
-    return F.expr(f"IF(`{month}` = {UNKNOWN_MONTH}, array({own}), array({own}, {quarter}))")
+    year, quarter = F.lit(WHOLE_YEAR), quarter_of(month)
+    return F.when(F.isnull(quarter), F.array(month, year)).otherwise(F.array(month, year, quarter))
+
+
+def period_bits(month: str) -> Column:
+    """``covering_periods`` as the bits of an integer, so that ``bit_or`` unites the periods of many rows."""
+    periods = (F.col(month), F.lit(WHOLE_YEAR), quarter_of(month))
+    return sum(F.zeroifnull(F.call_function("shiftleft", F.lit(1), period)) for period in periods)
+
+
+def periods_in(bits: str) -> Column:
+    """The periods whose bits are set."""
+    return F.expr(f"filter(sequence(0, {QUARTERS[-1]}), period -> bit_get(`{bits}`, period) = 1)")
 
 
 def grain_order(period: str) -> Column:

@@ -2,11 +2,8 @@
 
 import string
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 def digits_as(text: Column, max_digits: int, data_type: str) -> Column:
@@ -26,8 +23,11 @@ def remove_first(text: Column, part: Column) -> Column:
     return F.when(start > 0, F.overlay(text, F.lit(""), start, F.length(part))).otherwise(text)
 
 
-@F.arrow_udf(StringType())
-def fold_name(names: pa.Array) -> pa.Array:
-    """Lower-case words without accents or punctuation; empty for null. Spark has no Unicode normalisation."""
-    bare = pc.replace_substring_regex(pc.utf8_normalize(names.fill_null(""), "NFKD"), r"[\pM'’]", "")
-    return pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(pc.utf8_upper(bare)), r"[^\pL\pN]+", " "), " ")
+def fold_name(name: str | Column) -> Column:
+    """Lower-case words without accents or punctuation; empty for null.
+
+    Spark has no Unicode normalisation of its own, so this calls the one in Commons Lang, which it ships with.
+    """
+    utilities, method = F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents")
+    bare = F.translate(F.java_method(utilities, method, F.coalesce(name, F.lit(""))), "'’", "")
+    return F.trim(F.regexp_replace(F.lower(F.upper(bare)), r"[^\p{L}\p{M}\p{N}]+", " "))

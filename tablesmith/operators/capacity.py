@@ -1,51 +1,82 @@
 """Giving out a limited number of places per group, when places are freed again at known times."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import with_keys
+from tablesmith.operators.joins import lookup, union_all, with_keys
 from tablesmith.operators.selection import top_per_key
-from tablesmith.operators.waves import WAVE_SIZE, settle_in_waves
+from tablesmith.operators.waves import WAVE_SIZE, settle_in_waves, walk_groups, with_values
+from tablesmith.sources.scratch import materialize
+
+# The claims of each group that are walked before looking at what is left of it.
+HEAD_SIZE = 1_000
 
 
 def admit_while_room(
     claims: DataFrame, held: DataFrame, group: Sequence[str], holder: str, capacity: int, wave_size: int = WAVE_SIZE
 ) -> DataFrame:
-    """Add each claim's ``status``: ``admitted``, ``full``, or ``repeated`` if its holder has a place already.
+    """Add each claim's ``status``: ``admitted``, ``repeated`` if its holder has a place already, or ``full``.
 
     A claim is made at ``since`` and, if admitted, keeps its place up to ``until``, or for good if that is
     null. ``held`` lists the places taken before any claim, with the same columns.
+
+    The first claims of a hot group usually fill it for long, and then its other claims are refused in parallel.
+    Only those that may still find a place are walked, in waves.
     """
+    walk, head_size = partial(_walk, group, holder, capacity), min(HEAD_SIZE, wave_size)
 
     def lasting(places: DataFrame, status: str) -> DataFrame:
         # A group is full exactly while its longest-lasting places are all taken, so no others matter.
         longest = top_per_key(places, group, [F.desc_nulls_first("until"), holder], capacity, "_place")
         return longest.drop("_place").withColumn("status", F.lit(status))
 
+    def places_in(settled: DataFrame, groups: DataFrame, status: str) -> DataFrame:
+        return lasting(with_keys(settled.where("status IN ('held', 'admitted')"), groups, group), status)
+
     def resume(wave: DataFrame, settled: DataFrame) -> DataFrame:
-        places = with_keys(settled.where("status IN ('held', 'admitted')"), wave, group)
-        return wave.unionByName(lasting(places, "carried"))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, places = None, {}
-        for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in (holder, "since", "until", "status", *group)]
-            statuses = []
-            for who, since, until, status, *key in zip(*columns):
-                if key != current:
-                    current, places = key, {}
-                places = {other: end for other, end in places.items() if end is None or end > since}
-                if status == "asked":
-                    status = "full" if len(places) >= capacity else "repeated" if who in places else "admitted"
-                if status not in ("full", "repeated"):
-                    places[who] = until
-                statuses.append(status)
-            judged = batch.set_column(batch.schema.get_field_index("status"), "status", pa.array(statuses, pa.string()))
-            yield judged.filter(pc.not_equal(judged.column("status"), "carried"))
-
-    events = claims.withColumn("status", F.lit("asked")).unionByName(lasting(held, "held"))
-    return settle_in_waves(events, group, ["since"], walk, resume, wave_size).where("status <> 'held'")
+        return wave.unionByName(places_in(settled, wave, "carried"))
+
+    asked = claims.withColumn("status", F.lit("asked"))
+    heads = top_per_key(asked, group, ["since"], head_size, "_turn").drop("_turn")
+    heads = materialize(walk_groups(heads.unionByName(lasting(held, "held")), group, ["since"], walk))
+    unfinished = heads.groupBy(*group).agg(F.count("*").alias("_walked"), F.max("since").alias("_reached"))
+    unfinished = unfinished.where(f"_walked >= {head_size}")
+    if unfinished.isEmpty():
+        return heads.where("status <> 'held'")
+
+    places = places_in(heads, unfinished, "held")
+    taken = places.groupBy(*group).agg(F.collect_list(F.struct(holder, "until")).alias("_places"))
+    rest = lookup(asked, lookup(unfinished, taken, group), group, "inner").where("since > _reached")
+    in_use = "filter(_places, place -> place.until IS NULL OR place.until > since)"
+    status = f"""CASE WHEN array_contains({in_use}.{holder}, {holder}) THEN 'repeated'
+        WHEN size({in_use}) >= {capacity} THEN 'full' ELSE status END"""
+    rest = materialize(rest.withColumn("status", F.expr(status)).select(*asked.columns))
+    settled, undecided = [heads, rest], rest.where("status = 'asked'")
+    if not undecided.isEmpty():
+        settled.append(settle_in_waves(undecided.unionByName(places), group, ["since"], walk, resume, wave_size))
+    return union_all(settled).where("status NOT IN ('held', 'asked')")
+
+
+def _walk(
+    group: Sequence[str], holder: str, capacity: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    current, places = None, {}
+    for batch in batches:
+        columns = [batch.column(name).to_pylist() for name in (holder, "since", "until", "status", *group)]
+        statuses = []
+        for who, since, until, status, *key in zip(*columns):
+            if key != current:
+                current, places = key, {}
+            places = {other: end for other, end in places.items() if end is None or end > since}
+            if status == "asked":
+                status = "repeated" if who in places else "full" if len(places) >= capacity else "admitted"
+            if status not in ("repeated", "full"):
+                places[who] = until
+            statuses.append(status)
+        judged = with_values(batch, status=statuses)
+        yield judged.filter(pc.not_equal(judged.column("status"), "carried"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.joins import lookup, without_keys
+from tablesmith.sources.inputs import inline_rows
 
 
 def ensure_column(rows: DataFrame, name: str, data_type: str) -> DataFrame:
@@ -39,6 +40,6 @@ def add_by_key(rows: DataFrame, amounts: DataFrame, key: Sequence[str], column:
 
 def with_unknown_member(dimension: DataFrame, key: str, member: Mapping[str, object]) -> DataFrame:
     """A dimension with exactly one placeholder row, for facts whose own member is not known."""
-    values = (F.lit(member[field.name]).cast(field.dataType).alias(field.name) for field in dimension.schema)
-    placeholder = dimension.sparkSession.range(0, 1, 1, 1).select(*values)
+    values = [member[column] for column in dimension.columns]
+    placeholder = inline_rows(dimension.sparkSession, [values], dimension.schema.toNullable())
     return delete_where(dimension, F.col(key).eqNullSafe(member[key])).unionByName(placeholder)

@@ -3,6 +3,7 @@
 Spark splits a skewed partition only if both sides of the join come straight from a shuffle and nothing
 later depends on that partitioning. A plain join to an aggregate on the same key meets neither condition.
 These joins compare keys with ``<=>``, which partitions by expressions of its own and so always meets both.
+Where no key can be hot, a plain join is the better choice, as it can reuse an earlier shuffle.
 """
 
 from collections.abc import Iterable, Sequence
@@ -41,7 +42,8 @@ def unseen(batch: DataFrame, history: DataFrame, id_column: str) -> DataFrame:
     Ids mostly rise, so the batch's lowest id lets the scan skip the older files of the history.
     """
     lowest = batch.agg(F.min(id_column)).scalar()
-    return without_keys(batch, history.where(F.col(id_column) >= lowest), [id_column])
+    recent = history.select(id_column).where(F.col(id_column) >= lowest)
+    return batch.join(recent, id_column, "left_anti").select(*batch.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -28,7 +28,7 @@ def count_linked(
     """
     group_keys = [column for column in groups.columns if column != link]
     member_keys = [column for column in members.columns if column != link]
-    groups, members = groups.distinct(), members.distinct()
+    groups = groups.distinct()
 
     def reached(through: DataFrame, keys: Sequence[str]) -> DataFrame:
         return through.join(members, link).select(*keys, *member_keys).distinct()

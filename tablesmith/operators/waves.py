@@ -6,6 +6,7 @@ of those before. So a task's memory, and the work lost with an executor, stay bo
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,22 @@ WAVE_SIZE = 1_000_000
 Walk = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
+def walk_groups(events: DataFrame, group: Sequence[str], order: Sequence[str], walk: Walk) -> DataFrame:
+    """Run ``walk`` over batches of events sorted by group and ``order``; it writes the outcomes into them.
+
+    The caller sees to it that no group is too long for one task.
+    """
+    in_order = events.repartition(*group).sortWithinPartitions(*group, *order)
+    return in_order.mapInArrow(walk, events.schema.toNullable())
+
+
+def with_values(batch: pa.RecordBatch, **columns: list) -> pa.RecordBatch:
+    """A batch with new values in some of its columns."""
+    for name, values in columns.items():
+        batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, batch.column(name).type))
+    return batch
+
+
 def settle_in_waves(
     events: DataFrame,
     group: Sequence[str],
@@ -29,15 +46,12 @@ def settle_in_waves(
     resume: Callable[[DataFrame, DataFrame], DataFrame],
     wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
-    """Run ``walk`` over batches of events sorted by group and ``order``; it writes the outcomes into them.
+    """``walk_groups`` for groups of any length.
 
     ``resume(wave, settled)`` prepares a later wave of the long groups, given their results so far.
     """
-    spark, schema = events.sparkSession, events.schema.toNullable()
-
-    def settle(wave: DataFrame) -> DataFrame:
-        return wave.repartition(*group).sortWithinPartitions(*group, *order).mapInArrow(walk, schema)
-
+    spark, schema = events.sparkSession, events.schema
+    settle = partial(walk_groups, group=group, order=order, walk=walk)
     long_groups = events.groupBy(*group).count().where(f"count > {wave_size}")
     longest = long_groups.agg(F.max("count")).first()[0]
     if longest is None:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import lookup, unseen, without_keys
+from tablesmith.operators.joins import unseen, without_keys
 from tablesmith.operators.selection import first_per_key
 from tablesmith.plans.bibliography import tables
 from tablesmith.plans.bibliography.records import parse_records, readable_records
@@ -70,7 +70,7 @@ def merge_articles(records: DataFrame, store: TableStore) -> DataFrame:
     newest_first = [F.desc("received_at"), F.desc("record_no")]
     delivered = first_per_key(parsed.where("pmid IS NOT NULL"), ["pmid"], newest_first)
     stored = store.read(CURRENT_ARTICLES).selectExpr("pmid", "struct(received_at, record_no) AS stored")
-    compared = materialize(lookup(delivered, stored, ["pmid"]))
+    compared = materialize(delivered.join(stored, "pmid", "left"))
     refused = parsed.where("pmid IS NULL").selectExpr("*", "IF(readable, 'no_pmid', 'unreadable') AS reason")
     store.commit(
         append={UNMERGED: unseen(refused, store.read(UNMERGED), "record_no")},

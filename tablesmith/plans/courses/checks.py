@@ -32,18 +32,18 @@ def primary_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 def foreign_keys(changes: DataFrame, rules: Rules = ALL_RULES) -> DataFrame:
     """References to an unknown affiliation, or to an author or module that no earlier insert brought."""
-    authors = changes.where(is_insert() & rules.unknown_affiliation())
-    broken = [
-        authors.selectExpr("change_id", "'affiliation' column_name", "affiliation value", "FALSE arrives_later").distinct()
-    ]
+
+    def broken(rows: DataFrame, column: str, later: str) -> DataFrame:
+        described = (f"'{column}' AS column_name", f"string({column}) AS value", f"{later} AS arrives_later")
+        return rows.selectExpr("change_id", *described)
+
+    found = [broken(changes.where(is_insert() & rules.unknown_affiliation()), "affiliation", "FALSE")]
     for parent, key in PARENTS.items():
-        links = changes.where(f"action = 'insert' AND target = 'link' AND {key} IS NOT NULL").select("change_id", key)
-        arrivals = keyed_changes(changes, "insert", parent).groupBy(key).agg(F.min("change_id").alias("arrival"))
-        early = lookup(links, arrivals, [key]).where("arrival IS NULL OR arrival > change_id").distinct()
-        broken.append(
-            early.selectExpr("change_id", f"'{key}' column_name", f"string({key}) value", "isnotnull(arrival) arrives_later")
-        )
-    return union_all(broken)
+        links = changes.where(f"action = 'insert' AND target = 'link' AND {key} IS NOT NULL")
+        parents = changes.where(f"action = 'insert' AND target = '{parent}'")
+        dated = lookup(links, parents.groupBy(key).agg(F.min("change_id").alias("arrival")), [key])
+        found.append(broken(dated.where("arrival IS NULL OR arrival > change_id"), key, "arrival IS NOT NULL"))
+    return union_all(found).distinct()
 
 
 def author_cap(batch: DataFrame, stored: DataFrame, cap: int = ALL_RULES.author_cap) -> DataFrame:

@@ -38,7 +38,8 @@ def judge_inserts(inserts: DataFrame, stored: Mapping[str, DataFrame], rules: Ru
         claims = candidates.select(*key, "change_id").union(held)
         return claims.groupBy(*key).agg(F.min("change_id").alias(f"{target}_since"))
 
-    known = screened = materialize(rules.screen(inserts))
+    screened = materialize(rules.screen(inserts))
+    known = screened.select("change_id", "target", *KEYS["link"], "bad_email", "missing_value", "unknown_affiliation")
     for parent, key in PARENTS.items():
         known = lookup(known, taken_since(parent, screened.where(f"sound AND target = '{parent}'"), key), [key])
     known = materialize(known)
@@ -51,4 +52,5 @@ def judge_inserts(inserts: DataFrame, stored: Mapping[str, DataFrame], rules: Ru
         places = top_per_key(pairs, ["module_number"], ["link_since"], rules.author_cap, "place")
         filled = places.where(f"place = {rules.author_cap}").selectExpr("module_number", "link_since AS full_since")
         known = lookup(known, filled, ["module_number"])
-    return materialize(known.selectExpr(*inserts.columns, f"{_FIRST_REASON} AS reason"))
+    refusals = known.selectExpr("change_id", f"{_FIRST_REASON} AS reason").dropna()
+    return materialize(screened.select(*inserts.columns).join(refusals, "change_id", "left"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.capacity import admit_while_room
-from tablesmith.operators.joins import lookup, union_all, with_keys
+from tablesmith.operators.joins import union_all, with_keys
 from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.operators.waves import WAVE_SIZE
 from tablesmith.plans.courses.rules import BEFORE_ALL, KEYS, PARENTS, Rules
@@ -54,8 +54,9 @@ def judge_changes(
     placed = _with_parents_lifetime(steps.unionByName(_touched_rows(steps, stored)))
     old, new = placed.where(f"since = {BEFORE_ALL}"), placed.where(f"since > {BEFORE_ALL}")
 
-    # Without a cap, a link competes only with links of the same pair.
-    group, room = (["module_number"], rules.author_cap) if rules.author_cap else (KEYS["link"], 2)
+    # Links compete within one life of their module, and without a cap only with links of the same author.
+    life = ["module_number", "module_until"]
+    group, room = (life, rules.author_cap) if rules.author_cap else ([*life, "aid"], 1)
     is_link = F.col("target") == "link"
     links = admit_while_room(new.where(is_link & F.col("present")), old.where(is_link), group, "aid", room, wave_size)
     parents = new.where(~is_link).selectExpr("*", "IF(present = (action = 'delete'), 'admitted', 'repeated') status")
@@ -63,8 +64,8 @@ def judge_changes(
 
     ended = links.where("status = 'admitted'").select("until").union(old.where(is_link).select("until"))
     cascades = ended.dropna().groupBy(F.col("until").alias("change_id")).count()
-    judged = lookup(screened, outcomes.select("change_id", "status", "until"), ["change_id"])
-    judged = lookup(judged, cascades, ["change_id"]).selectExpr(
+    judged = screened.join(outcomes.select("change_id", "status", "until"), "change_id", "left")
+    judged = judged.join(cascades, "change_id", "left").selectExpr(
         *changes.columns,
         f"{_REASON} AS reason",
         "coalesce(count, 0) AS links_removed",
@@ -96,5 +97,10 @@ def _with_parents_lifetime(steps: DataFrame) -> DataFrame:
         deleted=Running("max", "IF(action = 'delete', since, NULL)"),
         until=Running("min", "IF(action = 'delete', since, NULL)", ahead=True),
     )
-    present = F.expr("every(coalesce(inserted > deleted, inserted IS NOT NULL)) AS present")
-    return materialize(seen.groupBy(*_STEP).agg(present, F.min("until").alias("until")))
+    return materialize(
+        seen.groupBy(*_STEP).agg(
+            F.expr("every(coalesce(inserted > deleted, inserted IS NOT NULL)) AS present"),
+            F.expr("min(until) AS until"),
+            F.expr("min(IF(startswith(parent, 'module'), until, NULL)) AS module_until"),
+        )
+    )

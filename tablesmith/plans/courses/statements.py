@@ -51,17 +51,17 @@ def judge_statements(
     granted, asked = claims.where(f"turn = {BEFORE_ALL}"), claims.where(f"turn > {BEFORE_ALL}")
 
     pending = asked.where("unsound IS NULL")
-    steps = cycle([partial(_decide_certain, most=most), partial(_decide_earliest, walked_claims=walked_claims)])
+    steps = cycle([_decide_certain, partial(_decide_earliest, walked_claims=walked_claims)])
     while not pending.isEmpty():
-        verdicts = next(steps)(_with_earlier(pending, granted, "taken", most))
+        verdicts = next(steps)(pending, granted, most)
         decided = materialize(lookup(pending, verdicts, ["turn"]))
         granted = granted.union(decided.where("commits").drop("commits"))
         pending = decided.where("commits IS NULL").drop("commits")
 
     refused = without_keys(asked, granted, ["turn"])
-    failures = _with_earlier(refused, granted, "taken", most).groupBy("turn")
+    failures = _with_earlier(refused, most, taken=granted).groupBy("turn")
     failures = failures.agg(F.expr(f"min({_failing_row('taken', 'taken')}) AS blocked"))
-    return lookup(statements, failures, ["turn"]).selectExpr(
+    return statements.join(failures, "turn", "left").selectExpr(
         "statement_id",
         "row_count",
         "least(unsound, blocked) IS NULL AS committed",
@@ -96,26 +96,38 @@ def _failing_row(crowding: str, providing: str) -> str:
     return f"least(get(takes, greatest(room - ({crowding}), 0)), IF({providing} = 0, needs, NULL))"
 
 
-def _with_earlier(claims: DataFrame, holders: DataFrame, name: str, most: int) -> DataFrame:
-    """Add how often earlier ``holders`` take the claim's resource. Counts beyond ``most`` make no difference."""
-    takers = with_keys(holders.where("size(takes) > 0"), claims, ["resource"]).select("resource", "turn", "takes")
-    first = top_per_key(takers, ["resource"], ["turn"], most).groupBy("resource")
-    first = first.agg(F.expr("collect_list(struct(turn, size(takes) AS times)) AS takers"))
-    count = "coalesce(aggregate(takers, 0, (total, taker) -> total + IF(taker.turn < turn, taker.times, 0)), 0)"
-    return lookup(claims, first, ["resource"]).withColumn(name, F.expr(count)).drop("takers")
+def _with_earlier(claims: DataFrame, most: int, **holders: DataFrame) -> DataFrame:
+    """Add how often the earlier claims in each of ``holders`` take a claim's resource.
+
+    Only a resource's first ``most`` takers are looked at, since more make no difference.
+    """
+    takers = union_all(
+        (held if held is claims else with_keys(held, claims, ["resource"]))
+        .where("size(takes) > 0")
+        .selectExpr("resource", f"'{name}' AS kind", "turn", "size(takes) AS times")
+        for name, held in holders.items()
+    )
+    first = top_per_key(takers, ["resource", "kind"], ["turn"], most).groupBy("resource")
+    first = first.agg(F.expr("collect_list(struct(kind, turn, times)) AS takers"))
+    counts = (
+        f"coalesce(aggregate(takers, 0, (n, t) -> n + IF(t.kind = '{name}' AND t.turn < turn, t.times, 0)), 0) {name}"
+        for name in holders
+    )
+    return lookup(claims, first, ["resource"]).selectExpr(*claims.columns, *counts)
 
 
-def _decide_certain(pending: DataFrame, most: int) -> DataFrame:
+def _decide_certain(pending: DataFrame, granted: DataFrame, most: int) -> DataFrame:
     at_best, at_worst = _failing_row("taken", "taken + rivals"), _failing_row("taken + rivals", "taken")
     commits = f"CASE WHEN count({at_best}) > 0 THEN FALSE WHEN count({at_worst}) = 0 THEN TRUE END AS commits"
-    return _with_earlier(pending, pending, "rivals", most).groupBy("turn").agg(F.expr(commits))
+    return _with_earlier(pending, most, taken=granted, rivals=pending).groupBy("turn").agg(F.expr(commits))
 
 
-def _decide_earliest(pending: DataFrame, walked_claims: int) -> DataFrame:
+def _decide_earliest(pending: DataFrame, granted: DataFrame, most: int, walked_claims: int) -> DataFrame:
     if pending.count() > walked_claims:
         queue = number_rows(pending.select("turn", "resource"), ["turn", "resource"], "position")
         pending = pending.where(F.col("turn") < queue.where(f"position = {walked_claims + 1}").first()["turn"])
-    return pending.repartition(1).sortWithinPartitions("turn").mapInArrow(_walk, "turn bigint, commits boolean")
+    in_order = _with_earlier(pending, most, taken=granted).repartition(1).sortWithinPartitions("turn")
+    return in_order.mapInArrow(_walk, "turn bigint, commits boolean")
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,18 +3,21 @@
 Each job is one commit and skips the changes that the store has seen, so a rerun or a redelivery does nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.dates import whole_seconds
 from tablesmith.operators.changes import cascade_delete
 from tablesmith.operators.joins import flag_keys, lookup, union_all, unseen, with_keys
-from tablesmith.operators.ordered import Running, running_aggregates
+from tablesmith.operators.ordered import continue_ids
 from tablesmith.operators.selection import first_per_key
 from tablesmith.plans.courses.inserts import judge_inserts
 from tablesmith.plans.courses.replay import judge_changes
 from tablesmith.plans.courses.rules import ALL_RULES, KEYS, PARENTS, Rules, is_insert, keyed_changes
 from tablesmith.plans.courses.statements import judge_statements
+from tablesmith.session import run_together
 from tablesmith.sources.inputs import SCHEMAS, inline_rows
 from tablesmith.sources.scratch import materialize
 from tablesmith.sources.store import Table, TableStore, Writes
@@ -23,15 +26,14 @@ from tablesmith.sources.store import Table, TableStore, Writes
 _BY_CHANGE = ("change_id",)
 
 AFFILIATION = Table("affiliation", "affiliation string", key=("affiliation",))
-TARGETS = {
-    "author": Table("author", "change_id bigint, aid bigint, author_name string, email string, affiliation string", _BY_CHANGE),
-    "module": Table("module", "change_id bigint, module_number string, title string, length_min int", _BY_CHANGE),
-    "link": Table("link", "change_id bigint, aid bigint, module_number string", _BY_CHANGE),
-}
-LOGS = {
-    target: Table(f"{target}_log", "log_id bigint, log_time timestamp_ntz, log_info string, change_id bigint", ("log_id",))
-    for target in TARGETS
+_TARGET_COLUMNS = {
+    "author": "aid bigint, author_name string, email string, affiliation string",
+    "module": "module_number string, title string, length_min int",
+    "link": "aid bigint, module_number string",
 }
+_LOG_COLUMNS = "log_id bigint, log_time timestamp_ntz, log_info string, change_id bigint"
+TARGETS = {target: Table(target, f"change_id bigint, {own}", _BY_CHANGE) for target, own in _TARGET_COLUMNS.items()}
+LOGS = {target: Table(f"{target}_log", _LOG_COLUMNS, key=("log_id",)) for target in TARGETS}
 ACCEPTED = Table("accepted_changes", "change_id bigint, target string, links_removed bigint", _BY_CHANGE)
 QUARANTINE = Table("quarantine", f"{SCHEMAS['course_changes']}, reason string", _BY_CHANGE)
 STATEMENTS = Table(
@@ -114,8 +116,8 @@ def log_lines(store: TableStore) -> DataFrame:
 def change_outcomes(store: TableStore) -> DataFrame:
     """What became of every change that the store has seen."""
     accepted = flag_keys(store.read(ACCEPTED), stored_rows(store), _BY_CHANGE, "still_stored")
-    refused = store.read(QUARANTINE).selectExpr("change_id", "FALSE", "0", "FALSE", "reason")
-    return accepted.selectExpr("change_id", "TRUE accepted", "links_removed", "still_stored", "string(NULL) reason").union(refused)
+    accepted = accepted.selectExpr("change_id", "TRUE AS accepted", "links_removed", "still_stored", "NULL AS reason")
+    return accepted.union(store.read(QUARANTINE).selectExpr("change_id", "FALSE", "0", "FALSE", "reason"))
 
 
 def rosters(store: TableStore) -> DataFrame:
@@ -123,8 +125,8 @@ def rosters(store: TableStore) -> DataFrame:
     rows = read_targets(store)
     named = rows["link"].join(rows["author"].select("aid", "author_name"), "aid")
     lists = named.groupBy("module_number").agg(F.expr("sort_array(collect_list(struct(aid, author_name))) AS authors"))
-    modules = rows["module"].join(lists, "module_number", "left").withColumn("authors", F.coalesce("authors", F.array()))
-    return modules.selectExpr(
+    modules = rows["module"].join(lists, "module_number", "left")
+    return modules.withColumn("authors", F.coalesce("authors", F.array())).selectExpr(
         "module_number",
         "title",
         "length_min",
@@ -162,11 +164,12 @@ def _appends(judged: DataFrame, store: TableStore, audit: bool) -> Writes:
 
 
 def _log_lines(inserts: DataFrame, store: TableStore) -> Writes:
-    texts = " ".join(f"WHEN '{target}' THEN string({a}) || '-' || {b}" for target, (a, b) in _LOGGED.items())
-    info = F.expr(f"CASE target {texts} END AS log_info")
-    lines = inserts.select("target", "change_id", whole_seconds("issued_at").alias("log_time"), info)
-    lines = running_aggregates(lines, ["target"], _BY_CHANGE, earlier=Running("sum", "1"))
-    return {
-        log: rows.withColumn("log_id", F.zeroifnull(store.read(log).agg(F.max("log_id")).scalar()) + F.expr("earlier + 1"))
-        for log, rows in _per_target(LOGS, lines).items()
-    }
+    def numbered(target: str) -> DataFrame:
+        lines = inserts.where(f"target = '{target}'").select(
+            "change_id",
+            whole_seconds("issued_at").alias("log_time"),
+            F.format_string("%s-%s", *_LOGGED[target]).alias("log_info"),
+        )
+        return continue_ids(lines, store.read(LOGS[target]), _BY_CHANGE, "log_id")
+
+    return dict(zip(LOGS.values(), run_together(store.spark, *(partial(numbered, target) for target in LOGS))))

@@ -9,10 +9,9 @@ paired with another, and no customer is scored against the whole catalogue.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import lookup, without_keys
+from tablesmith.operators.joins import lookup, union_all, without_keys
 from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.operators.selection import first_per_key, top_per_key
-from tablesmith.session import run_together
 from tablesmith.sources.scratch import materialize
 
 # How often tracks and collections choose their taste again after the first choice by album.
@@ -36,16 +35,14 @@ def recommend_tracks(
     )
     first_tastes = tracks.selectExpr("track_id", "coalesce(album_id, xxhash64(track_id)) AS taste")
     holdings = materialize(collections.distinct().join(first_tastes, "track_id"))
-    owned = holdings.where("bought").selectExpr("owner AS customer_id", "track_id")
-
-    def learn() -> tuple[DataFrame, DataFrame]:
-        tastes = learn_tastes(holdings)
-        return tastes, _charts(holdings.drop("taste"), tastes)
-
-    (tastes, charts), depths = run_together(items.sparkSession, learn, lambda: _depths(buyers, owned, places))
-    own_taste = tastes.where("bought").selectExpr("owner AS customer_id", "taste")
-    wanted = depths.join(own_taste, "customer_id").unionByName(depths, allowMissingColumns=True)
-    offers = without_keys(lookup(wanted, charts, ["taste", "place"], "inner"), owned, ["customer_id", "track_id"])
+    tastes = learn_tastes(holdings)
+    holdings = holdings.drop("taste").join(tastes, ["bought", "owner"])
+    charts = materialize(_charts(holdings, tastes))
+
+    own_tastes = tastes.where("bought").selectExpr("owner AS customer_id", "taste")
+    readers = union_all([own_tastes, buyers.select("customer_id").distinct()])
+    owned = holdings.where("bought").selectExpr("owner AS customer_id", "track_id", "explode(array(taste, NULL)) taste")
+    offers = lookup(_free_places(readers, owned, charts, places), charts, ["taste", "place"], "inner")
     scored = offers.groupBy("customer_id", "track_id").agg(
         F.max("score").alias("score"),
         F.expr("IF(max(IF(taste IS NULL, NULL, score)) = max(score), 'taste', 'popularity') AS basis"),
@@ -78,7 +75,7 @@ def _charts(holdings: DataFrame, tastes: DataFrame) -> DataFrame:
     """Each taste's tracks, and under a null taste all held tracks, with ``score`` and ``place`` from 0."""
     popular = holdings.groupBy("track_id").agg((F.count("*") / max(tastes.count(), 1)).alias("score"))
     sizes = tastes.groupBy("taste").agg(F.count("*").alias("size"))
-    liked = holdings.join(tastes, ["bought", "owner"]).groupBy("taste", "track_id").count().where("count > 1")
+    liked = holdings.groupBy("taste", "track_id").count().where("count > 1")
     # One holder says nothing about a taste, since every collection has tracks of its own.
     share = f"(count - 1 + {PRIOR_WEIGHT} * score) / (size + {PRIOR_WEIGHT}) AS score"
     liked = lookup(lookup(liked, sizes, ["taste"]), popular, ["track_id"]).selectExpr("taste", "track_id", share)
@@ -86,8 +83,13 @@ def _charts(holdings: DataFrame, tastes: DataFrame) -> DataFrame:
     return running_aggregates(entries, ["taste"], ["descending", "track_id"], place=Running("sum", "1"))
 
 
-def _depths(buyers: DataFrame, owned: DataFrame, places: int) -> DataFrame:
-    """The chart places to read for each customer: one more per owned track, which makes the top list exact."""
-    top = buyers.select("customer_id").distinct().selectExpr("*", f"explode(sequence(0L, {places - 1})) AS place")
-    counted = running_aggregates(owned, ["customer_id"], ["track_id"], earlier=Running("sum", "1"))
-    return top.union(counted.selectExpr("customer_id", f"earlier + {places}"))
+def _free_places(readers: DataFrame, owned: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """For each customer and chart, the first ``places`` places whose track they do not own, however far down."""
+    reader = ["customer_id", "taste"]
+    taken = lookup(owned, charts, ["taste", "track_id"], "inner").select(*reader, "place")
+    reach = owned.groupBy(*reader).count()
+    taken = lookup(taken, reach, reader, "inner").where(f"place < count + {places}").drop("count")
+    skipped = running_aggregates(taken, reader, ["place"], earlier=Running("sum", "1"))
+    skipped = materialize(skipped.where(f"place - earlier < {places}"))
+    first = readers.selectExpr(*reader, f"explode(sequence(0L, {places - 1})) AS place")
+    return without_keys(first.union(skipped.selectExpr(*reader, f"earlier + {places}")), skipped, [*reader, "place"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.money import TOTAL, line_amount
-from tablesmith.functions.periods import covering_periods
+from tablesmith.functions.periods import period_bits, periods_in
 from tablesmith.operators.changes import with_unknown_member
 from tablesmith.operators.joins import flag_keys, lookup, union_all
 from tablesmith.operators.selection import top_per_key
@@ -38,22 +38,24 @@ def build_revenue_star(
     Lines whose genre is not known go to the unknown member, and undated invoices to year 0, month 0.
     """
     track_genres = tracks.join(genres, "genre_id", "left_semi").select("track_id", "genre_id")
-    dates = invoices.selectExpr(
-        "invoice_id", "customer_id", "coalesce(year(invoice_date), 0) year", "coalesce(month(invoice_date), 0) month"
-    )
-    per_buyer = (
-        items.join(track_genres, "track_id", "left")
-        .join(dates, "invoice_id")
-        .groupBy("genre_id", "year", "month", "customer_id")
-        .agg(F.count("*").alias("lines"), F.sum(line_amount()).alias("revenue"))
+    dates = invoices.withColumns(
+        {"year": F.zeroifnull(F.year("invoice_date")), "month": F.zeroifnull(F.month("invoice_date"))}
+    ).withColumn("periods", period_bits("month"))
+    sold = items.join(track_genres, "track_id", "left").join(dates, "invoice_id")
+    # One shuffle serves all periods: a row per month holds the sums, and a row per buyer and year holds
+    # the periods in which they bought, as bits.
+    per_month, per_buyer = ["genre_id", "year", "month"], ["genre_id", "year", "customer_id"]
+    levels = sold.groupingSets([per_month, per_buyer], *per_month, "customer_id")
+    summed = levels.agg(
+        F.count("*").alias("lines"), F.sum(line_amount()).alias("revenue"), F.bit_or("periods").alias("periods")
     )
     facts = (
-        per_buyer.withColumn("period", F.explode(covering_periods("month")))
+        summed.withColumn("period", F.explode(periods_in("periods")))
         .groupBy(*REVENUE.key)
         .agg(
-            F.sum("lines").alias("lines"),
-            F.zeroifnull(F.sum("revenue")).alias("revenue"),
-            F.count_distinct("customer_id").alias("buyers"),
+            F.expr("sum(IF(month IS NULL, 0, lines)) AS lines"),
+            F.expr("coalesce(sum(IF(month IS NULL, NULL, revenue)), 0) AS revenue"),
+            F.count("customer_id").alias("buyers"),
         )
     )
     named = genres.selectExpr("genre_id", "name AS genre_name")
@@ -100,9 +102,7 @@ def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def missing(child: str, column: str, parent: str) -> DataFrame:
         used = tables[child].where(f"{column} IS NOT NULL").groupBy(column).count()
-        known = tables[parent].selectExpr(column, "TRUE AS known")
-        # An anti join would be pushed below the aggregation, and shuffle every row of a hot id.
-        absent = used.join(known, column, "left").where("known IS NULL")
+        absent = used.join(tables[parent], column, "left_anti")
         return absent.selectExpr(f"'{child}.{column}' AS reference", f"{column} AS missing_id", "count AS row_count")
 
     return union_all(missing(*foreign_key) for foreign_key in FOREIGN_KEYS)

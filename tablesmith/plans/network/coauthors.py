@@ -12,6 +12,8 @@ from tablesmith.plans.bibliography.tables import NAME
 from tablesmith.plans.warehouse.star import named_credits
 from tablesmith.sources.scratch import materialize
 
+CHECKPOINT_EVERY = 5
+
 
 def bylines(parsed: DataFrame) -> DataFrame:
     """The distinct ``pmid`` and author name of parsed records, without the nameless author."""
@@ -39,27 +41,36 @@ def collaboration_groups(bylines: DataFrame) -> DataFrame:
 def influence(bylines: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each author's number of ``coauthors`` and PageRank ``score``; authors without any are left out.
 
-    Scores flow from authors to their articles and back, which reaches a co-author once per shared article.
-    Each pair that shares several is therefore added as one more team, whose negative weight leaves exactly one.
+    Scores flow from authors to their teams and back. Between two checkpoints the iterations form one plan,
+    so that Spark shuffles the teams only once and reuses that.
     """
     authors = number_rows(bylines.select(*NAME).distinct(), NAME, "author")
     teams = _teams(materialize(bylines.join(authors, list(NAME)).select("author", "pmid")))
-    nodes = teams.groupBy("author").agg(F.expr("sum(weight * (size - 1)) AS coauthors"))
-    teams = materialize(lookup(teams.drop("size"), nodes, ["author"], "inner"))
-    count = max(teams.select("author").distinct().count(), 1)
+    nodes = teams.select("author", "coauthors").distinct()
+    count = max(nodes.count(), 1)
 
-    scores = nodes.withColumn("score", F.lit(1 / count))
-    for _ in range(iterations):
-        shares = teams.join(scores.selectExpr("author", "score / coauthors AS share"), "author")
-        totals = shares.groupBy("team").agg(F.sum("share").alias("total"))
-        score = f"{(1 - damping) / count}D + {damping}D * sum(weight * (total - share)) AS score"
-        scores = materialize(lookup(shares, totals, ["team"], "inner").groupBy("author", "coauthors").agg(F.expr(score)))
-    return authors.join(scores, "author").select(*NAME, "coauthors", "score")
+    scores = nodes.select("author", F.lit(1 / count).alias("score"))
+    sent = F.expr("sum(score / coauthors) AS sent")
+    received = F.expr(f"{(1 - damping) / count}D + {damping}D * sum(weight * sent) AS score")
+    for iteration in range(1, iterations + 1):
+        pooled = lookup(teams, scores, ["author"], "inner").groupBy("team").agg(sent)
+        scores = lookup(teams, pooled, ["team"], "inner").groupBy("author").agg(received)
+        if iteration % CHECKPOINT_EVERY == 0:
+            scores = materialize(scores)
+    return authors.join(nodes, "author").join(scores, "author").select(*NAME, "coauthors", "score")
 
 
 def _teams(memberships: DataFrame) -> DataFrame:
-    """``author``, ``team``, its ``size`` and ``weight``. Pairs get negative ids, which no pmid has."""
+    """Weighted teams in which any two co-authors are together with a total weight of exactly one.
+
+    Each article is a team of weight one. A pair that shares several articles is another team, whose negative
+    weight takes back all but one, and each author alone is a team that takes back the flow to themselves.
+    These teams get odd and even negative ids, which no pmid has.
+    """
     sizes = memberships.groupBy("pmid").agg(F.count("*").alias("size")).where("size > 1")
     articles = lookup(memberships, sizes, ["pmid"], "inner").selectExpr("author", "pmid team", "size", "1L weight")
     pairs = materialize(frequent_pairs(memberships, 2).withColumn("pair", F.monotonically_increasing_id()))
-    return materialize(articles.union(pairs.selectExpr("explode(array(a, b))", "-1 - pair", "2", "1 - shared")))
+    shared = materialize(articles.union(pairs.selectExpr("explode(array(a, b))", "-1 - 2 * pair", "2", "1 - shared")))
+    nodes = shared.groupBy("author").agg(F.expr("-sum(weight) weight"), F.expr("sum(weight * (size - 1)) coauthors"))
+    together = lookup(shared.drop("size"), nodes.drop("weight"), ["author"], "inner")
+    return materialize(together.unionByName(nodes.withColumn("team", F.expr("-2 * author"))))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.text import fold_name
-from tablesmith.operators.components import label_components, star_edges
+from tablesmith.operators.components import label_components
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.ordered import number_rows
 from tablesmith.plans.bibliography.tables import APPEARANCE, NAME
@@ -24,7 +24,9 @@ MAX_NAMESAKES = 0.02
 # In a shorter surname, one different letter makes another name rather than a slip.
 MIN_SLIP_LENGTH = 5
 
-_CONFLICT = " OR ".join(f"(min(form.{part}) < max(form.{part})) IS TRUE" for part in ("given", "middle", "suffix"))
+# The parts in which two entries of one person cannot differ, if both give them.
+_TRAITS = ("given", "middle", "suffix")
+_CONFLICT = " OR ".join(f"(min({trait}) < max({trait})) IS TRUE" for trait in _TRAITS)
 
 
 def identify_people(parsed: DataFrame, max_namesakes: float = MAX_NAMESAKES) -> DataFrame:
@@ -33,18 +35,24 @@ def identify_people(parsed: DataFrame, max_namesakes: float = MAX_NAMESAKES) ->
     People are numbered from 1 in order of first appearance.
     """
     entries = materialize(_entries(parsed).withColumn("entry", F.monotonically_increasing_id()))
-    blocks = materialize(_blocks(materialize(_forms(entries))))
-    names = blocks.where("whole_name").groupBy("form", "entry").agg(F.max("namesakes").alias("namesakes"))
-    rare = names.where(F.col("namesakes") <= max_namesakes).selectExpr("form", "entry AS sole_node")
-    nodes = materialize(lookup(entries, rare, ["form"]).withColumn("node", F.coalesce("sole_node", "entry")))
-    agreements = materialize(_agreements(nodes, blocks, max_namesakes))
-    peaceful = agreements.groupBy("block", "clue").agg(F.expr(f"{_CONFLICT} AS conflict")).where("NOT conflict")
-    edges = star_edges(lookup(agreements, peaceful, ["block", "clue"], "left_semi"), ["block", "clue"], "node")
-    linked = materialize(label_components(nodes.drop("clues"), "node", edges))
+    forms = materialize(_forms(entries))
+    blocks = materialize(_blocks(forms))
+    names = blocks.where("whole_name").groupBy("form_id").agg(F.max("namesakes").alias("namesakes"))
+    nodes = materialize(
+        lookup(entries, forms.join(names, "form_id"), ["form"], "inner").selectExpr(
+            *APPEARANCE,
+            *NAME,
+            "clues",
+            "form_id",
+            f"IF(namesakes <= {max_namesakes}, form_id, entry) AS node",
+            *(f"IF(form.{trait} IS NULL, NULL, xxhash64(form.{trait})) AS {trait}" for trait in _TRAITS),
+        )
+    )
+    linked = materialize(label_components(nodes.drop("clues"), "node", _agreements(nodes, blocks, max_namesakes)))
 
     # An abbreviated entry can bridge two people; such a group falls apart into its forms again.
     conflicts = linked.groupBy("component").agg(F.expr(f"{_CONFLICT} AS conflict")).where("conflict")
-    person = F.expr("struct(component, IF(conflict, form, NULL) AS form)")
+    person = F.expr("struct(component, IF(conflict, form_id, NULL) AS form_id)")
     return _named(lookup(linked, conflicts, ["component"]).select(*APPEARANCE, *NAME, person.alias("person")))
 
 
@@ -56,12 +64,13 @@ def _entries(parsed: DataFrame) -> DataFrame:
     company = """transform(array_remove(array(0, i - 1, i + 1, size(author_entries) - 1), i),
         other -> 'with ' || lower(trim(get(author_entries, other).last_name)))"""
     places = "transform(author.affiliations, place -> 'at ' || lower(trim(place)))"
+    clues = f"array_compact({company} || {places} || array('in ' || issn_text))"
     listed = parsed.selectExpr(
         "record_no",
         f"""inline(transform(author_entries, (author, i) -> struct(
             i + 1 AS position, author.last_name AS last_name, author.fore_name AS fore_name,
             author.initials AS initials, author.suffix AS suffix,
-            array_distinct(array_compact({company} || {places} || array('in ' || issn_text))) AS clues)))""",
+            array_distinct(transform({clues}, clue -> xxhash64(clue))) AS clues)))""",
     )
     parts = {"surname": "last_name", "fore": "fore_name", "initials": "initials", "suffix": "suffix"}
     folded = listed.withColumns({name: fold_name(source) for name, source in parts.items()})
@@ -72,7 +81,7 @@ def _entries(parsed: DataFrame) -> DataFrame:
         nullif(regexp_extract(fore, r'^\\S\\S+', 0), '') AS given,
         nullif(substring({letters}, 2), '') AS middle,
         nullif(suffix, '') AS suffix)"""
-    return folded.selectExpr(*APPEARANCE, *NAME, "clues", f"explode(IF(surname || fore = '', NULL, array({form}))) form")
+    return folded.where("surname <> '' OR fore <> ''").selectExpr(*APPEARANCE, *NAME, "clues", f"{form} AS form")
 
 
 def _forms(entries: DataFrame) -> DataFrame:
@@ -80,7 +89,7 @@ def _forms(entries: DataFrame) -> DataFrame:
 
     A form with many times the usual number of entries is taken to stand for that many people.
     """
-    forms = materialize(entries.groupBy("form").agg(F.min("entry").alias("entry"), F.count("*").alias("entries")))
+    forms = materialize(entries.groupBy("form").agg(F.min("entry").alias("form_id"), F.count("*").alias("entries")))
     total, usual = forms.agg(F.count("*"), F.avg("entries")).first()
     parts = counted = forms.selectExpr("*", "form.*", f"greatest(1, entries / {usual or 1}D) AS people")
     for part in ("surname", "initial", "given"):
@@ -102,26 +111,31 @@ def _blocks(forms: DataFrame) -> DataFrame:
     near = f"""IF(form.given IS NULL OR length(form.surname) < {MIN_SLIP_LENGTH}, array(), array_distinct(transform(
         sequence(1, length(form.surname) + 1),
         cut -> struct(xxhash64('near', overlay(form.surname, '', cut, 1), form.given), TRUE))))"""
-    exact = "array(struct(xxhash64(to_json(form)), TRUE), struct(xxhash64(form.surname, form.initial), FALSE))"
-    keys = forms.selectExpr("*", f"inline({exact} || {near}) AS (block, whole_name)")
+    exact = "array(struct(form_id + 0, TRUE), struct(xxhash64(form.surname, form.initial), FALSE))"
+    keys = materialize(forms.selectExpr("*", f"inline({exact} || {near}) AS (block, whole_name)").drop("form"))
     blocks = keys.groupBy("block").agg(
         F.expr("max(IF(whole_name, by_name, by_initial)) AS namesakes"),
-        F.expr("count(*) > 1 OR any(block = xxhash64(to_json(form))) AS useful"),
+        F.expr("count(*) > 1 OR any(block = form_id) AS useful"),
     )
-    return lookup(keys.select("form", "entry", "block", "whole_name"), blocks.where("useful"), ["block"], "inner")
+    return lookup(keys.select("form_id", "block", "whole_name"), blocks.where("useful"), ["block"], "inner")
 
 
 def _agreements(nodes: DataFrame, blocks: DataFrame, max_namesakes: float) -> DataFrame:
-    """Each node under every name key and clue that together are too rare to be shared by chance."""
-    shares = nodes.selectExpr("explode(clues) AS clue").groupBy("clue").count().where("count > 1")
-    keyed = nodes.join(blocks, "form").selectExpr("node", "form", "block", "namesakes", "explode(clues) AS clue")
-    weighed = lookup(keyed.distinct(), shares, ["clue"], "inner")
-    telling = weighed.where(f"namesakes * count <= {max_namesakes * nodes.count()}D")
-    return telling.select("block", "clue", "node", "form")
+    """Edges among the nodes under each name key and clue that are too rare together to be shared by chance."""
+    clues = nodes.selectExpr("node", "form_id", *_TRAITS, "explode(clues) AS clue")
+    weighed = lookup(clues.distinct(), clues.groupBy("clue").count().where("count > 1"), ["clue"], "inner")
+    telling = weighed.join(blocks, "form_id").where(f"namesakes * count <= {max_namesakes * nodes.count()}D")
+    telling = materialize(telling.select("block", "clue", "node", *_TRAITS))
+    centres = telling.groupBy("block", "clue").agg(
+        F.min("node").alias("centre"), F.expr(f"min(node) < max(node) AND NOT ({_CONFLICT}) AS agree")
+    )
+    return lookup(telling, centres.where("agree"), ["block", "clue"], "inner").select("centre", "node")
 
 
 def _named(entries: DataFrame) -> DataFrame:
-    spellings = entries.groupBy("person", *NAME).agg(F.count("*").alias("uses"), F.min(F.struct(*APPEARANCE)).alias("first"))
+    spellings = entries.groupBy("person", *NAME).agg(
+        F.count("*").alias("uses"), F.min(F.struct(*APPEARANCE)).alias("first")
+    )
     preference = "struct(length(trim(fore_name)) > 2, uses, -first.record_no, -first.position)"
     people = spellings.groupBy("person").agg(
         F.min("first").alias("first"), F.max_by(F.struct(*NAME), F.expr(preference)).alias("usual")

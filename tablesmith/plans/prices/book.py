@@ -77,6 +77,25 @@ def price_movements(journal: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation(tracks: DataFrame, items: DataFrame, store: TableStore) -> DataFrame:
+    """Check, as after a crash, that every stored price is its starting price plus its journaled amounts.
+
+    One row per table, with its rows, those in the journal, and those that do not add up.
+    """
+
+    def checked(table: Table, start: DataFrame) -> DataFrame:
+        expected = add_by_key(start.select(*table.key, "unit_price"), store.read(JOURNAL), table.key, "unit_price")
+        stored = store.read(table).selectExpr(*table.key, "unit_price AS stored_price", "TRUE AS stored")
+        return expected.join(stored, list(table.key), "full").selectExpr(
+            f"'{table.name}' AS table_name",
+            "count(stored) AS row_count",
+            "count_if(matched > 0) AS journaled_rows",
+            "count_if(matched IS NULL OR stored IS NULL OR NOT stored_price <=> unit_price) AS mismatches",
+        )
+
+    return checked(TRACKS, tracks).union(checked(ITEMS, items))
+
+
 def month_end_prices(journal: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each track's changes per month and its ``closing_price``, counted on from its price in ``tracks``.
 

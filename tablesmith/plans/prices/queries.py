@@ -31,6 +31,11 @@ def price_change_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     return _applied(spark, data_dir).read(book.JOURNAL).select("change_id", "track_id", "amount", "change_date")
 
 
+def reconcile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the corrections, then check both stored tables against their starting prices and the journal."""
+    return book.reconciliation(*read_tables(spark, data_dir, "tracks", "invoice_items"), _applied(spark, data_dir))
+
+
 def track_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's price at the end of every month in which a correction was booked."""
     requests, tracks, items = read_tables(spark, data_dir, *INPUTS)

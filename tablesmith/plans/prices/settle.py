@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablesmith.functions.money import from_cents, to_cents
 from tablesmith.operators.components import label_components, star_edges
 from tablesmith.operators.joins import flag_keys, lookup, union_all, with_keys
-from tablesmith.operators.waves import WAVE_SIZE, settle_in_waves
+from tablesmith.operators.waves import WAVE_SIZE, settle_in_waves, with_values
 from tablesmith.sources.scratch import materialize
 
 PRICE = "decimal(18,2)"
@@ -102,9 +102,7 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tracks[track], lines[line] = track_price, line_price
             track_prices.append(track_price)
             line_prices.append(line_price)
-        for name, prices in (("track_price", track_prices), ("line_price", line_prices)):
-            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(prices, pa.int64()))
-        yield batch
+        yield with_values(batch, track_price=track_prices, line_price=line_prices)
 
 
 def _resume(wave: DataFrame, settled: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def tag_index(files: DataFrame, order: Sequence[str] = LISTING_ORDER) -> DataFra
     """
     offered = materialize(offers(describe(files.withColumn("content", F.sha2("content", 256)))))
     winners = first_per_key(offered, OBJECT, order).selectExpr(*OBJECT, "file_id stored_file_id", "content stored")
-    status = "CASE WHEN file_id = stored_file_id THEN 'stored' WHEN content = stored THEN 'same_content' ELSE 'lost' END"
+    status = """CASE WHEN file_id = stored_file_id THEN 'stored'
+        WHEN content = stored THEN 'same_content' ELSE 'lost' END"""
     return lookup(offered, winners, OBJECT, "inner").select(
         "file_id", "tag", object_path(*OBJECT).alias("path"), "stored_file_id", F.expr(status).alias("status")
     )

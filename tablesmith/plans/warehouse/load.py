@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.constraints import missing_values, orphans
-from tablesmith.operators.joins import lookup, union_all, without_keys
+from tablesmith.operators.joins import union_all
 from tablesmith.operators.ordered import continue_ids, number_rows
 from tablesmith.plans.bibliography.load import load_publications
 from tablesmith.plans.bibliography.tables import ARTICLES, AUTHORSHIPS, JOURNALS
@@ -62,7 +62,7 @@ def refresh_warehouse(bibliography: TableStore, warehouse: TableStore) -> None:
     warehouse.create(TIME, FACTS, COUNTED)
     stored, articles = read_star(warehouse), bibliography.read(ARTICLES)
     arrived = articles.select("record_no", "pmid", *MONTH)
-    arrived = materialize(without_keys(arrived, warehouse.read(COUNTED), ["record_no"]))
+    arrived = materialize(arrived.join(warehouse.read(COUNTED), "record_no", "left_anti"))
 
     new_time, months = run_together(
         warehouse.spark,
@@ -70,9 +70,9 @@ def refresh_warehouse(bibliography: TableStore, warehouse: TableStore) -> None:
         partial(star.changed_month_facts, articles, _credits(bibliography), arrived),
     )
     old = stored.dated().select("issn", *MEMBER, "jfid", F.struct(*MEASURES).alias("old"))
-    months = lookup(months, old.withColumnRenamed("period", "month"), MONTH)
+    months = months.join(old.withColumnRenamed("period", "month"), list(MONTH), "left")
     gains = star.roll_up(months.withColumns({m: F.col(m) - F.zeroifnull(f"old.{m}") for m in MEASURES}))
-    changed = lookup(gains.where("num_articles <> 0 OR num_authors <> 0"), old, ["issn", *MEMBER])
+    changed = gains.where("num_articles <> 0 OR num_authors <> 0").join(old, ["issn", *MEMBER], "left")
     changed = changed.withColumns({m: F.col(m) + F.zeroifnull(f"old.{m}") for m in MEASURES})
     changed = materialize(changed.drop("old").join(star.small(stored.time.union(new_time)), list(MEMBER)))
 

@@ -121,6 +121,11 @@ def journal_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.journal_year_table(star.article_star(parsed), tables.journals(parsed))
 
 
+def journal_month_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's share of its journal's quarter and year."""
+    return reports.month_shares(_article_star(spark, data_dir))
+
+
 def fit_journal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journal's trend in articles per year, with a forecast of its next year."""
     return reports.journal_trends(_article_star(spark, data_dir))

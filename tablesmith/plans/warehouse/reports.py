@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesmith.functions.periods import QUARTERS, UNKNOWN_MONTH, WHOLE_YEAR, quarter_label
+from tablesmith.functions.periods import QUARTERS, UNKNOWN_MONTH, WHOLE_YEAR, quarter_label, quarter_of
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.ordered import number_rows
 from tablesmith.operators.selection import rank_by_count, top_rows
@@ -49,6 +49,17 @@ def journal_year_table(star: Star, journals: DataFrame) -> DataFrame:
     return lookup(grown, journals, ["issn"]).select("issn", "year", "title", *periods, "growth", "rank")
 
 
+def month_shares(star: Star) -> DataFrame:
+    """Each month's share of its journal's articles in that quarter and year, which shows when issues appear."""
+    facts = star.dated().select("issn", "year", "period", "num_articles")
+    months = facts.where(f"period < {WHOLE_YEAR}").withColumnRenamed("period", "month")
+    for share, parent in (("share_of_quarter", quarter_of("month")), ("share_of_year", F.lit(WHOLE_YEAR))):
+        totals = facts.withColumnRenamed("num_articles", "total")
+        months = months.withColumn("period", parent).join(totals, ["issn", "year", "period"], "left")
+        months = months.withColumn(share, F.expr("num_articles / total")).drop("period", "total")
+    return months
+
+
 def journal_trends(star: Star, min_years: int = 3) -> DataFrame:
     """Each journal's least-squares line through its yearly article counts, and its value in the next year.
 

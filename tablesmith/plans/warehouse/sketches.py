@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import lookup
 from tablesmith.plans.bibliography.tables import NAME, listed_authors
 from tablesmith.sources.store import Table, TableStore
 
@@ -19,7 +18,7 @@ def add_authors(parsed: DataFrame, store: TableStore) -> None:
     store.create(SKETCHES)
     entries = listed_authors(parsed.where("pmid IS NOT NULL"), *SKETCHES.key)
     fresh = entries.groupBy(*SKETCHES.key).agg(F.hll_sketch_agg(F.xxhash64(*NAME), LOG_REGISTERS).alias("fresh"))
-    both = lookup(fresh, store.read(SKETCHES), SKETCHES.key)
+    both = fresh.join(store.read(SKETCHES), list(SKETCHES.key), "left")
     store.commit(upsert={SKETCHES: both.withColumn("sketch", F.coalesce(F.hll_union("sketch", "fresh"), "fresh"))})
 
 

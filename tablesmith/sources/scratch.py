@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,7 @@ from tablesmith.sources.filesystem import OwnFolder
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,15 +26,31 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's scratch folder, which is removed when the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
             folder = OwnFolder(spark, shared_root(spark), "tablesmith")
             folder.remove_at_exit()
             _application_folders[application] = folder.path
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+    return _application_folders[application]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, so that an endless stream leaves none."""
+    folder = OwnFolder(spark, _application_folder(spark), "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from tablesmith.plans.prices.book import apply_requests
 from tablesmith.plans.tags.index import ARRIVAL_ORDER
 from tablesmith.plans.tags.store import TagStore
 from tablesmith.plans.warehouse.star import MONTH, changed_month_facts, named_credits
-from tablesmith.sources.scratch import materialize
+from tablesmith.sources.scratch import materialize, scratch_scope
 from tablesmith.sources.store import Table, TableStore
 
 ADMITTED_LINKS = Table(
@@ -28,13 +28,20 @@ DAILY_REQUESTS = Table(
     "day date, requests bigint, raises bigint, cuts bigint, incomplete bigint, net_amount decimal(20,2)",
     key=("day",),
 )
-MONTHLY_FACTS = Table("monthly_facts", "issn string, year int, month int, num_articles bigint, num_authors bigint", MONTH)
-DATED_ARTICLES = Table("dated_articles", "record_no bigint, pmid bigint, issn string, year int, month int", ("record_no",))
+_MONTH_COLUMNS = "issn string, year int, month int"
+MONTHLY_FACTS = Table("monthly_facts", f"{_MONTH_COLUMNS}, num_articles bigint, num_authors bigint", key=MONTH)
+DATED_ARTICLES = Table("dated_articles", f"record_no bigint, pmid bigint, {_MONTH_COLUMNS}", key=("record_no",))
 CREDITS = Table("credits", "pmid bigint, last_name string, fore_name string")
 
 
-def _each_batch(rows: DataFrame, target: str, job: Callable[[DataFrame, TableStore], None]) -> DataStreamWriter:
-    return rows.writeStream.foreachBatch(lambda batch, _: job(batch, TableStore(batch.sparkSession, target)))
+def _each_batch(rows: DataFrame, target: str, job: Callable, store_type: type = TableStore) -> DataStreamWriter:
+    """Run ``job(batch, store)`` on the store as the last batch left it."""
+
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            job(batch, store_type(batch.sparkSession, target))
+
+    return rows.writeStream.foreachBatch(run)
 
 
 def guarded_ingest(changes: DataFrame, target: str, rules: Rules = ALL_RULES) -> DataStreamWriter:
@@ -124,4 +131,4 @@ def volume_discount(
 
 def tag_store(files: DataFrame, root: str) -> DataStreamWriter:
     """File uploads under their tags; the earliest arrival of a tag and name is the one that stays."""
-    return files.writeStream.foreachBatch(lambda batch, _: TagStore(batch.sparkSession, root).load(batch, ARRIVAL_ORDER))
+    return _each_batch(files, root, lambda batch, store: store.load(batch, ARRIVAL_ORDER), TagStore)

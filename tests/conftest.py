@@ -4,11 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablesmith.session import build_session
 from tablesmith.sources.store import TableStore
 from tests import samples
-from tests.support import settings, write_tables
+from tests.support import assert_scales, settings, write_tables
 
 # "tangled" is built by the tests; any other name is a folder under TEST_DATA_DIR.
 TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "tangled,sf0.01").split(",")
@@ -40,6 +41,18 @@ def data_dir(request, tmp_path_factory) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
+@pytest.fixture(autouse=True)
+def checked_plans(monkeypatch):
+    """Check the plan of every table that a test writes, intermediate ones included."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path / "store")

@@ -89,7 +89,8 @@ class Courses:
             failed = next((place for place, row in enumerate(rows) if self.insert(row)), None)
             for row in reversed(rows[: failed or 0]):
                 self.remove(key_of(row))
-            outcomes.append((statement, len(rows), failed is None, None if failed is None else rows[failed]["change_id"]))
+            failed_id = None if failed is None else rows[failed]["change_id"]
+            outcomes.append((statement, len(rows), failed is None, failed_id))
         return outcomes
 
     def keys(self):

@@ -13,7 +13,13 @@ from tests.support import read_rows
 
 UNKNOWN = "0000-0000"
 MONTHS = {name: number for number, name in enumerate(calendar.month_abbr) if name}
-ATTRIBUTES = {"Article": "PMID", "ISSN": "IssnType", "JournalIssue": "CitedMedium", "AuthorList": "CompleteYN", "Author": "ValidYN"}
+ATTRIBUTES = {
+    "Article": "PMID",
+    "ISSN": "IssnType",
+    "JournalIssue": "CitedMedium",
+    "AuthorList": "CompleteYN",
+    "Author": "ValidYN",
+}
 CHILDREN = {
     "Article": ["PubDetails"],
     "PubDetails": ["Journal", "ArticleTitle", "AuthorList"],

@@ -11,11 +11,12 @@ START = datetime(2024, 1, 1)
 # A time that does not exist in New York, where clocks go forward that night.
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30, 15, 999999)
 BIG = 2**40
-TEXTS = [None, "", " ", "Ada", "ada", "Ada ", "Zoë", "Zoë", "Ａ", "\U0001f600", "None", "null"]
+TEXTS = [None, "", " ", "Ada", "ada", "Ada ", "Zoë", "Zoe\u0308", "Ａ", "\U0001f600", "None", "null"]
 
 
 def author_xml(last: str | None, fore: str | None, more: str = "") -> str:
-    names = "".join(f"<{tag}>{name}</{tag}>" for tag, name in (("LastName", last), ("ForeName", fore)) if name is not None)
+    parts = {"LastName": last, "ForeName": fore}
+    names = "".join(f"<{tag}>{name}</{tag}>" for tag, name in parts.items() if name is not None)
     return f'<Author ValidYN="Y">{names}{more}</Author>'
 
 
@@ -46,7 +47,8 @@ def publication_rows(random: Random, count: int) -> list[tuple]:
     years += [f"<Year>{year}</Year>" for year in (1974, 1975, 1976, 1977, 1978, 1981)] * 3
     months = ["", "", *(f"<Month>{name}</Month>" for name in ("Jan", "Mar", "Apr", "Sep", "Dec", "jan", "03", ""))]
     days = ["", "<Day>07</Day>", "<Day>99</Day>", "<Day>-1</Day>", "<Season>Fall</Season>"]
-    free = [""] * 12 + [f"<MedlineDate>{text}</MedlineDate>" for text in ("1976 Jul-Aug", "1978", "1977-1978", "", "Fall")]
+    free_texts = ("1976 Jul-Aug", "1978", "1977-1978", "", "Fall")
+    free = [""] * 12 + [f"<MedlineDate>{text}</MedlineDate>" for text in free_texts]
     titles = ["Plain", " a <i>b<b>c</b></i> d ", "", "&lt;i&gt; &amp; &#233;", "<![CDATA[</Article> & <Article>]]>"]
     titles += ["a<!-- </Article> -->b", "x<Article>inner</Article>y<Article/>", "a\r\nb<?note </Article>?>"]
     extras = ["", "", "<Initials>A</Initials>", "<Initials/><Suffix>Jr</Suffix>", "<LastName>Second</LastName>"]
@@ -89,7 +91,8 @@ def publication_rows(random: Random, count: int) -> list[tuple]:
         elif rows and random.random() < 0.1:
             xml = random.choice(rows)[3]
         file = number * 6 // count
-        rows.append((number**3 - 50, f"part {file}%+.xml", START + timedelta(days=[0, 300, 90, 274, 273, 300][file]), xml))
+        received = START + timedelta(days=[0, 300, 90, 274, 273, 300][file])
+        rows.append((number**3 - 50, f"part {file}%+.xml", received, xml))
     return rows
 
 
@@ -128,13 +131,24 @@ def price_tables(random: Random, count: int) -> dict[str, list[tuple]]:
     prices = [None, *map(Decimal, ["0.00", "0.99", "0.99", "0.99", "1.99", "2.50", "2.50", "-0.50", "99999999.99"])]
     track_ids = [0, *range(BIG, BIG + 60)]
     tracks = [
-        (track, random.choice(TEXTS), random.choice([None, *range(14)]), random.choice([None, *range(8)]),
-         random.choice([None, 0, 18_000, 7_199_999, 54_000]), Decimal("0.99") if track == 0 else random.choice(prices))
+        (
+            track,
+            random.choice(TEXTS),
+            random.choice([None, *range(14)]),
+            random.choice([None, *range(8)]),
+            random.choice([None, 0, 18_000, 7_199_999, 54_000]),
+            Decimal("0.99") if track == 0 else random.choice(prices),
+        )
         for track in track_ids
     ]
     items = [
-        (line, random.choice([None, 1, 1, 1, *range(70)]), random.choice([None, -5, *[0] * 25, *track_ids[:50]]),
-         random.choice(prices), random.choice([None, -1, 0, 1, 1, 1, 2, 3, 5, 900]))
+        (
+            line,
+            random.choice([None, 1, 1, 1, *range(70)]),
+            random.choice([None, -5, *[0] * 25, *track_ids[:50]]),
+            random.choice(prices),
+            random.choice([None, -1, 0, 1, 1, 1, 2, 3, 5, 900]),
+        )
         for line in range(count // 2)
     ]
     amounts = [None, *map(Decimal, ["0.00", "1.00", "0.25", "0.50", "-0.99", "-0.25", "-0.50", "-1.99", "-4.00"])]
@@ -146,14 +160,17 @@ def price_tables(random: Random, count: int) -> dict[str, list[tuple]]:
         if random.random() < 0.04:
             line = random.choice([None, -5])
         time = START + timedelta(days=step * 200 / count - random.choice([0, 0, 40]))
-        requests.append((step * step - 9, SKIPPED_HOUR if step % 50 == 0 else time, track, line, random.choice(amounts)))
+        time = SKIPPED_HOUR if step % 50 == 0 else time
+        requests.append((step * step - 9, time, track, line, random.choice(amounts)))
     return {"tracks": tracks, "invoice_items": items, "price_requests": requests + random.sample(requests, count // 10)}
 
 
 def file_rows(random: Random, count: int) -> list[tuple]:
-    stems = ["Hut", "Hut", "Hut.jpg", "Hut.jpg", "old map", "", ".rc", "_in", "a:b [1]{2}*?", "50%25", "Hut#lake", "x\ty\n"]
-    tags = ["#lake #dusk"] * 8 + ["#lake", "###lake", "#lakeside", "#Lake", "#007", "#7", "#k++", "#a=b", "#50%", "#null"]
-    tags += ["#_inbox", "#", "", "bare", "a#b", "#Zoë", "#Zoë", "#..", "#a/b", "#\U0001f600", "#a*b\\"]
+    stems = ["Hut", "Hut", "Hut.jpg", "Hut.jpg", "old map"]
+    stems += ["", ".rc", "_in", "a:b [1]{2}*?", "50%25", "Hut#lake", "x\ty\n"]
+    tags = ["#lake #dusk"] * 8
+    tags += ["#lake", "###lake", "#lakeside", "#Lake", "#007", "#7", "#k++", "#a=b", "#50%", "#null"]
+    tags += ["#_inbox", "#", "", "bare", "a#b", "#Zoë", "#Zoe\u0308", "#..", "#a/b", "#\U0001f600", "#a*b\\"]
     tags += ["#__HIVE_DEFAULT_PARTITION__", "#x._COPYING_ #y", "#" + "é" * 200]
     rows = {}
     for number in range(count):
@@ -178,13 +195,22 @@ def tangled_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "course_changes": course_rows(random, 900),
         "tagged_files": file_rows(random, 250),
         "genres": [(genre, [None, "Rock", "Rock", "unknown"][genre % 4]) for genre in range(7)],
-        "albums": [(n, random.choice(titles), random.choice([None, *range(9)]), random.choice(TEXTS[:5])) for n in range(13)],
+        "albums": [
+            (n, random.choice(titles), random.choice([None, *range(9)]), random.choice(TEXTS[:5])) for n in range(13)
+        ],
         "playlist_tracks": [(0, "Empty", None), (1, "Lost", -5)]
         + [(n, random.choice(TEXTS), BIG + track) for n in range(2, 9) for track in range(min(n, 6) * 5)],
-        "store_customers": [(n, *random.choices(TEXTS[:3], k=2), random.choice(TEXTS), random.choice(countries)) for n in range(40)],
+        "store_customers": [
+            (n, *random.choices(TEXTS[:3], k=2), random.choice(TEXTS), random.choice(countries)) for n in range(40)
+        ],
         "employees": [(n, "Name", random.choice(days)) for n in range(12)],
         "invoices": [
-            (n, random.choice([-5, 3, 3, *range(30)]), random.choice(days), random.choice([None, Decimal(n * 37 % 11 - 2) / 4, Decimal("12.35")]))
+            (
+                n,
+                random.choice([-5, 3, 3, *range(30)]),
+                random.choice(days),
+                random.choice([None, Decimal(n * 37 % 11 - 2) / 4, Decimal("12.35")]),
+            )
             for n in [*range(65), *range(100, 160)]
         ],
     }

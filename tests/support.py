@@ -1,5 +1,6 @@
 """Building input tables and comparing results."""
 
+import re
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from functools import cache
@@ -51,7 +52,17 @@ def frame(spark: SparkSession, table: str, rows: Iterable[tuple]) -> DataFrame:
     return inline_rows(spark, rows, SCHEMAS[table])
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scales(result: DataFrame) -> None:
+    """The plan pairs no table with all rows of another, and runs no Python row by row."""
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
+    assert_scales(result)
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
@@ -62,7 +73,10 @@ def _sorted(rows: Iterable[tuple]) -> list[tuple]:
 def assert_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> None:
     """The same rows, as often, in any order; floats agree to nine digits."""
     actual = rows_of(result) if isinstance(result, DataFrame) else result
-    wanted = [tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row) for row in _sorted(expected)]
+    wanted = [
+        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        for row in _sorted(expected)
+    ]
     differences = [pair for pair in zip(_sorted(actual), wanted) if pair[0] != pair[1]]
     assert len(actual) == len(wanted) and not differences, (len(actual), len(wanted), differences[:3])
 
@@ -76,6 +90,7 @@ def run_duckdb(data_dir: str, sql: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns, types and rows as DuckDB's answer."""
+    assert_scales(result)
     actual, expected = result.toArrow(), run_duckdb(data_dir, sql)
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns

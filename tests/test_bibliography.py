@@ -72,7 +72,8 @@ def test_extract_authorships(spark, data_dir, records):
 
 
 def test_articles_carry_forward(spark, data_dir, records):
-    expected = [(r.record_no, r.pmid, r.issn, r.volume, r.issue, r.year, r.month, r.day) for r in model.inherited(records)]
+    articles = model.inherited(records)
+    expected = [(r.record_no, r.pmid, r.issn, r.volume, r.issue, r.year, r.month, r.day) for r in articles]
     assert_rows(queries.articles_carry_forward(spark, data_dir), expected)
 
 

@@ -72,7 +72,8 @@ def test_a_delete_frees_a_place_and_leaves_the_logs(spark, store):
         tables.apply_changes(frame(spark, "course_changes", scripted(steps)), store)
         assert_rows(tables.rosters(store).select("aids"), [([1, 3, 4, 5, 6],)])
         assert_rows(store.read(tables.QUARANTINE).select("aid", "reason"), [(6, "module_full")])
-        assert_rows(store.read(tables.LOGS["link"]).select("log_id", "log_info"), [(n, f"{n}-0001") for n in range(1, 7)])
+        link_log = store.read(tables.LOGS["link"]).select("log_id", "log_info")
+        assert_rows(link_log, [(n, f"{n}-0001") for n in range(1, 7)])
     assert_rows(store.read(tables.AFFILIATION), [("PT",), ("FT",), ("Contract",)])
 
 

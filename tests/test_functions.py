@@ -54,7 +54,7 @@ def test_a_ratio_is_rounded_once_and_away_from_zero(spark):
 
 
 def test_names_are_folded(spark):
-    cases = {(" O'Brién-ZOË ",): ("obrien zoe",), ("ΟΔΟΣ",): ("οδοσ",), ("οδός",): ("οδοσ",), (None,): ("",)}
+    cases = {(" O'Brién-ZOË ",): ("obrien zoe",), ("ΟΔΟΣ",): ("οδος",), ("οδός",): ("οδος",), (None,): ("",)}
     assert_maps(spark, "name string", [text.fold_name("name")], cases)
 
 

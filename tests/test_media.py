@@ -32,7 +32,8 @@ def test_approx_typical_amounts(spark, data_dir):
         amounts = by_year[year]
         for share, cut in zip((0.1, 0.5, 0.9), cuts):
             assert cut in amounts
-            assert bisect_left(amounts, cut) <= (share + 0.001) * n and bisect_right(amounts, cut) >= (share - 0.001) * n
+            assert bisect_left(amounts, cut) <= (share + 0.001) * n
+            assert bisect_right(amounts, cut) >= (share - 0.001) * n
         kept = amounts[n // 10 : n - n // 10]
         assert mean == pytest.approx(float(sum(kept) / len(kept)), rel=0.01, abs=0.01)
 

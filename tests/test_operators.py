@@ -3,17 +3,17 @@ from decimal import Decimal
 from itertools import combinations
 from random import Random
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablesmith.operators import changes, joins, ordered, overlap, selection, trimmed
+from tablesmith.operators.capacity import admit_while_room
 from tablesmith.operators.components import connected_components
 from tablesmith.operators.ordered import Running
-from tablesmith.operators.waves import settle_in_waves
+from tablesmith.operators.waves import settle_in_waves, with_values
 from tablesmith.sources.inputs import inline_rows
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, physical_plan, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("scattered")
 
@@ -23,14 +23,14 @@ def skewed(spark):
     """600 rows in no order, with gaps in ``step``; a third have the key 'hot' and a sixth a null key."""
     random = Random(1)
     keys = ["hot", "hot", None]
-    rows = [(random.choice([*keys, *[f"k{n % 40}"] * 3]), n**5 - 999, random.choice([None, -2, 1, 7])) for n in range(600)]
+    rows = [(random.choice(keys + [f"k{n % 40}"] * 3), n**5 - 999, random.choice([None, -2, 1, 7])) for n in range(600)]
     random.shuffle(rows)
     return inline_rows(spark, rows, "key string, step bigint, value int")
 
 
 def final_plan(result) -> str:
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
 
 
 def test_rows_are_numbered_across_slices(skewed):
@@ -45,7 +45,10 @@ def test_running_aggregates_equal_windows(skewed, keys):
     before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
     rare = "IF(step % 97 = 0, step, NULL)"
     expected = skewed.select(
-        "*", F.zeroifnull(F.sum("value").over(before)), F.max(F.expr(rare)).over(before), F.min(F.expr(rare)).over(after)
+        "*",
+        F.zeroifnull(F.sum("value").over(before)),
+        F.max(F.expr(rare)).over(before),
+        F.min(F.expr(rare)).over(after),
     )
     specs = {"total": Running("sum", "value"), "last": Running("max", rare), "next": Running("min", rare, ahead=True)}
     assert_rows(ordered.running_aggregates(skewed, keys, ["step"], **specs), rows_of(expected))
@@ -66,7 +69,8 @@ def test_a_hot_key_is_limited_before_the_shuffle(skewed):
 
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark):
     rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS payload")
-    joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("payload"), F.max("count"))
+    joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
+    joined = joined.groupBy("key").agg(F.max("payload"), F.max("count"))
     small = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -87,7 +91,8 @@ def test_contraction_finds_long_chains_stars_and_pairs(spark):
     groups = [chain, list(range(200)), *([n, n + 1] for n in range(1_000, 1_040, 2))]
     edges = [*zip(chain, chain[1:]), *((7, n) for n in range(200)), *map(tuple, groups[2:]), (9_999, 9_999)]
     found = defaultdict(list)
-    for node, component in rows_of(connected_components(inline_rows(spark, edges, "a bigint, b bigint"), finish_edges=20)):
+    labels = connected_components(inline_rows(spark, edges, "a bigint, b bigint"), finish_edges=20)
+    for node, component in rows_of(labels):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
     assert all(component in nodes for component, nodes in found.items())
@@ -96,7 +101,8 @@ def test_contraction_finds_long_chains_stars_and_pairs(spark):
 @pytest.mark.parametrize("at_least", [2, 3, 4])
 def test_frequent_pairs_equal_all_pairs_counted(spark, at_least):
     random = Random(at_least)
-    sets = [sorted(random.sample(range(40), random.choice([1, 2, 3, 5, 8]))) for _ in range(60)] + [range(30), range(15, 40)]
+    sets = [sorted(random.sample(range(40), random.choice([1, 2, 3, 5, 8]))) for _ in range(60)]
+    sets += [range(30), range(15, 40)]
     shared = Counter(pair for members in sets for pair in combinations(members, 2))
     memberships = inline_rows(spark, [(m, n) for n, members in enumerate(sets) for m in members], "m int, s int")
     expected = [(*pair, count) for pair, count in shared.items() if count >= at_least]
@@ -130,13 +136,29 @@ def test_no_task_gets_more_of_a_group_than_one_wave(skewed):
         held = list(batches)
         sizes = Counter(key for batch in held for key in batch.column("key").to_pylist())
         for batch in held:
-            yield batch.set_column(2, "value", pa.array([sizes[key] for key in batch.column("key").to_pylist()], pa.int32()))
+            yield with_values(batch, value=[sizes[key] for key in batch.column("key").to_pylist()])
 
     settled = settle_in_waves(skewed, ["key"], ["step"], count_in_task, lambda wave, _: wave, wave_size=60)
     assert_rows(settled.drop("value"), rows_of(skewed.drop("value")))
     assert settled.agg(F.max("value")).first()[0] == 60
 
 
+@pytest.mark.parametrize("lifetimes", [[None, 300], [5, 20, 60]], ids=["full for good", "always changing"])
+def test_places_in_a_hot_group_are_given_out_in_order(spark, lifetimes):
+    random, schema = Random(4), "room string, who int, since int, until int"
+    held = [("hot", who, -1, 20 * who) for who in range(1, 6)]
+    places, expected = list(held), []
+    for since in range(1, 500, 2):
+        room, who, lifetime = random.choice(["hot", "hot", None]), random.randrange(8), random.choice(lifetimes)
+        holders = [place[1] for place in places if place[0] == room and (place[3] is None or place[3] > since)]
+        status = "repeated" if who in holders else "full" if len(holders) >= 5 else "admitted"
+        expected.append((room, who, since, lifetime and since + lifetime, status))
+        if status == "admitted":
+            places.append(expected[-1])
+    claims = inline_rows(spark, [row[:4] for row in expected], schema)
+    assert_rows(admit_while_room(claims, inline_rows(spark, held, schema), ["room"], "who", 5, wave_size=40), expected)
+
+
 @pytest.mark.parametrize("percent", [0, 10, 29])
 def test_trimmed_totals_equal_sorting(skewed, percent):
     values, expected = defaultdict(list), []
@@ -158,7 +180,8 @@ def test_estimated_trimmed_means_hold_on_smooth_cancelling_and_jumping_values(sp
         "cancelling": f"1000 * (id - {n // 2}) + 501",
         "jumping": f"IF(id < {n * 9 // 10}, 1L, 1000000000L)",
     }
-    rows = spark.range(n).selectExpr(f"stack(3, {', '.join(f'{name!r}, {v}' for name, v in shapes.items())}) AS (shape, v)")
+    listed = ", ".join(f"'{name}', {value}" for name, value in shapes.items())
+    rows = spark.range(n).selectExpr(f"stack(3, {listed}) AS (shape, v)")
     estimates = dict(rows_of(trimmed.estimate_trimmed_mean(rows, "v", 0.1, ["shape"]).select("shape", "trimmed_mean")))
     for shape in shapes:
         kept = sorted(value for name, value in rows_of(rows) if name == shape)[n // 10 : -n // 10]

@@ -42,6 +42,13 @@ def test_price_change_journal(spark, data_dir):
     assert_rows(queries.price_change_journal(spark, data_dir), expected)
 
 
+def test_reconcile_prices(spark, data_dir):
+    model = model_of(data_dir)
+    tables = [("tracks", "track_id", model.tracks), ("invoice_items", "invoice_line_id", model.lines)]
+    expected = [(name, len(rows), len({commit[key] for commit in model.commits}), 0) for name, key, rows in tables]
+    assert_rows(queries.reconcile_prices(spark, data_dir), expected)
+
+
 def test_track_price_history(spark, data_dir):
     model, booked, expected = model_of(data_dir), defaultdict(list), []
     for commit in model.commits:
@@ -84,3 +91,5 @@ def test_prices_and_journal_agree_after_a_stop_and_a_rerun(spark, store, monkeyp
         book.apply_requests(frame(spark, "price_requests", requests), tracks, items, store)
         assert_state("0.00", ["1", "-1.99"])
     assert_rows(store.read(book.FAILED), [(*requests[1], "negative")])
+    store.commit(replace={book.TRACKS: tracks})
+    assert_rows(book.reconciliation(tracks, items, store), [("tracks", 1, 1, 1), ("invoice_items", 1, 1, 0)])

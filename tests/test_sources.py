@@ -1,13 +1,16 @@
 import os
 from datetime import UTC, datetime
 from decimal import Decimal
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tablesmith.plans.bibliography.records import parse_records
+from tablesmith.session import run_together
 from tablesmith.sources import scratch
 from tablesmith.sources import store as stores
 from tablesmith.sources.database import read_database, write_database
@@ -79,6 +82,17 @@ def test_scratch_tables_never_go_to_a_local_folder_on_a_cluster():
         scratch.shared_root(session())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def files():
+        return [Path(urlparse(uri).path) for uri in scratch.materialize(spark.range(3)).inputFiles()]
+
+    outside = files()
+    with scratch.scratch_scope(spark):
+        inside = sum(run_together(spark, files, files), [])
+        assert inside and all(path.exists() for path in inside)
+    assert all(path.exists() for path in outside) and not any(path.exists() for path in inside)
+
+
 @pytest.mark.parametrize("split_bytes", [1_500, 2**27])
 def test_documents_round_trip_wherever_they_are_split(spark, tmp_path, split_bytes):
     records = [row[3] for row in publication_rows(Random(4), 160) if root_of(row[3])]
@@ -104,7 +118,8 @@ def test_damaged_records_of_a_document_come_back_unreadable(spark, tmp_path):
 def test_folders_round_trip_whatever_the_names(spark, tmp_path):
     root, time = tmp_path / "up loads%", datetime(2024, 3, 10, 2, 30)
     names = [" lead", "_under", "a:b[1]{2}*?.gz", "50%25 #x", "Zoë", "Zoe\u0308", "line\nbreak", "x._COPYING_"]
-    files = sorted((folder, name, name.encode() * n) for folder in ("", "_a #%41", ".b") for n, name in enumerate(names))
+    folders = ["", "_a #%41", ".b"]
+    files = sorted((folder, name, name.encode() * n) for folder in folders for n, name in enumerate(names))
     for folder, name, content in [*files, (".b", ".hidden", b"x"), (".b/deeper", "below", b"x")]:
         (root / folder).mkdir(parents=True, exist_ok=True)
         (root / folder / name).write_bytes(content)

@@ -87,7 +87,8 @@ class TestUnreliableDelivery:
     def test_guarded_ingest(self):
         store = self.run(jobs.guarded_ingest, *self.in_order_with_redeliveries("course_changes"))
         logged = courses.log_lines(store).select("change_id", "log_id")
-        assert_matches_sql(logged, self.data_dir, f"SELECT change_id, log_id FROM ({sql.STREAM_GUARDED_INGEST}) WHERE accepted")
+        expected = f"SELECT change_id, log_id FROM ({sql.STREAM_GUARDED_INGEST}) WHERE accepted"
+        assert_matches_sql(logged, self.data_dir, expected)
 
     def test_course_changes(self):
         store = self.run(jobs.course_changes, *self.in_order_with_redeliveries("course_changes"))

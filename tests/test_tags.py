@@ -39,7 +39,8 @@ def test_a_stored_object_is_never_overwritten(spark, tmp_path):
     for content in (b"first", b"second"):
         store.load(uploads(spark, ("Hut.jpg #007", content), ("plain.png", b"")), with_manifest=True)
     store.load(uploads(spark, ("Hut #007 #7.jpg", b"third")))
-    assert_rows(store.read().select("tag", "name", "content"), [("007", "Hut.jpg", b"first"), ("7", "Hut.jpg", b"third")])
+    objects = store.read().select("tag", "name", "content")
+    assert_rows(objects, [("007", "Hut.jpg", b"first"), ("7", "Hut.jpg", b"third")])
     assert_rows(store.tagged("#007").select("content"), [(b"first",)])
     assert_rows(store.read(QUARANTINE).select("file_name", "reason"), [("plain.png", "no_tags")])
     assert_rows(store.read(MANIFEST), [(0, "Hut.jpg", "007")])

@@ -144,6 +144,14 @@ def test_journal_year_table(spark, data_dir, records):
     assert_rows(queries.journal_year_table(spark, data_dir), expected)
 
 
+def test_journal_month_shares(spark, data_dir, records):
+    facts, expected = model.facts(records), []
+    for (issn, year, month), (count, _) in model.months(records).items():
+        of_year, *of_quarter = (count / facts[issn, year, period][0] for period in model.periods(month)[1:])
+        expected.append((issn, year, month, count, *(of_quarter or [None]), of_year))
+    assert_rows(queries.journal_month_shares(spark, data_dir), expected)
+
+
 def test_fit_journal_trends(spark, data_dir, records):
     counts, years_of, expected = yearly(records), defaultdict(list), []
     for issn, year in counts:
@@ -187,7 +195,8 @@ def test_a_revision_adds_authors_to_an_old_month_and_keys_stay(spark, store, tmp
         return {period: rest for period, *rest in rows_of(facts)}
 
     before, after = deliver(1, "Jan", "Ito"), deliver(2, "May", "Roy")
-    assert {period: row[:2] for period, row in after.items()} == {1: [1, 2], 5: [1, 2], 13: [2, 4], 14: [1, 2], 15: [1, 2]}
+    measures = {period: row[:2] for period, row in after.items()}
+    assert measures == {1: [1, 2], 5: [1, 2], 13: [2, 4], 14: [1, 2], 15: [1, 2]}
     assert all(after[period][2:] == row[2:] for period, row in before.items())
     assert deliver(2, "May", "Roy") == after
 
