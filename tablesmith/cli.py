@@ -285,6 +285,13 @@ def show(spark: SparkSession, args: Arguments) -> None:
         _preview(store)
 
 
+@_command("target", "table")
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Write a stored table that has grown in many small steps again as one folder."""
+    store = TableStore(spark, args.target)
+    store.compact(store.tables[args.table])
+
+
 @_command("target", "table", "destination", tasks=_TASKS)
 def export_table(spark: SparkSession, args: Arguments) -> None:
     """Copy a stored table to a new Parquet folder, or to the database at a jdbc: URL."""

@@ -4,7 +4,6 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,26 +29,27 @@ def admit_while_room(
     """
     walk, head_size = partial(_walk, group, holder, capacity), min(HEAD_SIZE, wave_size)
 
-    def lasting(places: DataFrame, status: str) -> DataFrame:
+    def lasting(places: DataFrame) -> DataFrame:
         # A group is full exactly while its longest-lasting places are all taken, so no others matter.
         longest = top_per_key(places, group, [F.desc_nulls_first("until"), holder], capacity, "_place")
-        return longest.drop("_place").withColumn("status", F.lit(status))
+        return longest.drop("_place").withColumn("status", F.lit("held"))
 
-    def places_in(settled: DataFrame, groups: DataFrame, status: str) -> DataFrame:
-        return lasting(with_keys(settled.where("status IN ('held', 'admitted')"), groups, group), status)
+    def places_in(settled: DataFrame, groups: DataFrame) -> DataFrame:
+        given = with_keys(settled.where("status IN ('held', 'admitted')"), groups, group)
+        return lasting(given.drop("status").distinct())
 
-    def resume(wave: DataFrame, settled: DataFrame) -> DataFrame:
-        return wave.unionByName(places_in(settled, wave, "carried"))
+    def resume(later: DataFrame, settled: DataFrame) -> DataFrame:
+        return union_all([later, places_in(settled, later)])
 
     asked = claims.withColumn("status", F.lit("asked"))
     heads = top_per_key(asked, group, ["since"], head_size, "_turn").drop("_turn")
-    heads = materialize(walk_groups(heads.unionByName(lasting(held, "held")), group, ["since"], walk))
+    heads = materialize(walk_groups(heads.unionByName(lasting(held)), group, ["since"], walk))
     unfinished = heads.groupBy(*group).agg(F.count("*").alias("_walked"), F.max("since").alias("_reached"))
     unfinished = unfinished.where(f"_walked >= {head_size}")
     if unfinished.isEmpty():
         return heads.where("status <> 'held'")
 
-    places = places_in(heads, unfinished, "held")
+    places = places_in(heads, unfinished)
     taken = places.groupBy(*group).agg(F.collect_list(F.struct(holder, "until")).alias("_places"))
     rest = lookup(asked, lookup(unfinished, taken, group), group, "inner").where("since > _reached")
     in_use = "filter(_places, place -> place.until IS NULL OR place.until > since)"
@@ -78,5 +78,4 @@ def _walk(
             if status not in ("repeated", "full"):
                 places[who] = until
             statuses.append(status)
-        judged = with_values(batch, status=statuses)
-        yield judged.filter(pc.not_equal(judged.column("status"), "carried"))
+        yield with_values(batch, status=statuses)

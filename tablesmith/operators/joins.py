@@ -39,11 +39,12 @@ def flag_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str)
 def unseen(batch: DataFrame, history: DataFrame, id_column: str) -> DataFrame:
     """The rows of a batch whose id is not in a history that may be far longer.
 
-    Ids mostly rise, so the batch's lowest id lets the scan skip the older files of the history.
+    Ids mostly rise, so the batch's lowest id lets the scan skip the older files of the history. What is left
+    is cut down to the batch's ids, so a small batch never makes Spark shuffle it.
     """
-    lowest = batch.agg(F.min(id_column)).scalar()
-    recent = history.select(id_column).where(F.col(id_column) >= lowest)
-    return batch.join(recent, id_column, "left_anti").select(*batch.columns)
+    ids = batch.select(id_column)
+    recent = history.select(id_column).where(F.col(id_column) >= ids.agg(F.min(id_column)).scalar())
+    return batch.join(recent.join(ids, id_column, "left_semi"), id_column, "left_anti").select(*batch.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

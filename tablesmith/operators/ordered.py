@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import lookup, union_all
+from tablesmith.operators.joins import lookup, union_all, with_keys
 from tablesmith.operators.selection import Order, first_per_key
 from tablesmith.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def continue_ids(rows: DataFrame, stored: DataFrame, order: Order, name: str) ->
 
 def new_members(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Order, name: str) -> DataFrame:
     """The first row of each natural key that ``stored`` lacks, with the next surrogate ids in ``order``."""
-    candidates = union_all([rows, stored.selectExpr(*key, "TRUE AS _stored")])
+    candidates = union_all([rows, with_keys(stored, rows, key).selectExpr(*key, "TRUE AS _stored")])
     first = first_per_key(candidates, key, [F.desc("_stored"), *order])
     return continue_ids(first.where("_stored IS NULL").drop("_stored"), stored, order, name)
 

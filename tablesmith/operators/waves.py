@@ -6,7 +6,7 @@ of those before. So a task's memory, and the work lost with an executor, stay bo
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators.joins import with_keys, without_keys
 from tablesmith.operators.ordered import Running, running_aggregates
-from tablesmith.sources.scratch import materialize, scratch_path
+from tablesmith.sources.scratch import materialize
 
 # The most events of one group that a task is given.
 WAVE_SIZE = 1_000_000
@@ -48,22 +48,25 @@ def settle_in_waves(
 ) -> DataFrame:
     """``walk_groups`` for groups of any length.
 
-    ``resume(wave, settled)`` prepares a later wave of the long groups, given their results so far.
+    ``resume(later, settled)`` brings later events up to date with the results of earlier ones; any rows that
+    it adds join their first wave. Waves are settled by halves, so an event is brought up to date only a
+    logarithmic number of times.
     """
-    spark, schema = events.sparkSession, events.schema
-    settle = partial(walk_groups, group=group, order=order, walk=walk)
+
+    def settle(part: DataFrame, first: int, waves: int) -> DataFrame:
+        if waves == 1:
+            return materialize(walk_groups(part.drop("_wave"), group, order, walk))
+        half = waves // 2
+        is_later = (F.col("_wave") >= first + half).eqNullSafe(True)
+        settled = settle(part.where(~is_later), first, half)
+        later = materialize(resume(part.where(is_later), settled))
+        return materialize(settled.unionByName(settle(later, first + half, waves - half)))
+
     long_groups = events.groupBy(*group).count().where(f"count > {wave_size}")
     longest = long_groups.agg(F.max("count")).first()[0]
     if longest is None:
-        return materialize(settle(events))
-
-    short = materialize(settle(without_keys(events, long_groups, group)))
+        return settle(events, 0, 1)
     placed = running_aggregates(with_keys(events, long_groups, group), group, order, _wave=Running("sum", "1"))
-    waves = materialize(placed.withColumn("_wave", F.expr(f"_wave div {wave_size}")), partition_by="_wave")
-    results = scratch_path(spark, "waves")
-    for number in range((longest - 1) // wave_size + 1):
-        wave = waves.where(f"_wave = {number}").drop("_wave")
-        if number:
-            wave = resume(wave, spark.read.schema(schema).parquet(results))
-        settle(wave).write.mode("append").parquet(results)
-    return short.unionByName(spark.read.schema(schema).parquet(results))
+    placed = materialize(placed.withColumn("_wave", F.expr(f"_wave div {wave_size}")))
+    short = settle(without_keys(events, long_groups, group), 0, 1)
+    return short.unionByName(settle(placed, 0, ceil(longest / wave_size)))

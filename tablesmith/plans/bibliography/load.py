@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import unseen, without_keys
+from tablesmith.operators.joins import unseen, with_keys, without_keys
 from tablesmith.operators.selection import first_per_key
 from tablesmith.plans.bibliography import tables
 from tablesmith.plans.bibliography.records import parse_records, readable_records
@@ -56,7 +56,7 @@ def _stage(parsed: DataFrame, keep_xml: str) -> DataFrame:
 def append_authors(records: DataFrame, store: TableStore) -> None:
     """Add only the unknown authors of ``records`` to the author table, continuing its ids."""
     store.create(AUTHORS)
-    parsed = readable_records(records, "record_no", "authors")
+    parsed = materialize(readable_records(records, "record_no", "authors"))
     store.commit(append={AUTHORS: tables.new_authors(parsed, store.read(AUTHORS))})
 
 
@@ -69,7 +69,8 @@ def merge_articles(records: DataFrame, store: TableStore) -> DataFrame:
     parsed = _stage(parse_records(records, *tables.ARTICLE_COLUMNS, *_DELIVERY), keep_xml="pmid IS NULL")
     newest_first = [F.desc("received_at"), F.desc("record_no")]
     delivered = first_per_key(parsed.where("pmid IS NOT NULL"), ["pmid"], newest_first)
-    stored = store.read(CURRENT_ARTICLES).selectExpr("pmid", "struct(received_at, record_no) AS stored")
+    stored = with_keys(store.read(CURRENT_ARTICLES), parsed, ["pmid"])
+    stored = stored.selectExpr("pmid", "struct(received_at, record_no) AS stored")
     compared = materialize(delivered.join(stored, "pmid", "left"))
     refused = parsed.where("pmid IS NULL").selectExpr("*", "IF(readable, 'no_pmid', 'unreadable') AS reason")
     store.commit(

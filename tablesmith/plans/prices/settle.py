@@ -26,22 +26,18 @@ _PRICED_BY = {"track_id": "track_price", "invoice_line_id": "line_price"}
 
 def with_prices(requests: DataFrame, tracks: DataFrame, items: DataFrame, own_lines_only: bool = False) -> DataFrame:
     """Each distinct request with its two prices, and the ``reason`` it fails whatever their values are."""
-    priced = (
-        requests.select(*REQUEST)
-        .distinct()
-        .join(tracks.selectExpr("track_id", "unit_price AS track_price", "TRUE AS has_track"), "track_id", "left")
-        .join(
-            items.selectExpr("invoice_line_id", "unit_price line_price", "track_id line_track", "TRUE has_line"),
-            "invoice_line_id",
-            "left",
-        )
-    )
+    tracks = tracks.selectExpr("track_id", "unit_price AS track_price", "TRUE AS has_track")
+    items = items.selectExpr("invoice_line_id", "unit_price AS line_price", "track_id AS sold", "TRUE AS has_line")
+    priced = requests.select(*REQUEST).distinct()
+    for key, prices in (("track_id", tracks), ("invoice_line_id", items)):
+        # Cutting the table down first spares a short queue from shuffling all of it.
+        priced = priced.join(with_keys(prices, requests, [key]), key, "left")
     reason = f"""CASE
         WHEN amount IS NULL THEN 'no_amount'
         WHEN has_track IS NULL THEN 'no_track'
         WHEN has_line IS NULL THEN 'no_line'
         WHEN track_price IS NULL OR line_price IS NULL THEN 'no_price'
-        WHEN {own_lines_only} AND NOT line_track <=> track_id THEN 'other_track'
+        WHEN {own_lines_only} AND NOT sold <=> track_id THEN 'other_track'
     END AS reason"""
     return priced.selectExpr(*REQUEST, "track_price", "line_price", reason)
 
@@ -105,10 +101,10 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield with_values(batch, track_price=track_prices, line_price=line_prices)
 
 
-def _resume(wave: DataFrame, settled: DataFrame) -> DataFrame:
-    """Move a wave's starting prices by what the earlier waves have committed."""
-    commits, resumed = settled.where("track_price IS NOT NULL"), wave
+def _resume(later: DataFrame, settled: DataFrame) -> DataFrame:
+    """Move the starting prices of later requests by what the settled ones have committed."""
+    commits = settled.where("track_price IS NOT NULL")
     for key, price in _PRICED_BY.items():
-        moved = with_keys(commits, wave, [key]).groupBy(key).agg(F.sum("amount").alias("moved"))
-        resumed = lookup(resumed, moved, [key]).withColumn(price, F.col(price) + F.zeroifnull("moved")).drop("moved")
-    return resumed
+        later = lookup(later, commits.groupBy(key).agg(F.sum("amount").alias("moved")), [key])
+        later = later.withColumn(price, F.col(price) + F.zeroifnull("moved")).drop("moved")
+    return later

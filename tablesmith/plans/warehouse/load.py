@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators.constraints import missing_values, orphans
 from tablesmith.operators.joins import union_all
-from tablesmith.operators.ordered import continue_ids, number_rows
+from tablesmith.operators.ordered import continue_ids, last_id, number_rows
 from tablesmith.plans.bibliography.load import load_publications
 from tablesmith.plans.bibliography.tables import ARTICLES, AUTHORSHIPS, JOURNALS
 from tablesmith.plans.warehouse import reports, star
-from tablesmith.plans.warehouse.star import FACTS, MEASURES, MEMBER, MONTH, TIME, Star
+from tablesmith.plans.warehouse.star import FACTS, MEMBER, MONTH, TIME, Growth, Star
 from tablesmith.session import run_together
 from tablesmith.sources.scratch import materialize
 from tablesmith.sources.store import Table, TableStore
 
+# How much of the bibliography the facts cover.
 COUNTED = Table("counted_records", "record_no bigint", key=("record_no",))
+LAST_AUTHORSHIP = Table("last_counted_authorship", "asid bigint")
+
 TOP_JOURNALS = Table("top_journals", key=("rank",))
 QUARTERLY_REPORT = Table("quarterly_report", key=("position",))
 
@@ -28,17 +31,18 @@ def read_star(warehouse: TableStore) -> Star:
 
 def build_warehouse(bibliography: TableStore, warehouse: TableStore, label: str | None = None) -> None:
     """Replace the time dimension and the facts by those of the stored bibliography."""
-    articles = bibliography.read(ARTICLES)
+    articles, authorships = bibliography.read(ARTICLES), bibliography.read(AUTHORSHIPS)
 
     def numbered_facts() -> DataFrame:
-        facts = star.roll_up(star.month_facts(articles, _credits(bibliography)))
+        facts = star.roll_up(star.month_facts(articles, _credits(authorships)))
         return number_rows(facts, [*MEMBER, "issn"], "jfid")
 
     spark = warehouse.spark
     time, facts = run_together(spark, partial(star.new_time_members, articles, TIME.empty(spark)), numbered_facts)
     facts = facts.join(star.small(time), list(MEMBER), "left")
     check_facts(Star(time, facts), bibliography.read(JOURNALS))
-    warehouse.commit(replace={TIME: time, FACTS: facts, COUNTED: articles}, label=label)
+    progress = {COUNTED: articles, LAST_AUTHORSHIP: authorships.selectExpr("max(asid) AS asid")}
+    warehouse.commit(replace={TIME: time, FACTS: facts, **progress}, label=label)
 
 
 def check_facts(built: Star, journals: DataFrame) -> None:
@@ -56,28 +60,28 @@ def check_facts(built: Star, journals: DataFrame) -> None:
 def refresh_warehouse(bibliography: TableStore, warehouse: TableStore) -> None:
     """Bring the warehouse up to date with articles appended to the bibliography, keeping all keys.
 
-    Only the affected months are counted again. Their differences are added to the stored months, quarters
-    and years, and only the facts that change are written.
+    What the months gain is added to the stored months, quarters and years; only those facts are written.
     """
-    warehouse.create(TIME, FACTS, COUNTED)
-    stored, articles = read_star(warehouse), bibliography.read(ARTICLES)
-    arrived = articles.select("record_no", "pmid", *MONTH)
-    arrived = materialize(arrived.join(warehouse.read(COUNTED), "record_no", "left_anti"))
+    warehouse.create(TIME, FACTS, COUNTED, LAST_AUTHORSHIP)
+    stored, authorships = read_star(warehouse), bibliography.read(AUTHORSHIPS)
+    articles = bibliography.read(ARTICLES).select("record_no", "pmid", *MONTH)
+    arrived = materialize(articles.join(warehouse.read(COUNTED), "record_no", "left_anti"))
+    is_new = F.col("asid") > last_id(warehouse.read(LAST_AUTHORSHIP), "asid")
 
-    new_time, months = run_together(
+    new_time, gains = run_together(
         warehouse.spark,
         partial(star.new_time_members, arrived, stored.time),
-        partial(star.changed_month_facts, articles, _credits(bibliography), arrived),
+        partial(
+            star.month_gains,
+            Growth(articles.join(arrived, "record_no", "left_anti"), arrived),
+            Growth(_credits(authorships.where(~is_new)), _credits(authorships.where(is_new))),
+        ),
     )
-    old = stored.dated().select("issn", *MEMBER, "jfid", F.struct(*MEASURES).alias("old"))
-    months = months.join(old.withColumnRenamed("period", "month"), list(MONTH), "left")
-    gains = star.roll_up(months.withColumns({m: F.col(m) - F.zeroifnull(f"old.{m}") for m in MEASURES}))
-    changed = gains.where("num_articles <> 0 OR num_authors <> 0").join(old, ["issn", *MEMBER], "left")
-    changed = changed.withColumns({m: F.col(m) + F.zeroifnull(f"old.{m}") for m in MEASURES})
-    changed = materialize(changed.drop("old").join(star.small(stored.time.union(new_time)), list(MEMBER)))
-
-    inserted = continue_ids(changed.where("jfid IS NULL"), stored.facts, [*MEMBER, "issn"], "jfid")
+    keyed = star.roll_up(gains).join(star.small(stored.time.union(new_time)), list(MEMBER))
+    changed = materialize(star.add_gains(stored.facts, keyed, ["issn", "tid"]))
+    inserted = continue_ids(changed.where("jfid IS NULL"), stored.facts, ["tid", "issn"], "jfid")
     warehouse.commit(
+        replace={LAST_AUTHORSHIP: authorships.selectExpr("max(asid) AS asid")},
         append={TIME: new_time, COUNTED: arrived},
         upsert={FACTS: changed.where("jfid IS NOT NULL").unionByName(inserted)},
     )
@@ -109,5 +113,5 @@ def publish_journal_reports(
     return published
 
 
-def _credits(bibliography: TableStore) -> DataFrame:
-    return bibliography.read(AUTHORSHIPS).select("pmid", "aid").dropna()
+def _credits(authorships: DataFrame) -> DataFrame:
+    return authorships.select("pmid", "aid").dropna()

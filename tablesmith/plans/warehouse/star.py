@@ -11,6 +11,7 @@ from tablesmith.operators.joins import union_all, with_keys, without_keys
 from tablesmith.operators.ordered import continue_ids
 from tablesmith.operators.overlap import count_linked
 from tablesmith.plans.bibliography.tables import NAME, listed_authors
+from tablesmith.session import run_together
 from tablesmith.sources.scratch import materialize
 from tablesmith.sources.store import Table
 
@@ -35,6 +36,16 @@ class Star(NamedTuple):
         return self.facts.join(small(self.time), "tid")
 
 
+class Growth(NamedTuple):
+    """The rows of a table that the facts already count, and those that have arrived since."""
+
+    old: DataFrame
+    new: DataFrame
+
+    def marked(self) -> DataFrame:
+        return self.old.selectExpr("*", "FALSE AS is_new").unionByName(self.new.selectExpr("*", "TRUE AS is_new"))
+
+
 def small(time: DataFrame) -> DataFrame:
     """Mark a time dimension for broadcast: four-digit years of 18 periods make at most 180,000 members."""
     return F.broadcast(time)
@@ -64,14 +75,31 @@ def month_facts(articles: DataFrame, credits: DataFrame) -> DataFrame:
     return union_all(measures).groupBy(*MONTH).agg(*(F.zeroifnull(F.sum(m)).alias(m) for m in MEASURES))
 
 
-def changed_month_facts(articles: DataFrame, credits: DataFrame, arrived: DataFrame) -> DataFrame:
-    """``month_facts`` of just the months that the ``arrived`` articles bear on.
+def month_gains(articles: Growth, credits: Growth) -> DataFrame:
+    """What new articles and their credits add to ``month_facts``, also to the months of earlier versions.
 
-    Those are all months with one of their pmids, since a revision adds its authors to every one of them.
+    Only an author under one of the new pmids can be new to a month. So the months are counted before and
+    after for just those authors, and the history is scanned but not counted again.
     """
-    counted = counted_articles(articles)
-    affected = materialize(with_keys(counted, with_keys(counted, arrived, ["pmid"]), MONTH))
-    return month_facts(affected, with_keys(credits, affected, ["pmid"]))
+    names = [column for column in credits.new.columns if column != "pmid"]
+    authors = materialize(with_keys(credits.marked(), articles.new, ["pmid"]).select(*names).distinct())
+    credited = materialize(with_keys(credits.marked(), authors, names))
+    pmids = credited.select("pmid").union(articles.new.select("pmid"))
+    written = materialize(with_keys(articles.marked().select(*MONTH, "pmid", "is_new"), pmids, ["pmid"]))
+    after, before = run_together(
+        written.sparkSession,
+        lambda: month_facts(written, credited.drop("is_new")),
+        lambda: month_facts(written.where("NOT is_new"), credited.where("NOT is_new").drop("is_new")),
+    )
+    gains = after.union(before.withColumns({measure: -F.col(measure) for measure in MEASURES})).groupBy(*MONTH)
+    return gains.agg(*(F.sum(measure).alias(measure) for measure in MEASURES)).where("num_articles + num_authors > 0")
+
+
+def add_gains(facts: DataFrame, gains: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The facts that gain something, with their new measures; the other columns are null for a new fact."""
+    before = facts.withColumnsRenamed({measure: f"old_{measure}" for measure in MEASURES})
+    totals = {measure: F.col(measure) + F.zeroifnull(f"old_{measure}") for measure in MEASURES}
+    return gains.join(before, list(key), "left").withColumns(totals).select(*facts.columns)
 
 
 def roll_up(months: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

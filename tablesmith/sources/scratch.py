@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.sources.filesystem import OwnFolder
 
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Without dictionaries a table is written faster, and its size is a safer guide to whether it may be broadcast.
+_SHORT_LIVED = {**NO_SUCCESS_MARKER, "parquet.enable.dictionary": "false"}
+
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -53,12 +57,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     This cuts the lineage, lets each reader prune columns, and gives the planner the true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**_SHORT_LIVED).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,7 @@ from tablesmith.operators.selection import first_per_key
 from tablesmith.session import run_together
 from tablesmith.sources.filesystem import Location
 from tablesmith.sources.inputs import inline_rows
-from tablesmith.sources.scratch import scratch_path
+from tablesmith.sources.scratch import NO_SUCCESS_MARKER, scratch_path
 
 # A table is written afresh once reading it means applying this many folders of changes.
 MAX_PATCHES = 16
@@ -127,7 +127,7 @@ class TableStore:
                 if entry is None or mode == "replace":
                     entry = _new_entry(table, rows.schema)
                 entries[table.name] = _with_folder(entry, folder, mode)
-                jobs.append(partial(rows.write.parquet, f"{self.root}/{folder}"))
+                jobs.append(partial(rows.write.options(**NO_SUCCESS_MARKER).parquet, f"{self.root}/{folder}"))
         run_together(self.spark, *jobs)
         self._publish(entries, label)
         for name, entry in entries.items():

@@ -16,7 +16,7 @@ from tablesmith.plans.media.discount import INVOICES, Discount, units_per_invoic
 from tablesmith.plans.prices.book import apply_requests
 from tablesmith.plans.tags.index import ARRIVAL_ORDER
 from tablesmith.plans.tags.store import TagStore
-from tablesmith.plans.warehouse.star import MONTH, changed_month_facts, named_credits
+from tablesmith.plans.warehouse.star import MONTH, Growth, add_gains, month_gains, named_credits
 from tablesmith.sources.scratch import materialize, scratch_scope
 from tablesmith.sources.store import Table, TableStore
 
@@ -106,7 +106,8 @@ def monthly_facts(records: DataFrame, target: str) -> DataStreamWriter:
         parsed = readable_records(unseen(batch, articles, "record_no"), *articles.columns, "authors")
         parsed = materialize(parsed.where("pmid IS NOT NULL"))
         arrived, credited = parsed.drop("authors"), named_credits(parsed)
-        facts = changed_month_facts(articles.union(arrived), credits.union(credited), arrived)
+        gains = month_gains(Growth(articles, arrived), Growth(credits, credited))
+        facts = add_gains(store.read(MONTHLY_FACTS), gains, MONTH)
         store.commit(append={DATED_ARTICLES: arrived, CREDITS: credited}, upsert={MONTHLY_FACTS: facts})
 
     return _each_batch(records, target, update)

@@ -11,8 +11,9 @@ from tablesmith.sources.store import TableStore
 from tests import samples
 from tests.support import assert_scales, settings, write_tables
 
-# "tangled" is built by the tests; any other name is a folder under TEST_DATA_DIR.
-TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "tangled,sf0.01").split(",")
+# The tests build "tangled" and "empty"; any other name is a folder under TEST_DATA_DIR.
+TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "tangled").split(",")
+SQL_TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "tangled,sf0.01").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +24,12 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "3g",
+            # The rest makes thousands of tiny jobs start sooner.
+            "spark.default.parallelism": "3",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -32,13 +38,24 @@ def spark():
     return session
 
 
+def table_set(name: str, tmp_path_factory) -> str:
+    if name == "tangled":
+        return write_tables(tmp_path_factory.mktemp(name), **samples.tangled_tables())
+    if name == "empty":
+        return write_tables(tmp_path_factory.mktemp(name))
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session", params=TABLE_SETS)
 def data_dir(request, tmp_path_factory) -> str:
-    if request.param == "tangled":
-        return write_tables(tmp_path_factory.mktemp("tangled"), **samples.tangled_tables())
-    if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"))
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    """The tables on which queries are compared with brute force, and on which streams run."""
+    return table_set(request.param, tmp_path_factory)
+
+
+@pytest.fixture(scope="session", params=SQL_TABLE_SETS)
+def sql_dir(request, tmp_path_factory) -> str:
+    """The tables on which batch queries are compared with their SQL."""
+    return table_set(request.param, tmp_path_factory)
 
 
 @pytest.fixture(autouse=True)

@@ -33,8 +33,8 @@ def nothing_stored(spark):
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, getattr(sql, name.upper()))
+def test_query_matches_its_sql(spark, sql_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, sql_dir), sql_dir, getattr(sql, name.upper()))
 
 
 def test_quarantine_bad_inserts(spark, data_dir, changes):

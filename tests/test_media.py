@@ -14,8 +14,8 @@ STATED_IN_SQL = [name.lower() for name in vars(sql) if name.isupper() and not na
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, getattr(sql, name.upper()))
+def test_query_matches_its_sql(spark, sql_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, sql_dir), sql_dir, getattr(sql, name.upper()))
 
 
 def test_approx_typical_amounts(spark, data_dir):

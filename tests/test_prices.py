@@ -17,8 +17,8 @@ def model_of(data_dir, own_lines_only=False):
 
 
 @pytest.mark.parametrize("name", ["update_prices_by_key", "check_price_requests"])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, getattr(sql, name.upper()))
+def test_query_matches_its_sql(spark, sql_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, sql_dir), sql_dir, getattr(sql, name.upper()))
 
 
 def test_adjust_prices(spark, data_dir):
