@@ -1,11 +1,14 @@
 """The Spark session and the folders of input tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tablesmith.cli import named_queries
 from tablesmith.session import build_session
 from tablesmith.sources.store import TableStore
 from tests import samples
@@ -29,6 +32,7 @@ def spark():
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
@@ -58,6 +62,24 @@ def sql_dir(request, tmp_path_factory) -> str:
     return table_set(request.param, tmp_path_factory)
 
 
+@pytest.fixture(scope="session")
+def run(spark, pytestconfig):
+    """``run(query, folder)`` gives a query's result.
+
+    Small jobs leave most cores idle, so the queries of one module run side by side, unless single tests are chosen.
+    """
+
+    @cache
+    def results(module: str, folder: str) -> dict:
+        siblings = [query for query in named_queries().values() if query.__module__ == module]
+        with ThreadPoolExecutor(5) as pool:
+            return {query: pool.submit(query, spark, folder) for query in siblings}
+
+    if pytestconfig.option.keyword or any("::" in path for path in pytestconfig.args):
+        return lambda query, folder: query(spark, folder)
+    return lambda query, folder: results(query.__module__, folder)[query].result()
+
+
 @pytest.fixture(autouse=True)
 def checked_plans(monkeypatch):
     """Check the plan of every table that a test writes, intermediate ones included."""

@@ -34,7 +34,7 @@ def contents(store):
     return {name: sorted(rows_of(store.read(table)), key=repr) for name, table in store.tables.items()}
 
 
-def test_load_publications(spark, data_dir, records):
+def test_load_publications(run, data_dir, records):
     journals, credits = model.journals(records), defaultdict(list)
     for asid, aid, pmid, *name in model.authorships(records):
         credits[pmid].append((asid, aid, *name))
@@ -44,49 +44,49 @@ def test_load_publications(spark, data_dir, records):
         for r in records
         for asid, *author in credits[r.pmid]
     ]
-    assert_rows(queries.load_publications(spark, data_dir), expected)
+    assert_rows(run(queries.load_publications, data_dir), expected)
 
 
-def test_validate_xml_records(spark, data_dir):
+def test_validate_xml_records(run, data_dir):
     roots = {row["record_no"]: model.root_of(row["record_xml"]) for row in read_rows(data_dir, "publication_xml")}
     expected = [(n, fault) for n, root in roots.items() for fault in (model.faults(root) if root else ["unreadable"])]
-    assert_rows(queries.validate_xml_records(spark, data_dir), expected)
+    assert_rows(run(queries.validate_xml_records, data_dir), expected)
 
 
-def test_extract_journals(spark, data_dir, records):
+def test_extract_journals(run, data_dir, records):
     expected = [(issn, *journal) for issn, journal in model.journals(records).items()]
-    assert_rows(queries.extract_journals(spark, data_dir), expected)
+    assert_rows(run(queries.extract_journals, data_dir), expected)
 
 
-def test_extract_authors(spark, data_dir, records):
-    assert_rows(queries.extract_authors(spark, data_dir), model.authors(records).values())
+def test_extract_authors(run, data_dir, records):
+    assert_rows(run(queries.extract_authors, data_dir), model.authors(records).values())
 
 
-def test_extract_articles(spark, data_dir, records):
+def test_extract_articles(run, data_dir, records):
     expected = [(r.record_no, r.pmid, r.issn, r.volume, r.issue, r.year, r.month, r.day, r.title) for r in records]
-    assert_rows(queries.extract_articles(spark, data_dir), expected)
+    assert_rows(run(queries.extract_articles, data_dir), expected)
 
 
-def test_extract_authorships(spark, data_dir, records):
-    assert_rows(queries.extract_authorships(spark, data_dir), [row[:3] for row in model.authorships(records)])
+def test_extract_authorships(run, data_dir, records):
+    assert_rows(run(queries.extract_authorships, data_dir), [row[:3] for row in model.authorships(records)])
 
 
-def test_articles_carry_forward(spark, data_dir, records):
+def test_articles_carry_forward(run, data_dir, records):
     articles = model.inherited(records)
     expected = [(r.record_no, r.pmid, r.issn, r.volume, r.issue, r.year, r.month, r.day) for r in articles]
-    assert_rows(queries.articles_carry_forward(spark, data_dir), expected)
+    assert_rows(run(queries.articles_carry_forward, data_dir), expected)
 
 
-def test_flatten_author_entries(spark, data_dir, records):
+def test_flatten_author_entries(run, data_dir, records):
     expected = [
         (r.record_no, position, r.pmid, r.list_complete, *entry)
         for r in records
         for position, entry in list(enumerate((entry.as_given for entry in r.authors), 1)) or [(0, [None] * 5)]
     ]
-    assert_rows(queries.flatten_author_entries(spark, data_dir), expected)
+    assert_rows(run(queries.flatten_author_entries, data_dir), expected)
 
 
-def test_check_article_keys(spark, data_dir, records):
+def test_check_article_keys(run, data_dir, records):
     owners, expected = {}, []
     for r in records:
         version = (r.issn, r.year, r.month, r.day, r.volume, r.issue, r.title)
@@ -95,10 +95,10 @@ def test_check_article_keys(spark, data_dir, records):
             expected.append((r.record_no, None, "missing_key", None))
         elif first != r.record_no:
             expected.append((r.record_no, r.pmid, "copy" if version == first_version else "conflict", first))
-    assert_rows(queries.check_article_keys(spark, data_dir), expected)
+    assert_rows(run(queries.check_article_keys, data_dir), expected)
 
 
-def test_upsert_articles(spark, data_dir, records):
+def test_upsert_articles(run, data_dir, records):
     newest = {r.pmid: r for r in sorted(records, key=lambda r: r.received_at) if r.pmid is not None}
     earlier, later = ({r.pmid for r in records if (r.received_at < CUT) == early} for early in (True, False))
     change = {pmid: "replaced" if pmid in earlier else "inserted" for pmid in later}
@@ -106,13 +106,13 @@ def test_upsert_articles(spark, data_dir, records):
         (pmid, r.record_no, r.issn, r.year, r.month, r.day, r.title, change.get(pmid, "kept"))
         for pmid, r in newest.items()
     ]
-    assert_rows(queries.upsert_articles(spark, data_dir), expected)
+    assert_rows(run(queries.upsert_articles, data_dir), expected)
 
 
-def test_append_new_authors(spark, data_dir, records):
+def test_append_new_authors(run, data_dir, records):
     known = len(model.authors([r for r in records if r.received_at < CUT]))
     authors = model.authors(sorted(records, key=lambda r: r.received_at >= CUT))
-    assert_rows(queries.append_new_authors(spark, data_dir), [(*row, row[0] > known) for row in authors.values()])
+    assert_rows(run(queries.append_new_authors, data_dir), [(*row, row[0] > known) for row in authors.values()])
 
 
 def test_six_records_give_the_tables_worked_out_by_hand(spark, store):

@@ -11,7 +11,16 @@ from tests.models.changes import Courses, inserts
 from tests.samples import START, course_rows
 from tests.support import as_dicts, assert_matches_sql, assert_rows, frame, read_rows, rows_of
 
-STATED_IN_SQL = [name.lower() for name in vars(sql) if name.isupper() and hasattr(queries, name.lower())]
+STATED_IN_SQL = {
+    queries.create_course_tables: sql.CREATE_COURSE_TABLES,
+    queries.audit_inserts: sql.AUDIT_INSERTS,
+    queries.check_required_values: sql.CHECK_REQUIRED_VALUES,
+    queries.check_emails: sql.CHECK_EMAILS,
+    queries.check_primary_keys: sql.CHECK_PRIMARY_KEYS,
+    queries.check_foreign_keys: sql.CHECK_FOREIGN_KEYS,
+    queries.check_author_cap: sql.CHECK_AUTHOR_CAP,
+    queries.cascade_delete: sql.CASCADE_DELETE,
+}
 
 
 @pytest.fixture
@@ -32,28 +41,28 @@ def nothing_stored(spark):
     return {target: table.empty(spark) for target, table in tables.TARGETS.items()}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, sql_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, sql_dir), sql_dir, getattr(sql, name.upper()))
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_matches_its_sql(run, sql_dir, query):
+    assert_matches_sql(run(query, sql_dir), sql_dir, STATED_IN_SQL[query])
 
 
-def test_quarantine_bad_inserts(spark, data_dir, changes):
+def test_quarantine_bad_inserts(run, data_dir, changes):
     model = Courses()
     expected = [(row["change_id"], row["target"], reason) for row in inserts(changes) if (reason := model.insert(row))]
-    assert_rows(queries.quarantine_bad_inserts(spark, data_dir), expected)
+    assert_rows(run(queries.quarantine_bad_inserts, data_dir), expected)
 
 
-def test_insert_whole_statements(spark, data_dir, changes):
-    assert_rows(queries.insert_whole_statements(spark, data_dir), Courses().run_statements(changes))
+def test_insert_whole_statements(run, data_dir, changes):
+    assert_rows(run(queries.insert_whole_statements, data_dir), Courses().run_statements(changes))
 
 
-def test_replay_course_changes(spark, data_dir, changes):
-    rows = rows_of(queries.replay_course_changes(spark, data_dir))
+def test_replay_course_changes(run, data_dir, changes):
+    rows = rows_of(run(queries.replay_course_changes, data_dir))
     assert_rows([row[:4] for row in rows], Courses().replay(changes))
     assert all(accepted == (reason is None) for _, accepted, _, _, reason in rows)
 
 
-def test_module_rosters(spark, data_dir, changes):
+def test_module_rosters(run, data_dir, changes):
     model, expected = Courses(), []
     model.replay(changes)
     for (aid, number), module in model.rows.items():
@@ -61,7 +70,7 @@ def test_module_rosters(spark, data_dir, changes):
             aids = sorted(aid for aid, _ in model.links_of[None, number])
             names = [model.rows[aid, None]["author_name"] for aid in aids]
             expected.append((number, module["title"], module["length_min"], len(aids), aids, names))
-    assert_rows(queries.module_rosters(spark, data_dir), expected)
+    assert_rows(run(queries.module_rosters, data_dir), expected)
 
 
 def test_a_delete_frees_a_place_and_leaves_the_logs(spark, store):

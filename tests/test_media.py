@@ -10,15 +10,39 @@ from tablesmith.plans.media import baskets, catalogue, discount, people, queries
 from tablesmith.sources.inputs import inline_rows
 from tests.support import assert_matches_sql, assert_rows, frame, read_rows, rows_of, run_duckdb
 
-STATED_IN_SQL = [name.lower() for name in vars(sql) if name.isupper() and not name.startswith("_")]
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, sql_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, sql_dir), sql_dir, getattr(sql, name.upper()))
-
-
-def test_approx_typical_amounts(spark, data_dir):
+STATED_IN_SQL = {
+    queries.buyers_in_countries: sql.BUYERS_IN_COUNTRIES,
+    queries.buyers_per_state: sql.BUYERS_PER_STATE,
+    queries.customers_without_purchase: sql.CUSTOMERS_WITHOUT_PURCHASE,
+    queries.average_tenure: sql.AVERAGE_TENURE,
+    queries.tracks_per_album: sql.TRACKS_PER_ALBUM,
+    queries.popular_genres: sql.POPULAR_GENRES,
+    queries.titles_containing: sql.TITLES_CONTAINING,
+    queries.hours_per_artist: sql.HOURS_PER_ARTIST,
+    queries.longest_playlists: sql.LONGEST_PLAYLISTS,
+    queries.legacy_longest_playlists: sql.LEGACY_LONGEST_PLAYLISTS,
+    queries.multi_genre_artists: sql.MULTI_GENRE_ARTISTS,
+    queries.publish_store_reports: sql.PUBLISH_STORE_REPORTS,
+    queries.invoice_totals: sql.INVOICE_TOTALS,
+    queries.mean_total_by_basket_size: sql.MEAN_TOTAL_BY_BASKET_SIZE,
+    queries.fit_basket_price_line: sql.FIT_BASKET_PRICE_LINE,
+    queries.ad_hoc_basket_bands: sql.AD_HOC_BASKET_BANDS,
+    queries.typical_line_amount: sql.TYPICAL_LINE_AMOUNT,
+    queries.trimmed_total_by_country: sql.TRIMMED_TOTAL_BY_COUNTRY,
+    queries.apply_volume_discount: sql.APPLY_VOLUME_DISCOUNT,
+    queries.revenue_by_genre_period: sql.REVENUE_BY_GENRE_PERIOD,
+    queries.top_artists_per_country: sql.TOP_ARTISTS_PER_COUNTRY,
+    queries.unsold_tracks: sql.UNSOLD_TRACKS,
+    queries.store_orphan_keys: sql.STORE_ORPHAN_KEYS,
+}
+
+
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_matches_its_sql(run, sql_dir, query):
+    assert_matches_sql(run(query, sql_dir), sql_dir, STATED_IN_SQL[query])
+
+
+def test_approx_typical_amounts(run, data_dir):
     exact = run_duckdb(
         data_dir,
         """SELECT year(invoice_date) AS year, list_sort(list(unit_price * quantity)) AS amounts
@@ -26,7 +50,7 @@ def test_approx_typical_amounts(spark, data_dir):
         WHERE unit_price * quantity IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL""",
     )
     by_year = {row["year"]: row["amounts"] for row in exact.to_pylist()}
-    rows = rows_of(queries.approx_typical_amounts(spark, data_dir))
+    rows = rows_of(run(queries.approx_typical_amounts, data_dir))
     assert_rows([row[:2] for row in rows], [(year, len(amounts)) for year, amounts in by_year.items()])
     for year, n, *cuts, mean in rows:
         amounts = by_year[year]
@@ -38,9 +62,9 @@ def test_approx_typical_amounts(spark, data_dir):
         assert mean == pytest.approx(float(sum(kept) / len(kept)), rel=0.01, abs=0.01)
 
 
-def test_approx_best_sellers(spark, data_dir):
+def test_approx_best_sellers(run, data_dir):
     exact = Counter(row["track_id"] for row in read_rows(data_dir, "invoice_items") if row["track_id"] is not None)
-    rows, n = rows_of(queries.approx_best_sellers(spark, data_dir)), exact.total()
+    rows, n = rows_of(run(queries.approx_best_sellers, data_dir)), exact.total()
     assert {row[0] for row in rows} >= {track for track, lines in exact.items() if lines >= 0.001 * n}
     for track, lines, total in rows:
         assert exact[track] >= 0.0005 * n >= abs(lines - exact[track]) and total == n
@@ -83,13 +107,13 @@ def test_a_discount_never_compounds_and_follows_the_lines(spark, store):
         assert_rows(store.read(discount.INVOICES).select("invoice_id", "disc_price"), expected)
 
 
-def test_every_customer_is_offered_ten_unbought_catalogue_tracks(spark, data_dir):
+def test_every_customer_is_offered_ten_unbought_catalogue_tracks(run, data_dir):
     catalogue_tracks = {row["track_id"] for row in read_rows(data_dir, "tracks")}
     customer_of = {row["invoice_id"]: row["customer_id"] for row in read_rows(data_dir, "invoices")}
     sold = (row for row in read_rows(data_dir, "invoice_items") if (row["quantity"] or 0) > 0)
     bought = {(customer_of.get(row["invoice_id"]), row["track_id"]) for row in sold}
     offers = defaultdict(list)
-    for customer, rank, track, score, _ in sorted(rows_of(queries.recommend_tracks(spark, data_dir))):
+    for customer, rank, track, score, _ in sorted(rows_of(run(queries.recommend_tracks, data_dir))):
         assert track in catalogue_tracks and (customer, track) not in bought and 0 < score <= 1
         assert rank == len(offers[customer]) + 1
         offers[customer].append((-score, track))

@@ -25,12 +25,12 @@ def neighbours(records):
     return dict(found)
 
 
-def test_coauthor_pairs(spark, data_dir, records):
+def test_coauthor_pairs(run, data_dir, records):
     expected = [(*a, *b, shared) for (a, b), shared in model.shared_articles(records).items() if shared >= 2]
-    assert_rows(queries.coauthor_pairs(spark, data_dir), expected)
+    assert_rows(run(queries.coauthor_pairs, data_dir), expected)
 
 
-def test_coauthor_groups(spark, data_dir, records):
+def test_coauthor_groups(run, data_dir, records):
     near, unseen, expected = neighbours(records), set().union(*model.teams(records)), []
     while unseen:
         group = [unseen.pop()]
@@ -40,19 +40,19 @@ def test_coauthor_groups(spark, data_dir, records):
             group += reached
         lowest = min(group)
         expected += [(*member, *lowest, len(group)) for member in group]
-    assert_rows(queries.coauthor_groups(spark, data_dir), expected)
+    assert_rows(run(queries.coauthor_groups, data_dir), expected)
 
 
-def test_author_influence(spark, data_dir, records):
+def test_author_influence(run, data_dir, records):
     near = neighbours(records)
     scores = {author: 1 / len(near) for author in near}
     for _ in range(10):
         scores = {a: 0.15 / len(near) + 0.85 * sum(scores[b] / len(near[b]) for b in near[a]) for a in near}
-    assert_rows(queries.author_influence(spark, data_dir), [(*a, len(near[a]), scores[a]) for a in near])
+    assert_rows(run(queries.author_influence, data_dir), [(*a, len(near[a]), scores[a]) for a in near])
 
 
-def test_every_named_entry_gets_one_person(spark, data_dir, records):
-    rows = sorted(rows_of(queries.merge_author_variants(spark, data_dir)), key=lambda row: row[:2])
+def test_every_named_entry_gets_one_person(run, data_dir, records):
+    rows = sorted(rows_of(run(queries.merge_author_variants, data_dir)), key=lambda row: row[:2])
     entries = [(r.record_no, n, *entry.as_given[1:3]) for r in records for n, entry in enumerate(r.authors, 1)]
     named = [entry for entry in entries if any(letter.isalnum() for part in entry[2:] for letter in part or "")]
     assert [row[:4] for row in rows] == named

@@ -11,45 +11,50 @@ from tests.models.changes import Prices
 from tests.samples import START, price_tables
 from tests.support import as_dicts, assert_matches_sql, assert_rows, frame, read_rows
 
+STATED_IN_SQL = {
+    queries.update_prices_by_key: sql.UPDATE_PRICES_BY_KEY,
+    queries.check_price_requests: sql.CHECK_PRICE_REQUESTS,
+}
+
 
 def model_of(data_dir, own_lines_only=False):
     return Prices(*(read_rows(data_dir, table) for table in queries.INPUTS), own_lines_only)
 
 
-@pytest.mark.parametrize("name", ["update_prices_by_key", "check_price_requests"])
-def test_query_matches_its_sql(spark, sql_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, sql_dir), sql_dir, getattr(sql, name.upper()))
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_matches_its_sql(run, sql_dir, query):
+    assert_matches_sql(run(query, sql_dir), sql_dir, STATED_IN_SQL[query])
 
 
-def test_adjust_prices(spark, data_dir):
+def test_adjust_prices(run, data_dir):
     model = model_of(data_dir)
     expected = [(c["request_id"], True, *c["after"], c["change_id"]) for c in model.commits]
     expected += [(request["request_id"], False, None, None, None) for request in model.failures]
-    assert_rows(queries.adjust_prices(spark, data_dir), expected)
+    assert_rows(run(queries.adjust_prices, data_dir), expected)
 
 
-def test_adjust_own_lines(spark, data_dir):
+def test_adjust_own_lines(run, data_dir):
     model, expected = model_of(data_dir, own_lines_only=True), []
     for kind, column, final in [("track", "track_id", model.tracks), ("line", "invoice_line_id", model.lines)]:
         commits = Counter(commit[column] for commit in model.commits)
         expected += [(kind, key, model.start[kind][key], final[key], count) for key, count in commits.items()]
-    assert_rows(queries.adjust_own_lines(spark, data_dir), expected)
+    assert_rows(run(queries.adjust_own_lines, data_dir), expected)
 
 
-def test_price_change_journal(spark, data_dir):
+def test_price_change_journal(run, data_dir):
     commits = model_of(data_dir).commits
     expected = [(c["change_id"], c["track_id"], c["amount"], c["requested_at"].date()) for c in commits]
-    assert_rows(queries.price_change_journal(spark, data_dir), expected)
+    assert_rows(run(queries.price_change_journal, data_dir), expected)
 
 
-def test_reconcile_prices(spark, data_dir):
+def test_reconcile_prices(run, data_dir):
     model = model_of(data_dir)
     tables = [("tracks", "track_id", model.tracks), ("invoice_items", "invoice_line_id", model.lines)]
     expected = [(name, len(rows), len({commit[key] for commit in model.commits}), 0) for name, key, rows in tables]
-    assert_rows(queries.reconcile_prices(spark, data_dir), expected)
+    assert_rows(run(queries.reconcile_prices, data_dir), expected)
 
 
-def test_track_price_history(spark, data_dir):
+def test_track_price_history(run, data_dir):
     model, booked, expected = model_of(data_dir), defaultdict(list), []
     for commit in model.commits:
         booked[commit["track_id"], commit["requested_at"].date().replace(day=1)].append(commit["amount"])
@@ -57,7 +62,7 @@ def test_track_price_history(spark, data_dir):
     for (track, month), amounts in sorted(booked.items()):
         prices[track] += sum(amounts)
         expected.append((track, month, len(amounts), sum(amounts), prices[track]))
-    assert_rows(queries.track_price_history(spark, data_dir), expected)
+    assert_rows(run(queries.track_price_history, data_dir), expected)
 
 
 def test_a_hot_group_of_tracks_is_settled_in_waves(spark, scattered):

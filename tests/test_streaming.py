@@ -15,7 +15,13 @@ from tests.models.changes import Courses, Prices
 from tests.samples import tangled_tables
 from tests.support import assert_matches_sql, assert_rows, read_rows, write_rows, write_tables
 
-STATED_IN_SQL = [name.lower() for name in vars(sql) if name.startswith("STREAM_")]
+STATED_IN_SQL = {
+    queries.stream_guarded_ingest: sql.STREAM_GUARDED_INGEST,
+    queries.stream_author_cap: sql.STREAM_AUTHOR_CAP,
+    queries.stream_daily_requests: sql.STREAM_DAILY_REQUESTS,
+    queries.stream_volume_discount: sql.STREAM_VOLUME_DISCOUNT,
+    queries.stream_tag_store: sql.STREAM_TAG_STORE,
+}
 
 
 def remaining_course_rows(data_dir):
@@ -33,27 +39,27 @@ def own_line_prices(data_dir):
     return Prices(*(read_rows(data_dir, table) for table in INPUTS), own_lines_only=True)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, getattr(sql, name.upper()))
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_matches_its_sql(run, data_dir, query):
+    assert_matches_sql(run(query, data_dir), data_dir, STATED_IN_SQL[query])
 
 
-def test_stream_course_changes(spark, data_dir):
-    assert_rows(queries.stream_course_changes(spark, data_dir), remaining_course_rows(data_dir))
+def test_stream_course_changes(run, data_dir):
+    assert_rows(run(queries.stream_course_changes, data_dir), remaining_course_rows(data_dir))
 
 
-def test_stream_price_adjustments(spark, data_dir):
+def test_stream_price_adjustments(run, data_dir):
     expected = [(c["request_id"], c["track_id"], c["amount"], *c["after"]) for c in own_line_prices(data_dir).commits]
-    assert_rows(queries.stream_price_adjustments(spark, data_dir), expected)
+    assert_rows(run(queries.stream_price_adjustments, data_dir), expected)
 
 
-def test_stream_load_publications(spark, data_dir):
+def test_stream_load_publications(run, data_dir):
     expected = publications.authorships(publications.records_in(data_dir))
-    assert_rows(queries.stream_load_publications(spark, data_dir), expected)
+    assert_rows(run(queries.stream_load_publications, data_dir), expected)
 
 
-def test_stream_monthly_facts(spark, data_dir):
-    assert_rows(queries.stream_monthly_facts(spark, data_dir), monthly_facts(data_dir))
+def test_stream_monthly_facts(run, data_dir):
+    assert_rows(run(queries.stream_monthly_facts, data_dir), monthly_facts(data_dir))
 
 
 class TestUnreliableDelivery:

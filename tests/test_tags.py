@@ -7,7 +7,16 @@ from tablesmith.plans.tags.store import MANIFEST, QUARANTINE, TagStore
 from tests.samples import START
 from tests.support import assert_matches_sql, assert_rows, frame
 
-STATED_IN_SQL = [name.lower() for name in vars(sql) if name.isupper() and hasattr(queries, name.lower())]
+STATED_IN_SQL = {
+    queries.extract_tags: sql.EXTRACT_TAGS,
+    queries.ingest_manifest: sql.INGEST_MANIFEST,
+    queries.reject_bad_names: sql.REJECT_BAD_NAMES,
+    queries.store_files_by_tag: sql.STORE_FILES_BY_TAG,
+    queries.reset_tag_store: sql.RESET_TAG_STORE,
+    queries.tag_index: sql.TAG_INDEX,
+    queries.tag_usage: sql.TAG_USAGE,
+    queries.suggest_tags: sql.SUGGEST_TAGS,
+}
 
 NAMES = [
     ("Hut.jpg #lake #dusk", ["lake", "dusk"], "Hut.jpg", None),
@@ -24,9 +33,9 @@ def uploads(spark, *files):
     return frame(spark, "tagged_files", [(n, "in", name, START, content) for n, (name, content) in enumerate(files)])
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, sql_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, sql_dir), sql_dir, getattr(sql, name.upper()))
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_matches_its_sql(run, sql_dir, query):
+    assert_matches_sql(run(query, sql_dir), sql_dir, STATED_IN_SQL[query])
 
 
 def test_names_worked_out_by_hand(spark):

@@ -45,24 +45,24 @@ def assert_keys(rows):
     assert len(members) == len({member[:2] for member in members}) == len({member[2] for member in members})
 
 
-def test_build_warehouse(spark, data_dir, records):
-    rows = rows_of(queries.build_warehouse(spark, data_dir))
+def test_build_warehouse(run, data_dir, records):
+    rows = rows_of(run(queries.build_warehouse, data_dir))
     assert_rows([row[:5] for row in rows], [(*key, *measures) for key, measures in model.facts(records).items()])
     assert_keys(rows)
 
 
-def test_refresh_warehouse(spark, data_dir, records):
+def test_refresh_warehouse(run, data_dir, records):
     before = model.facts([r for r in records if r.received_at < datetime(2024, 10, 1)])
     expected = [
         (*key, *measures, "inserted" if key not in before else "unchanged" if before[key] == measures else "updated")
         for key, measures in model.facts(records).items()
     ]
-    rows = rows_of(queries.refresh_warehouse(spark, data_dir))
+    rows = rows_of(run(queries.refresh_warehouse, data_dir))
     assert_rows([row[:6] for row in rows], expected)
     assert_keys(rows)
 
 
-def test_reconcile_warehouse(spark, data_dir, records):
+def test_reconcile_warehouse(run, data_dir, records):
     kinds = defaultdict(Counter)
     for r in records:
         kinds[r.issn, r.year]["keyless" if r.pmid is None else {0: "none", None: "odd"}.get(r.month, "dated")] += 1
@@ -71,63 +71,63 @@ def test_reconcile_warehouse(spark, data_dir, records):
         for key, n in kinds.items()
         for keyed in [n.total() - n["keyless"]]
     ]
-    assert_rows(queries.reconcile_warehouse(spark, data_dir), expected)
+    assert_rows(run(queries.reconcile_warehouse, data_dir), expected)
 
 
-def test_xml_to_journal_reports(spark, data_dir, records):
+def test_xml_to_journal_reports(run, data_dir, records):
     expected = [("top", issn, None, None, rank, count) for rank, issn, count in top_five(records)]
     expected += [("quarterly", *row[:3], None, row[3]) for row in quarters(records)]
-    assert_rows(queries.xml_to_journal_reports(spark, data_dir), expected)
+    assert_rows(run(queries.xml_to_journal_reports, data_dir), expected)
 
 
-def test_time_dimension(spark, data_dir, records):
-    rows = sorted(rows_of(queries.time_dimension(spark, data_dir)), key=lambda row: row[2])
+def test_time_dimension(run, data_dir, records):
+    rows = sorted(rows_of(run(queries.time_dimension, data_dir)), key=lambda row: row[2])
     assert_rows([row[:2] for row in rows], {(r.year, period) for r in records for period in model.periods(r.month)})
     assert [tid for *_, tid in rows] == list(range(1, len(rows) + 1))
     grains = [(period >= 13, period > 13) for _, period, _ in rows]
     assert grains == sorted(grains)
 
 
-def test_monthly_journal_facts(spark, data_dir, records):
+def test_monthly_journal_facts(run, data_dir, records):
     expected = [(*month, count, len(names)) for month, (count, names) in model.months(records).items()]
-    assert_rows(queries.monthly_journal_facts(spark, data_dir), expected)
+    assert_rows(run(queries.monthly_journal_facts, data_dir), expected)
 
 
-def test_distinct_authors_by_period(spark, data_dir, records):
+def test_distinct_authors_by_period(run, data_dir, records):
     people, facts = defaultdict(set), model.facts(records)
     for (issn, year, month), (_, names) in model.months(records).items():
         for period in model.periods(month)[1:]:
             people[issn, year, period] |= names
     expected = [(*key, len(names), facts[key][1]) for key, names in people.items()]
-    assert_rows(queries.distinct_authors_by_period(spark, data_dir), expected)
+    assert_rows(run(queries.distinct_authors_by_period, data_dir), expected)
 
 
-def test_approx_distinct_authors(spark, data_dir, records):
+def test_approx_distinct_authors(run, data_dir, records):
     people = defaultdict(set)
     for r in records:
         if r.pmid is not None and r.authors:
             for level in [(r.issn, r.year), (r.issn, None), (None, r.year), (None, None)]:
                 people[level].update(entry.name for entry in r.authors)
-    rows = rows_of(queries.approx_distinct_authors(spark, data_dir))
+    rows = rows_of(run(queries.approx_distinct_authors, data_dir))
     assert_rows([row[:2] for row in rows], people)
     for issn, year, estimate in rows:
         assert estimate == pytest.approx(len(people[issn, year]), rel=0.05, abs=1)
 
 
-def test_top_journals(spark, data_dir, records):
-    assert_rows(queries.top_journals(spark, data_dir), top_five(records))
+def test_top_journals(run, data_dir, records):
+    assert_rows(run(queries.top_journals, data_dir), top_five(records))
 
 
-def test_quarterly_report(spark, data_dir, records):
+def test_quarterly_report(run, data_dir, records):
     expected = [(*row, position) for position, row in enumerate(quarters(records), 1)]
-    assert_rows(queries.quarterly_report(spark, data_dir), expected)
+    assert_rows(run(queries.quarterly_report, data_dir), expected)
 
 
-def test_articles_in_years(spark, data_dir, records):
-    assert_rows(queries.articles_in_years(spark, data_dir), in_years(records, (1976, 1978)).items())
+def test_articles_in_years(run, data_dir, records):
+    assert_rows(run(queries.articles_in_years, data_dir), in_years(records, (1976, 1978)).items())
 
 
-def test_journal_year_table(spark, data_dir, records):
+def test_journal_year_table(run, data_dir, records):
     journals, facts = model.journals(records), model.facts(records)
     totals = {key: total for key, total in yearly(records).items() if key[1]}
     expected = [
@@ -141,18 +141,18 @@ def test_journal_year_table(spark, data_dir, records):
         )
         for (issn, year), total in totals.items()
     ]
-    assert_rows(queries.journal_year_table(spark, data_dir), expected)
+    assert_rows(run(queries.journal_year_table, data_dir), expected)
 
 
-def test_journal_month_shares(spark, data_dir, records):
+def test_journal_month_shares(run, data_dir, records):
     facts, expected = model.facts(records), []
     for (issn, year, month), (count, _) in model.months(records).items():
         of_year, *of_quarter = (count / facts[issn, year, period][0] for period in model.periods(month)[1:])
         expected.append((issn, year, month, count, *(of_quarter or [None]), of_year))
-    assert_rows(queries.journal_month_shares(spark, data_dir), expected)
+    assert_rows(run(queries.journal_month_shares, data_dir), expected)
 
 
-def test_fit_journal_trends(spark, data_dir, records):
+def test_fit_journal_trends(run, data_dir, records):
     counts, years_of, expected = yearly(records), defaultdict(list), []
     for issn, year in counts:
         if year:
@@ -163,25 +163,25 @@ def test_fit_journal_trends(spark, data_dir, records):
             slope = sum((x - middle) * counts[issn, x] for x in span) / sum((x - middle) ** 2 for x in span)
             forecast = Fraction(sum(counts[issn, x] for x in span), len(span)) + slope * (span.stop - middle)
             expected.append((issn, span[0], span[-1], float(slope), float(forecast)))
-    assert sorted(rows_of(queries.fit_journal_trends(spark, data_dir))) == sorted(expected)
+    assert sorted(rows_of(run(queries.fit_journal_trends, data_dir))) == sorted(expected)
 
 
 def legacy_articles(records):
     return [r for r in model.inherited(records) if r.year is not None and r.month is not None]
 
 
-def test_legacy_monthly_facts(spark, data_dir, records):
+def test_legacy_monthly_facts(run, data_dir, records):
     months = model.months(legacy_articles(records), records)
     expected = [(*month, count, len(names)) for month, (count, names) in months.items()]
-    assert_rows(queries.legacy_monthly_facts(spark, data_dir), expected)
+    assert_rows(run(queries.legacy_monthly_facts, data_dir), expected)
 
 
-def test_legacy_year_totals(spark, data_dir, records):
+def test_legacy_year_totals(run, data_dir, records):
     years, old = (1976, 1978), legacy_articles(records)
     true, former = in_years(records, years), in_years(old, years)
     in_all_grains = in_years([r for r in old for _ in model.periods(r.month)], years)
     expected = [(issn, true[issn], former[issn], in_all_grains[issn]) for issn in true + former]
-    assert_rows(queries.legacy_year_totals(spark, data_dir), expected)
+    assert_rows(run(queries.legacy_year_totals, data_dir), expected)
 
 
 def test_a_revision_adds_authors_to_an_old_month_and_keys_stay(spark, store, tmp_path):
