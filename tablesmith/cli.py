@@ -26,6 +26,7 @@ from tablesmith.session import build_session
 from tablesmith.sources.database import read_database, write_database
 from tablesmith.sources.folders import read_folders
 from tablesmith.sources.inputs import inline_rows, read_arrivals, read_table, read_tables
+from tablesmith.sources.scratch import materialize
 from tablesmith.sources.sql import run_sql
 from tablesmith.sources.store import Table, TableStore
 from tablesmith.sources.xml_documents import read_xml_records
@@ -221,7 +222,11 @@ def set_up_tags(spark: SparkSession, args: Arguments) -> None:
 @_command("source", "root", folders=_flag("SOURCE holds the files themselves"), manifest=_flag("list names and tags"))
 def load_tags(spark: SparkSession, args: Arguments) -> None:
     """File uploads under the hashtags in their names."""
-    files = read_folders(spark, args.source) if args.folders else read_table(spark, args.source, "tagged_files")
+    if args.folders:
+        # Many small files are slow to open, and a load reads its input more than once.
+        files = materialize(read_folders(spark, args.source))
+    else:
+        files = read_table(spark, args.source, "tagged_files")
     TagStore(spark, args.root).load(files, with_manifest=args.manifest)
 
 

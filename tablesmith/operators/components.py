@@ -51,13 +51,13 @@ def star_edges(rows: DataFrame, keys: list[str], node: str) -> DataFrame:
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a <> b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+    return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = f"least(struct(xxhash64(a, {seed}), a AS id), struct(xxhash64(b, {seed}), b AS id))"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end}.id AS target")
-    return materialize(offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64(target, {seed})) target")))
+    return materialize(offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64(target, {seed})) AS target")))
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,7 @@ def flag_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str)
 
 
 def unseen(batch: DataFrame, history: DataFrame, id_column: str) -> DataFrame:
-    """The rows of a batch whose id is not in a history that may be far longer.
+    """The rows of a batch whose id is not in a history that may be far longer. The batch has one row per id.
 
     Ids mostly rise, so the batch's lowest id lets the scan skip the older files of the history. What is left
     is cut down to the batch's ids, so a small batch never makes Spark shuffle it.

@@ -71,7 +71,7 @@ def running_aggregates(
     Over no rows a sum is 0, and a minimum or maximum is null.
     """
     valued = rows.selectExpr("*", *(f"{spec.value} AS _own_{name}" for name, spec in aggregates.items()))
-    sliced = materialize(valued.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() _slice"))
+    sliced = materialize(valued.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice"))
     piece = ["_slice", *keys]
 
     def windows(prefix: str, partition: Sequence[str], by: Sequence[str]) -> list[str]:

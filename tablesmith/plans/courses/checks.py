@@ -17,7 +17,8 @@ def required_values(changes: DataFrame) -> DataFrame:
 
 def bad_emails(changes: DataFrame, rules: Rules = ALL_RULES) -> DataFrame:
     """The author inserts whose email does not match the pattern."""
-    return changes.where(is_insert() & rules.bad_email()).select("change_id", "aid", "email").distinct()
+    authors = changes.where("action = 'insert' AND target = 'author'")
+    return authors.where(rules.bad_email()).select("change_id", "aid", "email").distinct()
 
 
 def primary_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:

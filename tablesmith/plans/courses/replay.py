@@ -80,10 +80,8 @@ def _touched_rows(steps: DataFrame, stored: Mapping[str, DataFrame]) -> DataFram
     on_modules = with_keys(stored["link"], steps, ["module_number"])
     of_deleted_authors = with_keys(stored["link"], steps.where("action = 'delete'"), ["aid"])
     touched["link"] = on_modules.union(of_deleted_authors).distinct()
-    return union_all(
-        rows.selectExpr("change_id", f"{BEFORE_ALL} since", "'insert' action", f"'{target}' target", *KEYS[target])
-        for target, rows in touched.items()
-    )
+    keyed = (rows.selectExpr("change_id", f"'{target}' AS target", *KEYS[target]) for target, rows in touched.items())
+    return union_all(keyed).selectExpr("*", f"{BEFORE_ALL} AS since", "'insert' AS action")
 
 
 def _with_parents_lifetime(steps: DataFrame) -> DataFrame:

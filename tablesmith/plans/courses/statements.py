@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablesmith.operators.joins import lookup, union_all, with_keys, without_keys
 from tablesmith.operators.ordered import number_rows
 from tablesmith.operators.selection import top_per_key
-from tablesmith.plans.courses.rules import BEFORE_ALL, KEYS, Rules
+from tablesmith.plans.courses.rules import BEFORE_ALL, PARENTS, Rules
 from tablesmith.sources.scratch import materialize
 
 # The most claims that one task walks in order.
@@ -43,20 +43,13 @@ def judge_statements(
     )
     most = rules.author_cap or 1
     rows = lookup(screened.where("sound"), statements, ["statement_id"], "inner")
-    before = (
-        with_keys(stored[target], inserts, key[-1:]).selectExpr("*", f"'{target}' target", f"{BEFORE_ALL} turn")
-        for target, key in KEYS.items()
+    before = union_all(
+        with_keys(stored[target], inserts, [PARENTS.get(target, "module_number")]).withColumn("target", F.lit(target))
+        for target in stored
     )
-    claims = materialize(_claims(union_all([rows, *before]), rules.author_cap))
-    granted, asked = claims.where(f"turn = {BEFORE_ALL}"), claims.where(f"turn > {BEFORE_ALL}")
-
-    pending = asked.where("unsound IS NULL")
-    steps = cycle([_decide_certain, partial(_decide_earliest, walked_claims=walked_claims)])
-    while not pending.isEmpty():
-        verdicts = next(steps)(pending, granted, most)
-        decided = materialize(lookup(pending, verdicts, ["turn"]))
-        granted = granted.union(decided.where("commits").drop("commits"))
-        pending = decided.where("commits IS NULL").drop("commits")
+    claims = materialize(_claims(union_all([rows, before.withColumn("turn", F.expr(BEFORE_ALL))]), rules.author_cap))
+    asked = claims.where(f"turn > {BEFORE_ALL}")
+    granted = _grant(asked.where("unsound IS NULL"), claims.where(f"turn = {BEFORE_ALL}"), most, walked_claims)
 
     refused = without_keys(asked, granted, ["turn"])
     failures = _with_earlier(refused, most, taken=granted).groupBy("turn")
@@ -69,6 +62,16 @@ def judge_statements(
     )
 
 
+def _grant(pending: DataFrame, granted: DataFrame, most: int, walked_claims: int) -> DataFrame:
+    """Decide all pending statements, and add the claims of those that commit to ``granted``."""
+    steps = cycle([_decide_certain, partial(_decide_earliest, walked_claims=walked_claims)])
+    while not pending.isEmpty():
+        decided = materialize(lookup(pending, next(steps)(pending, granted, most), ["turn"]))
+        granted = granted.union(decided.where("commits").drop("commits"))
+        pending = decided.where("commits IS NULL").drop("commits")
+    return granted
+
+
 def _claims(rows: DataFrame, cap: int | None) -> DataFrame:
     """Per statement and resource: its ``room``, the first rows that ``take`` it, the first that ``needs`` it.
 
@@ -117,12 +120,14 @@ def _with_earlier(claims: DataFrame, most: int, **holders: DataFrame) -> DataFra
 
 
 def _decide_certain(pending: DataFrame, granted: DataFrame, most: int) -> DataFrame:
+    """Abort what fails even in the best case, and commit what passes even in the worst."""
     at_best, at_worst = _failing_row("taken", "taken + rivals"), _failing_row("taken + rivals", "taken")
     commits = f"CASE WHEN count({at_best}) > 0 THEN FALSE WHEN count({at_worst}) = 0 THEN TRUE END AS commits"
     return _with_earlier(pending, most, taken=granted, rivals=pending).groupBy("turn").agg(F.expr(commits))
 
 
 def _decide_earliest(pending: DataFrame, granted: DataFrame, most: int, walked_claims: int) -> DataFrame:
+    """Walk the earliest statements whose claims together number at most ``walked_claims``."""
     if pending.count() > walked_claims:
         queue = number_rows(pending.select("turn", "resource"), ["turn", "resource"], "position")
         pending = pending.where(F.col("turn") < queue.where(f"position = {walked_claims + 1}").first()["turn"])

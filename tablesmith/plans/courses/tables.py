@@ -138,7 +138,7 @@ def rosters(store: TableStore) -> DataFrame:
 
 def _fresh(changes: DataFrame, store: TableStore) -> DataFrame:
     seen = store.read(ACCEPTED).select("change_id").union(store.read(QUARANTINE).select("change_id"))
-    return unseen(changes, seen, "change_id").distinct()
+    return unseen(changes.distinct(), seen, "change_id")
 
 
 def _without_deletes(judged: DataFrame) -> DataFrame:

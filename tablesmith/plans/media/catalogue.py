@@ -55,7 +55,7 @@ def longest_playlists(playlist_tracks: DataFrame, tracks: DataFrame, legacy: boo
     lengths = materialize(
         playlist_tracks.join(tracks.selectExpr("track_id", "milliseconds", "TRUE AS known"), "track_id", "left")
         .groupBy("playlist_id")
-        .agg(F.expr("min(playlist_name) name"), F.expr("sum(milliseconds) length"), F.expr("any(known) known"))
+        .agg(F.min("playlist_name").alias("name"), F.sum("milliseconds").alias("length"), F.max("known").alias("known"))
         .where("known")
     )
     if legacy:

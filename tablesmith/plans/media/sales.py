@@ -1,6 +1,7 @@
 """Reports that follow invoice lines through the catalogue, and the audit of the references they rely on."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tablesmith.functions.money import TOTAL, line_amount
 from tablesmith.functions.periods import period_bits, periods_in
 from tablesmith.operators.changes import with_unknown_member
-from tablesmith.operators.joins import flag_keys, lookup, union_all
+from tablesmith.operators.joins import lookup, union_all
 from tablesmith.operators.selection import top_per_key
 from tablesmith.sources.store import Table, TableStore
 
@@ -90,11 +91,15 @@ def unsold_tracks(
     tracks: DataFrame, items: DataFrame, invoices: DataFrame, playlist_tracks: DataFrame, year: int
 ) -> DataFrame:
     """The tracks without a sale in ``year``, with their last sale before it and whether a playlist has them."""
-    days = invoices.where(F.year("invoice_date") <= year).selectExpr("invoice_id", "date(invoice_date) AS day")
-    sales = items.where("quantity > 0").join(days, "invoice_id")
-    last_sales = sales.groupBy("track_id").agg(F.max("day").alias("last_sold"))
-    dated = tracks.select("track_id", "name").join(last_sales, "track_id", "left")
-    return flag_keys(dated.where(~F.year("last_sold").eqNullSafe(year)), playlist_tracks, ["track_id"], "on_playlist")
+    sales = items.where("quantity > 0").join(invoices.where(F.col("invoice_date") < date(year + 1, 1, 1)), "invoice_id")
+    last_sales = sales.groupBy("track_id").agg(F.to_date(F.max("invoice_date")).alias("last_sold"))
+    listed = playlist_tracks.selectExpr("track_id", "TRUE AS on_playlist").distinct()
+    return (
+        tracks.join(last_sales, "track_id", "left")
+        .where(~F.year("last_sold").eqNullSafe(year))
+        .join(listed, "track_id", "left")
+        .selectExpr("track_id", "name", "last_sold", "on_playlist IS NOT NULL AS on_playlist")
+    )
 
 
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -34,20 +34,10 @@ def identify_people(parsed: DataFrame, max_namesakes: float = MAX_NAMESAKES) ->
 
     People are numbered from 1 in order of first appearance.
     """
-    entries = materialize(_entries(parsed).withColumn("entry", F.monotonically_increasing_id()))
+    entries = materialize(_with_form(_entries(parsed)).withColumn("entry", F.monotonically_increasing_id()))
     forms = materialize(_forms(entries))
     blocks = materialize(_blocks(forms))
-    names = blocks.where("whole_name").groupBy("form_id").agg(F.max("namesakes").alias("namesakes"))
-    nodes = materialize(
-        lookup(entries, forms.join(names, "form_id"), ["form"], "inner").selectExpr(
-            *APPEARANCE,
-            *NAME,
-            "clues",
-            "form_id",
-            f"IF(namesakes <= {max_namesakes}, form_id, entry) AS node",
-            *(f"IF(form.{trait} IS NULL, NULL, xxhash64(form.{trait})) AS {trait}" for trait in _TRAITS),
-        )
-    )
+    nodes = materialize(_nodes(entries, forms, blocks, max_namesakes))
     linked = materialize(label_components(nodes.drop("clues"), "node", _agreements(nodes, blocks, max_namesakes)))
 
     # An abbreviated entry can bridge two people; such a group falls apart into its forms again.
@@ -57,28 +47,28 @@ def identify_people(parsed: DataFrame, max_namesakes: float = MAX_NAMESAKES) ->
 
 
 def _entries(parsed: DataFrame) -> DataFrame:
-    """Entries with the folded ``form`` of their name and their ``clues``.
+    """The author entries with their ``clues``, hashed.
 
     The co-authors that say most are the lead author, the senior author and the neighbours in the list.
     """
     company = """transform(array_remove(array(0, i - 1, i + 1, size(author_entries) - 1), i),
         other -> 'with ' || lower(trim(get(author_entries, other).last_name)))"""
     places = "transform(author.affiliations, place -> 'at ' || lower(trim(place)))"
-    clues = f"array_compact({company} || {places} || array('in ' || issn_text))"
-    listed = parsed.selectExpr(
-        "record_no",
-        f"""inline(transform(author_entries, (author, i) -> struct(
-            i + 1 AS position, author.last_name AS last_name, author.fore_name AS fore_name,
-            author.initials AS initials, author.suffix AS suffix,
-            array_distinct(transform({clues}, clue -> xxhash64(clue))) AS clues)))""",
-    )
+    clues = f"array_distinct(array_compact({company} || {places} || array('in ' || issn_text)))"
+    entry = f"struct(i + 1 AS position, author, transform({clues}, clue -> xxhash64(clue)) AS clues)"
+    listed = parsed.selectExpr("record_no", f"inline(transform(author_entries, (author, i) -> {entry}))")
+    return listed.select(*APPEARANCE, "author.*", "clues")
+
+
+def _with_form(entries: DataFrame) -> DataFrame:
+    """The entries that have a name, with its ``form``: the parts of the name without case and accents."""
     parts = {"surname": "last_name", "fore": "fore_name", "initials": "initials", "suffix": "suffix"}
-    folded = listed.withColumns({name: fold_name(source) for name, source in parts.items()})
-    letters = "coalesce(nullif(replace(initials, ' '), ''), regexp_replace(fore, r'(\\S)\\S* ?', '$1'))"
-    form = f"""struct(
+    folded = entries.withColumns({name: fold_name(source) for name, source in parts.items()})
+    letters = r"coalesce(nullif(replace(initials, ' '), ''), regexp_replace(fore, r'(\S)\S* ?', '$1'))"
+    form = rf"""struct(
         replace(surname, ' ') AS surname,
         left(fore || initials, 1) AS initial,
-        nullif(regexp_extract(fore, r'^\\S\\S+', 0), '') AS given,
+        nullif(regexp_extract(fore, r'^\S\S+', 0), '') AS given,
         nullif(substring({letters}, 2), '') AS middle,
         nullif(suffix, '') AS suffix)"""
     return folded.where("surname <> '' OR fore <> ''").selectExpr(*APPEARANCE, *NAME, "clues", f"{form} AS form")
@@ -108,11 +98,12 @@ def _blocks(forms: DataFrame) -> DataFrame:
 
     A key is as common as its most common form, so a slip in a common name does not pass for a rare name.
     """
-    near = f"""IF(form.given IS NULL OR length(form.surname) < {MIN_SLIP_LENGTH}, array(), array_distinct(transform(
-        sequence(1, length(form.surname) + 1),
-        cut -> struct(xxhash64('near', overlay(form.surname, '', cut, 1), form.given), TRUE))))"""
-    exact = "array(struct(form_id + 0, TRUE), struct(xxhash64(form.surname, form.initial), FALSE))"
-    keys = materialize(forms.selectExpr("*", f"inline({exact} || {near}) AS (block, whole_name)").drop("form"))
+    exact = "struct(form_id AS block, TRUE AS whole_name)"
+    abbreviated = "struct(xxhash64(form.surname, form.initial) AS block, FALSE AS whole_name)"
+    shortened = "struct(xxhash64('near', overlay(form.surname, '', cut, 1), form.given) AS block, TRUE AS whole_name)"
+    near = f"""IF(form.given IS NULL OR length(form.surname) < {MIN_SLIP_LENGTH}, array(),
+        array_distinct(transform(sequence(1, length(form.surname) + 1), cut -> {shortened})))"""
+    keys = materialize(forms.selectExpr("*", f"inline(array({exact}, {abbreviated}) || {near})").drop("form"))
     blocks = keys.groupBy("block").agg(
         F.expr("max(IF(whole_name, by_name, by_initial)) AS namesakes"),
         F.expr("count(*) > 1 OR any(block = form_id) AS useful"),
@@ -120,6 +111,19 @@ def _blocks(forms: DataFrame) -> DataFrame:
     return lookup(keys.select("form_id", "block", "whole_name"), blocks.where("useful"), ["block"], "inner")
 
 
+def _nodes(entries: DataFrame, forms: DataFrame, blocks: DataFrame, max_namesakes: float) -> DataFrame:
+    """Entries with their ``node`` in the graph: one for all entries of a rare form, else one each."""
+    names = blocks.where("whole_name").groupBy("form_id").agg(F.max("namesakes").alias("namesakes"))
+    return lookup(entries, forms.join(names, "form_id"), ["form"], "inner").selectExpr(
+        *APPEARANCE,
+        *NAME,
+        "clues",
+        "form_id",
+        f"IF(namesakes <= {max_namesakes}, form_id, entry) AS node",
+        *(f"IF(form.{trait} IS NULL, NULL, xxhash64(form.{trait})) AS {trait}" for trait in _TRAITS),
+    )
+
+
 def _agreements(nodes: DataFrame, blocks: DataFrame, max_namesakes: float) -> DataFrame:
     """Edges among the nodes under each name key and clue that are too rare together to be shared by chance."""
     clues = nodes.selectExpr("node", "form_id", *_TRAITS, "explode(clues) AS clue")

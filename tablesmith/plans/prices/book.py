@@ -9,6 +9,7 @@ from tablesmith.operators.joins import union_all, unseen, without_keys
 from tablesmith.operators.ordered import continue_ids
 from tablesmith.plans.prices.settle import PRICE, REQUEST, settle_requests
 from tablesmith.sources.inputs import SCHEMAS
+from tablesmith.sources.scratch import materialize
 from tablesmith.sources.store import Table, TableStore, Writes
 
 TRACKS = Table("tracks", key=("track_id",))
@@ -37,7 +38,8 @@ def apply_requests(
     seeded = TRACKS in store
     prices = {TRACKS: store.read(TRACKS), ITEMS: store.read(ITEMS)} if seeded else {TRACKS: tracks, ITEMS: items}
     seen = store.read(JOURNAL).select("request_id").union(store.read(FAILED).select("request_id"))
-    outcomes = settle_requests(unseen(requests, seen, "request_id"), *prices.values(), own_lines_only)
+    fresh = materialize(unseen(requests.distinct(), seen, "request_id")) if seeded else requests
+    outcomes = settle_requests(fresh, *prices.values(), own_lines_only)
 
     commits = outcomes.where("reason IS NULL").withColumn("change_date", F.to_date("requested_at"))
     entries = continue_ids(commits, store.read(JOURNAL), ["request_id"], "change_id")
@@ -59,8 +61,9 @@ def _repriced(prices: Writes, entries: DataFrame, how: str) -> Writes:
 
 def request_outcomes(store: TableStore) -> DataFrame:
     """Every request that the store has seen; a commit comes with its journal id and the prices it left."""
-    commits = store.read(JOURNAL).selectExpr("request_id", "TRUE committed", "track_price", "line_price", "change_id")
-    return union_all([commits, store.read(FAILED).selectExpr("request_id", "FALSE AS committed")])
+    commits = store.read(JOURNAL).withColumn("committed", F.lit(True))
+    failures = store.read(FAILED).withColumn("committed", F.lit(False))
+    return union_all([commits, failures]).select("request_id", "committed", "track_price", "line_price", "change_id")
 
 
 def price_movements(journal: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ OBJECT = ("tag", "name")
 
 def describe(files: DataFrame) -> DataFrame:
     """Add each file's ``tags``, its clean ``name``, and the ``reason`` if it cannot be stored."""
-    # Going through a generator keeps later filters from splitting every name a second time.
-    tagged = files.select("*", F.explode(F.array(tags_in("file_name"))).alias("tags"))
+    # Going through a generator keeps later filters from working each value out a second time.
+    tagged = files.withColumn("tags", F.explode(F.array(tags_in("file_name"))))
+    named = tagged.withColumn("name", F.explode(F.array(clean_name("file_name", "tags"))))
     reason = "CASE WHEN size(tags) = 0 THEN 'no_tags' WHEN left(name, 1) IN ('', '.') THEN 'blank_name' END"
-    return tagged.withColumn("name", clean_name("file_name", "tags")).withColumn("reason", F.expr(reason))
+    return named.withColumn("reason", F.expr(reason))
 
 
 def offers(described: DataFrame) -> DataFrame:
@@ -30,6 +31,11 @@ def offers(described: DataFrame) -> DataFrame:
     return storable.selectExpr("*", "explode(array_distinct(tags)) AS tag").drop("tags", "reason")
 
 
+def sized_offers(files: DataFrame) -> DataFrame:
+    """The ``offers`` of files, with their ``size`` in place of their content."""
+    return offers(describe(files.withColumn("size", F.octet_length("content")).drop("content")))
+
+
 def hashtags(files: DataFrame) -> DataFrame:
     """Every tag of every file name, with one ``#`` in front and its position from 1."""
     listed = files.select("file_id", F.posexplode(tags_in("file_name")))
@@ -52,7 +58,8 @@ def tag_index(files: DataFrame, order: Sequence[str] = LISTING_ORDER) -> DataFra
     Contents are compared by their SHA-256 digests, so that they never enter a shuffle.
     """
     offered = materialize(offers(describe(files.withColumn("content", F.sha2("content", 256)))))
-    winners = first_per_key(offered, OBJECT, order).selectExpr(*OBJECT, "file_id stored_file_id", "content stored")
+    winners = first_per_key(offered, OBJECT, order)
+    winners = winners.selectExpr(*OBJECT, "file_id AS stored_file_id", "content AS stored")
     status = """CASE WHEN file_id = stored_file_id THEN 'stored'
         WHEN content = stored THEN 'same_content' ELSE 'lost' END"""
     return lookup(offered, winners, OBJECT, "inner").select(
@@ -62,8 +69,7 @@ def tag_index(files: DataFrame, order: Sequence[str] = LISTING_ORDER) -> DataFra
 
 def tag_usage(files: DataFrame, order: Sequence[str] = LISTING_ORDER) -> DataFrame:
     """Per tag: the files offered, the objects and bytes that the store keeps, and the latest upload."""
-    offered = offers(describe(files.withColumn("size", F.octet_length("content")).drop("content")))
-    objects = offered.groupBy(*OBJECT).agg(
+    objects = sized_offers(files).groupBy(*OBJECT).agg(
         F.count("*").alias("files"),
         F.min_by("size", F.struct(*order)).alias("size"),
         F.max("modified_at").alias("modified_at"),

@@ -73,9 +73,9 @@ class TagStore:
         Only what the store lacks is added, so loading again completes a load that was stopped.
         """
         self.set_up()
-        described = materialize(index.describe(files.withColumn("size", F.octet_length("content"))))
+        described = index.describe(files)
         jobs = [
-            partial(self._add_objects, described, order),
+            partial(self._add_objects, files, order),
             partial(self._add_missing, QUARANTINE, described.where("reason IS NOT NULL")),
         ]
         if with_manifest:
@@ -113,14 +113,14 @@ class TagStore:
             F.lit(self.root.exists()).alias("root_exists"),
         )
 
-    def _add_objects(self, described: DataFrame, order: Sequence[str]) -> None:
+    def _add_objects(self, files: DataFrame, order: Sequence[str]) -> None:
         """Winners are chosen by name alone, so only contents that get stored are multiplied by their tags."""
-        winners = first_per_key(index.offers(described.drop("content")), OBJECT, order)
+        winners = first_per_key(index.sized_offers(files), OBJECT, order)
         fresh = materialize(without_keys(winners, self.read(), OBJECT).select(*OBJECT, "file_id", "size"))
-        shares = fresh.groupBy("tag").agg(F.expr(f"1 + sum(size + octet_length(name)) div {BYTES_PER_FILE} AS files"))
-        objects = lookup(fresh, shares, ["tag"], "inner").join(described.select("file_id", "content"), "file_id")
+        shares = fresh.groupBy("tag").agg(F.expr(f"1 + sum(size + octet_length(name)) div {BYTES_PER_FILE} AS parts"))
+        objects = lookup(fresh, shares, ["tag"], "inner").join(files.select("file_id", "content"), "file_id")
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        placed = objects.repartition(tasks, "tag", F.expr("pmod(hash(name), files)"))
+        placed = objects.repartition(tasks, "tag", F.expr("pmod(hash(name), parts)"))
         self._append(OBJECTS, placed.withColumn("tag_folder", tag_folder(F.col("tag"))), "tag_folder")
 
     def _add_missing(self, table: Table, rows: DataFrame) -> None:

@@ -102,7 +102,7 @@ def reconciliation(star: Star, source_articles: DataFrame) -> DataFrame:
         F.expr("count_if(pmid IS NOT NULL AND month IS NULL) AS odd_month"),
     )
     grains = {"month_total": "<", "quarter_total": ">", "year_total": "="}
-    totals = (F.expr(f"sum(IF(period {op} {WHOLE_YEAR}, num_articles, 0)) {name}") for name, op in grains.items())
+    totals = (F.expr(f"sum(IF(period {op} {WHOLE_YEAR}, num_articles, 0)) AS {name}") for name, op in grains.items())
     stored = star.dated().groupBy("issn", "year").agg(*totals)
     balanced = """month_total = records - without_pmid AND year_total = month_total
         AND quarter_total = month_total - no_month - odd_month"""

@@ -45,7 +45,8 @@ def read_folders(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory(files: DataFrame) -> DataFrame:
     """Each file's place with the size and SHA-256 digest of its content, to compare copies of a folder by."""
-    return files.selectExpr("folder", "file_name", "bigint(octet_length(content)) size", "sha2(content, 256) digest")
+    measures = ("bigint(octet_length(content)) AS size", "sha2(content, 256) AS digest")
+    return files.selectExpr("folder", "file_name", *measures)
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:

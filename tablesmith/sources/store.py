@@ -80,6 +80,10 @@ class TableStore:
         if absent:
             self._publish(absent, self.label)
 
+    def reset(self, *tables: Table) -> None:
+        """Leave the tables empty, whether or not they exist."""
+        self._publish({table.name: _new_entry(table, table.schema) for table in tables}, None)
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Later commits do not change the returned frame."""
         if table not in self:

@@ -28,6 +28,7 @@ DAILY_REQUESTS = Table(
     "day date, requests bigint, raises bigint, cuts bigint, incomplete bigint, net_amount decimal(20,2)",
     key=("day",),
 )
+COUNTED_REQUESTS = Table("counted_requests", "request_id bigint", key=("request_id",))
 _MONTH_COLUMNS = "issn string, year int, month int"
 MONTHLY_FACTS = Table("monthly_facts", f"{_MONTH_COLUMNS}, num_articles bigint, num_authors bigint", key=MONTH)
 DATED_ARTICLES = Table("dated_articles", f"record_no bigint, pmid bigint, {_MONTH_COLUMNS}", key=("record_no",))
@@ -76,20 +77,27 @@ def price_adjustments(requests: DataFrame, target: str, tracks: DataFrame, items
 
 
 def daily_requests(requests: DataFrame, target: str) -> DataStreamWriter:
-    """Count each day's requests. There is no watermark, since any lateness and any redelivery must be right."""
-    days = (
-        requests.dropDuplicates(["request_id"])
-        .groupBy(F.to_date("requested_at").alias("day"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.expr("count_if(amount > 0) AS raises"),
-            F.expr("count_if(amount < 0) AS cuts"),
-            F.expr("count_if(track_id IS NULL OR invoice_line_id IS NULL OR amount IS NULL) AS incomplete"),
-            F.zeroifnull(F.sum("amount")).alias("net_amount"),
+    """Count each day's requests, each once however late and however often it is delivered.
+
+    That rules out a watermark, and a streaming ``dropDuplicates`` would send all copies of a request to one task.
+    """
+
+    def count(batch: DataFrame, store: TableStore) -> None:
+        store.create(DAILY_REQUESTS, COUNTED_REQUESTS)
+        fresh = materialize(unseen(batch.distinct(), store.read(COUNTED_REQUESTS), "request_id"))
+        gains = fresh.selectExpr(
+            "date(requested_at) AS day",
+            "1 AS requests",
+            "IF(amount > 0, 1, 0) AS raises",
+            "IF(amount < 0, 1, 0) AS cuts",
+            "IF(track_id IS NULL OR invoice_line_id IS NULL OR amount IS NULL, 1, 0) AS incomplete",
+            "coalesce(amount, 0) AS net_amount",
         )
-    )
-    writer = _each_batch(days, target, lambda batch, store: store.commit(upsert={DAILY_REQUESTS: batch}))
-    return writer.outputMode("update")
+        days = gains.unionByName(with_keys(store.read(DAILY_REQUESTS), gains, ["day"])).groupBy("day")
+        totals = days.agg(*(F.sum(measure).alias(measure) for measure in gains.columns[1:]))
+        store.commit(append={COUNTED_REQUESTS: fresh}, upsert={DAILY_REQUESTS: totals})
+
+    return _each_batch(requests, target, count)
 
 
 def publications(records: DataFrame, target: str) -> DataStreamWriter:

@@ -14,7 +14,7 @@ from tablesmith.sources.store import TableStore
 from tests import samples
 from tests.support import assert_scales, settings, write_tables
 
-# The tests build "tangled" and "empty"; any other name is a folder under TEST_DATA_DIR.
+# The tests build "empty" and "tangled", which may end in a seed; any other name is a folder under TEST_DATA_DIR.
 TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "tangled").split(",")
 SQL_TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "tangled,sf0.01").split(",")
 
@@ -43,8 +43,9 @@ def spark():
 
 
 def table_set(name: str, tmp_path_factory) -> str:
-    if name == "tangled":
-        return write_tables(tmp_path_factory.mktemp(name), **samples.tangled_tables())
+    if name.startswith("tangled"):
+        seed = int(name.removeprefix("tangled") or 1)
+        return write_tables(tmp_path_factory.mktemp(name), **samples.tangled_tables(seed))
     if name == "empty":
         return write_tables(tmp_path_factory.mktemp(name))
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)

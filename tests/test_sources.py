@@ -31,7 +31,7 @@ def items(spark, **names):
     return inline_rows(spark, [(key, name) for name, key in names.items()], ITEMS.schema)
 
 
-def test_creating_a_table_keeps_an_existing_one(spark, store):
+def test_creating_a_table_keeps_an_existing_one_and_resetting_does_not(spark, store):
     store.create(ITEMS)
     assert_rows(store.read(ITEMS), [])
     store.commit(append={ITEMS: items(spark, a=1)})
@@ -39,6 +39,8 @@ def test_creating_a_table_keeps_an_existing_one(spark, store):
     assert_rows(TableStore(spark, store.root).read(ITEMS), [(1, "a")])
     with pytest.raises(LookupError, match="notes"):
         store.read(NOTES)
+    store.reset(ITEMS, NOTES)
+    assert_rows(store.read(ITEMS).union(store.read(NOTES)), [])
 
 
 def test_changes_apply_in_order_and_survive_compaction(spark, store, monkeypatch):
