@@ -141,7 +141,8 @@ def _preview(store: TableStore) -> None:
 def publications(spark: SparkSession, args: Arguments) -> None:
     """Load, extend, merge or validate citation records."""
     store = TableStore(spark, args.target)
-    RECORD_JOBS[args.job](_records(spark, args), store)
+    job = bibliography.append_documents if args.xml and args.job == "append" else RECORD_JOBS[args.job]
+    job(_records(spark, args), store)
     if args.preview:
         _preview(store)
 

@@ -37,7 +37,7 @@ def count_linked(
     if hubs.isEmpty():
         return reached(groups, group_keys).groupBy(*group_keys).agg(F.count("*").alias(name))
 
-    hubs = lookup(members, hubs, [link], "left_semi").groupBy(link).agg(F.count("*").alias("_size"))
+    hubs = members.groupBy(link).agg(F.count("*").alias("_size")).join(hubs, link)
     on_hubs = lookup(groups, hubs, [link], "inner")
     shared = materialize(top_per_key(on_hubs, group_keys, [F.desc("_size"), link], SHARED_HUBS))
     hub_sets = shared.groupBy(*group_keys).agg(F.sort_array(F.collect_list(link)).alias("_hubs"))

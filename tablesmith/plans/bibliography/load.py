@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.joins import unseen, with_keys, without_keys
+from tablesmith.operators.ordered import last_id
 from tablesmith.operators.selection import first_per_key
 from tablesmith.plans.bibliography import tables
 from tablesmith.plans.bibliography.records import parse_records, readable_records
@@ -13,10 +14,11 @@ from tablesmith.plans.bibliography.tables import ARTICLES, AUTHORS, AUTHORSHIPS,
 from tablesmith.sources.scratch import materialize
 from tablesmith.sources.store import Table, TableStore, Writes
 
+DOCUMENTS = Table("loaded_documents", "source_file string")
 VALID = Table("valid_records", UNREADABLE.columns, key=("record_no",))
 FAULTY = Table("faulty_records", f"{UNREADABLE.columns}, faults array<string>", key=("record_no",))
 CURRENT_ARTICLES = Table("current_articles", f"{ARTICLES.columns}, received_at timestamp_ntz", key=("pmid",))
-UNMERGED = Table("unmerged_records", f"{UNREADABLE.columns}, reason string", key=("record_no",))
+UNMERGED = Table("unmerged_records", f"{UNREADABLE.columns}, reason string", key=("source_file", "record_no"))
 
 _DELIVERY = ("source_file", "received_at", "record_xml")
 
@@ -27,10 +29,23 @@ def load_publications(records: DataFrame, store: TableStore, label: str | None =
 
 
 def append_publications(records: DataFrame, store: TableStore) -> None:
-    """Add the records that are not loaded yet. Stored rows and ids never change."""
-    store.create(JOURNALS, AUTHORS, ARTICLES, AUTHORSHIPS, UNREADABLE, FAULTS)
-    loaded = store.read(ARTICLES).select("record_no").union(store.read(UNREADABLE).select("record_no"))
-    store.commit(append=_new_rows(unseen(records, loaded, "record_no"), store.read))
+    """Add the records whose ``record_no`` is not loaded yet. Stored rows and ids never change."""
+    store.commit(append=_new_rows(unseen(records, _loaded(store), "record_no"), store.read))
+
+
+def append_documents(records: DataFrame, store: TableStore) -> None:
+    """Add records read from documents, whose numbers start at 1 in every reading.
+
+    Documents with a name that is loaded already are skipped, and the other records are numbered on.
+    """
+    last = last_id(_loaded(store), "record_no")
+    fresh = without_keys(records, store.read(DOCUMENTS), ["source_file"])
+    store.commit(append=_new_rows(fresh.withColumn("record_no", F.col("record_no") + last), store.read))
+
+
+def _loaded(store: TableStore) -> DataFrame:
+    store.create(JOURNALS, AUTHORS, ARTICLES, AUTHORSHIPS, UNREADABLE, FAULTS, DOCUMENTS)
+    return store.read(ARTICLES).select("record_no").union(store.read(UNREADABLE).select("record_no"))
 
 
 def _new_rows(records: DataFrame, stored: Callable[[Table], DataFrame]) -> Writes:
@@ -45,6 +60,7 @@ def _new_rows(records: DataFrame, stored: Callable[[Table], DataFrame]) -> Write
         AUTHORSHIPS: tables.new_authorships(readable, stored(AUTHORS).union(authors), stored(AUTHORSHIPS)),
         UNREADABLE: parsed.where("NOT readable"),
         FAULTS: readable.selectExpr("record_no", "explode(faults) AS fault"),
+        DOCUMENTS: parsed.select("source_file").distinct(),
     }
 
 
@@ -74,7 +90,7 @@ def merge_articles(records: DataFrame, store: TableStore) -> DataFrame:
     compared = materialize(delivered.join(stored, "pmid", "left"))
     refused = parsed.where("pmid IS NULL").selectExpr("*", "IF(readable, 'no_pmid', 'unreadable') AS reason")
     store.commit(
-        append={UNMERGED: unseen(refused, store.read(UNMERGED), "record_no")},
+        append={UNMERGED: without_keys(refused, store.read(UNMERGED), UNMERGED.key)},
         upsert={CURRENT_ARTICLES: compared.where("stored IS NULL OR struct(received_at, record_no) > stored")},
     )
     return compared.selectExpr("pmid", "IF(stored IS NULL, 'inserted', 'replaced') AS change")

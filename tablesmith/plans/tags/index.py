@@ -42,9 +42,9 @@ def hashtags(files: DataFrame) -> DataFrame:
     return listed.selectExpr("file_id", "pos + 1 AS position", "concat('#', col) AS hashtag")
 
 
-def manifest(described: DataFrame) -> DataFrame:
-    """Each storable file's clean name and its tags as one text."""
-    return described.where("reason IS NULL").selectExpr("file_id", "name", "array_join(tags, ', ') AS tags")
+def manifest(described: DataFrame, *columns: str) -> DataFrame:
+    """Each storable file's clean name, its tags as one text, and any further ``columns``."""
+    return described.where("reason IS NULL").selectExpr("file_id", "name", "array_join(tags, ', ') AS tags", *columns)
 
 
 def rejects(described: DataFrame) -> DataFrame:

@@ -24,8 +24,14 @@ from tablesmith.sources.scratch import materialize
 from tablesmith.sources.store import Table
 
 OBJECTS = Table("objects", "tag string, name string, file_id bigint, content binary, tag_folder string", OBJECT)
-QUARANTINE = Table("quarantine", f"{SCHEMAS['tagged_files']}, reason string", LISTING_ORDER)
-MANIFEST = Table("manifest", "file_id bigint, name string, tags string", ("file_id", "name", "tags"))
+# An upload is recognised by its place and time, since its id can differ between two listings of a folder.
+_UPLOAD = ("folder", "file_name", "modified_at")
+QUARANTINE = Table("quarantine", f"{SCHEMAS['tagged_files']}, reason string", _UPLOAD)
+MANIFEST = Table(
+    "manifest",
+    "file_id bigint, name string, tags string, folder string, file_name string, modified_at timestamp_ntz",
+    _UPLOAD,
+)
 
 # A tag with more content than this is written by several tasks.
 BYTES_PER_FILE = 128 * 2**20
@@ -79,7 +85,7 @@ class TagStore:
             partial(self._add_missing, QUARANTINE, described.where("reason IS NOT NULL")),
         ]
         if with_manifest:
-            jobs.append(partial(self._add_missing, MANIFEST, index.manifest(described)))
+            jobs.append(partial(self._add_missing, MANIFEST, index.manifest(described, *_UPLOAD)))
         run_together(self.spark, *jobs)
 
     def read(self, table: Table = OBJECTS) -> DataFrame:

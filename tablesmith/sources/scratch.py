@@ -15,7 +15,7 @@ NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"
 # Without dictionaries a table is written faster, and its size is a safer guide to whether it may be broadcast.
 _SHORT_LIVED = {**NO_SUCCESS_MARKER, "parquet.enable.dictionary": "false"}
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -31,13 +31,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    application, root = spark.sparkContext.applicationId, shared_root(spark)
     with _lock:
-        if application not in _application_folders:
-            folder = OwnFolder(spark, shared_root(spark), "tablesmith")
+        if (application, root) not in _application_folders:
+            folder = OwnFolder(spark, root, "tablesmith")
             folder.remove_at_exit()
-            _application_folders[application] = folder.path
-    return _application_folders[application]
+            _application_folders[application, root] = folder.path
+    return _application_folders[application, root]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

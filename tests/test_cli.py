@@ -29,6 +29,17 @@ def test_xml_documents_become_published_reports(tmp_path, capsys):
     assert "Alpha" in capsys.readouterr().out
 
 
+def test_later_documents_are_appended_once_behind_the_loaded_ones(spark, tmp_path):
+    for folder, name, pmid in [("first", "z.xml", 1), ("second", "z.xml", 1), ("second", "a.xml", 2)]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / name).write_text(f"<Publications>{article_xml(pmid)}</Publications>")
+    for folder in ("first", "second"):
+        run("publications", "append", tmp_path / folder, tmp_path / "out", "--xml")
+    run("compact", tmp_path / "out", "articles")
+    articles = TableStore(spark, tmp_path / "out").read(Table("articles"))
+    assert_rows(articles.select("record_no", "pmid"), [(1, 1), (2, 2)])
+
+
 def test_real_files_are_stored_by_tag_and_cleared(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/Hut #lake #dusk.jpg").write_bytes(b"x")

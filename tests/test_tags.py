@@ -52,7 +52,7 @@ def test_a_stored_object_is_never_overwritten(spark, tmp_path):
     assert_rows(objects, [("007", "Hut.jpg", b"first"), ("7", "Hut.jpg", b"third")])
     assert_rows(store.tagged("#007").select("content"), [(b"first",)])
     assert_rows(store.read(QUARANTINE).select("file_name", "reason"), [("plain.png", "no_tags")])
-    assert_rows(store.read(MANIFEST), [(0, "Hut.jpg", "007")])
+    assert_rows(store.read(MANIFEST), [(0, "Hut.jpg", "007", "in", "Hut.jpg #007", START)])
     assert sorted(path.name for path in tmp_path.glob("*/objects/*=*")) == ["tag_folder=007", "tag_folder=7"]
 
 
