@@ -27,7 +27,9 @@ def walk_groups(events: DataFrame, group: Sequence[str], order: Sequence[str], w
 
     The caller sees to it that no group is too long for one task.
     """
-    in_order = events.repartition(*group).sortWithinPartitions(*group, *order)
+    # Spark drops a shuffle on the group itself if the input looks partitioned that way, and adaptive execution
+    # is then free to regroup that input, since mapInArrow asks for no distribution. It keeps one on a hash.
+    in_order = events.repartition(F.xxhash64(*group)).sortWithinPartitions(*group, *order)
     return in_order.mapInArrow(walk, events.schema.toNullable())
 
 

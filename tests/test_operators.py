@@ -11,7 +11,7 @@ from tablesmith.operators import changes, joins, ordered, overlap, selection, tr
 from tablesmith.operators.capacity import admit_while_room
 from tablesmith.operators.components import connected_components
 from tablesmith.operators.ordered import Running
-from tablesmith.operators.waves import settle_in_waves, with_values
+from tablesmith.operators.waves import settle_in_waves, walk_groups, with_values
 from tablesmith.sources.inputs import inline_rows
 from tests.support import assert_rows, physical_plan, rows_of, settings
 
@@ -131,18 +131,35 @@ def test_a_hub_is_not_multiplied_out(spark):
     assert_rows(counts, [(size, size // 2), (size + 1, size // 2)])
 
 
-def test_no_task_gets_more_of_a_group_than_one_wave(skewed):
-    def count_in_task(batches):
-        held = list(batches)
-        sizes = Counter(key for batch in held for key in batch.column("key").to_pylist())
-        for batch in held:
-            yield with_values(batch, value=[sizes[key] for key in batch.column("key").to_pylist()])
+def count_in_task(batches):
+    """A walk that sets each ``value`` to the number of rows of its key in the task."""
+    held = list(batches)
+    sizes = Counter(key for batch in held for key in batch.column("key").to_pylist())
+    for batch in held:
+        yield with_values(batch, value=[sizes[key] for key in batch.column("key").to_pylist()])
+
 
+def test_no_task_gets_more_of_a_group_than_one_wave(skewed):
     settled = settle_in_waves(skewed, ["key"], ["step"], count_in_task, lambda wave, _: wave, wave_size=60)
     assert_rows(settled.drop("value"), rows_of(skewed.drop("value")))
     assert settled.agg(F.max("value")).first()[0] == 60
 
 
+def test_a_group_stays_whole_when_its_events_come_from_two_shuffles(spark):
+    def first_rows(count):
+        rows = spark.range(count).selectExpr("id % 40 AS key", "xxhash64(id) AS step")
+        return selection.top_per_key(rows, ["key"], ["step"], 500, "value")
+
+    coalescing = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "5k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "5k",
+    }
+    with settings(spark, coalescing):
+        walked = walk_groups(first_rows(20_000).union(first_rows(40)), ["key"], ["step"], count_in_task)
+        assert {size for *_, size in rows_of(walked)} == {501}
+
+
 @pytest.mark.parametrize("lifetimes", [[None, 300], [5, 20, 60]], ids=["full for good", "always changing"])
 def test_places_in_a_hot_group_are_given_out_in_order(spark, lifetimes):
     random, schema = Random(4), "room string, who int, since int, until int"
