@@ -1,41 +1,38 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour with the lowest hash. That removes a constant share of
-the nodes whatever the graph's shape, so even a long chain needs only a logarithmic number of passes, and
-a hub costs one minimum, which is combined before the shuffle.
+In each pass every node merges into the neighbour that comes first. Passes in hash order remove a constant share of
+the nodes whatever the graph's shape, so even a long chain needs only a logarithmic number of them. They alternate
+with passes in id order, which fold a star around its lowest id at once. A hub costs one minimum, which is combined
+before the shuffle.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.joins import lookup
-from tablesmith.sources.scratch import materialize
-
-# A graph that has been counted at no more edges than this is finished in a single task.
-FINISH_EDGES = 200_000
+from tablesmith.sources.scratch import keeps_only_result, materialize
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+@keeps_only_result
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``edges`` (two bigint columns) as ``(node, component)``.
 
     A component is named after one of its nodes. A node linked only to itself gets no row.
     """
-    edges = _simple_edges(edges.toDF("a", "b"))
+    edges = materialize(edges.toDF("a", "b").where("a <> b"))
     merges = []
-    while edges.count() > finish_edges:
-        merges.append(_merge_targets(edges, seed=len(merges)))
+    while not edges.isEmpty():
+        merges.append(_merge_targets(edges, len(merges)))
         for end in ("a", "b"):
             edges = lookup(edges, merges[-1].toDF(end, f"new_{end}"), [end], "inner")
-        edges = _simple_edges(edges.selectExpr("new_a AS a", "new_b AS b"))
+        between = edges.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        edges = materialize(between.distinct())
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint"))
+    labels = merges.pop() if merges else edges
     for merged in reversed(merges):
         labelled = lookup(merged, labels.toDF("target", "component"), ["target"])
-        labels = materialize(labelled.selectExpr("node", "coalesce(component, target) AS component"))
-    return labels
+        labels = labelled.selectExpr("node", "coalesce(component, target)")
+    return labels.toDF("node", "component")
 
 
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -50,29 +47,9 @@ def star_edges(rows: DataFrame, keys: list[str], node: str) -> DataFrame:
     return lookup(rows, centres.where("_centre < _last"), keys, "inner").select("_centre", node)
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"least(struct(xxhash64(a, {seed}), a AS id), struct(xxhash64(b, {seed}), b AS id))"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end}.id AS target")
-    return materialize(offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64(target, {seed})) AS target")))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    def place(node: str) -> str:
+        return f"xxhash64({node}, {pass_no})" if pass_no % 2 else node
 
-    for batch in batches:
-        for a, b in zip(*batch.to_pydict().values()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    nodes = list(parent)
-    roots = [root(node) for node in nodes]
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(roots, pa.int64())})
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF({place('a')} < {place('b')}, a, b) AS target")
+    return materialize(offers.groupBy("node").agg(F.expr(f"min_by(target, {place('target')}) AS target")))

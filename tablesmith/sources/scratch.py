@@ -3,9 +3,11 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +16,9 @@ from tablesmith.sources.filesystem import OwnFolder
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Without dictionaries a table is written faster, and its size is a safer guide to whether it may be broadcast.
 _SHORT_LIVED = {**NO_SUCCESS_MARKER, "parquet.enable.dictionary": "false"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_cleaning_jobs: Counter[SparkSession] = Counter()
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -62,7 +66,41 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets each reader prune columns, and gives the planner the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _store(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job, whose first argument is a DataFrame, store its result and give back all other disk space.
+
+    Its scratch tables go when it ends, and the shuffle files of each step as soon as the step's table is written.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, /, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "result")
+        with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
+            return _store(job(rows, *arguments, **options), path)
+
+    return run
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_SHORT_LIVED).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Otherwise shuffle files stay until the application happens to collect its garbage."""
+    with _lock:
+        ours = _cleaning_jobs[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        _cleaning_jobs[spark] += ours
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            _cleaning_jobs[spark] -= ours
+            if ours and not _cleaning_jobs[spark]:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")

@@ -91,7 +91,7 @@ def test_contraction_finds_long_chains_stars_and_pairs(spark):
     groups = [chain, list(range(200)), *([n, n + 1] for n in range(1_000, 1_040, 2))]
     edges = [*zip(chain, chain[1:]), *((7, n) for n in range(200)), *map(tuple, groups[2:]), (9_999, 9_999)]
     found = defaultdict(list)
-    labels = connected_components(inline_rows(spark, edges, "a bigint, b bigint"), finish_edges=20)
+    labels = connected_components(inline_rows(spark, edges, "a bigint, b bigint"))
     for node, component in rows_of(labels):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
