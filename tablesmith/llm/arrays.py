@@ -27,7 +27,8 @@ def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:
     kind, modulus = values.dtype.type, 1 << 8 * values.itemsize
     hashes, covered = values, 1
     for bit in f"{width:b}"[1:]:
-        hashes = hashes[:-covered] * kind(pow(_GOLDEN, covered, modulus)) + hashes[covered:]
+        hashes, following = hashes[:-covered] * kind(pow(_GOLDEN, covered, modulus)), hashes[covered:]
+        hashes += following
         covered *= 2
         if bit == "1":
             hashes = hashes[:-1] * kind(_GOLDEN % modulus) + values[covered:]

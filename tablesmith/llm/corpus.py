@@ -41,13 +41,17 @@ def text_rows(docs: DataFrame, *others: str) -> DataFrame:
 def identified(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One row per id, for operators that compare rows with each other.
 
-    Rows without an id are left out. Of rows with the same id the greatest counts, by the other columns in turn.
-    The ids alone are looked at first, so that a table with unique ids is not shuffled.
+    Rows without an id are left out. Of rows with the same id the greatest counts, by ``text`` and then by the other
+    columns in turn. The ids alone are looked at first, so that a table with unique ids is not shuffled.
     """
     rows = rows.where(F.isnotnull(id_column))
     if rows.groupBy(id_column).count().agg(F.max("count")).first()[0] in (None, 1):
         return rows
-    return first_per_key(rows, [id_column], [F.desc(name) for name in rows.columns if name != id_column])
+    # Columns go by their places meanwhile, so that no name of the caller's can clash.
+    placed = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    columns = sorted(zip(rows.dtypes, placed.columns), key=lambda column: column[0][0] != "text")
+    order = [(F.col(name).cast("string") if "map<" in kind else F.col(name)).desc() for (_, kind), name in columns]
+    return first_per_key(placed, [placed.columns[rows.columns.index(id_column)]], order).toDF(*rows.columns)
 
 
 def text_bytes(texts: DataFrame) -> int:

@@ -70,9 +70,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture, token_column: str | None = No
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The chosen rows with all their columns and whole texts, once for each epoch in which their id is chosen."""
-    chosen = mix_sources(docs, mixture).select("doc_id")
-    return docs.join(chosen, docs["doc_id"] == chosen["doc_id"]).select(docs["*"])
+    """The chosen rows with all their columns and whole texts, once for each epoch in which they are chosen."""
+    rows = identified(docs)
+    chosen = mix_sources(rows, mixture).select("doc_id")
+    return rows.join(chosen, rows["doc_id"] == chosen["doc_id"]).select(rows["*"])
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:

@@ -6,8 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import contamination, licenses, mixing, packing, toxicity
+from tablesmith.llm import contamination, embeddings, jaccard, licenses, mixing, packing, perplexity, toxicity
 from tablesmith.llm.corpus import read_corpus_table, read_documents
+from tablesmith.llm.substring_dedup import remove_repeated_passages
+from tablesmith.llm.suffix_dedup import remove_repeated_bytes
 from tablesmith.llm.tokenizer import Vocabulary
 from tablesmith.sources.scratch import scratch_path
 
@@ -41,11 +43,26 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary.load(path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether it is low for its language."""
+    return perplexity.judge_quality(read_documents(spark, folder), read_corpus_table(spark, folder, "labels"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and class among the vectors of its label that point almost the same way."""
+    return embeddings.embedding_classes(read_corpus_table(spark, folder, "embeddings"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether and how closely it holds passages of benchmark items."""
     return contamination.flag_contaminated(read_documents(spark, folder), read_corpus_table(spark, folder, "benchmark"))
 
 
+def jaccard_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's links and class among those that share four fifths of their five-word shingles."""
+    return jaccard.jaccard_classes(read_documents(spark, folder))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out from training."""
     docs = read_documents(spark, folder)
@@ -53,11 +70,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words repeat a 50-word passage of an earlier one, and a digest of the others."""
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    cleaned = remove_repeated_passages(read_documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def source_mixture(spark: SparkSession, folder: str, mixture: mixing.Mixture = PRODUCTION_MIXTURE) -> DataFrame:
     """The documents that make up the mixture, once for each epoch in which they are taken."""
     return mixing.mix_sources(read_documents(spark, folder), mixture)
 
 
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's bytes repeat an earlier 100-byte string, and a digest of the others."""
+    return remove_repeated_bytes(read_documents(spark, folder)).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or quotes."""
     return licenses.scan_licenses(read_documents(spark, folder)).drop("matches")

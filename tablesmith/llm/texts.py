@@ -54,6 +54,22 @@ def split_words(texts: pa.Array, lower: bool = False, letters: bytes = NOT_WHITE
     return Words(data.lower() if lower else data, starts, ends, np.searchsorted(starts, bounds))
 
 
+def single_spaced_words(texts: pa.Array) -> Words:
+    """The words between white space, in data where exactly one space follows each."""
+    words = split_words(texts)
+    letters = np.frombuffer(words.data.translate(None, string.whitespace.encode()), np.uint8)
+    places = bounds_of(words.ends - words.starts + 1)
+    spaced = np.insert(letters, np.cumsum(words.ends - words.starts), ord(" "))
+    return Words(spaced.tobytes(), places[:-1], places[1:] - 1, words.bounds)
+
+
+def split_bytes(texts: pa.Array) -> Words:
+    """Take every byte as a word, for jobs that can count in either unit."""
+    data, bounds = flat_bytes(texts)
+    places = np.arange(len(data) + 1, dtype=np.int32)
+    return Words(data, places[:-1], places[1:], bounds)
+
+
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each whole word: the sum of the hashes of its eight-byte pieces and their places."""
     view, lengths = eight_bytes(words.data), words.ends - words.starts
