@@ -70,6 +70,8 @@ def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     visible = (raw > ord(" ")) & (raw <= ord("~"))
     is_cut = np.zeros(len(raw) + 1, bool)
     is_cut[1:-2] = (raw[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    # What follows the last byte of a text belongs to the next one, and is no reason to cut.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -1,7 +1,9 @@
 """Small corpora, all made up for the tests, with planted copies and odd rows."""
 
+import base64
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,13 @@ def prose(rng: random.Random, count: int) -> str:
     return " ".join(words(rng, count))
 
 
+def abusive(rng: random.Random, count: int) -> str:
+    """Prose in which every 25th word is a nonsense word that stands for an insult."""
+    parts = words(rng, count)
+    parts[::25] = rng.choices(("grubwix", "zhonk", "blugchy", "wyxgob"), k=len(parts[::25]))
+    return " ".join(parts)
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     """The text with so many words replaced, inserted or deleted."""
     parts = text.split(" ")
@@ -67,3 +76,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("other") for name in CLASHING if name not in rows.columns})
+
+
+def write_vocabulary(path: Path) -> Path:
+    """A byte-level BPE vocabulary of the syllables, with and without a space, and of some white space."""
+    pieces = [piece.encode() for piece in (*SYLLABLES, *(f" {s}" for s in SYLLABLES), "   ", " \n", "\n ", " \xa0", "'s")]
+    merged = sorted({piece[:end] for piece in pieces for end in range(2, len(piece) + 1)}, key=lambda t: (len(t), t))
+    tokens = [*(bytes([byte]) for byte in range(256)), *merged]
+    path.write_text("".join(f"{base64.b64encode(token).decode()} {rank}\n" for rank, token in enumerate(tokens)))
+    return path
