@@ -20,6 +20,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
 
 
+def lookup_known(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """``lookup`` for keys that are often null. Such rows match nothing, and are spread over all tasks by ``row_id``."""
+    unknown = " OR ".join(f"`{key}` IS NULL" for key in keys)
+    salted = rows.withColumn("_salt", F.expr(f"IF({unknown}, xxhash64(`{row_id}`) | 1, 0)"))
+    return lookup(salted, table.withColumn("_salt", F.expr(f"IF({unknown}, 2L, 0)")), [*keys, "_salt"]).drop("_salt")
+
+
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, however often."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

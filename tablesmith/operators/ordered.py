@@ -21,8 +21,8 @@ _ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
-    """Number the rows in ``order`` without gaps, starting at ``after`` + 1."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Number the rows in ``order`` without gaps, starting at ``after`` + 1. An empty order needs no shuffle."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     sliced = materialize(in_order.withColumn("_row", F.monotonically_increasing_id()))
     slice_no = f"CAST(shiftright(_row, {_ROW_BITS}) AS int)"
     sizes = dict(sliced.groupBy(F.expr(slice_no)).count().collect())
@@ -33,7 +33,8 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
 
 def last_id(stored: DataFrame, name: str) -> int:
     """The highest id given so far, 0 for an empty table."""
-    return stored.agg(F.max(name)).first()[0] or 0
+    highest = stored.select(name).orderBy(F.desc(name)).first()
+    return (highest and highest[0]) or 0
 
 
 def continue_ids(rows: DataFrame, stored: DataFrame, order: Order, name: str) -> DataFrame:
@@ -83,10 +84,15 @@ def running_aggregates(
             for name, spec in aggregates.items()
         ]
 
-    totals = sliced.groupBy(*piece).agg(
+    # Only a slice's first and last key can go on in another slice, so at most two rows per slice are carried.
+    outer = sliced
+    if keys:
+        key = F.struct(*keys)
+        limits = sliced.groupBy("_slice").agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
+        outer = sliced.join(F.broadcast(limits), "_slice").where((key == F.col("_low")) | (key == F.col("_high")))
+    totals = outer.groupBy(*piece).agg(
         *(F.expr(f"{spec.function}(_own_{name}) AS _own_{name}") for name, spec in aggregates.items())
     )
-    # Only a slice's first and last key can go on in another slice, so this has at most two rows per slice.
     carried = totals.selectExpr(*piece, *windows("_far_", keys, ["_slice"])).dropna(
         how="all", subset=[f"_far_{name}" for name in aggregates]
     )
