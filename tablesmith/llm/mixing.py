@@ -99,7 +99,7 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     ranked = materialize(ranked)
 
     total = F.sum("tokens") if mixture.tokens is None else F.lit(mixture.tokens)
-    budgets = leaves.agg(F.array().cast("array<string>").alias("node"), total.alias("budget"))
+    budgets = materialize(leaves.agg(F.array().cast("array<string>").alias("node"), total.alias("budget")))
     for _ in LEVELS:
         offers = budgets.selectExpr("node AS parent", "CAST(budget AS decimal(19, 0)) AS offer")
         budgets = materialize(_share_among_siblings(lookup(ranked, offers, ["parent"], "inner")))

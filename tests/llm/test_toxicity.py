@@ -14,7 +14,8 @@ def test_held_out_and_odd_texts_are_told_apart(spark):
     rng = random.Random(9)
     rows = [(n, (prose if n % 4 else abusive)(rng, rng.randint(20, 300))) for n in range(400)]
     labels = [*((n, int(n % 4 == 0)) for n in range(300)), (0, 1), (1, None), (None, 1), (301, 7), (400, 0), (999, 1)]
-    odd = [(400, None), (401, ""), (402, prose(rng, 80_000)), (403, abusive(rng, 80_000)), (404, rows[0][1].upper())]
+    odd = [(400, None), (401, ""), (402, prose(rng, 80_000)), (403, abusive(rng, 80_000))]
+    odd += [(404, rows[0][1].upper().replace("SS", "ß"))]
     docs = documents(spark, [*rows, *odd, rows[1], (None, rows[0][1])])
     model = train_toxicity(docs, with_clashes(inline_rows(spark, labels, LABELS)), max_examples=250)
 
