@@ -1,4 +1,4 @@
-"""The checks that a database makes row by row, as jobs over whole batches."""
+"""Required values, primary keys and foreign keys, checked over whole batches."""
 
 from collections.abc import Sequence
 

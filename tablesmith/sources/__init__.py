@@ -1 +1 @@
-"""Reading inputs and keeping results: Parquet tables, XML documents, folders and databases."""
+"""Reading inputs and keeping results: Parquet tables, XML documents, folders and JDBC."""

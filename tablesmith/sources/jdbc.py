@@ -1,11 +1,11 @@
-"""Exchanging tables with a relational database. Its JDBC jar must be on Spark's class path."""
+"""Exchanging tables over JDBC. The other system's JDBC jar must be on Spark's class path."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_database(
+def read_jdbc(
     spark: SparkSession, url: str, query: str, split_by: str, tasks: int, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read a query's result over ``tasks`` connections, each taking a range of the column ``split_by``.
@@ -23,12 +23,14 @@ def read_database(
     return read(source, partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=tasks)
 
 
-def write_database(
-    rows: DataFrame, url: str, table: str, tasks: int, options: Mapping[str, str] | None = None
+def write_jdbc(
+    rows: DataFrame, url: str, table: str, tasks: int, options: Mapping[str, str] | None = None, append: bool = False
 ) -> None:
-    """Insert rows in batches over at most ``tasks`` connections, creating the table if it is absent.
+    """Replace a table by ``rows``, or ``append`` them, in batches over at most ``tasks`` connections.
 
-    Each task is one transaction. Give the table a primary key if a retried task must not insert twice.
+    An absent table is created. Each task is one transaction, so after a failure the job is simply run again. The
+    option ``truncate`` keeps a replaced table's keys and grants, where the other system can truncate.
     """
     settings = {"batchsize": 10_000, **(options or {})}
-    rows.write.save(format="jdbc", mode="append", url=url, dbtable=table, numPartitions=tasks, **settings)
+    mode = "append" if append else "overwrite"
+    rows.write.save(format="jdbc", mode=mode, url=url, dbtable=table, numPartitions=tasks, **settings)
