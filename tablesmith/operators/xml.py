@@ -100,15 +100,15 @@ def layout_faults(layout: Mapping[str, str]) -> Field:
     return Field(pa.list_(pa.string()), lambda element: sorted(set(faults(element))))
 
 
-def _parse(record: str | None, root: str) -> Element | None:
+def _parse(record: bytes | None, root: str) -> Element | None:
     """Names are taken literally, since a record cut from a document has lost its namespace declarations."""
-    builder, parser = TreeBuilder(), expat.ParserCreate()
+    builder, parser = TreeBuilder(), expat.ParserCreate("utf-8")
     parser.buffer_text = True
     parser.StartElementHandler = builder.start
     parser.EndElementHandler = builder.end
     parser.CharacterDataHandler = builder.data
     try:
-        parser.Parse(record or "", True)
+        parser.Parse(record or b"", True)
     except expat.ExpatError:
         return None
     element = builder.close()
@@ -122,6 +122,7 @@ def extract_fields(
 
     A record is readable if it is well-formed and its root element is ``root``; otherwise its fields are
     null. All other columns pass through the Python workers, so select only those that are needed.
+    With ``keep_xml`` the column stays, byte for byte, even where it is not valid UTF-8.
     """
     row = struct({"readable": Field(pa.bool_(), lambda element: True), **fields})
     read_row, row_type = row.read, row.type
@@ -135,7 +136,8 @@ def extract_fields(
             kept = batch.drop_columns(dropped)
             yield pa.record_batch([*kept.columns, *values.flatten()], [*kept.schema.names, *row_type.names])
 
-    kept_fields = [field for field in records.schema if field.name not in dropped]
+    raw = records.withColumn(column, F.col(column).cast("binary"))
+    kept_fields = [field for field in raw.schema if field.name not in dropped]
     added_fields = [StructField(field.name, from_arrow_type(field.type)) for field in row_type]
-    checked = records.withColumn(column, F.try_validate_utf8(column))
-    return checked.mapInArrow(extract, StructType(kept_fields + added_fields))
+    extracted = raw.mapInArrow(extract, StructType(kept_fields + added_fields))
+    return extracted.withColumn(column, F.col(column).cast("string")) if keep_xml else extracted

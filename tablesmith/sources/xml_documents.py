@@ -1,127 +1,131 @@
 """Reading large UTF-8 XML documents as one row per record, in document order.
 
-Spark's XML source reads a document in one task. Here documents are read as text that is cut at the closing
-record tag, so every file split is a task, and records are numbered from the record counts of the splits
-without sorting their text.
+Spark's XML source reads a document in one task. Here documents are read as text that is cut at the record's start
+tag, so every file split is a task. A split settles everything between its first and its last plain record, and only
+the loose ends outside them are shuffled to be joined. Records are numbered from counts, without sorting their text.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablesmith.operators.joins import lookup, with_keys, without_keys
 from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.sources.scratch import materialize
-
-# A record still open after this many bytes means that its document is not well-formed.
-MAX_RECORD_BYTES = 64 * 2**20
-
-# A run is a stretch of a document that one task reads. Its last row has no record and tells how it ended.
-_CUT = pa.schema(
-    {"path": pa.string(), "run": pa.int64(), "ordinal": pa.int64(), "record": pa.binary(), "open": pa.bool_()}
+from tablesmith.sources.xml_boundaries import CLOSES_COMMENT, OPENS_COMMENT, RECORD, RecordFinder
+
+# A part is a stretch of records in a split, or in the seam behind it. Its last row tells how it ends and counts them.
+_PART = ["path", "split", "seam", "part"]
+_ROW = pa.schema(
+    {
+        **{"path": pa.string(), "split": pa.int64(), "seam": pa.bool_(), "part": pa.int64()},
+        **{"ordinal": pa.int64(), "kind": pa.string(), "text": pa.binary()},
+    }
 )
+_END, _HEAD, _TAIL = "end", "head", "tail"
+_ROWS_PER_BATCH = 1_000
 
 
-def read_xml_records(spark: SparkSession, folder: str, tag: str) -> DataFrame:
-    """One row per outermost ``tag`` element of the documents under ``folder``, as ``record_xml``.
+def read_xml_records(spark: SparkSession, folders: str | list[str], tag: str) -> DataFrame:
+    """One row per ``tag`` element of the documents under ``folders``, as ``record_xml``.
 
-    ``position`` counts from 1 within a document and ``record_no`` across all, in the order of their ``path``.
-    ``source_file`` is the document's name and ``received_at`` its modification time in UTC.
+    A damaged record keeps its bytes up to the next record, and costs no other. ``position`` counts from 1 within a
+    document and ``record_no`` across all, in the order of their ``path``. ``source_file`` is the document's name and
+    ``received_at`` its modification time in UTC.
     """
-    scan = spark.read.text(folder, lineSep=f"</{tag}>", recursiveFileLookup=True)
-    pieces = scan.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS run",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-        "binary(value) AS piece",
-    )
-    cut = _cut(pieces, tag)
-    torn = _continuations(cut)
-    if not torn.isEmpty():
-        mended = _cut_across_splits(with_keys(pieces, torn, ["path"]), tag)
-        cut = without_keys(cut, torn, ["path"]).unionByName(mended)
-
-    runs = cut.where("record IS NULL").select("path", "run", "ordinal")
-    runs = running_aggregates(runs, [], ["path", "run"], before=Running("sum", "ordinal")).drop("ordinal")
-    runs = runs.withColumn("before_file", F.min("before").over(Window.partitionBy("path")))
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).selectExpr(
+    scan = spark.read.text(folders, lineSep=f"<{tag}", recursiveFileLookup=True)
+    pieces = scan.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value) AS piece")
+    inner = materialize(pieces.mapInArrow(partial(_read_splits, tag), from_arrow_schema(_ROW)))
+    loose = inner.where(F.col("kind").isin(_HEAD, _TAIL)).repartition("path").sortWithinPartitions(*_PART, "ordinal")
+    rows = inner.union(materialize(loose.mapInArrow(partial(_read_seams, tag), from_arrow_schema(_ROW))))
+
+    parts = _outside_comments(rows.where(F.col("kind").isin(_END, OPENS_COMMENT, CLOSES_COMMENT)).drop("text"))
+    parts = running_aggregates(parts, [], _PART, before=Running("sum", "ordinal")).drop("ordinal")
+    parts = parts.withColumn("before_file", F.min("before").over(Window.partitionBy("path")))
+    files = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
         "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS received_at",
     )
-    records = cut.where("record IS NOT NULL").join(materialize(runs.join(files, "path")), ["path", "run"])
+    records = rows.where(F.col("kind") == RECORD).join(materialize(parts.join(files, "path")), _PART)
     return records.selectExpr(
         "before + ordinal AS record_no",
         "source_file",
         "received_at",
-        "string(record) AS record_xml",
+        "string(text) AS record_xml",
         "path",
         "before - before_file + ordinal AS position",
     )
 
 
-def _cut(pieces: DataFrame, tag: str) -> DataFrame:
-    in_order = pieces.select("path", "run", "piece")
-    return materialize(in_order.mapInArrow(partial(_cut_runs, tag.encode()), from_arrow_schema(_CUT)))
-
-
-def _continuations(cut: DataFrame) -> DataFrame:
-    """Runs that began inside a record or comment, each with the run that it must be ``joined`` to."""
-    in_order = Window.partitionBy("path").orderBy("run")
-    ends = cut.where("record IS NULL").withColumn("inside", F.lag("open", 1, False).over(in_order))
-    starts = ends.select("path", "run", F.expr("max(IF(inside, NULL, run))").over(in_order).alias("joined"))
-    return starts.where("joined <> run")
-
-
-def _cut_across_splits(pieces: DataFrame, tag: str) -> DataFrame:
-    """For the rare split that ends at a closing tag within a record: join runs until none is left open."""
-    while True:
-        pieces = materialize(pieces)
-        cut = _cut(pieces.repartition("path", "run").sortWithinPartitions("path", "place"), tag)
-        torn = _continuations(cut)
-        if torn.isEmpty():
-            return cut
-        pieces = lookup(pieces, torn, ["path", "run"])
-        pieces = pieces.withColumn("run", F.coalesce("joined", "run")).drop("joined")
-
-
-def _cut_runs(tag: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (path, run), pieces in groupby(rows, key=lambda row: row[:2]):
-        for found in batched(_records(path, tag, (piece for _, _, piece in pieces)), 1_000):
-            yield pa.RecordBatch.from_struct_array(pa.array([(path, run, *row) for row in found], pa.struct(_CUT)))
-
-
-def _records(path: str, tag: bytes, pieces: Iterable[bytes]) -> Iterator[tuple[int, bytes | None, bool]]:
-    """A run's outermost elements; record tags in comments, CDATA sections and instructions do not count."""
-    markup = re.compile(
-        rb"<(?:!--.*?-->|!\[CDATA\[.*?\]\]>|\?.*?\?>|(?P<unfinished>!--|!\[CDATA\[|\?)"
-        rb"""|(?P<end>/%b\s*>)|(?P<start>%b(?=[\s/>])(?:[^<>"']|"[^"<]*"|'[^'<]*')*>))""" % (tag, tag),
-        re.DOTALL,
-    )
-    text, count, depth, start, scanned, unfinished = bytearray(), 0, 0, 0, 0, False
-    for piece in pieces:
-        text += b"%b</%b>" % (piece, tag)
-        while (match := markup.search(text, scanned)) and not (unfinished := bool(match["unfinished"])):
-            scanned = match.end()
-            if match["start"]:
-                start, depth = (start if depth else match.start()), depth + 1
-            if depth and (match["end"] or match[0].endswith(b"/>")):
-                depth -= 1
-                if not depth:
-                    count += 1
-                    yield count, bytes(text[start:scanned]), False
-        if not depth and not unfinished:
-            text, scanned = bytearray(), 0
-        elif len(text) > MAX_RECORD_BYTES:
-            raise ValueError(f"{path} is not well-formed: a record, comment or CDATA section never ends")
-    if text:
-        count += 1
-        yield count, bytes(text[start if depth else 0 :]), False
-    yield count, None, bool(text)
+def _outside_comments(ends: DataFrame) -> DataFrame:
+    """The parts that do not lie between the two marks of a comment. One that is never closed hides nothing."""
+    mark, document = F.nullif("kind", F.lit(_END)), Window.partitionBy("path")
+    before = F.last(mark, True).over(document.orderBy(*_PART).rowsBetween(Window.unboundedPreceding, -1))
+    behind = F.last(mark, True).over(document.orderBy(*map(F.desc, _PART)))
+    hidden = before.eqNullSafe(OPENS_COMMENT) & behind.eqNullSafe(CLOSES_COMMENT)
+    return ends.withColumn("hidden", hidden).where("NOT hidden AND ordinal > 0").select(*_PART, "ordinal")
+
+
+def _read_splits(tag: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    finder, opening = RecordFinder(tag), f"<{tag}".encode()
+    for (path, split), rows in groupby(_tuples(batches), itemgetter(0, 1)):
+        pieces = (opening + piece if split or number else piece for number, (*_, piece) in enumerate(rows))
+        loose = []
+        settled = _between_plain_records(finder, finder.fragments(pieces), loose)
+        yield from _batches((path, split, False), _numbered(finder.contents(settled)))
+        yield from _batches((path, split, False), ((0, number, *end) for number, end in enumerate(loose)))
+
+
+def _between_plain_records(finder: RecordFinder, fragments: Iterator[bytes], loose: list[tuple]) -> Iterator[bytes]:
+    """Pass on a split's fragments from the first plain one to the last, and put the others in ``loose``."""
+    kind, held = _HEAD, [next(fragments)]
+    # The last fragment may go on in the next split, so it is never taken for plain.
+    for following in fragments:
+        if finder.is_plain(held[-1]):
+            if kind == _HEAD:
+                loose += [(_HEAD, fragment) for fragment in held[:-1]]
+                kind, held = _TAIL, held[-1:]
+            yield from held
+            held = []
+        held.append(following)
+    loose += [(kind, fragment) for fragment in held]
+
+
+def _read_seams(tag: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A seam is the tail of a split with the heads that follow it; the one that opens a document has the split -1."""
+
+    def in_seams() -> Iterator[tuple[tuple, bytes]]:
+        for path, rows in groupby(_tuples(batches), itemgetter(0)):
+            behind = -1
+            for _, split, *_, kind, fragment in rows:
+                behind = split if kind == _TAIL else behind
+                yield (path, behind, True), fragment
+
+    finder = RecordFinder(tag)
+    for seam, pieces in groupby(in_seams(), itemgetter(0)):
+        yield from _batches(seam, _numbered(finder.contents(finder.fragments(map(itemgetter(1), pieces)))))
+
+
+def _numbered(contents: Iterable[tuple[str, bytes | None]]) -> Iterator[tuple]:
+    part = count = 0
+    for kind, text in contents:
+        count += kind == RECORD
+        yield part, count, kind, text
+        if kind != RECORD:
+            part, count = part + 1, 0
+    yield part, count, _END, None
+
+
+def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def _batches(place: tuple, rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array([(*place, *row) for row in some], pa.struct(_ROW)))
