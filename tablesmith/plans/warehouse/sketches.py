@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.plans.bibliography.tables import NAME, listed_authors
+from tablesmith.sources.scratch import materialize
 from tablesmith.sources.store import Table, TableStore
 
-SKETCHES = Table("author_sketches", "issn string, year int, sketch binary", key=("issn", "year"))
+SKETCHES = Table("author_sketches", "issn string, year int, sketch binary", ("issn", "year"), bucket_by=("issn",))
 COLUMNS = ("pmid", "issn", "year", "authors")
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -18,7 +19,8 @@ def add_authors(parsed: DataFrame, store: TableStore) -> None:
     store.create(SKETCHES)
     entries = listed_authors(parsed.where("pmid IS NOT NULL"), *SKETCHES.key)
     fresh = entries.groupBy(*SKETCHES.key).agg(F.hll_sketch_agg(F.xxhash64(*NAME), LOG_REGISTERS).alias("fresh"))
-    both = fresh.join(store.read(SKETCHES), list(SKETCHES.key), "left")
+    fresh = materialize(fresh)
+    both = fresh.join(store.read(SKETCHES, near=fresh), list(SKETCHES.key), "left")
     store.commit(upsert={SKETCHES: both.withColumn("sketch", F.coalesce(F.hll_union("sketch", "fresh"), "fresh"))})
 
 

@@ -85,6 +85,17 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
+def frees_scratch(job: Callable[..., None]) -> Callable[..., None]:
+    """Remove a job's scratch tables once it has committed. Its first argument is a DataFrame or a store."""
+
+    @wraps(job)
+    def run(first, /, *arguments, **options) -> None:
+        with scratch_scope(first.sparkSession if isinstance(first, DataFrame) else first.spark):
+            job(first, *arguments, **options)
+
+    return run
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_SHORT_LIVED).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

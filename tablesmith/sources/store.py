@@ -4,36 +4,43 @@ Spark commits one folder at a time, but a job that changes prices and writes the
 or neither. So jobs write only new folders and then publish one small file, ``_commits/<n>.json``, that
 lists the folders of every table. A job that stops before that has changed nothing, and no stored file is
 ever overwritten or removed. A store takes one writer at a time.
+
+A table is just the rows in its folders. An upsert or delete is a join that writes the affected folders again, and a
+table that is changed that way has one folder per hash bucket of its key, so that a small batch affects few.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesmith.operators.joins import union_all, without_keys
-from tablesmith.operators.selection import first_per_key
 from tablesmith.session import run_together
 from tablesmith.sources.filesystem import Location
 from tablesmith.sources.inputs import inline_rows
-from tablesmith.sources.scratch import NO_SUCCESS_MARKER, scratch_path
+from tablesmith.sources.scratch import NO_SUCCESS_MARKER, materialize, scratch_path
 
-# A table is written afresh once reading it means applying this many folders of changes.
-MAX_PATCHES = 16
+# The buckets of a table that is created, replaced or compacted; by default, one for each core of the cluster.
+BUCKETS_SETTING = "spark.tablesmith.buckets"
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Without ``columns`` it takes the schema of its rows; ``key`` identifies a row."""
+    """A stored table. Without ``columns`` it takes the schema of its rows; ``key`` identifies a row.
+
+    ``bucket_by`` names the key columns by whose hash its rows are put into folders, if any.
+    """
 
     name: str
     columns: str | None = None
     key: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -69,36 +76,26 @@ class TableStore:
 
     @property
     def tables(self) -> dict[str, Table]:
-        return {name: Table(name, key=tuple(entry["key"])) for name, entry in self._state["tables"].items()}
+        entries = self._state["tables"].items()
+        return {name: Table(name, None, tuple(entry["key"]), tuple(entry["bucket_by"])) for name, entry in entries}
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
     def create(self, *tables: Table) -> None:
         """Add those of the tables that are absent, empty."""
-        absent = {table.name: _new_entry(table, table.schema) for table in tables if table not in self}
+        absent = {table.name: self._new_entry(table, table.schema) for table in tables if table not in self}
         if absent:
             self._publish(absent, self.label)
 
-    def reset(self, *tables: Table) -> None:
-        """Leave the tables empty, whether or not they exist."""
-        self._publish({table.name: _new_entry(table, table.schema) for table in tables}, None)
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only the buckets that can hold the keys of ``near``.
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. Later commits do not change the returned frame."""
-        if table not in self:
-            raise LookupError(f"no table {table.name!r} in {self.root}")
-        entry = self._state["tables"][table.name]
-        schema, key = StructType.fromJson(entry["schema"]), entry["key"]
-        rows = self._scan(schema, entry["folders"])
-        if not entry["patches"]:
-            return rows
-        patches = union_all(
-            self._scan(schema, [folder]).selectExpr("*", f"{order} AS _order", f"{deletes} AS _deleted")
-            for order, (folder, deletes) in enumerate(entry["patches"])
-        )
-        newest = first_per_key(patches, key, [F.desc("_order")]).where("NOT _deleted")
-        return without_keys(rows, patches, key).unionByName(newest.drop("_order", "_deleted"))
+        Later commits do not change the returned frame.
+        """
+        entry = self._entry(table)
+        folders = entry["parts"] if near is None else _folders_near(entry, near)
+        return self._scan(StructType.fromJson(entry["schema"]), folders)
 
     def preview(self, table: Table, rows: int = 100) -> DataFrame:
         """The first rows of a table in key order, for a person to look at."""
@@ -108,6 +105,7 @@ class TableStore:
     def commit(
         self,
         *,
+        clear: Iterable[Table] = (),
         replace: Writes | None = None,
         append: Writes | None = None,
         upsert: Writes | None = None,
@@ -116,40 +114,70 @@ class TableStore:
     ) -> None:
         """Change several tables, all or nothing, in the order of the arguments.
 
-        ``upsert`` rows take the place of stored rows with their key; ``delete`` needs only the key columns.
-        Both write just the given rows, not the whole table.
+        ``clear`` leaves tables empty, whether or not they exist. ``append`` only ever adds rows. ``upsert`` rows take
+        the place of all stored rows with their key, and ``delete`` needs only the key columns.
         """
-        modes = {"replace": replace, "append": append, "upsert": upsert, "delete": delete}
-        entries, jobs = {}, []
-        for mode, writes in modes.items():
+        changes: dict[Table, dict[str, DataFrame]] = {}
+        for mode, writes in {"replace": replace, "append": append, "upsert": upsert, "delete": delete}.items():
             for table, rows in (writes or {}).items():
-                rows = _conform(table, rows, mode)
-                folder = f"{table.name}/{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
-                entry = entries.get(table.name) or self._state["tables"].get(table.name)
-                if entry is None and mode == "delete":
-                    raise LookupError(f"no table {table.name!r} in {self.root}")
-                if entry is None or mode == "replace":
-                    entry = _new_entry(table, rows.schema)
-                entries[table.name] = _with_folder(entry, folder, mode)
-                jobs.append(partial(rows.write.options(**NO_SUCCESS_MARKER).parquet, f"{self.root}/{folder}"))
-        run_together(self.spark, *jobs)
+                changes.setdefault(table, {})[mode] = _conform(table, rows, mode)
+        entries = {table.name: self._new_entry(table, table.schema) for table in clear}
+        for table, modes in changes.items():
+            mode, rows = next(iter(modes.items()))
+            if mode == "replace" or (table not in self and mode != "delete"):
+                entries[table.name] = self._new_entry(table, rows.schema)
+            elif table.name not in entries:
+                entries[table.name] = self._entry(table)
+        jobs = (partial(self._write, table.name, entries[table.name], modes) for table, modes in changes.items())
+        entries.update(zip([table.name for table in changes], run_together(self.spark, *jobs)))
         self._publish(entries, label)
-        for name, entry in entries.items():
-            if len(entry["patches"]) >= MAX_PATCHES:
-                self.compact(self.tables[name])
 
     def compact(self, table: Table) -> None:
-        """Write a table again as one folder of evenly sized files."""
-        self.commit(replace={table: self.read(table).hint("rebalance")}, label=self.label)
+        """Write a table again in evenly sized files."""
+        rows = self.read(table)
+        self.commit(replace={table: rows if table.bucket_by else rows.hint("rebalance")}, label=self.label)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped jobs, for the owner to expire while no job is running."""
-        unused = []
-        for name, entry in self._state["tables"].items():
-            used = {*entry["folders"], *(folder for folder, _ in entry["patches"])}
-            present = (f"{name}/{child}" for child in Location(self.spark, f"{self.root}/{name}").names())
-            unused += [f"{self.root}/{folder}" for folder in present if folder not in used]
-        return unused
+
+        def unused(folder: str, used: set[str]) -> list[str]:
+            if not any(part.startswith(f"{folder}/") for part in used):
+                return [] if folder in used else [f"{self.root}/{folder}"]
+            return [path for child in self._children(folder) for path in unused(child, used)]
+
+        tables = {name: set(entry["parts"]) for name, entry in self._state["tables"].items()}
+        return [path for name, used in tables.items() for child in self._children(name) for path in unused(child, used)]
+
+    def _write(self, name: str, entry: dict, modes: Mapping[str, DataFrame]) -> dict:
+        """Write one new folder with the added rows and what stays of the affected folders; return the new entry."""
+        rows, affected = [modes[mode] for mode in ("replace", "append") if mode in modes], []
+        keyed = {mode: materialize(modes[mode]) for mode in ("upsert", "delete") if mode in modes}
+        if keyed:
+            affected = _folders_near(entry, union_all(keyed.values()))
+            rows.insert(0, self._scan(StructType.fromJson(entry["schema"]), affected))
+        for mode, changed in keyed.items():
+            rows = [without_keys(union_all(rows), changed, entry["key"]), *([changed] if mode == "upsert" else [])]
+
+        written, folder = union_all(rows), f"{name}/{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        writer = written.write
+        if entry["bucket_by"]:
+            writer = written.withColumn(_BUCKET, _bucket(entry)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        writer.options(**NO_SUCCESS_MARKER).parquet(f"{self.root}/{folder}")
+        added = self._children(folder) if entry["bucket_by"] else [folder]
+        return {**entry, "parts": sorted({*entry["parts"], *added} - set(affected))}
+
+    def _entry(self, table: Table) -> dict:
+        if table not in self:
+            raise LookupError(f"no table {table.name!r} in {self.root}")
+        return self._state["tables"][table.name]
+
+    def _new_entry(self, table: Table, schema: StructType) -> dict:
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
+        layout = {"key": list(table.key), "bucket_by": list(table.bucket_by), "buckets": buckets}
+        return {"schema": schema.jsonValue(), **layout, "parts": []}
+
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self.spark, f"{self.root}/{folder}").names()]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -185,12 +213,15 @@ def _conform(table: Table, rows: DataFrame, mode: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in table.schema))
 
 
-def _new_entry(table: Table, schema: StructType) -> dict:
-    return {"schema": schema.jsonValue(), "key": list(table.key), "folders": [], "patches": []}
+def _bucket(entry: dict) -> Column:
+    schema = StructType.fromJson(entry["schema"])
+    columns = (F.col(name).cast(schema[name].dataType) for name in entry["bucket_by"])
+    return F.pmod(F.xxhash64(*columns), F.lit(entry["buckets"]))
 
 
-def _with_folder(entry: dict, folder: str, mode: str) -> dict:
-    only_adds = mode in ("replace", "append") or (mode == "upsert" and not entry["folders"])
-    if only_adds and not entry["patches"]:
-        return {**entry, "folders": [*entry["folders"], folder]}
-    return {**entry, "patches": [*entry["patches"], [folder, mode == "delete"]]}
+def _folders_near(entry: dict, rows: DataFrame) -> list[str]:
+    """The folders that can hold the keys of ``rows``."""
+    if not (entry["bucket_by"] and entry["parts"]):
+        return entry["parts"]
+    names = {f"{_BUCKET}={bucket}" for (bucket,) in rows.select(_bucket(entry)).distinct().collect()}
+    return [folder for folder in entry["parts"] if folder.rpartition("/")[2] in names]

@@ -1,6 +1,7 @@
 """Streams from arriving rows to stored tables. Give each a checkpoint location and a trigger, and start it."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,10 @@ from tablesmith.sources.scratch import materialize, scratch_scope
 from tablesmith.sources.store import Table, TableStore
 
 ADMITTED_LINKS = Table(
-    "admitted_links", "module_number string, place int, aid bigint, change_id bigint", ("module_number", "place")
+    "admitted_links",
+    "module_number string, place int, aid bigint, change_id bigint",
+    key=("module_number", "place"),
+    bucket_by=("module_number",),
 )
 DAILY_REQUESTS = Table(
     "daily_requests",
@@ -30,8 +34,10 @@ DAILY_REQUESTS = Table(
 )
 COUNTED_REQUESTS = Table("counted_requests", "request_id bigint", key=("request_id",))
 _MONTH_COLUMNS = "issn string, year int, month int"
-MONTHLY_FACTS = Table("monthly_facts", f"{_MONTH_COLUMNS}, num_articles bigint, num_authors bigint", key=MONTH)
+MONTHLY_FACTS = Table("monthly_facts", f"{_MONTH_COLUMNS}, num_articles bigint, num_authors bigint", MONTH, MONTH)
 DATED_ARTICLES = Table("dated_articles", f"record_no bigint, pmid bigint, {_MONTH_COLUMNS}", key=("record_no",))
+# Under a stream few invoices change at a time, so there they are kept in buckets.
+LIVE_INVOICES = replace(INVOICES, bucket_by=INVOICES.key)
 CREDITS = Table("credits", "pmid bigint, last_name string, fore_name string")
 
 
@@ -61,7 +67,8 @@ def author_cap(changes: DataFrame, target: str, cap: int = ALL_RULES.author_cap)
     def admit(batch: DataFrame, store: TableStore) -> None:
         store.create(ADMITTED_LINKS)
         asked = keyed_changes(batch, "insert", "link").groupBy(*KEYS["link"]).agg(F.min("change_id").alias("change_id"))
-        held = with_keys(store.read(ADMITTED_LINKS), asked, ["module_number"]).withColumnRenamed("place", "held")
+        held = with_keys(store.read(ADMITTED_LINKS, near=batch), asked, ["module_number"])
+        held = held.withColumnRenamed("place", "held")
         queue = held.unionByName(without_keys(asked, held, KEYS["link"]), allowMissingColumns=True)
         placed = top_per_key(queue, ["module_number"], [F.asc_nulls_last("held"), "change_id"], cap, "place")
         store.commit(append={ADMITTED_LINKS: placed.where("held IS NULL")})
@@ -114,8 +121,8 @@ def monthly_facts(records: DataFrame, target: str) -> DataStreamWriter:
         parsed = readable_records(unseen(batch, articles, "record_no"), *articles.columns, "authors")
         parsed = materialize(parsed.where("pmid IS NOT NULL"))
         arrived, credited = parsed.drop("authors"), named_credits(parsed)
-        gains = month_gains(Growth(articles, arrived), Growth(credits, credited))
-        facts = add_gains(store.read(MONTHLY_FACTS), gains, MONTH)
+        gains = materialize(month_gains(Growth(articles, arrived), Growth(credits, credited)))
+        facts = add_gains(store.read(MONTHLY_FACTS, near=gains), gains, MONTH)
         store.commit(append={DATED_ARTICLES: arrived, CREDITS: credited}, upsert={MONTHLY_FACTS: facts})
 
     return _each_batch(records, target, update)
@@ -130,11 +137,13 @@ def volume_discount(
         return counted.withColumn("disc_price", discount.price())
 
     def update(units: DataFrame, store: TableStore) -> None:
-        store.commit(upsert={INVOICES: priced(invoices.join(materialize(units), "invoice_id"))})
+        units = materialize(units)
+        stored = store.read(INVOICES, near=units).drop("units")
+        store.commit(upsert={INVOICES: priced(stored.join(units, "invoice_id"))})
 
     store = TableStore(invoices.sparkSession, target)
     if INVOICES not in store:
-        store.commit(replace={INVOICES: priced(invoices.withColumn("units", F.expr("0L")))})
+        store.commit(replace={LIVE_INVOICES: priced(invoices.withColumn("units", F.expr("0L")))})
     return _each_batch(units_per_invoice(items), target, update).outputMode("update")
 
 

@@ -1,11 +1,14 @@
+from operator import itemgetter
 from random import Random
 
 import pytest
 
+from tablesmith.plans.bibliography.tables import AUTHORSHIPS
 from tablesmith.plans.courses import tables as courses
 from tablesmith.plans.media.discount import INVOICES
 from tablesmith.plans.prices import book
 from tablesmith.plans.prices.queries import INPUTS
+from tablesmith.plans.tags.store import TagStore
 from tablesmith.sources.inputs import read_arrivals, read_table, read_tables
 from tablesmith.sources.store import TableStore
 from tablesmith.streaming import jobs, queries, sql
@@ -71,8 +74,8 @@ class TestUnreliableDelivery:
         self.tables = tangled_tables(seed=2)
         self.data_dir = write_tables(tmp_path / "tables", **self.tables)
 
-    def in_order_with_redeliveries(self, table):
-        rows = sorted(self.tables[table], key=lambda row: row[0])
+    def in_order_with_redeliveries(self, table, order=itemgetter(0)):
+        rows = sorted(self.tables[table], key=order)
         middle = len(rows) // 2
         return table, rows[:middle], rows[middle:] + rows[:middle:3]
 
@@ -127,3 +130,12 @@ class TestUnreliableDelivery:
         store = self.run(jobs.volume_discount, *self.in_any_order("invoice_items"), invoices)
         priced = store.read(INVOICES).select("invoice_id", "units", "disc_price")
         assert_matches_sql(priced, self.data_dir, sql.STREAM_VOLUME_DISCOUNT)
+
+    def test_publications(self):
+        store = self.run(jobs.publications, *self.in_order_with_redeliveries("publication_xml"))
+        expected = publications.authorships(publications.records_in(self.data_dir))
+        assert_rows(store.read(AUTHORSHIPS), [row[:3] for row in expected])
+
+    def test_tag_store(self):
+        root = self.run(jobs.tag_store, *self.in_order_with_redeliveries("tagged_files", itemgetter(3, 0))).root
+        assert_matches_sql(TagStore(self.spark, root).listing().drop("path"), self.data_dir, sql.STREAM_TAG_STORE)
