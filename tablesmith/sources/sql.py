@@ -1,5 +1,6 @@
 """Analysts' own SQL over stored, derived and inline data."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,5 +12,9 @@ def run_sql(
     """Answer SQL that names its inputs as ``{name}`` and its parameters as ``:name``.
 
     Parameters are bound as typed values, never spliced into the text, and no view is left in the session.
+    All other braces are ordinary SQL text.
     """
+    if inputs:
+        names = "|".join(map(re.escape, inputs))
+        text = re.sub(rf"(\{{(?:{names})\}})|[{{}}]", lambda found: found[1] or 2 * found[0], text)
     return spark.sql(text, args=dict(parameters or {}), **inputs)

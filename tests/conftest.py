@@ -48,6 +48,8 @@ def table_set(name: str, tmp_path_factory) -> str:
         return write_tables(tmp_path_factory.mktemp(name), **samples.tangled_tables(seed))
     if name == "empty":
         return write_tables(tmp_path_factory.mktemp(name))
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"TEST_DATA_DIR, which holds the tables {name}, is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

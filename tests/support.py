@@ -82,10 +82,10 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> N
 
 
 def run_duckdb(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return database.sql(sql).to_arrow_table()
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

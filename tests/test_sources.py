@@ -12,18 +12,18 @@ from pyspark.errors import PySparkException
 from tablesmith.plans.bibliography.records import parse_records
 from tablesmith.session import run_together
 from tablesmith.sources import scratch
-from tablesmith.sources import store as stores
-from tablesmith.sources.database import read_database, write_database
 from tablesmith.sources.folders import read_folders
 from tablesmith.sources.inputs import inline_rows
+from tablesmith.sources.jdbc import read_jdbc, write_jdbc
 from tablesmith.sources.sql import run_sql
-from tablesmith.sources.store import Table, TableStore
+from tablesmith.sources.store import BUCKETS_SETTING, Table, TableStore
 from tablesmith.sources.xml_documents import read_xml_records
 from tests.models.publications import root_of
 from tests.samples import article_xml, publication_rows
 from tests.support import assert_rows, settings
 
 ITEMS = Table("items", "id bigint, name string", key=("id",))
+BUCKETED = Table("bucketed", ITEMS.columns, key=("id",), bucket_by=("id",))
 NOTES = Table("notes", "id bigint, name string")
 
 
@@ -31,7 +31,7 @@ def items(spark, **names):
     return inline_rows(spark, [(key, name) for name, key in names.items()], ITEMS.schema)
 
 
-def test_creating_a_table_keeps_an_existing_one_and_resetting_does_not(spark, store):
+def test_creating_a_table_keeps_an_existing_one_and_clearing_does_not(spark, store):
     store.create(ITEMS)
     assert_rows(store.read(ITEMS), [])
     store.commit(append={ITEMS: items(spark, a=1)})
@@ -39,25 +39,43 @@ def test_creating_a_table_keeps_an_existing_one_and_resetting_does_not(spark, st
     assert_rows(TableStore(spark, store.root).read(ITEMS), [(1, "a")])
     with pytest.raises(LookupError, match="notes"):
         store.read(NOTES)
-    store.reset(ITEMS, NOTES)
+    store.commit(clear=[ITEMS, NOTES])
     assert_rows(store.read(ITEMS).union(store.read(NOTES)), [])
 
 
-def test_changes_apply_in_order_and_survive_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_PATCHES", 4)
-    store.commit(replace={ITEMS: items(spark, a=1, b=2, c=None)})
-    first = store.read(ITEMS)
-    store.commit(upsert={ITEMS: items(spark, d=None, e=5)}, delete={ITEMS: items(spark, b=2, e=5)})
-    store.commit(append={ITEMS: items(spark, f=2)})
-    assert_rows(store.read(ITEMS), [(1, "a"), (2, "f"), (None, "d")])
-    assert store.unused_folders() == []
-    store.commit(upsert={ITEMS: items(spark, g=1)}, label="last")
+@pytest.mark.parametrize("table", [ITEMS, BUCKETED])
+def test_changes_apply_in_order_and_an_append_never_replaces(spark, store, table):
+    store.commit(replace={table: items(spark, a=1, b=2, c=None)})
+    first = store.read(table)
+    store.commit(upsert={table: items(spark, d=None, e=5)}, delete={table: items(spark, b=2, e=5)})
+    store.commit(append={table: items(spark, f=2, g=1)}, label="last")
+    assert_rows(store.read(table), [(1, "a"), (1, "g"), (2, "f"), (None, "d")])
+    store.compact(store.tables[table.name])
     reopened = TableStore(spark, store.root)
-    assert_rows(reopened.read(ITEMS), [(1, "g"), (2, "f"), (None, "d")])
-    assert len(reopened.unused_folders()) == 5 and reopened.label == "last"
+    assert_rows(reopened.read(table), [(1, "a"), (1, "g"), (2, "f"), (None, "d")])
+    assert len(reopened.unused_folders()) == 3 and reopened.label == "last"
     assert_rows(first, [(1, "a"), (2, "b"), (None, "c")])
 
 
+def test_a_small_batch_neither_reads_nor_writes_other_buckets(spark, store):
+    spark.conf.set(BUCKETS_SETTING, "10")
+    store.commit(replace={BUCKETED: spark.range(200).selectExpr("id", "'old' AS name")})
+    spark.conf.unset(BUCKETS_SETTING)
+    batch, before = items(spark, new=7), set(store.read(BUCKETED).inputFiles())
+    [touched] = store.read(BUCKETED, near=batch).inputFiles()
+    others = {path: path.read_bytes() for path in (Path(urlparse(uri).path) for uri in before - {touched})}
+    for path in others:
+        path.write_bytes(b"deliberately corrupted, made up for the test")
+    store.commit(upsert={BUCKETED: batch})
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    after = set(store.read(BUCKETED).inputFiles())
+    assert len(others) == 9 and before - after == {touched} and len(after - before) == 1
+    assert store.unused_folders() == [str(Path(urlparse(touched).path).parent)]
+    assert_rows(store.read(BUCKETED), [(n, "new" if n == 7 else "old") for n in range(200)])
+
+
 def test_a_failed_write_changes_no_table(spark, store):
     store.create(ITEMS, NOTES)
     failing = spark.range(1).selectExpr("id", "string(raise_error('stopped')) AS name")
@@ -95,6 +113,20 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert all(path.exists() for path in outside) and not any(path.exists() for path in inside)
 
 
+def test_a_job_can_keep_its_result_alone(spark):
+    steps = []
+
+    @scratch.keeps_only_result
+    def doubled(rows):
+        steps.append(scratch.materialize(rows.repartition("id")))
+        return steps[0].selectExpr("2 * id")
+
+    before = spark.conf.getAll
+    assert_rows(doubled(spark.range(3)), [(0,), (2,), (4,)])
+    assert not any(Path(urlparse(uri).path).exists() for uri in steps[0].inputFiles())
+    assert {value for name, value in spark.conf.getAll.items() if before.get(name) != value} <= {"false"}
+
+
 @pytest.mark.parametrize("split_bytes", [1_500, 2**27])
 def test_documents_round_trip_wherever_they_are_split(spark, tmp_path, split_bytes):
     records = [row[3] for row in publication_rows(Random(4), 160) if root_of(row[3])]
@@ -117,6 +149,21 @@ def test_damaged_records_of_a_document_come_back_unreadable(spark, tmp_path):
     assert_rows(parsed, [(True, 1, 1), (False, 2, None), (True, 3, 3), (False, 4, None)])
 
 
+@pytest.mark.parametrize("split_bytes", [2_000, 2**27])
+def test_a_cut_off_record_costs_no_other_record(spark, tmp_path, split_bytes):
+    # Made-up records, deliberately cut off within a tag, a text, a CDATA section and a comment.
+    records = [article_xml(n, title="<![CDATA[a & b]]><!-- note -->") for n in range(100)]
+    cuts = {1: "<Journal>", 2: "PMI", 30: "CDATA[a", 50: "<!-- no", 70: "</Journal><Article", 99: "Alp"}
+    for n, last in cuts.items():
+        records[n] = records[n][: records[n].index(last) + len(last)]
+    withdrawn = f"<!-- {''.join(article_xml(n) for n in range(200, 215))} -->"
+    body = "\n".join([*records[:9], withdrawn, *records[9:]])
+    (tmp_path / "a.xml").write_text(f"<Publications>{body}</Publications>")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        read = read_xml_records(spark, str(tmp_path), "Article")
+    assert_rows(read.select("position", "record_xml"), enumerate(records, 1))
+
+
 def test_folders_round_trip_whatever_the_names(spark, tmp_path):
     root, time = tmp_path / "up loads%", datetime(2024, 3, 10, 2, 30)
     names = [" lead", "_under", "a:b[1]{2}*?.gz", "50%25 #x", "Zoë", "Zoe\u0308", "line\nbreak", "x._COPYING_"]
@@ -130,16 +177,18 @@ def test_folders_round_trip_whatever_the_names(spark, tmp_path):
     assert_rows(read_folders(spark, str(root)), expected)
 
 
-def test_a_table_round_trips_through_a_database(spark, tmp_path):
+def test_a_table_round_trips_over_jdbc_and_a_repeated_export_adds_no_rows(spark, tmp_path):
     # Derby ships with Spark and runs here as a library inside the test's own process.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:round_trip;create=true"
     rows = [(n * n or None, f"Zoë {n}", Decimal(n) / 4) for n in range(50)]
-    write_database(inline_rows(spark, rows, "ID bigint, NAME string, PRICE decimal(10,2)"), url, "prices", tasks=2)
-    read = read_database(spark, url, "SELECT * FROM prices", split_by="ID", tasks=4)
+    for some, append in ((rows[:40], False), (rows[:40], False), (rows[40:], True)):
+        prices = inline_rows(spark, some, "ID bigint, NAME string, PRICE decimal(10,2)")
+        write_jdbc(prices, url, "prices", tasks=2, append=append)
+    read = read_jdbc(spark, url, "SELECT * FROM prices", split_by="ID", tasks=4)
     assert read.rdd.getNumPartitions() == 4
     assert_rows(read, rows)
-    assert_rows(read_database(spark, url, "SELECT * FROM prices WHERE ID < 0", split_by="ID", tasks=4), [])
+    assert_rows(read_jdbc(spark, url, "SELECT * FROM prices WHERE ID < 0", split_by="ID", tasks=4), [])
 
 
 def test_parameters_are_data_not_sql(spark):
@@ -148,3 +197,9 @@ def test_parameters_are_data_not_sql(spark):
     # A made-up attempt at SQL injection.
     assert_rows(run_sql(spark, question, inputs, {"name": "a' OR '1' = '1"}), [])
     assert spark.catalog.listTables() == []
+
+
+def test_braces_that_name_no_input_are_sql_text(spark):
+    question = "SELECT id, '{other} {{' FROM {rows} WHERE name RLIKE '^a{2}$'"
+    assert_rows(run_sql(spark, question, {"rows": items(spark, a=1, aa=2)}), [(2, "{other} {{")])
+    assert_rows(run_sql(spark, "SELECT '{rows}'", {}), [("{rows}",)])
