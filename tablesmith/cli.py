@@ -23,9 +23,9 @@ from tablesmith.plans.prices.book import apply_requests
 from tablesmith.plans.tags.store import TagStore
 from tablesmith.plans.warehouse import load as warehouse
 from tablesmith.session import build_session
-from tablesmith.sources.database import read_database, write_database
 from tablesmith.sources.folders import read_folders
 from tablesmith.sources.inputs import inline_rows, read_arrivals, read_table, read_tables
+from tablesmith.sources.jdbc import read_jdbc, write_jdbc
 from tablesmith.sources.scratch import materialize
 from tablesmith.sources.sql import run_sql
 from tablesmith.sources.store import Table, TableStore
@@ -106,6 +106,7 @@ def _repeated(text: str, *values: str) -> dict:
 
 _XML = _flag("SOURCE is a folder of XML documents")
 _OUT = {"help": "write the result as Parquet to this new folder instead of showing it"}
+_YEARS = {"type": int, "nargs": 2, "required": True, "metavar": ("FIRST", "LAST")}
 _TASKS = {"type": int, "default": 8, "help": "connections to use at once"}
 
 
@@ -147,6 +148,19 @@ def publications(spark: SparkSession, args: Arguments) -> None:
         _preview(store)
 
 
+@_command("target", deliveries={"nargs": "+", "required": True, "metavar": "FOLDER"})
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Add the XML documents of delivery folders to a stored bibliography, but for those that it has already."""
+    bibliography.append_documents(read_xml_records(spark, args.deliveries, RECORD_TAG), TableStore(spark, args.target))
+
+
+@_command("bibliography", rows={"type": int, "default": PREVIEW_ROWS, "help": "rows of each table"})
+def preview(spark: SparkSession, args: Arguments) -> None:
+    """Show the first rows and the size of the four tables of a stored bibliography."""
+    shown = bibliography.preview_tables(TableStore(spark, args.bibliography), args.rows)
+    shown.orderBy("table_name", "position").show(4 * args.rows, truncate=False)
+
+
 @_command("bibliography", "target", job=WAREHOUSE_JOBS)
 def journal_facts(spark: SparkSession, args: Arguments) -> None:
     """Build or refresh the star schema from a stored bibliography."""
@@ -157,12 +171,32 @@ def journal_facts(spark: SparkSession, args: Arguments) -> None:
     "source",
     "target",
     xml=_XML,
-    years={"type": int, "nargs": 2, "required": True, "metavar": ("FIRST", "LAST")},
+    years=_YEARS,
     run={"help": "a name under which a stopped run resumes"},
 )
 def journal_reports(spark: SparkSession, args: Arguments) -> None:
     """Take citation records through the bibliography and the star schema to the journal reports."""
-    warehouse.publish_journal_reports(_records(spark, args), args.target, *args.years, run=args.run)
+    warehouse.publish_journal_reports(spark, partial(_records, spark, args), args.target, *args.years, run=args.run)
+
+
+@_command("warehouse", "target", years=_YEARS)
+def warehouse_reports(spark: SparkSession, args: Arguments) -> None:
+    """Publish the journal reports and their chart data from a stored star schema alone."""
+    warehouse.report_on_warehouse(TableStore(spark, args.warehouse), TableStore(spark, args.target), *args.years)
+
+
+@_command(
+    "bibliography",
+    "warehouse",
+    pmids={"type": int, "nargs": "+", "default": []},
+    listed_in={"help": "a Parquet table with more of them in its column pmid"},
+)
+def retract(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw articles from a stored bibliography and correct its star schema."""
+    pmids = inline_rows(spark, zip(args.pmids), "pmid bigint")
+    if args.listed_in:
+        pmids = pmids.union(spark.read.parquet(args.listed_in).select("pmid"))
+    warehouse.retract(pmids, TableStore(spark, args.bibliography), TableStore(spark, args.warehouse))
 
 
 @_command(
@@ -231,10 +265,17 @@ def load_tags(spark: SparkSession, args: Arguments) -> None:
     TagStore(spark, args.root).load(files, with_manifest=args.manifest)
 
 
+@_command("root", tags={"nargs": "+", "required": True, "metavar": "TAG"}, out=_OUT)
+def fetch_tags(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the objects that a tag store holds under some tags."""
+    _deliver(TagStore(spark, args.root).fetch(*args.tags), args.out)
+
+
 @_command("root")
 def clear_tags(spark: SparkSession, args: Arguments) -> None:
-    """Empty a tag store, and list the retired folders that may now be deleted."""
-    print(*TagStore(spark, args.root).clear(), sep="\n")
+    """Empty a tag store. The files of earlier runs are not removed, but listed for their owner to delete."""
+    retired = TagStore(spark, args.root).clear()
+    print("The store is empty now, but no file was removed. These folders may be deleted:", *retired, sep="\n")
 
 
 @_command(
@@ -298,20 +339,20 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     store.compact(store.tables[args.table])
 
 
-@_command("target", "table", "destination", tasks=_TASKS)
+@_command("target", "table", "destination", tasks=_TASKS, append=_flag("add to the table at a jdbc: URL instead"))
 def export_table(spark: SparkSession, args: Arguments) -> None:
-    """Copy a stored table to a new Parquet folder, or to the database at a jdbc: URL."""
+    """Copy a stored table to a new Parquet folder, or replace its namesake at a jdbc: URL."""
     rows = TableStore(spark, args.target).read(Table(args.table))
     if args.destination.startswith("jdbc:"):
-        write_database(rows, args.destination, args.table, args.tasks)
+        write_jdbc(rows, args.destination, args.table, args.tasks, append=args.append)
     else:
         _deliver(rows, args.destination)
 
 
 @_command("url", "text", "split_by", "out", tasks=_TASKS)
 def import_table(spark: SparkSession, args: Arguments) -> None:
-    """Copy the result of a database query to a new Parquet folder, reading ranges of SPLIT_BY in parallel."""
-    _deliver(read_database(spark, args.url, args.text, args.split_by, args.tasks), args.out)
+    """Copy the result of a JDBC query to a new Parquet folder, reading ranges of SPLIT_BY in parallel."""
+    _deliver(read_jdbc(spark, args.url, args.text, args.split_by, args.tasks), args.out)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -5,52 +5,96 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import unseen, with_keys, without_keys
+from tablesmith.operators.joins import union_all, unseen, with_keys, without_keys
 from tablesmith.operators.ordered import last_id
-from tablesmith.operators.selection import first_per_key
+from tablesmith.operators.selection import first_per_key, top_rows
 from tablesmith.plans.bibliography import tables
 from tablesmith.plans.bibliography.records import parse_records, readable_records
 from tablesmith.plans.bibliography.tables import ARTICLES, AUTHORS, AUTHORSHIPS, FAULTS, JOURNALS, UNREADABLE
-from tablesmith.sources.scratch import materialize
+from tablesmith.sources.inputs import SCHEMAS
+from tablesmith.sources.scratch import frees_scratch, materialize
 from tablesmith.sources.store import Table, TableStore, Writes
 
-DOCUMENTS = Table("loaded_documents", "source_file string")
-VALID = Table("valid_records", UNREADABLE.columns, key=("record_no",))
-FAULTY = Table("faulty_records", f"{UNREADABLE.columns}, faults array<string>", key=("record_no",))
-CURRENT_ARTICLES = Table("current_articles", f"{ARTICLES.columns}, received_at timestamp_ntz", key=("pmid",))
-UNMERGED = Table("unmerged_records", f"{UNREADABLE.columns}, reason string", key=("source_file", "record_no"))
+DOCUMENTS = Table("loaded_documents", "path string, source_file string, digest string, run int")
+ORIGINS = Table("record_origins", "record_no bigint, path string, position bigint, run int", key=("record_no",))
+RETRACTED = Table("retracted_articles", ARTICLES.columns, key=("record_no",))
+VALID = Table("valid_records", SCHEMAS["publication_xml"], key=("record_no",))
+FAULTY = Table("faulty_records", f"{tables.SET_ASIDE}, faults array<string>", key=("record_no",))
+CURRENT_ARTICLES = Table(
+    "current_articles", f"{ARTICLES.columns}, received_at timestamp_ntz", key=("pmid",), bucket_by=("pmid",)
+)
+UNMERGED = Table("unmerged_records", f"{tables.SET_ASIDE}, reason string", key=("source_file", "record_no"))
 
 _DELIVERY = ("source_file", "received_at", "record_xml")
+_PLACE = {"path": "string", "position": "bigint"}
+_HISTORY = (DOCUMENTS, ORIGINS, RETRACTED)
 
+Stored = Callable[[Table], DataFrame]
 
+
+@frees_scratch
 def load_publications(records: DataFrame, store: TableStore, label: str | None = None) -> None:
     """Replace the four tables by those of ``records``; report layout faults and set unreadable records aside."""
-    store.commit(replace=_new_rows(records, lambda table: table.empty(store.spark)), label=label)
+
+    def nothing(table: Table) -> DataFrame:
+        return table.empty(store.spark)
+
+    origins = _origins(records, _documents(records), nothing) if "path" in records.columns else {}
+    store.commit(clear=_HISTORY, replace={**_new_rows(records, nothing), **origins}, label=label)
 
 
+@frees_scratch
 def append_publications(records: DataFrame, store: TableStore) -> None:
     """Add the records whose ``record_no`` is not loaded yet. Stored rows and ids never change."""
     store.commit(append=_new_rows(unseen(records, _loaded(store), "record_no"), store.read))
 
 
+@frees_scratch
 def append_documents(records: DataFrame, store: TableStore) -> None:
-    """Add records read from documents, whose numbers start at 1 in every reading.
+    """Add records read from documents, whose numbers start at 1 in every reading, and number them on.
 
-    Documents with a name that is loaded already are skipped, and the other records are numbered on.
+    A document is skipped if one with the same name and the same records is loaded already, from whatever folder.
     """
     last = last_id(_loaded(store), "record_no")
-    fresh = without_keys(records, store.read(DOCUMENTS), ["source_file"])
-    store.commit(append=_new_rows(fresh.withColumn("record_no", F.col("record_no") + last), store.read))
+    documents = materialize(without_keys(_documents(records), store.read(DOCUMENTS), ["source_file", "digest"]))
+    fresh = with_keys(records, documents, ["path"]).withColumn("record_no", F.col("record_no") + last)
+    store.commit(append={**_new_rows(fresh, store.read), **_origins(fresh, documents, store.read)})
+
+
+@frees_scratch
+def retract_articles(pmids: DataFrame, store: TableStore) -> None:
+    """Move the articles with a listed ``pmid`` to the retracted ones and delete their authorships.
+
+    Authors and journals stay, and no id changes. If no stored article is listed, nothing is written.
+    """
+    listed, articles = pmids.select("pmid").dropna(), store.read(ARTICLES)
+    retracted = materialize(with_keys(articles, listed, ["pmid"]))
+    if not retracted.isEmpty():
+        remaining = {table: without_keys(store.read(table), retracted, ["pmid"]) for table in (ARTICLES, AUTHORSHIPS)}
+        store.commit(replace=remaining, append={RETRACTED: retracted}, label=store.label)
 
 
 def _loaded(store: TableStore) -> DataFrame:
-    store.create(JOURNALS, AUTHORS, ARTICLES, AUTHORSHIPS, UNREADABLE, FAULTS, DOCUMENTS)
-    return store.read(ARTICLES).select("record_no").union(store.read(UNREADABLE).select("record_no"))
+    store.create(JOURNALS, AUTHORS, ARTICLES, AUTHORSHIPS, UNREADABLE, FAULTS, *_HISTORY)
+    return union_all(store.read(table).select("record_no") for table in (ARTICLES, UNREADABLE, RETRACTED))
+
+
+def _documents(records: DataFrame) -> DataFrame:
+    """Each document with a 128-bit digest of its records and their order, combined without sorting them."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "position", "record_xml"))) for half in (0, 1))
+    return records.groupBy("path", "source_file").agg(F.concat_ws("-", *halves).alias("digest"))
 
 
-def _new_rows(records: DataFrame, stored: Callable[[Table], DataFrame]) -> Writes:
-    columns = (*tables.ARTICLE_COLUMNS, "journal_title", "iso_abbr", "authors", "faults", *_DELIVERY)
+def _origins(records: DataFrame, documents: DataFrame, stored: Stored) -> Writes:
+    run = F.lit(last_id(stored(DOCUMENTS), "run") + 1)
+    return {DOCUMENTS: documents.withColumn("run", run), ORIGINS: records.withColumn("run", run)}
+
+
+def _new_rows(records: DataFrame, stored: Stored) -> Writes:
+    place = [name for name in _PLACE if name in records.columns]
+    columns = (*tables.ARTICLE_COLUMNS, "journal_title", "iso_abbr", "authors", "faults", *_DELIVERY, *place)
     parsed = _stage(parse_records(records, *columns), keep_xml="NOT readable")
+    nowhere = {name: F.lit(None).cast(kind) for name, kind in _PLACE.items() if name not in place}
     readable = parsed.where("readable")
     authors = tables.new_authors(readable, stored(AUTHORS))
     return {
@@ -58,9 +102,8 @@ def _new_rows(records: DataFrame, stored: Callable[[Table], DataFrame]) -> Write
         AUTHORS: authors,
         ARTICLES: readable,
         AUTHORSHIPS: tables.new_authorships(readable, stored(AUTHORS).union(authors), stored(AUTHORSHIPS)),
-        UNREADABLE: parsed.where("NOT readable"),
+        UNREADABLE: parsed.where("NOT readable").withColumns(nowhere),
         FAULTS: readable.selectExpr("record_no", "explode(faults) AS fault"),
-        DOCUMENTS: parsed.select("source_file").distinct(),
     }
 
 
@@ -85,7 +128,7 @@ def merge_articles(records: DataFrame, store: TableStore) -> DataFrame:
     parsed = _stage(parse_records(records, *tables.ARTICLE_COLUMNS, *_DELIVERY), keep_xml="pmid IS NULL")
     newest_first = [F.desc("received_at"), F.desc("record_no")]
     delivered = first_per_key(parsed.where("pmid IS NOT NULL"), ["pmid"], newest_first)
-    stored = with_keys(store.read(CURRENT_ARTICLES), parsed, ["pmid"])
+    stored = with_keys(store.read(CURRENT_ARTICLES, near=parsed), parsed, ["pmid"])
     stored = stored.selectExpr("pmid", "struct(received_at, record_no) AS stored")
     compared = materialize(delivered.join(stored, "pmid", "left"))
     refused = parsed.where("pmid IS NULL").selectExpr("*", "IF(readable, 'no_pmid', 'unreadable') AS reason")
@@ -116,3 +159,26 @@ def citations(store: TableStore) -> DataFrame:
             *("aid", *tables.NAME),
         )
     )
+
+
+def ingested_records(store: TableStore) -> DataFrame:
+    """What became of each record read from a document. A quarantined one has the SHA-256 ``digest`` of its bytes."""
+    loaded = store.read(ARTICLES).selectExpr("record_no", "'loaded' AS status", "pmid", "article_title")
+    retracted = store.read(RETRACTED).selectExpr("record_no", "'retracted' AS status", "pmid", "article_title")
+    set_aside = store.read(UNREADABLE).selectExpr("record_no", "'quarantined' status", "sha2(record_xml, 256) digest")
+    return store.read(ORIGINS).join(union_all([loaded, retracted, set_aside]), "record_no").drop("record_no")
+
+
+def preview_tables(store: TableStore, rows: int = 100) -> DataFrame:
+    """The first ``rows`` rows of the four tables in key order, as ``cells`` of text beside the table's full size."""
+
+    def preview(table: Table) -> DataFrame:
+        stored = store.read(table)
+        return top_rows(stored, table.key, rows, "position").select(
+            F.lit(table.name).alias("table_name"),
+            "position",
+            stored.agg(F.count("*")).scalar().alias("total_rows"),
+            F.array(*(F.col(name).cast("string") for name in stored.columns)).alias("cells"),
+        )
+
+    return union_all(map(preview, (JOURNALS, AUTHORS, ARTICLES, AUTHORSHIPS)))

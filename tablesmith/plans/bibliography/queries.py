@@ -22,6 +22,13 @@ def load_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.citations(store)
 
 
+def preview_stored_tables(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
+    """Load all records, and show the first rows of each stored table beside its row count."""
+    store = TableStore.temporary(spark, "bibliography")
+    load.load_publications(read_records(spark, data_dir), store)
+    return load.preview_tables(store, rows)
+
+
 def validate_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kind of fault by which each record breaks the layout."""
     store = TableStore.temporary(spark, "validation")

@@ -8,7 +8,6 @@ from tablesmith.operators.joins import lookup
 from tablesmith.operators.ordered import carry_forward, new_members
 from tablesmith.operators.selection import first_per_key
 from tablesmith.plans.bibliography.records import FIELDS, NO_NAME, UNKNOWN_ISSN, UNKNOWN_TITLE, readable_records
-from tablesmith.sources.inputs import SCHEMAS
 from tablesmith.sources.store import Table
 
 JOURNALS = Table("journals", "issn string, title string, iso_abbr string", key=("issn",))
@@ -22,7 +21,9 @@ ARTICLES = Table(
     key=("record_no",),
 )
 AUTHORSHIPS = Table("authorships", "asid bigint, aid bigint, pmid bigint", key=("asid",))
-UNREADABLE = Table("unreadable_records", SCHEMAS["publication_xml"], key=("record_no",))
+# Records that are set aside keep their bytes, which need not be valid text.
+SET_ASIDE = "record_no bigint, source_file string, received_at timestamp_ntz, record_xml binary"
+UNREADABLE = Table("unreadable_records", f"{SET_ASIDE}, path string, position bigint", key=("record_no",))
 FAULTS = Table("layout_faults", "record_no bigint, fault string", key=("record_no", "fault"))
 
 # The parsed columns that each derivation reads.

@@ -1,5 +1,6 @@
 """The tag store's jobs and reports, run on a folder of input tables. What they store goes to scratch."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from tablesmith.plans.tags.store import TagStore
 from tablesmith.sources.inputs import read_table
 from tablesmith.sources.scratch import materialize, scratch_path
 
+# Tags that a careless store would read as numbers, patterns, paths or hidden names, and one that no file has.
+AWKWARD_TAGS = ("#007", "k++", "a=b", "50%", "[old]", "null", "_inbox", "no-such-tag")
+
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tagged_files")
@@ -23,6 +27,15 @@ def store_files_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.listing()
 
 
+def fetch_tag_objects(spark: SparkSession, data_dir: str, tags: Sequence[str] = AWKWARD_TAGS) -> DataFrame:
+    """Fill a store, then fetch from it the objects under ``tags`` and under its fullest tag."""
+    root = scratch_path(spark, "tags")
+    TagStore(spark, root).load(_files(spark, data_dir))
+    store = TagStore(spark, root)
+    fullest = store.read().groupBy("tag").count().orderBy(F.desc("count"), "tag").take(1)
+    return store.fetch(*tags, *(row.tag for row in fullest))
+
+
 def reset_tag_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up, load, set up again, clear and reload a store, and measure it after each stage."""
     store = TagStore(spark, scratch_path(spark, "tags"))

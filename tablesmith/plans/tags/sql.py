@@ -46,6 +46,14 @@ SELECT tag, name, tag || '/' || name AS path, file_id, octet_length(content) AS
 FROM objects
 """
 
+FETCH_TAG_OBJECTS = f"""
+WITH {FILES}
+SELECT tag, name, tag || '/' || name AS path, octet_length(content) AS size, content
+FROM objects
+WHERE tag IN ('007', 'k++', 'a=b', '50%', '[old]', 'null', '_inbox', 'no-such-tag')
+    OR tag = (SELECT tag FROM objects GROUP BY tag ORDER BY count(*) DESC, tag LIMIT 1)
+"""
+
 RESET_TAG_STORE = f"""
 WITH {FILES}
 SELECT unnest(['loaded', 'created_again', 'reloaded']) AS stage, count(DISTINCT tag) AS tags, count(*) AS objects,

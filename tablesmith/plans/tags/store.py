@@ -79,10 +79,11 @@ class TagStore:
         Only what the store lacks is added, so loading again completes a load that was stopped.
         """
         self.set_up()
-        described = index.describe(files)
+        described = materialize(index.describe(files.withColumn("size", F.octet_length("content")).drop("content")))
+        contents = files.select("file_id", "content")
         jobs = [
-            partial(self._add_objects, files, order),
-            partial(self._add_missing, QUARANTINE, described.where("reason IS NOT NULL")),
+            partial(self._add_objects, index.offers(described), contents, order),
+            partial(self._add_missing, QUARANTINE, described.where("reason IS NOT NULL").join(contents, "file_id")),
         ]
         if with_manifest:
             jobs.append(partial(self._add_missing, MANIFEST, index.manifest(described, *_UPLOAD)))
@@ -95,10 +96,16 @@ class TagStore:
             return table.empty(self.spark)
         return self.spark.read.schema(table.schema).parquet(f"{generation}/{table.name}")
 
-    def tagged(self, tag: str) -> DataFrame:
-        """The objects under one tag, given with or without ``#``. Only that tag's folder is scanned."""
-        wanted = F.lit(tag.replace("#", ""))
-        return self.read().where((F.col("tag_folder") == tag_folder(wanted)) & (F.col("tag") == wanted))
+    def fetch(self, *tags: str) -> DataFrame:
+        """The objects under some tags with path, size and content. Only the folders of those tags are read.
+
+        Every ``#`` in a tag is dropped, and the rest compares exactly. An unknown tag gives no rows.
+        """
+        wanted = sorted({tag.replace("#", "") for tag in tags})
+        in_folders = F.col("tag_folder").isin([tag_folder(F.lit(tag)) for tag in wanted])
+        objects = self.read().where(in_folders & F.col("tag").isin(wanted))
+        size = F.expr("bigint(octet_length(content)) AS size")
+        return objects.select(*OBJECT, object_path(*OBJECT).alias("path"), size, "content")
 
     def listing(self) -> DataFrame:
         """Each object with its path, the file it came from, and the size and SHA-256 digest of its content."""
@@ -119,12 +126,12 @@ class TagStore:
             F.lit(self.root.exists()).alias("root_exists"),
         )
 
-    def _add_objects(self, files: DataFrame, order: Sequence[str]) -> None:
+    def _add_objects(self, offers: DataFrame, contents: DataFrame, order: Sequence[str]) -> None:
         """Winners are chosen by name alone, so only contents that get stored are multiplied by their tags."""
-        winners = first_per_key(index.sized_offers(files), OBJECT, order)
+        winners = first_per_key(offers, OBJECT, order)
         fresh = materialize(without_keys(winners, self.read(), OBJECT).select(*OBJECT, "file_id", "size"))
         shares = fresh.groupBy("tag").agg(F.expr(f"1 + sum(size + octet_length(name)) div {BYTES_PER_FILE} AS parts"))
-        objects = lookup(fresh, shares, ["tag"], "inner").join(files.select("file_id", "content"), "file_id")
+        objects = lookup(fresh, shares, ["tag"], "inner").join(contents, "file_id")
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         placed = objects.repartition(tasks, "tag", F.expr("pmod(hash(name), parts)"))
         self._append(OBJECTS, placed.withColumn("tag_folder", tag_folder(F.col("tag"))), "tag_folder")

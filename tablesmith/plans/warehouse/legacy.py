@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tablesmith.functions.periods import WHOLE_YEAR
 from tablesmith.plans.bibliography.tables import inherit_from_previous
 from tablesmith.plans.warehouse import reports
-from tablesmith.plans.warehouse.star import article_star
-from tablesmith.session import run_together
+from tablesmith.plans.warehouse.star import article_facts
 
 
 def legacy_articles(parsed: DataFrame) -> DataFrame:
@@ -26,10 +25,8 @@ def year_total_differences(parsed: DataFrame, years: Sequence[int]) -> DataFrame
 
     ``legacy_articles`` is what the legacy year rows held, and ``legacy_total`` the sum over all its grains.
     """
-    current, legacy = run_together(
-        parsed.sparkSession, lambda: article_star(parsed), lambda: article_star(legacy_articles(parsed))
-    )
-    former = legacy.dated().where(F.col("year").isin(list(years))).groupBy("issn")
+    current, legacy = article_facts(parsed), article_facts(legacy_articles(parsed))
+    former = legacy.where(F.col("year").isin(list(years))).groupBy("issn")
     former = former.agg(
         F.expr(f"sum(IF(period = {WHOLE_YEAR}, num_articles, 0)) AS legacy_articles"),
         F.sum("num_articles").alias("legacy_total"),

@@ -1,19 +1,19 @@
 """Jobs that keep the stored star schema. Each is one commit, and can be run again after a stop."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.operators.constraints import missing_values, orphans
-from tablesmith.operators.joins import union_all
+from tablesmith.operators.joins import flag_keys, with_keys
 from tablesmith.operators.ordered import continue_ids, last_id, number_rows
-from tablesmith.plans.bibliography.load import load_publications
+from tablesmith.plans.bibliography.load import RETRACTED, load_publications, retract_articles
 from tablesmith.plans.bibliography.tables import ARTICLES, AUTHORSHIPS, JOURNALS
 from tablesmith.plans.warehouse import reports, star
-from tablesmith.plans.warehouse.star import FACTS, MEMBER, MONTH, TIME, Growth, Star
+from tablesmith.plans.warehouse.star import FACTS, MEASURES, MEMBER, MONTH, TIME, Growth, Star
 from tablesmith.session import run_together
-from tablesmith.sources.scratch import materialize
+from tablesmith.sources.scratch import frees_scratch, materialize
 from tablesmith.sources.store import Table, TableStore
 
 # How much of the bibliography the facts cover.
@@ -22,6 +22,7 @@ LAST_AUTHORSHIP = Table("last_counted_authorship", "asid bigint")
 
 TOP_JOURNALS = Table("top_journals", key=("rank",))
 QUARTERLY_REPORT = Table("quarterly_report", key=("position",))
+LEADER_SHARES = Table("leader_shares", key=("year", "quarter", "rank"))
 
 
 def read_star(warehouse: TableStore) -> Star:
@@ -29,13 +30,14 @@ def read_star(warehouse: TableStore) -> Star:
     return Star(warehouse.read(TIME), warehouse.read(FACTS))
 
 
+@frees_scratch
 def build_warehouse(bibliography: TableStore, warehouse: TableStore, label: str | None = None) -> None:
     """Replace the time dimension and the facts by those of the stored bibliography."""
     articles, authorships = bibliography.read(ARTICLES), bibliography.read(AUTHORSHIPS)
 
     def numbered_facts() -> DataFrame:
         facts = star.roll_up(star.month_facts(articles, _credits(authorships)))
-        return number_rows(facts, [*MEMBER, "issn"], "jfid")
+        return number_rows(facts, [], "jfid")
 
     spark = warehouse.spark
     time, facts = run_together(spark, partial(star.new_time_members, articles, TIME.empty(spark)), numbered_facts)
@@ -47,20 +49,18 @@ def build_warehouse(bibliography: TableStore, warehouse: TableStore, label: str
 
 def check_facts(built: Star, journals: DataFrame) -> None:
     """Raise unless every fact is complete and refers to a known time member and journal."""
-    broken = [
-        missing_values(built.facts, FACTS.schema.names),
-        orphans(built.facts, built.time, ["tid"]),
-        orphans(built.facts, journals, ["issn"]),
-    ]
-    example = union_all(broken).select("issn", "tid").first()
+    flagged = flag_keys(flag_keys(built.facts, built.time, ["tid"], "has_time"), journals, ["issn"], "has_journal")
+    incomplete = " OR ".join(f"{name} IS NULL" for name in FACTS.schema.names)
+    example = flagged.where(f"{incomplete} OR NOT (has_time AND has_journal)").select("issn", "tid").first()
     if example is not None:
         raise ValueError(f"a fact is incomplete or has an unknown journal or time member: {example}")
 
 
+@frees_scratch
 def refresh_warehouse(bibliography: TableStore, warehouse: TableStore) -> None:
     """Bring the warehouse up to date with articles appended to the bibliography, keeping all keys.
 
-    What the months gain is added to the stored months, quarters and years; only those facts are written.
+    What the months gain is added to the stored months, quarters and years; only their buckets are written.
     """
     warehouse.create(TIME, FACTS, COUNTED, LAST_AUTHORSHIP)
     stored, authorships = read_star(warehouse), bibliography.read(AUTHORSHIPS)
@@ -77,8 +77,8 @@ def refresh_warehouse(bibliography: TableStore, warehouse: TableStore) -> None:
             Growth(_credits(authorships.where(~is_new)), _credits(authorships.where(is_new))),
         ),
     )
-    keyed = star.roll_up(gains).join(star.small(stored.time.union(new_time)), list(MEMBER))
-    changed = materialize(star.add_gains(stored.facts, keyed, ["issn", "tid"]))
+    keyed = materialize(star.roll_up(gains).join(star.small(stored.time.union(new_time)), list(MEMBER)))
+    changed = materialize(star.add_gains(warehouse.read(FACTS, near=keyed), keyed, FACTS.key))
     inserted = continue_ids(changed.where("jfid IS NULL"), stored.facts, ["tid", "issn"], "jfid")
     warehouse.commit(
         replace={LAST_AUTHORSHIP: authorships.selectExpr("max(asid) AS asid")},
@@ -87,29 +87,68 @@ def refresh_warehouse(bibliography: TableStore, warehouse: TableStore) -> None:
     )
 
 
+@frees_scratch
+def retract(pmids: DataFrame, bibliography: TableStore, warehouse: TableStore) -> None:
+    """Withdraw the articles with a listed ``pmid`` from the bibliography, and count their journals' years again.
+
+    The warehouse follows the bibliography's list of retracted articles, so a rerun after a stop completes the job.
+    """
+    retract_articles(pmids, bibliography)
+    counted = warehouse.read(COUNTED)
+    withdrawn = materialize(bibliography.read(RETRACTED).join(counted, "record_no", "left_semi"))
+    if withdrawn.isEmpty():
+        return
+    journal_year, last_counted = ["issn", "year"], last_id(warehouse.read(LAST_AUTHORSHIP), "asid")
+    authorships = bibliography.read(AUTHORSHIPS).where(F.col("asid") <= last_counted)
+    articles = with_keys(bibliography.read(ARTICLES), withdrawn, journal_year).join(counted, "record_no", "left_semi")
+    recounted = star.roll_up(star.month_facts(materialize(articles.select("pmid", *MONTH)), _credits(authorships)))
+
+    before = with_keys(read_star(warehouse).dated(), withdrawn, journal_year)
+    before = before.withColumn("before", F.struct(*MEASURES)).drop(*MEASURES)
+    compared = materialize(before.join(recounted, ["issn", *MEMBER], "left"))
+    warehouse.commit(
+        replace={LAST_AUTHORSHIP: authorships.selectExpr("max(asid) AS asid")},
+        upsert={FACTS: compared.where(F.isnotnull("num_articles") & (F.col("before") != F.struct(*MEASURES)))},
+        delete={FACTS: compared.where("num_articles IS NULL"), COUNTED: withdrawn},
+        label=warehouse.label,
+    )
+
+
+@frees_scratch
+def report_on_warehouse(warehouse: TableStore, published: TableStore, first_year: int, last_year: int) -> None:
+    """Replace the published journal reports and chart data, reading only the stored facts and time dimension."""
+    facts = read_star(warehouse).dated()
+    published.commit(
+        replace={
+            TOP_JOURNALS: reports.top_journals(facts, first_year, last_year),
+            QUARTERLY_REPORT: reports.quarterly_report(facts).orderBy("position"),
+            LEADER_SHARES: reports.leader_shares(facts, first_year, last_year),
+        }
+    )
+
+
 def publish_journal_reports(
-    records: DataFrame, target: str, first_year: int, last_year: int, run: str | None = None
+    spark: SparkSession,
+    read_records: Callable[[], DataFrame],
+    target: str,
+    first_year: int,
+    last_year: int,
+    run: str | None = None,
 ) -> TableStore:
     """Take records through ``target``'s bibliography and warehouse to its reports; return the report store.
 
-    Started again under the same ``run`` name, the job skips the stages that it has finished.
+    Started again under the same ``run`` name, the job skips the stages that it has finished, and does not call
+    ``read_records`` once they are loaded.
     """
     bibliography, warehouse, published = (
-        TableStore(records.sparkSession, f"{target}/{stage}") for stage in ("bibliography", "warehouse", "reports")
+        TableStore(spark, f"{target}/{stage}") for stage in ("bibliography", "warehouse", "reports")
     )
     pending = run is None or bibliography.label != run
     if pending:
-        load_publications(records, bibliography, label=run)
+        load_publications(read_records(), bibliography, label=run)
     if pending or warehouse.label != run:
         build_warehouse(bibliography, warehouse, label=run)
-    stored = read_star(warehouse)
-    published.commit(
-        replace={
-            TOP_JOURNALS: reports.top_journals(stored, first_year, last_year),
-            QUARTERLY_REPORT: reports.quarterly_report(stored).orderBy("position"),
-        },
-        label=run,
-    )
+    report_on_warehouse(warehouse, published, first_year, last_year)
     return published
 
 

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators.joins import union_all
+from tablesmith.operators.selection import max_with_ties
 from tablesmith.plans.bibliography import tables
 from tablesmith.plans.bibliography.load import append_publications, load_publications
 from tablesmith.plans.bibliography.queries import LATER_DELIVERY
-from tablesmith.plans.bibliography.records import deliveries, read_parsed, read_records
+from tablesmith.plans.bibliography.records import deliveries, read_parsed, read_records, readable_records
 from tablesmith.plans.warehouse import legacy, load, reports, sketches, star
 from tablesmith.plans.warehouse.star import MEASURES, MEMBER, MONTH, TIME
 from tablesmith.sources.scratch import materialize, scratch_path
@@ -20,8 +22,8 @@ FIRST_YEAR, LAST_YEAR = 1975, 1978
 LISTED_YEARS = (1976, 1978)
 
 
-def _article_star(spark: SparkSession, data_dir: str) -> star.Star:
-    return star.article_star(read_parsed(spark, data_dir, "pmid", *MONTH))
+def _article_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.article_facts(read_parsed(spark, data_dir, "pmid", *MONTH))
 
 
 def _articles_and_credits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -59,18 +61,43 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, cut: date = LATER_DELI
     return after.select("issn", *MEMBER, *MEASURES, change.alias("change"), "jfid", "tid")
 
 
+def retract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, withdraw the pmids of the latest delivery, and show what became of each fact."""
+    records = read_records(spark, data_dir)
+    bibliography, warehouse = _stores(records)
+    before = load.read_star(warehouse).dated().select("jfid", "issn", *MEMBER, F.struct(*MEASURES).alias("before"))
+    load.retract(readable_records(max_with_ties(records, "received_at"), "pmid"), bibliography, warehouse)
+    change = (
+        F.when(F.isnull("num_articles"), "deleted")
+        .when(F.col("before") == F.struct(*MEASURES), "unchanged")
+        .otherwise("updated")
+    )
+    after = before.join(load.read_star(warehouse).facts.select("jfid", *MEASURES), "jfid", "left")
+    return after.select("issn", *MEMBER, *(F.zeroifnull(name).alias(name) for name in MEASURES), change.alias("change"))
+
+
+def report_stored_warehouse(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """Build the warehouse, publish the reports from it alone, and read back the chart of the leading journals."""
+    _, warehouse = _stores(read_records(spark, data_dir))
+    published = TableStore.temporary(spark, "reports")
+    load.report_on_warehouse(warehouse, published, first_year, last_year)
+    return published.read(load.LEADER_SHARES)
+
+
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and check its stored facts against a fresh reading of the source."""
     _, warehouse = _stores(read_records(spark, data_dir))
-    return reports.reconciliation(load.read_star(warehouse), read_parsed(spark, data_dir, "pmid", *MONTH))
+    return reports.reconciliation(load.read_star(warehouse).dated(), read_parsed(spark, data_dir, "pmid", *MONTH))
 
 
 def xml_to_journal_reports(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Run the whole chain from XML to the two journal reports, and read both back as one result."""
-    target = scratch_path(spark, "journals")
-    published = load.publish_journal_reports(read_records(spark, data_dir), target, first_year, last_year)
+    records, target = partial(read_records, spark, data_dir), scratch_path(spark, "journals")
+    published = load.publish_journal_reports(spark, records, target, first_year, last_year)
     written = {"top": load.TOP_JOURNALS, "quarterly": load.QUARTERLY_REPORT}
     both = union_all(published.read(table).withColumn("report", F.lit(name)) for name, table in written.items())
     return both.select("report", "issn", "year", "quarter", "rank", "num_articles")
@@ -102,33 +129,33 @@ def top_journals(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """The five journals with the most articles in a range of years."""
-    return reports.top_journals(_article_star(spark, data_dir), first_year, last_year)
+    return reports.top_journals(_article_facts(spark, data_dir), first_year, last_year)
 
 
 def quarterly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per journal, year and quarter."""
-    return reports.quarterly_report(_article_star(spark, data_dir))
+    return reports.quarterly_report(_article_facts(spark, data_dir))
 
 
 def articles_in_years(spark: SparkSession, data_dir: str, years: Sequence[int] = LISTED_YEARS) -> DataFrame:
     """Each journal's articles in the listed years."""
-    return reports.articles_in_years(_article_star(spark, data_dir), years)
+    return reports.articles_in_years(_article_facts(spark, data_dir), years)
 
 
 def journal_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journal's years with title, quarters, growth and rank."""
     parsed = materialize(read_parsed(spark, data_dir, *tables.JOURNAL_COLUMNS, "pmid", "year", "month"))
-    return reports.journal_year_table(star.article_star(parsed), tables.journals(parsed))
+    return reports.journal_year_table(star.article_facts(parsed), tables.journals(parsed))
 
 
 def journal_month_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's share of its journal's quarter and year."""
-    return reports.month_shares(_article_star(spark, data_dir))
+    return reports.month_shares(materialize(_article_facts(spark, data_dir)))
 
 
 def fit_journal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journal's trend in articles per year, with a forecast of its next year."""
-    return reports.journal_trends(_article_star(spark, data_dir))
+    return reports.journal_trends(_article_facts(spark, data_dir))
 
 
 def legacy_monthly_facts(spark: SparkSession, data_dir: str) -> DataFrame:

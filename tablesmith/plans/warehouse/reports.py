@@ -1,4 +1,4 @@
-"""Reports on the star schema. Each reads one grain, so that no article counts twice."""
+"""Reports on facts that carry their year and period. Each reads one grain, so that no article counts twice."""
 
 from collections.abc import Sequence
 
@@ -9,49 +9,61 @@ from tablesmith.functions.periods import QUARTERS, UNKNOWN_MONTH, WHOLE_YEAR, qu
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.ordered import number_rows
 from tablesmith.operators.selection import rank_by_count, top_rows
-from tablesmith.plans.warehouse.star import Star
 
 
-def _year_facts(star: Star) -> DataFrame:
-    return star.dated().where(f"period = {WHOLE_YEAR}")
+def _year_facts(facts: DataFrame) -> DataFrame:
+    return facts.where(f"period = {WHOLE_YEAR}")
 
 
 def _per_journal(facts: DataFrame) -> DataFrame:
     return facts.groupBy("issn").agg(F.sum("num_articles").alias("num_articles"))
 
 
-def top_journals(star: Star, first_year: int, last_year: int, places: int = 5) -> DataFrame:
+def top_journals(facts: DataFrame, first_year: int, last_year: int, places: int = 5) -> DataFrame:
     """The journals with the most articles in a range of years; a tie goes to the lower ISSN."""
-    totals = _per_journal(_year_facts(star).where(F.col("year").between(first_year, last_year)))
+    totals = _per_journal(_year_facts(facts).where(F.col("year").between(first_year, last_year)))
     return top_rows(totals, [F.desc("num_articles"), "issn"], places).select("rank", "issn", "num_articles")
 
 
-def articles_in_years(star: Star, years: Sequence[int]) -> DataFrame:
+def articles_in_years(facts: DataFrame, years: Sequence[int]) -> DataFrame:
     """Each journal's articles in the listed years together."""
-    return _per_journal(_year_facts(star).where(F.col("year").isin(list(years))))
+    return _per_journal(_year_facts(facts).where(F.col("year").isin(list(years))))
 
 
-def quarterly_report(star: Star) -> DataFrame:
+def quarterly_report(facts: DataFrame) -> DataFrame:
     """Articles per journal, year and quarter, with each row's ``position`` in that order."""
-    quarters = star.dated().where(f"period > {WHOLE_YEAR}")
+    quarters = facts.where(f"period > {WHOLE_YEAR}")
     labelled = quarters.select("issn", "year", quarter_label("period").alias("quarter"), "num_articles")
     return number_rows(labelled, ["issn", "year", "quarter"], "position")
 
 
-def journal_year_table(star: Star, journals: DataFrame) -> DataFrame:
+def leader_shares(facts: DataFrame, first_year: int, last_year: int, places: int = 5) -> DataFrame:
+    """Chart data: the top journals, and all others as one with a null ISSN, by quarter, with their share of the year.
+
+    Articles without a month are in the quarter ``undated``.
+    """
+    leaders = F.broadcast(top_journals(facts, first_year, last_year, places).select("issn", "rank"))
+    parts = facts.where(F.col("year").between(first_year, last_year) & F.col("period").isin(UNKNOWN_MONTH, *QUARTERS))
+    quarter = F.when(F.col("period") == UNKNOWN_MONTH, "undated").otherwise(quarter_label("period")).alias("quarter")
+    groups = parts.join(leaders, "issn", "left").groupBy(F.expr("nvl2(rank, issn, NULL) issn"), "year", quarter, "rank")
+    share = F.col("num_articles") / F.sum("num_articles").over(Window.partitionBy("year"))
+    return groups.agg(F.sum("num_articles").alias("num_articles")).withColumn("share", share)
+
+
+def journal_year_table(facts: DataFrame, journals: DataFrame) -> DataFrame:
     """Each journal's known years: quarters side by side, growth on the year before and rank in the year."""
     periods = {**{f"q{n}": code for n, code in enumerate(QUARTERS, 1)}, "undated": UNKNOWN_MONTH, "total": WHOLE_YEAR}
     sums = (F.expr(f"sum(IF(period = {code}, num_articles, 0)) AS {name}") for name, code in periods.items())
-    years = star.dated().where("year <> 0").groupBy("issn", "year").agg(*sums)
+    years = facts.where("year <> 0").groupBy("issn", "year").agg(*sums)
     year_before = Window.partitionBy("issn").orderBy("year").rangeBetween(-1, -1)
     ranked = rank_by_count(years, "total", ["year"])
     grown = ranked.withColumn("growth", F.col("total") - F.zeroifnull(F.sum("total").over(year_before)))
     return lookup(grown, journals, ["issn"]).select("issn", "year", "title", *periods, "growth", "rank")
 
 
-def month_shares(star: Star) -> DataFrame:
+def month_shares(facts: DataFrame) -> DataFrame:
     """Each month's share of its journal's articles in that quarter and year, which shows when issues appear."""
-    facts = star.dated().select("issn", "year", "period", "num_articles")
+    facts = facts.select("issn", "year", "period", "num_articles")
     months = facts.where(f"period < {WHOLE_YEAR}").withColumnRenamed("period", "month")
     for share, parent in (("share_of_quarter", quarter_of("month")), ("share_of_year", F.lit(WHOLE_YEAR))):
         totals = facts.withColumnRenamed("num_articles", "total")
@@ -60,14 +72,14 @@ def month_shares(star: Star) -> DataFrame:
     return months
 
 
-def journal_trends(star: Star, min_years: int = 3) -> DataFrame:
+def journal_trends(facts: DataFrame, min_years: int = 3) -> DataFrame:
     """Each journal's least-squares line through its yearly article counts, and its value in the next year.
 
     A year without articles is a zero, which adds nothing to the sums, so the series is never filled in.
     The sums are integers and are divided once, so a flat series has a slope of exactly zero.
     """
     sums = (
-        _year_facts(star)
+        _year_facts(facts)
         .where("year <> 0")
         .groupBy("issn")
         .agg(
@@ -90,7 +102,7 @@ def journal_trends(star: Star, min_years: int = 3) -> DataFrame:
     )
 
 
-def reconciliation(star: Star, source_articles: DataFrame) -> DataFrame:
+def reconciliation(facts: DataFrame, source_articles: DataFrame) -> DataFrame:
     """Account for every source record per journal and year, and tell whether all three grains agree with it.
 
     Facts of a journal and year that the source lacks show up too, as unbalanced.
@@ -103,7 +115,7 @@ def reconciliation(star: Star, source_articles: DataFrame) -> DataFrame:
     )
     grains = {"month_total": "<", "quarter_total": ">", "year_total": "="}
     totals = (F.expr(f"sum(IF(period {op} {WHOLE_YEAR}, num_articles, 0)) AS {name}") for name, op in grains.items())
-    stored = star.dated().groupBy("issn", "year").agg(*totals)
+    stored = facts.groupBy("issn", "year").agg(*totals)
     balanced = """month_total = records - without_pmid AND year_total = month_total
         AND quarter_total = month_total - no_month - odd_month"""
     return source.join(stored, ["issn", "year"], "full").fillna(0).withColumn("balanced", F.expr(balanced))

@@ -17,7 +17,10 @@ from tablesmith.sources.store import Table
 
 TIME = Table("time_dimension", "year int, period int, tid bigint", key=("tid",))
 FACTS = Table(
-    "journal_facts", "jfid bigint, issn string, tid bigint, num_articles bigint, num_authors bigint", key=("jfid",)
+    "journal_facts",
+    "jfid bigint, issn string, tid bigint, num_articles bigint, num_authors bigint",
+    key=("tid", "issn"),
+    bucket_by=("tid",),
 )
 
 MONTH = ("issn", "year", "month")
@@ -124,9 +127,10 @@ def authors_by_period(articles: DataFrame, credits: DataFrame) -> DataFrame:
     return shares.where(~of_month).groupBy("issn", *MEMBER).agg(*sums)
 
 
-def article_star(articles: DataFrame) -> Star:
-    """A star with article counts only, which is all that the journal reports read."""
-    months = materialize(counted_articles(articles).groupBy(*MONTH).agg(F.count("*").alias("num_articles")))
-    time = new_time_members(months, TIME.empty(articles.sparkSession))
-    facts = roll_up(months, ["num_articles"]).join(small(time), list(MEMBER))
-    return Star(time, facts.drop(*MEMBER))
+def article_facts(articles: DataFrame) -> DataFrame:
+    """Dated facts with article counts only, which is all that the journal reports read.
+
+    Nothing is stored or numbered, so a report's filters on year and period are applied before the sums.
+    """
+    months = counted_articles(articles).groupBy(*MONTH).agg(F.count("*").alias("num_articles"))
+    return roll_up(months, ["num_articles"])

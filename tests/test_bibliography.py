@@ -6,6 +6,7 @@ import pytest
 from tablesmith.plans.bibliography import load, queries
 from tablesmith.plans.bibliography.records import readable_records
 from tablesmith.plans.bibliography.tables import ARTICLES, AUTHORS, AUTHORSHIPS, FAULTS, JOURNALS, UNREADABLE
+from tablesmith.sources.xml_documents import read_xml_records
 from tests.models import publications as model
 from tests.samples import article_xml, author_xml, delivered
 from tests.support import assert_rows, frame, read_rows, rows_of
@@ -47,6 +48,38 @@ def test_load_publications(run, data_dir, records):
     assert_rows(run(queries.load_publications, data_dir), expected)
 
 
+def test_preview_stored_tables(run, data_dir, records):
+    articles = [(r.record_no, r.pmid, r.issn, r.volume, r.issue, r.year, r.month, r.day, r.title) for r in records]
+    stored = {
+        "journals": sorted((issn, *journal) for issn, journal in model.journals(records).items()),
+        "authors": list(model.authors(records).values()),
+        "articles": articles,
+        "authorships": [row[:3] for row in model.authorships(records)],
+    }
+    expected = [
+        (name, position, len(rows), [None if value is None else str(value) for value in row])
+        for name, rows in stored.items()
+        for position, row in enumerate(rows[:100], 1)
+    ]
+    assert_rows(run(queries.preview_stored_tables, data_dir), expected)
+
+
+def test_a_damaged_document_is_loaded_but_for_its_damaged_records(spark, store, tmp_path):
+    # Made-up records: the second is deliberately cut off, and the last is deliberately written in Latin-1.
+    records = [article_xml(n).encode() for n in range(100)] + [article_xml(100, title="Café").encode("latin-1")]
+    records[1] = records[1][:150]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.xml").write_bytes(b"<Publications>%b</Publications>" % b"".join(records))
+    read = read_xml_records(spark, str(tmp_path / "in"), "Article")
+    load.load_publications(read, store)
+    load.append_documents(read, store)
+    assert_rows(store.read(ARTICLES).select("pmid"), [(n,) for n in range(100) if n != 1])
+    quarantined = store.read(UNREADABLE).select("source_file", "position", "record_xml")
+    assert_rows(quarantined, [("a.xml", 2, records[1]), ("a.xml", 101, records[100])])
+    first = load.preview_tables(store, 2).where("table_name = 'articles'")
+    assert_rows(first.selectExpr("position", "total_rows", "cells[1]"), [(1, 99, "0"), (2, 99, "2")])
+
+
 def test_validate_xml_records(run, data_dir):
     roots = {row["record_no"]: model.root_of(row["record_xml"]) for row in read_rows(data_dir, "publication_xml")}
     expected = [(n, fault) for n, root in roots.items() for fault in (model.faults(root) if root else ["unreadable"])]
@@ -130,7 +163,7 @@ def test_six_records_give_the_tables_worked_out_by_hand(spark, store):
     dates = [(1975, 1, 5), (1975, 2, 0), (1976, 7, 0), (1978, 12, 0), (1976, None, 0), (1976, 0, 0)]
     assert rows_of(store.preview(ARTICLES).select("year", "month", "day")) == dates
     assert_rows(store.read(FAULTS), [(4, "unexpected_element")])
-    assert_rows(store.read(UNREADABLE), delivered(SIX_RECORDS)[-1:])
+    assert_rows(store.read(UNREADABLE), [(*delivered([SIX_RECORDS[-1].encode()], 7)[0], None, None)])
 
 
 @pytest.mark.parametrize(

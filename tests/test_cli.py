@@ -28,16 +28,26 @@ def test_xml_documents_become_published_reports(tmp_path, capsys):
     run("show", tmp_path / "out/bibliography")
     assert "Alpha" in capsys.readouterr().out
 
+    run("retract", tmp_path / "out/bibliography", tmp_path / "out/warehouse", "--pmids", 2, 2, 99)
+    run("preview", tmp_path / "out/bibliography", "--rows", 1)
+    assert "[1, 1, 1111-1111" in capsys.readouterr().out
+    run("warehouse-reports", tmp_path / "out/warehouse", tmp_path / "later", "--years", 1975, 1975)
+    run("export-table", tmp_path / "later", "leader_shares", tmp_path / "chart")
+    chart = pq.read_table(tmp_path / "chart", columns=["issn", "share"])
+    assert chart.to_pylist() == [{"issn": "1111-1111", "share": 1}]
+
 
 def test_later_documents_are_appended_once_behind_the_loaded_ones(spark, tmp_path):
-    for folder, name, pmid in [("first", "z.xml", 1), ("second", "z.xml", 1), ("second", "a.xml", 2)]:
+    # The first document is delivered again, and the last is a different one of the same name.
+    documents = [("first", "z.xml", 1), ("second", "z.xml", 1), ("second", "a.xml", 2), ("second/late", "z.xml", 3)]
+    for folder, name, pmid in documents:
         (tmp_path / folder).mkdir(exist_ok=True)
         (tmp_path / folder / name).write_text(f"<Publications>{article_xml(pmid)}</Publications>")
-    for folder in ("first", "second"):
-        run("publications", "append", tmp_path / folder, tmp_path / "out", "--xml")
+    run("publications", "append", tmp_path / "first", tmp_path / "out", "--xml")
+    run("ingest", tmp_path / "out", "--deliveries", tmp_path / "second")
     run("compact", tmp_path / "out", "articles")
     articles = TableStore(spark, tmp_path / "out").read(Table("articles"))
-    assert_rows(articles.select("record_no", "pmid"), [(1, 1), (2, 2)])
+    assert_rows(articles.select("record_no", "pmid"), [(1, 1), (2, 2), (3, 3)])
 
 
 def test_real_files_are_stored_by_tag_and_cleared(spark, tmp_path, capsys):
@@ -47,9 +57,12 @@ def test_real_files_are_stored_by_tag_and_cleared(spark, tmp_path, capsys):
     run("load-tags", tmp_path / "in", tmp_path / "root", "--folders", "--manifest")
     store = TagStore(spark, tmp_path / "root")
     assert_rows(store.listing().select("path"), [("lake/Hut.jpg",), ("dusk/Hut.jpg",)])
+    run("fetch-tags", tmp_path / "root", "--tags", "#lake", "--out", tmp_path / "fetched")
+    assert pq.read_table(tmp_path / "fetched")["content"].to_pylist() == [b"x"]
     run("clear-tags", tmp_path / "root")
     assert_rows(store.listing(), [])
-    assert "generation-" in capsys.readouterr().out
+    said = capsys.readouterr().out
+    assert "no file was removed" in said and "generation-" in said
 
 
 @pytest.mark.parametrize(

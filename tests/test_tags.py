@@ -12,6 +12,7 @@ STATED_IN_SQL = {
     queries.ingest_manifest: sql.INGEST_MANIFEST,
     queries.reject_bad_names: sql.REJECT_BAD_NAMES,
     queries.store_files_by_tag: sql.STORE_FILES_BY_TAG,
+    queries.fetch_tag_objects: sql.FETCH_TAG_OBJECTS,
     queries.reset_tag_store: sql.RESET_TAG_STORE,
     queries.tag_index: sql.TAG_INDEX,
     queries.tag_usage: sql.TAG_USAGE,
@@ -50,12 +51,22 @@ def test_a_stored_object_is_never_overwritten(spark, tmp_path):
     store.load(uploads(spark, ("Hut #007 #7.jpg", b"third")))
     objects = store.read().select("tag", "name", "content")
     assert_rows(objects, [("007", "Hut.jpg", b"first"), ("7", "Hut.jpg", b"third")])
-    assert_rows(store.tagged("#007").select("content"), [(b"first",)])
+    assert_rows(store.fetch("#007").select("content"), [(b"first",)])
     assert_rows(store.read(QUARANTINE).select("file_name", "reason"), [("plain.png", "no_tags")])
     assert_rows(store.read(MANIFEST), [(0, "Hut.jpg", "007", "in", "Hut.jpg #007", START)])
     assert sorted(path.name for path in tmp_path.glob("*/objects/*=*")) == ["tag_folder=007", "tag_folder=7"]
 
 
+def test_fetching_compares_tags_exactly_and_opens_only_their_folders(spark, tmp_path):
+    TagStore(spark, tmp_path).load(uploads(spark, ("Hut.jpg #007 #k++", b"x"), ("Nil.txt #k++ #7", b"")))
+    for other in tmp_path.glob("*/objects/*=7/*.parquet"):
+        other.write_bytes(b"deliberately corrupted, made up for the test")
+    store = TagStore(spark, tmp_path)
+    expected = [("007", "Hut.jpg", 1, b"x"), ("k++", "Hut.jpg", 1, b"x"), ("k++", "Nil.txt", 0, b"")]
+    assert_rows(store.fetch("#007", "k++", "#k++", "K++", "k.*").drop("path"), expected)
+    assert_rows(store.fetch(), [])
+
+
 def test_files_left_by_a_stopped_load_are_not_committed_by_the_next(spark, tmp_path):
     store = TagStore(spark, tmp_path)
     store.load(uploads(spark, ("Hut.jpg #lake", b"")))

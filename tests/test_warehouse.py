@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from tablesmith.plans.bibliography.load import append_publications
+from tablesmith.plans.bibliography.load import append_publications, retract_articles
 from tablesmith.plans.bibliography.records import readable_records
 from tablesmith.plans.warehouse import load, queries, sketches
 from tablesmith.plans.warehouse.star import FACTS, TIME, Star
@@ -12,7 +12,7 @@ from tablesmith.sources.inputs import inline_rows
 from tablesmith.sources.store import TableStore
 from tests.models import publications as model
 from tests.samples import article_xml, author_xml, delivered
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, physical_plan, read_rows, rows_of
 
 
 @pytest.fixture
@@ -184,6 +184,53 @@ def test_legacy_year_totals(run, data_dir, records):
     assert_rows(run(queries.legacy_year_totals, data_dir), expected)
 
 
+def test_report_stored_warehouse(run, data_dir, records):
+    ranks = {issn: rank for rank, issn, _ in top_five(records)}
+    counted = [r for r in records if r.pmid is not None and 1975 <= r.year <= 1978]
+    groups = Counter(
+        (r.issn if r.issn in ranks else None, r.year, f"Q{(r.month + 2) // 3}" if r.month else "undated")
+        for r in counted
+    )
+    years = Counter(r.year for r in counted)
+    expected = [(*group, ranks.get(group[0]), count, count / years[group[1]]) for group, count in groups.items()]
+    assert_rows(run(queries.report_stored_warehouse, data_dir), expected)
+
+
+def test_retract_articles(run, data_dir, records):
+    latest = max((row["received_at"] for row in read_rows(data_dir, "publication_xml")), default=None)
+    withdrawn = {r.pmid for r in records if r.received_at == latest}
+    after = model.facts([r for r in records if r.pmid not in withdrawn])
+    expected = [
+        (*key, *after.get(key, (0, 0)), {None: "deleted", before: "unchanged"}.get(after.get(key), "updated"))
+        for key, before in model.facts(records).items()
+    ]
+    assert_rows(run(queries.retract_articles, data_dir), expected)
+
+
+@pytest.mark.parametrize("query", [queries.top_journals, queries.articles_in_years])
+def test_years_are_filtered_before_anything_is_summed(spark, data_dir, query):
+    plan = physical_plan(query(spark, data_dir))
+    assert plan.rindex("1978") > plan.rindex("HashAggregate") > plan.rindex("Generate")
+
+
+def test_a_retraction_that_stopped_between_the_stores_is_completed(spark, store, tmp_path):
+    def deliver(first, *articles):
+        xml = [article_xml(pmid, authors=author_xml(author, "A")) for pmid, author in articles]
+        append_publications(frame(spark, "publication_xml", delivered(xml, first)), bibliography)
+        load.refresh_warehouse(bibliography, store)
+
+    bibliography, pmids = TableStore(spark, tmp_path / "bibliography"), inline_rows(spark, [(2,), (3,)], "pmid bigint")
+    deliver(1, (1, "Ito"), (2, "Ito"), (3, "Roy"))
+    retract_articles(pmids, bibliography)
+    load.retract(pmids, bibliography, store)
+    assert_rows(store.read(FACTS).select("num_articles", "num_authors"), [(1, 1)] * 3)
+    commits = sorted(tmp_path.glob("*/_commits/*.json"))
+    load.retract(pmids, bibliography, store)
+    assert sorted(tmp_path.glob("*/_commits/*.json")) == commits
+    deliver(3, (3, "Roy"), (4, "Lee"))
+    assert_rows(store.read(FACTS).select("num_articles", "num_authors"), [(2, 2)] * 3)
+
+
 def test_a_revision_adds_authors_to_an_old_month_and_keys_stay(spark, store, tmp_path):
     bibliography = TableStore(spark, tmp_path / "bibliography")
 
@@ -209,9 +256,8 @@ def test_the_chain_resumes_after_the_last_finished_stage(spark, tmp_path, monkey
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(load, "check_facts", stop)
-        load.publish_journal_reports(records, str(tmp_path), 1975, 1978, run="first")
-    monkeypatch.setattr(load, "load_publications", stop)
-    published = load.publish_journal_reports(records, str(tmp_path), 1975, 1978, run="first")
+        load.publish_journal_reports(spark, lambda: records, str(tmp_path), 1975, 1978, run="first")
+    published = load.publish_journal_reports(spark, stop, str(tmp_path), 1975, 1978, run="first")
     assert_rows(published.read(load.TOP_JOURNALS), [(1, "1111-1111", 2)])
     assert_rows(published.read(load.QUARTERLY_REPORT), [("1111-1111", 1975, "Q1", 2, 1)])
 
