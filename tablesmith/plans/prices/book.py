@@ -9,11 +9,11 @@ from tablesmith.operators.joins import union_all, unseen, without_keys
 from tablesmith.operators.ordered import continue_ids
 from tablesmith.plans.prices.settle import PRICE, REQUEST, settle_requests
 from tablesmith.sources.inputs import SCHEMAS
-from tablesmith.sources.scratch import materialize
+from tablesmith.sources.scratch import frees_scratch, materialize
 from tablesmith.sources.store import Table, TableStore, Writes
 
-TRACKS = Table("tracks", key=("track_id",))
-ITEMS = Table("invoice_items", key=("invoice_line_id",))
+TRACKS = Table("tracks", key=("track_id",), bucket_by=("track_id",))
+ITEMS = Table("invoice_items", key=("invoice_line_id",), bucket_by=("invoice_line_id",))
 JOURNAL = Table(
     "price_journal",
     "change_id bigint, track_id bigint, amount decimal(10,2), change_date date, "
@@ -22,23 +22,28 @@ JOURNAL = Table(
 )
 FAILED = Table("failed_requests", f"{SCHEMAS['price_requests']}, reason string", key=("request_id",))
 UNMATCHED = Table("unmatched_requests", SCHEMAS["price_requests"], key=("request_id",))
-MATCHES = Table("matched_tracks", "track_id bigint, old_price decimal(10,2), matched bigint", key=("track_id",))
+MATCHES = Table("matched_tracks", f"track_id bigint, old_price {PRICE}, matched bigint", key=("track_id",))
+ADDED = Table("added_requests", "request_id bigint", key=("request_id",))
 
 _JOURNALED_PRICE = {TRACKS: "track_price", ITEMS: "line_price"}
 
 
+@frees_scratch
 def apply_requests(
     requests: DataFrame, tracks: DataFrame, items: DataFrame, store: TableStore, own_lines_only: bool = False
 ) -> None:
     """Apply the requests that the store has not seen, journal the commits and report the failures.
 
-    ``tracks`` and ``items`` give the starting prices of a new store. After that only changed rows are written.
+    ``tracks`` and ``items`` give the starting prices of a new store. After that only the buckets that the requests
+    name are read, and only those that they change are written.
     """
     store.create(JOURNAL, FAILED)
     seeded = TRACKS in store
-    prices = {TRACKS: store.read(TRACKS), ITEMS: store.read(ITEMS)} if seeded else {TRACKS: tracks, ITEMS: items}
     seen = store.read(JOURNAL).select("request_id").union(store.read(FAILED).select("request_id"))
     fresh = materialize(unseen(requests.distinct(), seen, "request_id")) if seeded else requests
+    prices = {TRACKS: tracks, ITEMS: items}
+    if seeded:
+        prices = {table: store.read(table, near=fresh) for table in prices}
     outcomes = settle_requests(fresh, *prices.values(), own_lines_only)
 
     commits = outcomes.where("reason IS NULL").withColumn("change_date", F.to_date("requested_at"))
@@ -112,14 +117,19 @@ def month_end_prices(journal: DataFrame, tracks: DataFrame) -> DataFrame:
     return months.join(tracks, "track_id").select(*months.columns, closing)
 
 
+@frees_scratch
 def add_to_track_prices(requests: DataFrame, tracks: DataFrame, store: TableStore) -> None:
-    """Store ``tracks`` with all requested amounts added, without a lower limit; report requests for no track."""
+    """Add the amounts that the store has not seen to its prices, without a lower limit; report those for no track.
+
+    ``tracks`` gives the starting prices of a new store.
+    """
+    store.create(ADDED, UNMATCHED)
+    tracks = store.read(TRACKS) if TRACKS in store else tracks
     amounts = requests.where("amount IS NOT NULL").select(*REQUEST).distinct()
+    amounts = materialize(unseen(amounts, store.read(ADDED), "request_id"))
     updated = add_by_key(tracks.withColumn("old_price", F.col("unit_price")), amounts, TRACKS.key, "unit_price")
+    repriced = updated.withColumn("unit_price", F.col("unit_price").cast(PRICE)).select(*tracks.columns)
     store.commit(
-        replace={
-            TRACKS: updated.withColumn("unit_price", F.col("unit_price").cast(PRICE)).select(*tracks.columns),
-            MATCHES: updated,
-            UNMATCHED: without_keys(amounts, tracks, TRACKS.key),
-        }
+        replace={TRACKS: repriced, MATCHES: updated},
+        append={ADDED: amounts, UNMATCHED: without_keys(amounts, tracks, TRACKS.key)},
     )

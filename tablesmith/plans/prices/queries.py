@@ -53,4 +53,4 @@ def update_prices_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.temporary(spark, "prices")
     book.add_to_track_prices(*read_tables(spark, data_dir, "price_requests", "tracks"), store)
     updated = store.read(book.TRACKS).join(store.read(book.MATCHES), "track_id")
-    return updated.selectExpr("track_id", "old_price", "unit_price AS new_price", "matched")
+    return updated.selectExpr("track_id", "CAST(old_price AS decimal(10,2))", "unit_price AS new_price", "matched")

@@ -1,8 +1,9 @@
 """Deciding which price corrections commit.
 
 A request adds its amount to a track's price and to an invoice line's price, and commits only if neither
-falls below zero. A failed request must not affect later ones, so a running sum would be wrong: requests
-that can influence each other are walked in order, and all such groups are walked in parallel.
+falls below zero. A failed request must not affect later ones, so running sums are right only up to the first failure
+in a group of requests that can influence each other. From there on the group is walked in order, and all such groups
+are walked in parallel.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.money import from_cents, to_cents
 from tablesmith.operators.components import label_components, star_edges
-from tablesmith.operators.joins import flag_keys, lookup, union_all, with_keys
+from tablesmith.operators.joins import flag_keys, lookup, union_all
+from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.operators.waves import WAVE_SIZE, settle_in_waves, with_values
 from tablesmith.sources.scratch import materialize
 
@@ -28,10 +30,8 @@ def with_prices(requests: DataFrame, tracks: DataFrame, items: DataFrame, own_li
     """Each distinct request with its two prices, and the ``reason`` it fails whatever their values are."""
     tracks = tracks.selectExpr("track_id", "unit_price AS track_price", "TRUE AS has_track")
     items = items.selectExpr("invoice_line_id", "unit_price AS line_price", "track_id AS sold", "TRUE AS has_line")
-    priced = requests.select(*REQUEST).distinct()
-    for key, prices in (("track_id", tracks), ("invoice_line_id", items)):
-        # Cutting the table down first spares a short queue from shuffling all of it.
-        priced = priced.join(with_keys(prices, requests, [key]), key, "left")
+    distinct = requests.select(*REQUEST).distinct()
+    priced = distinct.join(tracks, "track_id", "left").join(items, "invoice_line_id", "left")
     reason = f"""CASE
         WHEN amount IS NULL THEN 'no_amount'
         WHEN has_track IS NULL THEN 'no_track'
@@ -71,8 +71,9 @@ def settle_requests(
         grouped = viable.withColumn("component", F.col("track_id"))
     else:
         grouped = label_components(viable, "track_id", star_edges(viable, ["invoice_line_id"], "track_id"))
-    settled = settle_in_waves(grouped, ["component"], ["request_id"], _walk, _resume, wave_size)
-    settled = settled.withColumns({name: from_cents(name) for name in _MONEY})
+    sure, doubtful = _split_at_first_failure(grouped)
+    walked = settle_in_waves(_resume(doubtful, sure), ["component"], ["request_id"], _walk, _resume, wave_size)
+    settled = sure.unionByName(walked).withColumns({name: from_cents(name) for name in _MONEY})
     return union_all(
         [
             settled.selectExpr(*REQUEST, *_MONEY[1:], "IF(track_price IS NULL, 'negative', NULL) AS reason"),
@@ -81,6 +82,19 @@ def settle_requests(
     )
 
 
+def _split_at_first_failure(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests before their group's first failure with the prices that they leave, and the others unchanged."""
+    summed = requests
+    for key, price in _PRICED_BY.items():
+        summed = running_aggregates(summed, [key], ["request_id"], **{f"{price}_moved": Running("sum", "amount")})
+    summed = materialize(summed)
+    after = {price: F.col(price) + F.col(f"{price}_moved") + F.col("amount") for price in _PRICED_BY.values()}
+    failures = summed.where(F.least(*after.values()) < 0).groupBy("component").agg(F.min("request_id").alias("failure"))
+    marked, is_sure = lookup(summed, failures, ["component"]), F.expr("failure IS NULL OR request_id < failure")
+    sure, doubtful = marked.where(is_sure).withColumns(after), marked.where(~is_sure)
+    return sure.select(*requests.columns), doubtful.select(*requests.columns)
+
+
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each request's starting prices, in cents, by the prices after it, or by nulls if it fails."""
     group, tracks, lines = None, {}, {}

@@ -9,7 +9,7 @@ from tablesmith.sources.filesystem import Location
 from tablesmith.sources.store import TableStore
 from tests.models.changes import Prices
 from tests.samples import START, price_tables
-from tests.support import as_dicts, assert_matches_sql, assert_rows, frame, read_rows
+from tests.support import as_dicts, assert_matches_sql, assert_rows, frame, read_rows, rows_of
 
 STATED_IN_SQL = {
     queries.update_prices_by_key: sql.UPDATE_PRICES_BY_KEY,
@@ -98,3 +98,31 @@ def test_prices_and_journal_agree_after_a_stop_and_a_rerun(spark, store, monkeyp
     assert_rows(store.read(book.FAILED), [(*requests[1], "negative")])
     store.commit(replace={book.TRACKS: tracks})
     assert_rows(book.reconciliation(tracks, items, store), [("tracks", 1, 1, 1), ("invoice_items", 1, 1, 0)])
+
+
+def three_tracks(spark, *requests):
+    """Tracks 1 to 3 at 1.00, each sold on the line of its number, and requests of a track and an amount."""
+    queue = [(n, START, track, track, Decimal(amount)) for n, (track, amount) in enumerate(requests)]
+    tracks = [(n, "Track", None, None, 1, Decimal(1)) for n in (1, 2, 3)]
+    items = [(n, 1, n, Decimal(1), 1) for n in (1, 2, 3)]
+    return [frame(spark, name, rows) for name, rows in zip(queries.INPUTS, (queue, tracks, items))]
+
+
+def test_a_second_batch_of_amounts_builds_on_the_first(spark, store):
+    for requests in ([(1, 1)], [(1, 1), (1, 1), (9, 1)]):
+        book.add_to_track_prices(*three_tracks(spark, *requests)[:2], store)
+    assert_rows(store.read(book.TRACKS).select("track_id", "unit_price"), [(1, 3), (2, 1), (3, 1)])
+    assert_rows(store.read(book.UNMATCHED).select("request_id"), [(2,)])
+
+
+def test_only_requests_from_their_groups_first_failure_on_are_walked(spark, monkeypatch):
+    walked, settle_in_waves = [], settle.settle_in_waves
+
+    def watched(events, *rest):
+        walked.extend(rows_of(events.select("request_id")))
+        return settle_in_waves(events, *rest)
+
+    monkeypatch.setattr(settle, "settle_in_waves", watched)
+    settled = settle.settle_requests(*three_tracks(spark, (1, 2), (1, -3), (2, 1), (2, -5), (2, -2), (3, 4)))
+    assert_rows(settled.select("request_id", "track_price"), enumerate([3, 0, 2, None, 0, 5]))
+    assert_rows(walked, [(3,), (4,)])
