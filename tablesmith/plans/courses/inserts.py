@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import lookup, with_keys
+from tablesmith.operators.joins import lookup_known, with_keys
 from tablesmith.operators.selection import top_per_key
 from tablesmith.plans.courses.rules import BEFORE_ALL, KEYS, PARENTS, Rules
 from tablesmith.sources.scratch import materialize
@@ -41,16 +41,17 @@ def judge_inserts(inserts: DataFrame, stored: Mapping[str, DataFrame], rules: Ru
     screened = materialize(rules.screen(inserts))
     known = screened.select("change_id", "target", *KEYS["link"], "bad_email", "missing_value", "unknown_affiliation")
     for parent, key in PARENTS.items():
-        known = lookup(known, taken_since(parent, screened.where(f"sound AND target = '{parent}'"), key), [key])
+        since = taken_since(parent, screened.where(f"sound AND target = '{parent}'"), key)
+        known = lookup_known(known, since, [key], "change_id")
     known = materialize(known)
 
     pairs = taken_since("link", known.where(_HAS_PARENTS), "module_number")
-    known = lookup(known, pairs, KEYS["link"])
+    known = lookup_known(known, pairs, KEYS["link"], "change_id")
     if rules.author_cap is None:
         known = known.withColumn("full_since", F.lit(None))
     else:
         places = top_per_key(pairs, ["module_number"], ["link_since"], rules.author_cap, "place")
         filled = places.where(f"place = {rules.author_cap}").selectExpr("module_number", "link_since AS full_since")
-        known = lookup(known, filled, ["module_number"])
+        known = lookup_known(known, filled, ["module_number"], "change_id")
     refusals = known.selectExpr("change_id", f"{_FIRST_REASON} AS reason").dropna()
     return materialize(screened.select(*inserts.columns).join(refusals, "change_id", "left"))

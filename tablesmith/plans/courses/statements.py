@@ -3,31 +3,33 @@
 A statement *takes* resources (keys, and places on a module) and *needs* others (the parents of its links).
 Its outcome depends on which earlier statements commit. Two steps alternate until all are decided. The first
 decides, in parallel, every statement whose outcome is the same whatever the undecided ones do: most of them.
-The second walks a bounded number of the earliest undecided ones in order, which cuts long chains short.
+The second groups the others by the resources that they contest and walks all groups in parallel, each in order and
+for a bounded number of claims.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import cycle, groupby
+from itertools import batched, cycle, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.operators.components import label_components, star_edges
 from tablesmith.operators.joins import lookup, union_all, with_keys, without_keys
-from tablesmith.operators.ordered import number_rows
+from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.operators.selection import top_per_key
+from tablesmith.operators.waves import WAVE_SIZE
 from tablesmith.plans.courses.rules import BEFORE_ALL, PARENTS, Rules
 from tablesmith.sources.scratch import materialize
 
-# The most claims that one task walks in order.
-WALKED_CLAIMS = 200_000
+_VERDICTS_PER_BATCH = 10_000
 
 
 def judge_statements(
-    inserts: DataFrame, stored: Mapping[str, DataFrame], rules: Rules, walked_claims: int = WALKED_CLAIMS
+    inserts: DataFrame, stored: Mapping[str, DataFrame], rules: Rules, wave_size: int = WAVE_SIZE
 ) -> DataFrame:
     """One row per statement of distinct inserts: ``row_count``, ``committed`` and ``failed_change_id``.
 
@@ -49,7 +51,7 @@ def judge_statements(
     )
     claims = materialize(_claims(union_all([rows, before.withColumn("turn", F.expr(BEFORE_ALL))]), rules.author_cap))
     asked = claims.where(f"turn > {BEFORE_ALL}")
-    granted = _grant(asked.where("unsound IS NULL"), claims.where(f"turn = {BEFORE_ALL}"), most, walked_claims)
+    granted = _grant(asked.where("unsound IS NULL"), claims.where(f"turn = {BEFORE_ALL}"), most, wave_size)
 
     refused = without_keys(asked, granted, ["turn"])
     failures = _with_earlier(refused, most, taken=granted).groupBy("turn")
@@ -62,9 +64,9 @@ def judge_statements(
     )
 
 
-def _grant(pending: DataFrame, granted: DataFrame, most: int, walked_claims: int) -> DataFrame:
+def _grant(pending: DataFrame, granted: DataFrame, most: int, wave_size: int) -> DataFrame:
     """Decide all pending statements, and add the claims of those that commit to ``granted``."""
-    steps = cycle([_decide_certain, partial(_decide_earliest, walked_claims=walked_claims)])
+    steps = cycle([_decide_certain, partial(_decide_in_groups, wave_size=wave_size)])
     while not pending.isEmpty():
         decided = materialize(lookup(pending, next(steps)(pending, granted, most), ["turn"]))
         granted = granted.union(decided.where("commits").drop("commits"))
@@ -126,27 +128,34 @@ def _decide_certain(pending: DataFrame, granted: DataFrame, most: int) -> DataFr
     return _with_earlier(pending, most, taken=granted, rivals=pending).groupBy("turn").agg(F.expr(commits))
 
 
-def _decide_earliest(pending: DataFrame, granted: DataFrame, most: int, walked_claims: int) -> DataFrame:
-    """Walk the earliest statements whose claims together number at most ``walked_claims``."""
-    if pending.count() > walked_claims:
-        queue = number_rows(pending.select("turn", "resource"), ["turn", "resource"], "position")
-        pending = pending.where(F.col("turn") < queue.where(f"position = {walked_claims + 1}").first()["turn"])
-    in_order = _with_earlier(pending, most, taken=granted).repartition(1).sortWithinPartitions("turn")
+def _decide_in_groups(pending: DataFrame, granted: DataFrame, most: int, wave_size: int) -> DataFrame:
+    """Walk each group's earliest statements, as far as their claims together number at most ``wave_size``."""
+    # A need that is met already ties a statement to no other.
+    claims = materialize(_with_earlier(pending, most, taken=granted).where("size(takes) > 0 OR taken = 0"))
+    grouped = label_components(claims.groupBy("turn").count(), "turn", star_edges(claims, ["resource"], "turn"))
+    queued = running_aggregates(grouped, ["component"], ["turn"], before=Running("sum", "count"))
+    due = lookup(claims, queued.where(f"before + count <= {wave_size}"), ["turn"], "inner")
+    in_order = due.repartition("component").sortWithinPartitions("component", "turn")
     return in_order.mapInArrow(_walk, "turn bigint, commits boolean")
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    newly_taken, verdicts = Counter(), {}
+    groups = groupby((claim for batch in batches for claim in batch.to_pylist()), itemgetter("component"))
+    verdicts = (verdict for _, claims in groups for verdict in _walk_group(claims))
+    for some in batched(verdicts, _VERDICTS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), ["turn", "commits"])
+
+
+def _walk_group(group: Iterator[dict]) -> Iterator[tuple[int, bool]]:
+    newly_taken = Counter()
 
     def holds(claim: dict) -> bool:
         taken = claim["taken"] + newly_taken[claim["resource"]]
         fits = not claim["takes"] or taken + len(claim["takes"]) <= claim["room"]
         return fits and (claim["needs"] is None or taken > 0)
 
-    for turn, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("turn")):
+    for turn, rows in groupby(group, itemgetter("turn")):
         claims = list(rows)
-        verdicts[turn] = all(map(holds, claims))
-        if verdicts[turn]:
+        if commits := all(map(holds, claims)):
             newly_taken.update({claim["resource"]: len(claim["takes"]) for claim in claims})
-    if verdicts:
-        yield pa.record_batch({"turn": list(verdicts), "commits": list(verdicts.values())})
+        yield turn, commits

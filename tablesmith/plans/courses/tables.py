@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablesmith.functions.dates import whole_seconds
 from tablesmith.operators.changes import cascade_delete
 from tablesmith.operators.joins import flag_keys, lookup, union_all, unseen, with_keys
-from tablesmith.operators.ordered import continue_ids
+from tablesmith.operators.ordered import last_id, number_rows
 from tablesmith.operators.selection import first_per_key
 from tablesmith.plans.courses.inserts import judge_inserts
 from tablesmith.plans.courses.replay import judge_changes
@@ -19,7 +19,7 @@ from tablesmith.plans.courses.rules import ALL_RULES, KEYS, PARENTS, Rules, is_i
 from tablesmith.plans.courses.statements import judge_statements
 from tablesmith.session import run_together
 from tablesmith.sources.inputs import SCHEMAS, inline_rows
-from tablesmith.sources.scratch import materialize
+from tablesmith.sources.scratch import frees_scratch, materialize
 from tablesmith.sources.store import Table, TableStore, Writes
 
 # A row is identified by the change that stored it, since a deleted key can be inserted again.
@@ -32,7 +32,10 @@ _TARGET_COLUMNS = {
     "link": "aid bigint, module_number string",
 }
 _LOG_COLUMNS = "log_id bigint, log_time timestamp_ntz, log_info string, change_id bigint"
-TARGETS = {target: Table(target, f"change_id bigint, {own}", _BY_CHANGE) for target, own in _TARGET_COLUMNS.items()}
+TARGETS = {
+    target: Table(target, f"change_id bigint, {own}", _BY_CHANGE, bucket_by=_BY_CHANGE)
+    for target, own in _TARGET_COLUMNS.items()
+}
 LOGS = {target: Table(f"{target}_log", _LOG_COLUMNS, key=("log_id",)) for target in TARGETS}
 ACCEPTED = Table("accepted_changes", "change_id bigint, target string, links_removed bigint", _BY_CHANGE)
 QUARANTINE = Table("quarantine", f"{SCHEMAS['course_changes']}, reason string", _BY_CHANGE)
@@ -57,6 +60,7 @@ def read_targets(store: TableStore) -> dict[str, DataFrame]:
     return {target: store.read(table) for target, table in TARGETS.items()}
 
 
+@frees_scratch
 def insert_rows(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULES, audit: bool = True) -> None:
     """Try the inserts one by one: store those that pass, log them if asked, and quarantine the rest."""
     create_tables(store, rules)
@@ -64,6 +68,7 @@ def insert_rows(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULES,
     store.commit(append=_appends(_without_deletes(judged), store, audit))
 
 
+@frees_scratch
 def insert_statements(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULES, audit: bool = True) -> None:
     """Try the inserts statement by statement: one bad row sends its whole statement to quarantine."""
     create_tables(store, rules)
@@ -74,6 +79,7 @@ def insert_statements(changes: DataFrame, store: TableStore, rules: Rules = ALL_
     store.commit(append={**_appends(_without_deletes(materialize(judged)), store, audit), STATEMENTS: statements})
 
 
+@frees_scratch
 def apply_changes(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULES) -> None:
     """Apply inserts and cascading deletes in order. Accepted inserts are logged, also those deleted again."""
     create_tables(store, rules)
@@ -164,12 +170,19 @@ def _appends(judged: DataFrame, store: TableStore, audit: bool) -> Writes:
 
 
 def _log_lines(inserts: DataFrame, store: TableStore) -> Writes:
-    def numbered(target: str) -> DataFrame:
-        lines = inserts.where(f"target = '{target}'").select(
-            "change_id",
-            whole_seconds("issued_at").alias("log_time"),
-            F.format_string("%s-%s", *_LOGGED[target]).alias("log_info"),
-        )
-        return continue_ids(lines, store.read(LOGS[target]), _BY_CHANGE, "log_id")
-
-    return dict(zip(LOGS.values(), run_together(store.spark, *(partial(numbered, target) for target in LOGS))))
+    """All lines are numbered in one pass, log after log, and each log's numbers are then moved behind its last."""
+    texts = (F.when(F.col("target") == target, F.format_string("%s-%s", *pair)) for target, pair in _LOGGED.items())
+    lines = inserts.select(
+        "target", "change_id", whole_seconds("issued_at").alias("log_time"), F.coalesce(*texts).alias("log_info")
+    )
+    numbered, sizes, *last_ids = run_together(
+        store.spark,
+        partial(number_rows, lines, ["target", "change_id"], "line"),
+        lines.groupBy("target").count().collect,
+        *(partial(last_id, store.read(log), "log_id") for log in LOGS.values()),
+    )
+    writes = {}
+    for (target, log), last in zip(LOGS.items(), last_ids):
+        shift = last - sum(size for other, size in sizes if other < target)
+        writes[log] = numbered.where(F.col("target") == target).withColumn("log_id", F.col("line") + shift)
+    return writes

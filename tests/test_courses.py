@@ -97,7 +97,7 @@ def test_a_hot_module_is_replayed_in_waves(spark, scattered, rules):
 
 def test_a_chain_of_statements_that_each_undo_the_next(spark):
     rows = scripted(*([("insert", "author", n, None), ("insert", "author", n + 1, None)] for n in range(30)))
-    judged = judge_statements(frame(spark, "course_changes", rows), nothing_stored(spark), ALL_RULES, walked_claims=21)
+    judged = judge_statements(frame(spark, "course_changes", rows), nothing_stored(spark), ALL_RULES, wave_size=21)
     assert_rows(judged.select("statement_id", "committed"), [(n, n % 2 == 0) for n in range(30)])
 
 
@@ -105,7 +105,7 @@ def test_a_statement_sees_its_own_earlier_rows(spark):
     parents = [("insert", "module", None, "1"), *(("insert", "author", aid, None) for aid in range(7))]
     links = [("insert", "link", aid, "1") for aid in range(7)]
     rows = scripted(links[:1] + parents, parents + links[:6], parents + links[:3], links[3:6], links[5:], links[3:4])
-    judged = judge_statements(frame(spark, "course_changes", rows), nothing_stored(spark), ALL_RULES, walked_claims=5)
+    judged = judge_statements(frame(spark, "course_changes", rows), nothing_stored(spark), ALL_RULES, wave_size=5)
     expected = Courses().run_statements(as_dicts("course_changes", rows))
     assert [committed for _, _, committed, _ in expected] == [False, False, True, False, True, False]
     assert_rows(judged, expected)
