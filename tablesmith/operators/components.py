@@ -1,9 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, after Borůvka.
 
-In each pass every node merges into the neighbour that comes first. Passes in hash order remove a constant share of
-the nodes whatever the graph's shape, so even a long chain needs only a logarithmic number of them. They alternate
-with passes in id order, which fold a star around its lowest id at once. A hub costs one minimum, which is combined
-before the shuffle.
+In each pass every node points to its neighbour with the lowest hash. Following the pointers leads to two nodes that
+point to each other, usually within a few steps, and a node merges into the lower of the last two that it visits. That
+folds any star at once and removes a large share of the nodes whatever the graph's shape, so even a long chain needs
+only a logarithmic number of passes. A hub costs one minimum, which is combined before the shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tablesmith.operators.joins import lookup
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
+_STEPS = 4
+
 
 @keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,9 +49,11 @@ def star_edges(rows: DataFrame, keys: list[str], node: str) -> DataFrame:
     return lookup(rows, centres.where("_centre < _last"), keys, "inner").select("_centre", node)
 
 
-def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
-    def place(node: str) -> str:
-        return f"xxhash64({node}, {pass_no})" if pass_no % 2 else node
-
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF({place('a')} < {place('b')}, a, b) AS target")
-    return materialize(offers.groupBy("node").agg(F.expr(f"min_by(target, {place('target')}) AS target")))
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, next)").groupBy("node")
+    pointers = materialize(neighbours.agg(F.expr(f"min_by(next, xxhash64(next, {seed})) AS next")))
+    walked = pointers
+    for _ in range(_STEPS - 1):
+        walked = lookup(walked.selectExpr("node", "next AS last"), pointers.toDF("last", "next"), ["last"], "inner")
+    lower = f"IF(xxhash64(last, {seed}) < xxhash64(next, {seed}), last, next)"
+    return materialize(walked.selectExpr("node", f"{lower} AS target"))
