@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.text import fold_name
 from tablesmith.operators.components import label_components
-from tablesmith.operators.joins import lookup
+from tablesmith.operators.joins import lookup, with_keys
 from tablesmith.operators.ordered import number_rows
 from tablesmith.plans.bibliography.tables import APPEARANCE, NAME
 from tablesmith.sources.scratch import materialize
@@ -26,6 +26,7 @@ MIN_SLIP_LENGTH = 5
 
 # The parts in which two entries of one person cannot differ, if both give them.
 _TRAITS = ("given", "middle", "suffix")
+_CLUES = ("clues", "as_coauthor", "others")
 _CONFLICT = " OR ".join(f"(min({trait}) < max({trait})) IS TRUE" for trait in _TRAITS)
 
 
@@ -38,7 +39,7 @@ def identify_people(parsed: DataFrame, max_namesakes: float = MAX_NAMESAKES) ->
     forms = materialize(_forms(entries))
     blocks = materialize(_blocks(forms))
     nodes = materialize(_nodes(entries, forms, blocks, max_namesakes))
-    linked = materialize(label_components(nodes.drop("clues"), "node", _agreements(nodes, blocks, max_namesakes)))
+    linked = materialize(label_components(nodes.drop(*_CLUES), "node", _agreements(nodes, blocks, max_namesakes)))
 
     # An abbreviated entry can bridge two people; such a group falls apart into its forms again.
     conflicts = linked.groupBy("component").agg(F.expr(f"{_CONFLICT} AS conflict")).where("conflict")
@@ -47,23 +48,27 @@ def identify_people(parsed: DataFrame, max_namesakes: float = MAX_NAMESAKES) ->
 
 
 def _entries(parsed: DataFrame) -> DataFrame:
-    """The author entries with their ``clues``, hashed.
-
-    The co-authors that say most are the lead author, the senior author and the neighbours in the list.
-    """
-    company = """transform(array_remove(array(0, i - 1, i + 1, size(author_entries) - 1), i),
-        other -> 'with ' || lower(trim(get(author_entries, other).last_name)))"""
+    """The author entries with their own ``clues``, and the clue that each is ``as_coauthor`` to so many ``others``."""
+    listed = parsed.selectExpr("*", "size(author_entries) - 1 AS others").selectExpr(
+        "record_no", "issn_text", "others", "posexplode(author_entries) AS (place, author)"
+    )
     places = "transform(author.affiliations, place -> 'at ' || lower(trim(place)))"
-    clues = f"array_distinct(array_compact({company} || {places} || array('in ' || issn_text)))"
-    entry = f"struct(i + 1 AS position, author, transform({clues}, clue -> xxhash64(clue)) AS clues)"
-    listed = parsed.selectExpr("record_no", f"inline(transform(author_entries, (author, i) -> {entry}))")
-    return listed.select(*APPEARANCE, "author.*", "clues")
+    return listed.selectExpr(
+        "record_no",
+        "place + 1 AS position",
+        "author.*",
+        f"transform(array_distinct(array_compact({places} || array('in ' || issn_text))), c -> xxhash64(c)) AS clues",
+        "nvl2(author.last_name, xxhash64('with ' || lower(trim(author.last_name))), NULL) AS as_coauthor",
+        "others",
+    )
 
 
 def _with_form(entries: DataFrame) -> DataFrame:
     """The entries that have a name, with its ``form``: the parts of the name without case and accents."""
     parts = {"surname": "last_name", "fore": "fore_name", "initials": "initials", "suffix": "suffix"}
-    folded = entries.withColumns({name: fold_name(source) for name, source in parts.items()})
+    spellings = entries.select(*parts.values()).distinct()
+    folded = spellings.withColumn("spelling", F.struct("*"))
+    folded = folded.withColumns({name: fold_name(source) for name, source in parts.items()})
     letters = r"coalesce(nullif(replace(initials, ' '), ''), regexp_replace(fore, r'(\S)\S* ?', '$1'))"
     form = rf"""struct(
         replace(surname, ' ') AS surname,
@@ -71,7 +76,8 @@ def _with_form(entries: DataFrame) -> DataFrame:
         nullif(regexp_extract(fore, r'^\S\S+', 0), '') AS given,
         nullif(substring({letters}, 2), '') AS middle,
         nullif(suffix, '') AS suffix)"""
-    return folded.where("surname <> '' OR fore <> ''").selectExpr(*APPEARANCE, *NAME, "clues", f"{form} AS form")
+    forms = materialize(folded.selectExpr("spelling.*", f"{form} AS form", "surname <> '' OR fore <> '' AS named"))
+    return lookup(entries, forms.where("named"), spellings.columns, "inner").select(*APPEARANCE, *NAME, *_CLUES, "form")
 
 
 def _forms(entries: DataFrame) -> DataFrame:
@@ -117,7 +123,7 @@ def _nodes(entries: DataFrame, forms: DataFrame, blocks: DataFrame, max_namesake
     return lookup(entries, forms.join(names, "form_id"), ["form"], "inner").selectExpr(
         *APPEARANCE,
         *NAME,
-        "clues",
+        *_CLUES,
         "form_id",
         f"IF(namesakes <= {max_namesakes}, form_id, entry) AS node",
         *(f"IF(form.{trait} IS NULL, NULL, xxhash64(form.{trait})) AS {trait}" for trait in _TRAITS),
@@ -128,7 +134,9 @@ def _agreements(nodes: DataFrame, blocks: DataFrame, max_namesakes: float) -> Da
     """Edges among the nodes under each name key and clue that are too rare together to be shared by chance."""
     clues = nodes.selectExpr("node", "form_id", *_TRAITS, "explode(clues) AS clue")
     weighed = lookup(clues.distinct(), clues.groupBy("clue").count().where("count > 1"), ["clue"], "inner")
-    telling = weighed.join(blocks, "form_id").where(f"namesakes * count <= {max_namesakes * nodes.count()}D")
+    contested = materialize(_contested(blocks, nodes))
+    weighed = weighed.unionByName(_coauthor_clues(with_keys(nodes, contested, ["form_id"]), nodes))
+    telling = weighed.join(contested, "form_id").where(f"namesakes * count <= {max_namesakes * nodes.count()}D")
     telling = materialize(telling.select("block", "clue", "node", *_TRAITS))
     centres = telling.groupBy("block", "clue").agg(
         F.min("node").alias("centre"), F.expr(f"min(node) < max(node) AND NOT ({_CONFLICT}) AS agree")
@@ -136,6 +144,24 @@ def _agreements(nodes: DataFrame, blocks: DataFrame, max_namesakes: float) -> Da
     return lookup(telling, centres.where("agree"), ["block", "clue"], "inner").select("centre", "node")
 
 
+def _contested(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The name keys under which more than one node falls. Under the others there is nothing to decide."""
+    extremes = nodes.groupBy("form_id").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    several = blocks.join(extremes, "form_id").groupBy("block").agg(F.expr("min(low) < max(high) AS several"))
+    return with_keys(blocks, several.where("several"), ["block"])
+
+
+def _coauthor_clues(undecided: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every co-author of the ``undecided`` entries who is on another record too, with the ``count`` of that clue.
+
+    A list is never paired with itself in full: only its undecided entries meet its recurring names.
+    """
+    listed = nodes.selectExpr("record_no", "position AS other", "as_coauthor AS clue", "others").dropna()
+    uses = listed.groupBy("clue").agg(F.sum("others").alias("count"), F.expr("min(record_no) < max(record_no) recurs"))
+    met = undecided.join(lookup(listed, uses.where("recurs"), ["clue"], "inner"), "record_no")
+    return met.where("position <> other").select("node", "form_id", *_TRAITS, "clue", "count").distinct()
+
+
 def _named(entries: DataFrame) -> DataFrame:
     spellings = entries.groupBy("person", *NAME).agg(
         F.count("*").alias("uses"), F.min(F.struct(*APPEARANCE)).alias("first")

@@ -111,3 +111,17 @@ def test_an_initial_does_not_join_two_different_given_names(spark):
     parsed = readable_records(frame(spark, "publication_xml", filler + delivered(records, 9000)), *people.COLUMNS)
     person = {row[3]: row[4] for row in rows_of(people.identify_people(parsed)) if row[2] == "Rare"}
     assert person["Kora"] != person["Karl"]
+
+
+def test_a_co_author_from_the_middle_of_a_long_list_joins_two_spellings(spark):
+    def long_list(pmid, fore_name, middle):
+        names = [(f"Guest{pmid}x{n}", "X") for n in range(30)]
+        names[3], names[15] = ("Rare", fore_name), (middle, "X")
+        return article_xml(pmid, issn=f"issn {pmid}", authors="".join(author_xml(*name) for name in names))
+
+    filler, _ = invented_literature(Random(4))
+    lists = [long_list(1, "Kora", "Shared"), long_list(2, "K", "Shared"), long_list(3, "K Z", "Other")]
+    records = delivered(lists, 9000)
+    parsed = readable_records(frame(spark, "publication_xml", filler + records), *people.COLUMNS)
+    person = {row[3]: row[4] for row in rows_of(people.identify_people(parsed)) if row[2] == "Rare"}
+    assert person["Kora"] == person["K"] != person["K Z"]
