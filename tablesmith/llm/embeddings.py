@@ -53,7 +53,8 @@ def embedding_classes(
     rows = identified(embeddings.select(F.col("vec_id").cast("bigint").alias("id"), "embedding", "label"), "id")
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     comparable = rows.where(F.isnotnull("label") & (square > 0) & (square < math.inf))
-    members = fold_copies(comparable, "id", F.array(*(F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1))))
+    digest = F.array(*(F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)))
+    members = fold_copies(comparable, "id", digest)
     scope = F.xxhash64("label", F.size("embedding")).alias("scope")
     vectors = comparable.join(members.where("id = representative"), "id").select("id", "copies", "embedding", scope)
     vectors = materialize(vectors)

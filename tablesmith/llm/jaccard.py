@@ -90,7 +90,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
     padded = np.insert(hashes, np.repeat(words.bounds[1:], missing), 0) if missing.any() else hashes
     sizes = np.maximum(counts + missing - width + 1, 0)
-    shingles, bounds = mix(gram_hashes(padded, width)[ranges(bounds_of(counts + missing)[:-1], sizes)]), bounds_of(sizes)
+    starts, bounds = ranges(bounds_of(counts + missing)[:-1], sizes), bounds_of(sizes)
+    shingles = mix(gram_hashes(padded, width)[starts])
     for start, end in pairwise(bounds.tolist()):
         shingles[start:end].sort()
     is_new = np.ones(len(shingles) + 1, bool)

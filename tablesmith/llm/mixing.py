@@ -61,8 +61,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture, token_column: str | None = No
     """
     sized = _sized_documents(docs, mixture, token_column)
     leaves = leaf_budgets(sized.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")), mixture)
-    quotas = leaves.where("budget > 0").selectExpr(*LEVELS, "int(budget div tokens) AS whole", "budget % tokens AS rest")
-    drawn = lookup(sized, quotas, LEVELS, "inner").withColumn("draw", F.xxhash64(F.lit(mixture.seed), "whole", "doc_id"))
+    quotas = leaves.selectExpr(*LEVELS, "int(budget div tokens) AS whole", "budget % tokens AS rest")
+    # Only the epoch after the whole ones is cut short, so only its order has to be drawn.
+    draw = F.xxhash64(F.lit(mixture.seed), "whole", "doc_id")
+    drawn = lookup(sized, quotas, LEVELS, "inner").withColumn("draw", draw)
     placed = running_aggregates(drawn, LEVELS, ["draw", "doc_id"], before=Running("sum", "n_tokens"))
     epochs = placed.selectExpr("*", "explode(sequence(0, whole)) AS epoch").where("epoch < whole OR before < rest")
     taken = "IF(epoch < whole, n_tokens, least(n_tokens, rest - before)) AS taken_tokens"
@@ -86,7 +88,8 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     weights = F.array(*(_weight(level, table) for level, table in zip(LEVELS, tables)))
     lineage = leaves.where(F.array_min(weights) > 0).select("*", F.posexplode(weights).alias("depth", "weight"))
     path, depth = F.array(*LEVELS), F.col("depth")
-    nodes = lineage.groupBy(F.slice(path, 1, depth).alias("parent"), F.slice(path, 1, depth + 1).alias("node"), "weight")
+    parent, node = F.slice(path, 1, depth).alias("parent"), F.slice(path, 1, depth + 1).alias("node")
+    nodes = lineage.groupBy(parent, node, "weight")
     nodes = nodes.agg(F.sum("tokens").alias("tokens"), (F.sum("tokens") * mixture.max_epochs).alias("capacity"))
     # Siblings run short in this order as their parent's budget rises.
     ranked = running_aggregates(
@@ -103,7 +106,7 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     for _ in LEVELS:
         offers = budgets.selectExpr("node AS parent", "CAST(budget AS decimal(19, 0)) AS offer")
         budgets = materialize(_share_among_siblings(lookup(ranked, offers, ["parent"], "inner")))
-    return budgets.select(*(F.col("node")[depth].alias(level) for depth, level in enumerate(LEVELS)), "tokens", "budget")
+    return budgets.selectExpr(*(f"node[{place}] AS {level}" for place, level in enumerate(LEVELS)), "tokens", "budget")
 
 
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:

@@ -120,8 +120,8 @@ def _lanes(texts: DataFrame, tokens: int, lane_tokens: int, shard_count: int) ->
         cells = np.flatnonzero(loads > loads[:WORD_CLASSES].sum() / tokens * lane_tokens / 4)
         yield pa.record_batch({"cell": cells, "load": loads[cells]})
 
-    loads = texts.mapInArrow(frequent_cells, "cell bigint, load bigint").groupBy("cell").agg(F.sum("load").alias("load"))
-    frequent = loads.where(F.col("load") > lane_tokens).toArrow()
+    loads = texts.mapInArrow(frequent_cells, "cell bigint, load bigint").groupBy("cell")
+    frequent = loads.agg(F.sum("load").alias("load")).where(F.col("load") > lane_tokens).toArrow()
     lanes = np.ones(2 * WORD_CLASSES, np.int32)
     lanes[frequent["cell"].to_numpy()] = np.minimum(-(-frequent["load"].to_numpy() // lane_tokens), shard_count)
     return lanes
@@ -181,7 +181,9 @@ class _Route:
         return (self.shards.deal(pool[0], pool[1:]) for pool in pooled(parts, SHARD_ENTRIES))
 
 
-def _score_shard(discounts: dict[int, np.ndarray], words: Broadcast, shards: Shards, entries: np.ndarray) -> pa.RecordBatch:
+def _score_shard(
+    discounts: dict[int, np.ndarray], words: Broadcast, shards: Shards, entries: np.ndarray
+) -> pa.RecordBatch:
     """Join a shard's trigrams with its counts, and send each document the number and the cost of its tokens."""
 
     def sorted_entries(order: int) -> np.ndarray:

@@ -69,14 +69,16 @@ def _original_suffixes(excerpts: DataFrame, winnowing: Winnowing, shard_suffixes
     window = winnowing.window
     anchor = f"xxhash64(substring(excerpt, offset + 1, {winnowing.anchor})) AS anchor"
     distinct = first_per_key(materialize(excerpts), ["excerpt"], _CORPUS_ORDER)
-    distinct = materialize(distinct.selectExpr(*_CORPUS_ORDER, "excerpt", anchor, f"length(excerpt) - {window - 1} AS n"))
+    windows = f"length(excerpt) - {window - 1} AS n"
+    distinct = materialize(distinct.selectExpr(*_CORPUS_ORDER, "excerpt", anchor, windows))
     count, suffixes = distinct.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
 
     # A crowded anchor would swell its shard, so its suffixes are dealt one by one, by their whole window.
     is_crowded = (F.count("*") > crowd_size(distinct, count)) | (F.sum("n") > shard_suffixes)
     crowds = materialize(distinct.groupBy("anchor").agg(is_crowded.alias("crowded")).where("crowded"))
     singles = distinct.join(crowds, "anchor", "left_semi").selectExpr("*", "explode(sequence(0, n - 1)) AS skip")
-    singles = singles.selectExpr("doc_id", "start + skip AS start", f"substring(excerpt, skip + 1, {window}) AS excerpt")
+    own_window = f"substring(excerpt, skip + 1, {window}) AS excerpt"
+    singles = singles.selectExpr("doc_id", "start + skip AS start", own_window)
     singles = first_per_key(singles, ["excerpt"], _CORPUS_ORDER).withColumn("anchor", F.xxhash64("excerpt"))
     dealt = distinct.join(crowds, "anchor", "left_anti").drop("n").unionByName(singles)
 

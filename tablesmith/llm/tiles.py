@@ -17,6 +17,9 @@ from tablesmith.operators.joins import lookup, union_all
 from tablesmith.sources.scratch import materialize
 
 Pairs = tuple[np.ndarray, np.ndarray]
+Link = Callable[[pa.RecordBatch, np.ndarray], Pairs]
+
+_LINKS = "id bigint, n_links bigint, root bigint"
 
 
 def fold_copies(rows: DataFrame, id_column: str, digest: Column) -> DataFrame:
@@ -24,7 +27,7 @@ def fold_copies(rows: DataFrame, id_column: str, digest: Column) -> DataFrame:
     digests = materialize(rows.select(F.col(id_column).alias("id"), digest.alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("id").alias("lowest"), F.count("*").alias("size")).where("size > 1")
     members = lookup(digests, groups, ["digest"])
-    return materialize(members.selectExpr("id", "coalesce(lowest, id) AS representative", "coalesce(size, 1) AS copies"))
+    return materialize(members.selectExpr("id", "nvl(lowest, id) AS representative", "nvl(size, 1) AS copies"))
 
 
 def cut_into_tiles(members: DataFrame, bucket: Sequence[str], share: Column, needed: str = "TRUE") -> DataFrame:
@@ -40,7 +43,7 @@ def cut_into_tiles(members: DataFrame, bucket: Sequence[str], share: Column, nee
     return paired.withColumn("tile", F.expr("least(block, partner) * blocks + greatest(block, partner)")).drop("blocks")
 
 
-def link_tiles(tiled: DataFrame, bucket: Sequence[str], link: Callable[[pa.RecordBatch, np.ndarray], Pairs]) -> DataFrame:
+def link_tiles(tiled: DataFrame, bucket: Sequence[str], link: Link) -> DataFrame:
     """Call ``link`` with each tile's rows and the matrix of the pairs that are this tile's to compare.
 
     It returns the row numbers of the linked pairs. They are stored as ``(id, n_links, root)``, with every partner
@@ -60,7 +63,7 @@ def link_tiles(tiled: DataFrame, bucket: Sequence[str], link: Callable[[pa.Recor
                 rows = pa.record_batch({"id": ids, "n_links": links, "root": ids[_roots(len(tile), left, right)]})
                 yield rows.filter(links > 0)
 
-    return materialize(map_groups(tiled, [*bucket, "tile"], summarize, "id bigint, n_links bigint, root bigint", ["id"]))
+    return materialize(map_groups(tiled, [*bucket, "tile"], summarize, _LINKS, ["id"]))
 
 
 def link_classes(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -68,8 +71,8 @@ def link_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links.select("id", "root")).toDF("id", "component")
     lowest = components.groupBy("component").agg(F.min("id").alias("lowest"))
     facts = union_all([links, lookup(components, lowest, ["component"])]).groupBy(F.col("id").alias("representative"))
-    linked = lookup(members, facts.agg(F.sum("n_links").alias("n"), F.min("lowest").alias("lowest")), ["representative"])
-    return linked.selectExpr(
+    linked = facts.agg(F.sum("n_links").alias("n"), F.min("lowest").alias("lowest"))
+    return lookup(members, linked, ["representative"]).selectExpr(
         *members.columns, "copies - 1 + zeroifnull(n) AS n_links", "coalesce(lowest, representative) AS component_id"
     )
 

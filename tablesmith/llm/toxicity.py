@@ -160,5 +160,5 @@ def _feature_vectors(
         bounds = np.searchsorted(rows, np.arange(len(chunk) + 1))
         sparse, size = np.zeros(len(chunk), np.int8), np.full(len(chunk), len(chosen), np.int32)
         parts = [sparse, size, lists(bounds, features), lists(bounds, rates * ratios[features])]
-        vectors = pa.StructArray.from_arrays([pa.array(part).cast(f.type) for part, f in zip(parts, fields)], fields=fields)
-        yield pa.record_batch({"label": chunk["toxic"], "features": vectors})
+        typed = [pa.array(part).cast(field.type) for part, field in zip(parts, fields)]
+        yield pa.record_batch({"label": chunk["toxic"], "features": pa.StructArray.from_arrays(typed, fields=fields)})

@@ -80,7 +80,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def write_vocabulary(path: Path) -> Path:
     """A byte-level BPE vocabulary of the syllables, with and without a space, and of some white space."""
-    pieces = [piece.encode() for piece in (*SYLLABLES, *(f" {s}" for s in SYLLABLES), "   ", " \n", "\n ", " \xa0", "'s")]
+    spaced = (f" {syllable}" for syllable in SYLLABLES)
+    pieces = [piece.encode() for piece in (*SYLLABLES, *spaced, "   ", " \n", "\n ", " \xa0", "'s")]
     merged = sorted({piece[:end] for piece in pieces for end in range(2, len(piece) + 1)}, key=lambda t: (len(t), t))
     tokens = [*(bytes([byte]) for byte in range(256)), *merged]
     path.write_text("".join(f"{base64.b64encode(token).decode()} {rank}\n" for rank, token in enumerate(tokens)))

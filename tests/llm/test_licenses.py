@@ -42,8 +42,8 @@ def test_notices_and_full_texts_get_their_labels(spark):
 
 def test_base_phrases_in_odd_rows(spark):
     long = prose(random.Random(10), 100_000)
-    rows = [(1, "cc by nc, CC-BY-NC;under the\nMIT license"), (2, f"{long} cc by nc"), (3, "cc by"), (4, "nc écc by nc")]
-    rows += [(5, None), (6, ""), (6, ""), (None, "cc_by_nc")]
+    rows = [(1, "cc by nc, CC-BY-NC;under the\nMIT license"), (2, f"{long} cc by nc"), (3, "cc by")]
+    rows += [(4, "nc écc by nc"), (5, None), (6, ""), (6, ""), (None, "cc_by_nc")]
     assert_rows(
         scan_licenses(documents(spark, rows)).drop("labels", "score", "matches"),
         [
@@ -62,7 +62,7 @@ def test_an_automaton_accepts_what_the_equivalent_regular_expression_does(spark)
     template, pattern = "(a | b c) [c [a] b] <gap:1-2> (a a | [b] c)", r"(a|bc)(ca?b)?.{1,2}(aa|b?c)"
     rng = random.Random(11)
     texts = ["".join(rng.choices("abcd", k=rng.randint(0, 14))) for _ in range(300)]
-    found = scan_licenses(documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]), [("x", template)], [])
+    found = scan_licenses(documents(spark, enumerate(map(" ".join, texts))), [("x", template)], [])
     for n, matches in rows_of(found.select("doc_id", "matches")):
         spans = [(a, b) for b in range(len(texts[n]) + 1) for a in range(b) if re.fullmatch(pattern, texts[n][a:b])]
         outermost = [(a, b) for a, b in spans if sum(c <= a and b <= d for c, d in spans) == 1]

@@ -43,7 +43,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary):
 
 
 def test_written_sequences_decode_to_every_row(spark, vocabulary, tmp_path):
-    rows = [*tangled_documents(), (7, "q" * 10_000), (8, " " * 10_000), (9, "<|endoftext|>"), *[(10, "ka " * 300)] * 200]
+    rows = [*tangled_documents(), (7, "q" * 10_000), (8, " " * 10_000), (9, "<|endoftext|>")]
+    rows += [(10, "ka " * 300)] * 200
     docs, options = documents(spark, rows), {"length": 128, "shard_bytes": 50_000}
     written = write_sequences(pack_documents(docs, vocabulary, **options), str(tmp_path / "out"))
     table = pq.read_table(tmp_path / "out")

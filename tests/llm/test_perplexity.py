@@ -41,7 +41,8 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     # Deliberately corrupted text, made up for the test.
     rows += [(n, prose(rng, 200).replace(" ", "$$ "), "ab"[n % 2]) for n in range(180, 200)]
     labels = [*((n, 1) for n in range(60)), (0, 1), (190, 0), (191, None), (None, 1), (999, 1)]
-    result = judge_quality(documents(spark, [*rows, (200, None, "a")]), with_clashes(inline_rows(spark, labels, LABELS)))
+    docs = documents(spark, [*rows, (200, None, "a")])
+    result = judge_quality(docs, with_clashes(inline_rows(spark, labels, LABELS)))
     assert_rows(result.select("doc_id", "kept"), [(n, n < 180) for n in range(201)])
 
 
