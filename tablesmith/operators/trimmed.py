@@ -1,4 +1,4 @@
-"""Trimmed means, exact and estimated."""
+"""Trimmed means: from the counts of all values, or with a sketch that finds the few values that matter."""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -6,14 +6,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import lookup, with_keys
+from tablesmith.operators.joins import lookup
 from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.sources.scratch import materialize
 
 # The sketch misplaces a quantile by at most one part in this many values.
 SKETCH_ACCURACY = 10_000
-# The kept range is cut into this many equal steps, whose limits are read from the sketch.
-GRID_STEPS = 2_000
 
 
 def _share(trim: float) -> Fraction:
@@ -50,42 +48,31 @@ def trimmed_totals(rows: DataFrame, value: str, trim: float, keys: Sequence[str]
     )
 
 
-def estimate_trimmed_mean(
-    rows: DataFrame, value: str, trim: float, keys: Sequence[str], tolerance: float = 0.01
-) -> DataFrame:
-    """Estimate ``low_cut``, ``median``, ``high_cut`` and ``trimmed_mean`` from one quantile sketch per group.
+def estimate_trimmed_mean(rows: DataFrame, value: str, trim: float, keys: Sequence[str]) -> DataFrame:
+    """Estimate ``low_cut``, ``median`` and ``high_cut`` from one quantile sketch per group, and add ``trimmed_mean``.
 
-    The mean is the average height of the sketched quantile curve between the cuts. The curve only rises,
-    so its total rise bounds the error. A group whose bound exceeds ``tolerance`` times the mean (or times
-    one, if that is larger) has its mean computed exactly instead. ``known`` counts the non-null values.
+    The sketch brackets each cut. Values between the brackets are surely kept and those outside surely dropped, so
+    they are only summed, and just the few within the brackets are put in order. The mean is therefore exact at every
+    size. ``known`` counts the non-null values.
     """
-    share = float(_share(trim))
-    step = (1 - 2 * share) / GRID_STEPS
-    margin = 0.002
-    grid = f"sequence(0, {GRID_STEPS})"
-    points = [max(share - margin, 0), *(share + step * i for i in range(GRID_STEPS + 1)), 1 - share + margin]
-    listed = ", ".join(f"{min(point, 1)}D" for point in points)
-    known = rows.where(f"{value} IS NOT NULL")
-    curves = known.groupBy(*keys).agg(
-        F.count("*").alias("known"),
-        F.expr(f"percentile_approx({value}, array({listed}), {SKETCH_ACCURACY}) AS curve"),
+    share, margin = float(_share(trim)), 2 / SKETCH_ACCURACY
+    points = [min(max(cut + shift, 0.0), 1.0) for cut in (share, 1 - share) for shift in (-margin, 0, margin)]
+    known = materialize(rows.select(*keys, value).where(f"{value} IS NOT NULL"))
+    curve = F.percentile_approx(value, [*points, 0.5], SKETCH_ACCURACY).alias("_at")
+    curves = materialize(known.groupBy(*keys).agg(curve))
+
+    is_inner = f"{value} > _at[2] AND {value} < _at[3]"
+    stand_ins = lookup(known, curves, keys, "inner").selectExpr(
+        *keys,
+        f"IF({is_inner}, _at[2], least(greatest({value}, _at[0]), _at[5])) AS _stand_in",
+        f"IF({is_inner}, {value} - _at[2], 0) AS _excess",
     )
-    estimates = materialize(
-        curves.selectExpr(
-            *keys,
-            "known",
-            "curve[1] AS low_cut",
-            f"curve[{1 + GRID_STEPS // 2}] AS median",
-            f"curve[{1 + GRID_STEPS}] AS high_cut",
-            f"aggregate({grid}, 0D, (total, i) -> total + curve[i + 1]) / {GRID_STEPS + 1} AS trimmed_mean",
-            f"1D / {SKETCH_ACCURACY} + 2D / known AS _slip",
-            "double(element_at(curve, -1) - curve[0]) AS _rise",
-        )
+    excess = stand_ins.groupBy(*keys).agg(F.sum("_excess").alias("_excess"))
+    return lookup(lookup(curves, excess, keys), trimmed_totals(stand_ins, "_stand_in", trim, keys), keys).selectExpr(
+        *keys,
+        "known",
+        "_at[1] AS low_cut",
+        "_at[6] AS median",
+        "_at[4] AS high_cut",
+        "double(kept_total + _excess) / kept AS trimmed_mean",
     )
-    bound = f"_rise * ({step}D + _slip) / {1 - 2 * share}D"
-    doubtful = estimates.where(f"_slip > {margin} OR {bound} > {tolerance} * greatest(abs(trimmed_mean) - {bound}, 1)")
-    if not doubtful.isEmpty():
-        exact = trimmed_totals(with_keys(known, doubtful, keys), value, trim, keys)
-        estimates = lookup(estimates, exact.selectExpr(*keys, "double(kept_total) / kept AS _exact"), keys)
-        estimates = estimates.withColumn("trimmed_mean", F.coalesce("_exact", "trimmed_mean"))
-    return estimates.drop("_slip", "_rise", "_exact")

@@ -93,7 +93,7 @@ def trimmed_total_by_country(invoices: DataFrame, customers: DataFrame, trim: fl
 
 
 def estimate_typical_amounts(items: DataFrame, invoices: DataFrame, trim: float = TRIM) -> DataFrame:
-    """Per year: the cuts and median of line amounts to 0.01% of rank, and their trimmed mean to 1%."""
+    """Per year: the cuts and median of line amounts to 0.01% of rank, and their trimmed mean."""
     dated = items.join(invoices.where("invoice_date IS NOT NULL"), "invoice_id")
     amounts = dated.select(F.year("invoice_date").alias("year"), line_amount().alias("amount"))
     return estimate_trimmed_mean(amounts, "amount", trim, ["year"]).withColumnRenamed("known", "lines")

@@ -8,6 +8,7 @@ import pytest
 
 from tablesmith.plans.media import baskets, catalogue, discount, people, queries, recommend, sql
 from tablesmith.sources.inputs import inline_rows
+from tests.conftest import table_set
 from tests.support import assert_matches_sql, assert_rows, frame, read_rows, rows_of, run_duckdb
 
 STATED_IN_SQL = {
@@ -42,7 +43,9 @@ def test_query_matches_its_sql(run, sql_dir, query):
     assert_matches_sql(run(query, sql_dir), sql_dir, STATED_IN_SQL[query])
 
 
-def test_approx_typical_amounts(run, data_dir):
+@pytest.mark.parametrize("tables", ["tangled", "sf0.1"])
+def test_approx_typical_amounts(spark, tables, tmp_path_factory):
+    data_dir = table_set(tables, tmp_path_factory)
     exact = run_duckdb(
         data_dir,
         """SELECT year(invoice_date) AS year, list_sort(list(unit_price * quantity)) AS amounts
@@ -50,7 +53,7 @@ def test_approx_typical_amounts(run, data_dir):
         WHERE unit_price * quantity IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL""",
     )
     by_year = {row["year"]: row["amounts"] for row in exact.to_pylist()}
-    rows = rows_of(run(queries.approx_typical_amounts, data_dir))
+    rows = rows_of(queries.approx_typical_amounts(spark, data_dir))
     assert_rows([row[:2] for row in rows], [(year, len(amounts)) for year, amounts in by_year.items()])
     for year, n, *cuts, mean in rows:
         amounts = by_year[year]
