@@ -153,7 +153,9 @@ def store_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.orphan_keys({name: read_table(spark, data_dir, name) for name in names})
 
 
-def recommend_tracks(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def recommend_tracks(
+    spark: SparkSession, data_dir: str, places: int = 10, min_gain: float = recommend.MIN_GAIN
+) -> DataFrame:
     """The unbought tracks to offer each customer, learned from purchases and playlists."""
     tables = read_tables(spark, data_dir, "invoice_items", "invoices", "tracks", "playlist_tracks")
-    return recommend.recommend_tracks(*tables, places)
+    return recommend.recommend_tracks(*tables, places, min_gain)

@@ -14,14 +14,19 @@ from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.operators.selection import first_per_key, top_per_key
 from tablesmith.sources.scratch import materialize
 
-# How often tracks and collections choose their taste again after the first choice by album.
-REFINEMENTS = 1
+# Tastes count as stable once choosing them again raises the modularity, which is at most 1, by no more than this.
+MIN_GAIN = 0.02
 # A taste's shares are smoothed towards overall popularity with the weight of this many collections.
 PRIOR_WEIGHT = 5
 
 
 def recommend_tracks(
-    items: DataFrame, invoices: DataFrame, tracks: DataFrame, playlist_tracks: DataFrame, places: int
+    items: DataFrame,
+    invoices: DataFrame,
+    tracks: DataFrame,
+    playlist_tracks: DataFrame,
+    places: int,
+    min_gain: float = MIN_GAIN,
 ) -> DataFrame:
     """Each invoiced customer's best ``places`` unbought tracks, with ``rank``, ``score`` and ``basis``.
 
@@ -35,7 +40,7 @@ def recommend_tracks(
     )
     first_tastes = tracks.selectExpr("track_id", "coalesce(album_id, xxhash64(track_id)) AS taste")
     holdings = materialize(collections.distinct().join(first_tastes, "track_id"))
-    tastes = learn_tastes(holdings)
+    tastes = learn_tastes(holdings, min_gain)
     holdings = holdings.drop("taste").join(tastes, ["bought", "owner"])
     charts = materialize(_charts(holdings, tastes))
 
@@ -51,15 +56,18 @@ def recommend_tracks(
     return best.select("customer_id", "rank", "track_id", "score", "basis")
 
 
-def learn_tastes(holdings: DataFrame, refinements: int = REFINEMENTS) -> DataFrame:
-    """The ``taste`` of each collection, from holdings that carry a first taste of their track."""
-    owner, total = ["bought", "owner"], holdings.count()
+def learn_tastes(holdings: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+    """The ``taste`` of each collection, from holdings that carry a first taste of their track.
+
+    Tracks and collections choose in turn until the modularity rises by no more than ``min_gain``.
+    """
+    owner, total = ["bought", "owner"], max(holdings.count(), 1)
     links = holdings.drop("taste")
-    tastes = _vote(holdings, owner, total)
-    for _ in range(refinements):
+    tastes, reached = _vote(holdings, owner, total), -1.0
+    while (modularity := (tastes.agg(F.sum("surplus")).first()[0] or 0) / total) > reached + min_gain:
         of_tracks = _vote(links.join(tastes, owner), ["track_id"], total)
-        tastes = _vote(links.join(of_tracks, "track_id"), owner, total)
-    return tastes
+        tastes, reached = _vote(links.join(of_tracks, "track_id"), owner, total), modularity
+    return tastes.drop("surplus")
 
 
 def _vote(holdings: DataFrame, voter: list[str], total: int) -> DataFrame:
@@ -67,8 +75,8 @@ def _vote(holdings: DataFrame, voter: list[str], total: int) -> DataFrame:
     votes = materialize(holdings.groupBy(*voter, "taste").count())
     spread = lookup(votes, votes.groupBy("taste").agg(F.sum("count").alias("volume")), ["taste"], "inner")
     spread = lookup(spread, votes.groupBy(*voter).agg(F.sum("count").alias("degree")), voter, "inner")
-    surplus = F.expr(f"count - degree * (volume / {max(total, 1)})")
-    return materialize(first_per_key(spread, voter, [surplus.desc(), "taste"]).select(*voter, "taste"))
+    spread = spread.withColumn("surplus", F.expr(f"count - degree * (volume / {total})"))
+    return materialize(first_per_key(spread, voter, [F.desc("surplus"), "taste"]).select(*voter, "taste", "surplus"))
 
 
 def _charts(holdings: DataFrame, tastes: DataFrame) -> DataFrame:
