@@ -19,10 +19,10 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # tokens are English if it has three other languages.
 PRODUCTION_MIXTURE = mixing.Mixture(
     domain_of_source={
-        **dict.fromkeys(["src1", "src2", "src3", "src4"], "reference"),
+        **dict.fromkeys(["src1", "src2", "src3", "src4"], "encyclopedia"),
         **dict.fromkeys(["src5", "src6", "src7", "src8", "src9"], "books"),
     },
-    domain_weights={"web": 5, "books": 3, "reference": 2},
+    domain_weights={"web": 5, "books": 3, "encyclopedia": 2},
     language_weights={"en": 3},
     max_epochs=2,
 )
