@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.llm.arrays import bounds_of, gram_hashes, gram_starts, owners, ranges, slices
-from tablesmith.llm.corpus import text_rows, whole_text
+from tablesmith.llm.corpus import broadcast_if_few, text_rows, whole_text
 from tablesmith.llm.texts import CHUNK_BYTES, chunks, folded_characters
 from tablesmith.operators.joins import union_all
 from tablesmith.sources.inputs import inline_rows
@@ -106,7 +106,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, with all their columns, whose id is not null and leaks nothing."""
-    leaks = find_leaks(docs, benchmark, rule).select("doc_id")
+    leaks = broadcast_if_few(find_leaks(docs, benchmark, rule).select("doc_id"))
     return docs.where("doc_id IS NOT NULL").join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
 
 

@@ -17,6 +17,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+_MOST_BROADCAST_IDS = 4_000_000
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet``."""
@@ -54,6 +56,11 @@ def identified(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return first_per_key(placed, [placed.columns[rows.columns.index(id_column)]], order).toDF(*rows.columns)
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, marked for broadcast if its count allows, so that the texts it joins need not move."""
+    return F.broadcast(ids) if ids.count() <= _MOST_BROADCAST_IDS else ids
+
+
 def text_bytes(texts: DataFrame) -> int:
     """The size of all texts, by which the number of shards is chosen."""
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

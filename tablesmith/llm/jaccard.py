@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.llm.arrays import bounds_of, find, gram_hashes, group_bounds, lists, mix, owners, ranges
-from tablesmith.llm.corpus import identified, text_rows
+from tablesmith.llm.corpus import broadcast_if_few, identified, text_rows
 from tablesmith.llm.postings import shared_postings
 from tablesmith.llm.texts import chunks, split_words, word_hashes
 from tablesmith.llm.tiles import Pairs, cut_into_tiles, fold_copies, link_classes, link_tiles
@@ -58,7 +58,7 @@ def jaccard_classes(
 
     texts = identified(text_rows(docs)).withColumnRenamed("doc_id", "id")
     members = fold_copies(texts, "id", F.unhex(F.sha2("text", 256)))
-    distinct = texts.join(members.where("id = representative"), "id")
+    distinct = texts.join(broadcast_if_few(members.where("id = representative").select("id", "copies")), "id")
     distinct = materialize(distinct.select("id", "copies", "text", count_shingles("text").alias("n_shingles")))
 
     banded = _size_bands(_neighbourhoods(distinct, ratio, shingle_words), ratio)
@@ -79,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     """One row, with all its columns, of the lowest id of each class of similar documents."""
     kept = jaccard_classes(docs, threshold, shingle_words).where("kept").select("doc_id")
     rows = identified(docs)
-    return rows.join(kept, rows["doc_id"] == kept["doc_id"], "left_semi")
+    return rows.join(broadcast_if_few(kept), rows["doc_id"] == kept["doc_id"], "left_semi")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.llm.corpus import identified, text_rows
+from tablesmith.llm.corpus import broadcast_if_few, identified, text_rows
 from tablesmith.llm.texts import chunks, split_words
 from tablesmith.operators.joins import lookup
 from tablesmith.operators.ordered import Running, running_aggregates
@@ -74,7 +74,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, token_column: str | None = No
 def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The chosen rows with all their columns and whole texts, once for each epoch in which they are chosen."""
     rows = identified(docs)
-    chosen = mix_sources(rows, mixture).select("doc_id")
+    chosen = broadcast_if_few(mix_sources(rows, mixture).select("doc_id"))
     return rows.join(chosen, rows["doc_id"] == chosen["doc_id"]).select(rows["*"])
 
 

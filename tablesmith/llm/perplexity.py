@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.llm.arrays import find, group_bounds, mix, pooled, ranges
-from tablesmith.llm.corpus import identified, text_bytes, text_rows
+from tablesmith.llm.corpus import broadcast_if_few, identified, text_bytes, text_rows
 from tablesmith.llm.kneser_ney import (
     BIGRAM_MASK,
     UNIGRAM_MASK,
@@ -39,7 +39,6 @@ from tablesmith.sources.scratch import keeps_only_result, materialize
 _TO_SCORE = 0
 # Costs are summed as whole multiples of this many bits, so that the sum does not depend on the order.
 _COST_UNIT = 2.0**-20
-_MOST_BROADCAST_IDS = 4_000_000
 
 
 @keeps_only_result
@@ -51,7 +50,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.9) ->
     """
     texts = identified(text_rows(docs, "lang"))
     ids = materialize(labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id"))
-    trusted = texts.join(F.broadcast(ids) if ids.count() <= _MOST_BROADCAST_IDS else ids, "doc_id", "left_semi")
+    trusted = texts.join(broadcast_if_few(ids), "doc_id", "left_semi")
     scores = document_perplexity(texts, train_kneser_ney(trusted))
     return apply_language_thresholds(texts.select("doc_id", "lang").join(scores, "doc_id"), quantile)
 
