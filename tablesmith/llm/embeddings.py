@@ -71,7 +71,7 @@ def embedding_classes(
         in_pass = hashed.where(F.col("table").between(first, first + _TABLES_PER_PASS - 1))
         tiled = cut_into_tiles(in_pass, _BUCKET, F.lit(1 / block_vectors)).join(vectors.drop("scope"), "id")
         links.append(link_tiles(tiled, _BUCKET, partial(_close_pairs, threshold)))
-    return rows.join(link_classes(members, union_all(links)), "id", "left").selectExpr(
+    return rows.join(link_classes(members, union_all(links), vectors.select("id")), "id", "left").selectExpr(
         "id AS vec_id",
         "zeroifnull(n_links) AS n_links",
         "coalesce(component_id, id) AS component_id",

@@ -64,9 +64,8 @@ def jaccard_classes(
     banded = _size_bands(_neighbourhoods(distinct, ratio, shingle_words), ratio)
     share = F.least((1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_texts, F.lit(0.5))
     tiled = cut_into_tiles(banded, _BUCKET, share, needed="at_home").join(distinct.drop("n_shingles"), "id")
-    classes = link_classes(members, link_tiles(tiled, _BUCKET, partial(_similar_pairs, ratio, shingle_words)))
-    sized = lookup(classes, distinct.selectExpr("id AS representative", "n_shingles"), ["representative"])
-    return sized.selectExpr(
+    links = link_tiles(tiled, _BUCKET, partial(_similar_pairs, ratio, shingle_words))
+    return link_classes(members, links, distinct.select("id", "n_shingles")).selectExpr(
         "id AS doc_id",
         "n_shingles",
         "IF(n_shingles > 0, component_id, id) AS component_id",

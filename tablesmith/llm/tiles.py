@@ -66,14 +66,21 @@ def link_tiles(tiled: DataFrame, bucket: Sequence[str], link: Link) -> DataFrame
     return materialize(map_groups(tiled, [*bucket, "tile"], summarize, _LINKS, ["id"]))
 
 
-def link_classes(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id``, the lowest id reachable, to folded ``members``. Copies link each other."""
+def link_classes(members: DataFrame, links: DataFrame, representatives: DataFrame) -> DataFrame:
+    """Add ``n_links`` and ``component_id``, the lowest id reachable, to folded ``members``. Copies link each other.
+
+    Members also get the other columns that ``representatives`` has for their ``id``. All this takes one join, which
+    adaptive execution can split for a huge group of copies.
+    """
     components = connected_components(links.select("id", "root")).toDF("id", "component")
     lowest = components.groupBy("component").agg(F.min("id").alias("lowest"))
-    facts = union_all([links, lookup(components, lowest, ["component"])]).groupBy(F.col("id").alias("representative"))
-    linked = facts.agg(F.sum("n_links").alias("n"), F.min("lowest").alias("lowest"))
+    shared = representatives.drop("id").columns
+    facts = union_all([links, lookup(components, lowest, ["component"]), representatives])
+    linked = facts.groupBy(F.col("id").alias("representative")).agg(
+        F.sum("n_links").alias("n"), *(F.min(name).alias(name) for name in ("lowest", *shared))
+    )
     return lookup(members, linked, ["representative"]).selectExpr(
-        *members.columns, "copies - 1 + zeroifnull(n) AS n_links", "coalesce(lowest, representative) AS component_id"
+        "id", *shared, "copies - 1 + zeroifnull(n) AS n_links", "coalesce(lowest, representative) AS component_id"
     )
 
 
