@@ -27,7 +27,6 @@ from tablesmith.llm.corpus import broadcast_if_few, identified, text_rows
 from tablesmith.llm.postings import shared_postings
 from tablesmith.llm.texts import chunks, split_words, word_hashes
 from tablesmith.llm.tiles import Pairs, cut_into_tiles, fold_copies, link_classes, link_tiles
-from tablesmith.operators.joins import lookup
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
 _BUCKET = ("leader", "band")
