@@ -22,6 +22,8 @@ from tablesmith.operators.selection import first_per_key
 from tablesmith.sources.inputs import inline_rows
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
+_LANES_PER_PARTITION = 4
+
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words: int = 12) -> DataFrame:
     """Remove every word within ``min_words`` consecutive words that a document with a lower id also has.
@@ -60,17 +62,19 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _with_leaders(runs: DataFrame, count: int) -> DataFrame:
     """Every run but the first of its seed, with that first one as ``leader``.
 
-    The leaders of crowded seeds, fewer than there are shuffle partitions, are broadcast, so their runs never meet.
+    A crowded seed is salted over several lanes, each of which gets a copy of its leader. The table of such seeds is
+    broadcast: it has fewer than ``_LANES_PER_PARTITION`` rows for each shuffle partition.
     """
-    order, run = ["doc_id", "start"], F.struct("doc_id", "start", "offset", "words")
-    limit = crowd_size(runs, count)
-    sizes = runs.groupBy("seed").count().where(F.col("count") > limit)
-    in_crowd = F.col("seed").isin([row.seed for row in sizes.collect()] if count > limit else [])
-    leaders = first_per_key(runs.where(in_crowd), ["seed"], order).select("seed", run.alias("leader"))
-    crowded = runs.where(in_crowd).join(F.broadcast(leaders), "seed")
-    seed = Window.partitionBy("seed").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    others = runs.where(~in_crowd).withColumn("leader", F.nth_value(run, 1).over(seed))
-    return crowded.unionByName(others).where("doc_id <> leader.doc_id OR start <> leader.start")
+    order, lane_size = ["doc_id", "start"], crowd_size(runs, count) / _LANES_PER_PARTITION
+    crowds = runs.groupBy("seed").agg(F.ceil(F.count("*") / lane_size).alias("lanes")).where("lanes > 1")
+    counted = runs.join(F.broadcast(crowds), "seed", "left")
+    salted = counted.withColumn("lane", F.pmod(F.xxhash64(*order), F.nvl("lanes", F.lit(1))))
+    leaders = first_per_key(counted.where("lanes > 1"), ["seed"], order)
+    laned = salted.unionByName(leaders.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")))
+
+    lane = Window.partitionBy("seed", "lane").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    led = laned.withColumn("leader", F.nth_value(F.struct(*order, "offset", "words"), 1).over(lane))
+    return led.where("doc_id <> leader.doc_id OR start <> leader.start")
 
 
 def _extend(runs: DataFrame, window: int) -> DataFrame:
