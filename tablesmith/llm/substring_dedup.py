@@ -62,15 +62,16 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _with_leaders(runs: DataFrame, count: int) -> DataFrame:
     """Every run but the first of its seed, with that first one as ``leader``.
 
-    A crowded seed is salted over several lanes, each of which gets a copy of its leader. The table of such seeds is
-    broadcast: it has fewer than ``_LANES_PER_PARTITION`` rows for each shuffle partition.
+    A crowded seed is salted over several lanes, each of which gets a copy of its leader. Such seeds are listed in
+    the plan: there are fewer than ``_LANES_PER_PARTITION`` of them for each shuffle partition.
     """
     order, lane_size = ["doc_id", "start"], crowd_size(runs, count) / _LANES_PER_PARTITION
     crowds = runs.groupBy("seed").agg(F.ceil(F.count("*") / lane_size).alias("lanes")).where("lanes > 1")
-    counted = runs.join(F.broadcast(crowds), "seed", "left")
-    salted = counted.withColumn("lane", F.pmod(F.xxhash64(*order), F.nvl("lanes", F.lit(1))))
-    leaders = first_per_key(counted.where("lanes > 1"), ["seed"], order)
-    laned = salted.unionByName(leaders.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")))
+    needed = dict(crowds.collect())
+    in_crowd, lanes = F.col("seed").isin(list(needed)), max(needed.values(), default=1)
+    salted = runs.withColumn("lane", F.when(in_crowd, F.pmod(F.xxhash64(*order), F.lit(lanes))).otherwise(0))
+    leaders = first_per_key(runs.where(in_crowd), ["seed"], order)
+    laned = salted.unionByName(leaders.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))")))
 
     lane = Window.partitionBy("seed", "lane").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     led = laned.withColumn("leader", F.nth_value(F.struct(*order, "offset", "words"), 1).over(lane))
