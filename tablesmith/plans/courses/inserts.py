@@ -26,22 +26,22 @@ _FIRST_REASON = f"""CASE
 END"""
 
 
-def judge_inserts(inserts: DataFrame, stored: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
-    """Add to distinct inserts the first ``reason`` to refuse them, null if there is none.
+def judge_inserts(outlines: DataFrame, stored: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
+    """``(change_id, reason)`` for the distinct outlines of inserts: the first reason to refuse each, or null.
 
     ``stored`` holds each target's rows before the first insert.
     """
 
     def taken_since(target: str, candidates: DataFrame, scope: str) -> DataFrame:
         key = KEYS[target]
-        held = with_keys(stored[target], screened, [scope]).selectExpr(*key, BEFORE_ALL)
+        held = with_keys(stored[target], outlines, [scope]).selectExpr(*key, BEFORE_ALL)
         claims = candidates.select(*key, "change_id").union(held)
         return claims.groupBy(*key).agg(F.min("change_id").alias(f"{target}_since"))
 
-    screened = materialize(rules.screen(inserts))
-    known = screened.select("change_id", "target", *KEYS["link"], "bad_email", "missing_value", "unknown_affiliation")
+    outlines = materialize(outlines)
+    known = outlines.drop("action", "sound")
     for parent, key in PARENTS.items():
-        since = taken_since(parent, screened.where(f"sound AND target = '{parent}'"), key)
+        since = taken_since(parent, outlines.where(f"sound AND target = '{parent}'"), key)
         known = lookup_known(known, since, [key], "change_id")
     known = materialize(known)
 
@@ -53,5 +53,4 @@ def judge_inserts(inserts: DataFrame, stored: Mapping[str, DataFrame], rules: Ru
         places = top_per_key(pairs, ["module_number"], ["link_since"], rules.author_cap, "place")
         filled = places.where(f"place = {rules.author_cap}").selectExpr("module_number", "link_since AS full_since")
         known = lookup_known(known, filled, ["module_number"], "change_id")
-    refusals = known.selectExpr("change_id", f"{_FIRST_REASON} AS reason").dropna()
-    return materialize(screened.select(*inserts.columns).join(refusals, "change_id", "left"))
+    return known.selectExpr("change_id", f"{_FIRST_REASON} AS reason")

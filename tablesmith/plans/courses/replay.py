@@ -32,18 +32,18 @@ END"""
 
 
 class Replay(NamedTuple):
-    """``judged`` changes with ``reason``, ``links_removed`` and ``survives``; ``removed`` stored rows."""
+    """``verdicts`` as ``(change_id, reason, links_removed, survives)``, and the ``removed`` stored rows."""
 
-    judged: DataFrame
+    verdicts: DataFrame
     removed: DataFrame
 
 
 def judge_changes(
-    changes: DataFrame, stored: Mapping[str, DataFrame], rules: Rules, wave_size: int = WAVE_SIZE
+    outlines: DataFrame, stored: Mapping[str, DataFrame], rules: Rules, wave_size: int = WAVE_SIZE
 ) -> Replay:
-    """Work out what distinct changes do to ``stored``, which holds each target's rows before the first."""
-    screened = materialize(rules.screen(changes))
-    steps = screened.selectExpr(
+    """Work out from their distinct outlines what changes do to ``stored``, each target's rows before the first."""
+    outlines = materialize(outlines)
+    steps = outlines.selectExpr(
         "change_id",
         "change_id AS since",
         "action",
@@ -64,14 +64,14 @@ def judge_changes(
 
     ended = links.where("status = 'admitted'").select("until").union(old.where(is_link).select("until"))
     cascades = ended.dropna().groupBy(F.col("until").alias("change_id")).count()
-    judged = screened.join(outcomes.select("change_id", "status", "until"), "change_id", "left")
-    judged = judged.join(cascades, "change_id", "left").selectExpr(
-        *changes.columns,
+    judged = outlines.join(outcomes.select("change_id", "status", "until"), "change_id", "left")
+    verdicts = judged.join(cascades, "change_id", "left").selectExpr(
+        "change_id",
         f"{_REASON} AS reason",
         "coalesce(count, 0) AS links_removed",
         "action = 'insert' AND status <=> 'admitted' AND until IS NULL AS survives",
     )
-    return Replay(materialize(judged), old.where("until IS NOT NULL").select("change_id", "target"))
+    return Replay(verdicts, old.where("until IS NOT NULL").select("change_id", "target"))
 
 
 def _touched_rows(steps: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:

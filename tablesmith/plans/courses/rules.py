@@ -44,6 +44,11 @@ class Rules:
         }
         return changes.withColumns(faults).withColumn("sound", is_insert() & ~F.expr(" OR ".join(faults)))
 
+    def outline(self, changes: DataFrame) -> DataFrame:
+        """Cut changes down to their ids, keys and faults, so that they are judged without moving their texts."""
+        faults = ("bad_email", "missing_value", "unknown_affiliation")
+        return self.screen(changes).select("change_id", "action", "target", *KEYS["link"], *faults, "sound")
+
 
 ALL_RULES = Rules()
 KEYS_ONLY = Rules(email_pattern=None, author_cap=None)

@@ -64,8 +64,9 @@ def read_targets(store: TableStore) -> dict[str, DataFrame]:
 def insert_rows(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULES, audit: bool = True) -> None:
     """Try the inserts one by one: store those that pass, log them if asked, and quarantine the rest."""
     create_tables(store, rules)
-    judged = judge_inserts(_fresh(changes.where(is_insert()), store), read_targets(store), rules)
-    store.commit(append=_appends(_without_deletes(judged), store, audit))
+    inserts = changes.where(is_insert())
+    verdicts = judge_inserts(_fresh(rules.outline(inserts), store), read_targets(store), rules)
+    store.commit(append=_appends(_without_deletes(_with_values(verdicts, inserts)), store, audit))
 
 
 @frees_scratch
@@ -83,9 +84,9 @@ def insert_statements(changes: DataFrame, store: TableStore, rules: Rules = ALL_
 def apply_changes(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULES) -> None:
     """Apply inserts and cascading deletes in order. Accepted inserts are logged, also those deleted again."""
     create_tables(store, rules)
-    judged, removed = judge_changes(_fresh(changes, store), read_targets(store), rules)
+    verdicts, removed = judge_changes(_fresh(rules.outline(changes), store), read_targets(store), rules)
     deletes = {} if removed.isEmpty() else _per_target(TARGETS, removed)
-    store.commit(append=_appends(judged, store, audit=True), delete=deletes)
+    store.commit(append=_appends(_with_values(verdicts, changes), store, audit=True), delete=deletes)
 
 
 def import_rows(changes: DataFrame, store: TableStore) -> None:
@@ -147,6 +148,11 @@ def _fresh(changes: DataFrame, store: TableStore) -> DataFrame:
     return unseen(changes.distinct(), seen, "change_id")
 
 
+def _with_values(verdicts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The judged changes in full. Deliveries of one id are equal, so one shuffle serves to fold and to join them."""
+    return materialize(changes.dropDuplicates(["change_id"]).join(verdicts, "change_id"))
+
+
 def _without_deletes(judged: DataFrame) -> DataFrame:
     return judged.selectExpr("*", "0 AS links_removed", "reason IS NULL AS survives")
 

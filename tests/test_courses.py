@@ -89,8 +89,8 @@ def test_a_delete_frees_a_place_and_leaves_the_logs(spark, store):
 @pytest.mark.parametrize("rules", [ALL_RULES, KEYS_ONLY])
 def test_a_hot_module_is_replayed_in_waves(spark, scattered, rules):
     rows = course_rows(Random(2), 700)
-    changes = frame(spark, "course_changes", rows).distinct()
-    judged, _ = judge_changes(changes, nothing_stored(spark), rules, wave_size=40)
+    outlines = rules.outline(frame(spark, "course_changes", rows)).distinct()
+    judged, _ = judge_changes(outlines, nothing_stored(spark), rules, wave_size=40)
     expected = Courses(all_rules=rules is ALL_RULES).replay(as_dicts("course_changes", rows))
     assert_rows(judged.selectExpr("change_id", "reason IS NULL", "links_removed", "survives"), expected)
 
