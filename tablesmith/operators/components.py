@@ -39,7 +39,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component`` to rows that name a node; a node without edges is its own component."""
-    labelled = lookup(rows, connected_components(edges).toDF(node, "component"), [node])
+    return with_components(rows, node, connected_components(edges))
+
+
+def with_components(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """``label_components`` for ``(node, component)`` labels that have been found already."""
+    labelled = lookup(rows, components.toDF(node, "component"), [node])
     return labelled.withColumn("component", F.coalesce("component", node))
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.money import from_cents, to_cents
-from tablesmith.operators.components import label_components, star_edges
+from tablesmith.operators.components import connected_components, star_edges, with_components
 from tablesmith.operators.joins import flag_keys, lookup, union_all
 from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.operators.waves import WAVE_SIZE, settle_in_waves, with_values
+from tablesmith.session import run_together
 from tablesmith.sources.scratch import materialize
 
 PRICE = "decimal(18,2)"
@@ -68,10 +69,14 @@ def settle_requests(
     priced = materialize(with_prices(requests, tracks, items, own_lines_only))
     viable = priced.where("reason IS NULL").drop("reason").withColumns({name: to_cents(name) for name in _MONEY})
     if own_lines_only:
-        grouped = viable.withColumn("component", F.col("track_id"))
+        grouped = _with_running_sums(viable).withColumn("component", F.col("track_id"))
     else:
-        grouped = label_components(viable, "track_id", star_edges(viable, ["invoice_line_id"], "track_id"))
-    sure, doubtful = _split_at_first_failure(grouped)
+        edges = star_edges(viable, ["invoice_line_id"], "track_id")
+        summed, groups = run_together(
+            viable.sparkSession, lambda: _with_running_sums(viable), lambda: connected_components(edges)
+        )
+        grouped = with_components(summed, "track_id", groups)
+    sure, doubtful = _split_at_first_failure(materialize(grouped))
     walked = settle_in_waves(_resume(doubtful, sure), ["component"], ["request_id"], _walk, _resume, wave_size)
     settled = sure.unionByName(walked).withColumns({name: from_cents(name) for name in _MONEY})
     return union_all(
@@ -82,17 +87,21 @@ def settle_requests(
     )
 
 
-def _split_at_first_failure(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The requests before their group's first failure with the prices that they leave, and the others unchanged."""
-    summed = requests
+def _with_running_sums(requests: DataFrame) -> DataFrame:
+    """Add how far each of a request's prices has moved before it, if all earlier requests commit."""
     for key, price in _PRICED_BY.items():
-        summed = running_aggregates(summed, [key], ["request_id"], **{f"{price}_moved": Running("sum", "amount")})
-    summed = materialize(summed)
+        requests = running_aggregates(requests, [key], ["request_id"], **{f"{price}_moved": Running("sum", "amount")})
+    return requests
+
+
+def _split_at_first_failure(summed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests before their group's first failure with the prices that they leave, and the others unchanged."""
+    columns = [*REQUEST, *_PRICED_BY.values(), "component"]
     after = {price: F.col(price) + F.col(f"{price}_moved") + F.col("amount") for price in _PRICED_BY.values()}
     failures = summed.where(F.least(*after.values()) < 0).groupBy("component").agg(F.min("request_id").alias("failure"))
     marked, is_sure = lookup(summed, failures, ["component"]), F.expr("failure IS NULL OR request_id < failure")
     sure, doubtful = marked.where(is_sure).withColumns(after), marked.where(~is_sure)
-    return sure.select(*requests.columns), doubtful.select(*requests.columns)
+    return sure.select(*columns), doubtful.select(*columns)
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
