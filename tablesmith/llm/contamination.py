@@ -3,13 +3,13 @@
 The filter is that of Rasmussen, Stoye and Myers (2006). A passage of m characters that occurs with at most k edits
 shares m - q + 1 - kq of its q-grams with the text, on k + 1 neighbouring diagonals. Diagonals are counted in bands
 that overlap by half, so some band holds them all, and only bands that reach the bound are aligned. No match is lost.
+An item's q-grams are indexed once, and a window slides over the hits in a band, so a passage may start anywhere.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +18,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.llm.arrays import bounds_of, gram_hashes, gram_starts, owners, ranges, slices
+from tablesmith.llm.arrays import bounds_of, gram_hashes, gram_starts, group_bounds, mix, owners, ranges, slices
 from tablesmith.llm.corpus import broadcast_if_few, text_rows, whole_text
 from tablesmith.llm.texts import CHUNK_BYTES, chunks, folded_characters
 from tablesmith.operators.joins import union_all
 from tablesmith.sources.inputs import inline_rows
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
-_LEAKS = "doc_id bigint, item_id bigint, n_passages bigint, edits bigint"
+_LEAKS = "doc_id bigint, item_id bigint, passage bigint, edits bigint"
+_PIECE_PASSAGES = 1 << 12
 _HITS_AT_ONCE = 1 << 19
 _BANDS_AT_ONCE = 1 << 13
 
@@ -34,21 +35,20 @@ _BANDS_AT_ONCE = 1 << 13
 class LeakRule:
     """What counts as a leak. Texts are compared in lower case, with white space and punctuation as single spaces.
 
-    Each item is cut into passages of ``passage_chars`` characters, one every ``stride`` characters and one at its
-    end. A document leaks the item if it holds a passage with at most ``error_rate`` edits per character. A shorter
-    item is one passage, with no more edits than leave one q-gram whole. Items of fewer than ``min_chars`` characters,
-    null and empty ones included, would occur by chance and are not searched for.
+    Any ``passage_chars`` consecutive characters of an item are a passage. A document leaks the item if it holds a
+    passage with at most ``error_rate`` edits per character. A shorter item is one passage, with no more edits than
+    leave one q-gram whole. Items of fewer than ``min_chars`` characters, null and empty ones included, would occur by
+    chance and are not searched for.
     """
 
     passage_chars: int = 80
-    stride: int = 20
     error_rate: float = 0.08
     q: int = 10
     min_chars: int = 24
 
     def __post_init__(self):
-        if not (0 < self.q <= self.min_chars <= self.passage_chars and self.stride > 0):
-            raise ValueError("0 < q <= min_chars <= passage_chars and a positive stride are required")
+        if not 0 < self.q <= self.min_chars <= self.passage_chars:
+            raise ValueError("0 < q <= min_chars <= passage_chars is required")
         if not 0 <= int(self.error_rate * self.passage_chars) < self.passage_chars // self.q:
             raise ValueError("at this error rate a passage need not keep any q-gram whole; lower q")
 
@@ -58,14 +58,21 @@ class LeakRule:
 
 
 class _Index(NamedTuple):
-    """Distinct passages, one per column of ``characters``, and their q-grams in hash order."""
+    """Distinct pieces of items, end to end in ``characters``, and their q-grams in hash order.
 
-    items: list[list[int | None]]
+    A passage goes by the place where it starts. ``lengths`` has the length of each piece's passages, ``digests`` the
+    hash of each passage, and ``is_first`` whether it is the first with that wording in its piece.
+    """
+
+    items: pa.ListArray
     characters: np.ndarray
+    bounds: np.ndarray
+    piece_at: np.ndarray
     lengths: np.ndarray
+    digests: np.ndarray
+    is_first: np.ndarray
     grams: np.ndarray
-    gram_passages: np.ndarray
-    gram_offsets: np.ndarray
+    gram_places: np.ndarray
     has_prefix: np.ndarray
     prefix_shift: int
 
@@ -76,20 +83,18 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item of ``benchmark (item_id, text)`` that it leaks.
 
-    ``n_passages`` counts the item's passages found, and ``edits`` is the distance of the closest. The benchmark is
-    indexed and broadcast in blocks of ``block_chars`` passage characters, and each block takes one scan of the
-    documents, which are never shuffled. Rows with the same id, or with none, count as one document or item.
+    ``n_passages`` counts the item's distinct passages found, and ``edits`` is the distance of the closest. The
+    benchmark is indexed and broadcast in blocks of about ``block_chars`` characters, and each block takes one scan of
+    the documents, which are never shuffled. Rows with the same id, or with none, count as one document or item.
     """
     spark, texts = docs.sparkSession, text_rows(docs)
-    found = [inline_rows(spark, [], f"{_LEAKS}, block int")]
-    for number, passages in enumerate(batched(_passages(benchmark, rule), -(-block_chars // rule.passage_chars))):
-        index = spark.sparkContext.broadcast(tuple(_build_index(passages, rule)))
-        leaks = materialize(texts.mapInArrow(partial(_search, index, rule), _LEAKS))
-        found.append(leaks.withColumn("block", F.lit(number)))
+    found = [inline_rows(spark, [], _LEAKS)]
+    for pieces in _blocks(benchmark, rule, block_chars):
+        index = spark.sparkContext.broadcast(tuple(_build_index(pieces, rule)))
+        found.append(materialize(texts.mapInArrow(partial(_search, index, rule), _LEAKS)))
         index.destroy()
-    closest = F.min("edits").alias("edits")
-    per_block = union_all(found).groupBy("doc_id", "item_id", "block").agg(F.max("n_passages").alias("n"), closest)
-    return per_block.groupBy("doc_id", "item_id").agg(F.sum("n").alias("n_passages"), closest)
+    leaks = union_all(found).groupBy("doc_id", "item_id")
+    return leaks.agg(F.count_distinct("passage").alias("n_passages"), F.min("edits").alias("edits"))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -110,52 +115,66 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return docs.where("doc_id IS NOT NULL").join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
 
 
-def _passages(benchmark: DataFrame, rule: LeakRule) -> Iterator[tuple[int | None, bytes]]:
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
-    for item_id, text in items.toLocalIterator():
+def _pieces(points: np.ndarray, rule: LeakRule) -> Iterator[bytes]:
+    """A folded item in pieces of bounded length, which overlap so that each passage lies in exactly one."""
+    if len(points) >= rule.min_chars:
+        for start in range(0, max(len(points) - rule.passage_chars, 0) + 1, _PIECE_PASSAGES):
+            yield points[start : start + _PIECE_PASSAGES + rule.passage_chars - 1].tobytes()
+
+
+def _blocks(benchmark: DataFrame, rule: LeakRule, block_chars: int) -> Iterator[list[tuple[int | None, bytes]]]:
+    block, held = [], 0
+    for item_id, text in benchmark.select(F.col("item_id").cast("bigint"), whole_text()).toLocalIterator():
         points = folded_characters(pa.array([text]))[0][1:-1]
-        if len(points) >= rule.min_chars:
-            last = max(len(points) - rule.passage_chars, 0)
-            for start in (*range(0, last, rule.stride), last):
-                yield item_id, points[start : start + rule.passage_chars].tobytes()
+        for piece in _pieces(points, rule):
+            block.append((item_id, piece))
+            held += len(piece) // points.itemsize
+            if held >= block_chars:
+                yield block
+                block, held = [], 0
+    if block:
+        yield block
 
 
-def _build_index(passages: Sequence[tuple[int | None, bytes]], rule: LeakRule) -> _Index:
+def _build_index(pieces: Sequence[tuple[int | None, bytes]], rule: LeakRule) -> _Index:
     items = defaultdict(set)
-    for item_id, passage in passages:
-        items[passage].add(item_id)
+    for item_id, piece in pieces:
+        items[piece].add(item_id)
     points = np.frombuffer(b"".join(items), np.uint32)
-    lengths = np.array([len(passage) // points.itemsize for passage in items])
-    bounds = bounds_of(lengths)
-    passage_at, offset_at = owners(bounds).astype(np.int32), ranges(0, lengths).astype(np.int32)
-    characters = np.zeros((rule.passage_chars, len(items)), np.uint32)
-    characters[offset_at, passage_at] = points
+    bounds = bounds_of(np.array([len(piece) // points.itemsize for piece in items]))
+    lengths = np.minimum(np.diff(bounds), rule.passage_chars)
+    mixed, digests, is_first = mix(points), np.zeros(len(points), np.int64), np.zeros(len(points), bool)
+    for start, end, length in zip(bounds, bounds[1:], lengths.tolist()):
+        hashes = gram_hashes(mixed[start:end], length).view(np.int64)
+        digests[start : start + len(hashes)] = hashes
+        is_first[start + np.unique(hashes, return_index=True)[1]] = True
 
     grams, starts = gram_hashes(points, rule.q), gram_starts(bounds, rule.q)
     starts = starts[np.argsort(grams[starts])]
     shift = max(32 - len(starts).bit_length() - 3, 0)
     has_prefix = np.zeros(1 << (32 - shift), bool)
     has_prefix[grams[starts] >> shift] = True
-    by_gram = (grams[starts], passage_at[starts], offset_at[starts])
-    return _Index([list(ids) for ids in items.values()], characters, lengths, *by_gram, has_prefix, shift)
+    ids = pa.array([list(ids) for ids in items.values()], pa.list_(pa.int64()))
+    passages = (points, bounds, owners(bounds).astype(np.int32), lengths, digests, is_first)
+    return _Index(ids, *passages, grams[starts], starts.astype(np.int32), has_prefix, shift)
 
 
 def _search(shared: Broadcast, rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index = _Index(*shared.value)
     for chunk in chunks(batches, 2 * CHUNK_BYTES):
         points, bounds = folded_characters(chunk["text"])
-        found = defaultdict(dict)
         for rows, passages, diagonals in _promising_bands(index, rule, points, bounds):
             edits = _banded_distances(index, rule, points, bounds[rows], bounds[rows + 1], passages, diagonals)
-            close = edits <= rule.budget(index.lengths[passages])
-            for row, passage, distance in zip(*(column[close].tolist() for column in (rows, passages, edits))):
-                for item_id in index.items[passage]:
-                    found[row, item_id][passage] = min(distance, found[row, item_id].get(passage, distance))
-        if found:
-            ids = chunk["doc_id"].to_pylist()
-            leaks = [(ids[row], item_id, len(hits), min(hits.values())) for (row, item_id), hits in found.items()]
-            columns = [pa.array(column, pa.int64()) for column in zip(*leaks)]
-            yield pa.record_batch(columns, ["doc_id", "item_id", "n_passages", "edits"])
+            close = np.flatnonzero(edits <= rule.budget(index.lengths[index.piece_at[passages]]))
+            if len(close):
+                close = close[np.lexsort((edits[close], passages[close], rows[close]))]
+                closest = close[group_bounds(rows[close], passages[close])[:-1]]
+                items = index.items.take(index.piece_at[passages[closest]])
+                each = np.repeat(closest, items.value_lengths().to_numpy())
+                doc_ids, digests = chunk["doc_id"].take(rows[each]), index.digests[passages[each]]
+                yield pa.record_batch(
+                    {"doc_id": doc_ids, "item_id": items.flatten(), "passage": digests, "edits": edits[each]}
+                )
 
 
 def _band_step(rule: LeakRule) -> int:
@@ -173,21 +192,40 @@ def _promising_bands(
     row_of = np.searchsorted(bounds, places, "right") - 1
     step = _band_step(rule)
     reach = rule.passage_chars + step
-    shape = (len(bounds), len(index.lengths), (len(points) + reach) // step + 1)
+    lead = int(np.diff(index.bounds).max()) + step
+    shape = (len(bounds), len(index.lengths), (len(points) + lead) // step + 1)
 
     for turn in slices(bounds_of(hits), _HITS_AT_ONCE):
         # A match that starts in this turn is counted to its end.
         turn = slice(turn.start, np.searchsorted(places, places[turn.stop - 1] + reach))
-        entries = ranges(first[turn], hits[turn])
-        band = (np.repeat(places[turn], hits[turn]) - index.gram_offsets[entries] + reach) // step
-        keys = np.ravel_multi_index((np.repeat(row_of[turn], hits[turn]), index.gram_passages[entries], band), shape)
-        keys, shared = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-        rows, passages, band = np.unravel_index(keys, shape)
-        lengths = index.lengths[passages]
-        enough = np.flatnonzero(shared >= lengths - rule.q + 1 - rule.budget(lengths) * rule.q)
-        for start in range(0, len(enough), _BANDS_AT_ONCE):
-            chosen = enough[start : start + _BANDS_AT_ONCE]
-            yield rows[chosen], passages[chosen], band[chosen] * step - reach
+        in_index = index.gram_places[ranges(first[turn], hits[turn])]
+        pieces = index.piece_at[in_index]
+        band = (np.repeat(places[turn], hits[turn]) - (in_index - index.bounds[pieces]) + lead) // step
+        keys = np.ravel_multi_index((np.repeat(row_of[turn], hits[turn]), pieces, band), shape)
+        keys, starts, counts = _dense_passages(index, rule, np.concatenate([keys, keys - 1]), np.tile(in_index, 2))
+        for some in slices(bounds_of(counts), _BANDS_AT_ONCE):
+            passages = ranges(starts[some], counts[some])
+            if (new := index.is_first[passages]).any():
+                rows, pieces, band = np.unravel_index(np.repeat(keys[some], counts[some])[new], shape)
+                yield rows, passages[new], band * step - lead + passages[new] - index.bounds[pieces]
+
+
+def _dense_passages(
+    index: _Index, rule: LeakRule, bands: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Band, first passage and size of disjoint runs of passages that hold enough of their band's hits at ``places``."""
+    order = np.lexsort((places, bands))
+    bands, places = bands[order], places[order]
+    pieces = index.piece_at[places]
+    lengths = index.lengths[pieces]
+    # A passage has enough hits if it spans some hit and the one that completes the bound from there.
+    closing = np.arange(len(places)) + lengths - rule.q - rule.budget(lengths) * rule.q
+    lowest = np.maximum(places.take(closing, mode="clip") + rule.q - lengths, index.bounds[pieces])
+    highest = np.minimum(places, index.bounds[pieces + 1] - lengths)
+    enough = (closing < len(places)) & (bands.take(closing, mode="clip") == bands) & (lowest <= highest)
+    bands, lowest, highest = bands[enough], lowest[enough], highest[enough]
+    lowest[1:] = np.maximum(lowest[1:], np.where(bands[1:] == bands[:-1], highest[:-1] + 1, 0))
+    return bands, lowest, highest - lowest + 1
 
 
 def _banded_distances(
@@ -203,9 +241,10 @@ def _banded_distances(
     width = 2 * _band_step(rule)
     places = diagonals + np.arange(rule.passage_chars + width)[:, None]
     text = np.where((text_starts <= places) & (places < text_ends), points.take(places, mode="clip"), 0)
-    lengths, across = index.lengths[passages], np.arange(width, dtype=np.int32)[:, None]
+    lengths, across = index.lengths[index.piece_at[passages]], np.arange(width, dtype=np.int32)[:, None]
     costs, distances = np.zeros((width, len(passages)), np.int32), np.zeros(len(passages), np.int64)
-    for read, character in enumerate(index.characters[:, passages]):
+    characters = index.characters.take(passages + np.arange(rule.passage_chars)[:, None], mode="clip")
+    for read, character in enumerate(characters):
         after = costs + (text[read : read + width] != character)
         np.minimum(after[:-1], costs[1:] + 1, out=after[:-1])
         costs = np.minimum.accumulate(after - across) + across

@@ -31,7 +31,7 @@ def aligned_leaks(rows, items):
     for item_id, item in items:
         item = folded(item).strip()
         last = max(len(item) - 80, 0)
-        passages = {item[start : start + 80] for start in (*range(0, last, 20), last)}
+        passages = {item[start : start + 80] for start in range(last + 1)}
         for doc_id, text in rows:
             distances = [(closest_occurrence(passage, folded(text)), len(passage)) for passage in passages]
             if close := [edits for edits, length in distances if edits <= min(length * 8 // 100, length // 10 - 1)]:
@@ -50,6 +50,27 @@ def test_leaks_are_those_that_full_alignment_of_all_pairs_finds(spark):
     assert_rows(find_leaks(documents(spark, rows), benchmark(spark, items), block_chars=900), expected)
 
 
+def test_a_passage_is_found_at_every_offset_with_all_its_edits(spark):
+    item = "".join(random.Random(9).choices("abcdefgh", k=130))
+    rows = []
+    for start in range(51):
+        # Deliberately corrupted text, made up for the test: the edits leave as few q-grams as they can.
+        letters = list(item[start : start + 80])
+        letters[9:60:10] = "q" * 6
+        rows += [(start, item[start : start + 80]), (100 + start, "".join(letters))]
+        letters[69] = "q"
+        rows.append((200 + start, "".join(letters)))
+    found = find_leaks(documents(spark, rows), benchmark(spark, [(1, item)]))
+    assert_rows(found.select("doc_id", "edits"), [(n, 6 * (n >= 100)) for n, _ in rows if n < 200])
+
+
+def test_passages_of_long_and_repeated_items_count_once_across_blocks(spark):
+    item = "".join(random.Random(10).choices("abcdefgh", k=9000))
+    items = benchmark(spark, [(1, item), (2, "xyz" * 60), (1, item[5:300])])
+    found = find_leaks(documents(spark, [(1, item), (2, "xyz" * 90)]), items, block_chars=4000)
+    assert_rows(found, [(1, 1, 8921, 0), (2, 2, 3, 0)])
+
+
 def test_odd_rows(spark):
     rng = random.Random(8)
     item, long = prose(rng, 14)[:60], prose(rng, 150_000)
