@@ -1,58 +1,110 @@
 """Training a word trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Words lie between ASCII white space, with A to Z in lower case, and are hashed into two million classes. So a trigram
-is one 64-bit key, and no context can have more continuations than a task can hold. A text starts with two start marks
-and stops with an end mark. Every n-gram of the training text is counted and none is pruned.
+Words lie between ASCII white space, with A to Z in lower case, and go by ids of 64 bits, so that the vocabulary grows
+with the text. A text starts with two marks and stops with one. Every n-gram of the training text is counted and none
+is pruned. N-grams are the columns of a matrix: v, u and w for the trigram u v w, and v and w for the bigram v w.
 """
 
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.llm.arrays import group_bounds, group_sums, mix, owners, pooled, ranges
+from tablesmith.llm.arrays import eight_bytes, group_bounds, group_sums, mix, owners, pooled, ranges
 from tablesmith.llm.corpus import text_bytes, whole_text
+from tablesmith.llm.groups import Groups, map_groups
 from tablesmith.llm.postings import BYTES_PER_WORD
-from tablesmith.llm.shards import BLOCKS, SHARD_ENTRIES, Shards, pack, unpack, unpack_all
-from tablesmith.llm.texts import chunks, split_words, word_hashes
-from tablesmith.sources.scratch import materialize
-
-WORD_BITS = 21
-WORD_CLASSES = 1 << WORD_BITS
-START, END = 0, 1
-# The key of the trigram u v w holds v, u and w from the high bits down. These masks leave the keys of v w and of w.
-UNIGRAM_MASK = WORD_CLASSES - 1
-BIGRAM_MASK = ~(UNIGRAM_MASK << WORD_BITS)
+from tablesmith.llm.shards import BLOCKS, SHARD_ENTRIES, Shards, pack, unpack
+from tablesmith.llm.texts import Words, chunks, split_words, word_hashes
+from tablesmith.operators.joins import union_all
+from tablesmith.sources.scratch import keeps_only_result, materialize
+
+# The start of a text is never predicted and its end is never a context, so one mark serves for both.
+MARK = 0
 # For a count of 0, 1, 2 and more, where the training text is too small to estimate discounts.
 _USUAL_DISCOUNTS = (0, 0.5, 1, 1.5)
+_ORDER_AND_WORDS = "<qq"
+_COUNTS = f"order bigint, {BLOCKS}, size bigint, total bigint, counts_of_counts array<bigint>"
+_SPACES = int.from_bytes(b" " * 8)
+_MOST_COUNTING_PASSES = 3
+
+
+class Smoothing(NamedTuple):
+    """The discounts of each order, the sum of the words' continuation counts, and what each word gets on top."""
+
+    discounts: dict[int, np.ndarray]
+    total: int
+    share: float
+
+    def word_probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of words with these continuation counts; an unseen word has the count 0."""
+        return (counts - self.discounts[1][np.minimum(counts, 3)] + self.share) / self.total
 
 
 class KneserNeyModel(NamedTuple):
-    """``counts`` stays a table, of packed (key, count) entries: trigram counts and bigram continuation counts."""
+    """``counts`` stays a table, with blocks of each ``order`` that ``unpack_counts`` reads.
+
+    An entry is an n-gram and its count, which below order 3 is a continuation count. A bigram also has that of its w.
+    """
 
     counts: DataFrame
-    discounts: dict[int, np.ndarray]
-    word_probabilities: np.ndarray
+    smoothing: Smoothing
 
 
-def word_classes(hashes: np.ndarray) -> np.ndarray:
-    """The class of each hashed word, never that of a mark."""
-    return np.maximum((hashes >> (64 - WORD_BITS)).view(np.int64), END + 1)
+def word_ids(words: Words) -> np.ndarray:
+    """A word of up to eight bytes, filled up with spaces, is its own id, which compresses well; others are hashed."""
+    lengths = words.ends - words.starts
+    spare, longer = (8 * np.maximum(8 - lengths, 0)).view(np.uint64), np.flatnonzero(lengths > 8)
+    ids = (eight_bytes(words.data)[words.starts] ^ _SPACES) << spare >> spare
+    ids[longer] = word_hashes(words._replace(starts=words.starts[longer], ends=words.ends[longer]))
+    return ids.view(np.int64)
 
 
-def trigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each word and end mark of the texts, and how many each text has; a text without words has none."""
+def trigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A trigram for each word and end mark of the texts, and how many each text has; a text without words has none."""
     words = split_words(texts, lower=True)
     counts, bounds = np.diff(words.bounds), words.bounds + 3 * np.arange(len(words.bounds))
-    marked = np.full(bounds[-1], START, np.int64)
-    marked[np.arange(len(words.starts)) + 3 * owners(words.bounds) + 2] = word_classes(word_hashes(words))
-    marked[bounds[1:] - 1] = END
-    keys = (marked[1:-1] << WORD_BITS | marked[:-2]) << WORD_BITS | marked[2:]
+    marked = np.full(bounds[-1], MARK, np.int64)
+    marked[np.arange(len(words.starts)) + 3 * owners(words.bounds) + 2] = word_ids(words)
     predicted = counts + (counts > 0)
-    return keys[ranges(bounds[:-1], predicted)], predicted
+    return marked.take(ranges(bounds[:-1], predicted) + [[1], [0], [2]]), predicted
+
+
+def gram_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of all words of each n-gram."""
+    keys = mix(grams[0])
+    for words in grams[1:]:
+        keys = mix(keys + words.view(np.uint64))
+    return keys.view(np.int64)
+
+
+def values_of(wanted: np.ndarray, keys: np.ndarray | pa.Array, *fields: np.ndarray) -> list[np.ndarray]:
+    """Each field's value for each of ``wanted``, or 0 where that is not among the distinct ``keys``."""
+    places = pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(len(keys)).to_numpy()
+    return [np.append(field, 0).take(places) for field in fields]
+
+
+def pack_counts(entries: np.ndarray, order: int) -> bytes:
+    """Pack entries that start with ``order`` words. Hashes do not compress, so each is listed once and numbered."""
+    coded = pa.array(entries[:order].ravel()).dictionary_encode()
+    numbered = np.vstack([coded.indices.to_numpy().reshape(order, -1), entries[order:]])
+    words = coded.dictionary.to_numpy()
+    return struct.pack(_ORDER_AND_WORDS, order, len(words)) + words.tobytes() + pack(numbered)
+
+
+def unpack_counts(block: bytes) -> np.ndarray:
+    """The entries that ``pack_counts`` was given."""
+    (order, size), start = struct.unpack_from(_ORDER_AND_WORDS, block), struct.calcsize(_ORDER_AND_WORDS)
+    words = np.frombuffer(block, np.int64, size, start)
+    entries = unpack(block[start + words.nbytes :])
+    entries[:order] = words.take(entries[:order])
+    return entries
 
 
 def sum_by_key(entries: np.ndarray) -> np.ndarray:
@@ -65,43 +117,103 @@ def sum_by_key(entries: np.ndarray) -> np.ndarray:
 def train_kneser_ney(trusted: DataFrame) -> KneserNeyModel:
     """Count every whole ``text`` of ``trusted``, repeated rows as often as they come.
 
-    Null and wordless texts add nothing, and without any words all classes are equally likely.
+    Null and wordless texts add nothing. The vocabulary is the words seen, the end mark and one unknown word, which
+    stands for each other word. Without any words the last two are equally likely.
     """
     texts = trusted.select(whole_text())
     shards = Shards.holding(texts.sparkSession, text_bytes(texts) // BYTES_PER_WORD)
-    trigrams = _count(texts, lambda batches: (trigram_keys(chunk["text"])[0] for chunk in chunks(batches)), shards)
-    # A lower order counts the distinct words that precede an n-gram, which are the distinct n-grams one order up.
-    bigrams = _count(trigrams, lambda batches: (keys & BIGRAM_MASK for keys, _ in unpack_all(batches)), shards)
-    unigrams = _count(bigrams, lambda batches: (keys & UNIGRAM_MASK for keys, _ in unpack_all(batches)), shards)
-    discounts = {order: _discounts(table) for order, table in enumerate((unigrams, bigrams, trigrams), 1)}
-
-    seen = np.zeros(WORD_CLASSES, np.int64)
-    for row in unigrams.select("block").collect():
-        words, counts = unpack(bytes(row.block))
-        seen[words] = counts
-    taken = discounts[1][np.minimum(seen, 3)]
-    weights = seen - taken + taken.mean() if seen.any() else np.ones(WORD_CLASSES)
-    counts = trigrams.selectExpr("3 AS order", "block").unionByName(bigrams.selectExpr("2 AS order", "block"))
-    return KneserNeyModel(counts, discounts, (weights / weights.sum()).astype(np.float32))
+    passes = min(-(-shards.count // texts.sparkSession.sparkContext.defaultParallelism), _MOST_COUNTING_PASSES)
+    trigrams = _count(texts, lambda batches: (trigrams_of(part["text"])[0] for part in chunks(batches)), shards, passes)
+    counts = trigrams.unionByName(_lower_orders(trigrams, shards))
+    discounts = {order: _discounts(counts.where(F.col("order") == order)) for order in (1, 2, 3)}
+
+    sums = ("total", "size", "counts_of_counts[1]", "counts_of_counts[2]")
+    total, size, once, twice = counts.where("order = 1").selectExpr(*(f"sum({column})" for column in sums)).first()
+    if total:
+        smoothing = Smoothing(discounts, total, discounts[1] @ [0, once, twice, size - once - twice] / (size + 1))
+    else:
+        smoothing = Smoothing(discounts, total=2, share=1)
+    return KneserNeyModel(counts.select("order", "block"), smoothing)
+
+
+@keeps_only_result
+def _lower_orders(trigrams: DataFrame, shards: Shards) -> DataFrame:
+    """A lower order counts the distinct words that precede an n-gram, which are the distinct n-grams one order up."""
+    bigrams = _count(trigrams, lambda batches: (entries[[0, 2]] for entries in _counts_in(batches)), shards)
+    unigrams = _count(bigrams, lambda batches: (entries[[1]] for entries in _counts_in(batches)), shards)
+    return unigrams.unionByName(_with_word_counts(bigrams, unigrams, shards))
+
+
+def _counts_row(entries: np.ndarray, order: int, shards: Shards) -> pa.RecordBatch:
+    """The ``block`` of one shard's entries, and figures on their counts."""
+    shard, counts = shards.of(gram_keys(entries[:order, :1])), entries[order]
+    rare = np.bincount(counts[counts <= 4], minlength=5).tolist()
+    figures = {"size": [len(counts)], "total": [counts.sum()], "counts_of_counts": [rare]}
+    return pa.record_batch({"order": [order], "shard": shard, "block": [pack_counts(entries, order)], **figures})
+
+
+def _counts_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (unpack_counts(block.as_py()) for batch in batches for block in batch["block"])
 
 
 def _count(
-    rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], shards: Shards
+    rows: DataFrame,
+    grams_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+    shards: Shards,
+    passes: int = 1,
 ) -> DataFrame:
-    """Count keys in each task and then by shard. Each row has a shard's ``block`` and its ``counts_of_counts``."""
+    """Count n-grams in each task and then by shard. Each pass takes some shards, and only its shuffle is on disk."""
 
-    def count_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys in pooled(keys_of(batches), SHARD_ENTRIES):
-            counted = np.stack(np.unique(keys, return_counts=True))
-            yield shards.deal(shards.of(mix(counted[0])), counted)
+    def summed(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        order = np.argsort(keys := gram_keys(grams))
+        bounds = group_bounds(keys[order])
+        return np.vstack([grams.take(order[bounds[:-1]], axis=1), group_sums(counts[order], bounds)])
 
-    def count_shard(entries: np.ndarray) -> pa.RecordBatch:
-        counted = sum_by_key(entries)
-        rare = np.bincount(counted[1][counted[1] <= 4], minlength=5)
-        return pa.record_batch({"block": [pack(counted)], "counts_of_counts": [rare.tolist()]})
+    def count_nearby(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = grams_of(batches)
+        if passes > 1:
+            parts = (grams.compress(shards.of(gram_keys(grams)) % passes == turn, axis=1) for grams in parts)
+        for grams in pooled(parts, SHARD_ENTRIES):
+            counted = summed(grams, np.ones(grams.shape[1], np.int64))
+            yield shards.deal(shards.of(gram_keys(counted[:-1])), counted)
 
-    blocks = rows.mapInArrow(count_nearby, BLOCKS)
-    return materialize(shards.apply(blocks, count_shard, "block binary, counts_of_counts array<bigint>"))
+    def count_shard(entries: np.ndarray) -> pa.RecordBatch:
+        counted = summed(entries[:-1], entries[-1])
+        return _counts_row(counted.take(np.argsort(counted[0]), axis=1), len(counted) - 1, shards)
+
+    dealt = (rows.mapInArrow(partial(count_nearby, turn), BLOCKS) for turn in range(passes))
+    return union_all([materialize(shards.apply(blocks, count_shard, _COUNTS)) for blocks in dealt])
+
+
+def _with_word_counts(bigrams: DataFrame, unigrams: DataFrame, shards: Shards) -> DataFrame:
+    """Add the count of w to each bigram. A shard asks once for each of its words, so no word crowds a task."""
+
+    # A question is a word and the complement of the asking shard, which unlike a count is negative.
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, entries in zip(batch["shard"].to_pylist(), _counts_in([batch])):
+                words = pc.unique(entries[1]).to_numpy()
+                yield shards.deal(shards.of(gram_keys([words])), np.stack([words, np.full(len(words), ~shard)]))
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (shards.deal(shards.of(gram_keys(entries[:1])), entries) for entries in _counts_in(batches))
+
+    def answer(entries: np.ndarray) -> pa.RecordBatch:
+        words, askers = entries.compress(entries[1] < 0, axis=1)
+        return shards.deal(~askers, np.stack([words, *values_of(words, *entries.compress(entries[1] > 0, axis=1))]))
+
+    def attach(groups: Groups) -> Iterator[pa.RecordBatch]:
+        for group in groups:
+            own, *answers = (block.as_py() for batch in group for block in batch["block"])
+            entries = unpack_counts(own)
+            word_counts = values_of(entries[1], *np.hstack(list(map(unpack, answers))))
+            yield _counts_row(np.vstack([entries, *word_counts]), 2, shards)
+
+    bigrams = bigrams.select("shard", "block")
+    asked = bigrams.mapInArrow(ask, BLOCKS).unionByName(unigrams.mapInArrow(tell, BLOCKS))
+    answers = shards.apply(asked, answer, BLOCKS)
+    both = bigrams.withColumn("is_answer", F.lit(False)).unionByName(answers.withColumn("is_answer", F.lit(True)))
+    return map_groups(both, ["shard"], attach, _COUNTS, ["is_answer"])
 
 
 def _discounts(counted: DataFrame) -> np.ndarray:

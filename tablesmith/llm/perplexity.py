@@ -4,6 +4,9 @@ All counts that the probability of w after u v needs, but for that of w alone, h
 trigrams and the model's counts are sharded by v and meet once. A frequent v is split over several shards by u, each
 with a copy of its bigram counts, and a frequent u v is salted over several of those, each with a copy of its trigram
 counts. The shards are joined in a few passes, so that only part of the shuffle is on disk at a time.
+
+A bigram that was seen brings the count of its w along. After any other, the probability of w alone is a mere factor,
+so each word's own probability is charged one token later, where that word is v. The end mark's is charged at the start.
 """
 
 from collections.abc import Iterator
@@ -16,27 +19,31 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.llm.arrays import find, group_bounds, mix, pooled, ranges
+from tablesmith.llm.arrays import mix, pooled, ranges
 from tablesmith.llm.corpus import broadcast_if_few, identified, text_bytes, text_rows
 from tablesmith.llm.kneser_ney import (
-    BIGRAM_MASK,
-    UNIGRAM_MASK,
-    WORD_BITS,
-    WORD_CLASSES,
     KneserNeyModel,
+    Smoothing,
+    gram_keys,
     sum_by_key,
     train_kneser_ney,
-    trigram_keys,
+    trigrams_of,
+    unpack_counts,
+    values_of,
 )
 from tablesmith.llm.postings import BYTES_PER_WORD
-from tablesmith.llm.shards import BLOCKS, SHARD_ENTRIES, Shards, unpack
+from tablesmith.llm.shards import BLOCKS, SHARD_ENTRIES, Shards
 from tablesmith.llm.texts import chunks
 from tablesmith.operators.joins import lookup, union_all
 from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
-# An entry is a key, a value and an order: a count of that order, or a trigram to score and its doc_id.
+# An entry is four fields and an order: the model's entry of that order, or a trigram to score and its doc_id.
+_FIELDS = 4
 _TO_SCORE = 0
+# Contexts are routed by the high bits of their hashes. Those in one cell share their shards, but not their counts.
+_CELL_BITS = 21
+_CELLS = 1 << _CELL_BITS
 # Costs are summed as whole multiples of this many bits, so that the sum does not depend on the order.
 _COST_UNIT = 2.0**-20
 
@@ -71,13 +78,12 @@ def document_perplexity(
     per_pass = Shards(max(-(-needed // passes), cores))
     shard_count = per_pass.count * passes
     lanes = spark.sparkContext.broadcast(_lanes(texts, tokens, -(-shard_tokens // 2), shard_count))
-    words = spark.sparkContext.broadcast(model.word_probabilities)
 
     sums = [texts.select("doc_id")]
     for first in range(0, shard_count, per_pass.count):
         route = _Route(lanes, shard_count, first, per_pass)
         blocks = texts.mapInArrow(route.trigrams, BLOCKS).unionByName(model.counts.mapInArrow(route.counts, BLOCKS))
-        costs = per_pass.apply(blocks, partial(_score_shard, model.discounts, words, per_pass), BLOCKS)
+        costs = per_pass.apply(blocks, partial(_score_shard, model.smoothing, per_pass), BLOCKS)
         sums.append(materialize(per_pass.apply(costs, _document_costs, "doc_id bigint, tokens bigint, cost bigint")))
     return union_all(sums).groupBy("doc_id").agg(
         F.zeroifnull(F.sum("tokens")).alias("n_tokens"),
@@ -103,25 +109,29 @@ def apply_language_thresholds(scores: DataFrame, quantile: float) -> DataFrame:
     return judged.withColumn("kept", F.expr("coalesce(perplexity <= threshold, FALSE)"))
 
 
-def _context_cells(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of each trigram's v, and of its hashed u v, in a table of twice the word classes."""
-    return keys >> 2 * WORD_BITS, (mix(keys >> WORD_BITS) >> (64 - WORD_BITS)).view(np.int64) + WORD_CLASSES
+def _cells(grams: np.ndarray) -> np.ndarray:
+    return (gram_keys(grams).view(np.uint64) >> (64 - _CELL_BITS)).view(np.int64)
+
+
+def _context_cells(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each trigram's v, and of its u v, in a table of twice the cells."""
+    return _cells(trigrams[:1]), _cells(trigrams[:2]) + _CELLS
 
 
 def _lanes(texts: DataFrame, tokens: int, lane_tokens: int, shard_count: int) -> np.ndarray:
     """Over how many shards each context cell is spread, so that each gets about ``lane_tokens`` of its tokens."""
 
     def frequent_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loads = np.zeros(2 * WORD_CLASSES, np.int64)
+        loads = np.zeros(2 * _CELLS, np.int64)
         for chunk in chunks(batches):
-            np.add.at(loads, np.concatenate(_context_cells(trigram_keys(chunk["text"])[0])), 1)
+            np.add.at(loads, np.concatenate(_context_cells(trigrams_of(chunk["text"])[0])), 1)
         # What all tasks leave unreported of a cell adds up to a quarter of a lane at most.
-        cells = np.flatnonzero(loads > loads[:WORD_CLASSES].sum() / tokens * lane_tokens / 4)
+        cells = np.flatnonzero(loads > loads[:_CELLS].sum() / tokens * lane_tokens / 4)
         yield pa.record_batch({"cell": cells, "load": loads[cells]})
 
     loads = texts.mapInArrow(frequent_cells, "cell bigint, load bigint").groupBy("cell")
     frequent = loads.agg(F.sum("load").alias("load")).where(F.col("load") > lane_tokens).toArrow()
-    lanes = np.ones(2 * WORD_CLASSES, np.int32)
+    lanes = np.ones(2 * _CELLS, np.int32)
     lanes[frequent["cell"].to_numpy()] = np.minimum(-(-frequent["load"].to_numpy() // lane_tokens), shard_count)
     return lanes
 
@@ -144,64 +154,76 @@ class _Route:
 
     @cached_property
     def _takes_part(self) -> np.ndarray:
-        """For each v, whether any of its shards belongs to this pass."""
-        start = (np.arange(WORD_CLASSES) * self.shard_count >> WORD_BITS) - self.first
+        """For each cell of v, whether any of its shards belongs to this pass."""
+        start = (np.arange(_CELLS) * self.shard_count >> _CELL_BITS) - self.first
         start[start < 0] += self.shard_count
-        return (start < self.shards.count) | (start + self.lanes.value[:WORD_CLASSES] > self.shard_count)
+        return (start < self.shards.count) | (start + self.lanes.value[:_CELLS] > self.shard_count)
 
     def _salted(self, chunk: pa.RecordBatch) -> np.ndarray:
-        keys, sizes = trigram_keys(chunk["text"])
-        near, doc_ids = np.flatnonzero(self._takes_part[keys >> 2 * WORD_BITS]), chunk["doc_id"].to_numpy()
-        start, turn, lanes, salts = self._places(keys[near])
+        trigrams, sizes = trigrams_of(chunk["text"])
+        near, doc_ids = np.flatnonzero(self._takes_part[_cells(trigrams[:1])]), chunk["doc_id"].to_numpy()
+        entries = np.vstack([trigrams.take(near, axis=1), np.repeat(doc_ids, sizes)[near]])
+        start, turn, lanes, salts = self._places(entries)
         salt = ranges((mix(doc_ids) >> 32).view(np.int64), sizes)[near] % salts
-        return self._in_pass(start + (turn + salt) % lanes, keys[near], np.repeat(doc_ids, sizes)[near], _TO_SCORE)
+        return self._in_pass(start + (turn + salt) % lanes, entries, _TO_SCORE)
 
     def _copied(self, order: int, block: bytes) -> Iterator[np.ndarray]:
-        entries, salt = unpack(block), 0
-        entries = entries.compress(self._takes_part[entries[0] >> 2 * WORD_BITS], axis=1)
+        entries, salt = unpack_counts(block), 0
+        entries = entries.compress(self._takes_part[_cells(entries[:1])], axis=1)
+        entries = np.pad(entries, ((0, _FIELDS - len(entries)), (0, 0)))
         while entries.size:
-            start, turn, lanes, salts = self._places(entries[0])
-            yield self._in_pass(start + (turn + salt) % lanes, *entries, order)
+            start, turn, lanes, salts = self._places(entries)
+            yield self._in_pass(start + (turn + salt) % lanes, entries, order)
             salt += 1
             entries = entries.compress((salts if order == 3 else lanes) > salt, axis=1)
 
-    def _places(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The first shard of each key's v, a number drawn from its u v, and over how many shards each is spread."""
-        word, pair = _context_cells(keys)
+    def _places(self, entries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The first shard of each entry's v, a number drawn from its u v, and over how many shards each is spread."""
+        word, pair = _context_cells(entries)
         lanes = self.lanes.value[word]
-        return word * self.shard_count >> WORD_BITS, pair, lanes, np.minimum(self.lanes.value[pair], lanes)
+        return word * self.shard_count >> _CELL_BITS, pair, lanes, np.minimum(self.lanes.value[pair], lanes)
 
-    def _in_pass(self, shard: np.ndarray, keys: np.ndarray, values: np.ndarray, order: int) -> np.ndarray:
+    def _in_pass(self, shard: np.ndarray, entries: np.ndarray, order: int) -> np.ndarray:
         shard = np.where(shard < self.shard_count, shard, shard - self.shard_count) - self.first
         now = np.flatnonzero((shard >= 0) & (shard < self.shards.count))
-        return np.stack([shard[now], keys[now], values[now], np.full(len(now), order)])
+        return np.vstack([shard[now], entries.take(now, axis=1), np.full(len(now), order)])
 
     def _deal(self, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         return (self.shards.deal(pool[0], pool[1:]) for pool in pooled(parts, SHARD_ENTRIES))
 
 
-def _score_shard(
-    discounts: dict[int, np.ndarray], words: Broadcast, shards: Shards, entries: np.ndarray
-) -> pa.RecordBatch:
+def _context_sums(wanted: np.ndarray, contexts: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> list:
+    """The sums of the counts and of the discounts after each wanted context, the same in any order of the counts."""
+    coded = pa.array(contexts).dictionary_encode()
+    codes = coded.indices.to_numpy().astype(np.int64)
+    sizes = np.bincount(4 * codes + np.minimum(counts, 3), minlength=4 * len(coded.dictionary))
+    reserves = sum(discounts[times] * sizes[times::4] for times in (1, 2, 3))
+    return values_of(wanted, coded.dictionary, np.bincount(codes, counts), reserves)
+
+
+def _score_shard(smoothing: Smoothing, shards: Shards, entries: np.ndarray) -> pa.RecordBatch:
     """Join a shard's trigrams with its counts, and send each document the number and the cost of its tokens."""
 
-    def sorted_entries(order: int) -> np.ndarray:
-        chosen = np.flatnonzero(entries[2] == order)
-        return entries[:2].take(chosen[np.argsort(entries[0, chosen])], axis=1)
-
-    trigrams, doc_ids = sorted_entries(_TO_SCORE)
-    probabilities = words.value[trigrams & UNIGRAM_MASK].astype(np.float64)
-    for order, wanted in ((2, trigrams & BIGRAM_MASK), (3, trigrams)):
-        keys, counts = sorted_entries(order)
-        taken, contexts = discounts[order][np.minimum(counts, 3)], group_bounds(keys >> WORD_BITS)[:-1]
-        left = np.zeros(len(wanted))
-        seen, place = find(keys, wanted)
-        left[seen] = counts[place] - taken[place]
+    def of_order(order: int) -> np.ndarray:
+        return entries[:_FIELDS].compress(entries[_FIELDS] == order, axis=1)
+
+    def interpolated(order: int, lower: np.ndarray, seen: np.ndarray, *contexts: np.ndarray) -> np.ndarray:
+        discounts = smoothing.discounts[order]
+        total, reserve = _context_sums(*contexts, discounts)
         # After a context that was never seen, the lower order stands alone.
-        seen, place = find(keys[contexts] >> WORD_BITS, wanted >> WORD_BITS)
-        reserve, total = np.add.reduceat(taken, contexts)[place], np.add.reduceat(counts, contexts)[place]
-        probabilities[seen] = (left[seen] + reserve * probabilities[seen]) / total
-    costs = np.rint(np.log2(probabilities) / -_COST_UNIT).astype(np.int64)
+        return np.divide(seen - discounts[np.minimum(seen, 3)] + reserve * lower, total, lower.copy(), where=total > 0)
+
+    v, u, w, doc_ids = of_order(_TO_SCORE)
+    unigrams, bigrams, trigrams = map(of_order, (1, 2, 3))
+    (v_counts,) = values_of(v, *unigrams[:2])
+    pair_counts, w_counts = values_of(gram_keys([v, w]), gram_keys(bigrams[:2]), *bigrams[2:])
+    (triple_counts,) = values_of(gram_keys([v, u, w]), gram_keys(trigrams[:3]), trigrams[3])
+
+    alone = smoothing.word_probabilities(w_counts)
+    after_v = interpolated(2, alone, pair_counts, v, bigrams[0], bigrams[2])
+    after_u_v = interpolated(3, after_v, triple_counts, gram_keys([v, u]), gram_keys(trigrams[:2]), trigrams[3])
+    charged = after_u_v / alone * smoothing.word_probabilities(v_counts)
+    costs = np.rint(np.log2(charged) / -_COST_UNIT).astype(np.int64)
     sums = sum_by_key(np.stack([doc_ids, np.ones_like(costs), costs]))
     return shards.deal(shards.of(mix(sums[0])), sums)
 

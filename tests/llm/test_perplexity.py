@@ -1,10 +1,11 @@
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablesmith.llm.kneser_ney import WORD_CLASSES, train_kneser_ney, word_classes
+from tablesmith.llm.kneser_ney import train_kneser_ney, unpack_counts
 from tablesmith.llm.perplexity import apply_language_thresholds, document_perplexity, judge_quality
 from tablesmith.llm.texts import split_words, word_hashes
 from tablesmith.sources.inputs import inline_rows
@@ -15,8 +16,8 @@ from tests.support import assert_rows, rows_of
 LABELS = "doc_id bigint, quality int"
 
 
-def classes_in(text):
-    return word_classes(word_hashes(split_words(pa.array([text or ""]), lower=True))).tolist()
+def words_in(text):
+    return (text or "").encode().lower().split()
 
 
 def test_perplexities_equal_the_textbook_recursion_when_contexts_are_split_and_salted(spark):
@@ -26,15 +27,29 @@ def test_perplexities_equal_the_textbook_recursion_when_contexts_are_split_and_s
     model = train_kneser_ney(documents(spark, trusted))
     result = rows_of(document_perplexity(documents(spark, rows), model, max_passes=2, shard_tokens=4000))
 
-    textbook = KneserNey([classes_in(text) for _, text in trusted], WORD_CLASSES)
-    texts = {doc_id: classes_in(text) for doc_id, text in by_id(rows).items()}
-    assert model.word_probabilities.sum(dtype=float) == pytest.approx(1)
+    vocabulary = {"</s>", "<unk>", *(word for _, text in trusted for word in words_in(text))}
+    textbook = KneserNey([words_in(text) for _, text in trusted], len(vocabulary))
+    texts = {doc_id: words_in(text) for doc_id, text in by_id(rows).items()}
+    seen = [unpack_counts(bytes(row.block))[1] for row in model.counts.where("order = 1").collect()]
+    assert model.smoothing.word_probabilities(np.concatenate([[0], *seen])).sum() == pytest.approx(1)
     assert sorted(result) == [
         (doc_id, len(text) + bool(text), pytest.approx(textbook.perplexity(text), rel=1e-5) if text else None)
         for doc_id, text in texts.items()
     ]
 
 
+def test_an_unseen_word_gains_nothing_from_a_trusted_word_with_a_similar_hash(spark):
+    words = [f"longword{n}" for n in range(300_000)]
+    hashes = word_hashes(split_words(pa.array(words)))
+    order = np.argsort(hashes)
+    place = np.flatnonzero(np.diff(hashes[order] >> 32) == 0)[0]
+    known, twin = (words[n] for n in order[place : place + 2])
+    rows = [(n, f"ka {word} lo {word}") for n, word in enumerate([known, twin, "other"])]
+    result = judge_quality(documents(spark, rows), inline_rows(spark, [(0, 1)], LABELS))
+    perplexities = dict(rows_of(result.select("doc_id", "perplexity")))
+    assert perplexities[0] < perplexities[1] == perplexities[2]
+
+
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     rng = random.Random(6)
     rows = [(n, prose(rng, 200), "ab"[n % 2]) for n in range(180)]
@@ -56,7 +71,7 @@ def test_thresholds_are_exact_per_language_and_keep_ties_together(spark):
 
 def test_without_trusted_text_all_words_are_equally_likely(spark):
     result = judge_quality(documents(spark, [(1, "some words"), (2, "")]), inline_rows(spark, [], LABELS))
-    assert_rows(result.select("doc_id", "perplexity", "kept"), [(1, float(WORD_CLASSES), True), (2, None, False)])
+    assert_rows(result.select("doc_id", "perplexity", "kept"), [(1, 2.0, True), (2, None, False)])
 
 
 def test_an_empty_table_gives_no_rows(spark):
