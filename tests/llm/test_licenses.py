@@ -7,7 +7,7 @@ from tablesmith.llm.licenses import compile_template, scan_licenses
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows, rows_of
 
-# A source file's header, with a holder made up for the test.
+# A source file's header and two licence files, with a holder made up for the test.
 BSD_HEADER = """
  * Redistribution and use in source and binary forms, with or without
  * modification, are permitted provided that the following conditions are met:
@@ -17,6 +17,36 @@ BSD_HEADER = """
  *    following disclaimer in the documentation and/or other materials provided with the distribution.
  * 3. Neither the name of Kalo Rentu Ltd. nor the names of its contributors may be used to endorse or promote
  *    products derived from this software without specific prior written permission.
+ *
+ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+ * INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+ * DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+ * SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+ * SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+ * WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+ * OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+MIT_TEXT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+ISC_TEXT = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND KALO RENTU LTD. DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL KALO RENTU LTD. BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
 """
 
 
@@ -40,6 +70,18 @@ def test_notices_and_full_texts_get_their_labels(spark):
     )
 
 
+def test_a_full_text_needs_its_disclaimer_right_after_its_conditions(spark):
+    two_clauses = re.sub(r"3\. Neither.*permission\.", "", BSD_HEADER, flags=re.DOTALL)
+    texts, cases = {"mit": MIT_TEXT, "isc": ISC_TEXT, "bsd-2-clause": two_clauses, "bsd-3-clause": BSD_HEADER}, []
+    for label, text in texts.items():
+        # Shortened and altered licences, made up for the test.
+        cut = re.search("TH(E|IS) SOFTWARE IS PROVIDED", text).start()
+        added = f"{text[:cut]} The Software shall be used for Good, not Evil. {text[cut:]}"
+        cases += [(text, label), (text[:cut], ""), (text[:-60], ""), (added, "")]
+    found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert_rows(found.select("doc_id", "labels"), [(n, labels) for n, (_, labels) in enumerate(cases)])
+
+
 def test_base_phrases_in_odd_rows(spark):
     long = prose(random.Random(10), 100_000)
     rows = [(1, "cc by nc, CC-BY-NC;under the\nMIT license"), (2, f"{long} cc by nc"), (3, "cc by")]
