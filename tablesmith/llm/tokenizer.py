@@ -1,9 +1,10 @@
 """Encoding texts with a byte-level BPE vocabulary that is given as a file of token ranks."""
 
 import base64
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +15,10 @@ from tablesmith.llm.texts import flat_bytes
 
 # How byte-level BPE vocabularies cut a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging takes quadratic time in the length of a word, so longer words are encoded in parts.
-LONGEST_WORD = 4096
+# A long piece of white space overflows the stack of tiktoken's matcher, so it is found here and merged as one piece.
+# Unlike the split pattern, Python takes the separators U+001C to U+001F for white space.
+_LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{4096,})(?![\S\x1c-\x1f])")
+_ONE_PIECE = r"[\s\S]+"
 _REMEMBERED_WORDS = 1 << 18
 _REMEMBERED_LENGTH = 32
 
@@ -36,8 +39,8 @@ class Vocabulary:
     def end_id(self) -> int:
         return max(self.ranks.values()) + 1
 
-    def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+    def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
     def encoder(self, dtype: np.dtype) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to their ids, end to end, and the bounds of the texts in them.
@@ -45,10 +48,13 @@ class Vocabulary:
         No token reaches across the start of a word, so each distinct word is encoded once and then copied.
         """
         encode_ordinary = self.encoding().encode_ordinary
+        unsplit = cache(lambda: self.encoding(_ONE_PIECE))
 
         def encode_word(word: str) -> list[int]:
-            parts = range(0, len(word), LONGEST_WORD)
-            return [token for start in parts for token in encode_ordinary(word[start : start + LONGEST_WORD])]
+            ids = []
+            for place, part in enumerate(_LONG_BLANK.split(word)):
+                ids += unsplit().encode_ordinary(part) if place % 2 else encode_ordinary(part)
+            return ids
 
         remembered = lru_cache(_REMEMBERED_WORDS)(encode_ordinary)
 

@@ -42,6 +42,20 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary):
         assert [tokens[start:end].tolist() for start, end in pairwise(bounds)] == list(map(whole, some))
 
 
+def test_long_stretches_without_spaces_get_the_ids_of_the_whole_text(vocabulary):
+    texts = ["ren\nka" * 3000, '{"ren":"kalo"},' * 2000, "语言。ren" * 3000, "ren" * 5000]
+    ends = ["", "ka", "é", "\x1c", "\nka", " 语", "'s"]
+    texts += [f"{start}{blank * 4100}{end}" for start in ends for blank in (" ", " \n", " \xa0") for end in ends]
+    tokens, bounds = vocabulary.encoder(np.dtype("<u2"))(pa.array(texts))
+    whole = vocabulary.encoding().encode_ordinary
+    assert all(tokens[start:end].tolist() == whole(text) for text, (start, end) in zip(texts, pairwise(bounds)))
+
+
+def test_millions_of_blanks_are_merged_as_one_piece(vocabulary):
+    tokens, _ = vocabulary.encoder(np.dtype("<u2"))(pa.array(["\t" + "\n " * 1_000_000]))
+    assert np.array_equal(tokens, [ord("\t")] + [vocabulary.ranks[b"\n "]] * 1_000_000)
+
+
 def test_written_sequences_decode_to_every_row(spark, vocabulary, tmp_path):
     rows = [*tangled_documents(), (7, "q" * 10_000), (8, " " * 10_000), (9, "<|endoftext|>")]
     rows += [(10, "ka " * 300)] * 200
