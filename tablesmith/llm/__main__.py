@@ -3,15 +3,22 @@
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.llm import queries
-from tablesmith.llm.corpus import read_documents
+from tablesmith.llm.conversations import repair_conversations, repair_report, repaired_turns
+from tablesmith.llm.corpus import read_corpus_table, read_documents
 from tablesmith.llm.packing import pack_documents
+from tablesmith.llm.secret_scan import redact_secrets
 from tablesmith.llm.substring_dedup import remove_repeated_passages
 from tablesmith.llm.suffix_dedup import remove_repeated_bytes
 from tablesmith.session import build_session
 
+
+def _conversation_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return repair_conversations(read_corpus_table(spark, folder, "conversations"))
+
+
 JOBS = {
     "quality": queries.perplexity_quality,
     "toxicity": queries.toxicity_scores,
@@ -23,6 +30,11 @@ JOBS = {
     "cut-bytes": lambda spark, folder: remove_repeated_bytes(read_documents(spark, folder)),
     "mix": queries.source_mixture,
     "pack": lambda spark, folder: pack_documents(read_documents(spark, folder), queries.load_vocabulary()),
+    "repair-conversations": lambda spark, folder: repaired_turns(_conversation_edits(spark, folder)),
+    "audit-conversations": lambda spark, folder: repair_report(_conversation_edits(spark, folder)),
+    "secrets": queries.secret_scan,
+    "redact": lambda spark, folder: redact_secrets(read_documents(spark, folder)),
+    "search": queries.ranked_search,
 }
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tablesmith.llm import contamination, embeddings, jaccard, licenses, mixing, packing, perplexity, toxicity
 from tablesmith.llm.corpus import read_corpus_table, read_documents
+from tablesmith.llm.search import rank_documents
+from tablesmith.llm.secret_scan import BASE_RULES, find_secrets
 from tablesmith.llm.substring_dedup import remove_repeated_passages
 from tablesmith.llm.suffix_dedup import remove_repeated_bytes
 from tablesmith.llm.tokenizer import Vocabulary
@@ -100,3 +102,26 @@ def packed_sequences(
     """All documents as packed token sequences, written to ``target`` or to a scratch folder."""
     sequences = packing.pack_documents(read_corpus_table(spark, folder, "documents"), load_vocabulary(vocabulary_path))
     return packing.write_sequences(sequences, target or scratch_path(spark, "sequences"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents with the highest BM25 score for each benchmark item."""
+    return rank_documents(read_documents(spark, folder), read_corpus_table(spark, folder, "benchmark"))

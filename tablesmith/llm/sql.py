@@ -1,4 +1,4 @@
-"""What the deduplication queries return, stated in DuckDB SQL over the corpus tables. Tests compare the two."""
+"""What deduplication and search return, stated in DuckDB SQL over the corpus tables. Tests compare the two."""
 
 # Each of ``nodes`` with its number of ``links`` and the lowest id that they lead to.
 _CLASSES = """
@@ -59,3 +59,28 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+_TERMS = r"'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+
+RANKED_SEARCH = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest(regexp_extract_all({_ASCII_LOWER}, {_TERMS})) AS term FROM documents)
+    GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, 75 + 25 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS damping FROM postings GROUP BY doc_id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings
+    GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 12 * damping)))::BIGINT AS score
+    FROM (SELECT item_id, unnest(regexp_extract_all({_ASCII_LOWER}, {_TERMS})) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""

@@ -1,9 +1,13 @@
 """Direct statements of what the operators compute, for small inputs."""
 
+import heapq
 import math
+import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from itertools import combinations, groupby
+from hashlib import sha256
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 
@@ -92,3 +96,71 @@ class KneserNey:
     def perplexity(self, text: Sequence[Hashable]) -> float | None:
         costs = [-math.log(self.probability(gram)) for gram in self.trigrams(text)]
         return math.exp(sum(costs) / len(costs)) if costs else None
+
+
+def bm25_ranking(texts: Mapping[int, str], queries: Mapping[int, str], k: int) -> list[tuple]:
+    """``(item_id, rank, doc_id, score)``, by scoring every document for every query."""
+
+    def terms(text: str) -> list[bytes]:
+        return re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+
+    bags = {doc_id: Counter(terms(text)) for doc_id, text in texts.items() if terms(text)}
+    holders, total = Counter(term for bag in bags.values() for term in bag), sum(map(Counter.total, bags.values()))
+    weights = {term: math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * df + 1))) for term, df in holders.items()}
+    damping = {doc_id: 12 * (75 + 25 * bag.total() * len(bags) // total) for doc_id, bag in bags.items()}
+    rows = []
+    for item_id, query in queries.items():
+        asked, scores = terms(query), Counter()
+        for doc_id, bag in sorted(bags.items()):
+            for term in filter(bag.get, asked):
+                scores[doc_id] += weights[term] * (10**9 * bag[term] // (1000 * bag[term] + damping[doc_id]))
+        rows += [(item_id, rank, *best) for rank, best in enumerate((+scores).most_common(k), 1)]
+    return rows
+
+
+def cheapest_repair(turns: Sequence[tuple[str, str, str | None]]) -> tuple[int, str, tuple]:
+    """The cost, audit and ``(role, text)`` lines for turns of ``(role, text, fault)``, by best-first search.
+
+    Two scripts that have read the same turns and end in the same role can go on in the same ways, so of the dearer
+    ones nothing more is tried.
+    """
+    waiting, cheapest = [(0, "", 0, ())], {}
+    while True:
+        cost, audit, read, lines = heapq.heappop(waiting)
+        initials = "".join(role[:1] or "?" for role, _ in lines)
+        if not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        best_cost, best_audit = cheapest.setdefault((read, initials[-1:]), (cost, audit))
+        if cost > best_cost or not audit.startswith(best_audit):
+            continue
+        if read == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, lines
+        moves = [(2, "I", 0, [(new, "")]) for new in ("user", "assistant")]
+        for role, text, fault in turns[read : read + 1]:
+            moves.append((3, "D", 1, []))
+            if fault in (None, "truncated"):
+                moves.append((bool(fault), "K", 1, [(role, text)]))
+                moves += [(2 + bool(fault), "R", 1, [(new, text)]) for new in ("user", "assistant")]
+        for price, letter, used, added in moves:
+            heapq.heappush(waiting, (cost + price, audit + letter, read + used, (*lines, *added)))
+
+
+def conversation_repairs(rows: Iterable[tuple]) -> dict[int | None, tuple[tuple, tuple]]:
+    """Each conversation's report and repaired lines, from rows of ``(conv_id, turn, role, text)``."""
+    conversations, repairs = defaultdict(list), {}
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is not None, turn, role or "", text or ""))
+    for conv_id, own in conversations.items():
+        judged, seen, numbers = [], set(), {turn for known, turn, *_ in own if known}
+        for *_, role, text in sorted(own):
+            closing = text.rstrip(string.whitespace)[-1:]
+            faults = {"blank": not closing, "duplicate": (role, text) in seen, "truncated": closing not in ".!?"}
+            judged.append((role, text, next(filter(faults.get, faults), None)))
+            seen.add((role, text))
+        gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+        counts = [sum(fault == kind for *_, fault in judged) for kind in faults]
+        illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(judged))
+        cost, audit, lines = cheapest_repair(judged)
+        digest = sha256("\n".join(map(":".join, lines)).encode()).hexdigest()
+        repairs[conv_id] = (gaps, *counts, illegal, cost, audit, digest), lines
+    return repairs

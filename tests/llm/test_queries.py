@@ -15,6 +15,7 @@ STATED_IN_SQL = {
     queries.embedding_duplicates: sql.EMBEDDING_DUPLICATES,
     queries.jaccard_duplicates: sql.JACCARD_DUPLICATES,
     queries.substring_dedup: sql.SUBSTRING_DEDUP,
+    queries.ranked_search: sql.RANKED_SEARCH,
 }
 
 
