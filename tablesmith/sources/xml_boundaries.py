@@ -1,32 +1,43 @@
 """Finding where the records of an XML document begin and end, also where some of them are damaged.
 
-A fragment runs from one start tag of a record to the next. A plain fragment is one closed element, and is a record
-whatever surrounds it, so damage never reaches past it. Other fragments are joined if the XML parser reads them as one
-element, as when a record holds or quotes its own tag. Otherwise each is a damaged record.
+A fragment runs from one start tag of a record to the next, so every byte between two records belongs to the first of
+them, and the XML parser judges it. A plain fragment closes all that it opens, and is a record whatever surrounds it, so
+damage never reaches past it. Other fragments are joined if the parser reads them as one element, as when a record holds
+or quotes its own tag. Otherwise each is a damaged record.
+
+Records can be commented out. XML forbids two hyphens in a row within a comment, so a comment reaches over fragments
+only if it opens between two records, and the very next pair of hyphens closes it between two records.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from itertools import chain, islice, takewhile, tee
+from typing import NamedTuple
 from xml.parsers import expat
 
-RECORD, OPENS_COMMENT, CLOSES_COMMENT = "record", "opens comment", "closes comment"
+RECORD, OPENS_COMMENT, CLOSES_COMMENT, BREAKS_COMMENT = "record", "opens comment", "closes comment", "breaks comment"
 
-_QUOTED = re.compile(rb"<(?:!--.*?-->|!\[CDATA\[.*?\]\]>|\?.*?\?>)", re.DOTALL)
-_QUOTE_MARKS = (b"<!", b"<?", b"-->", b"]]>", b"?>")
-_LAST_END_TAG = re.compile(rb"</([^\s<>]+)\s*>\s*\Z")
 _WHITE_SPACE = b" \t\r\n"
+# More unclosed records than this are taken to follow each other rather than to hold each other.
+_MOST_NESTED = 8
+_PROBE = "_probe"
+
+
+class Content(NamedTuple):
+    """A record with its bytes, of which the last ``open_comment`` may turn out to be a comment's; or a mark."""
+
+    kind: str
+    text: bytes | None = None
+    open_comment: int = 0
 
 
 class RecordFinder:
-    """Finds the elements named ``tag``."""
+    """Finds the elements named ``tag`` under a document's root."""
 
     def __init__(self, tag: str):
-        name = re.escape(tag.encode())
-        self._start = re.compile(rb"<%b(?:[ />]|\s+[^\s<])" % name)
-        self._tags = re.compile(rb"""<(?:/%b\s*|%b(?=[\s/>])(?:[^<>"']|"[^"<]*"|'[^'<]*')*)>""" % (name, name))
-        self._nothing_more = re.compile(rb"\s*(?:</(?!%b\s*>)[^<>]+>\s*)?" % name)
+        self._tag = tag
+        self._start = re.compile(rb"<%b(?:[ />]|\s+[^\s<])" % re.escape(tag.encode()))
 
     def fragments(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
         """Join pieces that were cut before every ``<tag`` again where that was only the start of a longer name."""
@@ -40,62 +51,105 @@ class RecordFinder:
             yield b"".join(held)
 
     def is_plain(self, fragment: bytes) -> bool:
-        """Whether the fragment is one closed element, followed at most by the end of the document."""
-        bare = _unquoted(fragment)
-        end = self._start.match(bare) and self._element_end(bare)
-        return bool(end and self._nothing_more.fullmatch(bare, end)) and not any(mark in bare for mark in _QUOTE_MARKS)
-
-    def contents(self, fragments: Iterable[bytes]) -> Iterator[tuple[str, bytes | None]]:
-        """Each record with its bytes, and the marks of comments that reach beyond their fragment."""
+        """Whether the fragment starts a record, closes all that it opens, and does not stop within a line of text."""
+        stands_alone = self._start.match(fragment) and fragment.rstrip(b" \t").endswith((b">", b"\n", b"\r"))
+        return bool(stands_alone) and _is_well_formed(b"<_>%b</_>" % fragment)
+
+    def contents(self, fragments: Iterable[bytes]) -> Iterator[Content]:
+        """Each record without trailing white space, followed by what it does to a comment that spans fragments."""
+        latest = None
+        for text in self._joined(fragments):
+            text, is_record = text.rstrip(_WHITE_SPACE), bool(self._start.match(text))
+            marks, open_comment = _comment_marks(text, is_record)
+            if is_record:
+                yield Content(RECORD, text, open_comment)
+            for mark in marks:
+                if not mark == latest == BREAKS_COMMENT:
+                    yield Content(latest := mark)
+
+    def without_root_end(self, last: bytes, prolog: bytes) -> bytes:
+        """A document's last fragment without the end tag of the root that ``prolog``, its first one, opens."""
+        # A comment that quotes a record cuts the prolog short, and then any other name will do.
+        roots = [name.encode() for name in _elements(prolog)[:1]] or re.findall(rb"</([^\s<>]+)\s*>\s*\Z", last)
+        if not prolog or roots in ([], [self._tag.encode()]):
+            return last
+        if ends := list(re.finditer(rb"</%b\s*>" % re.escape(roots[0]), last)):
+            return last[: ends[-1].start()]
+        record, _, rest = last.rpartition(b"<")
+        is_cut_off = (b"/" + roots[0]).startswith(rest.rstrip(_WHITE_SPACE)) and _is_well_formed(record)
+        return record if is_cut_off else last
+
+    def _joined(self, fragments: Iterable[bytes]) -> Iterator[bytes]:
         fragments = iter(fragments)
         while (text := next(fragments, None)) is not None:
-            starts_record = self._start.match(text)
-            if starts_record and not self.is_plain(text):
+            if self._start.match(text) and not self.is_plain(text):
                 fragments, ahead = tee(fragments)
-                following = takewhile(lambda fragment: not self.is_plain(fragment), ahead)
-                text += b"".join(islice(fragments, _continuations(text, following)))
-            bare, end = _unquoted(text), 0
-            if starts_record:
-                end = self._element_end(bare) or _damaged_end(text)
-                yield RECORD, text[:end]
-            if stray := list(self._tags.finditer(bare, end)):
-                # What is left holds the end of a record that has lost its start.
-                yield RECORD, text[end : stray[-1].end()].lstrip(_WHITE_SPACE)
-            if b"-->" in bare:
-                yield CLOSES_COMMENT, None
-            if b"<!--" in bare[end:]:
-                yield OPENS_COMMENT, None
-
-    def _element_end(self, bare: bytes) -> int | None:
-        depth = 0
-        for tag in self._tags.finditer(bare):
-            depth += -1 if tag[0].startswith(b"</") else not tag[0].endswith(b"/>")
-            if depth <= 0:
-                return tag.end()
-        return None
-
-
-def _unquoted(text: bytes) -> bytes:
-    """The text with spaces in place of its comments, CDATA sections and processing instructions."""
-    return _QUOTED.sub(lambda quoted: b" " * len(quoted[0]), text) if b"<!" in text or b"<?" in text else text
-
-
-def _damaged_end(text: bytes) -> int:
-    """Before trailing white space, and before an end tag that closes something outside the record."""
-    closing = _LAST_END_TAG.search(text)
-    if closing and not re.search(rb"<%b[\s>]" % re.escape(closing[1]), text):
-        text = text[: closing.start()]
-    return len(text.rstrip(_WHITE_SPACE))
-
-
-def _continuations(first: bytes, following: Iterable[bytes]) -> int:
-    """How many of the following fragments complete a well-formed element; 0 if they do not."""
-    parser, opened, closed = expat.ParserCreate("utf-8"), [], []
-    parser.StartElementHandler, parser.EndElementHandler = lambda name, _: opened.append(name), closed.append
+                following, again = tee(takewhile(lambda fragment: not self.is_plain(fragment), ahead))
+                # An empty element with loose ends behind it is part of a damaged record, not a record.
+                empty = takewhile(lambda fragment: fragment.startswith(f"<{self._tag}/".encode()), again)
+                text += b"".join(islice(fragments, self._continuations(text, following) or len(list(empty))))
+            yield text
+
+    def _continuations(self, first: bytes, following: Iterable[bytes]) -> int:
+        """How many of the following fragments complete the element that ``first`` opens; 0 if they do not."""
+        parser, path, closed = _parser(), [], []
+
+        def start(name: str, _attributes: dict) -> None:
+            follows_unclosed = len(path) == 1 and parser.CurrentColumnNumber == 0
+            if name == self._tag and (follows_unclosed or path.count(name) >= _MOST_NESTED):
+                raise expat.ExpatError("the next record begins")
+            path.append(name)
+
+        parser.StartElementHandler, parser.EndElementHandler = start, lambda _: closed.append(path.pop())
+        count, crosses_lines = 0, False
+        try:
+            for count, fragment in enumerate(chain([first], following)):
+                parser.Parse(fragment)
+                if closed and not path:
+                    return count
+                crosses_lines |= fragment.endswith(b"\n")
+        except expat.ExpatError:
+            # Stray text behind the element spoils it. Then a start tag that opens a line is more likely a record's.
+            return count if closed and not path and not crosses_lines else 0
+        return 0
+
+
+def _comment_marks(text: bytes, is_record: bool) -> tuple[list[str], int]:
+    """The marks of a record or prolog, and how many of its bytes go if the comment that it opens is closed."""
+    if b"--" not in text:
+        return [], 0
+    before, opening, comment = text.rpartition(b"<!--")
+    body = before if opening and b"--" not in comment else text
+    _, _, behind_hyphens = body.partition(b"--")
+    if behind_hyphens.startswith(b">") and _may_precede_record(behind_hyphens[1:]):
+        return [CLOSES_COMMENT, *([OPENS_COMMENT] if body != text else [])], 0
+    if body != text and (not is_record or _is_well_formed(body)):
+        return [OPENS_COMMENT], len(text) - len(body.rstrip(_WHITE_SPACE))
+    return [BREAKS_COMMENT], 0
+
+
+def _may_precede_record(text: bytes) -> bool:
+    """Whether the text is only comments and white space, or the rest of a prolog."""
+    probe = f"<{_PROBE}/>".encode()
+    return any(_elements(opening + text + probe)[-1:] == [_PROBE] for opening in (b"", b"<!DOCTYPE _ ["))
+
+
+def _parser() -> "expat.XMLParserType":
+    parser = expat.ParserCreate("utf-8")
     parser.SetReparseDeferralEnabled(False)
+    return parser
+
+
+def _is_well_formed(text: bytes) -> bool:
+    with suppress(expat.ExpatError):
+        return bool(_parser().Parse(text, True))
+    return False
+
+
+def _elements(text: bytes) -> list[str]:
+    """The names of the elements that the start of a document opens before its first fault."""
+    parser, names = _parser(), []
+    parser.StartElementHandler = lambda name, _: names.append(name)
     with suppress(expat.ExpatError):
-        for count, fragment in enumerate(chain([first], following)):
-            parser.Parse(fragment)
-            if len(opened) == len(closed):
-                break
-    return count if closed and len(opened) == len(closed) else 0
+        parser.Parse(text)
+    return names

@@ -17,14 +17,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.sources.scratch import materialize
-from tablesmith.sources.xml_boundaries import CLOSES_COMMENT, OPENS_COMMENT, RECORD, RecordFinder
+from tablesmith.sources.xml_boundaries import CLOSES_COMMENT, OPENS_COMMENT, RECORD, Content, RecordFinder
 
 # A part is a stretch of records in a split, or in the seam behind it. Its last row tells how it ends and counts them.
 _PART = ["path", "split", "seam", "part"]
 _ROW = pa.schema(
     {
         **{"path": pa.string(), "split": pa.int64(), "seam": pa.bool_(), "part": pa.int64()},
-        **{"ordinal": pa.int64(), "kind": pa.string(), "text": pa.binary()},
+        **{"ordinal": pa.int64(), "kind": pa.string(), "text": pa.binary(), "open_comment": pa.int32()},
     }
 )
 _END, _HEAD, _TAIL = "end", "head", "tail"
@@ -32,11 +32,12 @@ _ROWS_PER_BATCH = 1_000
 
 
 def read_xml_records(spark: SparkSession, folders: str | list[str], tag: str) -> DataFrame:
-    """One row per ``tag`` element of the documents under ``folders``, as ``record_xml``.
+    """One row per ``tag`` element under the roots of the documents in ``folders``, as ``record_xml``.
 
-    A damaged record keeps its bytes up to the next record, and costs no other. ``position`` counts from 1 within a
-    document and ``record_no`` across all, in the order of their ``path``. ``source_file`` is the document's name and
-    ``received_at`` its modification time in UTC.
+    A record has all bytes up to the next one, or up to the root's end tag, but for trailing white space. So stray text
+    makes the record before it unreadable instead of vanishing, and a damaged record costs no other. Only records within
+    a well-formed comment are left out. ``position`` counts from 1 within a document and ``record_no`` across all, in
+    the order of their ``path``. ``source_file`` is the document's name and ``received_at`` its time of change in UTC.
     """
     scan = spark.read.text(folders, lineSep=f"<{tag}", recursiveFileLookup=True)
     pieces = scan.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value) AS piece")
@@ -44,7 +45,7 @@ def read_xml_records(spark: SparkSession, folders: str | list[str], tag: str) ->
     loose = inner.where(F.col("kind").isin(_HEAD, _TAIL)).repartition("path").sortWithinPartitions(*_PART, "ordinal")
     rows = inner.union(materialize(loose.mapInArrow(partial(_read_seams, tag), from_arrow_schema(_ROW))))
 
-    parts = _outside_comments(rows.where(F.col("kind").isin(_END, OPENS_COMMENT, CLOSES_COMMENT)).drop("text"))
+    parts = _outside_comments(rows.where(~F.col("kind").isin(RECORD, _HEAD, _TAIL)))
     parts = running_aggregates(parts, [], _PART, before=Running("sum", "ordinal")).drop("ordinal")
     parts = parts.withColumn("before_file", F.min("before").over(Window.partitionBy("path")))
     files = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True).selectExpr(
@@ -57,7 +58,7 @@ def read_xml_records(spark: SparkSession, folders: str | list[str], tag: str) ->
         "before + ordinal AS record_no",
         "source_file",
         "received_at",
-        "string(text) AS record_xml",
+        "string(IF(comment_closes, substring(text, 1, length(text) - open_comment), text)) AS record_xml",
         "path",
         "before - before_file + ordinal AS position",
     )
@@ -66,10 +67,15 @@ def read_xml_records(spark: SparkSession, folders: str | list[str], tag: str) ->
 def _outside_comments(ends: DataFrame) -> DataFrame:
     """The parts that do not lie between the two marks of a comment. One that is never closed hides nothing."""
     mark, document = F.nullif("kind", F.lit(_END)), Window.partitionBy("path")
-    before = F.last(mark, True).over(document.orderBy(*_PART).rowsBetween(Window.unboundedPreceding, -1))
-    behind = F.last(mark, True).over(document.orderBy(*map(F.desc, _PART)))
-    hidden = before.eqNullSafe(OPENS_COMMENT) & behind.eqNullSafe(CLOSES_COMMENT)
-    return ends.withColumn("hidden", hidden).where("NOT hidden AND ordinal > 0").select(*_PART, "ordinal")
+    before, behind = (
+        F.last(mark, True).over(document.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+        for order in (_PART, map(F.desc, _PART))
+    )
+    flags = {
+        "hidden": before.eqNullSafe(OPENS_COMMENT) & F.coalesce(mark, behind).eqNullSafe(CLOSES_COMMENT),
+        "comment_closes": mark.eqNullSafe(OPENS_COMMENT) & behind.eqNullSafe(CLOSES_COMMENT),
+    }
+    return ends.withColumns(flags).where("NOT hidden AND ordinal > 0").select(*_PART, "ordinal", "comment_closes")
 
 
 def _read_splits(tag: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +85,7 @@ def _read_splits(tag: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         loose = []
         settled = _between_plain_records(finder, finder.fragments(pieces), loose)
         yield from _batches((path, split, False), _numbered(finder.contents(settled)))
-        yield from _batches((path, split, False), ((0, number, *end) for number, end in enumerate(loose)))
+        yield from _batches((path, split, False), ((0, n, *Content(*end)) for n, end in enumerate(loose)))
 
 
 def _between_plain_records(finder: RecordFinder, fragments: Iterator[bytes], loose: list[tuple]) -> Iterator[bytes]:
@@ -100,26 +106,36 @@ def _between_plain_records(finder: RecordFinder, fragments: Iterator[bytes], loo
 def _read_seams(tag: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A seam is the tail of a split with the heads that follow it; the one that opens a document has the split -1."""
 
-    def in_seams() -> Iterator[tuple[tuple, bytes]]:
-        for path, rows in groupby(_tuples(batches), itemgetter(0)):
-            behind = -1
-            for _, split, *_, kind, fragment in rows:
-                behind = split if kind == _TAIL else behind
-                yield (path, behind, True), fragment
+    def in_seams(rows: Iterator[tuple]) -> Iterator[tuple[int, bytes]]:
+        behind = -1
+        for _, split, *_, kind, fragment, _ in rows:
+            behind = split if kind == _TAIL else behind
+            yield behind, fragment
+
+    def within_root(rows: Iterator[tuple]) -> Iterator[tuple[int, bytes]]:
+        """A document's first and last fragment are always loose, so its root is opened and closed here."""
+        seams = groupby(in_seams(rows), itemgetter(0))
+        found = ((seam, text) for seam, pieces in seams for text in finder.fragments(map(itemgetter(1), pieces)))
+        first = last = next(found)
+        for following in found:
+            yield last
+            last = following
+        yield last[0], finder.without_root_end(last[1], prolog=first[1])
 
     finder = RecordFinder(tag)
-    for seam, pieces in groupby(in_seams(), itemgetter(0)):
-        yield from _batches(seam, _numbered(finder.contents(finder.fragments(map(itemgetter(1), pieces)))))
+    for path, rows in groupby(_tuples(batches), itemgetter(0)):
+        for seam, fragments in groupby(within_root(rows), itemgetter(0)):
+            yield from _batches((path, seam, True), _numbered(finder.contents(map(itemgetter(1), fragments))))
 
 
-def _numbered(contents: Iterable[tuple[str, bytes | None]]) -> Iterator[tuple]:
+def _numbered(contents: Iterable[Content]) -> Iterator[tuple]:
     part = count = 0
-    for kind, text in contents:
-        count += kind == RECORD
-        yield part, count, kind, text
-        if kind != RECORD:
+    for content in contents:
+        count += content.kind == RECORD
+        yield part, count, *content
+        if content.kind != RECORD:
             part, count = part + 1, 0
-    yield part, count, _END, None
+    yield part, count, *Content(_END)
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
