@@ -13,6 +13,8 @@ COLUMNS = {
 }
 KEYS = {"author": ("aid",), "module": ("module_number",), "link": ("aid", "module_number")}
 PARENTS = {"author": "aid", "module": "module_number"}
+# The column by which the rules look up each target's stored rows.
+LOOKED_UP_BY = {**PARENTS, "link": "module_number"}
 
 # The place of stored rows in the order of changes, as a SQL literal: ahead of every change_id.
 BEFORE_ALL = f"{-(2**63)}L"

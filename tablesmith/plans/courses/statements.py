@@ -1,16 +1,17 @@
 """Judging multi-row insert statements that commit whole or not at all.
 
 A statement *takes* resources (keys, and places on a module) and *needs* others (the parents of its links).
-Its outcome depends on which earlier statements commit. Two steps alternate until all are decided. The first
-decides, in parallel, every statement whose outcome is the same whatever the undecided ones do: most of them.
-The second groups the others by the resources that they contest and walks all groups in parallel, each in order and
-for a bounded number of claims.
+Its outcome depends on which earlier statements commit. Each round decides, in parallel, every statement whose outcome
+is the same whatever the undecided ones do. That is most of them, and it makes most of the others certain in turn, so
+rounds shrink geometrically until nothing is left. Only a long chain of statements that each decide the next stalls
+them. Then the rest is grouped by the resources that it contests, and all groups are walked in parallel, each in order
+and for a bounded number of claims.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import partial
-from itertools import batched, cycle, groupby
+from itertools import batched, groupby
+from math import inf
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,10 +23,12 @@ from tablesmith.operators.joins import lookup, union_all, with_keys, without_key
 from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.operators.selection import top_per_key
 from tablesmith.operators.waves import WAVE_SIZE
-from tablesmith.plans.courses.rules import BEFORE_ALL, PARENTS, Rules
+from tablesmith.plans.courses.rules import BEFORE_ALL, LOOKED_UP_BY, Rules
 from tablesmith.sources.scratch import materialize
 
 _VERDICTS_PER_BATCH = 10_000
+# A round has stalled if it leaves more than this share of the claims undecided.
+_STALLED = 0.9
 
 
 def judge_statements(
@@ -46,7 +49,7 @@ def judge_statements(
     most = rules.author_cap or 1
     rows = lookup(screened.where("sound"), statements, ["statement_id"], "inner")
     before = union_all(
-        with_keys(stored[target], inserts, [PARENTS.get(target, "module_number")]).withColumn("target", F.lit(target))
+        with_keys(stored[target], inserts, [LOOKED_UP_BY[target]]).withColumn("target", F.lit(target))
         for target in stored
     )
     claims = materialize(_claims(union_all([rows, before.withColumn("turn", F.expr(BEFORE_ALL))]), rules.author_cap))
@@ -54,7 +57,7 @@ def judge_statements(
     granted = _grant(asked.where("unsound IS NULL"), claims.where(f"turn = {BEFORE_ALL}"), most, wave_size)
 
     refused = without_keys(asked, granted, ["turn"])
-    failures = _with_earlier(refused, most, taken=granted).groupBy("turn")
+    failures = _with_earlier(refused, most, taken=with_keys(granted, refused, ["resource"])).groupBy("turn")
     failures = failures.agg(F.expr(f"min({_failing_row('taken', 'taken')}) AS blocked"))
     return statements.join(failures, "turn", "left").selectExpr(
         "statement_id",
@@ -66,11 +69,18 @@ def judge_statements(
 
 def _grant(pending: DataFrame, granted: DataFrame, most: int, wave_size: int) -> DataFrame:
     """Decide all pending statements, and add the claims of those that commit to ``granted``."""
-    steps = cycle([_decide_certain, partial(_decide_in_groups, wave_size=wave_size)])
-    while not pending.isEmpty():
-        decided = materialize(lookup(pending, next(steps)(pending, granted, most), ["turn"]))
-        granted = granted.union(decided.where("commits").drop("commits"))
-        pending = decided.where("commits IS NULL").drop("commits")
+    latest, size, stalled = granted, inf, False
+    pending = pending.withColumn("taken", F.lit(0))
+    while size:
+        # A claim counts the grants that come before it as they are made, so a round looks only at the latest ones.
+        claims = _with_earlier(pending, most, gained=latest, rivals=pending)
+        claims = claims.withColumn("taken", F.col("taken") + F.col("gained")).drop("gained")
+        verdicts = _decide_in_groups(claims, wave_size) if stalled else _decide_certain(claims)
+        decided = materialize(lookup(claims.drop("rivals"), verdicts, ["turn"]))
+        latest = decided.where("commits").select(*granted.columns)
+        granted, pending = granted.union(latest), decided.where("commits IS NULL").drop("commits")
+        size, before = pending.count(), size
+        stalled = not stalled and size > _STALLED * before
     return granted
 
 
@@ -107,9 +117,7 @@ def _with_earlier(claims: DataFrame, most: int, **holders: DataFrame) -> DataFra
     Only a resource's first ``most`` takers are looked at, since more make no difference.
     """
     takers = union_all(
-        (held if held is claims else with_keys(held, claims, ["resource"]))
-        .where("size(takes) > 0")
-        .selectExpr("resource", f"'{name}' AS kind", "turn", "size(takes) AS times")
+        held.where("size(takes) > 0").selectExpr("resource", f"'{name}' AS kind", "turn", "size(takes) AS times")
         for name, held in holders.items()
     )
     first = top_per_key(takers, ["resource", "kind"], ["turn"], most).groupBy("resource")
@@ -121,17 +129,17 @@ def _with_earlier(claims: DataFrame, most: int, **holders: DataFrame) -> DataFra
     return lookup(claims, first, ["resource"]).selectExpr(*claims.columns, *counts)
 
 
-def _decide_certain(pending: DataFrame, granted: DataFrame, most: int) -> DataFrame:
+def _decide_certain(claims: DataFrame) -> DataFrame:
     """Abort what fails even in the best case, and commit what passes even in the worst."""
     at_best, at_worst = _failing_row("taken", "taken + rivals"), _failing_row("taken + rivals", "taken")
     commits = f"CASE WHEN count({at_best}) > 0 THEN FALSE WHEN count({at_worst}) = 0 THEN TRUE END AS commits"
-    return _with_earlier(pending, most, taken=granted, rivals=pending).groupBy("turn").agg(F.expr(commits))
+    return claims.groupBy("turn").agg(F.expr(commits))
 
 
-def _decide_in_groups(pending: DataFrame, granted: DataFrame, most: int, wave_size: int) -> DataFrame:
+def _decide_in_groups(claims: DataFrame, wave_size: int) -> DataFrame:
     """Walk each group's earliest statements, as far as their claims together number at most ``wave_size``."""
     # A need that is met already ties a statement to no other.
-    claims = materialize(_with_earlier(pending, most, taken=granted).where("size(takes) > 0 OR taken = 0"))
+    claims = materialize(claims.where("size(takes) > 0 OR taken = 0"))
     grouped = label_components(claims.groupBy("turn").count(), "turn", star_edges(claims, ["resource"], "turn"))
     queued = running_aggregates(grouped, ["component"], ["turn"], before=Running("sum", "count"))
     due = lookup(claims, queued.where(f"before + count <= {wave_size}"), ["turn"], "inner")
