@@ -6,12 +6,18 @@ folds any star at once and removes a large share of the nodes whatever the graph
 only a logarithmic number of passes. A hub costs one minimum, which is combined before the shuffle.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.joins import lookup
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
+# The most edges that a task contracts at a time.
+EDGES_PER_TASK = 500_000
 _STEPS = 4
 
 
@@ -38,14 +44,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component`` to rows that name a node; a node without edges is its own component."""
-    return with_components(rows, node, connected_components(edges))
-
+    """Add ``component`` to rows that name a node; a node without edges is its own component.
 
-def with_components(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
-    """``label_components`` for ``(node, component)`` labels that have been found already."""
-    labelled = lookup(rows, components.toDF(node, "component"), [node])
-    return labelled.withColumn("component", F.coalesce("component", node))
+    Each task first contracts the edges that it holds, a bounded number at a time. That often leaves few or none for
+    ``connected_components``: one for each time that a node turned up again elsewhere.
+    """
+    distinct = edges.toDF("a", "b").where("a <> b").distinct()
+    found = materialize(distinct.mapInArrow(_contract_nearby, "node bigint, component bigint"))
+    labels = found.groupBy("node").agg(F.min("component").alias("root"))
+    bridges = star_edges(found, ["node"], "component")
+    if not bridges.isEmpty():
+        labels = _with_components(labels, "root", connected_components(bridges)).drop("root")
+    return _with_components(rows, node, labels)
 
 
 def star_edges(rows: DataFrame, keys: list[str], node: str) -> DataFrame:
@@ -62,3 +72,24 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         walked = lookup(walked.selectExpr("node", "next AS last"), pointers.toDF("last", "next"), ["last"], "inner")
     lower = f"IF(xxhash64(last, {seed}) < xxhash64(next, {seed}), last, next)"
     return materialize(walked.selectExpr("node", f"{lower} AS target"))
+
+
+def _with_components(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
+    labelled = lookup(rows, labels.toDF(node, "component"), [node])
+    return labelled.withColumn("component", F.coalesce("component", node))
+
+
+def _contract_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of some edges with the lowest node that those edges connect it to."""
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    for edges in batched((edge for batch in batches for edge in zip(*batch.to_pydict().values())), EDGES_PER_TASK):
+        parents = {}
+        for edge in edges:
+            low, high = sorted(map(root, edge))
+            parents[high] = low
+        yield pa.record_batch([list(parents), list(map(root, parents))], ["node", "component"])

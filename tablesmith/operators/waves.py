@@ -33,7 +33,7 @@ def walk_groups(events: DataFrame, group: Sequence[str], order: Sequence[str], w
     return in_order.mapInArrow(walk, events.schema.toNullable())
 
 
-def with_values(batch: pa.RecordBatch, **columns: list) -> pa.RecordBatch:
+def with_values(batch: pa.RecordBatch, **columns: Sequence) -> pa.RecordBatch:
     """A batch with new values in some of its columns."""
     for name, values in columns.items():
         batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, batch.column(name).type))

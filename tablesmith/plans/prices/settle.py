@@ -1,23 +1,17 @@
 """Deciding which price corrections commit.
 
 A request adds its amount to a track's price and to an invoice line's price, and commits only if neither
-falls below zero. A failed request must not affect later ones, so running sums are right only up to the first failure
-in a group of requests that can influence each other. From there on the group is walked in order, and all such groups
-are walked in parallel.
+falls below zero. A failed request must not affect later ones, so plain running sums cannot tell. Requests are put into
+groups that cannot influence each other, and ``slices`` settles those.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.money import from_cents, to_cents
-from tablesmith.operators.components import connected_components, star_edges, with_components
-from tablesmith.operators.joins import flag_keys, lookup, union_all
-from tablesmith.operators.ordered import Running, running_aggregates
-from tablesmith.operators.waves import WAVE_SIZE, settle_in_waves, with_values
-from tablesmith.session import run_together
+from tablesmith.operators.components import label_components, star_edges
+from tablesmith.operators.joins import flag_keys, union_all
+from tablesmith.plans.prices.slices import SLICE_SIZE, settle_groups
 from tablesmith.sources.scratch import materialize
 
 PRICE = "decimal(18,2)"
@@ -59,7 +53,7 @@ def judge_alone(requests: DataFrame, tracks: DataFrame, items: DataFrame) -> Dat
 
 
 def settle_requests(
-    requests: DataFrame, tracks: DataFrame, items: DataFrame, own_lines_only: bool = False, wave_size: int = WAVE_SIZE
+    requests: DataFrame, tracks: DataFrame, items: DataFrame, own_lines_only: bool = False, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
     """Apply requests in ``request_id`` order. A commit gets both prices as it leaves them, a failure a ``reason``.
 
@@ -69,65 +63,13 @@ def settle_requests(
     priced = materialize(with_prices(requests, tracks, items, own_lines_only))
     viable = priced.where("reason IS NULL").drop("reason").withColumns({name: to_cents(name) for name in _MONEY})
     if own_lines_only:
-        grouped = _with_running_sums(viable).withColumn("component", F.col("track_id"))
+        grouped = viable.withColumn("component", F.col("track_id"))
     else:
-        edges = star_edges(viable, ["invoice_line_id"], "track_id")
-        summed, groups = run_together(
-            viable.sparkSession, lambda: _with_running_sums(viable), lambda: connected_components(edges)
-        )
-        grouped = with_components(summed, "track_id", groups)
-    sure, doubtful = _split_at_first_failure(materialize(grouped))
-    walked = settle_in_waves(_resume(doubtful, sure), ["component"], ["request_id"], _walk, _resume, wave_size)
-    settled = sure.unionByName(walked).withColumns({name: from_cents(name) for name in _MONEY})
+        grouped = label_components(viable, "track_id", star_edges(viable, ["invoice_line_id"], "track_id"))
+    settled = settle_groups(grouped, slice_size).withColumns({name: from_cents(name) for name in _MONEY})
     return union_all(
         [
             settled.selectExpr(*REQUEST, *_MONEY[1:], "IF(track_price IS NULL, 'negative', NULL) AS reason"),
             priced.where("reason IS NOT NULL").select(*REQUEST, "reason"),
         ]
     )
-
-
-def _with_running_sums(requests: DataFrame) -> DataFrame:
-    """Add how far each of a request's prices has moved before it, if all earlier requests commit."""
-    for key, price in _PRICED_BY.items():
-        requests = running_aggregates(requests, [key], ["request_id"], **{f"{price}_moved": Running("sum", "amount")})
-    return requests
-
-
-def _split_at_first_failure(summed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The requests before their group's first failure with the prices that they leave, and the others unchanged."""
-    columns = [*REQUEST, *_PRICED_BY.values(), "component"]
-    after = {price: F.col(price) + F.col(f"{price}_moved") + F.col("amount") for price in _PRICED_BY.values()}
-    failures = summed.where(F.least(*after.values()) < 0).groupBy("component").agg(F.min("request_id").alias("failure"))
-    marked, is_sure = lookup(summed, failures, ["component"]), F.expr("failure IS NULL OR request_id < failure")
-    sure, doubtful = marked.where(is_sure).withColumns(after), marked.where(~is_sure)
-    return sure.select(*columns), doubtful.select(*columns)
-
-
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each request's starting prices, in cents, by the prices after it, or by nulls if it fails."""
-    group, tracks, lines = None, {}, {}
-    for batch in batches:
-        columns = batch.select(["component", *_PRICED_BY, *_MONEY]).to_pydict().values()
-        track_prices, line_prices = [], []
-        for component, track, line, amount, track_start, line_start in zip(*columns):
-            if component != group:
-                group, tracks, lines = component, {}, {}
-            track_price = tracks.get(track, track_start) + amount
-            line_price = lines.get(line, line_start) + amount
-            if track_price < 0 or line_price < 0:
-                track_price = line_price = None
-            else:
-                tracks[track], lines[line] = track_price, line_price
-            track_prices.append(track_price)
-            line_prices.append(line_price)
-        yield with_values(batch, track_price=track_prices, line_price=line_prices)
-
-
-def _resume(later: DataFrame, settled: DataFrame) -> DataFrame:
-    """Move the starting prices of later requests by what the settled ones have committed."""
-    commits = settled.where("track_price IS NOT NULL")
-    for key, price in _PRICED_BY.items():
-        later = lookup(later, commits.groupBy(key).agg(F.sum("amount").alias("moved")), [key])
-        later = later.withColumn(price, F.col(price) + F.zeroifnull("moved")).drop("moved")
-    return later

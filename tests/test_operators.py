@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablesmith.operators import changes, joins, ordered, overlap, selection, trimmed
+from tablesmith.operators import changes, components, joins, ordered, overlap, selection, trimmed
 from tablesmith.operators.capacity import admit_while_room
 from tablesmith.operators.components import connected_components
 from tablesmith.operators.ordered import Running
@@ -98,6 +98,14 @@ def test_contraction_finds_long_chains_stars_and_pairs(spark):
     assert all(component in nodes for component, nodes in found.items())
 
 
+@pytest.mark.parametrize("edges_per_task", [7, 1_000])
+def test_what_tasks_contract_apart_is_joined_again(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
+    edges = spark.range(297).selectExpr("id", "id + 3")
+    labelled = components.label_components(spark.range(302), "id", edges)
+    assert_rows(labelled.groupBy("component").count().select("count"), zip([100, 100, 100, 1, 1]))
+
+
 @pytest.mark.parametrize("at_least", [2, 3, 4])
 def test_frequent_pairs_equal_all_pairs_counted(spark, at_least):
     random = Random(at_least)
