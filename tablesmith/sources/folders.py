@@ -1,9 +1,11 @@
 """Reading folders of uploaded files as a table of named binary objects.
 
 Spark's ``binaryFile`` source lists on one machine and silently skips empty files and names that start with
-``_``. Here tasks do both the listing and the reading, and take every name as it is.
+``_``. Here tasks do both the listing and the reading, and take every name as it is. No file system can split the
+listing of one folder, so a huge one is better read from a table of its files, such as an object store's inventory.
 """
 
+import errno
 import os
 from collections.abc import Iterator
 from functools import partial
@@ -16,29 +18,46 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesmith.operators.ordered import number_rows
 from tablesmith.sources.filesystem import Location
 from tablesmith.sources.inputs import inline_rows
+from tablesmith.sources.scratch import materialize
 
 FILES_PER_TASK = 20_000
 BYTES_PER_BATCH = 32 * 2**20
 
 
 def read_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files in ``root`` (``folder`` is empty) and in its direct subfolders, without hidden ``.`` files.
+    """``read_listed`` for all that ``list_folders`` finds."""
+    return read_listed(list_folders(spark, root), root)
 
-    Gives ``file_id``, which counts in listing order, ``folder``, ``file_name``, ``modified_at`` and ``content``.
+
+def list_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``(folder, file_name)`` of the files in ``root``, where ``folder`` is empty, and in its direct subfolders.
+
+    One task lists a folder. Except on a local disk it holds that listing in memory.
     """
-    uri = Location(spark, root).uri
-    cores = spark.sparkContext.defaultParallelism
+    uri, cores = Location(spark, root).uri, spark.sparkContext.defaultParallelism
 
     def entries(folders: DataFrame) -> DataFrame:
         return folders.mapInArrow(partial(_list, uri), "folder string, file_name string, is_folder boolean")
 
-    top = entries(inline_rows(spark, [("",)], "folder string"))
+    top = materialize(entries(inline_rows(spark, [("",)], "folder string")))
     below = entries(top.where("is_folder").select("file_name").repartition(cores, "file_name"))
-    visible = top.union(below).where("NOT is_folder AND NOT startswith(file_name, '.')").drop("is_folder")
-    files = number_rows(visible.repartition("folder", "file_name"), ["folder", "file_name"], "file_id")
-    tasks = max(cores, files.count() // FILES_PER_TASK)
-    return files.select("file_id", "folder", "file_name").repartition(tasks, "file_id").mapInArrow(
-        partial(_read, uri),
+    return top.union(below).where("NOT is_folder").drop("is_folder")
+
+
+def read_listed(listing: DataFrame, root: str, allow_missing: bool = False) -> DataFrame:
+    """The files that a table of ``(folder, file_name)`` names under ``root``, without hidden ``.`` files.
+
+    Gives ``file_id``, which counts in listing order, ``folder``, ``file_name``, ``modified_at`` and ``content``.
+    No folder is listed, and the files of one folder are shared among all tasks. A file that is named twice is read
+    once. One that is absent, or whose path is null or leads out of ``root``, stops the job; with ``allow_missing`` it
+    gets a null time and content instead.
+    """
+    spark, place = listing.sparkSession, ["folder", "file_name"]
+    visible = listing.select(*place).where("startswith(file_name, '.') IS NOT TRUE").distinct()
+    files = number_rows(visible, place, "file_id")
+    tasks = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+    return files.select("file_id", *place).repartition(tasks, "file_id").mapInArrow(
+        partial(_read, Location(spark, root).uri, allow_missing),
         "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, content binary",
     )
 
@@ -72,16 +91,37 @@ def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.record_batch({"folder": [folder] * len(names), "name": names, "is_folder": is_folder})
 
 
-def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find(system: fs.FileSystem, root: str, folder: str | None, name: str | None) -> fs.FileInfo | None:
+    """The file of that name in that folder, unless there is none or the path leads elsewhere."""
+    if folder is None or name is None or "/" in name or "\0" in folder + name or ".." in folder.split("/"):
+        return None
+    try:
+        info = system.get_file_info(os.path.join(root, folder.lstrip("/"), name))
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG:
+            return None
+        raise
+    return info if info.is_file else None
+
+
+def _read(uri: str, allow_missing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = open_file_system(uri)
+
+    def fetch(folder: str | None, name: str | None) -> tuple[int | None, bytes | None]:
+        if (info := _find(system, root, folder, name)) is not None:
+            with system.open_input_file(info.path) as stream:
+                return info.mtime_ns // 1_000, stream.read()
+        if allow_missing:
+            return None, None
+        raise FileNotFoundError(f"no file {name!r} in the folder {folder!r} of {uri}")
+
     for batch in batches:
         times, contents, held = [], [], 0
         for done, file in enumerate(batch.to_pylist(), start=1):
-            path = os.path.join(root, file["folder"], file["file_name"])
-            with system.open_input_file(path) as stream:
-                contents.append(stream.read())
-            times.append(system.get_file_info(path).mtime_ns // 1_000)
-            held += len(contents[-1])
+            time, content = fetch(file["folder"], file["file_name"])
+            times.append(time)
+            contents.append(content)
+            held += len(content or b"")
             if held >= BYTES_PER_BATCH or done == len(batch):
                 named = batch[done - len(contents) : done]
                 dated = named.append_column("modified_at", pa.array(times, pa.timestamp("us")))
