@@ -16,18 +16,19 @@ from tablesmith.plans.bibliography import load as bibliography
 from tablesmith.plans.bibliography.records import RECORD_TAG, read_records
 from tablesmith.plans.courses import tables as courses
 from tablesmith.plans.courses.rules import KEYS_ONLY
+from tablesmith.plans.courses.updates import update_authors
 from tablesmith.plans.media.discount import Discount, apply_volume_discount
 from tablesmith.plans.media.publish import ReportParameters, publish_reports
 from tablesmith.plans.media.sales import build_revenue_star
-from tablesmith.plans.prices.book import apply_requests
+from tablesmith.plans.prices.book import add_to_track_prices, apply_requests
 from tablesmith.plans.tags.store import TagStore
 from tablesmith.plans.warehouse import load as warehouse
 from tablesmith.session import build_session
-from tablesmith.sources.folders import read_folders
+from tablesmith.sources.folders import list_folders, read_listed
 from tablesmith.sources.inputs import inline_rows, read_arrivals, read_table, read_tables
 from tablesmith.sources.jdbc import read_jdbc, write_jdbc
 from tablesmith.sources.scratch import materialize
-from tablesmith.sources.sql import run_sql
+from tablesmith.sources.sql import query_stores, run_sql
 from tablesmith.sources.store import Table, TableStore
 from tablesmith.sources.xml_documents import read_xml_records
 from tablesmith.streaming import jobs
@@ -58,6 +59,7 @@ COURSE_JOBS = {
     "insert": courses.insert_rows,
     "insert-by-keys": partial(courses.insert_rows, rules=KEYS_ONLY, audit=False),
     "insert-statements": courses.insert_statements,
+    "update-authors": update_authors,
     "delete": courses.delete_batch,
 }
 # Each stream with the input table that arrives, followed by the fixed tables that it needs.
@@ -66,6 +68,7 @@ STREAMS = {
     "monthly-facts": (jobs.monthly_facts, "publication_xml"),
     "guarded-ingest": (jobs.guarded_ingest, "course_changes"),
     "course-changes": (jobs.course_changes, "course_changes"),
+    "author-updates": (jobs.author_updates, "course_changes"),
     "author-cap": (jobs.author_cap, "course_changes"),
     "price-adjustments": (jobs.price_adjustments, "price_requests", "tracks", "invoice_items"),
     "daily-requests": (jobs.daily_requests, "price_requests"),
@@ -248,18 +251,31 @@ def adjust_prices(spark: SparkSession, args: Arguments) -> None:
     apply_requests(*tables, TableStore(spark, args.target), args.own_lines)
 
 
+@_command("source", "target")
+def add_amounts(spark: SparkSession, args: Arguments) -> None:
+    """Add the requested amounts to the stored track prices by key, without a lower limit."""
+    add_to_track_prices(*read_tables(spark, args.source, "price_requests", "tracks"), TableStore(spark, args.target))
+
+
 @_command("root")
 def set_up_tags(spark: SparkSession, args: Arguments) -> None:
     """Create a tag store unless it exists."""
     TagStore(spark, args.root).set_up()
 
 
-@_command("source", "root", folders=_flag("SOURCE holds the files themselves"), manifest=_flag("list names and tags"))
+@_command(
+    "source",
+    "root",
+    folders=_flag("SOURCE holds the files themselves"),
+    listed_in={"help": "as --folders, but read the files that this Parquet table names by folder and file_name"},
+    manifest=_flag("list names and tags"),
+)
 def load_tags(spark: SparkSession, args: Arguments) -> None:
     """File uploads under the hashtags in their names."""
-    if args.folders:
+    if args.folders or args.listed_in:
+        listing = spark.read.parquet(args.listed_in) if args.listed_in else list_folders(spark, args.source)
         # Many small files are slow to open, and a load reads its input more than once.
-        files = materialize(read_folders(spark, args.source))
+        files = materialize(read_listed(listing, args.source))
     else:
         files = read_table(spark, args.source, "tagged_files")
     TagStore(spark, args.root).load(files, with_manifest=args.manifest)
@@ -306,6 +322,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 @_command(
     "text",
+    stores={"nargs": "+", "metavar": "TARGET", "help": "stores whose tables the question calls by their plain names"},
     table=_repeated("an input read from Parquet", "NAME", "PATH"),
     result=_repeated("an input computed by a named query", "NAME", "QUERY", "SOURCE"),
     rows=_repeated("an input of typed inline rows", "NAME", "SCHEMA", "JSON"),
@@ -313,28 +330,30 @@ def query(spark: SparkSession, args: Arguments) -> None:
     out=_OUT,
 )
 def sql(spark: SparkSession, args: Arguments) -> None:
-    """Answer SQL that names its inputs as {name} and its parameters as :name."""
+    """Answer SQL that names stored tables plainly, its other inputs as {name} and its parameters as :name."""
     inputs = {
         **{name: spark.read.parquet(path) for name, path in args.table},
         **{name: named_queries()[job](spark, source) for name, job, source in args.result},
         **{name: inline_rows(spark, json.loads(rows), schema) for name, schema, rows in args.rows},
     }
-    _deliver(run_sql(spark, args.text, inputs, {name: json.loads(value) for name, value in args.parameter}), args.out)
+    parameters = {name: json.loads(value) for name, value in args.parameter}
+    answer = partial(query_stores, roots=args.stores) if args.stores else run_sql
+    _deliver(answer(spark, text=args.text, inputs=inputs, parameters=parameters), args.out)
 
 
-@_command("target", unused=_flag("list the folders that no table uses any more instead"))
+@_command("target", unused=_flag("list the folders and files that no table uses any more instead"))
 def show(spark: SparkSession, args: Arguments) -> None:
     """Show the first rows of each stored table."""
     store = TableStore(spark, args.target)
     if args.unused:
-        print(*store.unused_folders(), sep="\n")
+        print(*store.unused_paths(), sep="\n")
     else:
         _preview(store)
 
 
 @_command("target", "table")
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Write a stored table that has grown in many small steps again as one folder."""
+    """Write a whole stored table again in key order, in evenly sized files."""
     store = TableStore(spark, args.target)
     store.compact(store.tables[args.table])
 

@@ -42,11 +42,13 @@ def continue_ids(rows: DataFrame, stored: DataFrame, order: Order, name: str) ->
     return number_rows(rows, order, name, after=last_id(stored, name))
 
 
-def new_members(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Order, name: str) -> DataFrame:
-    """The first row of each natural key that ``stored`` lacks, with the next surrogate ids in ``order``."""
+def new_members(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Order, name: str, after: int = 0
+) -> DataFrame:
+    """The first row of each natural key that ``stored`` lacks, with surrogate ids in ``order`` from ``after`` + 1."""
     candidates = union_all([rows, with_keys(stored, rows, key).selectExpr(*key, "TRUE AS _stored")])
     first = first_per_key(candidates, key, [F.desc("_stored"), *order])
-    return continue_ids(first.where("_stored IS NULL").drop("_stored"), stored, order, name)
+    return number_rows(first.where("_stored IS NULL").drop("_stored"), order, name, after)
 
 
 class Running(NamedTuple):

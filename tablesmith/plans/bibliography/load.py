@@ -1,7 +1,5 @@
 """Jobs that keep the stored bibliography. Each is one commit, and can be run again after a stop."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +13,13 @@ from tablesmith.sources.inputs import SCHEMAS
 from tablesmith.sources.scratch import frees_scratch, materialize
 from tablesmith.sources.store import Table, TableStore, Writes
 
-DOCUMENTS = Table("loaded_documents", "path string, source_file string, digest string, run int")
+DOCUMENTS = Table("loaded_documents", "path string, source_file string, digest string, run int", serial="run")
 ORIGINS = Table("record_origins", "record_no bigint, path string, position bigint, run int", key=("record_no",))
 RETRACTED = Table("retracted_articles", ARTICLES.columns, key=("record_no",))
 VALID = Table("valid_records", SCHEMAS["publication_xml"], key=("record_no",))
 FAULTY = Table("faulty_records", f"{tables.SET_ASIDE}, faults array<string>", key=("record_no",))
 CURRENT_ARTICLES = Table(
-    "current_articles", f"{ARTICLES.columns}, received_at timestamp_ntz", key=("pmid",), bucket_by=("pmid",)
+    "current_articles", f"{ARTICLES.columns}, received_at timestamp_ntz", key=("pmid",), clustered=True
 )
 UNMERGED = Table("unmerged_records", f"{tables.SET_ASIDE}, reason string", key=("source_file", "record_no"))
 
@@ -29,49 +27,43 @@ _DELIVERY = ("source_file", "received_at", "record_xml")
 _PLACE = {"path": "string", "position": "bigint"}
 _HISTORY = (DOCUMENTS, ORIGINS, RETRACTED)
 
-Stored = Callable[[Table], DataFrame]
-
 
 @frees_scratch
 def load_publications(records: DataFrame, store: TableStore, label: str | None = None) -> None:
     """Replace the four tables by those of ``records``; report layout faults and set unreadable records aside."""
-
-    def nothing(table: Table) -> DataFrame:
-        return table.empty(store.spark)
-
-    origins = _origins(records, _documents(records), nothing) if "path" in records.columns else {}
-    store.commit(clear=_HISTORY, replace={**_new_rows(records, nothing), **origins}, label=label)
+    origins = _origins(records, _documents(records), run=1) if "path" in records.columns else {}
+    store.commit(clear=_HISTORY, replace={**_new_rows(records), **origins}, label=label)
 
 
 @frees_scratch
 def append_publications(records: DataFrame, store: TableStore) -> None:
     """Add the records whose ``record_no`` is not loaded yet. Stored rows and ids never change."""
-    store.commit(append=_new_rows(unseen(records, _loaded(store), "record_no"), store.read))
+    store.commit(append=_new_rows(unseen(records, _loaded(store), "record_no"), store))
 
 
 @frees_scratch
 def append_documents(records: DataFrame, store: TableStore) -> None:
     """Add records read from documents, whose numbers start at 1 in every reading, and number them on.
 
-    A document is skipped if one with the same name and the same records is loaded already, from whatever folder.
+    A document is skipped if it has been loaded from the same path with the same records.
     """
     last = last_id(_loaded(store), "record_no")
-    documents = materialize(without_keys(_documents(records), store.read(DOCUMENTS), ["source_file", "digest"]))
+    documents = materialize(without_keys(_documents(records), store.read(DOCUMENTS), ["path", "digest"]))
     fresh = with_keys(records, documents, ["path"]).withColumn("record_no", F.col("record_no") + last)
-    store.commit(append={**_new_rows(fresh, store.read), **_origins(fresh, documents, store.read)})
+    store.commit(append={**_new_rows(fresh, store), **_origins(fresh, documents, store.last_id(DOCUMENTS) + 1)})
 
 
 @frees_scratch
 def retract_articles(pmids: DataFrame, store: TableStore) -> None:
     """Move the articles with a listed ``pmid`` to the retracted ones and delete their authorships.
 
-    Authors and journals stay, and no id changes. If no stored article is listed, nothing is written.
+    Authors and journals stay, and no id changes or is given again. Only the files that hold such rows are written.
     """
     listed, articles = pmids.select("pmid").dropna(), store.read(ARTICLES)
     retracted = materialize(with_keys(articles, listed, ["pmid"]))
     if not retracted.isEmpty():
-        remaining = {table: without_keys(store.read(table), retracted, ["pmid"]) for table in (ARTICLES, AUTHORSHIPS)}
-        store.commit(replace=remaining, append={RETRACTED: retracted}, label=store.label)
+        deleted = {ARTICLES: retracted, AUTHORSHIPS: with_keys(store.read(AUTHORSHIPS), retracted, ["pmid"])}
+        store.commit(append={RETRACTED: retracted}, delete=deleted, label=store.label)
 
 
 def _loaded(store: TableStore) -> DataFrame:
@@ -85,23 +77,28 @@ def _documents(records: DataFrame) -> DataFrame:
     return records.groupBy("path", "source_file").agg(F.concat_ws("-", *halves).alias("digest"))
 
 
-def _origins(records: DataFrame, documents: DataFrame, stored: Stored) -> Writes:
-    run = F.lit(last_id(stored(DOCUMENTS), "run") + 1)
-    return {DOCUMENTS: documents.withColumn("run", run), ORIGINS: records.withColumn("run", run)}
+def _origins(records: DataFrame, documents: DataFrame, run: int) -> Writes:
+    return {DOCUMENTS: documents.withColumn("run", F.lit(run)), ORIGINS: records.withColumn("run", F.lit(run))}
+
+
+def _new_rows(records: DataFrame, store: TableStore | None = None) -> Writes:
+    """What the records add to the tables of ``store``, or to empty ones."""
 
+    def stored(table: Table) -> DataFrame:
+        return store.read(table) if store else table.empty(records.sparkSession)
 
-def _new_rows(records: DataFrame, stored: Stored) -> Writes:
+    last_aid, last_asid = (store.last_id(table) if store else 0 for table in (AUTHORS, AUTHORSHIPS))
     place = [name for name in _PLACE if name in records.columns]
     columns = (*tables.ARTICLE_COLUMNS, "journal_title", "iso_abbr", "authors", "faults", *_DELIVERY, *place)
     parsed = _stage(parse_records(records, *columns), keep_xml="NOT readable")
     nowhere = {name: F.lit(None).cast(kind) for name, kind in _PLACE.items() if name not in place}
     readable = parsed.where("readable")
-    authors = tables.new_authors(readable, stored(AUTHORS))
+    authors = tables.new_authors(readable, stored(AUTHORS), last_aid)
     return {
         JOURNALS: without_keys(tables.journals(readable), stored(JOURNALS), ["issn"]),
         AUTHORS: authors,
         ARTICLES: readable,
-        AUTHORSHIPS: tables.new_authorships(readable, stored(AUTHORS).union(authors), stored(AUTHORSHIPS)),
+        AUTHORSHIPS: tables.new_authorships(readable, stored(AUTHORS).union(authors), stored(AUTHORSHIPS), last_asid),
         UNREADABLE: parsed.where("NOT readable").withColumns(nowhere),
         FAULTS: readable.selectExpr("record_no", "explode(faults) AS fault"),
     }
@@ -116,7 +113,7 @@ def append_authors(records: DataFrame, store: TableStore) -> None:
     """Add only the unknown authors of ``records`` to the author table, continuing its ids."""
     store.create(AUTHORS)
     parsed = materialize(readable_records(records, "record_no", "authors"))
-    store.commit(append={AUTHORS: tables.new_authors(parsed, store.read(AUTHORS))})
+    store.commit(append={AUTHORS: tables.new_authors(parsed, store.read(AUTHORS), store.last_id(AUTHORS))})
 
 
 def merge_articles(records: DataFrame, store: TableStore) -> DataFrame:

@@ -12,7 +12,7 @@ from tablesmith.sources.store import Table
 
 JOURNALS = Table("journals", "issn string, title string, iso_abbr string", key=("issn",))
 AUTHORS = Table(
-    "authors", "aid bigint, last_name string, fore_name string, initials string, suffix string", key=("aid",)
+    "authors", "aid bigint, last_name string, fore_name string, initials string, suffix string", ("aid",), serial="aid"
 )
 ARTICLES = Table(
     "articles",
@@ -20,7 +20,7 @@ ARTICLES = Table(
     "year int, month int, day int, article_title string",
     key=("record_no",),
 )
-AUTHORSHIPS = Table("authorships", "asid bigint, aid bigint, pmid bigint", key=("asid",))
+AUTHORSHIPS = Table("authorships", "asid bigint, aid bigint, pmid bigint", key=("asid",), serial="asid")
 # Records that are set aside keep their bytes, which need not be valid text.
 SET_ASIDE = "record_no bigint, source_file string, received_at timestamp_ntz, record_xml binary"
 UNREADABLE = Table("unreadable_records", f"{SET_ASIDE}, path string, position bigint", key=("record_no",))
@@ -51,18 +51,18 @@ def listed_authors(parsed: DataFrame, *columns: str) -> DataFrame:
     return entries.selectExpr(*columns, "position + 1 AS position", *parts)
 
 
-def new_authors(parsed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The authors that ``stored`` lacks, numbered on from it and described by their first appearance."""
-    authors = new_members(listed_authors(parsed, "record_no"), stored, NAME, APPEARANCE, "aid")
+def new_authors(parsed: DataFrame, stored: DataFrame, last_aid: int = 0) -> DataFrame:
+    """The authors that ``stored`` lacks, numbered on from ``last_aid`` and described by their first appearance."""
+    authors = new_members(listed_authors(parsed, "record_no"), stored, NAME, APPEARANCE, "aid", last_aid)
     return authors.select(*AUTHORS.schema.names)
 
 
-def new_authorships(parsed: DataFrame, authors: DataFrame, stored: DataFrame) -> DataFrame:
+def new_authorships(parsed: DataFrame, authors: DataFrame, stored: DataFrame, last_asid: int = 0) -> DataFrame:
     """The pairs of author and pmid that ``stored`` lacks. A record without authors gives a null ``aid``."""
     listed = listed_authors(parsed, "record_no", "pmid").join(authors.select("aid", *NAME), list(NAME))
     authorless = parsed.where("size(authors) = 0").selectExpr("bigint(NULL)", "pmid", "record_no", "0")
     pairs = listed.select("aid", "pmid", *APPEARANCE).union(authorless)
-    return new_members(pairs, stored, ["aid", "pmid"], APPEARANCE, "asid").select(*AUTHORSHIPS.schema.names)
+    return new_members(pairs, stored, ["aid", "pmid"], APPEARANCE, "asid", last_asid).select(*AUTHORSHIPS.schema.names)
 
 
 def author_entries(parsed: DataFrame) -> DataFrame:

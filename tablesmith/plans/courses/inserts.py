@@ -29,7 +29,7 @@ END"""
 def judge_inserts(outlines: DataFrame, stored: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
     """``(change_id, reason)`` for the distinct outlines of inserts: the first reason to refuse each, or null.
 
-    ``stored`` holds each target's rows before the first insert.
+    ``stored`` holds each target's rows before the first insert. The outlines are read several times.
     """
 
     def taken_since(target: str, candidates: DataFrame, scope: str) -> DataFrame:
@@ -38,7 +38,6 @@ def judge_inserts(outlines: DataFrame, stored: Mapping[str, DataFrame], rules: R
         claims = candidates.select(*key, "change_id").union(held)
         return claims.groupBy(*key).agg(F.min("change_id").alias(f"{target}_since"))
 
-    outlines = materialize(outlines)
     known = outlines.drop("action", "sound")
     for parent, key in PARENTS.items():
         since = taken_since(parent, outlines.where(f"sound AND target = '{parent}'"), key)

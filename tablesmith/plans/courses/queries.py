@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators.joins import flag_keys
-from tablesmith.plans.courses import checks, tables
+from tablesmith.plans.courses import checks, tables, updates
 from tablesmith.plans.courses.rules import COLUMNS, KEYS_ONLY
 from tablesmith.sources.inputs import read_table
 from tablesmith.sources.store import TableStore
@@ -62,6 +62,13 @@ def module_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.rosters(_store_after(tables.apply_changes, spark, data_dir))
 
 
+def update_course_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all inserts and deletes, then the updates of authors, and count each stored author's updates."""
+    store = _store_after(tables.apply_changes, spark, data_dir)
+    updates.update_authors(_changes(spark, data_dir), store)
+    return updates.authors_with_updates(store)
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import all inserted keys, apply all deletes as one batch, and give each row's ``fate``."""
     store = _store_after(tables.import_rows, spark, data_dir)

@@ -42,7 +42,6 @@ def judge_changes(
     outlines: DataFrame, stored: Mapping[str, DataFrame], rules: Rules, wave_size: int = WAVE_SIZE
 ) -> Replay:
     """Work out from their distinct outlines what changes do to ``stored``, each target's rows before the first."""
-    outlines = materialize(outlines)
     steps = outlines.selectExpr(
         "change_id",
         "change_id AS since",
@@ -71,7 +70,7 @@ def judge_changes(
         "coalesce(count, 0) AS links_removed",
         "action = 'insert' AND status <=> 'admitted' AND until IS NULL AS survives",
     )
-    return Replay(verdicts, old.where("until IS NOT NULL").select("change_id", "target"))
+    return Replay(verdicts, old.where("until IS NOT NULL").select("change_id", "target", *KEYS["link"]))
 
 
 def _touched_rows(steps: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 from tablesmith.functions.dates import whole_seconds
 from tablesmith.operators.changes import cascade_delete
 from tablesmith.operators.joins import flag_keys, lookup, union_all, unseen, with_keys
-from tablesmith.operators.ordered import last_id, number_rows
+from tablesmith.operators.ordered import number_rows
 from tablesmith.operators.selection import first_per_key
 from tablesmith.plans.courses.inserts import judge_inserts
 from tablesmith.plans.courses.replay import judge_changes
-from tablesmith.plans.courses.rules import ALL_RULES, KEYS, PARENTS, Rules, is_insert, keyed_changes
+from tablesmith.plans.courses.rules import ALL_RULES, KEYS, LOOKED_UP_BY, PARENTS, Rules, is_insert, keyed_changes
 from tablesmith.plans.courses.statements import judge_statements
 from tablesmith.session import run_together
 from tablesmith.sources.inputs import SCHEMAS, inline_rows
 from tablesmith.sources.scratch import frees_scratch, materialize
 from tablesmith.sources.store import Table, TableStore, Writes
 
-# A row is identified by the change that stored it, since a deleted key can be inserted again.
 _BY_CHANGE = ("change_id",)
 
 AFFILIATION = Table("affiliation", "affiliation string", key=("affiliation",))
@@ -32,11 +31,13 @@ _TARGET_COLUMNS = {
     "link": "aid bigint, module_number string",
 }
 _LOG_COLUMNS = "log_id bigint, log_time timestamp_ntz, log_info string, change_id bigint"
+# The tables are clustered by what the rules look up. A deleted key can be inserted again, so a row is identified by
+# the change that stored it as well.
 TARGETS = {
-    target: Table(target, f"change_id bigint, {own}", _BY_CHANGE, bucket_by=_BY_CHANGE)
+    target: Table(target, f"change_id bigint, {own}", (LOOKED_UP_BY[target], *_BY_CHANGE), clustered=True)
     for target, own in _TARGET_COLUMNS.items()
 }
-LOGS = {target: Table(f"{target}_log", _LOG_COLUMNS, key=("log_id",)) for target in TARGETS}
+LOGS = {target: Table(f"{target}_log", _LOG_COLUMNS, key=("log_id",), serial="log_id") for target in TARGETS}
 ACCEPTED = Table("accepted_changes", "change_id bigint, target string, links_removed bigint", _BY_CHANGE)
 QUARANTINE = Table("quarantine", f"{SCHEMAS['course_changes']}, reason string", _BY_CHANGE)
 STATEMENTS = Table(
@@ -55,9 +56,10 @@ def create_tables(store: TableStore, rules: Rules = ALL_RULES) -> None:
         store.commit(replace={AFFILIATION: known})
 
 
-def read_targets(store: TableStore) -> dict[str, DataFrame]:
-    """The author, module and link tables."""
-    return {target: store.read(table) for target, table in TARGETS.items()}
+def read_targets(store: TableStore, near: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The author, module and link tables, or the ranges of them in which the changes ``near`` find their rows."""
+    reads = (partial(store.read, table, near) for table in TARGETS.values())
+    return dict(zip(TARGETS, run_together(store.spark, *reads)))
 
 
 @frees_scratch
@@ -65,7 +67,8 @@ def insert_rows(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULES,
     """Try the inserts one by one: store those that pass, log them if asked, and quarantine the rest."""
     create_tables(store, rules)
     inserts = changes.where(is_insert())
-    verdicts = judge_inserts(_fresh(rules.outline(inserts), store), read_targets(store), rules)
+    outlines = _fresh(rules.outline(inserts), store)
+    verdicts = judge_inserts(outlines, read_targets(store, near=outlines), rules)
     store.commit(append=_appends(_without_deletes(_with_values(verdicts, inserts)), store, audit))
 
 
@@ -73,8 +76,8 @@ def insert_rows(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULES,
 def insert_statements(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULES, audit: bool = True) -> None:
     """Try the inserts statement by statement: one bad row sends its whole statement to quarantine."""
     create_tables(store, rules)
-    inserts = materialize(_fresh(changes.where(is_insert()), store))
-    statements = materialize(judge_statements(inserts, read_targets(store), rules))
+    inserts = _fresh(changes.where(is_insert()), store)
+    statements = materialize(judge_statements(inserts, read_targets(store, near=inserts), rules))
     reason = "CASE WHEN change_id = failed_change_id THEN 'failed' WHEN NOT committed THEN 'statement_aborted' END"
     judged = lookup(inserts, statements, ["statement_id"], "inner").selectExpr(*inserts.columns, f"{reason} reason")
     store.commit(append={**_appends(_without_deletes(materialize(judged)), store, audit), STATEMENTS: statements})
@@ -84,8 +87,13 @@ def insert_statements(changes: DataFrame, store: TableStore, rules: Rules = ALL_
 def apply_changes(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULES) -> None:
     """Apply inserts and cascading deletes in order. Accepted inserts are logged, also those deleted again."""
     create_tables(store, rules)
-    verdicts, removed = judge_changes(_fresh(rules.outline(changes), store), read_targets(store), rules)
-    deletes = {} if removed.isEmpty() else _per_target(TARGETS, removed)
+    outlines = _fresh(rules.outline(changes), store)
+    stored, is_new = read_targets(store, near=outlines), not any(map(store.files, TARGETS.values()))
+    # Links are clustered by module, so those of a deleted author can be anywhere.
+    if not is_new and not keyed_changes(outlines, "delete", "author").isEmpty():
+        stored["link"] = store.read(TARGETS["link"])
+    verdicts, removed = judge_changes(outlines, stored, rules)
+    deletes = {} if is_new else _per_target(TARGETS, materialize(removed))
     store.commit(append=_appends(_with_values(verdicts, changes), store, audit=True), delete=deletes)
 
 
@@ -144,8 +152,8 @@ def rosters(store: TableStore) -> DataFrame:
 
 
 def _fresh(changes: DataFrame, store: TableStore) -> DataFrame:
-    seen = store.read(ACCEPTED).select("change_id").union(store.read(QUARANTINE).select("change_id"))
-    return unseen(changes.distinct(), seen, "change_id")
+    seen = union_all(store.read(table, near=changes).select("change_id") for table in (ACCEPTED, QUARANTINE))
+    return materialize(unseen(changes.distinct(), seen, "change_id"))
 
 
 def _with_values(verdicts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -185,7 +193,7 @@ def _log_lines(inserts: DataFrame, store: TableStore) -> Writes:
         store.spark,
         partial(number_rows, lines, ["target", "change_id"], "line"),
         lines.groupBy("target").count().collect,
-        *(partial(last_id, store.read(log), "log_id") for log in LOGS.values()),
+        *(partial(store.last_id, log) for log in LOGS.values()),
     )
     writes = {}
     for (target, log), last in zip(LOGS.items(), last_ids):

@@ -5,23 +5,25 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.dates import month_start
 from tablesmith.operators.changes import add_by_key
-from tablesmith.operators.joins import union_all, unseen, without_keys
-from tablesmith.operators.ordered import continue_ids
+from tablesmith.operators.joins import union_all, unseen, with_keys, without_keys
+from tablesmith.operators.ordered import number_rows
 from tablesmith.plans.prices.settle import PRICE, REQUEST, settle_requests
 from tablesmith.sources.inputs import SCHEMAS
 from tablesmith.sources.scratch import frees_scratch, materialize
 from tablesmith.sources.store import Table, TableStore, Writes
 
-TRACKS = Table("tracks", key=("track_id",), bucket_by=("track_id",))
-ITEMS = Table("invoice_items", key=("invoice_line_id",), bucket_by=("invoice_line_id",))
+TRACKS = Table("tracks", key=("track_id",), clustered=True)
+ITEMS = Table("invoice_items", key=("invoice_line_id",), clustered=True)
 JOURNAL = Table(
     "price_journal",
     "change_id bigint, track_id bigint, amount decimal(10,2), change_date date, "
     f"request_id bigint, invoice_line_id bigint, track_price {PRICE}, line_price {PRICE}",
     key=("change_id",),
+    serial="change_id",
 )
 FAILED = Table("failed_requests", f"{SCHEMAS['price_requests']}, reason string", key=("request_id",))
 UNMATCHED = Table("unmatched_requests", SCHEMAS["price_requests"], key=("request_id",))
+# The tracks that the latest batch of amounts matched.
 MATCHES = Table("matched_tracks", f"track_id bigint, old_price {PRICE}, matched bigint", key=("track_id",))
 ADDED = Table("added_requests", "request_id bigint", key=("request_id",))
 
@@ -34,8 +36,8 @@ def apply_requests(
 ) -> None:
     """Apply the requests that the store has not seen, journal the commits and report the failures.
 
-    ``tracks`` and ``items`` give the starting prices of a new store. After that only the buckets that the requests
-    name are read, and only those that they change are written.
+    ``tracks`` and ``items`` give the starting prices of a new store. After that only the key ranges that the requests
+    name are read, and only the files that they change are written.
     """
     store.create(JOURNAL, FAILED)
     seeded = TRACKS in store
@@ -43,11 +45,11 @@ def apply_requests(
     fresh = materialize(unseen(requests.distinct(), seen, "request_id")) if seeded else requests
     prices = {TRACKS: tracks, ITEMS: items}
     if seeded:
-        prices = {table: store.read(table, near=fresh) for table in prices}
+        prices = {table: materialize(with_keys(store.read(table, near=fresh), fresh, table.key)) for table in prices}
     outcomes = settle_requests(fresh, *prices.values(), own_lines_only)
 
     commits = outcomes.where("reason IS NULL").withColumn("change_date", F.to_date("requested_at"))
-    entries = continue_ids(commits, store.read(JOURNAL), ["request_id"], "change_id")
+    entries = number_rows(commits, ["request_id"], "change_id", after=store.last_id(JOURNAL))
     logged = {JOURNAL: entries, FAILED: outcomes.where("reason IS NOT NULL")}
     if seeded:
         store.commit(append=logged, upsert=_repriced(prices, entries, "inner"))
@@ -121,15 +123,18 @@ def month_end_prices(journal: DataFrame, tracks: DataFrame) -> DataFrame:
 def add_to_track_prices(requests: DataFrame, tracks: DataFrame, store: TableStore) -> None:
     """Add the amounts that the store has not seen to its prices, without a lower limit; report those for no track.
 
-    ``tracks`` gives the starting prices of a new store.
+    ``tracks`` gives the starting prices of a new store. After that only the files with a matched track are written.
     """
     store.create(ADDED, UNMATCHED)
-    tracks = store.read(TRACKS) if TRACKS in store else tracks
+    if TRACKS not in store:
+        store.commit(replace={TRACKS: tracks.withColumn("unit_price", F.col("unit_price").cast(PRICE))})
     amounts = requests.where("amount IS NOT NULL").select(*REQUEST).distinct()
-    amounts = materialize(unseen(amounts, store.read(ADDED), "request_id"))
-    updated = add_by_key(tracks.withColumn("old_price", F.col("unit_price")), amounts, TRACKS.key, "unit_price")
-    repriced = updated.withColumn("unit_price", F.col("unit_price").cast(PRICE)).select(*tracks.columns)
+    amounts = materialize(unseen(amounts, store.read(ADDED, near=requests), "request_id"))
+    matched = materialize(with_keys(store.read(TRACKS, near=amounts), amounts, TRACKS.key))
+    updated = add_by_key(matched.withColumn("old_price", F.col("unit_price")), amounts, TRACKS.key, "unit_price")
+    repriced = updated.withColumn("unit_price", F.col("unit_price").cast(PRICE)).select(*matched.columns)
     store.commit(
-        replace={TRACKS: repriced, MATCHES: updated},
-        append={ADDED: amounts, UNMATCHED: without_keys(amounts, tracks, TRACKS.key)},
+        replace={MATCHES: updated},
+        append={ADDED: amounts, UNMATCHED: without_keys(amounts, matched, TRACKS.key)},
+        upsert={TRACKS: repriced},
     )

@@ -52,5 +52,9 @@ def update_prices_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add all requested amounts to the track prices, and show each track's old and stored price."""
     store = TableStore.temporary(spark, "prices")
     book.add_to_track_prices(*read_tables(spark, data_dir, "price_requests", "tracks"), store)
-    updated = store.read(book.TRACKS).join(store.read(book.MATCHES), "track_id")
-    return updated.selectExpr("track_id", "CAST(old_price AS decimal(10,2))", "unit_price AS new_price", "matched")
+    return store.read(book.TRACKS).join(store.read(book.MATCHES), "track_id", "left").selectExpr(
+        "track_id",
+        "CAST(coalesce(old_price, unit_price) AS decimal(10,2)) AS old_price",
+        "unit_price AS new_price",
+        "coalesce(matched, 0) AS matched",
+    )

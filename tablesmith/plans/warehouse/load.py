@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators.joins import flag_keys, with_keys
-from tablesmith.operators.ordered import continue_ids, last_id, number_rows
+from tablesmith.operators.ordered import last_id, number_rows
 from tablesmith.plans.bibliography.load import RETRACTED, load_publications, retract_articles
 from tablesmith.plans.bibliography.tables import ARTICLES, AUTHORSHIPS, JOURNALS
 from tablesmith.plans.warehouse import reports, star
@@ -60,7 +60,7 @@ def check_facts(built: Star, journals: DataFrame) -> None:
 def refresh_warehouse(bibliography: TableStore, warehouse: TableStore) -> None:
     """Bring the warehouse up to date with articles appended to the bibliography, keeping all keys.
 
-    What the months gain is added to the stored months, quarters and years; only their buckets are written.
+    What the months gain is added to the stored months, quarters and years; only their files are written.
     """
     warehouse.create(TIME, FACTS, COUNTED, LAST_AUTHORSHIP)
     stored, authorships = read_star(warehouse), bibliography.read(AUTHORSHIPS)
@@ -79,7 +79,7 @@ def refresh_warehouse(bibliography: TableStore, warehouse: TableStore) -> None:
     )
     keyed = materialize(star.roll_up(gains).join(star.small(stored.time.union(new_time)), list(MEMBER)))
     changed = materialize(star.add_gains(warehouse.read(FACTS, near=keyed), keyed, FACTS.key))
-    inserted = continue_ids(changed.where("jfid IS NULL"), stored.facts, ["tid", "issn"], "jfid")
+    inserted = number_rows(changed.where("jfid IS NULL"), FACTS.key, "jfid", after=warehouse.last_id(FACTS))
     warehouse.commit(
         replace={LAST_AUTHORSHIP: authorships.selectExpr("max(asid) AS asid")},
         append={TIME: new_time, COUNTED: arrived},
@@ -107,7 +107,6 @@ def retract(pmids: DataFrame, bibliography: TableStore, warehouse: TableStore) -
     before = before.withColumn("before", F.struct(*MEASURES)).drop(*MEASURES)
     compared = materialize(before.join(recounted, ["issn", *MEMBER], "left"))
     warehouse.commit(
-        replace={LAST_AUTHORSHIP: authorships.selectExpr("max(asid) AS asid")},
         upsert={FACTS: compared.where(F.isnotnull("num_articles") & (F.col("before") != F.struct(*MEASURES)))},
         delete={FACTS: compared.where("num_articles IS NULL"), COUNTED: withdrawn},
         label=warehouse.label,

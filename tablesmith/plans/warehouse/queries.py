@@ -16,6 +16,7 @@ from tablesmith.plans.bibliography.records import deliveries, read_parsed, read_
 from tablesmith.plans.warehouse import legacy, load, reports, sketches, star
 from tablesmith.plans.warehouse.star import MEASURES, MEMBER, MONTH, TIME
 from tablesmith.sources.scratch import materialize, scratch_path
+from tablesmith.sources.sql import query_stores
 from tablesmith.sources.store import TableStore
 
 FIRST_YEAR, LAST_YEAR = 1975, 1978
@@ -39,6 +40,10 @@ def _stores(records: DataFrame) -> tuple[TableStore, TableStore]:
     return bibliography, warehouse
 
 
+def _latest_pmids(records: DataFrame) -> DataFrame:
+    return readable_records(max_with_ties(records, "received_at"), "pmid")
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bibliography, build the star schema from it, and read the facts back with their periods."""
     _, warehouse = _stores(read_records(spark, data_dir))
@@ -66,7 +71,7 @@ def retract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, data_dir)
     bibliography, warehouse = _stores(records)
     before = load.read_star(warehouse).dated().select("jfid", "issn", *MEMBER, F.struct(*MEASURES).alias("before"))
-    load.retract(readable_records(max_with_ties(records, "received_at"), "pmid"), bibliography, warehouse)
+    load.retract(_latest_pmids(records), bibliography, warehouse)
     change = (
         F.when(F.isnull("num_articles"), "deleted")
         .when(F.col("before") == F.struct(*MEASURES), "unchanged")
@@ -76,6 +81,14 @@ def retract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.select("issn", *MEMBER, *(F.zeroifnull(name).alias(name) for name in MEASURES), change.alias("change"))
 
 
+def query_stored_tables(spark: SparkSession, data_dir: str, years: Sequence[int] = LISTED_YEARS) -> DataFrame:
+    """Build both stores, withdraw the latest delivery, and ask them in SQL for each journal's most prolific author."""
+    records = read_records(spark, data_dir)
+    stores = _stores(records)
+    load.retract(_latest_pmids(records), *stores)
+    return query_stores(spark, [store.root for store in stores], reports.PROLIFIC_AUTHORS, {"years": list(years)})
+
+
 def report_stored_warehouse(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:

@@ -10,6 +10,26 @@ from tablesmith.operators.joins import lookup
 from tablesmith.operators.ordered import number_rows
 from tablesmith.operators.selection import rank_by_count, top_rows
 
+# An analyst's question to the stored bibliography and warehouse: who wrote most in each journal in each of :years.
+PROLIFIC_AUTHORS = """
+WITH written AS (
+    SELECT issn, year, aid, count(*) AS author_pmids
+    FROM (SELECT DISTINCT issn, year, pmid FROM articles WHERE array_contains(:years, year))
+    JOIN authorships USING (pmid)
+    GROUP BY issn, year, aid
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY issn, year ORDER BY author_pmids DESC, aid) AS place
+    FROM written JOIN authors USING (aid)
+    WHERE NOT (last_name = 'None' AND fore_name = 'None')
+)
+SELECT issn, year, title, num_articles, aid, last_name, fore_name, coalesce(author_pmids, 0) AS author_pmids
+FROM journal_facts
+JOIN time_dimension USING (tid)
+LEFT JOIN journals USING (issn)
+LEFT JOIN (SELECT * FROM ranked WHERE place = 1) USING (issn, year)
+WHERE period = 13 AND array_contains(:years, year)
+"""
+
 
 def _year_facts(facts: DataFrame) -> DataFrame:
     return facts.where(f"period = {WHOLE_YEAR}")

@@ -7,7 +7,7 @@ from tablesmith.plans.bibliography.tables import NAME, listed_authors
 from tablesmith.sources.scratch import materialize
 from tablesmith.sources.store import Table, TableStore
 
-SKETCHES = Table("author_sketches", "issn string, year int, sketch binary", ("issn", "year"), bucket_by=("issn",))
+SKETCHES = Table("author_sketches", "issn string, year int, sketch binary", ("issn", "year"), clustered=True)
 COLUMNS = ("pmid", "issn", "year", "authors")
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.

@@ -20,7 +20,8 @@ FACTS = Table(
     "journal_facts",
     "jfid bigint, issn string, tid bigint, num_articles bigint, num_authors bigint",
     key=("tid", "issn"),
-    bucket_by=("tid",),
+    clustered=True,
+    serial="jfid",
 )
 
 MONTH = ("issn", "year", "month")

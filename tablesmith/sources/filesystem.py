@@ -33,6 +33,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._handle))
 
+    def sizes(self) -> dict[str, int]:
+        """The size in bytes of each entry of a small folder, by its name."""
+        return {status.getPath().getName(): status.getLen() for status in self._system.listStatus(self._handle)}
+
     def read_text(self) -> str:
         stream = self._system.open(self._handle)
         try:

@@ -11,7 +11,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesmith.sources.filesystem import OwnFolder
+from tablesmith.sources.filesystem import Location, OwnFolder
 
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Without dictionaries a table is written faster, and its size is a safer guide to whether it may be broadcast.
@@ -69,6 +69,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, "stage"))
 
 
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of bytes that the rows take up."""
+    path = scratch_path(rows.sparkSession, "stage")
+    return _store(rows, path), sum(Location(rows.sparkSession, path).sizes().values())
+
+
 def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job, whose first argument is a DataFrame, store its result and give back all other disk space.
 

@@ -1,10 +1,13 @@
 """Analysts' own SQL over stored, derived and inline data."""
 
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesmith.sources.store import TableStore
+
 
 def run_sql(
     spark: SparkSession, text: str, inputs: Mapping[str, DataFrame], parameters: Mapping[str, object] | None = None
@@ -18,3 +21,38 @@ def run_sql(
         names = "|".join(map(re.escape, inputs))
         text = re.sub(rf"(\{{(?:{names})\}})|[{{}}]", lambda found: found[1] or 2 * found[0], text)
     return spark.sql(text, args=dict(parameters or {}), **inputs)
+
+
+def query_stores(
+    spark: SparkSession,
+    roots: Iterable[str],
+    text: str,
+    parameters: Mapping[str, object] | None = None,
+    inputs: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """``run_sql`` for a question that also calls the tables of the stores at ``roots`` by their plain names.
+
+    A name shows its table's rows as of the last commit. The names are bound for this question alone, as a ``WITH``
+    clause around it, so the session's own views are untouched and a statement that would write is refused.
+    """
+    tables = stored_tables(spark, roots)
+    bound = ", ".join(f"`{name}` AS (SELECT * FROM {{_stored_{number}}})" for number, name in enumerate(tables))
+    frames = {f"_stored_{number}": rows for number, rows in enumerate(tables.values())}
+    question = f"WITH {bound} ({text.rstrip().removesuffix(';')}\n)"
+    return run_sql(spark, question, {**(inputs or {}), **frames}, parameters)
+
+
+def stored_tables(spark: SparkSession, roots: Iterable[str]) -> dict[str, DataFrame]:
+    """Every table of the stores by its name. Namesakes get their store's number, from 1, as in ``articles_2``."""
+    namesakes = defaultdict(dict)
+    for number, root in enumerate(roots, 1):
+        store = TableStore(spark, root)
+        if not store.tables:
+            raise LookupError(f"no store at {root}")
+        for name, table in store.tables.items():
+            namesakes[name][number] = store.read(table)
+    return {
+        name if len(own) == 1 else f"{name}_{number}": rows
+        for name, own in namesakes.items()
+        for number, rows in own.items()
+    }

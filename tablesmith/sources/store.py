@@ -1,46 +1,55 @@
 """Parquet tables that change together.
 
 Spark commits one folder at a time, but a job that changes prices and writes their journal must do both
-or neither. So jobs write only new folders and then publish one small file, ``_commits/<n>.json``, that
-lists the folders of every table. A job that stops before that has changed nothing, and no stored file is
+or neither. So jobs write only new files and then publish one small one, ``_commits/<n>.json``, that
+lists the files of every table. A job that stops before that has changed nothing, and no stored file is
 ever overwritten or removed. A store takes one writer at a time.
 
-A table is just the rows in its folders. An upsert or delete is a join that writes the affected folders again, and a
-table that is changed that way has one folder per hash bucket of its key, so that a small batch affects few.
+A table is just the rows in its files. An upsert or delete is a join that writes again only the files which hold one
+of its keys. A clustered table is sorted by its key into files of bounded size, so neighbouring keys share a file, and
+Spark skips the others by their Parquet statistics.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesmith.operators.joins import union_all, without_keys
+from tablesmith.operators.joins import union_all, with_keys, without_keys
+from tablesmith.operators.ordered import last_id
+from tablesmith.operators.ranges import around_keys
 from tablesmith.session import run_together
 from tablesmith.sources.filesystem import Location
 from tablesmith.sources.inputs import inline_rows
-from tablesmith.sources.scratch import NO_SUCCESS_MARKER, materialize, scratch_path
+from tablesmith.sources.scratch import NO_SUCCESS_MARKER, materialize_sized, scratch_path, scratch_scope
 
-# The buckets of a table that is created, replaced or compacted; by default, one for each core of the cluster.
-BUCKETS_SETTING = "spark.tablesmith.buckets"
-_BUCKET = "key_bucket"
+# The size that files are cut to. Smaller ones make keyed changes cheaper, and the list of files longer.
+FILE_BYTES_SETTING = "spark.tablesmith.fileBytes"
+FILE_BYTES = 32 * 2**20
+# A commit that would leave a table more files than this, each under an eighth of that size, merges them.
+MOST_SMALL_FILES = 16
+
+# The size in bytes of each file, by its path under the store's root.
+Files = dict[str, int]
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. Without ``columns`` it takes the schema of its rows; ``key`` identifies a row.
 
-    ``bucket_by`` names the key columns by whose hash its rows are put into folders, if any.
+    A table that is looked up or changed by key should be ``clustered``. ``serial`` names a column of rising ids.
     """
 
     name: str
     columns: str | None = None
     key: tuple[str, ...] = ()
-    bucket_by: tuple[str, ...] = ()
+    clustered: bool = False
+    serial: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -53,6 +62,28 @@ class Table:
 Writes = Mapping[Table, DataFrame]
 
 
+@dataclass(frozen=True)
+class _Entry:
+    """What a commit records of a table. No id up to ``ids_given`` may be given again."""
+
+    name: str
+    schema: dict
+    key: list[str]
+    clustered: bool
+    serial: str | None
+    files: Files = field(default_factory=dict)
+    ids_given: int = 0
+    label: str | None = None
+
+    @classmethod
+    def empty(cls, table: Table, schema: StructType) -> "_Entry":
+        return cls(table.name, schema.jsonValue(), list(table.key), table.clustered, table.serial)
+
+    def swapping(self, old: Iterable[str], new: Files) -> "_Entry":
+        """The entry with new files in the place of old ones."""
+        return replace(self, files={path: self.files[path] for path in sorted(self.files.keys() - old)} | new)
+
+
 class TableStore:
     """The tables under ``root``, as of the last commit when the store was opened or written."""
 
@@ -60,9 +91,10 @@ class TableStore:
         self.spark = spark
         self.root = str(root)
         self._version = self._last_version()
-        self._state = {"label": None, "tables": {}}
-        if self._version:
-            self._state = json.loads(self._commit_file(self._version).read_text())
+        state = json.loads(self._commit_file(self._version).read_text()) if self._version else {}
+        self._label = state.get("label")
+        self._entries = {entry["name"]: _Entry(**entry) for entry in state.get("tables", [])}
+        self._last_ids: dict[str, int] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession, purpose: str) -> "TableStore":
@@ -72,36 +104,46 @@ class TableStore:
     @property
     def label(self) -> str | None:
         """The label of the last commit, by which a restarted run recognises finished work."""
-        return self._state["label"]
+        return self._label
 
     @property
     def tables(self) -> dict[str, Table]:
-        entries = self._state["tables"].items()
-        return {name: Table(name, None, tuple(entry["key"]), tuple(entry["bucket_by"])) for name, entry in entries}
+        entries = self._entries.items()
+        return {name: Table(name, None, tuple(entry.key), entry.clustered, entry.serial) for name, entry in entries}
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self._state["tables"]
+        return table.name in self._entries
+
+    def label_of(self, table: Table) -> str | None:
+        """The label of the last commit that wrote to a table."""
+        return self._entry(table).label
+
+    def files(self, table: Table) -> Files:
+        """The files that hold a table's rows."""
+        return dict(self._entry(table).files)
 
     def create(self, *tables: Table) -> None:
         """Add those of the tables that are absent, empty."""
-        absent = {table.name: self._new_entry(table, table.schema) for table in tables if table not in self}
-        if absent:
+        if absent := [_Entry.empty(table, table.schema) for table in tables if table not in self]:
             self._publish(absent, self.label)
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only the buckets that can hold the keys of ``near``.
+        """The table's rows, or at least those that agree with a row of ``near`` in the first column of the key.
 
         Later commits do not change the returned frame.
         """
         entry = self._entry(table)
-        folders = entry["parts"] if near is None else _folders_near(entry, near)
-        return self._scan(StructType.fromJson(entry["schema"]), folders)
+        return self._scan(entry, entry.files) if near is None else self._scan_near(entry, near)
 
     def preview(self, table: Table, rows: int = 100) -> DataFrame:
         """The first rows of a table in key order, for a person to look at."""
         stored = self.read(table)
         return (stored.orderBy(*table.key) if table.key else stored).limit(rows)
 
+    def last_id(self, table: Table) -> int:
+        """The highest ``serial`` id given since the table was created or replaced, even if its row is gone; else 0."""
+        return self._last_id(self._entry(table))
+
     def commit(
         self,
         *,
@@ -121,68 +163,116 @@ class TableStore:
         for mode, writes in {"replace": replace, "append": append, "upsert": upsert, "delete": delete}.items():
             for table, rows in (writes or {}).items():
                 changes.setdefault(table, {})[mode] = _conform(table, rows, mode)
-        entries = {table.name: self._new_entry(table, table.schema) for table in clear}
+        entries = {table.name: _Entry.empty(table, table.schema) for table in clear}
         for table, modes in changes.items():
             mode, rows = next(iter(modes.items()))
             if mode == "replace" or (table not in self and mode != "delete"):
-                entries[table.name] = self._new_entry(table, rows.schema)
+                entries[table.name] = _Entry.empty(table, rows.schema)
             elif table.name not in entries:
                 entries[table.name] = self._entry(table)
-        jobs = (partial(self._write, table.name, entries[table.name], modes) for table, modes in changes.items())
-        entries.update(zip([table.name for table in changes], run_together(self.spark, *jobs)))
-        self._publish(entries, label)
+        jobs = (partial(self._change, entries[table.name], modes, label) for table, modes in changes.items())
+        self._publish([*entries.values(), *run_together(self.spark, *jobs)], label)
 
     def compact(self, table: Table) -> None:
-        """Write a table again in evenly sized files."""
-        rows = self.read(table)
-        self.commit(replace={table: rows if table.bucket_by else rows.hint("rebalance")}, label=self.label)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped jobs, for the owner to expire while no job is running."""
-
-        def unused(folder: str, used: set[str]) -> list[str]:
-            if not any(part.startswith(f"{folder}/") for part in used):
-                return [] if folder in used else [f"{self.root}/{folder}"]
-            return [path for child in self._children(folder) for path in unused(child, used)]
-
-        tables = {name: set(entry["parts"]) for name, entry in self._state["tables"].items()}
-        return [path for name, used in tables.items() for child in self._children(name) for path in unused(child, used)]
-
-    def _write(self, name: str, entry: dict, modes: Mapping[str, DataFrame]) -> dict:
-        """Write one new folder with the added rows and what stays of the affected folders; return the new entry."""
-        rows, affected = [modes[mode] for mode in ("replace", "append") if mode in modes], []
-        keyed = {mode: materialize(modes[mode]) for mode in ("upsert", "delete") if mode in modes}
-        if keyed:
-            affected = _folders_near(entry, union_all(keyed.values()))
-            rows.insert(0, self._scan(StructType.fromJson(entry["schema"]), affected))
-        for mode, changed in keyed.items():
-            rows = [without_keys(union_all(rows), changed, entry["key"]), *([changed] if mode == "upsert" else [])]
-
-        written, folder = union_all(rows), f"{name}/{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        writer = written.write
-        if entry["bucket_by"]:
-            writer = written.withColumn(_BUCKET, _bucket(entry)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
-        writer.options(**NO_SUCCESS_MARKER).parquet(f"{self.root}/{folder}")
-        added = self._children(folder) if entry["bucket_by"] else [folder]
-        return {**entry, "parts": sorted({*entry["parts"], *added} - set(affected))}
-
-    def _entry(self, table: Table) -> dict:
-        if table not in self:
-            raise LookupError(f"no table {table.name!r} in {self.root}")
-        return self._state["tables"][table.name]
-
-    def _new_entry(self, table: Table, schema: StructType) -> dict:
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
-        layout = {"key": list(table.key), "bucket_by": list(table.bucket_by), "buckets": buckets}
-        return {"schema": schema.jsonValue(), **layout, "parts": []}
+        """Write a whole table again in key order. That helps lookups once many appends have had scattered keys."""
+        entry = self._entry(table)
+        self._publish([self._recut(entry, entry.files)], self.label)
 
-    def _children(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in Location(self.spark, f"{self.root}/{folder}").names()]
+    def unused_paths(self) -> list[str]:
+        """Folders and files of earlier versions and stopped jobs, for the owner to expire while no job is running."""
+        unused = []
+        for name, entry in self._entries.items():
+            for folder in Location(self.spark, f"{self.root}/{name}").names():
+                files = self._files_in(f"{name}/{folder}").keys()
+                unused += sorted(files - entry.files.keys()) if files & entry.files.keys() else [f"{name}/{folder}"]
+        return [f"{self.root}/{path}" for path in unused]
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
+    @property
+    def _file_bytes(self) -> int:
+        return int(self.spark.conf.get(FILE_BYTES_SETTING, None) or FILE_BYTES)
+
+    def _change(self, entry: _Entry, modes: Mapping[str, DataFrame], label: str | None) -> _Entry:
+        """Write the files that a table's changes call for, and return its new entry."""
+        entry = replace(entry, ids_given=self._last_id(entry), label=label)
+        added = [modes[mode] for mode in ("replace", "append") if mode in modes]
+        if keyed := {mode: modes[mode] for mode in ("upsert", "delete") if mode in modes}:
+            with scratch_scope(self.spark):
+                changed = self._change_by_key(entry, keyed, added)
+        else:
+            changed = entry.swapping([], self._write(entry, union_all(added)))
+
+        full, new = self._file_bytes, changed.files.keys() - entry.files.keys()
+        small = [path for path, size in changed.files.items() if size < full // 8]
+        large = [path for path in new if entry.clustered and changed.files[path] > 2 * full]
+        return self._recut(changed, large + small if len(small) > MOST_SMALL_FILES else large)
+
+    def _change_by_key(self, entry: _Entry, keyed: Mapping[str, DataFrame], added: list[DataFrame]) -> _Entry:
+        batches, sizes = zip(*map(materialize_sized, keyed.values()))
+        keys = union_all(batch.select(*entry.key) for batch in batches)
+        affected = self._files_with(entry, keys)
+        rows = self._scan(entry, affected)
+        for mode, batch in zip(keyed, batches):
+            rows = union_all([without_keys(rows, batch, entry.key), *([batch] if mode == "upsert" else [])])
+
+        jobs = [partial(self._write, entry, without_keys(more, keys, entry.key)) for more in added]
+        if affected or "upsert" in keyed:
+            jobs.append(partial(self._write, entry, rows, sum(map(entry.files.get, affected)) + sum(sizes)))
+        written = run_together(self.spark, *jobs)
+        return entry.swapping(affected, {path: size for files in written for path, size in files.items()})
+
+    def _files_with(self, entry: _Entry, keys: DataFrame) -> list[str]:
+        """The files that hold any of ``keys``, as told by their key columns alone."""
+        if not entry.files:
+            return []
+        stored = self._scan_near(entry, keys).select(*entry.key, F.col("_metadata.file_name").alias("_file"))
+        names = {name for (name,) in with_keys(stored, keys, entry.key).select("_file").distinct().collect()}
+        return [path for path in entry.files if path.rpartition("/")[2] in names]
+
+    def _recut(self, entry: _Entry, paths: Iterable[str]) -> _Entry:
+        """Write the rows of some files again, in files of the right size."""
+        if not paths:
+            return entry
+        return entry.swapping(paths, self._write(entry, self._scan(entry, paths), sum(map(entry.files.get, paths))))
+
+    def _write(self, entry: _Entry, rows: DataFrame, size: int | None = None) -> Files:
+        """Write rows to a new folder. Where their ``size`` is not known, adaptive execution sizes the files."""
+        tasks = [] if size is None else [max(round(size / self._file_bytes), 1)]
+        if entry.key and (tasks or entry.clustered):
+            rows = rows.repartitionByRange(*tasks, *entry.key).sortWithinPartitions(*entry.key)
+        elif tasks:
+            rows = rows.repartition(*tasks)
+        folder = f"{entry.name}/{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(f"{self.root}/{folder}")
+        return self._files_in(folder)
+
+    def _files_in(self, folder: str) -> Files:
+        sizes = Location(self.spark, f"{self.root}/{folder}").sizes()
+        return {f"{folder}/{name}": size for name, size in sizes.items() if name.endswith(".parquet")}
+
+    def _scan(self, entry: _Entry, paths: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(entry.schema)
+        if not paths:
             return inline_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
+
+    def _scan_near(self, entry: _Entry, batch: DataFrame) -> DataFrame:
+        """A table of less than one full file is read sooner than the batch's ranges are found."""
+        rows = self._scan(entry, entry.files)
+        return rows.where(around_keys(batch, entry.key[0])) if sum(entry.files.values()) > self._file_bytes else rows
+
+    def _last_id(self, entry: _Entry) -> int:
+        """Only the latest write can hold ids that are not recorded yet, so Spark skips all older files."""
+        if not (entry.serial and entry.files):
+            return entry.ids_given
+        if entry.name not in self._last_ids:
+            latest = self._scan(entry, entry.files).where(F.col(entry.serial) > entry.ids_given)
+            self._last_ids[entry.name] = last_id(latest, entry.serial) or entry.ids_given
+        return self._last_ids[entry.name]
+
+    def _entry(self, table: Table) -> _Entry:
+        if table not in self:
+            raise LookupError(f"no table {table.name!r} in {self.root}")
+        return self._entries[table.name]
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:08d}.json")
@@ -197,10 +287,11 @@ class TableStore:
                 step //= 2
         return found
 
-    def _publish(self, entries: dict, label: str | None) -> None:
-        state = {"label": label, "tables": {**self._state["tables"], **entries}}
+    def _publish(self, changed: Iterable[_Entry], label: str | None) -> None:
+        entries = self._entries | {entry.name: entry for entry in changed}
+        state = {"label": label, "tables": list(map(vars, entries.values()))}
         self._commit_file(self._version + 1).publish_text(json.dumps(state))
-        self._version, self._state = self._version + 1, state
+        self._version, self._entries, self._label, self._last_ids = self._version + 1, entries, label, {}
 
 
 def _conform(table: Table, rows: DataFrame, mode: str) -> DataFrame:
@@ -211,17 +302,3 @@ def _conform(table: Table, rows: DataFrame, mode: str) -> DataFrame:
     if table.columns is None:
         return rows
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in table.schema))
-
-
-def _bucket(entry: dict) -> Column:
-    schema = StructType.fromJson(entry["schema"])
-    columns = (F.col(name).cast(schema[name].dataType) for name in entry["bucket_by"])
-    return F.pmod(F.xxhash64(*columns), F.lit(entry["buckets"]))
-
-
-def _folders_near(entry: dict, rows: DataFrame) -> list[str]:
-    """The folders that can hold the keys of ``rows``."""
-    if not (entry["bucket_by"] and entry["parts"]):
-        return entry["parts"]
-    names = {f"{_BUCKET}={bucket}" for (bucket,) in rows.select(_bucket(entry)).distinct().collect()}
-    return [folder for folder in entry["parts"] if folder.rpartition("/")[2] in names]

@@ -1,6 +1,6 @@
 """The jobs as standing rules on Structured Streaming.
 
 Every stream hands its micro-batches to a batch job that is one commit and ignores what it has seen. Spark
-repeats the last batch after a stop, so each row takes effect exactly once. State that one hot key could
-make large lives in the stored tables, where joins and aggregations share it out.
+repeats the last batch after a stop, so each row takes effect exactly once. State that is small for every key is
+Spark's keyed state. State that one hot key could make large lives in the stored tables, where joins share it out.
 """

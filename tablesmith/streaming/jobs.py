@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablesmith.operators.joins import unseen, with_keys, without_keys
-from tablesmith.operators.selection import top_per_key
+from tablesmith.operators.joins import unseen, with_keys
 from tablesmith.plans.bibliography.load import append_publications
 from tablesmith.plans.bibliography.records import readable_records
 from tablesmith.plans.courses import tables as courses
-from tablesmith.plans.courses.rules import ALL_RULES, KEYS, Rules, keyed_changes
+from tablesmith.plans.courses.rules import ALL_RULES, Rules
+from tablesmith.plans.courses.updates import update_authors
 from tablesmith.plans.media.discount import INVOICES, Discount, units_per_invoice
 from tablesmith.plans.prices.book import apply_requests
 from tablesmith.plans.tags.index import ARRIVAL_ORDER
@@ -20,12 +20,10 @@ from tablesmith.plans.tags.store import TagStore
 from tablesmith.plans.warehouse.star import MONTH, Growth, add_gains, month_gains, named_credits
 from tablesmith.sources.scratch import materialize, scratch_scope
 from tablesmith.sources.store import Table, TableStore
+from tablesmith.streaming.state import cap_per_key
 
 ADMITTED_LINKS = Table(
-    "admitted_links",
-    "module_number string, place int, aid bigint, change_id bigint",
-    key=("module_number", "place"),
-    bucket_by=("module_number",),
+    "admitted_links", "module_number string, place int, aid bigint, change_id bigint", key=("module_number", "place")
 )
 DAILY_REQUESTS = Table(
     "daily_requests",
@@ -34,10 +32,12 @@ DAILY_REQUESTS = Table(
 )
 COUNTED_REQUESTS = Table("counted_requests", "request_id bigint", key=("request_id",))
 _MONTH_COLUMNS = "issn string, year int, month int"
-MONTHLY_FACTS = Table("monthly_facts", f"{_MONTH_COLUMNS}, num_articles bigint, num_authors bigint", MONTH, MONTH)
+MONTHLY_FACTS = Table(
+    "monthly_facts", f"{_MONTH_COLUMNS}, num_articles bigint, num_authors bigint", key=MONTH, clustered=True
+)
 DATED_ARTICLES = Table("dated_articles", f"record_no bigint, pmid bigint, {_MONTH_COLUMNS}", key=("record_no",))
-# Under a stream few invoices change at a time, so there they are kept in buckets.
-LIVE_INVOICES = replace(INVOICES, bucket_by=INVOICES.key)
+# Under a stream few invoices change at a time, so there they are clustered.
+LIVE_INVOICES = replace(INVOICES, clustered=True)
 CREDITS = Table("credits", "pmid bigint, last_name string, fore_name string")
 
 
@@ -51,6 +51,24 @@ def _each_batch(rows: DataFrame, target: str, job: Callable, store_type: type =
     return rows.writeStream.foreachBatch(run)
 
 
+def _append_once(rows: DataFrame, target: str, table: Table) -> DataStreamWriter:
+    """Append what a stateful stream puts out. The table is labelled with its last batch, which Spark may repeat."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(batch.sparkSession, target)
+        store.create(table)
+        stream, stored = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), store.label_of(table)
+        if stored == f"{stream}/{batch_id}":
+            # The batch still has to run, or its state would not be saved.
+            batch.write.format("noop").mode("append").save()
+        elif stored == (f"{stream}/{batch_id - 1}" if batch_id else None):
+            store.commit(append={table: batch}, label=f"{stream}/{batch_id}")
+        else:
+            raise RuntimeError(f"{table.name} in {target} was not filled from this checkpoint and its state")
+
+    return rows.writeStream.foreachBatch(append)
+
+
 def guarded_ingest(changes: DataFrame, target: str, rules: Rules = ALL_RULES) -> DataStreamWriter:
     """Store and log the inserts that meet the rules, and quarantine the others."""
     return _each_batch(changes, target, lambda batch, store: courses.insert_rows(batch, store, rules))
@@ -61,19 +79,18 @@ def course_changes(changes: DataFrame, target: str, rules: Rules = ALL_RULES) ->
     return _each_batch(changes, target, lambda batch, store: courses.apply_changes(batch, store, rules))
 
 
-def author_cap(changes: DataFrame, target: str, cap: int = ALL_RULES.author_cap) -> DataStreamWriter:
-    """Admit the first ``cap`` distinct authors that are linked to each module."""
+def author_updates(changes: DataFrame, target: str, rules: Rules = ALL_RULES) -> DataStreamWriter:
+    """Correct the authors of existing course tables as their updates arrive."""
+    return _each_batch(changes, target, lambda batch, store: update_authors(batch, store, rules))
+
 
-    def admit(batch: DataFrame, store: TableStore) -> None:
-        store.create(ADMITTED_LINKS)
-        asked = keyed_changes(batch, "insert", "link").groupBy(*KEYS["link"]).agg(F.min("change_id").alias("change_id"))
-        held = with_keys(store.read(ADMITTED_LINKS, near=batch), asked, ["module_number"])
-        held = held.withColumnRenamed("place", "held")
-        queue = held.unionByName(without_keys(asked, held, KEYS["link"]), allowMissingColumns=True)
-        placed = top_per_key(queue, ["module_number"], [F.asc_nulls_last("held"), "change_id"], cap, "place")
-        store.commit(append={ADMITTED_LINKS: placed.where("held IS NULL")})
+def author_cap(changes: DataFrame, target: str, cap: int = ALL_RULES.author_cap) -> DataStreamWriter:
+    """Admit the first ``cap`` distinct authors that are linked to each module.
 
-    return _each_batch(changes, target, admit)
+    A batch reads the streaming state of its own modules and no stored row, so target and checkpoint belong together.
+    """
+    links = changes.where("action = 'insert' AND target = 'link'")
+    return _append_once(cap_per_key(links, "module_number", "aid", "change_id", cap), target, ADMITTED_LINKS)
 
 
 def price_adjustments(requests: DataFrame, target: str, tracks: DataFrame, items: DataFrame) -> DataStreamWriter:
@@ -91,7 +108,7 @@ def daily_requests(requests: DataFrame, target: str) -> DataStreamWriter:
 
     def count(batch: DataFrame, store: TableStore) -> None:
         store.create(DAILY_REQUESTS, COUNTED_REQUESTS)
-        fresh = materialize(unseen(batch.distinct(), store.read(COUNTED_REQUESTS), "request_id"))
+        fresh = materialize(unseen(batch.distinct(), store.read(COUNTED_REQUESTS, near=batch), "request_id"))
         gains = fresh.selectExpr(
             "date(requested_at) AS day",
             "1 AS requests",

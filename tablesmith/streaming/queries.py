@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tablesmith.plans.bibliography.records import read_records
 from tablesmith.plans.bibliography.tables import AUTHORS, AUTHORSHIPS, NAME
 from tablesmith.plans.courses import tables as courses
+from tablesmith.plans.courses.updates import authors_with_updates
 from tablesmith.plans.media.discount import INVOICES
 from tablesmith.plans.prices.book import JOURNAL
 from tablesmith.plans.tags.store import TagStore
@@ -37,6 +38,14 @@ def stream_course_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.stored_rows(store).select("change_id", "target", "aid", "module_number")
 
 
+def stream_author_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authors that all inserts and deletes leave, after their updates have been streamed to the stored table."""
+    changes, store = read_table(spark, data_dir, "course_changes"), TableStore.temporary(spark, "courses")
+    courses.apply_changes(changes, store)
+    backfill(changes, "change_id", lambda arrivals: jobs.author_updates(arrivals, store.root))
+    return authors_with_updates(TableStore(spark, store.root))
+
+
 def stream_author_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each module's first five distinct authors in a stream of links."""
     store = _backfilled(jobs.author_cap, read_table(spark, data_dir, "course_changes"), "change_id")

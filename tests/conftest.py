@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tablesmith.cli import named_queries
 from tablesmith.session import build_session
-from tablesmith.sources.store import TableStore
+from tablesmith.sources.store import FILE_BYTES_SETTING, TableStore
 from tests import samples
 from tests.support import assert_scales, settings, write_tables
 
@@ -100,6 +100,13 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def file_bytes(spark):
+    """Cut stored tables into tiny files, so that a small table has as many as a large one."""
+    with settings(spark, {FILE_BYTES_SETTING: "65536"}):
+        yield 65536
+
+
 @pytest.fixture
 def scattered(spark):
     """Run as on a cluster: small data stays spread over all partitions and joins shuffle both sides."""

@@ -93,6 +93,17 @@ class Courses:
             outcomes.append((statement, len(rows), failed is None, failed_id))
         return outcomes
 
+    def update(self, changes):
+        """Rows of each stored author's values, with the number of updates applied to it and refused."""
+        counts = defaultdict(lambda: [0, 0])
+        for change in in_order(changes, "change_id"):
+            if (change["action"], change["target"]) == ("update", "author") and (key := key_of(change)) in self.rows:
+                refused = Courses(self.all_rules).refusal(change) is not None
+                counts[key][refused] += 1
+                self.rows[key] = self.rows[key] if refused else {**change, "change_id": self.rows[key]["change_id"]}
+        authors = {key: row for key, row in self.rows.items() if row["target"] == "author"}
+        return [(*map(row.get, REQUIRED["author"]), *counts[key]) for key, row in authors.items()]
+
     def keys(self):
         return [(change["change_id"], change["target"], *key) for key, change in self.rows.items()]
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.sources.inputs import SCHEMAS, inline_rows
+from tablesmith.sources.store import Table, TableStore
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -99,11 +100,36 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]):
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def only_files_with(store: TableStore, table: Table, keys: Iterable):
+    """Deliberately corrupt the rows, not the statistics, of the files without any of the keys; yield their number."""
+    paths = (Path(store.root, path) for path in store.files(table))
+    held = {path: pq.read_table(path)[table.key[0]].to_pylist() for path in paths}
+    others = {path: path.read_bytes() for path, own in held.items() if len(own) > 200 and set(own).isdisjoint(keys)}
+    for path, content in others.items():
+        first_group = pq.read_metadata(path).row_group(0)
+        start = first_group.column(pq.read_schema(path).get_field_index(table.key[0])).data_page_offset
+        path.write_bytes(content[:start] + bytes(16) + content[start + 16 :])
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    try:
+        yield len(others)
+    finally:
+        for path, content in others.items():
+            path.write_bytes(content)
+
+
+def bytes_added(before: Mapping[str, int], after: Mapping[str, int]) -> int:
+    return sum(size for path, size in after.items() if path not in before)

@@ -35,19 +35,23 @@ def test_xml_documents_become_published_reports(tmp_path, capsys):
     run("export-table", tmp_path / "later", "leader_shares", tmp_path / "chart")
     chart = pq.read_table(tmp_path / "chart", columns=["issn", "share"])
     assert chart.to_pylist() == [{"issn": "1111-1111", "share": 1}]
+    question = "SELECT DISTINCT title FROM journals JOIN journal_facts USING (issn) WHERE num_articles >= :least"
+    stores = ["--stores", tmp_path / "out/bibliography", tmp_path / "out/warehouse"]
+    run("sql", question, *stores, "--parameter", "least", 1, "--out", tmp_path / "answer")
+    assert pq.read_table(tmp_path / "answer").to_pylist() == [{"title": "Alpha"}]
 
 
 def test_later_documents_are_appended_once_behind_the_loaded_ones(spark, tmp_path):
-    # The first document is delivered again, and the last is a different one of the same name.
+    # The first folder is delivered again. Other documents have the same name, and one has the same records too.
     documents = [("first", "z.xml", 1), ("second", "z.xml", 1), ("second", "a.xml", 2), ("second/late", "z.xml", 3)]
     for folder, name, pmid in documents:
         (tmp_path / folder).mkdir(exist_ok=True)
         (tmp_path / folder / name).write_text(f"<Publications>{article_xml(pmid)}</Publications>")
     run("publications", "append", tmp_path / "first", tmp_path / "out", "--xml")
-    run("ingest", tmp_path / "out", "--deliveries", tmp_path / "second")
+    run("ingest", tmp_path / "out", "--deliveries", tmp_path / "first", tmp_path / "second")
     run("compact", tmp_path / "out", "articles")
     articles = TableStore(spark, tmp_path / "out").read(Table("articles"))
-    assert_rows(articles.select("record_no", "pmid"), [(1, 1), (2, 2), (3, 3)])
+    assert_rows(articles.select("record_no", "pmid"), [(1, 1), (2, 2), (3, 3), (4, 1)])
 
 
 def test_real_files_are_stored_by_tag_and_cleared(spark, tmp_path, capsys):
@@ -73,6 +77,7 @@ def test_real_files_are_stored_by_tag_and_cleared(spark, tmp_path, capsys):
         ("genre-revenue", "", "genre_dimension", "genre_id IS NULL"),
         ("discount", "--factor 0.85", "invoices", "disc_price = 10.4975"),
         ("course-changes insert-by-keys", "", "link", "module_number = '0007'"),
+        ("add-amounts", "", "unmatched_requests", "track_id = -5"),
         ("adjust-prices", "--own-lines", "failed_requests", "reason = 'other_track'"),
     ],
 )

@@ -1,15 +1,25 @@
 from collections import Counter
+from contextlib import ExitStack
 from random import Random
 
 import pytest
 
-from tablesmith.plans.courses import queries, sql, tables
+from tablesmith.plans.courses import queries, sql, statements, tables, updates
 from tablesmith.plans.courses.replay import judge_changes
 from tablesmith.plans.courses.rules import ALL_RULES, KEYS_ONLY, is_insert
 from tablesmith.plans.courses.statements import judge_statements
 from tests.models.changes import Courses, inserts
 from tests.samples import START, course_rows
-from tests.support import as_dicts, assert_matches_sql, assert_rows, frame, read_rows, rows_of
+from tests.support import (
+    as_dicts,
+    assert_matches_sql,
+    assert_rows,
+    bytes_added,
+    frame,
+    only_files_with,
+    read_rows,
+    rows_of,
+)
 
 STATED_IN_SQL = {
     queries.create_course_tables: sql.CREATE_COURSE_TABLES,
@@ -28,9 +38,9 @@ def changes(data_dir):
     return read_rows(data_dir, "course_changes")
 
 
-def scripted(*statements):
+def scripted(*script):
     """Made-up changes with valid values, from statements of (action, target, aid, module_number)."""
-    steps = [(number, step) for number, statement in enumerate(statements) for step in statement]
+    steps = [(number, step) for number, statement in enumerate(script) for step in statement]
     return [
         (change_id, number, START, action, target, aid, "Name", "a@example.test", "PT", module, "Title", 60)
         for change_id, (number, (action, target, aid, module)) in enumerate(steps)
@@ -73,6 +83,63 @@ def test_module_rosters(run, data_dir, changes):
     assert_rows(run(queries.module_rosters, data_dir), expected)
 
 
+def test_update_course_authors(run, data_dir, changes):
+    model = Courses()
+    model.replay(changes)
+    assert_rows(run(queries.update_course_authors, data_dir), model.update(changes))
+
+
+@pytest.fixture
+def filled(spark, store, file_bytes):
+    """A store of 10,000 made-up authors and modules in many files; each module has the next four authors."""
+    rows = spark.range(10_000).selectExpr("id AS aid", "lpad(id, 4, '0') AS module_number", "md5(string(id)) AS h")
+    rows = rows.selectExpr("*", "-1 - aid AS change_id", "h AS author_name", "h AS title", "60 AS length_min")
+    rows = rows.selectExpr("*", "'a@example.test' AS email", "'PT' AS affiliation")
+    links = rows.selectExpr("module_number", "explode(sequence(aid, aid + 3)) AS aid")
+    links = links.selectExpr("*", "-abs(xxhash64(aid, module_number)) AS change_id")
+    store.commit(replace=dict(zip(tables.TARGETS.values(), (rows, rows, links))))
+    return store
+
+
+def test_updates_are_judged_one_by_one_and_write_only_their_authors_files(spark, filled, file_bytes):
+    # Made-up corrections.
+    values = [(5, "First", "b@example.test", "FT"), (5, "Last", "c@example.test", "Contract"), (5, "No", "none", "FT")]
+    values += [(6, None, "b@example.test", "FT"), (6, "No", "b@example.test", "ft")]
+    values += [(None, "No", "b@example.test", "FT"), (-7, "No", "b@example.test", "FT")]
+    rows = [(n, n, START, "update", "author", *own, None, None, None) for n, own in enumerate(values)]
+    before = {table: filled.files(table) for table in tables.TARGETS.values()}
+    with only_files_with(filled, updates.AUTHORS, [5, 6]) as unread:
+        for batch in (rows[:1], rows + rows, rows[:1]):
+            updates.update_authors(frame(spark, "course_changes", batch), filled)
+    written = [bytes_added(files, filled.files(table)) for table, files in before.items()]
+    assert unread > 3 and written[0] <= 2 * file_bytes and written[1:] == [0, 0]
+    reasons = [None, None, "bad_email", "missing_value", "unknown_reference", "no_such_row", "no_such_row"]
+    assert_rows(filled.read(updates.UPDATES).select("change_id", "reason"), enumerate(reasons))
+    authors = updates.authors_with_updates(filled)
+    expected = [(5, "c@example.test", "Contract", 2, 1), (6, "a@example.test", "PT", 0, 2)]
+    assert_rows(authors.where("applied + refused > 0").drop("author_name"), expected)
+    assert authors.count() == 10_000
+
+
+def test_a_small_batch_of_inserts_reads_only_the_files_of_its_keys(spark, filled):
+    steps = [("link", 9_000, "0100"), ("link", 9_001, "0100"), ("link", 7_001, "7000"), ("author", 7_001, None)]
+    steps += [("link", 20_000, "7000")]
+    keys = {"author": [7_001, 9_000, 9_001], "module": ["0100", "7000"], "link": ["0100", "7000"]}
+    with ExitStack() as stack:
+        unread = [stack.enter_context(only_files_with(filled, tables.TARGETS[name], keys[name])) for name in keys]
+        tables.insert_rows(frame(spark, "course_changes", scripted([("insert", *step) for step in steps])), filled)
+    assert min(unread) > 3
+    refused = filled.read(tables.QUARANTINE).select("change_id", "reason")
+    assert_rows(refused, enumerate(["module_full", "duplicate_key", "duplicate_key", "unknown_reference"], 1))
+
+
+def test_a_deleted_author_loses_its_links_in_whatever_files_they_lie(spark, filled):
+    steps = [("delete", "author", 5_000, None), ("delete", "module", None, "0100")]
+    tables.apply_changes(frame(spark, "course_changes", scripted(steps)), filled)
+    assert_rows(filled.read(tables.ACCEPTED).select("links_removed"), [(4,), (4,)])
+    assert [rows.count() for rows in tables.read_targets(filled).values()] == [9_999, 9_999, 39_992]
+
+
 def test_a_delete_frees_a_place_and_leaves_the_logs(spark, store):
     steps = [("insert", "module", None, "0001"), *(("insert", "author", aid, None) for aid in range(1, 7))]
     steps += [("insert", "link", aid, "0001") for aid in range(1, 7)]
@@ -101,6 +168,16 @@ def test_a_chain_of_statements_that_each_undo_the_next(spark):
     assert_rows(judged.select("statement_id", "committed"), [(n, n % 2 == 0) for n in range(30)])
 
 
+def test_statements_that_all_contest_one_module_are_decided_without_a_walk(spark, monkeypatch):
+    monkeypatch.delattr(statements, "_decide_in_groups")
+    # Each author is offered twice, so that its link is decided only after both, and all links want the same places.
+    script = [[("insert", "module", None, "1")]]
+    script += [[("insert", target, aid, "1")] for aid in range(200) for target in ("author", "author", "link")]
+    rows = scripted(*script)
+    judged = judge_statements(frame(spark, "course_changes", rows), nothing_stored(spark), ALL_RULES)
+    assert_rows(judged, Courses().run_statements(as_dicts("course_changes", rows)))
+
+
 def test_a_statement_sees_its_own_earlier_rows(spark):
     parents = [("insert", "module", None, "1"), *(("insert", "author", aid, None) for aid in range(7))]
     links = [("insert", "link", aid, "1") for aid in range(7)]

@@ -4,12 +4,12 @@ from random import Random
 
 import pytest
 
-from tablesmith.plans.prices import book, queries, settle, sql
+from tablesmith.plans.prices import book, queries, settle, slices, sql
 from tablesmith.sources.filesystem import Location
 from tablesmith.sources.store import TableStore
 from tests.models.changes import Prices
 from tests.samples import START, price_tables
-from tests.support import as_dicts, assert_matches_sql, assert_rows, frame, read_rows, rows_of
+from tests.support import as_dicts, assert_matches_sql, assert_rows, bytes_added, frame, only_files_with, read_rows
 
 STATED_IN_SQL = {
     queries.update_prices_by_key: sql.UPDATE_PRICES_BY_KEY,
@@ -65,10 +65,10 @@ def test_track_price_history(run, data_dir):
     assert_rows(run(queries.track_price_history, data_dir), expected)
 
 
-def test_a_hot_group_of_tracks_is_settled_in_waves(spark, scattered):
+def test_a_hot_group_of_tracks_is_settled_in_slices(spark, scattered):
     tables = price_tables(Random(8), 600)
     model = Prices(*(as_dicts(name, tables[name]) for name in queries.INPUTS))
-    settled = settle.settle_requests(*(frame(spark, name, tables[name]) for name in queries.INPUTS), wave_size=120)
+    settled = settle.settle_requests(*(frame(spark, name, tables[name]) for name in queries.INPUTS), slice_size=80)
     commits = settled.where("reason IS NULL").select("request_id", "track_price", "line_price")
     assert_rows(commits, [(commit["request_id"], *commit["after"]) for commit in model.commits])
 
@@ -115,14 +115,45 @@ def test_a_second_batch_of_amounts_builds_on_the_first(spark, store):
     assert_rows(store.read(book.UNMATCHED).select("request_id"), [(2,)])
 
 
-def test_only_requests_from_their_groups_first_failure_on_are_walked(spark, monkeypatch):
-    walked, settle_in_waves = [], settle.settle_in_waves
-
-    def watched(events, *rest):
-        walked.extend(rows_of(events.select("request_id")))
-        return settle_in_waves(events, *rest)
-
-    monkeypatch.setattr(settle, "settle_in_waves", watched)
-    settled = settle.settle_requests(*three_tracks(spark, (1, 2), (1, -3), (2, 1), (2, -5), (2, -2), (3, 4)))
-    assert_rows(settled.select("request_id", "track_price"), enumerate([3, 0, 2, None, 0, 5]))
-    assert_rows(walked, [(3,), (4,)])
+def test_a_later_batch_of_amounts_touches_only_the_files_of_its_tracks(spark, store, file_bytes):
+    tracks = spark.range(30_000).selectExpr("id AS track_id", "md5(string(id)) AS name", "1.00 AS unit_price")
+    book.add_to_track_prices(three_tracks(spark)[0], tracks, store)
+    before = store.files(book.TRACKS)
+    with only_files_with(store, book.TRACKS, [2, 3]) as unread:
+        book.add_to_track_prices(three_tracks(spark, (2, 1), (3, 1), (2, 3))[0], tracks, store)
+    assert unread > 10 and bytes_added(before, store.files(book.TRACKS)) <= 2 * file_bytes
+    assert_rows(store.read(book.TRACKS).groupBy("unit_price").count(), [(1, 29_998), (2, 1), (5, 1)])
+
+
+@pytest.fixture
+def walked(monkeypatch):
+    """The slices of long groups that are walked, round by round."""
+    rounds, walk_slices = [], slices._walk_slices
+
+    def watched(requests):
+        judged = walk_slices(requests)
+        if "attempt" in judged.columns:
+            rounds.append(sorted({row["slice"] for row in judged.collect()}))
+        return judged
+
+    monkeypatch.setattr(slices, "_walk_slices", watched)
+    return rounds
+
+
+def test_one_early_failure_costs_the_walk_of_its_slice_alone(spark, walked):
+    amounts = [-1, 1] * 6 + [-500] + [-1, 1] * 44
+    inputs = three_tracks(spark, *((1, amount) for amount in amounts), (2, -5), (2, 1))
+    settled = settle.settle_requests(*inputs, slice_size=10)
+    assert_rows(settled.select("request_id", "track_price"), enumerate([0, 1] * 6 + [None] + [0, 1] * 44 + [None, 2]))
+    assert walked == [[1]]
+
+
+def test_slices_whose_failures_concern_different_lines_are_walked_side_by_side(spark, walked):
+    tracks = [(1, "Track", None, None, 1, Decimal(10_000))]
+    items = [(line, 1, 1, Decimal(1), 1) for line in range(300)]
+    requests = [(line, START, 1, line, Decimal(-2 if line % 3 else 1)) for line in range(300)]
+    inputs = [frame(spark, name, rows) for name, rows in zip(queries.INPUTS, (requests, tracks, items))]
+    settled = settle.settle_requests(*inputs, slice_size=10)
+    expected = [(line, None if line % 3 else 10_001 + line // 3) for line in range(300)]
+    assert_rows(settled.select("request_id", "track_price"), expected)
+    assert list(map(len, walked)) == [1, 8, 21]

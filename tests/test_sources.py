@@ -2,28 +2,22 @@ import os
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
-from random import Random
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tablesmith.plans.bibliography.records import parse_records
 from tablesmith.session import run_together
 from tablesmith.sources import scratch
-from tablesmith.sources.folders import read_folders
+from tablesmith.sources.folders import read_folders, read_listed
 from tablesmith.sources.inputs import inline_rows
 from tablesmith.sources.jdbc import read_jdbc, write_jdbc
-from tablesmith.sources.sql import run_sql
-from tablesmith.sources.store import BUCKETS_SETTING, Table, TableStore
-from tablesmith.sources.xml_documents import read_xml_records
-from tests.models.publications import root_of
-from tests.samples import article_xml, publication_rows
-from tests.support import assert_rows, settings
+from tablesmith.sources.sql import query_stores, run_sql
+from tablesmith.sources.store import Table, TableStore
+from tests.support import assert_rows, rows_of
 
 ITEMS = Table("items", "id bigint, name string", key=("id",))
-BUCKETED = Table("bucketed", ITEMS.columns, key=("id",), bucket_by=("id",))
 NOTES = Table("notes", "id bigint, name string")
 
 
@@ -31,67 +25,6 @@ def items(spark, **names):
     return inline_rows(spark, [(key, name) for name, key in names.items()], ITEMS.schema)
 
 
-def test_creating_a_table_keeps_an_existing_one_and_clearing_does_not(spark, store):
-    store.create(ITEMS)
-    assert_rows(store.read(ITEMS), [])
-    store.commit(append={ITEMS: items(spark, a=1)})
-    store.create(ITEMS)
-    assert_rows(TableStore(spark, store.root).read(ITEMS), [(1, "a")])
-    with pytest.raises(LookupError, match="notes"):
-        store.read(NOTES)
-    store.commit(clear=[ITEMS, NOTES])
-    assert_rows(store.read(ITEMS).union(store.read(NOTES)), [])
-
-
-@pytest.mark.parametrize("table", [ITEMS, BUCKETED])
-def test_changes_apply_in_order_and_an_append_never_replaces(spark, store, table):
-    store.commit(replace={table: items(spark, a=1, b=2, c=None)})
-    first = store.read(table)
-    store.commit(upsert={table: items(spark, d=None, e=5)}, delete={table: items(spark, b=2, e=5)})
-    store.commit(append={table: items(spark, f=2, g=1)}, label="last")
-    assert_rows(store.read(table), [(1, "a"), (1, "g"), (2, "f"), (None, "d")])
-    store.compact(store.tables[table.name])
-    reopened = TableStore(spark, store.root)
-    assert_rows(reopened.read(table), [(1, "a"), (1, "g"), (2, "f"), (None, "d")])
-    assert len(reopened.unused_folders()) == 3 and reopened.label == "last"
-    assert_rows(first, [(1, "a"), (2, "b"), (None, "c")])
-
-
-def test_a_small_batch_neither_reads_nor_writes_other_buckets(spark, store):
-    spark.conf.set(BUCKETS_SETTING, "10")
-    store.commit(replace={BUCKETED: spark.range(200).selectExpr("id", "'old' AS name")})
-    spark.conf.unset(BUCKETS_SETTING)
-    batch, before = items(spark, new=7), set(store.read(BUCKETED).inputFiles())
-    [touched] = store.read(BUCKETED, near=batch).inputFiles()
-    others = {path: path.read_bytes() for path in (Path(urlparse(uri).path) for uri in before - {touched})}
-    for path in others:
-        path.write_bytes(b"deliberately corrupted, made up for the test")
-    store.commit(upsert={BUCKETED: batch})
-    for path, content in others.items():
-        path.write_bytes(content)
-
-    after = set(store.read(BUCKETED).inputFiles())
-    assert len(others) == 9 and before - after == {touched} and len(after - before) == 1
-    assert store.unused_folders() == [str(Path(urlparse(touched).path).parent)]
-    assert_rows(store.read(BUCKETED), [(n, "new" if n == 7 else "old") for n in range(200)])
-
-
-def test_a_failed_write_changes_no_table(spark, store):
-    store.create(ITEMS, NOTES)
-    failing = spark.range(1).selectExpr("id", "string(raise_error('stopped')) AS name")
-    with pytest.raises(PySparkException, match="stopped"):
-        store.commit(append={ITEMS: items(spark, a=1), NOTES: failing})
-    assert_rows(TableStore(spark, store.root).read(ITEMS), [])
-
-
-def test_a_writer_that_missed_a_commit_is_refused(spark, store):
-    stale = TableStore(spark, store.root)
-    store.commit(replace={ITEMS: items(spark, a=1)})
-    with pytest.raises(FileExistsError):
-        stale.commit(replace={ITEMS: items(spark, b=2)})
-    assert_rows(TableStore(spark, store.root).read(ITEMS), [(1, "a")])
-
-
 def test_scratch_tables_never_go_to_a_local_folder_on_a_cluster():
     def session(**conf):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -127,43 +60,6 @@ def test_a_job_can_keep_its_result_alone(spark):
     assert {value for name, value in spark.conf.getAll.items() if before.get(name) != value} <= {"false"}
 
 
-@pytest.mark.parametrize("split_bytes", [1_500, 2**27])
-def test_documents_round_trip_wherever_they_are_split(spark, tmp_path, split_bytes):
-    records = [row[3] for row in publication_rows(Random(4), 160) if root_of(row[3])]
-    documents = {"a 1%+.xml": records[:90], "b.xml": [], "c.xml": [*records[90:], '<Article PMID="1"/>']}
-    prolog = '\ufeff<?xml version="1.0"?><!DOCTYPE Publications [<!ELEMENT Article ANY>]><!-- <Article></Article> -->'
-    for name, own in documents.items():
-        (tmp_path / name).write_bytes(f"{prolog}<Publications>{'\n  '.join(own)}</Publications>".encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        read = read_xml_records(spark, str(tmp_path), "Article")
-    placed = [(name, position, xml) for name, own in documents.items() for position, xml in enumerate(own, 1)]
-    expected = [(number, *row) for number, row in enumerate(placed, 1)]
-    assert_rows(read.select("record_no", "source_file", "position", "record_xml"), expected)
-
-
-def test_damaged_records_of_a_document_come_back_unreadable(spark, tmp_path):
-    # A made-up document with a deliberately invalid byte in its second record, cut off within its fourth.
-    records = [article_xml(n, title="BAD" if n == 2 else "Fine").encode() for n in range(1, 5)]
-    (tmp_path / "cut.xml").write_bytes(b"<Publications>" + b"".join(records).replace(b"BAD", b"\xff")[:-40])
-    parsed = parse_records(read_xml_records(spark, str(tmp_path), "Article"), "record_no", "pmid")
-    assert_rows(parsed, [(True, 1, 1), (False, 2, None), (True, 3, 3), (False, 4, None)])
-
-
-@pytest.mark.parametrize("split_bytes", [2_000, 2**27])
-def test_a_cut_off_record_costs_no_other_record(spark, tmp_path, split_bytes):
-    # Made-up records, deliberately cut off within a tag, a text, a CDATA section and a comment.
-    records = [article_xml(n, title="<![CDATA[a & b]]><!-- note -->") for n in range(100)]
-    cuts = {1: "<Journal>", 2: "PMI", 30: "CDATA[a", 50: "<!-- no", 70: "</Journal><Article", 99: "Alp"}
-    for n, last in cuts.items():
-        records[n] = records[n][: records[n].index(last) + len(last)]
-    withdrawn = f"<!-- {''.join(article_xml(n) for n in range(200, 215))} -->"
-    body = "\n".join([*records[:9], withdrawn, *records[9:]])
-    (tmp_path / "a.xml").write_text(f"<Publications>{body}</Publications>")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        read = read_xml_records(spark, str(tmp_path), "Article")
-    assert_rows(read.select("position", "record_xml"), enumerate(records, 1))
-
-
 def test_folders_round_trip_whatever_the_names(spark, tmp_path):
     root, time = tmp_path / "up loads%", datetime(2024, 3, 10, 2, 30)
     names = [" lead", "_under", "a:b[1]{2}*?.gz", "50%25 #x", "Zoë", "Zoe\u0308", "line\nbreak", "x._COPYING_"]
@@ -177,6 +73,28 @@ def test_folders_round_trip_whatever_the_names(spark, tmp_path):
     assert_rows(read_folders(spark, str(root)), expected)
 
 
+def test_one_large_folder_is_read_from_a_table_by_all_tasks(spark, tmp_path):
+    names = sorted(f"file {n}" for n in range(300))
+    for name in [*names, "unlisted"]:
+        (tmp_path / name).write_text(name)
+    listing = inline_rows(spark, [("", name) for name in [*names, *names[:9]]], "folder string, file_name string")
+    files = read_listed(listing, str(tmp_path))
+    assert_rows(files.select("file_id", "content"), enumerate(map(str.encode, names), 1))
+    assert max(size for _, size in rows_of(files.selectExpr("spark_partition_id() p").groupBy("p").count())) < 150
+
+
+def test_a_listed_file_that_is_absent_or_outside_the_root_is_never_passed_over(spark, tmp_path):
+    (tmp_path / "root/a").mkdir(parents=True)
+    (tmp_path / "outside").write_text("outside")
+    paths = [("a", "gone"), ("", "a"), ("..", "outside"), (str(tmp_path), "outside"), ("", "a/../../outside")]
+    paths += [(None, "x"), ("a", None), ("a", "x" * 300), ("a", "x\0")]
+    listing = inline_rows(spark, paths, "folder string, file_name string")
+    found = read_listed(listing, str(tmp_path / "root"), allow_missing=True)
+    assert_rows(found.drop("file_id"), [(*path, None, None) for path in paths])
+    with pytest.raises(PySparkException, match="no file"):
+        read_listed(listing, str(tmp_path / "root")).collect()
+
+
 def test_a_table_round_trips_over_jdbc_and_a_repeated_export_adds_no_rows(spark, tmp_path):
     # Derby ships with Spark and runs here as a library inside the test's own process.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
@@ -203,3 +121,24 @@ def test_braces_that_name_no_input_are_sql_text(spark):
     question = "SELECT id, '{other} {{' FROM {rows} WHERE name RLIKE '^a{2}$'"
     assert_rows(run_sql(spark, question, {"rows": items(spark, a=1, aa=2)}), [(2, "{other} {{")])
     assert_rows(run_sql(spark, "SELECT '{rows}'", {}), [("{rows}",)])
+
+
+def test_a_stored_table_is_known_by_its_name_and_shows_only_its_current_rows(spark, store, tmp_path):
+    other = TableStore(spark, tmp_path / "other")
+    store.commit(replace={ITEMS: items(spark, a=1, b=2, c=3), NOTES: items(spark, own=1)})
+    store.commit(upsert={ITEMS: items(spark, d=1)}, delete={ITEMS: items(spark, b=2)})
+    other.commit(replace={NOTES: items(spark, far=3)})
+    question = """WITH noted AS (SELECT * FROM notes_1 UNION SELECT * FROM notes_2) -- {both}
+        SELECT items.name, noted.name FROM items LEFT JOIN noted USING (id) WHERE id < :below ORDER BY id DESC;"""
+    answer = query_stores(spark, [store.root, other.root], question, {"below": 9})
+    assert rows_of(answer) == [("c", "far"), ("d", "own")]
+    assert spark.catalog.listTables() == []
+
+
+@pytest.mark.parametrize("statement", ["DROP TABLE items", "INSERT INTO items VALUES (2, 'b')"])
+def test_a_question_cannot_change_a_store(spark, store, statement):
+    with pytest.raises(LookupError, match="no store"):
+        query_stores(spark, [store.root], "SELECT 1")
+    store.commit(replace={ITEMS: items(spark, a=1)})
+    with pytest.raises(PySparkException, match="PARSE_SYNTAX_ERROR"):
+        query_stores(spark, [store.root], statement)

@@ -1,7 +1,9 @@
 from operator import itemgetter
 from random import Random
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tablesmith.plans.bibliography.tables import AUTHORSHIPS
 from tablesmith.plans.courses import tables as courses
@@ -11,11 +13,11 @@ from tablesmith.plans.prices.queries import INPUTS
 from tablesmith.plans.tags.store import TagStore
 from tablesmith.sources.inputs import read_arrivals, read_table, read_tables
 from tablesmith.sources.store import TableStore
-from tablesmith.streaming import jobs, queries, sql
+from tablesmith.streaming import jobs, queries, sql, state
 from tablesmith.streaming.backfill import catch_up
 from tests.models import publications
 from tests.models.changes import Courses, Prices
-from tests.samples import tangled_tables
+from tests.samples import START, tangled_tables
 from tests.support import assert_matches_sql, assert_rows, read_rows, write_rows, write_tables
 
 STATED_IN_SQL = {
@@ -51,6 +53,12 @@ def test_stream_course_changes(run, data_dir):
     assert_rows(run(queries.stream_course_changes, data_dir), remaining_course_rows(data_dir))
 
 
+def test_stream_author_updates(run, data_dir):
+    model, changes = Courses(), read_rows(data_dir, "course_changes")
+    model.replay(changes)
+    assert_rows(run(queries.stream_author_updates, data_dir), model.update(changes))
+
+
 def test_stream_price_adjustments(run, data_dir):
     expected = [(c["request_id"], c["track_id"], c["amount"], *c["after"]) for c in own_line_prices(data_dir).commits]
     assert_rows(run(queries.stream_price_adjustments, data_dir), expected)
@@ -65,6 +73,34 @@ def test_stream_monthly_facts(run, data_dir):
     assert_rows(run(queries.stream_monthly_facts, data_dir), monthly_facts(data_dir))
 
 
+def test_a_hot_key_is_cut_to_its_first_candidates_before_the_shuffle():
+    hot = {"key": ["hot"] * 9_000, "member": [n // 2 for n in range(9_000)], "order": list(range(9_000, 0, -1))}
+    batches = [pa.record_batch(hot), pa.record_batch({"key": ["cold"], "member": [2**62 + 1], "order": [4]})]
+    candidates = pa.Table.from_batches(state._first_candidates(2, iter(batches))).to_pydict()
+    assert list(zip(*candidates.values())) == [("cold", 2**62 + 1, 4), ("hot", 4_499, 1), ("hot", 4_498, 3)]
+
+
+def test_the_author_cap_reads_only_the_state_of_a_batchs_modules(spark, tmp_path, monkeypatch):
+    def deliver(name, links, checkpoint="checkpoint"):
+        rows = [(n, n, START, "insert", "link", aid, None, None, None, module, None, None) for n, aid, module in links]
+        write_rows(tmp_path / "inbox" / name, "course_changes", rows)
+        writer = jobs.author_cap(read_arrivals(spark, str(tmp_path / "inbox"), "course_changes"), target, cap=2)
+        with monkeypatch.context() as patch:
+            patch.delattr(TableStore, "read")
+            stream = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / checkpoint))
+            stream.awaitTermination()
+        (operator,) = stream.lastProgress.stateOperators
+        return operator.numRowsUpdated, operator.numRowsTotal
+
+    target = str(tmp_path / "target")
+    assert deliver("first.parquet", [(n, 1, str(n)) for n in range(50)]) == (50, 50)
+    assert deliver("second.parquet", [(52, 3, "7"), (50, 1, "7"), (51, 2**62 + 1, "7")]) == (1, 50)
+    admitted = TableStore(spark, target).read(jobs.ADMITTED_LINKS)
+    assert_rows(admitted.where("module_number = '7'"), [("7", 1, 1, 7), ("7", 2, 2**62 + 1, 51)])
+    with pytest.raises(StreamingQueryException, match="not filled from this checkpoint"):
+        deliver("third.parquet", [(60, 9, "7")], checkpoint="another")
+
+
 class TestUnreliableDelivery:
     """The stream stops between storing its first batch and recording that, so Spark runs that batch again."""
 

@@ -6,6 +6,7 @@ import pytest
 
 from tablesmith.plans.bibliography.load import append_publications, retract_articles
 from tablesmith.plans.bibliography.records import readable_records
+from tablesmith.plans.bibliography.tables import AUTHORSHIPS
 from tablesmith.plans.warehouse import load, queries, sketches
 from tablesmith.plans.warehouse.star import FACTS, TIME, Star
 from tablesmith.sources.inputs import inline_rows
@@ -207,6 +208,20 @@ def test_retract_articles(run, data_dir, records):
     assert_rows(run(queries.retract_articles, data_dir), expected)
 
 
+def test_query_stored_tables(run, data_dir, records):
+    latest = max((row["received_at"] for row in read_rows(data_dir, "publication_xml")), default=None)
+    withdrawn = {None} | {r.pmid for r in records if r.received_at == latest}
+    left = [r for r in records if r.pmid not in withdrawn and r.year in (1976, 1978)]
+    journals, authors, names = model.journals(records), model.authors(records), model.names_by_pmid(records)
+    expected = []
+    for (issn, year), articles in yearly(left).items():
+        pmids = {r.pmid for r in left if (r.issn, r.year) == (issn, year)}
+        written = Counter(sorted(authors[name][:3] for pmid in pmids for name in names[pmid] - {("None", "None")}))
+        author, count = (written.most_common(1) or [((None, None, None), 0)])[0]
+        expected.append((issn, year, journals[issn][0], articles, *author, count))
+    assert_rows(run(queries.query_stored_tables, data_dir), expected)
+
+
 @pytest.mark.parametrize("query", [queries.top_journals, queries.articles_in_years])
 def test_years_are_filtered_before_anything_is_summed(spark, data_dir, query):
     plan = physical_plan(query(spark, data_dir))
@@ -229,6 +244,7 @@ def test_a_retraction_that_stopped_between_the_stores_is_completed(spark, store,
     assert sorted(tmp_path.glob("*/_commits/*.json")) == commits
     deliver(3, (3, "Roy"), (4, "Lee"))
     assert_rows(store.read(FACTS).select("num_articles", "num_authors"), [(2, 2)] * 3)
+    assert_rows(bibliography.read(AUTHORSHIPS).select("asid", "pmid"), [(1, 1), (4, 4)])
 
 
 def test_a_revision_adds_authors_to_an_old_month_and_keys_stay(spark, store, tmp_path):
