@@ -114,13 +114,14 @@ def _failing_row(crowding: str, providing: str) -> str:
 def _with_earlier(claims: DataFrame, most: int, **holders: DataFrame) -> DataFrame:
     """Add how often the earlier claims in each of ``holders`` take a claim's resource.
 
-    Only a resource's first ``most`` takers are looked at, since more make no difference.
+    Only a resource's first ``most`` takers are looked at, since more make no difference, and no later one can
+    have been granted.
     """
     takers = union_all(
         held.where("size(takes) > 0").selectExpr("resource", f"'{name}' AS kind", "turn", "size(takes) AS times")
         for name, held in holders.items()
     )
-    first = top_per_key(takers, ["resource", "kind"], ["turn"], most).groupBy("resource")
+    first = top_per_key(takers, ["resource"], ["turn"], most).groupBy("resource")
     first = first.agg(F.expr("collect_list(struct(kind, turn, times)) AS takers"))
     counts = (
         f"coalesce(aggregate(takers, 0, (n, t) -> n + IF(t.kind = '{name}' AND t.turn < turn, t.times, 0)), 0) {name}"

@@ -1,15 +1,15 @@
 """Rules that hold across all batches of a stream, kept in Spark's keyed state."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from heapq import nsmallest
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 _POOL_ROWS = 500_000
@@ -19,15 +19,20 @@ def cap_per_key(rows: DataFrame, key: str, member: str, order: str, cap: int) ->
     """From a stream, the rows that bring each ``key`` its first ``cap`` distinct members, with their ``place`` from 1.
 
     ``member`` and ``order`` are integer columns; the latter orders the rows of a batch. Rows with a null in any of
-    the three are ignored. A key's state is its members, and is read only in batches that have the key. Before the
-    shuffle each task cuts its rows to the first ``cap`` members per key, so a hot key sends few rows to its state.
+    the three are ignored. Before the shuffle each task cuts its rows to the first ``cap`` members per key, so a hot key
+    sends few rows to its state.
+
+    A batch reads only the state of its own keys. Every row of state costs a Python call of some milliseconds, so keys
+    that differ only in their last byte share one: at most 257 keys, and ten if they are numbers.
     """
     complete = rows.select(key, member, order).dropna()
     candidates = complete.mapInArrow(partial(_first_candidates, cap), complete.schema)
-    return candidates.groupBy(key).applyInPandasWithState(
+    key_type, spelt = complete.schema[key].dataType.simpleString(), F.col(key).cast("string").cast("binary")
+    shared = candidates.withColumn("_stem", F.xxhash64(F.substring(spelt, 1, F.length(spelt) - 1))).groupBy("_stem")
+    return shared.applyInPandasWithState(
         partial(_admit, cap),
-        f"`{key}` {complete.schema[key].dataType.simpleString()}, `{member}` bigint, `{order}` bigint, place int",
-        "members array<bigint>",
+        f"`{key}` {key_type}, `{member}` bigint, `{order}` bigint, place int",
+        f"keys array<{key_type}>, members array<array<bigint>>",
         "append",
         GroupStateTimeout.NoTimeout,
     )
@@ -54,15 +59,21 @@ def _first_candidates(cap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield from cut(pa.Table.from_batches(pool))
 
 
-def _admit(cap: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Give a key's free places to the new members that come first."""
-    members, queue = list(state.get[0]) if state.exists else [], {}
+def _admit(cap: int, _stem: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give each key's free places to the new members that come first."""
+    members, queues = defaultdict(list, zip(*state.get) if state.exists else ()), defaultdict(dict)
     for frame in frames:
-        for _, who, turn in frame.to_numpy(object).tolist():
-            if who not in members:
+        for key, who, turn, _ in frame.to_numpy(object).tolist():
+            if who not in members[key]:
+                queue = queues[key]
                 queue[who] = min(turn, queue.get(who, turn))
-        queue = dict(nsmallest(cap - len(members), queue.items(), key=itemgetter(1)))
-    if queue:
-        state.update(([*members, *queue],))
-        admitted = [(*key, *claim, place) for place, claim in enumerate(queue.items(), len(members) + 1)]
-        yield pd.DataFrame(admitted, columns=[*frame.columns, "place"], dtype=object)
+                if len(members[key]) + len(queue) > cap:
+                    del queue[max(queue, key=queue.get)]
+    admitted = []
+    for key, queue in queues.items():
+        for who in sorted(queue, key=queue.get):
+            members[key].append(who)
+            admitted.append((key, who, queue[who], len(members[key])))
+    if admitted:
+        state.update((list(members), list(members.values())))
+        yield pd.DataFrame(admitted, columns=[*frame.columns[:-1], "place"], dtype=object)

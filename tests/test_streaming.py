@@ -93,8 +93,8 @@ def test_the_author_cap_reads_only_the_state_of_a_batchs_modules(spark, tmp_path
         return operator.numRowsUpdated, operator.numRowsTotal
 
     target = str(tmp_path / "target")
-    assert deliver("first.parquet", [(n, 1, str(n)) for n in range(50)]) == (50, 50)
-    assert deliver("second.parquet", [(52, 3, "7"), (50, 1, "7"), (51, 2**62 + 1, "7")]) == (1, 50)
+    assert deliver("first.parquet", [(n, 1, str(n)) for n in range(50)]) == (5, 5)
+    assert deliver("second.parquet", [(52, 3, "7"), (50, 1, "7"), (51, 2**62 + 1, "7")]) == (1, 5)
     admitted = TableStore(spark, target).read(jobs.ADMITTED_LINKS)
     assert_rows(admitted.where("module_number = '7'"), [("7", 1, 1, 7), ("7", 2, 2**62 + 1, 51)])
     with pytest.raises(StreamingQueryException, match="not filled from this checkpoint"):
