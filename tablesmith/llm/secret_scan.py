@@ -8,7 +8,6 @@ shuffled.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from math import log2
 
 import numpy as np
