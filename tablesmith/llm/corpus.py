@@ -57,9 +57,14 @@ def identified(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return first_per_key(placed, [placed.columns[rows.columns.index(id_column)]], order).toDF(*rows.columns)
 
 
+def are_few(ids: DataFrame) -> bool:
+    """Whether a stored table of ids is small enough to be broadcast."""
+    return ids.count() <= _MOST_BROADCAST_IDS
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """A stored table of ids, marked for broadcast if its count allows, so that the texts it joins need not move."""
-    return F.broadcast(ids) if ids.count() <= _MOST_BROADCAST_IDS else ids
+    return F.broadcast(ids) if are_few(ids) else ids
 
 
 def text_bytes(texts: DataFrame) -> int:

@@ -3,6 +3,9 @@
 Words lie between ASCII white space, with A to Z in lower case, and go by ids of 64 bits, so that the vocabulary grows
 with the text. A text starts with two marks and stops with one. Every n-gram of the training text is counted and none
 is pruned. N-grams are the columns of a matrix: v, u and w for the trigram u v w, and v and w for the bigram v w.
+
+Most trigrams occur once, so a table of their counts would take more room than the text. A model therefore keeps its
+text in their place, and they are counted again in the shards that ask for them.
 """
 
 import struct
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.llm.arrays import eight_bytes, group_bounds, group_sums, mix, owners, pooled, ranges
+from tablesmith.llm.arrays import eight_bytes, group_bounds, group_sums, mix, pooled
 from tablesmith.llm.corpus import text_bytes, whole_text
 from tablesmith.llm.groups import Groups, map_groups
 from tablesmith.llm.postings import BYTES_PER_WORD
@@ -34,6 +37,9 @@ _COUNTS = f"order bigint, {BLOCKS}, size bigint, total bigint, counts_of_counts
 _SPACES = int.from_bytes(b" " * 8)
 _MOST_COUNTING_PASSES = 3
 
+# Tells from the rows v, u and w which trigrams to take.
+Wanted = Callable[[Sequence[np.ndarray]], np.ndarray]
+
 
 class Smoothing(NamedTuple):
     """The discounts of each order, the sum of the words' continuation counts, and what each word gets on top."""
@@ -48,11 +54,12 @@ class Smoothing(NamedTuple):
 
 
 class KneserNeyModel(NamedTuple):
-    """``counts`` stays a table, with blocks of each ``order`` that ``unpack_counts`` reads.
+    """The training ``texts``, and ``counts`` as a table with blocks of ``order`` 1 and 2 that ``unpack_counts`` reads.
 
-    An entry is an n-gram and its count, which below order 3 is a continuation count. A bigram also has that of its w.
+    An entry is an n-gram and its continuation count. A bigram also has that of its w.
     """
 
+    texts: DataFrame
     counts: DataFrame
     smoothing: Smoothing
 
@@ -66,14 +73,15 @@ def word_ids(words: Words) -> np.ndarray:
     return ids.view(np.int64)
 
 
-def trigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def trigrams_of(texts: pa.Array, wanted: Wanted | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A trigram for each word and end mark of the texts, and how many each text has; a text without words has none."""
     words = split_words(texts, lower=True)
-    counts, bounds = np.diff(words.bounds), words.bounds + 3 * np.arange(len(words.bounds))
-    marked = np.full(bounds[-1], MARK, np.int64)
-    marked[np.arange(len(words.starts)) + 3 * owners(words.bounds) + 2] = word_ids(words)
-    predicted = counts + (counts > 0)
-    return marked.take(ranges(bounds[:-1], predicted) + [[1], [0], [2]]), predicted
+    marked = np.insert(word_ids(words), np.repeat(words.bounds, 2), MARK)
+    v, u, w = marked[1:-1], marked[:-2], marked[2:]
+    within_text = (v != MARK) | (w != MARK)
+    places = np.flatnonzero(within_text & wanted([v, u, w]) if wanted else within_text)
+    sizes = np.diff(np.searchsorted(places, words.bounds + 2 * np.arange(len(words.bounds))))
+    return np.stack([v[places], u[places], w[places]]), sizes
 
 
 def gram_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
@@ -114,6 +122,14 @@ def sum_by_key(entries: np.ndarray) -> np.ndarray:
     return np.stack([keys[bounds[:-1]], *(group_sums(field, bounds) for field in values)])
 
 
+def sum_by_gram(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """One entry per n-gram, with the sum of its counts, or else with how often it comes."""
+    order = np.argsort(keys := gram_keys(grams))
+    bounds = group_bounds(keys[order])
+    sums = np.diff(bounds) if counts is None else group_sums(counts[order], bounds)
+    return np.vstack([grams.take(order[bounds[:-1]], axis=1), sums])
+
+
 def train_kneser_ney(trusted: DataFrame) -> KneserNeyModel:
     """Count every whole ``text`` of ``trusted``, repeated rows as often as they come.
 
@@ -122,9 +138,7 @@ def train_kneser_ney(trusted: DataFrame) -> KneserNeyModel:
     """
     texts = trusted.select(whole_text())
     shards = Shards.holding(texts.sparkSession, text_bytes(texts) // BYTES_PER_WORD)
-    passes = min(-(-shards.count // texts.sparkSession.sparkContext.defaultParallelism), _MOST_COUNTING_PASSES)
-    trigrams = _count(texts, lambda batches: (trigrams_of(part["text"])[0] for part in chunks(batches)), shards, passes)
-    counts = trigrams.unionByName(_lower_orders(trigrams, shards))
+    counts = _count_all_orders(texts, shards)
     discounts = {order: _discounts(counts.where(F.col("order") == order)) for order in (1, 2, 3)}
 
     sums = ("total", "size", "counts_of_counts[1]", "counts_of_counts[2]")
@@ -133,15 +147,34 @@ def train_kneser_ney(trusted: DataFrame) -> KneserNeyModel:
         smoothing = Smoothing(discounts, total, discounts[1] @ [0, once, twice, size - once - twice] / (size + 1))
     else:
         smoothing = Smoothing(discounts, total=2, share=1)
-    return KneserNeyModel(counts.select("order", "block"), smoothing)
+    return KneserNeyModel(texts, counts.where("order < 3").select("order", "block"), smoothing)
+
+
+def count_trigrams(texts: DataFrame, shards: Shards, passes: int = 1, wanted: Wanted | None = None) -> DataFrame:
+    """The trigrams of ``text`` with their counts, as blocks of ``order`` 3."""
+
+    def trigrams_in(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (trigrams_of(chunk["text"], wanted)[0] for chunk in chunks(batches))
+
+    return _count(texts, trigrams_in, shards, passes)
 
 
 @keeps_only_result
-def _lower_orders(trigrams: DataFrame, shards: Shards) -> DataFrame:
+def _count_all_orders(texts: DataFrame, shards: Shards) -> DataFrame:
     """A lower order counts the distinct words that precede an n-gram, which are the distinct n-grams one order up."""
-    bigrams = _count(trigrams, lambda batches: (entries[[0, 2]] for entries in _counts_in(batches)), shards)
+    counted = _count_bigrams(texts, shards)
+    bigrams = counted.where("order = 2")
     unigrams = _count(bigrams, lambda batches: (entries[[1]] for entries in _counts_in(batches)), shards)
-    return unigrams.unionByName(_with_word_counts(bigrams, unigrams, shards))
+    return union_all([unigrams, _with_word_counts(bigrams, unigrams, shards), counted.where("order = 3")])
+
+
+@keeps_only_result
+def _count_bigrams(texts: DataFrame, shards: Shards) -> DataFrame:
+    """The bigrams, and of the trigrams only the figures from which their discounts are estimated."""
+    passes = min(-(-shards.count // texts.sparkSession.sparkContext.defaultParallelism), _MOST_COUNTING_PASSES)
+    trigrams = count_trigrams(texts, shards, passes)
+    bigrams = _count(trigrams, lambda batches: (entries[[0, 2]] for entries in _counts_in(batches)), shards)
+    return union_all([bigrams, trigrams.drop("block")])
 
 
 def _counts_row(entries: np.ndarray, order: int, shards: Shards) -> pa.RecordBatch:
@@ -164,21 +197,16 @@ def _count(
 ) -> DataFrame:
     """Count n-grams in each task and then by shard. Each pass takes some shards, and only its shuffle is on disk."""
 
-    def summed(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        order = np.argsort(keys := gram_keys(grams))
-        bounds = group_bounds(keys[order])
-        return np.vstack([grams.take(order[bounds[:-1]], axis=1), group_sums(counts[order], bounds)])
-
     def count_nearby(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = grams_of(batches)
         if passes > 1:
             parts = (grams.compress(shards.of(gram_keys(grams)) % passes == turn, axis=1) for grams in parts)
         for grams in pooled(parts, SHARD_ENTRIES):
-            counted = summed(grams, np.ones(grams.shape[1], np.int64))
+            counted = sum_by_gram(grams)
             yield shards.deal(shards.of(gram_keys(counted[:-1])), counted)
 
     def count_shard(entries: np.ndarray) -> pa.RecordBatch:
-        counted = summed(entries[:-1], entries[-1])
+        counted = sum_by_gram(entries[:-1], entries[-1])
         return _counts_row(counted.take(np.argsort(counted[0]), axis=1), len(counted) - 1, shards)
 
     dealt = (rows.mapInArrow(partial(count_nearby, turn), BLOCKS) for turn in range(passes))

@@ -3,13 +3,15 @@
 All counts that the probability of w after u v needs, but for that of w alone, have v in them. So the corpus's
 trigrams and the model's counts are sharded by v and meet once. A frequent v is split over several shards by u, each
 with a copy of its bigram counts, and a frequent u v is salted over several of those, each with a copy of its trigram
-counts. The shards are joined in a few passes, so that only part of the shuffle is on disk at a time.
+counts. Only those are counted beforehand. All other trigrams of the training text are counted in their shard, and
+one that is also to be scored travels once. The shards are joined in a few passes, so that only part of the shuffle is
+on disk at a time.
 
 A bigram that was seen brings the count of its w along. After any other, the probability of w alone is a mere factor,
 so each word's own probability is charged one token later, where that word is v. The end mark's is charged at the start.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -20,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.llm.arrays import mix, pooled, ranges
-from tablesmith.llm.corpus import broadcast_if_few, identified, text_bytes, text_rows
+from tablesmith.llm.corpus import are_few, identified, text_bytes, text_rows
 from tablesmith.llm.kneser_ney import (
     KneserNeyModel,
     Smoothing,
+    count_trigrams,
     gram_keys,
+    sum_by_gram,
     sum_by_key,
     train_kneser_ney,
     trigrams_of,
@@ -38,51 +42,92 @@ from tablesmith.operators.joins import lookup, union_all
 from tablesmith.operators.ordered import Running, running_aggregates
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
-# An entry is four fields and an order: the model's entry of that order, or a trigram to score and its doc_id.
+# An entry is four fields and a kind: the model's entry of that order, or a trigram and its doc_id with what it is for.
 _FIELDS = 4
-_TO_SCORE = 0
+_TO_SCORE, _TO_COUNT = 4, 8
 # Contexts are routed by the high bits of their hashes. Those in one cell share their shards, but not their counts.
 _CELL_BITS = 21
 _CELLS = 1 << _CELL_BITS
 # Costs are summed as whole multiples of this many bits, so that the sum does not depend on the order.
 _COST_UNIT = 2.0**-20
+_PASSES, _SHARD_TOKENS = 6, 700_000
 
 
 @keeps_only_result
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.9) -> DataFrame:
     """Train on all documents that ``labels (doc_id, quality)`` marks with 1, and score all of them.
 
-    Returns ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, the language's ``threshold`` and ``kept``, as
-    ``document_perplexity`` and ``apply_language_thresholds`` describe them. Other labels and null ids are ignored.
+    Returns ``doc_id``, ``lang``, whether the document was ``trusted``, ``n_tokens``, ``perplexity``, the language's
+    ``threshold`` and ``kept``, as ``document_perplexity`` and ``apply_language_thresholds`` describe them. Other labels
+    and null ids are ignored, and an empty table gives no rows.
     """
     texts = identified(text_rows(docs, "lang"))
-    ids = materialize(labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id"))
-    trusted = texts.join(broadcast_if_few(ids), "doc_id", "left_semi")
-    scores = document_perplexity(texts, train_kneser_ney(trusted))
-    return apply_language_thresholds(texts.select("doc_id", "lang").join(scores, "doc_id"), quantile)
+    ids = materialize(labels.where("quality = 1").selectExpr("doc_id", "TRUE AS trusted").distinct())
+    few = are_few(ids)
+    marked = texts.join(F.broadcast(ids) if few else ids, "doc_id", "left").fillna({"trusted": False})
+    if few:
+        uses = marked.selectExpr("doc_id", "text", f"{_TO_SCORE} + IF(trusted, {_TO_COUNT}, 0) AS use")
+        scores = _perplexities(uses, train_kneser_ney(marked.where("trusted")), _PASSES, _SHARD_TOKENS)
+    else:
+        # Marking the texts would shuffle them in every pass, so the trusted ones are set aside once.
+        scores = document_perplexity(texts, train_kneser_ney(materialize(marked.where("trusted"))))
+    return apply_language_thresholds(marked.drop("text").join(scores, "doc_id"), quantile, trusted="trusted")
 
 
-@keeps_only_result
 def document_perplexity(
-    docs: DataFrame, model: KneserNeyModel, max_passes: int = 6, shard_tokens: int = 700_000
+    docs: DataFrame, model: KneserNeyModel, max_passes: int = _PASSES, shard_tokens: int = _SHARD_TOKENS
 ) -> DataFrame:
     """``(doc_id, n_tokens, perplexity)``, where the tokens are a text's words and its end mark.
 
     A null or wordless text has no tokens and a null perplexity. Rows without an id are left out, and a repeated id
-    is one document with its greatest text. ``max_passes`` and ``shard_tokens`` change the cost, not the result.
+    is one document with its greatest text. A task cuts a text into words whole, at some 100 bytes a word.
+    ``max_passes`` and ``shard_tokens`` change the cost, not the result.
+    """
+    scored = identified(text_rows(docs)).withColumn("use", F.lit(_TO_SCORE))
+    counted = model.texts.selectExpr("0L AS doc_id", "text", f"{_TO_COUNT} AS use")
+    return _perplexities(scored.unionByName(counted), model, max_passes, shard_tokens)
+
+
+def apply_language_thresholds(scores: DataFrame, quantile: float, trusted: str | None = None) -> DataFrame:
+    """Add each ``lang``'s exact ``quantile`` of ``perplexity`` as ``threshold``, and ``kept`` for rows within it.
+
+    The threshold is the lowest perplexity that this share of the language's rows do not exceed, so ties stay
+    together. A null language is a language of its own. A row without a perplexity neither counts nor is kept. A model
+    flatters its own training text, so rows that the column ``trusted`` marks as such do not count either, but are kept.
     """
-    spark, texts = docs.sparkSession, identified(text_rows(docs))
-    tokens = text_bytes(texts) // BYTES_PER_WORD + 1
+    if not 0 < quantile <= 1:
+        raise ValueError("the quantile lies in (0, 1]")
+    scores, is_trusted = materialize(scores.drop("threshold", "kept")), F.col(trusted) if trusted else F.lit(False)
+    ties = scores.where(F.isnotnull("perplexity") & ~is_trusted).groupBy("lang", "perplexity")
+    shares = {"lower": Running("sum", "n"), "higher": Running("sum", "n", ahead=True)}
+    ranked = running_aggregates(ties.agg(F.count("*").alias("n")), ["lang"], ["perplexity"], **shares)
+    enough = ranked.where(f"lower + n >= (lower + n + higher) * CAST({quantile} AS decimal(10, 9))")
+    judged = lookup(scores, enough.groupBy("lang").agg(F.min("perplexity").alias("threshold")), ["lang"])
+    limit = F.when(is_trusted, F.col("perplexity")).otherwise(F.col("threshold"))
+    return judged.withColumn("kept", (F.col("perplexity") <= limit).eqNullSafe(True))
+
+
+@keeps_only_result
+def _perplexities(texts: DataFrame, model: KneserNeyModel, max_passes: int, shard_tokens: int) -> DataFrame:
+    """``texts`` holds those to score and those that the model was trained on, as told by ``use``."""
+    spark, tokens = texts.sparkSession, text_bytes(texts) // BYTES_PER_WORD + 1
     needed, cores = -(-tokens // shard_tokens), spark.sparkContext.defaultParallelism
     passes = min(-(-needed // (2 * cores)), max_passes)
     per_pass = Shards(max(-(-needed // passes), cores))
     shard_count = per_pass.count * passes
     lanes = spark.sparkContext.broadcast(_lanes(texts, tokens, -(-shard_tokens // 2), shard_count))
 
-    sums = [texts.select("doc_id")]
+    def is_salted(trigrams: Sequence[np.ndarray]) -> np.ndarray:
+        return _places(lanes.value, trigrams)[-1] > 1
+
+    counts = model.counts
+    if (lanes.value[_CELLS:] > 1).any():
+        crowded = count_trigrams(texts.where(f"use & {_TO_COUNT} > 0"), per_pass, wanted=is_salted)
+        counts = counts.union(crowded.select(*counts.columns))
+    sums = [texts.where(f"use & {_TO_SCORE} > 0").select("doc_id")]
     for first in range(0, shard_count, per_pass.count):
         route = _Route(lanes, shard_count, first, per_pass)
-        blocks = texts.mapInArrow(route.trigrams, BLOCKS).unionByName(model.counts.mapInArrow(route.counts, BLOCKS))
+        blocks = texts.mapInArrow(route.trigrams, BLOCKS).unionByName(counts.mapInArrow(route.counts, BLOCKS))
         costs = per_pass.apply(blocks, partial(_score_shard, model.smoothing, per_pass), BLOCKS)
         sums.append(materialize(per_pass.apply(costs, _document_costs, "doc_id bigint, tokens bigint, cost bigint")))
     return union_all(sums).groupBy("doc_id").agg(
@@ -91,33 +136,21 @@ def document_perplexity(
     )
 
 
-def apply_language_thresholds(scores: DataFrame, quantile: float) -> DataFrame:
-    """Add each ``lang``'s exact ``quantile`` of ``perplexity`` as ``threshold``, and ``kept`` for rows within it.
-
-    The threshold is the lowest perplexity that this share of the language's rows do not exceed, so ties stay
-    together. A null language is a language of its own. A row without a perplexity neither counts nor is kept.
-    """
-    if not 0 < quantile <= 1:
-        raise ValueError("the quantile lies in (0, 1]")
-    scores = materialize(scores.drop("threshold", "kept"))
-    ties = scores.where("perplexity IS NOT NULL").groupBy("lang", "perplexity").agg(F.count("*").alias("n"))
-    ranked = running_aggregates(
-        ties, ["lang"], ["perplexity"], lower=Running("sum", "n"), higher=Running("sum", "n", ahead=True)
-    )
-    enough = ranked.where(f"lower + n >= (lower + n + higher) * CAST({quantile} AS decimal(10, 9))")
-    judged = lookup(scores, enough.groupBy("lang").agg(F.min("perplexity").alias("threshold")), ["lang"])
-    return judged.withColumn("kept", F.expr("coalesce(perplexity <= threshold, FALSE)"))
-
-
-def _cells(grams: np.ndarray) -> np.ndarray:
+def _cells(grams: Sequence[np.ndarray]) -> np.ndarray:
     return (gram_keys(grams).view(np.uint64) >> (64 - _CELL_BITS)).view(np.int64)
 
 
-def _context_cells(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _context_cells(trigrams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The places of each trigram's v, and of its u v, in a table of twice the cells."""
     return _cells(trigrams[:1]), _cells(trigrams[:2]) + _CELLS
 
 
+def _places(lanes: np.ndarray, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The cells of each entry's v and of its u v, and over how many shards each is spread."""
+    word, pair = _context_cells(grams)
+    return word, pair, lanes[word], np.minimum(lanes[pair], lanes[word])
+
+
 def _lanes(texts: DataFrame, tokens: int, lane_tokens: int, shard_count: int) -> np.ndarray:
     """Over how many shards each context cell is spread, so that each gets about ``lane_tokens`` of its tokens."""
 
@@ -160,33 +193,29 @@ class _Route:
         return (start < self.shards.count) | (start + self.lanes.value[:_CELLS] > self.shard_count)
 
     def _salted(self, chunk: pa.RecordBatch) -> np.ndarray:
-        trigrams, sizes = trigrams_of(chunk["text"])
-        near, doc_ids = np.flatnonzero(self._takes_part[_cells(trigrams[:1])]), chunk["doc_id"].to_numpy()
-        entries = np.vstack([trigrams.take(near, axis=1), np.repeat(doc_ids, sizes)[near]])
-        start, turn, lanes, salts = self._places(entries)
-        salt = ranges((mix(doc_ids) >> 32).view(np.int64), sizes)[near] % salts
-        return self._in_pass(start + (turn + salt) % lanes, entries, _TO_SCORE)
+        trigrams, sizes = trigrams_of(chunk["text"], lambda grams: self._takes_part[_cells(grams[:1])])
+        doc_ids, uses = chunk["doc_id"].to_numpy(), np.repeat(chunk["use"].to_numpy(), sizes)
+        word, pair, lanes, salts = _places(self.lanes.value, trigrams)
+        uses[salts > 1] &= _TO_SCORE
+        salt = ranges((mix(doc_ids) >> 32).view(np.int64), sizes) % salts
+        return self._in_pass(word, (pair + salt) % lanes, [*trigrams, np.repeat(doc_ids, sizes), uses])
 
     def _copied(self, order: int, block: bytes) -> Iterator[np.ndarray]:
         entries, salt = unpack_counts(block), 0
         entries = entries.compress(self._takes_part[_cells(entries[:1])], axis=1)
         entries = np.pad(entries, ((0, _FIELDS - len(entries)), (0, 0)))
         while entries.size:
-            start, turn, lanes, salts = self._places(entries)
-            yield self._in_pass(start + (turn + salt) % lanes, entries, order)
+            word, pair, lanes, salts = _places(self.lanes.value, entries)
+            yield self._in_pass(word, (pair + salt) % lanes, [*entries, np.full(len(word), order)])
             salt += 1
             entries = entries.compress((salts if order == 3 else lanes) > salt, axis=1)
 
-    def _places(self, entries: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The first shard of each entry's v, a number drawn from its u v, and over how many shards each is spread."""
-        word, pair = _context_cells(entries)
-        lanes = self.lanes.value[word]
-        return word * self.shard_count >> _CELL_BITS, pair, lanes, np.minimum(self.lanes.value[pair], lanes)
-
-    def _in_pass(self, shard: np.ndarray, entries: np.ndarray, order: int) -> np.ndarray:
+    def _in_pass(self, word: np.ndarray, lane: np.ndarray, fields: list[np.ndarray]) -> np.ndarray:
+        """The shard and the fields of those entries that belong to this pass and are of any use."""
+        shard = (word * self.shard_count >> _CELL_BITS) + lane
         shard = np.where(shard < self.shard_count, shard, shard - self.shard_count) - self.first
-        now = np.flatnonzero((shard >= 0) & (shard < self.shards.count))
-        return np.vstack([shard[now], entries.take(now, axis=1), np.full(len(now), order)])
+        now = (shard >= 0) & (shard < self.shards.count) & (fields[-1] > 0)
+        return np.stack([shard, *fields]).compress(now, axis=1)
 
     def _deal(self, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         return (self.shards.deal(pool[0], pool[1:]) for pool in pooled(parts, SHARD_ENTRIES))
@@ -204,17 +233,16 @@ def _context_sums(wanted: np.ndarray, contexts: np.ndarray, counts: np.ndarray,
 def _score_shard(smoothing: Smoothing, shards: Shards, entries: np.ndarray) -> pa.RecordBatch:
     """Join a shard's trigrams with its counts, and send each document the number and the cost of its tokens."""
 
-    def of_order(order: int) -> np.ndarray:
-        return entries[:_FIELDS].compress(entries[_FIELDS] == order, axis=1)
-
     def interpolated(order: int, lower: np.ndarray, seen: np.ndarray, *contexts: np.ndarray) -> np.ndarray:
         discounts = smoothing.discounts[order]
         total, reserve = _context_sums(*contexts, discounts)
         # After a context that was never seen, the lower order stands alone.
         return np.divide(seen - discounts[np.minimum(seen, 3)] + reserve * lower, total, lower.copy(), where=total > 0)
 
-    v, u, w, doc_ids = of_order(_TO_SCORE)
-    unigrams, bigrams, trigrams = map(of_order, (1, 2, 3))
+    fields, kinds = entries[:_FIELDS], entries[_FIELDS]
+    v, u, w, doc_ids = fields.compress(kinds & _TO_SCORE, axis=1)
+    unigrams, bigrams, crowded = (fields.compress(kinds == order, axis=1) for order in (1, 2, 3))
+    trigrams = np.hstack([crowded, sum_by_gram(fields[:3].compress(kinds & _TO_COUNT, axis=1))])
     (v_counts,) = values_of(v, *unigrams[:2])
     pair_counts, w_counts = values_of(gram_keys([v, w]), gram_keys(bigrams[:2]), *bigrams[2:])
     (triple_counts,) = values_of(gram_keys([v, u, w]), gram_keys(trigrams[:3]), trigrams[3])

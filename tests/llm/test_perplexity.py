@@ -50,15 +50,22 @@ def test_an_unseen_word_gains_nothing_from_a_trusted_word_with_a_similar_hash(sp
     assert perplexities[0] < perplexities[1] == perplexities[2]
 
 
-def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
+@pytest.mark.parametrize("most_broadcast_ids", [0, 1_000])
+def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, monkeypatch, most_broadcast_ids):
+    monkeypatch.setattr("tablesmith.llm.corpus._MOST_BROADCAST_IDS", most_broadcast_ids)
     rng = random.Random(6)
-    rows = [(n, prose(rng, 200), "ab"[n % 2]) for n in range(180)]
-    # Deliberately corrupted text, made up for the test.
-    rows += [(n, prose(rng, 200).replace(" ", "$$ "), "ab"[n % 2]) for n in range(180, 200)]
-    labels = [*((n, 1) for n in range(60)), (0, 1), (190, 0), (191, None), (None, 1), (999, 1)]
-    docs = documents(spark, [*rows, (200, None, "a")])
+    rows = [(n, prose(rng, 200), "ab"[n % 2]) for n in range(240)]
+    # Deliberately corrupted text, made up for the test: a tenth of the documents that are not trained on.
+    rows += [(n, prose(rng, 200).replace(" ", "$$ "), "ab"[n % 2]) for n in range(240, 260)]
+    labels = [*((n, 1) for n in range(60)), (0, 1), (250, 0), (251, None), (None, 1), (999, 1)]
+    docs = documents(spark, [*rows, (260, None, "a")])
     result = judge_quality(docs, with_clashes(inline_rows(spark, labels, LABELS)))
-    assert_rows(result.select("doc_id", "kept"), [(n, n < 180) for n in range(201)])
+    assert_rows(result.select("doc_id", "trusted", "kept"), [(n, n < 60, n < 240) for n in range(261)])
+
+    trusted = [words_in(text) for _, text, _ in rows[:60]]
+    textbook = KneserNey(trusted, len(set().union(*trusted)) + 2)
+    expected = {n: textbook.perplexity(words_in(text)) for n, text, _ in rows}
+    assert dict(rows_of(result.select("doc_id", "perplexity").dropna())) == pytest.approx(expected, rel=1e-5)
 
 
 def test_thresholds_are_exact_per_language_and_keep_ties_together(spark):
