@@ -10,7 +10,6 @@ text in their place, and they are counted again in the shards that ask for them.
 
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +34,6 @@ _USUAL_DISCOUNTS = (0, 0.5, 1, 1.5)
 _ORDER_AND_WORDS = "<qq"
 _COUNTS = f"order bigint, {BLOCKS}, size bigint, total bigint, counts_of_counts array<bigint>"
 _SPACES = int.from_bytes(b" " * 8)
-_MOST_COUNTING_PASSES = 3
 
 # Tells from the rows v, u and w which trigrams to take.
 Wanted = Callable[[Sequence[np.ndarray]], np.ndarray]
@@ -150,13 +148,9 @@ def train_kneser_ney(trusted: DataFrame) -> KneserNeyModel:
     return KneserNeyModel(texts, counts.where("order < 3").select("order", "block"), smoothing)
 
 
-def count_trigrams(texts: DataFrame, shards: Shards, passes: int = 1, wanted: Wanted | None = None) -> DataFrame:
-    """The trigrams of ``text`` with their counts, as blocks of ``order`` 3."""
-
-    def trigrams_in(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (trigrams_of(chunk["text"], wanted)[0] for chunk in chunks(batches))
-
-    return _count(texts, trigrams_in, shards, passes)
+def count_trigrams(texts: DataFrame, shards: Shards, wanted: Wanted) -> DataFrame:
+    """Some trigrams of ``text`` with their counts, as blocks of ``order`` 3."""
+    return materialize(_count(_deal_trigrams(texts, shards, wanted), shards))
 
 
 @keeps_only_result
@@ -164,24 +158,35 @@ def _count_all_orders(texts: DataFrame, shards: Shards) -> DataFrame:
     """A lower order counts the distinct words that precede an n-gram, which are the distinct n-grams one order up."""
     counted = _count_bigrams(texts, shards)
     bigrams = counted.where("order = 2")
-    unigrams = _count(bigrams, lambda batches: (entries[[1]] for entries in _counts_in(batches)), shards)
+    words = bigrams.mapInArrow(lambda batches: _deal((entries[[1]] for entries in _counts_in(batches)), shards), BLOCKS)
+    unigrams = materialize(_count(words, shards))
     return union_all([unigrams, _with_word_counts(bigrams, unigrams, shards), counted.where("order = 3")])
 
 
 @keeps_only_result
 def _count_bigrams(texts: DataFrame, shards: Shards) -> DataFrame:
     """The bigrams, and of the trigrams only the figures from which their discounts are estimated."""
-    passes = min(-(-shards.count // texts.sparkSession.sparkContext.defaultParallelism), _MOST_COUNTING_PASSES)
-    trigrams = count_trigrams(texts, shards, passes)
-    bigrams = _count(trigrams, lambda batches: (entries[[0, 2]] for entries in _counts_in(batches)), shards)
-    return union_all([bigrams, trigrams.drop("block")])
+
+    def to_bigrams(entries: np.ndarray) -> pa.RecordBatch:
+        v, _, w, counts = sum_by_gram(entries[:-1], entries[-1])
+        (blocks,) = _deal([np.stack([v, w])], shards)
+        on_first_block = pa.array([_counts_of_counts(counts), *[None] * (len(blocks) - 1)])
+        return blocks.append_column("counts_of_counts", on_first_block)
+
+    schema = f"{BLOCKS}, counts_of_counts array<bigint>"
+    onward = materialize(shards.apply(_deal_trigrams(texts, shards), to_bigrams, schema))
+    figures = onward.selectExpr("3L AS order", "counts_of_counts").dropna()
+    return union_all([_count(onward.drop("counts_of_counts"), shards), figures])
+
+
+def _counts_of_counts(counts: np.ndarray) -> list[int]:
+    return np.bincount(counts[counts <= 4], minlength=5).tolist()
 
 
 def _counts_row(entries: np.ndarray, order: int, shards: Shards) -> pa.RecordBatch:
     """The ``block`` of one shard's entries, and figures on their counts."""
     shard, counts = shards.of(gram_keys(entries[:order, :1])), entries[order]
-    rare = np.bincount(counts[counts <= 4], minlength=5).tolist()
-    figures = {"size": [len(counts)], "total": [counts.sum()], "counts_of_counts": [rare]}
+    figures = {"size": [len(counts)], "total": [counts.sum()], "counts_of_counts": [_counts_of_counts(counts)]}
     return pa.record_batch({"order": [order], "shard": shard, "block": [pack_counts(entries, order)], **figures})
 
 
@@ -189,28 +194,25 @@ def _counts_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (unpack_counts(block.as_py()) for batch in batches for block in batch["block"])
 
 
-def _count(
-    rows: DataFrame,
-    grams_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
-    shards: Shards,
-    passes: int = 1,
-) -> DataFrame:
-    """Count n-grams in each task and then by shard. Each pass takes some shards, and only its shuffle is on disk."""
+def _deal(parts: Iterable[np.ndarray], shards: Shards) -> Iterator[pa.RecordBatch]:
+    """Count the n-grams that a task has, a pool at a time, and send them to their shards."""
+    for counted in map(sum_by_gram, pooled(parts, SHARD_ENTRIES)):
+        yield shards.deal(shards.of(gram_keys(counted[:-1])), counted)
+
+
+def _deal_trigrams(texts: DataFrame, shards: Shards, wanted: Wanted | None = None) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _deal((trigrams_of(chunk["text"], wanted)[0] for chunk in chunks(batches)), shards)
+
+    return texts.mapInArrow(deal, BLOCKS)
 
-    def count_nearby(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = grams_of(batches)
-        if passes > 1:
-            parts = (grams.compress(shards.of(gram_keys(grams)) % passes == turn, axis=1) for grams in parts)
-        for grams in pooled(parts, SHARD_ENTRIES):
-            counted = sum_by_gram(grams)
-            yield shards.deal(shards.of(gram_keys(counted[:-1])), counted)
 
+def _count(dealt: DataFrame, shards: Shards) -> DataFrame:
     def count_shard(entries: np.ndarray) -> pa.RecordBatch:
         counted = sum_by_gram(entries[:-1], entries[-1])
         return _counts_row(counted.take(np.argsort(counted[0]), axis=1), len(counted) - 1, shards)
 
-    dealt = (rows.mapInArrow(partial(count_nearby, turn), BLOCKS) for turn in range(passes))
-    return union_all([materialize(shards.apply(blocks, count_shard, _COUNTS)) for blocks in dealt])
+    return shards.apply(dealt, count_shard, _COUNTS)
 
 
 def _with_word_counts(bigrams: DataFrame, unigrams: DataFrame, shards: Shards) -> DataFrame:

@@ -48,9 +48,11 @@ _TO_SCORE, _TO_COUNT = 4, 8
 # Contexts are routed by the high bits of their hashes. Those in one cell share their shards, but not their counts.
 _CELL_BITS = 21
 _CELLS = 1 << _CELL_BITS
+# 2^64 divided by the golden ratio.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Costs are summed as whole multiples of this many bits, so that the sum does not depend on the order.
 _COST_UNIT = 2.0**-20
-_PASSES, _SHARD_TOKENS = 6, 700_000
+_PASSES, _SHARD_TOKENS = 5, 700_000
 
 
 @keeps_only_result
@@ -137,7 +139,13 @@ def _perplexities(texts: DataFrame, model: KneserNeyModel, max_passes: int, shar
 
 
 def _cells(grams: Sequence[np.ndarray]) -> np.ndarray:
-    return (gram_keys(grams).view(np.uint64) >> (64 - _CELL_BITS)).view(np.int64)
+    """Every token is routed in every pass, so this hash is a cheap one: a multiplication per word."""
+    hashes = grams[0].view(np.uint64) * _SPREAD
+    for words in grams[1:]:
+        hashes += words.view(np.uint64)
+        hashes *= _SPREAD
+    hashes >>= 64 - _CELL_BITS
+    return hashes.view(np.int64)
 
 
 def _context_cells(trigrams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +156,8 @@ def _context_cells(trigrams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarr
 def _places(lanes: np.ndarray, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
     """The cells of each entry's v and of its u v, and over how many shards each is spread."""
     word, pair = _context_cells(grams)
-    return word, pair, lanes[word], np.minimum(lanes[pair], lanes[word])
+    word_lanes = lanes.take(word)
+    return word, pair, word_lanes, np.minimum(lanes.take(pair), word_lanes)
 
 
 def _lanes(texts: DataFrame, tokens: int, lane_tokens: int, shard_count: int) -> np.ndarray:
@@ -193,7 +202,7 @@ class _Route:
         return (start < self.shards.count) | (start + self.lanes.value[:_CELLS] > self.shard_count)
 
     def _salted(self, chunk: pa.RecordBatch) -> np.ndarray:
-        trigrams, sizes = trigrams_of(chunk["text"], lambda grams: self._takes_part[_cells(grams[:1])])
+        trigrams, sizes = trigrams_of(chunk["text"], lambda grams: self._takes_part.take(_cells(grams[:1])))
         doc_ids, uses = chunk["doc_id"].to_numpy(), np.repeat(chunk["use"].to_numpy(), sizes)
         word, pair, lanes, salts = _places(self.lanes.value, trigrams)
         uses[salts > 1] &= _TO_SCORE
