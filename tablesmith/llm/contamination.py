@@ -8,7 +8,7 @@ An item's q-grams are indexed once, and a window slides over the hits in a band,
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from tablesmith.operators.joins import union_all
 from tablesmith.sources.inputs import inline_rows
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
-_LEAKS = "doc_id bigint, item_id bigint, passage bigint, edits bigint"
+_LEAKS = "doc_id bigint, item_id bigint, passage bigint, edits bigint, short boolean"
 _PIECE_PASSAGES = 1 << 12
 _HITS_AT_ONCE = 1 << 19
 _BANDS_AT_ONCE = 1 << 13
@@ -36,9 +36,9 @@ class LeakRule:
     """What counts as a leak. Texts are compared in lower case, with white space and punctuation as single spaces.
 
     Any ``passage_chars`` consecutive characters of an item are a passage. A document leaks the item if it holds a
-    passage with at most ``error_rate`` edits per character. A shorter item is one passage, with no more edits than
-    leave one q-gram whole. Items of fewer than ``min_chars`` characters, null and empty ones included, would occur by
-    chance and are not searched for.
+    passage with at most ``error_rate`` edits per character. A shorter item is one passage, and one of fewer than
+    ``min_chars`` characters is searched for without edits. If it does not even have that many UTF-8 bytes, it is
+    *short*: it occurs by chance, so it is reported but contaminates nothing. Null and empty items match nowhere.
     """
 
     passage_chars: int = 80
@@ -54,7 +54,12 @@ class LeakRule:
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
         """The edits allowed in a passage of this length."""
-        return np.minimum(np.int64(self.error_rate * length), length // self.q - 1)
+        return np.int64(self.error_rate * length) * (length >= self.min_chars)
+
+    def suited_to(self, length: int) -> "LeakRule":
+        """This rule, or one with a smaller q if the edits in a passage of this length could spoil every q-gram."""
+        whole = length // (int(self.budget(length)) + 1)
+        return self if whole >= self.q else replace(self, q=1 << whole.bit_length() - 1)
 
 
 class _Index(NamedTuple):
@@ -69,6 +74,7 @@ class _Index(NamedTuple):
     bounds: np.ndarray
     piece_at: np.ndarray
     lengths: np.ndarray
+    is_short: np.ndarray
     digests: np.ndarray
     is_first: np.ndarray
     grams: np.ndarray
@@ -83,57 +89,71 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item of ``benchmark (item_id, text)`` that it leaks.
 
-    ``n_passages`` counts the item's distinct passages found, and ``edits`` is the distance of the closest. The
-    benchmark is indexed and broadcast in blocks of about ``block_chars`` characters, and each block takes one scan of
-    the documents, which are never shuffled. Rows with the same id, or with none, count as one document or item.
+    ``n_passages`` counts the item's distinct passages found, ``edits`` is the distance of the closest, and ``short``
+    tells whether the item is. Tasks cut the items into pieces, which are indexed and broadcast in blocks of about
+    ``block_chars`` characters. Each block takes one scan of the documents, which are never shuffled. Rows with the same
+    id, or with none, count as one document or item.
+
+    An empty table gives no rows, and other columns are ignored. A text is never cut: its task holds it whole, in memory
+    proportional to its length.
     """
     spark, texts = docs.sparkSession, text_rows(docs)
     found = [inline_rows(spark, [], _LEAKS)]
-    for pieces in _blocks(benchmark, rule, block_chars):
-        index = spark.sparkContext.broadcast(tuple(_build_index(pieces, rule)))
-        found.append(materialize(texts.mapInArrow(partial(_search, index, rule), _LEAKS)))
-        index.destroy()
-    leaks = union_all(found).groupBy("doc_id", "item_id")
-    return leaks.agg(F.count_distinct("passage").alias("n_passages"), F.min("edits").alias("edits"))
+    for block in _blocks(benchmark, rule, block_chars):
+        indexes = spark.sparkContext.broadcast({own.q: tuple(_build_index(some, own)) for own, some in block.items()})
+        found.append(materialize(texts.mapInArrow(partial(_search, indexes, rule), _LEAKS)))
+        indexes.destroy()
+    measures = [F.count_distinct("passage").alias("n_passages"), *(F.min(own).alias(own) for own in ("edits", "short"))]
+    return union_all(found).groupBy("doc_id", "item_id").agg(*measures)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """``(doc_id, contaminated, n_items, n_passages, edits)`` per id that is not null; empty texts are clean."""
+    """``(doc_id, contaminated, n_items, n_passages, edits, n_short_items)`` per id that is not null.
+
+    Short items count in the last column alone. Null and empty texts are clean, as are all if the benchmark is empty.
+    """
     leaks = find_leaks(docs, benchmark, rule)
-    per_document = union_all([text_rows(docs).select("doc_id"), leaks]).where("doc_id IS NOT NULL").groupBy("doc_id")
-    return per_document.agg(
+    parts = [text_rows(docs).select("doc_id"), leaks.where("NOT short"), leaks.where("short").select("doc_id", "short")]
+    return union_all(parts).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         (F.count("edits") > 0).alias("contaminated"),
         F.count("edits").alias("n_items"),
         F.zeroifnull(F.sum("n_passages")).alias("n_passages"),
         F.min("edits").alias("edits"),
+        F.count_if("short").alias("n_short_items"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows, with all their columns, whose id is not null and leaks nothing."""
-    leaks = broadcast_if_few(find_leaks(docs, benchmark, rule).select("doc_id"))
+    """The rows, with all their columns, whose id is not null and leaks nothing but short items."""
+    leaks = broadcast_if_few(find_leaks(docs, benchmark, rule).where("NOT short").select("doc_id"))
     return docs.where("doc_id IS NOT NULL").join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
 
 
-def _pieces(points: np.ndarray, rule: LeakRule) -> Iterator[bytes]:
-    """A folded item in pieces of bounded length, which overlap so that each passage lies in exactly one."""
-    if len(points) >= rule.min_chars:
-        for start in range(0, max(len(points) - rule.passage_chars, 0) + 1, _PIECE_PASSAGES):
-            yield points[start : start + _PIECE_PASSAGES + rule.passage_chars - 1].tobytes()
-
-
-def _blocks(benchmark: DataFrame, rule: LeakRule, block_chars: int) -> Iterator[list[tuple[int | None, bytes]]]:
-    block, held = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("bigint"), whole_text()).toLocalIterator():
-        points = folded_characters(pa.array([text]))[0][1:-1]
-        for piece in _pieces(points, rule):
-            block.append((item_id, piece))
-            held += len(piece) // points.itemsize
-            if held >= block_chars:
-                yield block
-                block, held = [], 0
-    if block:
-        yield block
+def _pieces(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The code points of folded items in pieces of bounded length, which overlap so that a passage lies in just one."""
+    for chunk in chunks(batches):
+        points, bounds = folded_characters(chunk["text"])
+        lengths = np.diff(bounds) - 2
+        counts = np.where(lengths > 0, np.maximum(lengths - rule.passage_chars, 0) // _PIECE_PASSAGES + 1, 0)
+        rows = owners(bounds_of(counts))
+        starts = bounds[rows] + 1 + ranges(0, counts) * _PIECE_PASSAGES
+        ends = np.minimum(starts + _PIECE_PASSAGES + rule.passage_chars - 1, bounds[rows + 1] - 1)
+        pieces = pa.array([points[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())
+        yield pa.record_batch({"item_id": chunk["item_id"].take(rows), "piece": pieces, "chars": ends - starts})
+
+
+def _blocks(benchmark: DataFrame, rule: LeakRule, block_chars: int) -> Iterator[dict[LeakRule, list[tuple]]]:
+    """One block of ``(item_id, piece)`` at a time, sorted under the rule that suits each."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
+    pieces = items.mapInArrow(partial(_pieces, rule), "item_id bigint, piece binary, chars bigint")
+    pieces = materialize(pieces.distinct())
+    count = -(-(pieces.agg(F.sum("chars")).first()[0] or 0) // block_chars)
+    for number in range(count):
+        block = defaultdict(list)
+        for item_id, piece, chars in pieces.where(F.pmod(F.xxhash64("piece"), F.lit(count)) == number).collect():
+            block[rule.suited_to(min(chars, rule.passage_chars))].append((item_id, bytes(piece)))
+        if block:
+            yield block
 
 
 def _build_index(pieces: Sequence[tuple[int | None, bytes]], rule: LeakRule) -> _Index:
@@ -155,26 +175,32 @@ def _build_index(pieces: Sequence[tuple[int | None, bytes]], rule: LeakRule) ->
     has_prefix = np.zeros(1 << (32 - shift), bool)
     has_prefix[grams[starts] >> shift] = True
     ids = pa.array([list(ids) for ids in items.values()], pa.list_(pa.int64()))
-    passages = (points, bounds, owners(bounds).astype(np.int32), lengths, digests, is_first)
+    is_short = np.array([len(piece.decode("utf-32-le").encode()) < rule.min_chars for piece in items])
+    passages = (points, bounds, owners(bounds).astype(np.int32), lengths, is_short, digests, is_first)
     return _Index(ids, *passages, grams[starts], starts.astype(np.int32), has_prefix, shift)
 
 
 def _search(shared: Broadcast, rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = _Index(*shared.value)
     for chunk in chunks(batches, 2 * CHUNK_BYTES):
-        points, bounds = folded_characters(chunk["text"])
-        for rows, passages, diagonals in _promising_bands(index, rule, points, bounds):
-            edits = _banded_distances(index, rule, points, bounds[rows], bounds[rows + 1], passages, diagonals)
-            close = np.flatnonzero(edits <= rule.budget(index.lengths[index.piece_at[passages]]))
-            if len(close):
-                close = close[np.lexsort((edits[close], passages[close], rows[close]))]
-                closest = close[group_bounds(rows[close], passages[close])[:-1]]
-                items = index.items.take(index.piece_at[passages[closest]])
-                each = np.repeat(closest, items.value_lengths().to_numpy())
-                doc_ids, digests = chunk["doc_id"].take(rows[each]), index.digests[passages[each]]
-                yield pa.record_batch(
-                    {"doc_id": doc_ids, "item_id": items.flatten(), "passage": digests, "edits": edits[each]}
-                )
+        folded = folded_characters(chunk["text"])
+        for q, index in shared.value.items():
+            yield from _leaks(_Index(*index), replace(rule, q=q), chunk["doc_id"], *folded)
+
+
+def _leaks(
+    index: _Index, rule: LeakRule, doc_ids: pa.Array, points: np.ndarray, bounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for rows, passages, diagonals in _promising_bands(index, rule, points, bounds):
+        edits = _banded_distances(index, rule, points, bounds[rows], bounds[rows + 1], passages, diagonals)
+        pieces = index.piece_at[passages]
+        if len(close := np.flatnonzero(edits <= rule.budget(index.lengths[pieces]))):
+            close = close[np.lexsort((edits[close], passages[close], rows[close]))]
+            closest = close[group_bounds(rows[close], passages[close])[:-1]]
+            items = index.items.take(pieces[closest])
+            each = np.repeat(closest, items.value_lengths().to_numpy())
+            ids = {"doc_id": doc_ids.take(rows[each]), "item_id": items.flatten()}
+            match = {"passage": index.digests[passages[each]], "edits": edits[each]}
+            yield pa.record_batch({**ids, **match, "short": index.is_short[pieces[each]]})
 
 
 def _band_step(rule: LeakRule) -> int:
@@ -243,7 +269,7 @@ def _banded_distances(
     text = np.where((text_starts <= places) & (places < text_ends), points.take(places, mode="clip"), 0)
     lengths, across = index.lengths[index.piece_at[passages]], np.arange(width, dtype=np.int32)[:, None]
     costs, distances = np.zeros((width, len(passages)), np.int32), np.zeros(len(passages), np.int64)
-    characters = index.characters.take(passages + np.arange(rule.passage_chars)[:, None], mode="clip")
+    characters = index.characters.take(passages + np.arange(lengths.max())[:, None], mode="clip")
     for read, character in enumerate(characters):
         after = costs + (text[read : read + width] != character)
         np.minimum(after[:-1], costs[1:] + 1, out=after[:-1])

@@ -34,8 +34,8 @@ def aligned_leaks(rows, items):
         passages = {item[start : start + 80] for start in range(last + 1)}
         for doc_id, text in rows:
             distances = [(closest_occurrence(passage, folded(text)), len(passage)) for passage in passages]
-            if close := [edits for edits, length in distances if edits <= min(length * 8 // 100, length // 10 - 1)]:
-                yield doc_id, item_id, len(close), min(close)
+            if close := [edits for edits, length in distances if edits <= length * 8 // 100 * (length >= 24)]:
+                yield doc_id, item_id, len(close), min(close), len(item.encode()) < 24
 
 
 def test_leaks_are_those_that_full_alignment_of_all_pairs_finds(spark):
@@ -46,7 +46,7 @@ def test_leaks_are_those_that_full_alignment_of_all_pairs_finds(spark):
         leak = misspelt(rng, items[n % 6][1], rng.randint(0, 16))
         rows.append((n, f"{prose(rng, rng.randint(0, 9))} {leak.upper() if n % 4 else leak}!\n{prose(rng, n % 3)}"))
     expected = list(aligned_leaks(rows, items))
-    assert 25 < len(expected) < 85 and {edits for *_, edits in expected} == set(range(7))
+    assert 25 < len(expected) < 85 and {edits for *_, edits, _ in expected} == set(range(7))
     assert_rows(find_leaks(documents(spark, rows), benchmark(spark, items), block_chars=900), expected)
 
 
@@ -68,7 +68,7 @@ def test_passages_of_long_and_repeated_items_count_once_across_blocks(spark):
     item = "".join(random.Random(10).choices("abcdefgh", k=9000))
     items = benchmark(spark, [(1, item), (2, "xyz" * 60), (1, item[5:300])])
     found = find_leaks(documents(spark, [(1, item), (2, "xyz" * 90)]), items, block_chars=4000)
-    assert_rows(found, [(1, 1, 8921, 0), (2, 2, 3, 0)])
+    assert_rows(found, [(1, 1, 8921, 0, False), (2, 2, 3, 0, False)])
 
 
 def test_odd_rows(spark):
@@ -77,14 +77,30 @@ def test_odd_rows(spark):
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "ka lo"), (5, "z" * 80)]
     leaking = [(1, item), (1, item), (2, f"{long} {item}"), (3, "z" * 20_000)]
     clean = [(4, long), (5, item[:30]), (6, item[30:]), (7, None), (8, ""), (9, "ka lo"), (None, item)]
-    assert_rows(
-        flag_contaminated(documents(spark, leaking + clean), benchmark(spark, items)),
-        [(1, True, 2, 2, 0), (2, True, 2, 2, 0), (3, True, 1, 1, 0), *((n, False, 0, 0, None) for n in range(4, 10))],
-    )
+    expected = [(1, True, 2, 2, 0), (2, True, 2, 2, 0), (3, True, 1, 1, 0)]
+    expected += [(n, False, 0, 0, None) for n in range(4, 10)]
+    by_chance = {doc_id: int("ka lo" in (text or "")) for doc_id, text in leaking + clean}
+    flagged = flag_contaminated(documents(spark, leaking + clean), benchmark(spark, items))
+    assert_rows(flagged, [(*row, by_chance[row[0]]) for row in expected])
+
+
+def test_items_of_every_length_are_found_with_all_their_edits(spark):
+    rng = random.Random(11)
+    items = [(length, "".join(rng.choices("abcdefgh", k=length))) for length in range(1, 52)]
+    items.append((100, "这是一道为测试而编写的问题请问答案是什么呢"))
+    # Deliberately corrupted text, made up for the test: evenly spread edits leave the shortest stretches whole.
+    rows = [(100, items[-1][1]), (101, f"{items[-1][1][:-1]}q")]
+    for length, item in items[:-1]:
+        for edits in (0, length * 8 // 100):
+            places = {length * (edit + 1) // (edits + 1) for edit in range(edits)}
+            rows.append((len(rows) + 200, "".join("q" if n in places else letter for n, letter in enumerate(item))))
+    expected = list(aligned_leaks(rows, items))
+    assert {(28, 1, 2, False), (100, 1, 0, False), (1, 1, 0, True)} <= {row[1:] for row in expected}
+    assert_rows(find_leaks(documents(spark, rows), benchmark(spark, items)), expected)
 
 
 def test_empty_tables(spark):
-    assert_rows(flag_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])), [(1, False, 0, 0, None)])
+    assert_rows(flag_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])), [(1, False, 0, 0, None, 0)])
     assert_rows(flag_contaminated(documents(spark, []), benchmark(spark, [(1, "word " * 30)])), [])
 
 
