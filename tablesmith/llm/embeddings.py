@@ -47,6 +47,8 @@ def embedding_classes(
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or has no label.
     Vectors of different lengths never link. Rows without an id are left out, and a repeated id is one vector, the
     greatest. ``block_vectors`` bounds the memory of a task and does not change the result.
+
+    An empty table gives no rows, and other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold lies in (0, 1] and the recall in (0, 1)")

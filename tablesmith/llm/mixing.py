@@ -56,8 +56,11 @@ def mix_sources(docs: DataFrame, mixture: Mixture, token_column: str | None = No
     first tokens of these lists until its budget is met. So only its last document can have ``taken_tokens`` below
     ``n_tokens``. Tokens are counted in ``token_column``, or else as words between white space.
 
-    Documents without tokens or without an id are never chosen, a repeated id is one document, and a null language or
-    source is a node like any other.
+    Documents without tokens or without an id are never chosen, a repeated id is one document with its most
+    tokens, and a null language or source is a node like any other.
+
+    An empty table gives no rows, and other columns are ignored. A text is never cut: its task holds it whole, in memory
+    proportional to its length.
     """
     sized = _sized_documents(docs, mixture, token_column)
     leaves = leaf_budgets(sized.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")), mixture)
@@ -72,7 +75,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture, token_column: str | None = No
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The chosen rows with all their columns and whole texts, once for each epoch in which they are chosen."""
+    """The chosen rows with all their columns and whole texts, once for each epoch in which they are chosen.
+
+    Of rows with the same id, the one with the greatest text stands for all.
+    """
     rows = identified(docs)
     chosen = broadcast_if_few(mix_sources(rows, mixture).select("doc_id"))
     return rows.join(chosen, rows["doc_id"] == chosen["doc_id"]).select(rows["*"])

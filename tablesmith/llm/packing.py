@@ -7,6 +7,7 @@ shard is packed by itself, so the result does not depend on how the input is par
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ SEQUENCES = (
     "shard bigint, sequence bigint, n_tokens int, dtype string, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<bigint>, doc_numbers array<bigint>, doc_offsets array<bigint>"
 )
+# So many copies of a row are packed apart. Parting more would fill many sequences with little but padding.
+MOST_EPOCHS = 16
 
 
 class CapacityTree:
@@ -83,6 +86,10 @@ def pack_documents(
       within the shard, and how many of its tokens come before the segment.
 
     Every row of ``docs`` is packed, also a repeated one and one without an id. A null or empty text is its end id.
+    Up to ``MOST_EPOCHS`` rows with the same id and text never share a sequence.
+
+    An empty table gives no rows, and other columns are ignored. A text is never cut: its task holds it whole, in memory
+    proportional to its length.
     """
     if length < 1:
         raise ValueError("a sequence holds at least one token")
@@ -114,7 +121,7 @@ def _pack_shards(vocabulary: Vocabulary, length: int, pool_bytes: int, shards: G
     encode = vocabulary.encoder(dtype)
     for shard in shards:
         documents = sequences = 0
-        for pool in _pools(shard, pool_bytes):
+        for pool in chain.from_iterable(map(_by_epoch, _pools(shard, pool_bytes))):
             tokens, bounds = encode(pool["text"])
             tokens, bounds = np.insert(tokens, bounds[1:], end_id), bounds + np.arange(len(bounds))
             packed = _pack_pool(pool, tokens, bounds, length, end_id, documents, sequences)
@@ -137,6 +144,12 @@ def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
     yield pa.concat_batches(pool)
 
 
+def _by_epoch(pool: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The first copy of each row, then the second copies, and so on. Copies have the same ``draw``."""
+    epochs = ranges(0, np.diff(group_bounds(pool["draw"].to_numpy()))) % MOST_EPOCHS
+    return (pool.filter(epochs == epoch) for epoch in range(epochs.max() + 1))
+
+
 def _pack_pool(
     pool: pa.RecordBatch,
     tokens: np.ndarray,

@@ -35,13 +35,16 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_model(docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
-    """The classifier that ``docs`` give with those of the folder's labels that are not held out."""
-    return toxicity.train_toxicity(docs, read_corpus_table(docs.sparkSession, folder, "labels").where(~is_held_out()))
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier that the folder's documents give with those of its labels that are not held out."""
+    labels = read_corpus_table(spark, folder, "labels")
+    return toxicity.train_toxicity(read_documents(spark, folder), labels.where(~is_held_out()))
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """The vocabulary at ``path``, by default the 50,000-token one in the folder that ``TOKENIZER_DIR`` names."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"give a vocabulary's path, or set TOKENIZER_DIR to the folder with {VOCABULARY_FILE}")
     return Vocabulary.load(path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
@@ -67,8 +70,7 @@ def jaccard_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out from training."""
-    docs = read_documents(spark, folder)
-    scores = toxicity.score_toxicity(docs, toxicity_model(docs, folder))
+    scores = toxicity.score_toxicity(read_documents(spark, folder), toxicity_model(spark, folder))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -91,7 +91,11 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score, predicted)`` for every row, also for repeated rows and those without an id."""
+    """``(doc_id, score, predicted)`` for every row, also for repeated rows and those without an id.
+
+    An empty table gives no rows, and other columns are ignored. A text is never cut: its task holds it whole, in memory
+    proportional to its length.
+    """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

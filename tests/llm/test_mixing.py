@@ -1,8 +1,10 @@
 import random
-from collections import Counter, defaultdict
+from collections import ChainMap, Counter, defaultdict
 from dataclasses import replace
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablesmith.llm.mixing import Mixture, leaf_budgets, mix_sources
 from tablesmith.sources.inputs import inline_rows
@@ -36,6 +38,40 @@ def test_shortages_go_to_siblings_before_ancestors(spark, tokens, budgets):
     assert_rows(leaf_budgets(leaves, mixture).select("source", "budget"), budgets.items())
 
 
+def recursive_budgets(leaves, budget, weights):
+    """Share by weight; whoever runs short gives what it has, and the others share again."""
+    if not weights:
+        return {leaves[0][:-1]: budget}
+    depth, shares = 3 - len(weights), {}
+    children = {name: [leaf for leaf in leaves if leaf[depth] == name] for name in {leaf[depth] for leaf in leaves}}
+    waiting = {name: sum(leaf[-1] for leaf in own) for name, own in children.items()}
+    while waiting:
+        unit = (budget - sum(shares.values())) / sum(weights[0].get(name, 1) for name in waiting)
+        fair = {name: unit * weights[0].get(name, 1) for name in waiting}
+        shares |= {name: tokens for name, tokens in waiting.items() if tokens <= fair[name]} or fair
+        waiting = {name: tokens for name, tokens in waiting.items() if name not in shares}
+    return dict(ChainMap(*(recursive_budgets(children[name], share, weights[1:]) for name, share in shares.items())))
+
+
+def test_budgets_equal_a_recursive_allocation(spark):
+    rng = random.Random(16)
+    leaves = [(*path, rng.choice([3, 40, 900, 20_000])) for path in rng.sample(list(product("abc", "de", "fghi")), 17)]
+    weights = [{name: rng.choice([0.5, 1, 3, 7]) for name in names} for names in ("ab", "d", "fgh")]
+    frame = inline_rows(spark, leaves, "domain string, lang string, source string, tokens bigint")
+    found = rows_of(leaf_budgets(frame, Mixture({}, *weights, tokens=30_000, max_epochs=1)))
+    assert {row[:3]: row[4] for row in found} == pytest.approx(recursive_budgets(leaves, 30_000, weights), abs=3)
+
+
+def test_a_leaf_takes_the_prefix_of_its_drawn_order_in_given_tokens(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "'en' AS lang", "'a' AS source", "nullif(id % 7, 3) AS size")
+    expected, left = [], 200
+    for epoch in range(2):
+        for doc_id, *_, size in docs.where("size > 0").orderBy(F.expr(f"xxhash64(0, {epoch}, doc_id)")).collect():
+            expected += [(doc_id, epoch, min(size, left))] * (left > 0)
+            left -= size
+    assert_rows(mix_sources(docs, Mixture(tokens=200), "size").select("doc_id", "epoch", "taken_tokens"), expected)
+
+
 def test_each_leaf_takes_whole_epochs_and_then_a_seeded_prefix(spark):
     rng = random.Random(12)
     rows = [(n, prose(rng, rng.choice([10, 10, 25])), "en", "hot") for n in range(300)]

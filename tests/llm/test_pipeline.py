@@ -29,7 +29,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
     rows = [(n, (prose if n % 4 else abusive)(rng, 150), "en", f"src{n % 7}") for n in range(200)]
     planted = [rows[1][1], edited(rng, rows[2][1], 1), f"{prose(rng, 90)} {item}", None, "", prose(rng, 40_000)]
     rows += [(n, text, None, None) for n, text in enumerate(planted, 200)] + [rows[3], (None, "no id", "en", "src1")]
-    folder = folder_with(labels=[(n, 1, int(n % 4 == 0)) for n in range(160)], benchmark=[(1, item)])
+    taught = [(n, (prose if n % 4 else abusive)(rng, 150), "en", "src1", 0) for n in range(1_000, 1_160)]
+    labels = [(n, 1, int(n % 4 == 0)) for n, *_ in taught]
+    folder = folder_with(documents=taught, labels=labels, benchmark=[(1, item)])
 
     docs, ids = documents(spark, rows), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -45,6 +47,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
 
     packed = materialize(corpus_pipeline.pack_tokens(spark, docs, folder))
     assert_rows(packed.selectExpr("explode(filter(doc_ids, (id, place) -> doc_offsets[place] = 0))"), ids["mixing"])
+    assert packed.where("size(array_distinct(doc_ids)) < size(doc_ids)").isEmpty()
     encode = load_vocabulary().encoding().encode_ordinary
     assert_rows(packed.selectExpr("sum(n_tokens)"), [(sum(len(encode(rows[n][1])) + 1 for (n,) in ids["mixing"]),)])
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from hashlib import sha256
 from itertools import compress
 from zlib import crc32
@@ -38,12 +39,13 @@ def test_suffix_array_dedup(spark, folder):
     assert_rows(queries.suffix_array_dedup(spark, folder), expected)
 
 
-def test_toxicity_scores_are_right_on_held_out_labels(spark, folder):
+def test_toxicity_scores_are_right_on_held_out_labels(spark, tmp_path_factory):
+    folder = table_set("sf0.1", tmp_path_factory)
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
     rows = rows_of(queries.toxicity_scores(spark, folder))
     assert all(held_out == (crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, *_ in rows)
-    right = [labels[doc_id] == predicted for doc_id, held_out, _, predicted in rows if held_out and doc_id in labels]
-    assert sum(right) / len(right) > 0.93
+    judged = Counter((labels.get(doc_id), predicted) for doc_id, held_out, _, predicted in rows if held_out)
+    assert judged[1, 1] > 0.85 * (judged[1, 1] + judged[1, 0]) and judged[0, 1] < 0.01 * judged[0, 0]
 
 
 def test_the_command_line_writes_a_jobs_result(spark, folder, tmp_path):

@@ -1,8 +1,11 @@
+import math
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablesmith.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tablesmith.llm.toxicity import _log_count_ratios, drop_toxic, score_toxicity, train_toxicity
 from tablesmith.sources.inputs import inline_rows
 from tests.llm.corpora import abusive, documents, prose, with_clashes
 from tests.support import assert_rows, rows_of
@@ -10,6 +13,33 @@ from tests.support import assert_rows, rows_of
 LABELS = "doc_id bigint, toxic int"
 
 
+def hashed_grams(text):
+    """How often each 22-bit polynomial hash of 4 to 6 characters occurs in a text of lower-case words."""
+    grams, padded = Counter(), f" {text} "
+    for gram in (padded[start : start + length] for length in (4, 5, 6) for start in range(len(padded) - length + 1)):
+        value = sum(ord(letter) * 0x7F4A7C15**power for power, letter in enumerate(reversed(gram), 1))
+        grams[value % 2**32 >> 10] += 1
+    return grams
+
+
+def test_ratios_and_scores_equal_a_plain_count(spark):
+    rng = random.Random(10)
+    texts = [(prose if n % 4 else abusive)(rng, rng.randint(20, 300)) for n in range(80)]
+    docs = documents(spark, enumerate(texts)).withColumn("toxic", F.expr("int(doc_id % 4 = 0)"))
+    model, counted = train_toxicity(docs, docs), list(map(hashed_grams, texts))
+    holders = [Counter(g for n, own in enumerate(counted) if (n % 4 == 0) == toxic for g in own) for toxic in (0, 1)]
+    total = holders[0].total() + holders[1].total()
+    rates = [[(own[gram] + 2 * own.total() / total) / own.total() for own in holders] for gram in model.grams]
+    assert _log_count_ratios(docs, 4096, 20.0)[1] == pytest.approx([math.log(toxic / other) for other, toxic in rates])
+
+    def score(text, own):
+        features = (math.sqrt(min(own[gram] * 1000 / (len(text) + 2), 1)) for gram in model.grams)
+        return 1 / (1 + math.exp(-model.bias - math.sumprod(features, model.weights)))
+
+    assert len(model.grams) > 10
+    assert_rows(score_toxicity(docs, model).drop("predicted"), enumerate(map(score, texts, counted)))
+
+
 def test_held_out_and_odd_texts_are_told_apart(spark):
     rng = random.Random(9)
     rows = [(n, (prose if n % 4 else abusive)(rng, rng.randint(20, 300))) for n in range(400)]
