@@ -18,8 +18,8 @@ from tablesmith.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a classifier, trained on the labelled ones, scores 0.5 or more. Each row is judged alone."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    """Drop the rows that score 0.5 or more, each judged alone. They need no labels: the folder's documents teach."""
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
