@@ -38,7 +38,7 @@ def load_publications(records: DataFrame, store: TableStore, label: str | None =
 @frees_scratch
 def append_publications(records: DataFrame, store: TableStore) -> None:
     """Add the records whose ``record_no`` is not loaded yet. Stored rows and ids never change."""
-    store.commit(append=_new_rows(unseen(records, _loaded(store), "record_no"), store))
+    store.commit(append=_new_rows(unseen(records, _loaded(store, near=records), "record_no"), store))
 
 
 @frees_scratch
@@ -59,16 +59,16 @@ def retract_articles(pmids: DataFrame, store: TableStore) -> None:
 
     Authors and journals stay, and no id changes or is given again. Only the files that hold such rows are written.
     """
-    listed, articles = pmids.select("pmid").dropna(), store.read(ARTICLES)
-    retracted = materialize(with_keys(articles, listed, ["pmid"]))
+    listed = materialize(pmids.select("pmid").dropna())
+    retracted = materialize(with_keys(store.read(ARTICLES, listed, by="pmid"), listed, ["pmid"]))
     if not retracted.isEmpty():
-        deleted = {ARTICLES: retracted, AUTHORSHIPS: with_keys(store.read(AUTHORSHIPS), retracted, ["pmid"])}
-        store.commit(append={RETRACTED: retracted}, delete=deleted, label=store.label)
+        links = with_keys(store.read(AUTHORSHIPS, retracted, by="pmid"), retracted, ["pmid"])
+        store.commit(append={RETRACTED: retracted}, delete={ARTICLES: retracted, AUTHORSHIPS: links}, label=store.label)
 
 
-def _loaded(store: TableStore) -> DataFrame:
+def _loaded(store: TableStore, near: DataFrame | None = None) -> DataFrame:
     store.create(JOURNALS, AUTHORS, ARTICLES, AUTHORSHIPS, UNREADABLE, FAULTS, *_HISTORY)
-    return union_all(store.read(table).select("record_no") for table in (ARTICLES, UNREADABLE, RETRACTED))
+    return union_all(store.read(table, near).select("record_no") for table in (ARTICLES, UNREADABLE, RETRACTED))
 
 
 def _documents(records: DataFrame) -> DataFrame:
@@ -83,22 +83,23 @@ def _origins(records: DataFrame, documents: DataFrame, run: int) -> Writes:
 
 def _new_rows(records: DataFrame, store: TableStore | None = None) -> Writes:
     """What the records add to the tables of ``store``, or to empty ones."""
-
-    def stored(table: Table) -> DataFrame:
-        return store.read(table) if store else table.empty(records.sparkSession)
-
     last_aid, last_asid = (store.last_id(table) if store else 0 for table in (AUTHORS, AUTHORSHIPS))
     place = [name for name in _PLACE if name in records.columns]
     columns = (*tables.ARTICLE_COLUMNS, "journal_title", "iso_abbr", "authors", "faults", *_DELIVERY, *place)
     parsed = _stage(parse_records(records, *columns), keep_xml="NOT readable")
     nowhere = {name: F.lit(None).cast(kind) for name, kind in _PLACE.items() if name not in place}
     readable = parsed.where("readable")
+
+    def stored(table: Table, by: str | None = None) -> DataFrame:
+        return store.read(table, readable if by else None, by) if store else table.empty(records.sparkSession)
+
     authors = tables.new_authors(readable, stored(AUTHORS), last_aid)
+    everyone = stored(AUTHORS).union(authors)
     return {
         JOURNALS: without_keys(tables.journals(readable), stored(JOURNALS), ["issn"]),
         AUTHORS: authors,
         ARTICLES: readable,
-        AUTHORSHIPS: tables.new_authorships(readable, stored(AUTHORS).union(authors), stored(AUTHORSHIPS), last_asid),
+        AUTHORSHIPS: tables.new_authorships(readable, everyone, stored(AUTHORSHIPS, by="pmid"), last_asid),
         UNREADABLE: parsed.where("NOT readable").withColumns(nowhere),
         FAULTS: readable.selectExpr("record_no", "explode(faults) AS fault"),
     }

@@ -41,7 +41,7 @@ def apply_requests(
     """
     store.create(JOURNAL, FAILED)
     seeded = TRACKS in store
-    seen = store.read(JOURNAL).select("request_id").union(store.read(FAILED).select("request_id"))
+    seen = union_all(store.read(log, requests, by="request_id").select("request_id") for log in (JOURNAL, FAILED))
     fresh = materialize(unseen(requests.distinct(), seen, "request_id")) if seeded else requests
     prices = {TRACKS: tracks, ITEMS: items}
     if seeded:

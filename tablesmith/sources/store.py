@@ -127,13 +127,14 @@ class TableStore:
         if absent := [_Entry.empty(table, table.schema) for table in tables if table not in self]:
             self._publish(absent, self.label)
 
-    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or at least those that agree with a row of ``near`` in the first column of the key.
+    def read(self, table: Table, near: DataFrame | None = None, by: str | None = None) -> DataFrame:
+        """The table's rows, or at least those that agree with a row of ``near`` in the column ``by``.
 
-        Later commits do not change the returned frame.
+        That is the first column of the key unless another is named, which pays if its values rise over time. Later
+        commits do not change the returned frame.
         """
         entry = self._entry(table)
-        return self._scan(entry, entry.files) if near is None else self._scan_near(entry, near)
+        return self._scan(entry, entry.files) if near is None else self._scan_near(entry, near, by or entry.key[0])
 
     def preview(self, table: Table, rows: int = 100) -> DataFrame:
         """The first rows of a table in key order, for a person to look at."""
@@ -224,7 +225,7 @@ class TableStore:
         """The files that hold any of ``keys``, as told by their key columns alone."""
         if not entry.files:
             return []
-        stored = self._scan_near(entry, keys).select(*entry.key, F.col("_metadata.file_name").alias("_file"))
+        stored = self._scan_near(entry, keys, entry.key[0]).withColumn("_file", F.col("_metadata.file_name"))
         names = {name for (name,) in with_keys(stored, keys, entry.key).select("_file").distinct().collect()}
         return [path for path in entry.files if path.rpartition("/")[2] in names]
 
@@ -255,10 +256,10 @@ class TableStore:
             return inline_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
 
-    def _scan_near(self, entry: _Entry, batch: DataFrame) -> DataFrame:
+    def _scan_near(self, entry: _Entry, batch: DataFrame, column: str) -> DataFrame:
         """A table of less than one full file is read sooner than the batch's ranges are found."""
         rows = self._scan(entry, entry.files)
-        return rows.where(around_keys(batch, entry.key[0])) if sum(entry.files.values()) > self._file_bytes else rows
+        return rows.where(around_keys(batch, column)) if sum(entry.files.values()) > self._file_bytes else rows
 
     def _last_id(self, entry: _Entry) -> int:
         """Only the latest write can hold ids that are not recorded yet, so Spark skips all older files."""
