@@ -204,7 +204,7 @@ class TableStore:
 
         full, new = self._file_bytes, changed.files.keys() - entry.files.keys()
         small = [path for path, size in changed.files.items() if size < full // 8]
-        large = [path for path in new if entry.clustered and changed.files[path] > 2 * full]
+        large = [path for path in new if entry.clustered and changed.files[path] > 1.5 * full]
         return self._recut(changed, large + small if len(small) > MOST_SMALL_FILES else large)
 
     def _change_by_key(self, entry: _Entry, keyed: Mapping[str, DataFrame], added: list[DataFrame]) -> _Entry:
