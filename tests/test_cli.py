@@ -51,7 +51,8 @@ def test_later_documents_are_appended_once_behind_the_loaded_ones(spark, tmp_pat
     run("ingest", tmp_path / "out", "--deliveries", tmp_path / "first", tmp_path / "second")
     run("compact", tmp_path / "out", "articles")
     articles = TableStore(spark, tmp_path / "out").read(Table("articles"))
-    assert_rows(articles.select("record_no", "pmid"), [(1, 1), (2, 2), (3, 3), (4, 1)])
+    # The skipped document's record leaves a gap in the numbers.
+    assert_rows(articles.select("record_no", "pmid"), [(1, 1), (3, 2), (4, 3), (5, 1)])
 
 
 def test_real_files_are_stored_by_tag_and_cleared(spark, tmp_path, capsys):
