@@ -2,6 +2,7 @@
 
 import base64
 import re
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, lru_cache
@@ -11,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from tablesmith.llm.texts import flat_bytes
+from tablesmith.llm.arrays import bounds_of
+from tablesmith.llm.texts import chunks, flat_bytes
 
 # How byte-level BPE vocabularies cut a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -19,8 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Unlike the split pattern, Python takes the separators U+001C to U+001F for white space.
 _LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{4096,})(?![\S\x1c-\x1f])")
 _ONE_PIECE = r"[\s\S]+"
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS = 170_000
 _REMEMBERED_LENGTH = 32
+_BYTES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -50,21 +53,29 @@ class Vocabulary:
         encode_ordinary = self.encoding().encode_ordinary
         unsplit = cache(lambda: self.encoding(_ONE_PIECE))
 
-        def encode_word(word: str) -> list[int]:
-            ids = []
+        def encode_short(word: str) -> bytes:
+            return array(dtype.char, encode_ordinary(word)).tobytes()
+
+        def encode_long(word: str) -> bytes:
+            ids = array(dtype.char)
             for place, part in enumerate(_LONG_BLANK.split(word)):
-                ids += unsplit().encode_ordinary(part) if place % 2 else encode_ordinary(part)
-            return ids
+                ids.extend(unsplit().encode_ordinary(part) if place % 2 else encode_ordinary(part))
+            return ids.tobytes()
 
-        remembered = lru_cache(_REMEMBERED_WORDS)(encode_ordinary)
+        remembered = lru_cache(_REMEMBERED_WORDS)(encode_short)
 
-        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        def encode_some(texts: pa.Array) -> tuple[bytes, np.ndarray]:
             words, bounds = _spaced_words(texts)
             coded = words.dictionary_encode()
             distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            ids = [remembered(word) if len(word) <= _REMEMBERED_LENGTH else encode_word(word) for word in distinct]
-            tokens = pa.array(ids, pa.large_list(pa.from_numpy_dtype(dtype))).take(coded.indices)
-            return tokens.values.to_numpy(), tokens.offsets.to_numpy()[bounds]
+            ids = [remembered(word) if len(word) <= _REMEMBERED_LENGTH else encode_long(word) for word in distinct]
+            tokens, word_bounds = flat_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
+            return tokens, np.diff(word_bounds[bounds]) // dtype.itemsize
+
+        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            parts = [chunk["text"] for chunk in chunks([pa.record_batch({"text": texts})], _BYTES_AT_ONCE)]
+            tokens, lengths = zip(*map(encode_some, parts or [texts]))
+            return np.frombuffer(b"".join(tokens), dtype.char), bounds_of(np.concatenate(lengths))
 
         return encode
 
