@@ -1,11 +1,13 @@
-"""Table changes, each stated as the rows that the table holds afterwards."""
+"""Table changes, each stated as the rows that a table holds afterwards or loses."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import lookup, without_keys
+from tablesmith.operators.joins import lookup, union_all, with_keys
 from tablesmith.sources.inputs import inline_rows
 
 
@@ -21,13 +23,16 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~condition.eqNullSafe(True))
 
 
-def cascade_delete(tables: Mapping[str, DataFrame], deleted: DataFrame) -> dict[str, DataFrame]:
-    """Remove the keys in ``deleted`` from every table that has its columns: the parent and its children."""
-    key = deleted.columns
-    return {
-        name: without_keys(rows, deleted.dropna(), key) if set(key) <= set(rows.columns) else rows
-        for name, rows in tables.items()
-    }
+def cascade_delete(tables: Mapping[str, DataFrame], *deleted: DataFrame) -> dict[str, DataFrame]:
+    """The rows that go with the ``deleted`` keys from every table that has their columns: parents and their children.
+
+    A row with two deleted parents comes twice.
+    """
+    lost = defaultdict(list)
+    for (name, rows), keys in product(tables.items(), deleted):
+        if set(keys.columns) <= set(rows.columns):
+            lost[name].append(with_keys(rows, keys.dropna(), keys.columns))
+    return {name: union_all(parts) for name, parts in lost.items()}
 
 
 def add_by_key(rows: DataFrame, amounts: DataFrame, key: Sequence[str], column: str) -> DataFrame:

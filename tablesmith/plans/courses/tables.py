@@ -110,12 +110,13 @@ def import_rows(changes: DataFrame, store: TableStore) -> None:
     store.commit(replace={TARGETS[target]: table for target, table in rows.items()})
 
 
+@frees_scratch
 def delete_batch(changes: DataFrame, store: TableStore) -> None:
-    """Apply all deletes of authors and modules at once, each together with its links."""
-    rows = read_targets(store)
-    for parent, key in PARENTS.items():
-        rows = cascade_delete(rows, keyed_changes(changes, "delete", parent).select(key))
-    store.commit(replace={TARGETS[target]: table for target, table in rows.items()})
+    """Apply all deletes of authors and modules at once, each together with its links. Only their files are written."""
+    deletes = materialize(changes.where("action = 'delete'"))
+    stored = {**read_targets(store, near=deletes), "link": store.read(TARGETS["link"])}
+    keys = (keyed_changes(deletes, "delete", parent).select(key) for parent, key in PARENTS.items())
+    store.commit(delete={TARGETS[target]: rows for target, rows in cascade_delete(stored, *keys).items()})
 
 
 def stored_rows(store: TableStore) -> DataFrame:

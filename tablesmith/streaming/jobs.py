@@ -135,7 +135,8 @@ def monthly_facts(records: DataFrame, target: str) -> DataStreamWriter:
     def update(batch: DataFrame, store: TableStore) -> None:
         store.create(MONTHLY_FACTS, DATED_ARTICLES, CREDITS)
         articles, credits = store.read(DATED_ARTICLES), store.read(CREDITS)
-        parsed = readable_records(unseen(batch, articles, "record_no"), *articles.columns, "authors")
+        fresh = unseen(batch, store.read(DATED_ARTICLES, near=batch), "record_no")
+        parsed = readable_records(fresh, *articles.columns, "authors")
         parsed = materialize(parsed.where("pmid IS NOT NULL"))
         arrived, credited = parsed.drop("authors"), named_credits(parsed)
         gains = materialize(month_gains(Growth(articles, arrived), Growth(credits, credited)))

@@ -140,6 +140,14 @@ def test_a_deleted_author_loses_its_links_in_whatever_files_they_lie(spark, fill
     assert [rows.count() for rows in tables.read_targets(filled).values()] == [9_999, 9_999, 39_992]
 
 
+def test_a_batch_of_deletes_writes_only_the_files_that_lose_rows(spark, filled):
+    before = {table: filled.files(table) for table in tables.TARGETS.values()}
+    steps = [("delete", "author", 2, None), ("delete", "module", None, "0001"), ("delete", "author", None, None)]
+    tables.delete_batch(frame(spark, "course_changes", scripted(steps)), filled)
+    assert [len(files.keys() - filled.files(table).keys()) for table, files in before.items()] == [1, 1, 1]
+    assert [rows.count() for rows in tables.read_targets(filled).values()] == [9_999, 9_999, 39_994]
+
+
 def test_a_delete_frees_a_place_and_leaves_the_logs(spark, store):
     steps = [("insert", "module", None, "0001"), *(("insert", "author", aid, None) for aid in range(1, 7))]
     steps += [("insert", "link", aid, "0001") for aid in range(1, 7)]
