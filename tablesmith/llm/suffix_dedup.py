@@ -75,24 +75,26 @@ def _original_suffixes(excerpts: DataFrame, winnowing: Winnowing, shard_suffixes
     windows = f"length(excerpt) - {window - 1} AS n"
     distinct = materialize(distinct.selectExpr(*_CORPUS_ORDER, "excerpt", anchor, windows))
     count, suffixes = distinct.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+    shards = max(-(-suffixes // shard_suffixes), excerpts.sparkSession.sparkContext.defaultParallelism)
+
+    def earliest(dealt: DataFrame, with_bytes: bool) -> DataFrame:
+        dealt = dealt.select(*_CORPUS_ORDER, "excerpt", F.pmod("anchor", F.lit(shards)).alias("shard"))
+        schema = "doc_id bigint, start int, end int" + (", excerpt binary" if with_bytes else "")
+        return map_groups(dealt, ["shard"], partial(_sort_shards, window, with_bytes), schema, _CORPUS_ORDER)
 
-    # A crowded anchor would swell its shard, so its suffixes are dealt one by one, by their whole window.
+    # A crowded anchor would swell its shard, so its excerpts are spread over all shards and sorted there first. The
+    # suffixes that are earliest there are dealt again, one by one by their whole window, and sorted with the others.
     is_crowded = (F.count("*") > crowd_size(distinct, count)) | (F.sum("n") > shard_suffixes)
     crowds = materialize(distinct.groupBy("anchor").agg(is_crowded.alias("crowded")).where("crowded"))
-    singles = distinct.join(crowds, "anchor", "left_semi").selectExpr("*", "explode(sequence(0, n - 1)) AS skip")
-    own_window = f"substring(excerpt, skip + 1, {window}) AS excerpt"
-    singles = singles.selectExpr("doc_id", "start + skip AS start", own_window)
-    singles = first_per_key(singles, ["excerpt"], _CORPUS_ORDER).withColumn("anchor", F.xxhash64("excerpt"))
-    dealt = distinct.join(crowds, "anchor", "left_anti").drop("n").unionByName(singles)
-
-    shards = max(-(-suffixes // shard_suffixes), excerpts.sparkSession.sparkContext.defaultParallelism)
-    dealt = dealt.select(*_CORPUS_ORDER, "excerpt", F.pmod("anchor", F.lit(shards)).alias("shard"))
-    schema = "doc_id bigint, start int, end int"
-    originals = map_groups(dealt, ["shard"], partial(_sort_shards, window), schema, _CORPUS_ORDER).groupBy("doc_id")
-    return originals.agg(*(F.collect_list(name).alias(f"original_{name}s") for name in ("start", "end")))
+    spread = distinct.join(crowds, "anchor", "left_semi").withColumn("anchor", F.xxhash64("excerpt"))
+    singles = earliest(spread, with_bytes=True).selectExpr("*", "explode(sequence(0, end - start - 1)) AS skip")
+    singles = singles.selectExpr("doc_id", "start + skip AS start", f"substring(excerpt, skip + 1, {window}) excerpt")
+    others = distinct.join(crowds, "anchor", "left_anti").drop("n")
+    originals = earliest(others.unionByName(singles.withColumn("anchor", F.xxhash64("excerpt"))), with_bytes=False)
+    return originals.groupBy("doc_id").agg(*(F.collect_list(end).alias(f"original_{end}s") for end in ("start", "end")))
 
 
-def _sort_shards(window: int, shards: Groups) -> Iterator[pa.RecordBatch]:
+def _sort_shards(window: int, with_bytes: bool, shards: Groups) -> Iterator[pa.RecordBatch]:
     for parts in shards:
         shard = pa.concat_batches(list(parts))
         data, bounds = flat_bytes(shard["excerpt"])
@@ -105,4 +107,8 @@ def _sort_shards(window: int, shards: Groups) -> Iterator[pa.RecordBatch]:
         excerpt, position = excerpt[stretches[:-1]], positions[stretches[:-1]]
         start = (shard["start"].to_numpy()[excerpt] + position - bounds[excerpt]).astype(np.int32)
         end = start + np.diff(stretches).astype(np.int32)
-        yield pa.record_batch({"doc_id": shard["doc_id"].take(excerpt), "start": start, "end": end})
+        originals = pa.record_batch({"doc_id": shard["doc_id"].take(excerpt), "start": start, "end": end})
+        if with_bytes:
+            spans = zip(position.tolist(), (position + end - start + window - 1).tolist())
+            originals = originals.append_column("excerpt", pa.array([data[a:b] for a, b in spans], pa.binary()))
+        yield originals
