@@ -106,6 +106,11 @@ class TableStore:
         """The label of the last commit, by which a restarted run recognises finished work."""
         return self._label
 
+    @property
+    def version(self) -> int:
+        """The number of the last commit, 0 before the first."""
+        return self._version
+
     @property
     def tables(self) -> dict[str, Table]:
         entries = self._entries.items()
@@ -136,6 +141,12 @@ class TableStore:
         entry = self._entry(table)
         return self._scan(entry, entry.files) if near is None else self._scan_near(entry, near, by or entry.key[0])
 
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """At least the rows that a table has gained since a ``version``: those in the files that it lacked then."""
+        entry = self._entry(table)
+        earlier = json.loads(self._commit_file(version).read_text())["tables"] if 0 < version <= self._version else []
+        return self._scan(entry, sorted(entry.files.keys() - {path for old in earlier for path in old["files"]}))
+
     def preview(self, table: Table, rows: int = 100) -> DataFrame:
         """The first rows of a table in key order, for a person to look at."""
         stored = self.read(table)

@@ -110,6 +110,18 @@ def test_the_last_id_outlasts_its_row(spark, store):
     assert store.last_id(NUMBERED) == 1
 
 
+def test_reading_since_a_version_misses_no_later_row(spark, store):
+    store.commit(append={ITEMS: items(spark, a=1)})
+    first = store.version
+    store.commit(append={ITEMS: items(spark, b=2), NOTES: items(spark, c=3)})
+    assert_rows(store.read_since(ITEMS, first), [(2, "b")])
+    assert_rows(store.read_since(NOTES, first), [(3, "c")])
+    assert_rows(store.read_since(ITEMS, store.version), [])
+    store.compact(ITEMS)
+    for version in (0, first, store.version + 1):
+        assert_rows(store.read_since(ITEMS, version), [(1, "a"), (2, "b")])
+
+
 def test_a_failed_write_changes_no_table(spark, store):
     store.create(ITEMS, NOTES)
     failing = spark.range(1).selectExpr("id", "string(raise_error('stopped')) AS name")
