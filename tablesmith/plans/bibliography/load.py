@@ -9,6 +9,7 @@ from tablesmith.operators.selection import first_per_key, top_rows
 from tablesmith.plans.bibliography import tables
 from tablesmith.plans.bibliography.records import parse_records, readable_records
 from tablesmith.plans.bibliography.tables import ARTICLES, AUTHORS, AUTHORSHIPS, FAULTS, JOURNALS, UNREADABLE
+from tablesmith.sources.copies import SortedCopy
 from tablesmith.sources.inputs import SCHEMAS
 from tablesmith.sources.scratch import frees_scratch, materialize
 from tablesmith.sources.store import Table, TableStore, Writes
@@ -25,7 +26,7 @@ UNMERGED = Table("unmerged_records", f"{tables.SET_ASIDE}, reason string", key=(
 
 _DELIVERY = ("source_file", "received_at", "record_xml")
 _PLACE = {"path": "string", "position": "bigint"}
-_HISTORY = (DOCUMENTS, ORIGINS, RETRACTED)
+_HISTORY = (DOCUMENTS, ORIGINS, RETRACTED, tables.AUTHORS_BY_NAME)
 
 
 @frees_scratch
@@ -83,7 +84,7 @@ def _origins(records: DataFrame, documents: DataFrame, run: int) -> Writes:
 
 def _new_rows(records: DataFrame, store: TableStore | None = None) -> Writes:
     """What the records add to the tables of ``store``, or to empty ones."""
-    last_aid, last_asid = (store.last_id(table) if store else 0 for table in (AUTHORS, AUTHORSHIPS))
+    last_asid = store.last_id(AUTHORSHIPS) if store else 0
     place = [name for name in _PLACE if name in records.columns]
     columns = (*tables.ARTICLE_COLUMNS, "journal_title", "iso_abbr", "authors", "faults", *_DELIVERY, *place)
     parsed = _stage(parse_records(records, *columns), keep_xml="NOT readable")
@@ -93,11 +94,10 @@ def _new_rows(records: DataFrame, store: TableStore | None = None) -> Writes:
     def stored(table: Table, by: str | None = None) -> DataFrame:
         return store.read(table, readable if by else None, by) if store else table.empty(records.sparkSession)
 
-    authors = tables.new_authors(readable, stored(AUTHORS), last_aid)
-    everyone = stored(AUTHORS).union(authors)
+    everyone, authors = _with_new_authors(readable, store)
     return {
         JOURNALS: without_keys(tables.journals(readable), stored(JOURNALS), ["issn"]),
-        AUTHORS: authors,
+        **authors,
         ARTICLES: readable,
         AUTHORSHIPS: tables.new_authorships(readable, everyone, stored(AUTHORSHIPS, by="pmid"), last_asid),
         UNREADABLE: parsed.where("NOT readable").withColumns(nowhere),
@@ -105,6 +105,17 @@ def _new_rows(records: DataFrame, store: TableStore | None = None) -> Writes:
     }
 
 
+def _with_new_authors(parsed: DataFrame, store: TableStore | None) -> tuple[DataFrame, Writes]:
+    """The ids and names of at least the records' authors, and the rows to append for those who are new."""
+    if store is None:
+        authors = tables.new_authors(parsed, AUTHORS.empty(parsed.sparkSession))
+        return authors, {AUTHORS: authors}
+    by_name = SortedCopy(store, tables.AUTHORS_BY_NAME, store.read(AUTHORS))
+    known = by_name.near(tables.listed_authors(parsed))
+    authors = tables.new_authors(parsed, known, store.last_id(AUTHORS))
+    return union_all([known, authors]), {AUTHORS: authors, **by_name.catching_up(authors)}
+
+
 def _stage(parsed: DataFrame, keep_xml: str) -> DataFrame:
     """Parse once for all outputs, keeping the bulky XML only of the records that are set aside."""
     return materialize(parsed.withColumn("record_xml", F.expr(f"IF({keep_xml}, record_xml, NULL)")))
@@ -114,7 +125,7 @@ def append_authors(records: DataFrame, store: TableStore) -> None:
     """Add only the unknown authors of ``records`` to the author table, continuing its ids."""
     store.create(AUTHORS)
     parsed = materialize(readable_records(records, "record_no", "authors"))
-    store.commit(append={AUTHORS: tables.new_authors(parsed, store.read(AUTHORS), store.last_id(AUTHORS))})
+    store.commit(append=_with_new_authors(parsed, store)[1])
 
 
 def merge_articles(records: DataFrame, store: TableStore) -> DataFrame:

@@ -14,6 +14,13 @@ JOURNALS = Table("journals", "issn string, title string, iso_abbr string", key=(
 AUTHORS = Table(
     "authors", "aid bigint, last_name string, fore_name string, initials string, suffix string", ("aid",), serial="aid"
 )
+AUTHORS_BY_NAME = Table(
+    "authors_by_name",
+    "aid bigint, last_name string, fore_name string",
+    key=("last_name", "fore_name"),
+    clustered=True,
+    serial="aid",
+)
 ARTICLES = Table(
     "articles",
     "record_no bigint, pmid bigint, issn string, volume string, issue string, "

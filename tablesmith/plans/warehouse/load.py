@@ -6,19 +6,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import flag_keys, with_keys
+from tablesmith.operators.joins import flag_keys, unseen, with_keys
 from tablesmith.operators.ordered import last_id, number_rows
 from tablesmith.plans.bibliography.load import RETRACTED, load_publications, retract_articles
 from tablesmith.plans.bibliography.tables import ARTICLES, AUTHORSHIPS, JOURNALS
 from tablesmith.plans.warehouse import reports, star
 from tablesmith.plans.warehouse.star import FACTS, MEASURES, MEMBER, MONTH, TIME, Growth, Star
 from tablesmith.session import run_together
+from tablesmith.sources.copies import SortedCopy
+from tablesmith.sources.inputs import inline_rows
 from tablesmith.sources.scratch import frees_scratch, materialize
-from tablesmith.sources.store import Table, TableStore
+from tablesmith.sources.store import Table, TableStore, Writes
 
 # How much of the bibliography the facts cover.
 COUNTED = Table("counted_records", "record_no bigint", key=("record_no",))
 LAST_AUTHORSHIP = Table("last_counted_authorship", "asid bigint")
+LAST_VERSION = Table("last_counted_version", "root string, version bigint")
+# Tells a refresh where the bibliography keeps an author's earlier credits.
+AUTHORSHIPS_BY_AUTHOR = Table(
+    "authorships_by_author", "aid bigint, asid bigint", key=("aid", "asid"), clustered=True, serial="asid"
+)
 
 TOP_JOURNALS = Table("top_journals", key=("rank",))
 QUARTERLY_REPORT = Table("quarterly_report", key=("position",))
@@ -43,8 +50,8 @@ def build_warehouse(bibliography: TableStore, warehouse: TableStore, label: str
     time, facts = run_together(spark, partial(star.new_time_members, articles, TIME.empty(spark)), numbered_facts)
     facts = facts.join(star.small(time), list(MEMBER), "left")
     check_facts(Star(time, facts), bibliography.read(JOURNALS))
-    progress = {COUNTED: articles, LAST_AUTHORSHIP: authorships.selectExpr("max(asid) AS asid")}
-    warehouse.commit(replace={TIME: time, FACTS: facts, **progress}, label=label)
+    replaced = {TIME: time, FACTS: facts, COUNTED: articles, **_progress(bibliography)}
+    warehouse.commit(clear=[AUTHORSHIPS_BY_AUTHOR], replace=replaced, label=label)
 
 
 def check_facts(built: Star, journals: DataFrame) -> None:
@@ -60,29 +67,25 @@ def check_facts(built: Star, journals: DataFrame) -> None:
 def refresh_warehouse(bibliography: TableStore, warehouse: TableStore) -> None:
     """Bring the warehouse up to date with articles appended to the bibliography, keeping all keys.
 
-    What the months gain is added to the stored months, quarters and years; only their files are written.
+    What the months gain is added to the stored months, quarters and years; only their files are written. Of the
+    bibliography it reads the files written since the last refresh, and those with earlier work of the same authors.
+    The first refresh after a build also sorts all authorships by author, once.
     """
-    warehouse.create(TIME, FACTS, COUNTED, LAST_AUTHORSHIP)
-    stored, authorships = read_star(warehouse), bibliography.read(AUTHORSHIPS)
-    articles = bibliography.read(ARTICLES).select("record_no", "pmid", *MONTH)
-    arrived = materialize(articles.join(warehouse.read(COUNTED), "record_no", "left_anti"))
-    is_new = F.col("asid") > last_id(warehouse.read(LAST_AUTHORSHIP), "asid")
+    warehouse.create(TIME, FACTS, COUNTED, LAST_AUTHORSHIP, LAST_VERSION, AUTHORSHIPS_BY_AUTHOR)
+    stored, articles = read_star(warehouse), _article_growth(bibliography, warehouse)
+    by_author = SortedCopy(warehouse, AUTHORSHIPS_BY_AUTHOR, bibliography.read(AUTHORSHIPS))
 
     new_time, gains = run_together(
         warehouse.spark,
-        partial(star.new_time_members, arrived, stored.time),
-        partial(
-            star.month_gains,
-            Growth(articles.join(arrived, "record_no", "left_anti"), arrived),
-            Growth(_credits(authorships.where(~is_new)), _credits(authorships.where(is_new))),
-        ),
+        partial(star.new_time_members, articles.new, stored.time),
+        partial(star.month_gains, articles, _credit_growth(bibliography, warehouse, by_author)),
     )
     keyed = materialize(star.roll_up(gains).join(star.small(stored.time.union(new_time)), list(MEMBER)))
     changed = materialize(star.add_gains(warehouse.read(FACTS, near=keyed), keyed, FACTS.key))
     inserted = number_rows(changed.where("jfid IS NULL"), FACTS.key, "jfid", after=warehouse.last_id(FACTS))
     warehouse.commit(
-        replace={LAST_AUTHORSHIP: authorships.selectExpr("max(asid) AS asid")},
-        append={TIME: new_time, COUNTED: arrived},
+        replace=_progress(bibliography),
+        append={TIME: new_time, COUNTED: articles.new, **by_author.catching_up()},
         upsert={FACTS: changed.where("jfid IS NOT NULL").unionByName(inserted)},
     )
 
@@ -151,5 +154,35 @@ def publish_journal_reports(
     return published
 
 
+def _progress(bibliography: TableStore) -> Writes:
+    spark, reached = bibliography.spark, (bibliography.root, bibliography.version, bibliography.last_id(AUTHORSHIPS))
+    row = inline_rows(spark, [reached], f"{LAST_VERSION.columns}, {LAST_AUTHORSHIP.columns}")
+    return {LAST_VERSION: row, LAST_AUTHORSHIP: row}
+
+
+def _article_growth(bibliography: TableStore, warehouse: TableStore) -> Growth:
+    columns = ("record_no", "pmid", *MONTH)
+    version = last_id(warehouse.read(LAST_VERSION).where(F.col("root") == bibliography.root), "version")
+    recent = bibliography.read_since(ARTICLES, version).select(*columns)
+    arrived = materialize(unseen(recent, warehouse.read(COUNTED, near=recent), "record_no"))
+
+    def counted(batch: DataFrame, column: str) -> DataFrame:
+        return bibliography.read(ARTICLES, batch, column).select(*columns).join(arrived, "record_no", "left_anti")
+
+    return Growth(counted, arrived)
+
+
+def _credit_growth(bibliography: TableStore, warehouse: TableStore, by_author: SortedCopy) -> Growth:
+    is_new = F.col("asid") > last_id(warehouse.read(LAST_AUTHORSHIP), "asid")
+
+    def counted(batch: DataFrame, column: str) -> DataFrame:
+        if column == "aid":
+            # The copy only says where to look, so the retracted authorships that it still holds do no harm.
+            batch, column = with_keys(by_author.near(batch), batch, ["aid"]), "asid"
+        return _credits(bibliography.read(AUTHORSHIPS, batch, column).where(~is_new))
+
+    return Growth(counted, _credits(bibliography.read(AUTHORSHIPS).where(is_new)))
+
+
 def _credits(authorships: DataFrame) -> DataFrame:
     return authorships.select("pmid", "aid").dropna()

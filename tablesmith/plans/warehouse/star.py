@@ -1,6 +1,6 @@
 """Deriving the time dimension and the journal facts from articles and their authors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,13 +41,18 @@ class Star(NamedTuple):
 
 
 class Growth(NamedTuple):
-    """The rows of a table that the facts already count, and those that have arrived since."""
+    """The rows of a table that the facts already count, and those that have arrived since.
 
-    old: DataFrame
+    ``old(batch, column)`` reads at least those of the former that agree with a row of ``batch`` in ``column``.
+    """
+
+    old: Callable[[DataFrame, str], DataFrame]
     new: DataFrame
 
-    def marked(self) -> DataFrame:
-        return self.old.selectExpr("*", "FALSE AS is_new").unionByName(self.new.selectExpr("*", "TRUE AS is_new"))
+    def matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key occurs in ``batch``, with whether each ``is_new``."""
+        old = self.old(batch, keys[0]).selectExpr("*", "FALSE AS is_new")
+        return with_keys(old.unionByName(self.new.selectExpr("*", "TRUE AS is_new")), batch, keys)
 
 
 def small(time: DataFrame) -> DataFrame:
@@ -83,13 +88,13 @@ def month_gains(articles: Growth, credits: Growth) -> DataFrame:
     """What new articles and their credits add to ``month_facts``, also to the months of earlier versions.
 
     Only an author under one of the new pmids can be new to a month. So the months are counted before and
-    after for just those authors, and the history is scanned but not counted again.
+    after for just those authors, and only their credits and articles are looked up in the history.
     """
     names = [column for column in credits.new.columns if column != "pmid"]
-    authors = materialize(with_keys(credits.marked(), articles.new, ["pmid"]).select(*names).distinct())
-    credited = materialize(with_keys(credits.marked(), authors, names))
+    authors = materialize(credits.matching(articles.new, ["pmid"]).select(*names).distinct())
+    credited = materialize(credits.matching(authors, names))
     pmids = credited.select("pmid").union(articles.new.select("pmid"))
-    written = materialize(with_keys(articles.marked().select(*MONTH, "pmid", "is_new"), pmids, ["pmid"]))
+    written = materialize(articles.matching(pmids, ["pmid"]).select(*MONTH, "pmid", "is_new"))
     after, before = run_together(
         written.sparkSession,
         lambda: month_facts(written, credited.drop("is_new")),

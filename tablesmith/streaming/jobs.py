@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tablesmith.operators.joins import unseen, with_keys
 from tablesmith.plans.bibliography.load import append_publications
 from tablesmith.plans.bibliography.records import readable_records
+from tablesmith.plans.bibliography.tables import NAME
 from tablesmith.plans.courses import tables as courses
 from tablesmith.plans.courses.rules import ALL_RULES, Rules
 from tablesmith.plans.courses.updates import update_authors
@@ -35,10 +37,14 @@ _MONTH_COLUMNS = "issn string, year int, month int"
 MONTHLY_FACTS = Table(
     "monthly_facts", f"{_MONTH_COLUMNS}, num_articles bigint, num_authors bigint", key=MONTH, clustered=True
 )
-DATED_ARTICLES = Table("dated_articles", f"record_no bigint, pmid bigint, {_MONTH_COLUMNS}", key=("record_no",))
+DATED_ARTICLES = Table(
+    "dated_articles", f"record_no bigint, pmid bigint, {_MONTH_COLUMNS}", key=("pmid", "record_no"), clustered=True
+)
+# The same rows in the two orders in which a batch looks them up.
+CREDITS = Table("credits", "pmid bigint, last_name string, fore_name string", key=("pmid", *NAME), clustered=True)
+CREDITS_BY_AUTHOR = replace(CREDITS, name="credits_by_author", key=(*NAME, "pmid"))
 # Under a stream few invoices change at a time, so there they are clustered.
 LIVE_INVOICES = replace(INVOICES, clustered=True)
-CREDITS = Table("credits", "pmid bigint, last_name string, fore_name string")
 
 
 def _each_batch(rows: DataFrame, target: str, job: Callable, store_type: type = TableStore) -> DataStreamWriter:
@@ -130,18 +136,28 @@ def publications(records: DataFrame, target: str) -> DataStreamWriter:
 
 
 def monthly_facts(records: DataFrame, target: str) -> DataStreamWriter:
-    """Keep articles and distinct authors per journal and month current, in whatever order records arrive."""
+    """Keep articles and distinct authors per journal and month current, in whatever order records arrive.
+
+    A batch looks up only its own pmids, their authors' earlier credits, and the articles of those.
+    """
 
     def update(batch: DataFrame, store: TableStore) -> None:
-        store.create(MONTHLY_FACTS, DATED_ARTICLES, CREDITS)
-        articles, credits = store.read(DATED_ARTICLES), store.read(CREDITS)
-        fresh = unseen(batch, store.read(DATED_ARTICLES, near=batch), "record_no")
-        parsed = readable_records(fresh, *articles.columns, "authors")
+        def credits(near: DataFrame, column: str) -> DataFrame:
+            return store.read(CREDITS if column == "pmid" else CREDITS_BY_AUTHOR, near, column)
+
+        if CREDITS_BY_AUTHOR not in store:
+            store.create(MONTHLY_FACTS, DATED_ARTICLES, CREDITS)
+            store.commit(replace={CREDITS_BY_AUTHOR: store.read(CREDITS)})
+        fresh = unseen(batch, store.read(DATED_ARTICLES, near=batch, by="record_no"), "record_no")
+        parsed = readable_records(fresh, *DATED_ARTICLES.schema.names, "authors")
         parsed = materialize(parsed.where("pmid IS NOT NULL"))
-        arrived, credited = parsed.drop("authors"), named_credits(parsed)
-        gains = materialize(month_gains(Growth(articles, arrived), Growth(credits, credited)))
-        facts = add_gains(store.read(MONTHLY_FACTS, near=gains), gains, MONTH)
-        store.commit(append={DATED_ARTICLES: arrived, CREDITS: credited}, upsert={MONTHLY_FACTS: facts})
+        arrived, credited = parsed.drop("authors"), materialize(named_credits(parsed).distinct())
+        articles = Growth(partial(store.read, DATED_ARTICLES), arrived)
+        gains = materialize(month_gains(articles, Growth(credits, credited)))
+        store.commit(
+            append={DATED_ARTICLES: arrived, CREDITS: credited, CREDITS_BY_AUTHOR: credited},
+            upsert={MONTHLY_FACTS: add_gains(store.read(MONTHLY_FACTS, near=gains), gains, MONTH)},
+        )
 
     return _each_batch(records, target, update)
 
