@@ -25,6 +25,7 @@ JOBS = {
     "licenses": queries.license_scan,
     "contamination": queries.benchmark_contamination,
     "similar-texts": queries.jaccard_duplicates,
+    "text-links": queries.jaccard_link_counts,
     "similar-vectors": queries.embedding_duplicates,
     "cut-passages": lambda spark, folder: remove_repeated_passages(read_documents(spark, folder)),
     "cut-bytes": lambda spark, folder: remove_repeated_bytes(read_documents(spark, folder)),

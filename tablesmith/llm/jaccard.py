@@ -7,6 +7,7 @@
    bands into tiles of bounded size. A pair is compared only in the first neighbourhood that it shares.
 4. In a tile, the bits in which two hashed bitmaps differ bound the overlap from above (Sandes, Teodoro and Melo,
    "Bitmap Filter", 2020). Pairs that pass have their sorted shingle arrays intersected.
+5. Unless links are to be counted, texts that a first few tiles have connected are not compared again.
 
 Every filter is lossless. Shingles are compared by 64-bit hashes.
 """
@@ -26,7 +27,7 @@ from tablesmith.llm.arrays import bounds_of, find, gram_hashes, group_bounds, li
 from tablesmith.llm.corpus import broadcast_if_few, identified, text_rows
 from tablesmith.llm.postings import shared_postings
 from tablesmith.llm.texts import chunks, split_words, word_hashes
-from tablesmith.llm.tiles import Pairs, cut_into_tiles, fold_copies, link_classes, link_tiles
+from tablesmith.llm.tiles import Pairs, connect_buckets, cut_into_tiles, fold_copies, link_classes, link_tiles
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
 _BUCKET = ("leader", "band")
@@ -36,7 +37,7 @@ _SHINGLES_PER_PLACE = 1000
 
 @keeps_only_result
 def jaccard_classes(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_texts: int = 512
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_texts: int = 512, count_links: bool = True
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -46,6 +47,9 @@ def jaccard_classes(
     without an id are left out, and a repeated id is one document with its greatest text. ``block_texts`` bounds the
     memory of a task and does not change the result.
 
+    Counting takes every pair within a group of near copies. Without ``count_links`` there is no ``n_links``, the other
+    columns are the same, and such a group costs in proportion to its size.
+
     An empty table gives no rows, and other columns are ignored. A text is never cut: its task holds it whole, in memory
     proportional to its length.
     """
@@ -65,20 +69,24 @@ def jaccard_classes(
 
     banded = _size_bands(_neighbourhoods(distinct, ratio, shingle_words), ratio)
     share = F.least((1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_texts, F.lit(0.5))
-    tiled = cut_into_tiles(banded, _BUCKET, share, needed="at_home").join(distinct.drop("n_shingles"), "id")
-    links = link_tiles(tiled, _BUCKET, partial(_similar_pairs, ratio, shingle_words))
-    return link_classes(members, links, distinct.select("id", "n_shingles")).selectExpr(
+    contents, link = distinct.drop("n_shingles"), partial(_similar_pairs, ratio, shingle_words)
+    if count_links:
+        links = link_tiles(cut_into_tiles(banded, _BUCKET, share, needed="at_home").join(contents, "id"), _BUCKET, link)
+    else:
+        links = connect_buckets(banded, contents, _BUCKET, share, link, needed="at_home")
+    classes = link_classes(members, links, distinct.select("id", "n_shingles")).selectExpr(
         "id AS doc_id",
         "n_shingles",
         "IF(n_shingles > 0, component_id, id) AS component_id",
         "IF(n_shingles > 0, n_links, 0) AS n_links",
         "n_shingles = 0 OR component_id = id AS kept",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One row, with all its columns, of the lowest id of each class of similar documents."""
-    kept = jaccard_classes(docs, threshold, shingle_words).where("kept").select("doc_id")
+    kept = jaccard_classes(docs, threshold, shingle_words, count_links=False).where("kept").select("doc_id")
     rows = identified(docs)
     return rows.join(broadcast_if_few(kept), rows["doc_id"] == kept["doc_id"], "left_semi")
 

@@ -64,7 +64,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's links and class among those that share four fifths of their five-word shingles."""
+    """Each document's class among those that share four fifths of their five-word shingles."""
+    return jaccard.jaccard_classes(read_documents(spark, folder), count_links=False)
+
+
+def jaccard_link_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``jaccard_duplicates`` with each document's number of links, for which all near copies are compared."""
     return jaccard.jaccard_classes(read_documents(spark, folder))
 
 

@@ -25,7 +25,7 @@ WITH RECURSIVE nodes AS (
 SELECT id AS vec_id, n_links, component_id, id = component_id AS kept FROM classes
 """
 
-JACCARD_DUPLICATES = f"""
+JACCARD_LINK_COUNTS = f"""
 WITH RECURSIVE nodes AS (
     SELECT doc_id AS id, list_distinct(list_transform(
         range(1, greatest(len(words) - 4, least(len(words), 1)) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
@@ -43,6 +43,8 @@ SELECT id AS doc_id, len(shingles) AS n_shingles, component_id, n_links, id = co
 FROM nodes JOIN classes USING (id)
 """
 
+JACCARD_DUPLICATES = f"SELECT doc_id, n_shingles, component_id, kept FROM ({JACCARD_LINK_COUNTS})"
+
 SUBSTRING_DEDUP = f"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all(text, {_WORDS}) AS words FROM documents

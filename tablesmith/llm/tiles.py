@@ -8,18 +8,20 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesmith.llm.groups import Groups, map_groups
 from tablesmith.operators.components import connected_components
-from tablesmith.operators.joins import lookup, union_all
+from tablesmith.operators.joins import flag_keys, lookup, union_all
 from tablesmith.sources.scratch import materialize
 
 Pairs = tuple[np.ndarray, np.ndarray]
 Link = Callable[[pa.RecordBatch, np.ndarray], Pairs]
 
 _LINKS = "id bigint, n_links bigint, root bigint"
+# A block and the two beside it, with the blocks of a bucket laid in a circle.
+_NEARBY = 3
 
 
 def fold_copies(rows: DataFrame, id_column: str, digest: Column) -> DataFrame:
@@ -36,18 +38,35 @@ def cut_into_tiles(members: DataFrame, bucket: Sequence[str], share: Column, nee
     ``share`` is the part of a block that a member fills. Buckets with one member, or with none for which the
     condition ``needed`` holds, are left out. Adds ``tile``, ``block`` and ``partner``, the tile's other block.
     """
-    worthwhile = F.expr(f"count(*) > 1 AND bool_or({needed})")
-    sizes = members.groupBy(*bucket).agg(F.when(worthwhile, F.ceil(F.sum(share))).alias("blocks")).dropna()
-    dealt = lookup(members, sizes, bucket, "inner").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    paired = dealt.selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
-    return paired.withColumn("tile", F.expr("least(block, partner) * blocks + greatest(block, partner)")).drop("blocks")
+    return _paired(_dealt(members, _bucket_sizes(members, bucket, share, needed), bucket), "0", "blocks")
+
 
+def connect_buckets(
+    members: DataFrame, contents: DataFrame, bucket: Sequence[str], share: Column, link: Link, needed: str = "TRUE"
+) -> DataFrame:
+    """Links ``(id, root)`` that connect the same rows as those of all tiles, without comparing rows already connected.
 
-def link_tiles(tiled: DataFrame, bucket: Sequence[str], link: Link) -> DataFrame:
+    Each block first meets only itself and the two beside it, which is all there is to a small bucket. In a large one
+    that connects a group of near copies at a cost in proportion to its size, and only pairs from different components
+    are left to compare. ``contents`` has, by ``id``, the columns that ``link`` reads.
+    """
+    sizes = materialize(_bucket_sizes(members, bucket, share, needed))
+    nearby = _paired(_dealt(members, sizes, bucket), "block - 1", f"least(blocks, {_NEARBY})")
+    links, large = link_tiles(nearby.join(contents, "id"), bucket, link), sizes.where(f"blocks > {_NEARBY}")
+    if large.isEmpty():
+        return links
+    components = connected_components(links.select("id", "root")).toDF("id", "component")
+    labelled = lookup(lookup(members, large, bucket, "left_semi"), components, ["id"])
+    apart = _tiles_between(materialize(labelled.withColumn("component", F.coalesce("component", "id"))), bucket, share)
+    return union_all([components.toDF("id", "root"), link_tiles(materialize(apart).join(contents, "id"), bucket, link)])
+
+
+def link_tiles(tiled: DataFrame, bucket: Sequence[str], link: Link, keep: Sequence[str] = ()) -> DataFrame:
     """Call ``link`` with each tile's rows and the matrix of the pairs that are this tile's to compare.
 
-    It returns the row numbers of the linked pairs. They are stored as ``(id, n_links, root)``, with every partner
-    counted as often as its column ``copies`` says.
+    It returns the row numbers of the linked pairs. They are stored as ``(id, n_links, root)`` and the columns ``keep``,
+    with every partner counted as often as its column ``copies`` says. Rows with the same ``component``, if they have
+    one, are no pair.
     """
 
     def summarize(tiles: Groups) -> Iterator[pa.RecordBatch]:
@@ -55,15 +74,20 @@ def link_tiles(tiled: DataFrame, bucket: Sequence[str], link: Link) -> DataFrame
             tile = pa.concat_batches(list(parts))
             block = tile["block"].to_numpy()
             alone = block[0] == tile["partner"][0].as_py()
-            left, right = link(tile, np.tri(len(tile), k=-1, dtype=bool) if alone else block[:, None] > block)
+            compared = np.tri(len(tile), k=-1, dtype=bool) if alone else block[:, None] > block
+            if "component" in tile.column_names:
+                component = tile["component"].to_numpy()
+                compared &= component[:, None] != component
+            left, right = link(tile, compared)
             if len(left):
                 ids, copies, links = tile["id"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
                 np.add.at(links, left, copies[right])
                 np.add.at(links, right, copies[left])
-                rows = pa.record_batch({"id": ids, "n_links": links, "root": ids[_roots(len(tile), left, right)]})
-                yield rows.filter(links > 0)
+                found = {"id": ids, "n_links": links, "root": ids[_roots(len(tile), left, right)]}
+                yield pa.record_batch(found | {name: tile[name] for name in keep}).filter(links > 0)
 
-    return materialize(map_groups(tiled, [*bucket, "tile"], summarize, _LINKS, ["id"]))
+    schema = ", ".join([_LINKS, *(f"`{name}` {tiled.schema[name].dataType.simpleString()}" for name in keep)])
+    return materialize(map_groups(tiled, [*bucket, "tile"], summarize, schema, ["id"]))
 
 
 def link_classes(members: DataFrame, links: DataFrame, representatives: DataFrame) -> DataFrame:
@@ -84,6 +108,37 @@ def link_classes(members: DataFrame, links: DataFrame, representatives: DataFram
     )
 
 
+def _bucket_sizes(members: DataFrame, bucket: Sequence[str], share: Column, needed: str) -> DataFrame:
+    worthwhile = F.expr(f"count(*) > 1 AND bool_or({needed})")
+    return members.groupBy(*bucket).agg(F.when(worthwhile, F.ceil(F.sum(share))).alias("blocks")).dropna()
+
+
+def _dealt(members: DataFrame, sizes: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    return lookup(members, sizes, bucket, "inner").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+
+
+def _paired(dealt: DataFrame, first: str, count: str) -> DataFrame:
+    """Repeat each member for the tiles that pair its block with ``count`` blocks of the circle, from ``first`` on."""
+    paired = dealt.where(f"{count} > 0").selectExpr("*", f"explode(sequence(0, {count} - 1)) AS partner")
+    paired = paired.withColumn("partner", F.expr(f"pmod({first} + partner, blocks)"))
+    return paired.withColumn("tile", F.expr("least(block, partner) * blocks + greatest(block, partner)")).drop("blocks")
+
+
+def _tiles_between(members: DataFrame, bucket: Sequence[str], share: Column) -> DataFrame:
+    """A component that fills a block gets blocks of its own, which never meet. The smaller ones share the others."""
+    sizes = members.groupBy(*bucket, "component").agg(F.sum(share).alias("size"))
+    # A bucket has no more of these rows than it has blocks.
+    parts = sizes.groupBy(*bucket, F.expr("IF(size >= 1, component, NULL)").alias("owner"))
+    parts, whole = parts.agg(F.ceil(F.sum("size")).alias("own")), Window.partitionBy(*bucket)
+    extents = {"behind": F.sum("own").over(whole.orderBy("owner")), "blocks": F.sum("own").over(whole)}
+    parts = materialize(parts.withColumns(extents))
+
+    flagged = flag_keys(members, parts.withColumnRenamed("owner", "component"), [*bucket, "component"], "is_large")
+    placed = lookup(flagged.selectExpr("*", "IF(is_large, component, NULL) AS owner"), parts, [*bucket, "owner"])
+    dealt = placed.withColumn("block", F.expr("behind - 1 - pmod(xxhash64(id), own)"))
+    return _paired(dealt, "behind", "IF(is_large, blocks - own, blocks)").drop("is_large", "owner", "own", "behind")
+
+
 def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The first row that each row of a tile reaches by links."""
     roots = np.arange(count)

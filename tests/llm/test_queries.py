@@ -15,6 +15,7 @@ from tests.support import assert_matches_sql, assert_rows, read_rows, rows_of
 STATED_IN_SQL = {
     queries.embedding_duplicates: sql.EMBEDDING_DUPLICATES,
     queries.jaccard_duplicates: sql.JACCARD_DUPLICATES,
+    queries.jaccard_link_counts: sql.JACCARD_LINK_COUNTS,
     queries.substring_dedup: sql.SUBSTRING_DEDUP,
     queries.ranked_search: sql.RANKED_SEARCH,
 }
