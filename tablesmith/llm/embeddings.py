@@ -1,38 +1,86 @@
 """Near-duplicate vectors by random-hyperplane hashing (Charikar, STOC 2002), exact cosines and connected components.
 
 A vector's signature in a table is the side on which it lies of each of the table's hyperplanes. Vectors of one label
-with the same signature are compared in tiles of bounded size, each pair only in the first table that brings it
-together.
+with the same signature share a bucket, and meet in tiles of bounded size.
+
+1. Real embeddings lean one way and so fill some buckets far more than others. Buckets are therefore measured, and a
+   table gets more hyperplanes for as long as that saves work.
+2. Only a sketch of 256 further sides goes through the tables. Close vectors differ in few of them.
+3. A vector is fetched only for the buckets in which its sketch met a similar one. There its exact cosines decide, each
+   pair counting in the first table that brings it together.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.llm.arrays import lists
 from tablesmith.llm.corpus import identified
-from tablesmith.llm.tiles import Pairs, cut_into_tiles, fold_copies, link_classes, link_tiles
+from tablesmith.llm.tiles import Link, Pairs, cut_into_tiles, fold_copies, link_classes, link_tiles
 from tablesmith.operators.joins import union_all
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
 _BUCKET = ("scope", "table", "signature")
-_LEAST_PLANES = 8
+_LEAST_PLANES, _MOST_PLANES = 8, 63
 _VECTORS_PER_BUCKET = 128
-# Each table shuffles the vectors once, so only this many tables are on disk at a time.
+# Each table shuffles a row per vector, so only this many tables are on disk at a time.
 _TABLES_PER_PASS = 8
 _COMPONENTS_AT_ONCE = 1024
+_SKETCH_WORDS = 4
+# The share of the permitted misses that the sketches may cause; the tables have the rest.
+_SKETCH_MISSES = 0.1
+# Tables and sketches draw their hyperplanes independently.
+_FOR_TABLES, _FOR_SKETCHES = 1, 2
+
+
+class Hashing(NamedTuple):
+    """So many ``tables`` of so many ``planes``. A vector is then in a bucket of ``bucket_size`` on average."""
+
+    planes: int
+    tables: int
+    bucket_size: float
+
+    @property
+    def cost(self) -> float:
+        """In comparisons per vector, where a shuffle counts as much as a bucket of the target size."""
+        return self.tables * (_VECTORS_PER_BUCKET + self.bucket_size)
 
 
 def hashing_shape(vectors: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Hyperplanes per table that keep buckets small, and tables that then find a pair at the threshold that surely."""
+    """Hyperplanes that keep evenly filled buckets small, and tables that find a pair at the threshold that surely."""
     planes = max((vectors // _VECTORS_PER_BUCKET).bit_length(), _LEAST_PLANES)
-    collides = (1 - math.acos(threshold) / math.pi) ** planes
-    return planes, 1 if collides >= recall else math.ceil(math.log1p(-recall) / math.log1p(-collides))
+    return planes, _tables_for(planes, threshold, recall)
+
+
+def fit_hashing(vectors: DataFrame, threshold: float, recall: float, seed: int = 0) -> Hashing:
+    """Add hyperplanes until the first tables' buckets of all ``(scope, embedding)`` rows are near their target size.
+
+    No hyperplane parts true near copies, so this also stops once the tables that keep up ``recall`` would cost more
+    than the smaller buckets save.
+    """
+    probes = materialize(vectors.select("scope", _sides(_MOST_PLANES, _TABLES_PER_PASS, seed).alias("signatures")))
+    probes = probes.selectExpr("scope", "posexplode(signatures) AS (table, signature)")
+
+    def measured(planes: int) -> Hashing:
+        buckets = probes.groupBy("scope", "table", F.col("signature").bitwiseAND((1 << planes) - 1)).count()
+        size = buckets.selectExpr("sum(double(count) * count) / sum(count)").first()[0]
+        return Hashing(planes, _tables_for(planes, threshold, recall), size or 0)
+
+    largest = vectors.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    best = measured(hashing_shape(largest, threshold, recall)[0])
+    while best.bucket_size > 2 * _VECTORS_PER_BUCKET:
+        halvings = math.ceil(math.log2(best.bucket_size / _VECTORS_PER_BUCKET))
+        finer = measured(min(best.planes + halvings, _MOST_PLANES))
+        if finer.cost >= best.cost:
+            break
+        best = finer
+    return best
 
 
 @keeps_only_result
@@ -61,19 +109,22 @@ def embedding_classes(
     vectors = comparable.join(members.where("id = representative"), "id").select("id", "copies", "embedding", scope)
     vectors = materialize(vectors)
 
-    largest = vectors.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    planes, tables = hashing_shape(largest, threshold, recall)
-    sign = partial(_signatures, planes, tables, seed)
-    signed = materialize(vectors.mapInArrow(sign, "id bigint, scope bigint, signatures array<bigint>"))
-    hashed = signed.selectExpr("*", "posexplode(signatures) AS (table, signature)")
-    hashed = hashed.selectExpr("id", *_BUCKET, "slice(signatures, 1, table) AS earlier")
-
-    links = []
-    for first in range(0, tables, _TABLES_PER_PASS):
-        in_pass = hashed.where(F.col("table").between(first, first + _TABLES_PER_PASS - 1))
-        tiled = cut_into_tiles(in_pass, _BUCKET, F.lit(1 / block_vectors)).join(vectors.drop("scope"), "id")
-        links.append(link_tiles(tiled, _BUCKET, partial(_close_pairs, threshold)))
-    return rows.join(link_classes(members, union_all(links), vectors.select("id")), "id", "left").selectExpr(
+    sketch_misses = (1 - recall) * _SKETCH_MISSES
+    planes, tables, _ = fit_hashing(vectors, threshold, recall + sketch_misses, seed)
+    hashes = {"signatures": _sides(planes, tables, seed), "sketch": _sides(64, _SKETCH_WORDS, seed, _FOR_SKETCHES)}
+    signed = materialize(vectors.withColumns(hashes).drop("embedding"))
+
+    similar = partial(_similar_sketches, _most_differences(threshold, sketch_misses))
+    sketches = signed.selectExpr("*", "posexplode(signatures) AS (table, signature)").drop("signatures")
+    met = _links(sketches, tables, block_vectors, similar)
+
+    wanted = materialize(met.groupBy("id").agg(F.collect_set("table").alias("tables")))
+    fetched = materialize(vectors.join(wanted, "id").join(signed.select("id", "signatures"), "id"))
+    hashed = fetched.withColumn("table", F.explode("tables")).selectExpr(
+        *vectors.columns, "table", "signatures[table] AS signature", "slice(signatures, 1, table) AS earlier"
+    )
+    links = met if wanted.isEmpty() else _links(hashed, tables, block_vectors, partial(_close_pairs, threshold))
+    return rows.select("id").join(link_classes(members, links, vectors.select("id")), "id", "left").selectExpr(
         "id AS vec_id",
         "zeroifnull(n_links) AS n_links",
         "coalesce(component_id, id) AS component_id",
@@ -81,23 +132,55 @@ def embedding_classes(
     )
 
 
+def _tables_for(planes: int, threshold: float, recall: float) -> int:
+    collides = (1 - math.acos(threshold) / math.pi) ** planes
+    return 1 if collides >= recall else math.ceil(math.log1p(-recall) / math.log1p(-collides))
+
+
+def _most_differences(threshold: float, misses: float) -> int:
+    """The sketches of a pair at the threshold differ in more bits than this with a chance of ``misses`` at most."""
+    bits, parts = 64 * _SKETCH_WORDS, math.acos(threshold) / math.pi
+    chances = (math.comb(bits, count) * parts**count * (1 - parts) ** (bits - count) for count in range(bits, 0, -1))
+    return sum(tail > misses for tail in accumulate(chances))
+
+
+def _links(hashed: DataFrame, tables: int, block_vectors: int, link: Link) -> DataFrame:
+    """What ``link`` finds in the tiles of all tables, a few tables at a time."""
+    firsts = range(0, tables, _TABLES_PER_PASS)
+    passes = (hashed.where(F.col("table").between(first, first + _TABLES_PER_PASS - 1)) for first in firsts)
+    share = F.lit(1 / block_vectors)
+    return union_all(link_tiles(cut_into_tiles(rows, _BUCKET, share), _BUCKET, link, keep=["table"]) for rows in passes)
+
+
 def _matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _signatures(planes: int, tables: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = batch["embedding"].value_lengths().to_numpy()
+def _sides(planes: int, tables: int, seed: int, purpose: int = _FOR_TABLES) -> Column:
+    """The signature of ``embedding`` in each table. With fewer planes, it is the low bits of that with more."""
+
+    @F.arrow_udf("array<bigint>")
+    def sides(embeddings: pa.Array) -> pa.Array:
+        lengths, signatures = embeddings.value_lengths().to_numpy(), np.zeros((len(embeddings), tables), np.int64)
         for length in np.unique(lengths):
-            rows = batch.filter(lengths == length)
-            vectors, signatures = _matrix(rows["embedding"]), np.zeros((len(rows), tables), np.int64)
+            cuts = range(_COMPONENTS_AT_ONCE, length, _COMPONENTS_AT_ONCE)
+            parts = np.split(_matrix(embeddings.filter(lengths == length)).astype(np.float64), cuts, axis=1)
             for table in range(tables):
-                random = np.random.default_rng([seed, table])
-                parts = np.split(vectors, range(_COMPONENTS_AT_ONCE, length, _COMPONENTS_AT_ONCE), axis=1)
-                sides = sum(part @ random.standard_normal((part.shape[1], planes)) for part in parts)
-                signatures[:, table] = (sides > 0) @ (1 << np.arange(planes))
-            listed = lists(np.arange(len(rows) + 1) * tables, signatures.ravel())
-            yield pa.record_batch({"id": rows["id"], "scope": rows["scope"], "signatures": listed})
+                heights = sum(
+                    part @ np.random.default_rng([seed, table, n, purpose]).standard_normal((planes, part.shape[1])).T
+                    for n, part in enumerate(parts)
+                )
+                signatures[lengths == length, table] = (heights > 0) @ (1 << np.arange(planes))
+        return lists(np.arange(len(embeddings) + 1) * tables, signatures.ravel())
+
+    return sides("embedding")
+
+
+def _similar_sketches(most_differences: int, tile: pa.RecordBatch, compared: np.ndarray) -> Pairs:
+    differences = np.zeros(compared.shape, np.uint16)
+    for word in _matrix(tile["sketch"]).view(np.uint64).T:
+        differences += np.bitwise_count(word[:, None] ^ word)
+    return np.nonzero(compared & (differences <= most_differences))
 
 
 def _close_pairs(threshold: float, tile: pa.RecordBatch, compared: np.ndarray) -> Pairs:

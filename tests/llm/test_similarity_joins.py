@@ -3,9 +3,11 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablesmith.llm.embeddings import embedding_classes, hashing_shape
+from tablesmith.llm import embeddings, jaccard
+from tablesmith.llm.embeddings import embedding_classes, fit_hashing, hashing_shape
 from tablesmith.llm.jaccard import jaccard_classes
 from tablesmith.sources.inputs import inline_rows
 from tests.llm import brute_force
@@ -42,6 +44,53 @@ def test_jaccard_classes_of_texts_that_all_share_shingles(spark):
     assert_rows(result, expected_classes(rows, Fraction(3, 5), 2))
 
 
+def without_links(classes):
+    return [(doc_id, size, lowest, kept) for doc_id, size, lowest, _, kept in classes]
+
+
+def counted_work(spark, monkeypatch, module, name):
+    """Accumulators of the rows that reach a module's comparing function, and of the pairs that it is to compare."""
+    compare, rows, pairs = getattr(module, name), spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        rows.add(len(arguments[-1]))
+        pairs.add(int(arguments[-1].sum()))
+        return compare(*arguments)
+
+    monkeypatch.setattr(module, name, counting)
+    return rows, pairs
+
+
+def test_classes_are_the_same_when_links_are_not_counted(spark):
+    rows = tangled_documents()
+    result = jaccard_classes(documents(spark, rows), block_texts=8, count_links=False)
+    assert_rows(result, without_links(expected_classes(rows, Fraction(4, 5), 5)))
+
+
+def test_a_single_link_joins_groups_that_span_many_blocks(spark):
+    # Single words are the shingles. Texts of one group share 18 of 20 words, those of two at most 17 of 21.
+    common = " ".join(f"c{n}" for n in range(17))
+    texts = [f"{common} g{group} own{group}x{n}" for group in range(4) for n in range(30)]
+    # One link joins groups 0 and 1, another 1 and 2. One text hangs on a single member of group 3.
+    texts += [f"{common} g0 bridge", f"{common} g1 bridge", f"{common} g1 ford", f"{common} g2 ford"]
+    texts += [f"{common} own3x7 far", f"{common} pair one", f"{common} pair two", f"{common} all alone"]
+    rows = list(enumerate(texts))
+    expected = without_links(expected_classes(rows, Fraction(9, 10), 1))
+    assert [doc_id for doc_id, *_, kept in expected if kept] == [0, 90, 125, 127]
+    assert_rows(jaccard_classes(documents(spark, rows), 0.9, 1, block_texts=2, count_links=False), expected)
+
+
+def test_twice_the_near_copies_take_twice_the_comparisons(spark, monkeypatch):
+    _, pairs = counted_work(spark, monkeypatch, jaccard, "_similar_pairs")
+    common, work = " ".join(f"w{n}" for n in range(40)), []
+    for size in (600, 1200):
+        docs = documents(spark, [(doc_id, f"{common} end{doc_id}") for doc_id in range(size)])
+        classes = jaccard_classes(docs, block_texts=24, count_links=False)
+        assert_rows(classes.groupBy("component_id").count(), [(0, size)])
+        work.append(pairs.value - sum(work))
+    assert 0 < work[1] < 2.3 * work[0] and work[1] < 1200**2 / 20
+
+
 def cosine_linked(a, b):
     (x, x_label), (y, y_label) = a, b
     if x_label is None or x_label != y_label or not x or not y or len(x) != len(y):
@@ -71,6 +120,43 @@ def test_embedding_classes_equal_all_pairs(spark):
     )
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def leaning_vectors(rng, count):
+    """Any two have a cosine of about 0.5."""
+    return unit(unit(rng.normal(size=64)) + unit(rng.normal(size=(count, 64))))
+
+
+def vector_frame(spark, vectors):
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": list(np.float32(vectors))}
+    return spark.createDataFrame(pa.table(columns)).selectExpr("*", "0 AS label", "0 AS scope")
+
+
+def test_buckets_of_vectors_that_lean_one_way_stay_near_their_target(spark):
+    fitted = fit_hashing(vector_frame(spark, leaning_vectors(np.random.default_rng(5), 30_000)), 0.93, 0.999)
+    assert fitted.planes > hashing_shape(30_000, 0.93, 0.999)[0] and fitted.bucket_size <= 256
+    assert 1 - (1 - (1 - math.acos(0.93) / math.pi) ** fitted.planes) ** fitted.tables >= 0.999
+
+
+def test_no_hyperplanes_are_spent_on_parting_near_copies(spark):
+    copies = 1 + np.random.default_rng(6).normal(size=(3_000, 64)) * 0.001
+    assert fit_hashing(vector_frame(spark, copies), 0.93, 0.999)[:2] == hashing_shape(3_000, 0.93, 0.999)
+
+
+def test_pairs_at_the_threshold_are_found_and_few_other_vectors_fetched(spark, monkeypatch):
+    rng, (fetched, _) = np.random.default_rng(7), counted_work(spark, monkeypatch, embeddings, "_close_pairs")
+    vectors, noise = leaning_vectors(rng, 12_000), rng.normal(size=(600, 64))
+    aside = unit(noise - (noise * vectors[:600]).sum(axis=1, keepdims=True) * vectors[:600])
+    cosines = np.repeat([0.931, 0.929], [500, 100])[:, None]
+    partners = cosines * vectors[:600] + np.sqrt(1 - cosines**2) * aside
+    linked = embedding_classes(vector_frame(spark, np.vstack([vectors, partners]))).where("n_links > 0").collect()
+    assert all(row.n_links == 1 and row.vec_id % 12_000 == row.component_id < 500 for row in linked)
+    assert len(linked) >= 2 * 498
+    assert 0 < fetched.value < 12_600 * hashing_shape(12_600, 0.93, 0.999)[1] / 2
+
+
 @pytest.mark.parametrize("vectors", [0, 10**3, 10**6, 10**10])
 def test_buckets_stay_small_and_recall_high_at_every_size(vectors):
     planes, tables = hashing_shape(vectors, 0.93, 0.999)
@@ -80,4 +166,5 @@ def test_buckets_stay_small_and_recall_high_at_every_size(vectors):
 
 def test_empty_tables_have_no_classes(spark):
     assert_rows(jaccard_classes(documents(spark, [])), [])
+    assert_rows(jaccard_classes(documents(spark, []), count_links=False), [])
     assert_rows(embedding_classes(inline_rows(spark, [], EMBEDDINGS)), [])
