@@ -1,27 +1,87 @@
 """Turning a batch's keys into a filter that Spark pushes down, so that Parquet skips the data between them."""
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+from heapq import nlargest
+from itertools import pairwise
+from operator import attrgetter
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
 MOST_RANGES = 128
 
 
+class _Gap(NamedTuple):
+    """The stretch between two neighbouring keys of a batch."""
+
+    number: int
+    width: Decimal
+    below: str
+    above: str
+
+
 def around_keys(batch: DataFrame, column: str, most_ranges: int = MOST_RANGES) -> Column:
     """A condition on ``column`` that holds for every value that the batch has in it, null included, and few others.
 
-    The batch's distinct values are cut into at most ``most_ranges`` equal runs, and only their ends are collected.
+    The values are cut at their widest gaps into at most ``most_ranges`` ranges. So a batch of recent keys with a few
+    late ones, or of several distant neighbourhoods, does not cover what lies between them, however many keys it has.
     """
-    runs = batch.select(column).distinct().repartitionByRange(most_ranges, column).groupBy(F.spark_partition_id())
-    # The ends travel as the bytes of their text, which suits every type of key and needs no quoting.
-    ends = (F.hex(end(column).cast("string")) for end in (F.min, F.max))
-    found = sorted(runs.agg(*ends, F.bool_or(F.isnull(column))).collect())
-    literal = f"CAST(string(X'{{}}') AS {batch.schema[column].dataType.simpleString()})".format
+    kind = batch.schema[column].dataType
+    found = _candidates(batch.select(F.col(column).alias("key")), most_ranges)
+    keys = [key for key in found if key.text is not None]
+    literal = f"CAST(string(X'{{}}') AS {kind.simpleString()})".format
 
     def within(ranges: list[tuple[str, str]]) -> str:
         """Nested by halves, so that a row is tested against a logarithmic number of ranges."""
         hull, half = f"`{column}` >= {ranges[0][0]} AND `{column}` <= {ranges[-1][1]}", len(ranges) // 2
         return f"{hull} AND ({within(ranges[:half])} OR {within(ranges[half:])})" if half else hull
 
-    ranges = [(literal(low), literal(high)) for _, low, high, _ in found if low is not None]
-    condition = F.expr(within(ranges) if ranges else "FALSE")
-    return condition | F.isnull(column) if any(has_null for *_, has_null in found) else condition
+    condition = F.lit(False)
+    if keys:
+        gaps = (gap for gap in _gaps(keys) if gap.width > 1 or not isinstance(kind, IntegralType))
+        cuts = sorted(nlargest(most_ranges - 1, gaps, key=attrgetter("width")))
+        lows, highs = [keys[0].text, *(cut.above for cut in cuts)], [*(cut.below for cut in cuts), keys[-1].text]
+        condition = F.expr(within(list(zip(map(literal, lows), map(literal, highs)))))
+    return condition | F.isnull(column) if len(found) > len(keys) else condition
+
+
+def _candidates(keys: DataFrame, most_ranges: int) -> list[Row]:
+    """In order, the keys above the widest gaps and at the ends of each task's run: at most three for each range."""
+    tasks = min(keys.sparkSession.sparkContext.defaultParallelism, most_ranges)
+    runs = keys.distinct().repartitionByRange(tasks, "key").select(
+        "key",
+        F.spark_partition_id().alias("run"),
+        # Keys travel as the bytes of their text, which suits every type and needs no quoting.
+        F.hex(F.col("key").cast("string")).alias("text"),
+        _position(keys.schema["key"].dataType).alias("position"),
+    )
+    in_order = Window.partitionBy("run", F.isnull("key")).orderBy("key")
+    placed = runs.select(
+        *("run", F.row_number().over(in_order).alias("number"), "text", "position"),
+        F.lag("text").over(in_order).alias("below"),
+        (F.col("position") - F.lag("position").over(in_order)).alias("width"),
+        F.isnull(F.lead("text").over(in_order)).alias("is_last"),
+    )
+    ends_first = placed.orderBy(F.desc(F.col("is_last") | F.isnull("below")), F.desc("width"))
+    return sorted(ends_first.limit(2 * tasks + most_ranges).collect(), key=attrgetter("run", "number"))
+
+
+def _position(kind: DataType) -> Column:
+    """A number that grows with ``key``. It only measures gaps, so for a text the first 14 bytes will do."""
+    if isinstance(kind, NumericType):
+        return F.expr("coalesce(try_cast(key AS decimal(27)), 0)")
+    digits = "rpad(hex(substr(binary(string(key)), 1, 14)), 28, '0')"
+    high, low = (f"CAST(conv(substr({digits}, {start}, 14), 16, 10) AS decimal(17))" for start in (1, 15))
+    return F.expr(f"{high} * {1 << 56}BD + {low}")
+
+
+def _gaps(keys: list[Row]) -> list[_Gap]:
+    """The gap below each key but the lowest. That of a run's first key reaches down to the end of the run before."""
+    return [
+        _Gap(number, key.position - before.position, before.text, key.text)
+        if key.below is None
+        else _Gap(number, key.width, key.below, key.text)
+        for number, (before, key) in enumerate(pairwise(keys))
+    ]

@@ -87,6 +87,23 @@ def test_the_ranges_around_a_batch_hold_all_its_keys(spark, kind, values):
     assert_rows(table.where(around_keys(batch.limit(0), "key")), [])
 
 
+@pytest.mark.parametrize("key", ["id", "id - 9223372036854775807", "'no. ' || lpad(id, 9, '0')", "id * 1.50"])
+def test_ranges_are_cut_at_the_widest_gaps(spark, key):
+    table = spark.range(50_000).selectExpr("id", f"{key} AS key")
+    covered = table.where("id IN (3, 20000, 49999) OR id BETWEEN 10000 AND 12000 OR id BETWEEN 30000 AND 32000")
+    batch = covered.where("id % 2 = 0 OR id IN (3, 49999)")
+    assert_rows(table.where(around_keys(batch.union(batch), "key", most_ranges=5)), covered.collect())
+
+
+def test_a_few_late_keys_do_not_make_a_batch_read_all_that_lies_between(spark, store, file_bytes):
+    store.commit(replace={CLUSTERED: many(spark, "old", 50_000)})
+    before, batch = store.files(CLUSTERED), many(spark, "new", 48_000, 51_000).union(items(spark, a=5, b=20_000))
+    with only_files_with(store, CLUSTERED, [5, 20_000, *range(48_000, 50_000)]) as unread:
+        store.commit(upsert={CLUSTERED: batch})
+    assert unread >= len(before) - 5 > 10 and store.read(CLUSTERED).count() == 51_000
+    assert_rows(store.read(CLUSTERED, near=batch), batch.collect())
+
+
 def test_a_hundred_batches_leave_few_files(spark, store):
     most = 0
     for batch in range(100):
