@@ -91,15 +91,16 @@ def _new_rows(records: DataFrame, store: TableStore | None = None) -> Writes:
     nowhere = {name: F.lit(None).cast(kind) for name, kind in _PLACE.items() if name not in place}
     readable = parsed.where("readable")
 
-    def stored(table: Table, by: str | None = None) -> DataFrame:
-        return store.read(table, readable if by else None, by) if store else table.empty(records.sparkSession)
+    def stored(table: Table, near: DataFrame, by: str) -> DataFrame:
+        return store.read(table, near, by) if store else table.empty(records.sparkSession)
 
+    journals = tables.journals(readable)
     everyone, authors = _with_new_authors(readable, store)
     return {
-        JOURNALS: without_keys(tables.journals(readable), stored(JOURNALS), ["issn"]),
+        JOURNALS: without_keys(journals, stored(JOURNALS, journals, "issn"), ["issn"]),
         **authors,
         ARTICLES: readable,
-        AUTHORSHIPS: tables.new_authorships(readable, everyone, stored(AUTHORSHIPS, by="pmid"), last_asid),
+        AUTHORSHIPS: tables.new_authorships(readable, everyone, stored(AUTHORSHIPS, readable, "pmid"), last_asid),
         UNREADABLE: parsed.where("NOT readable").withColumns(nowhere),
         FAULTS: readable.selectExpr("record_no", "explode(faults) AS fault"),
     }
@@ -142,7 +143,7 @@ def merge_articles(records: DataFrame, store: TableStore) -> DataFrame:
     compared = materialize(delivered.join(stored, "pmid", "left"))
     refused = parsed.where("pmid IS NULL").selectExpr("*", "IF(readable, 'no_pmid', 'unreadable') AS reason")
     store.commit(
-        append={UNMERGED: without_keys(refused, store.read(UNMERGED), UNMERGED.key)},
+        append={UNMERGED: without_keys(refused, store.read(UNMERGED, refused, by="record_no"), UNMERGED.key)},
         upsert={CURRENT_ARTICLES: compared.where("stored IS NULL OR struct(received_at, record_no) > stored")},
     )
     return compared.selectExpr("pmid", "IF(stored IS NULL, 'inserted', 'replaced') AS change")

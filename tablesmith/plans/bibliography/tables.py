@@ -10,7 +10,7 @@ from tablesmith.operators.selection import first_per_key
 from tablesmith.plans.bibliography.records import FIELDS, NO_NAME, UNKNOWN_ISSN, UNKNOWN_TITLE, readable_records
 from tablesmith.sources.store import Table
 
-JOURNALS = Table("journals", "issn string, title string, iso_abbr string", key=("issn",))
+JOURNALS = Table("journals", "issn string, title string, iso_abbr string", key=("issn",), clustered=True)
 AUTHORS = Table(
     "authors", "aid bigint, last_name string, fore_name string, initials string, suffix string", ("aid",), serial="aid"
 )

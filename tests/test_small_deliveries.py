@@ -79,6 +79,14 @@ def test_an_append_and_a_refresh_read_only_the_files_of_their_authors(spark, sto
     assert_rows(credited, [(7, 30_001), (12_002, 30_001), (7, 30_002)])
 
 
+def test_an_append_reads_only_the_files_of_its_journals(spark, store, history):
+    known = history.selectExpr("format_string('%04d-%04d', pmid div 4, pmid % 4 * 1111) AS issn", "last_name AS title")
+    store.commit(replace={JOURNALS: known.selectExpr("*", "'A' AS iso_abbr")})
+    with only_files((store, JOURNALS, [ISSN])):
+        append_publications(records(spark, 1, record(1, "Jan", "Ash")), store)
+    assert_rows(store.read(JOURNALS).where("iso_abbr IS DISTINCT FROM 'A'").select("issn"), [("0000-0000",)])
+
+
 def test_a_batch_of_monthly_facts_reads_only_the_files_of_its_authors(spark, store, tmp_path, history):
     facts = inline_rows(spark, [(ISSN, 1975, month, 2_000, 1_000) for month in (1, 2)], jobs.MONTHLY_FACTS.schema)
     kept = dict.fromkeys((jobs.DATED_ARTICLES, jobs.CREDITS, jobs.CREDITS_BY_AUTHOR), history)
