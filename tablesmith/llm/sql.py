@@ -1,4 +1,4 @@
-"""What deduplication and search return, stated in DuckDB SQL over the corpus tables. Tests compare the two."""
+"""What deduplication, the secret scan and search return, in DuckDB SQL over the corpus tables. Tests compare the two."""
 
 # Each of ``nodes`` with its number of ``links`` and the lowest id that they lead to.
 _CLASSES = """
@@ -62,6 +62,42 @@ FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
 
+_NAMES = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in "password|passwd|secret|token|api_?key")
+
+# A match ends where the matches so far and the stretches before them do, laid end to end.
+SECRET_SCAN = rf"""
+WITH rules(number, kind, pattern, min_length, min_entropy) AS (VALUES
+    (1, 'assign', '(?:{_NAMES})["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 12, 0),
+    (2, 'access', '(AKIA[A-Z0-9]+)', 18, 0),
+    (3, 'hex', '([0-9a-f]+)', 16, 0),
+    (4, 'private_key', '(-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]+-----)?)', 1, 0),
+    (5, 'jwt', '(eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)', 30, 0),
+    (6, 'github', '((?:gh[oprsu]|github_pat)_\w+)', 40, 0),
+    (7, 'slack', '(xox[abprs]-[A-Za-z0-9-]+)', 24, 0),
+    (8, 'stripe', '([rs]k_live_[A-Za-z0-9]+)', 32, 0),
+    (9, 'google', '(AIza[\w-]+)', 39, 0),
+    (10, 'bearer', 'Bearer +([\w.~+/-]+=*)', 20, 3.5),
+    (11, 'url_password', '://[^\x20\x09-\x0D/:@]+:([^\x20\x09-\x0D/@]+@)', 4, 0)
+), matches AS (
+    SELECT doc_id, number, kind, min_length, min_entropy, generate_subscripts(found, 1) AS place,
+        unnest(found) AS whole, unnest(regexp_extract_all(text, pattern, 1)) AS secret,
+        unnest(regexp_split_to_array(text, pattern)[:len(found)]) AS before
+    FROM (SELECT *, regexp_extract_all(text, pattern) AS found FROM documents, rules)
+    WHERE found <> []
+), spans AS (
+    SELECT doc_id, number, sum(length(before || whole)) OVER (PARTITION BY doc_id, kind ORDER BY place) AS stop,
+        stop - length(whole) AS start, concat_ws(':', kind, start, stop) AS span
+    FROM matches
+    QUALIFY CASE WHEN length(secret) >= min_length THEN list_entropy(split(secret, '')) >= min_entropy END
+)
+SELECT doc_id, count(*) FILTER (number = 1) AS n_assign, count(*) FILTER (number = 2) AS n_access,
+    count(*) FILTER (number = 3) AS n_hex,
+    sha256(coalesce(string_agg(span, ',' ORDER BY start, number) FILTER (number <= 3), '')) AS base_sha256,
+    coalesce(string_agg(span, ',' ORDER BY start, number), '') AS spans
+FROM documents LEFT JOIN spans USING (doc_id)
+GROUP BY doc_id
+"""
+
 _TERMS = r"'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
 
 RANKED_SEARCH = f"""

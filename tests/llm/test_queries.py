@@ -17,6 +17,7 @@ STATED_IN_SQL = {
     queries.jaccard_duplicates: sql.JACCARD_DUPLICATES,
     queries.jaccard_link_counts: sql.JACCARD_LINK_COUNTS,
     queries.substring_dedup: sql.SUBSTRING_DEDUP,
+    queries.secret_scan: sql.SECRET_SCAN,
     queries.ranked_search: sql.RANKED_SEARCH,
 }
 
