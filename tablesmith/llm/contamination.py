@@ -90,9 +90,10 @@ def find_leaks(
     """One row per document and item of ``benchmark (item_id, text)`` that it leaks.
 
     ``n_passages`` counts the item's distinct passages found, ``edits`` is the distance of the closest, and ``short``
-    tells whether the item is. Tasks cut the items into pieces, which are indexed and broadcast in blocks of about
-    ``block_chars`` characters. Each block takes one scan of the documents, which are never shuffled. Rows with the same
-    id, or with none, count as one document or item.
+    tells whether the item is. Tasks cut the items into pieces, which are broadcast in blocks of about ``block_chars``
+    characters. Each block takes one scan of the documents, which are never shuffled. The scanning tasks index the block
+    themselves, since its index is some eight times as large. Rows with the same id, or with none, count as one document
+    or item.
 
     An empty table gives no rows, and other columns are ignored. A text is never cut: its task holds it whole, in memory
     proportional to its length.
@@ -100,9 +101,9 @@ def find_leaks(
     spark, texts = docs.sparkSession, text_rows(docs)
     found = [inline_rows(spark, [], _LEAKS)]
     for block in _blocks(benchmark, rule, block_chars):
-        indexes = spark.sparkContext.broadcast({own.q: tuple(_build_index(some, own)) for own, some in block.items()})
-        found.append(materialize(texts.mapInArrow(partial(_search, indexes, rule), _LEAKS)))
-        indexes.destroy()
+        shared = spark.sparkContext.broadcast(block)
+        found.append(materialize(texts.mapInArrow(partial(_search, shared, rule), _LEAKS)))
+        shared.destroy()
     measures = [F.count_distinct("passage").alias("n_passages"), *(F.min(own).alias(own) for own in ("edits", "short"))]
     return union_all(found).groupBy("doc_id", "item_id").agg(*measures)
 
@@ -142,20 +143,26 @@ def _pieces(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({"item_id": chunk["item_id"].take(rows), "piece": pieces, "chars": ends - starts})
 
 
-def _blocks(benchmark: DataFrame, rule: LeakRule, block_chars: int) -> Iterator[dict[LeakRule, list[tuple]]]:
-    """One block of ``(item_id, piece)`` at a time, sorted under the rule that suits each."""
+def _blocks(benchmark: DataFrame, rule: LeakRule, block_chars: int) -> Iterator[pa.Table]:
+    """One block of ``(item_id, piece, chars)`` at a time."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
     pieces = items.mapInArrow(partial(_pieces, rule), "item_id bigint, piece binary, chars bigint")
     pieces = materialize(pieces.distinct())
     count = -(-(pieces.agg(F.sum("chars")).first()[0] or 0) // block_chars)
     for number in range(count):
-        block = defaultdict(list)
-        for item_id, piece, chars in pieces.where(F.pmod(F.xxhash64("piece"), F.lit(count)) == number).collect():
-            block[rule.suited_to(min(chars, rule.passage_chars))].append((item_id, bytes(piece)))
-        if block:
+        # The id takes part, so that not even one text under a third of all ids swells a block.
+        if len(block := pieces.where(F.pmod(F.xxhash64("item_id", "piece"), F.lit(count)) == number).toArrow()):
             yield block
 
 
+def _indexes(block: pa.Table, rule: LeakRule) -> dict[LeakRule, _Index]:
+    """A block's pieces, each indexed under the rule that suits its length."""
+    suited = defaultdict(list)
+    for item_id, piece, chars in zip(*block.to_pydict().values()):
+        suited[rule.suited_to(min(chars, rule.passage_chars))].append((item_id, piece))
+    return {own: _build_index(pieces, own) for own, pieces in suited.items()}
+
+
 def _build_index(pieces: Sequence[tuple[int | None, bytes]], rule: LeakRule) -> _Index:
     items = defaultdict(set)
     for item_id, piece in pieces:
@@ -181,10 +188,11 @@ def _build_index(pieces: Sequence[tuple[int | None, bytes]], rule: LeakRule) ->
 
 
 def _search(shared: Broadcast, rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    indexes = _indexes(shared.value, rule)
     for chunk in chunks(batches, 2 * CHUNK_BYTES):
         folded = folded_characters(chunk["text"])
-        for q, index in shared.value.items():
-            yield from _leaks(_Index(*index), replace(rule, q=q), chunk["doc_id"], *folded)
+        for own, index in indexes.items():
+            yield from _leaks(index, own, chunk["doc_id"], *folded)
 
 
 def _leaks(

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from tablesmith.llm import contamination
 from tablesmith.llm.contamination import LeakRule, find_leaks, flag_contaminated
 from tablesmith.sources.inputs import inline_rows
 from tests.llm.brute_force import closest_occurrence
@@ -71,6 +72,14 @@ def test_passages_of_long_and_repeated_items_count_once_across_blocks(spark):
     assert_rows(found, [(1, 1, 8921, 0, False), (2, 2, 3, 0, False)])
 
 
+def test_one_text_under_many_ids_is_spread_over_the_blocks(spark):
+    item = "".join(random.Random(12).choices("abcdefgh", k=100))
+    items = benchmark(spark, [(item_id, item) for item_id in range(300)])
+    assert max(len(block) for block in contamination._blocks(items, LeakRule(), 10_000)) < 130
+    found = find_leaks(documents(spark, [(1, item)]), items, block_chars=10_000)
+    assert_rows(found, [(1, item_id, 21, 0, False) for item_id in range(300)])
+
+
 def test_odd_rows(spark):
     rng = random.Random(8)
     item, long = prose(rng, 14)[:60], prose(rng, 150_000)
