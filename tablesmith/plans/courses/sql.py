@@ -1,4 +1,4 @@
-"""What the course checks return, stated in DuckDB SQL over the input tables. Tests compare the two."""
+"""What the course queries return, stated in DuckDB SQL over the input tables. Tests compare the two."""
 
 _INSERTS = """
 inserts AS (
@@ -53,6 +53,130 @@ SELECT target, row_number() OVER (PARTITION BY target ORDER BY change_id) AS log
 FROM accepted
 """
 
+QUARANTINE_BAD_INSERTS = f"""
+WITH {UNDER_ALL_RULES}, filled AS (
+    SELECT module_number, max(change_id) AS filled_by FROM accepted WHERE target = 'link' GROUP BY 1 HAVING count(*) = 5
+)
+SELECT change_id, target, CASE
+    WHEN target = 'author' AND email NOT LIKE '%_@__%.__%' THEN 'bad_email'
+    WHEN target = 'link' AND filled_by < change_id THEN 'module_full'
+    WHEN own_key IS NULL OR (target = 'author' AND author_name || email || affiliation IS NULL)
+        OR (target = 'module' AND title || length_min IS NULL) THEN 'missing_value'
+    WHEN taken_by < change_id THEN 'duplicate_key'
+    ELSE 'unknown_reference'
+END AS reason
+FROM inserts
+LEFT JOIN (SELECT change_id, own_key FROM keyed) USING (change_id)
+LEFT JOIN (SELECT target, own_key, change_id AS taken_by FROM accepted) USING (target, own_key)
+LEFT JOIN filled USING (module_number)
+WHERE taken_by IS DISTINCT FROM change_id
+"""
+
+# Whether a row meets the rules that need no look at the tables.
+_SOUND = """(CASE target
+    WHEN 'author' THEN aid IS NOT NULL AND author_name IS NOT NULL AND email LIKE '%_@__%.__%'
+        AND affiliation IN ('PT', 'FT', 'Contract')
+    WHEN 'module' THEN module_number IS NOT NULL AND title IS NOT NULL AND length_min IS NOT NULL
+    WHEN 'link' THEN aid IS NOT NULL AND module_number IS NOT NULL
+END IS TRUE)"""
+
+# A row takes one of the ``room`` places of a resource or, with no room, needs it taken. Every statement is judged
+# against the earlier ones' outcomes again and again, until none changes.
+INSERT_WHOLE_STATEMENTS = f"""
+WITH RECURSIVE {_INSERTS}, claims AS MATERIALIZED (
+    SELECT statement_id, change_id, turn, {_SOUND} AS sound, unnest(CASE target
+        WHEN 'author' THEN [('author ' || aid, 1)]
+        WHEN 'module' THEN [('module ' || module_number, 1)]
+        ELSE [('author ' || aid, 0), ('module ' || module_number, 0), ('place on ' || module_number, 5),
+            ('link ' || aid || ' ' || module_number, 1)]
+    END::STRUCT(resource VARCHAR, room INT)[], recursive := TRUE)
+    FROM (SELECT *, min(change_id) OVER (PARTITION BY statement_id) AS turn FROM inserts)
+), outcomes(statement_id, failed_change_id) USING KEY (statement_id) AS (
+    SELECT statement_id, min(change_id) FILTER (NOT sound) FROM claims GROUP BY 1
+    UNION ALL
+    SELECT statement_id, min(change_id) FILTER (NOT sound OR if(room = 0, taken = 0, taken > room)) AS failing
+    FROM (
+        SELECT *, count(*) FILTER (room > 0) OVER (PARTITION BY resource, turn ORDER BY change_id)
+            + count(*) FILTER (room > 0 AND failed_change_id IS NULL) OVER (PARTITION BY resource ORDER BY turn)
+            - count(*) FILTER (room > 0 AND failed_change_id IS NULL) OVER (PARTITION BY resource, turn) AS taken
+        FROM claims JOIN recurring.outcomes USING (statement_id)
+    )
+    GROUP BY statement_id, failed_change_id
+    HAVING failing IS DISTINCT FROM failed_change_id
+)
+SELECT statement_id, count(*) AS row_count, failed_change_id IS NULL AS committed, failed_change_id
+FROM inserts JOIN outcomes USING (statement_id)
+GROUP BY statement_id, failed_change_id
+"""
+
+# Ends in ``lives``: each author and module that gets stored, ``until`` the delete that removes it, if any.
+_LIVES = f"""changes AS (
+    SELECT DISTINCT *, {_SOUND} AS sound FROM course_changes
+), lives AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT *, if(target = 'author', aid::VARCHAR, module_number) AS own_key, min(change_id)
+            FILTER (action = 'delete') OVER (PARTITION BY target, own_key ORDER BY change_id DESC) AS until
+        FROM changes
+        WHERE target IN ('author', 'module')
+    )
+    WHERE action = 'insert' AND sound
+    QUALIFY change_id = min(change_id) OVER (PARTITION BY target, own_key, until)
+)"""
+
+# Ends in ``remaining``: the rows that all inserts and deletes leave. Links are judged until no verdict changes.
+AFTER_ALL_CHANGES = f"""{_LIVES}, offers AS MATERIALIZED (
+    SELECT l.change_id, l.aid, l.module_number, least(a.until, m.until) AS until
+    FROM changes l
+    JOIN lives a ON a.target = 'author' AND a.aid = l.aid AND a.change_id < l.change_id
+    JOIN lives m ON m.target = 'module' AND m.module_number = l.module_number AND m.change_id < l.change_id
+    WHERE l.action = 'insert' AND l.target = 'link' AND (least(a.until, m.until) < l.change_id) IS NOT TRUE
+), verdicts(change_id, admitted) USING KEY (change_id) AS (
+    SELECT change_id, FALSE FROM offers
+    UNION ALL
+    SELECT o.change_id, NOT o.admitted
+    FROM (SELECT * FROM offers JOIN recurring.verdicts USING (change_id)) o
+    LEFT JOIN (SELECT * FROM offers JOIN recurring.verdicts USING (change_id) WHERE admitted) held
+        ON held.module_number = o.module_number AND held.change_id < o.change_id
+        AND coalesce(held.until, o.change_id) >= o.change_id
+    GROUP BY o.change_id, o.admitted
+    HAVING o.admitted <> (count(held.aid) < 5 AND count(*) FILTER (held.aid = o.aid) = 0)
+), remaining AS (
+    SELECT change_id, target, aid, author_name FROM lives WHERE target = 'author' AND until IS NULL
+    UNION ALL BY NAME
+    SELECT change_id, target, module_number, title, length_min FROM lives WHERE target = 'module' AND until IS NULL
+    UNION ALL BY NAME
+    SELECT change_id, 'link' AS target, aid, module_number
+    FROM offers JOIN verdicts USING (change_id)
+    WHERE admitted AND until IS NULL
+)"""
+
+MODULE_ROSTERS = f"""
+WITH RECURSIVE {AFTER_ALL_CHANGES}, named AS (
+    SELECT l.module_number, aid, a.author_name
+    FROM remaining l JOIN remaining a USING (aid)
+    WHERE l.target = 'link' AND a.target = 'author'
+)
+SELECT module_number, title, length_min, count(aid)::INT AS author_count,
+    coalesce(list(aid ORDER BY aid) FILTER (aid IS NOT NULL), []) AS aids,
+    coalesce(list(author_name ORDER BY aid) FILTER (aid IS NOT NULL), []) AS author_names
+FROM (SELECT module_number, title, length_min FROM remaining WHERE target = 'module')
+LEFT JOIN named USING (module_number)
+GROUP BY ALL
+"""
+
+UPDATE_COURSE_AUTHORS = f"""
+WITH {_LIVES}, updates AS (
+    SELECT aid, count(*) FILTER (sound) AS applied, count(*) FILTER (NOT sound) AS refused,
+        max(change_id) FILTER (sound) AS last_applied
+    FROM changes
+    WHERE action = 'update' AND target = 'author'
+    GROUP BY aid
+)
+SELECT c.aid, c.author_name, c.email, c.affiliation, coalesce(applied, 0) AS applied, coalesce(refused, 0) AS refused
+FROM lives a LEFT JOIN updates USING (aid) JOIN changes c ON c.change_id = coalesce(last_applied, a.change_id)
+WHERE a.target = 'author' AND a.until IS NULL
+"""
+
 CHECK_REQUIRED_VALUES = f"""
 WITH {_INSERTS}, gaps AS (
     SELECT change_id, target, unnest([

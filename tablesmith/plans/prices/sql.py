@@ -1,4 +1,74 @@
-"""What the order-free price queries return, stated in DuckDB SQL over the input tables. Tests compare the two."""
+"""What the price queries return, stated in DuckDB SQL over the input tables. Tests compare the two."""
+
+
+def committed_requests(line_condition: str) -> str:
+    """Recursive table expressions that end in ``commits``: the requests that commit, with the prices that they leave.
+
+    Every request is judged against the earlier ones' verdicts again and again. Only the verdicts of one walk in order
+    can no longer change.
+    """
+    return f"""requests AS (
+    SELECT DISTINCT * FROM price_requests
+), viable AS MATERIALIZED (
+    SELECT r.*, t.unit_price AS track_start, i.unit_price AS line_start
+    FROM requests r JOIN tracks t USING (track_id) JOIN invoice_items i USING (invoice_line_id)
+    WHERE amount + t.unit_price + i.unit_price IS NOT NULL AND {line_condition}
+), verdicts(request_id, committed) USING KEY (request_id) AS (
+    SELECT request_id, TRUE FROM viable
+    UNION ALL
+    SELECT request_id, NOT committed
+    FROM (SELECT *, if(committed, amount, 0) AS added FROM viable JOIN recurring.verdicts USING (request_id))
+    QUALIFY committed <> (amount - added + least(
+        track_start + sum(added) OVER (PARTITION BY track_id ORDER BY request_id),
+        line_start + sum(added) OVER (PARTITION BY invoice_line_id ORDER BY request_id)
+    ) >= 0)
+), commits AS (
+    SELECT viable.*, requested_at::DATE AS change_date, row_number() OVER (ORDER BY request_id) AS change_id,
+        (track_start + sum(amount) OVER (PARTITION BY track_id ORDER BY request_id))::DECIMAL(18, 2) AS track_price,
+        (line_start + sum(amount) OVER (PARTITION BY invoice_line_id ORDER BY request_id))::DECIMAL(18, 2) AS line_price
+    FROM viable JOIN verdicts USING (request_id)
+    WHERE committed
+)"""
+
+
+ON_ANY_LINE = committed_requests("TRUE")
+ON_OWN_LINES = committed_requests("i.track_id = r.track_id")
+
+ADJUST_PRICES = f"""
+WITH RECURSIVE {ON_ANY_LINE}
+SELECT request_id, change_id IS NOT NULL AS committed, track_price, line_price, change_id
+FROM requests LEFT JOIN commits USING (request_id)
+"""
+
+ADJUST_OWN_LINES = f"""
+WITH RECURSIVE {ON_OWN_LINES}
+SELECT 'track' AS kind, track_id AS id, track_start AS old_price, arg_max(track_price, change_id) AS new_price,
+    count(*) AS commits
+FROM commits
+GROUP BY ALL
+UNION ALL
+SELECT 'line', invoice_line_id, line_start, arg_max(line_price, change_id), count(*) FROM commits GROUP BY ALL
+"""
+
+PRICE_CHANGE_JOURNAL = f"WITH RECURSIVE {ON_ANY_LINE} SELECT change_id, track_id, amount, change_date FROM commits"
+
+RECONCILE_PRICES = f"""
+WITH RECURSIVE {ON_ANY_LINE}
+SELECT 'tracks' AS table_name, (SELECT count(*) FROM tracks) AS row_count, count(DISTINCT track_id) AS journaled_rows,
+    0::BIGINT AS mismatches
+FROM commits
+UNION ALL
+SELECT 'invoice_items', (SELECT count(*) FROM invoice_items), count(DISTINCT invoice_line_id), 0 FROM commits
+"""
+
+TRACK_PRICE_HISTORY = f"""
+WITH RECURSIVE {ON_ANY_LINE}
+SELECT track_id, date_trunc('month', change_date)::DATE AS month, count(*) AS changes,
+    sum(amount)::DECIMAL(18, 2) AS net_amount,
+    (track_start + sum(sum(amount)) OVER (PARTITION BY track_id ORDER BY month))::DECIMAL(18, 2) AS closing_price
+FROM commits
+GROUP BY track_id, track_start, month
+"""
 
 UPDATE_PRICES_BY_KEY = """
 SELECT track_id, unit_price AS old_price, (unit_price + coalesce(sum(amount), 0))::DECIMAL(18, 2) AS new_price,

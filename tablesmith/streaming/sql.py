@@ -1,6 +1,7 @@
 """What the streams end up with, stated in DuckDB SQL over the input tables. Tests compare the two."""
 
-from tablesmith.plans.courses.sql import UNDER_ALL_RULES
+from tablesmith.plans.courses.sql import AFTER_ALL_CHANGES, UNDER_ALL_RULES
+from tablesmith.plans.prices.sql import ON_OWN_LINES
 from tablesmith.plans.tags.sql import FILES
 
 STREAM_GUARDED_INGEST = f"""
@@ -10,6 +11,16 @@ WITH {UNDER_ALL_RULES}, logged AS (
 SELECT change_id, target, log_id IS NOT NULL AS accepted, log_id FROM inserts LEFT JOIN logged USING (change_id)
 """
 
+STREAM_COURSE_CHANGES = f"""
+WITH RECURSIVE {AFTER_ALL_CHANGES}
+SELECT change_id, target, aid, module_number FROM remaining
+"""
+
+STREAM_PRICE_ADJUSTMENTS = f"""
+WITH RECURSIVE {ON_OWN_LINES}
+SELECT request_id, track_id, amount, track_price, line_price FROM commits
+"""
+
 STREAM_AUTHOR_CAP = """
 WITH pairs AS (
     SELECT module_number, aid, min(change_id) AS change_id

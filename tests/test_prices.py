@@ -12,6 +12,11 @@ from tests.samples import START, price_tables
 from tests.support import as_dicts, assert_matches_sql, assert_rows, bytes_added, frame, only_files_with, read_rows
 
 STATED_IN_SQL = {
+    queries.adjust_prices: sql.ADJUST_PRICES,
+    queries.adjust_own_lines: sql.ADJUST_OWN_LINES,
+    queries.price_change_journal: sql.PRICE_CHANGE_JOURNAL,
+    queries.reconcile_prices: sql.RECONCILE_PRICES,
+    queries.track_price_history: sql.TRACK_PRICE_HISTORY,
     queries.update_prices_by_key: sql.UPDATE_PRICES_BY_KEY,
     queries.check_price_requests: sql.CHECK_PRICE_REQUESTS,
 }

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tablesmith.plans.bibliography.tables import AUTHORSHIPS
 from tablesmith.plans.courses import tables as courses
+from tablesmith.plans.courses.sql import UPDATE_COURSE_AUTHORS
 from tablesmith.plans.media.discount import INVOICES
 from tablesmith.plans.prices import book
 from tablesmith.plans.prices.queries import INPUTS
@@ -22,6 +23,9 @@ from tests.support import assert_matches_sql, assert_rows, read_rows, write_rows
 
 STATED_IN_SQL = {
     queries.stream_guarded_ingest: sql.STREAM_GUARDED_INGEST,
+    queries.stream_course_changes: sql.STREAM_COURSE_CHANGES,
+    queries.stream_author_updates: UPDATE_COURSE_AUTHORS,
+    queries.stream_price_adjustments: sql.STREAM_PRICE_ADJUSTMENTS,
     queries.stream_author_cap: sql.STREAM_AUTHOR_CAP,
     queries.stream_daily_requests: sql.STREAM_DAILY_REQUESTS,
     queries.stream_volume_discount: sql.STREAM_VOLUME_DISCOUNT,
