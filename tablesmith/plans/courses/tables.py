@@ -18,6 +18,7 @@ from tablesmith.plans.courses.replay import judge_changes
 from tablesmith.plans.courses.rules import ALL_RULES, KEYS, LOOKED_UP_BY, PARENTS, Rules, is_insert, keyed_changes
 from tablesmith.plans.courses.statements import judge_statements
 from tablesmith.session import run_together
+from tablesmith.sources.copies import SortedCopy
 from tablesmith.sources.inputs import SCHEMAS, inline_rows
 from tablesmith.sources.scratch import frees_scratch, materialize
 from tablesmith.sources.store import Table, TableStore, Writes
@@ -37,6 +38,8 @@ TARGETS = {
     target: Table(target, f"change_id bigint, {own}", (LOOKED_UP_BY[target], *_BY_CHANGE), clustered=True)
     for target, own in _TARGET_COLUMNS.items()
 }
+# Links are clustered by module, so those of a deleted author can be anywhere. The jobs that delete look them up here.
+LINKS_BY_AUTHOR = Table("link_by_author", _TARGET_COLUMNS["link"], KEYS["link"], clustered=True)
 LOGS = {target: Table(f"{target}_log", _LOG_COLUMNS, key=("log_id",), serial="log_id") for target in TARGETS}
 ACCEPTED = Table("accepted_changes", "change_id bigint, target string, links_removed bigint", _BY_CHANGE)
 QUARANTINE = Table("quarantine", f"{SCHEMAS['course_changes']}, reason string", _BY_CHANGE)
@@ -88,13 +91,15 @@ def apply_changes(changes: DataFrame, store: TableStore, rules: Rules = ALL_RULE
     """Apply inserts and cascading deletes in order. Accepted inserts are logged, also those deleted again."""
     create_tables(store, rules)
     outlines = _fresh(rules.outline(changes), store)
-    stored, is_new = read_targets(store, near=outlines), not any(map(store.files, TARGETS.values()))
-    # Links are clustered by module, so those of a deleted author can be anywhere.
-    if not is_new and not keyed_changes(outlines, "delete", "author").isEmpty():
-        stored["link"] = store.read(TARGETS["link"])
-    verdicts, removed = judge_changes(outlines, stored, rules)
-    deletes = {} if is_new else _per_target(TARGETS, materialize(removed))
-    store.commit(append=_appends(_with_values(verdicts, changes), store, audit=True), delete=deletes)
+    if not any(map(store.files, TARGETS.values())):
+        verdicts, _ = judge_changes(outlines, read_targets(store), rules)
+        store.commit(append=_appends(_with_values(verdicts, changes), store, audit=True))
+        return
+    by_author = SortedCopy(store, LINKS_BY_AUTHOR, TARGETS["link"])
+    verdicts, removed = judge_changes(outlines, _within_reach(store, outlines, by_author), rules)
+    judged, removed = run_together(store.spark, partial(_with_values, verdicts, changes), partial(materialize, removed))
+    copied = by_author.catching_up(judged.where("survives AND target = 'link'"))
+    store.commit(append={**_appends(judged, store, audit=True), **copied}, delete=_per_target(TARGETS, removed))
 
 
 def import_rows(changes: DataFrame, store: TableStore) -> None:
@@ -114,9 +119,10 @@ def import_rows(changes: DataFrame, store: TableStore) -> None:
 def delete_batch(changes: DataFrame, store: TableStore) -> None:
     """Apply all deletes of authors and modules at once, each together with its links. Only their files are written."""
     deletes = materialize(changes.where("action = 'delete'"))
-    stored = {**read_targets(store, near=deletes), "link": store.read(TARGETS["link"])}
+    by_author = SortedCopy(store, LINKS_BY_AUTHOR, TARGETS["link"])
     keys = (keyed_changes(deletes, "delete", parent).select(key) for parent, key in PARENTS.items())
-    store.commit(delete={TARGETS[target]: rows for target, rows in cascade_delete(stored, *keys).items()})
+    lost = cascade_delete(_within_reach(store, deletes, by_author), *keys)
+    store.commit(append=by_author.catching_up(), delete={TARGETS[target]: rows for target, rows in lost.items()})
 
 
 def stored_rows(store: TableStore) -> DataFrame:
@@ -157,6 +163,15 @@ def _fresh(changes: DataFrame, store: TableStore) -> DataFrame:
     return materialize(unseen(changes.distinct(), seen, "change_id"))
 
 
+def _within_reach(store: TableStore, changes: DataFrame, by_author: SortedCopy) -> dict[str, DataFrame]:
+    """``read_targets`` near some changes, and near every module to which an author that they delete has been linked."""
+    deleted = keyed_changes(changes, "delete", "author")
+    linked = with_keys(by_author.near(deleted), deleted, ["aid"]).select("module_number")
+    near = {"author": changes, "module": changes, "link": changes.select("module_number").union(linked)}
+    reads = (partial(store.read, table, near[target]) for target, table in TARGETS.items())
+    return dict(zip(TARGETS, run_together(store.spark, *reads)))
+
+
 def _with_values(verdicts: DataFrame, changes: DataFrame) -> DataFrame:
     """The judged changes in full. Deliveries of one id are equal, so one shuffle serves to fold and to join them."""
     return materialize(changes.dropDuplicates(["change_id"]).join(verdicts, "change_id"))

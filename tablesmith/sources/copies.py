@@ -8,17 +8,22 @@ from tablesmith.sources.store import Table, TableStore, Writes
 
 
 class SortedCopy:
-    """The clustered ``table`` in ``store``, which repeats some columns of ``source``, its ``serial`` id among them.
+    """The clustered ``table`` in ``store``, which repeats some columns of ``source``.
 
-    The copy may lag behind, since rows beyond its last id are read from the source. So a job that adds rows to the
-    source need not know of the copy. Rows deleted from the source stay in it, and a job that replaces the source must
-    clear it.
+    The copy may lag behind, since the rows that it lacks are read from the source. So a job that adds rows to the
+    source need not know of the copy. Rows deleted from the source stay in it.
+
+    Of a frame, it lacks the rows beyond its last ``serial`` id, and a job that replaces those must clear it. Of a table
+    in the same store, which needs no rising id, it lacks the files written since; it may then hold a row twice.
     """
 
-    def __init__(self, store: TableStore, table: Table, source: DataFrame):
+    def __init__(self, store: TableStore, table: Table, source: DataFrame | Table):
         store.create(table)
-        self._store, self._table = store, table
-        self._missing = source.where(F.col(table.serial) > store.last_id(table)).select(*table.schema.names)
+        if isinstance(source, Table):
+            missing = store.read_since(source, store.version_of(table))
+        else:
+            missing = source.where(F.col(table.serial) > store.last_id(table))
+        self._store, self._table, self._missing = store, table, missing.select(*table.schema.names)
 
     def near(self, batch: DataFrame) -> DataFrame:
         """At least the rows that agree with a row of ``batch`` in the first column of the copy's key."""

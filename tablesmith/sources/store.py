@@ -74,6 +74,7 @@ class _Entry:
     files: Files = field(default_factory=dict)
     ids_given: int = 0
     label: str | None = None
+    version: int = 0
 
     @classmethod
     def empty(cls, table: Table, schema: StructType) -> "_Entry":
@@ -123,6 +124,10 @@ class TableStore:
         """The label of the last commit that wrote to a table."""
         return self._entry(table).label
 
+    def version_of(self, table: Table) -> int:
+        """The number of the last commit that wrote to a table; 0 if none has since it was created or cleared."""
+        return self._entry(table).version
+
     def files(self, table: Table) -> Files:
         """The files that hold a table's rows."""
         return dict(self._entry(table).files)
@@ -205,7 +210,7 @@ class TableStore:
 
     def _change(self, entry: _Entry, modes: Mapping[str, DataFrame], label: str | None) -> _Entry:
         """Write the files that a table's changes call for, and return its new entry."""
-        entry = replace(entry, ids_given=self._last_id(entry), label=label)
+        entry = replace(entry, ids_given=self._last_id(entry), label=label, version=self._version + 1)
         added = [modes[mode] for mode in ("replace", "append") if mode in modes]
         if keyed := {mode: modes[mode] for mode in ("upsert", "delete") if mode in modes}:
             with scratch_scope(self.spark):

@@ -24,6 +24,10 @@ from tests.support import (
 STATED_IN_SQL = {
     queries.create_course_tables: sql.CREATE_COURSE_TABLES,
     queries.audit_inserts: sql.AUDIT_INSERTS,
+    queries.quarantine_bad_inserts: sql.QUARANTINE_BAD_INSERTS,
+    queries.insert_whole_statements: sql.INSERT_WHOLE_STATEMENTS,
+    queries.module_rosters: sql.MODULE_ROSTERS,
+    queries.update_course_authors: sql.UPDATE_COURSE_AUTHORS,
     queries.check_required_values: sql.CHECK_REQUIRED_VALUES,
     queries.check_emails: sql.CHECK_EMAILS,
     queries.check_primary_keys: sql.CHECK_PRIMARY_KEYS,
@@ -140,6 +144,23 @@ def test_a_deleted_author_loses_its_links_in_whatever_files_they_lie(spark, fill
     assert [rows.count() for rows in tables.read_targets(filled).values()] == [9_999, 9_999, 39_992]
 
 
+@pytest.mark.parametrize("job", [tables.apply_changes, tables.delete_batch])
+def test_deleting_an_author_reads_only_the_files_of_its_links(spark, filled, job):
+    steps = [("delete", "author", 2, None), ("insert", "link", 5_000, "9000"), ("delete", "author", 5_000, None)]
+    first, link, last = (frame(spark, "course_changes", [row]) for row in scripted(steps))
+    job(first, filled)
+    # This job knows nothing of the links by author.
+    tables.insert_rows(link, filled)
+    with (
+        only_files_with(filled, tables.TARGETS["link"], ["4997", "4998", "4999", "5000", "9000"]) as unread_links,
+        only_files_with(filled, tables.LINKS_BY_AUTHOR, [5_000]) as unread_copies,
+    ):
+        job(last, filled)
+    links = filled.read(tables.TARGETS["link"])
+    assert unread_links > 3 and unread_copies > 0
+    assert_rows(links.selectExpr("count(*)", "count_if(aid IN (2, 5000))"), [(39_993, 0)])
+
+
 def test_a_batch_of_deletes_writes_only_the_files_that_lose_rows(spark, filled):
     before = {table: filled.files(table) for table in tables.TARGETS.values()}
     steps = [("delete", "author", 2, None), ("delete", "module", None, "0001"), ("delete", "author", None, None)]
