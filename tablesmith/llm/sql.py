@@ -1,4 +1,4 @@
-"""What deduplication, the secret scan and search return, in DuckDB SQL over the corpus tables. Tests compare the two."""
+"""What deduplication, secret scans and search return, in DuckDB SQL over the corpus tables. Tests compare the two."""
 
 # Each of ``nodes`` with its number of ``links`` and the lowest id that they lead to.
 _CLASSES = """
