@@ -76,8 +76,17 @@ class Winnowing:
         schema = "doc_id bigint, runs array<struct<start: int, count: int, offset: int>>"
         return shared_postings(texts, anchor_postings, expected, _list_runs, schema)
 
-    def excerpts(self, texts: DataFrame, runs: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
-        """``(doc_id, start, offset, excerpt)`` for each run, with the bytes of the units that its windows cover."""
+    def excerpts(
+        self,
+        texts: DataFrame,
+        runs: DataFrame,
+        split: Callable[[pa.Array], Words],
+        thin: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda excerpts: excerpts,
+    ) -> DataFrame:
+        """``(doc_id, start, offset, excerpt)`` for each run, with the bytes of the units that its windows cover.
+
+        ``thin`` may drop rows from each batch of them before it leaves its task.
+        """
 
         def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
@@ -88,7 +97,7 @@ class Winnowing:
                 places = pa.record_batch({"doc_id": chunk["doc_id"].take(row), "start": start, "offset": offset})
                 for turn, some in enumerate(batched(spans, _RUNS_PER_BATCH)):
                     cut = pa.array([units.data[begin:end] for begin, end in some], pa.binary())
-                    yield places.slice(turn * _RUNS_PER_BATCH, len(cut)).append_column("excerpt", cut)
+                    yield thin(places.slice(turn * _RUNS_PER_BATCH, len(cut)).append_column("excerpt", cut))
 
         schema = "doc_id bigint, start int, offset int, excerpt binary"
         return texts.join(runs, "doc_id").mapInArrow(cut_excerpts, schema)

@@ -22,6 +22,12 @@ _STEPS = (_AHEAD[:, None] & _AHEAD).argmax(axis=2)
 _PLACE_IN_COVER = np.cumsum(_COVERED[:PERIOD]) - 1
 
 
+def _order_within(groups: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The order by group and key. Two plain sorts are vectorised, and so several times faster than ``lexsort``."""
+    by_key = np.argsort(keys, stable=keys.itemsize == 1)
+    return by_key[np.sort(groups[by_key] << 32 | np.arange(len(keys))).astype(np.uint32)]
+
+
 class _Ordering:
     """Suffixes in the order known so far. ``first`` marks where groups start, ``tied`` the places in unsplit groups."""
 
@@ -42,7 +48,7 @@ class _Ordering:
         splits = np.zeros(len(group) + 1, bool)
         splits[group[1:][(keys[1:] != keys[:-1]) > opens[1:]]] = True
         moved = np.flatnonzero(splits[group])
-        order, places = moved[np.lexsort((keys[moved], group[moved]))], self.tied[moved]
+        order, places = moved[_order_within(group[moved], keys[moved])], self.tied[moved]
         self.positions[places] = self.positions[self.tied[order]]
         self.first[places[1:]] |= np.diff(keys[order]) != 0
         self.tied = self.tied[~(self.first[self.tied] & self.first[self.tied + 1])]

@@ -2,9 +2,9 @@
 
 One suffix array of the whole corpus would shuffle many bytes for each byte of text. Suffixes are instead dealt into
 shards by the anchor of their first window, so those that share a window meet, and neighbours travel as one excerpt.
-Suffixes whose anchor is unique, and later copies of a whole excerpt, need not travel at all. Each shard builds its
-suffix array blockwise with a difference cover, and of the neighbours in it that share a window the earliest is the
-original. All other suffixes with a recurring anchor are repeats.
+Suffixes whose anchor is unique, and later copies of a whole text or excerpt, need not travel at all. Each shard builds
+the suffix array of those whose window may recur in it, blockwise with a difference cover, and of the neighbours in it
+that share a window the earliest is the original. The others are repeats.
 """
 
 from collections.abc import Iterator
@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.llm.anchors import Winnowing, crowd_size
-from tablesmith.llm.arrays import gram_starts, group_bounds
-from tablesmith.llm.corpus import identified, text_bytes, text_rows
+from tablesmith.llm.arrays import gram_hashes, gram_starts, group_bounds, lists, merge_spans, slices
+from tablesmith.llm.corpus import broadcast_if_few, identified, text_rows
 from tablesmith.llm.groups import Groups, map_groups
 from tablesmith.llm.spans import cut_spans
 from tablesmith.llm.suffix_array import prefix_groups, suffix_buckets
-from tablesmith.llm.texts import flat_bytes, split_bytes
+from tablesmith.llm.texts import CHUNK_BYTES, flat_bytes, split_bytes
 from tablesmith.operators.selection import first_per_key
 from tablesmith.sources.scratch import keeps_only_result, materialize
 
 _CORPUS_ORDER = ("doc_id", "start")
+_SPANS = "doc_id bigint, starts array<int>, ends array<int>"
 
 
 def remove_repeated_bytes(
@@ -49,16 +50,47 @@ def remove_repeated_bytes(
 @keeps_only_result
 def _repeats(texts: DataFrame, winnowing: Winnowing, shard_suffixes: int) -> DataFrame:
     """``(doc_id, starts, ends)``: spans of bytes that together cover a document's repeated windows."""
-    runs = materialize(winnowing.recurring_runs(texts, _widened_bytes, text_bytes(texts)))
-    originals = _original_suffixes(winnowing.excerpts(texts, runs, split_bytes), winnowing, shard_suffixes)
+    digests = materialize(texts.selectExpr("doc_id", "octet_length(text) AS size", "unhex(sha2(text, 256)) AS digest"))
+    copies = materialize(_later_copies(digests.where(F.col("size") >= winnowing.window)))
+    texts = texts.join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti")
+    runs = materialize(winnowing.recurring_runs(texts, _widened_bytes, digests.agg(F.sum("size")).first()[0] or 0))
+    excerpts = winnowing.excerpts(texts, runs, split_bytes, thin=_first_excerpts)
+    listed = runs.join(_original_suffixes(excerpts, winnowing, shard_suffixes), "doc_id", "left")
+    return listed.mapInArrow(partial(_repeated_spans, winnowing.window), _SPANS).unionByName(copies)
 
-    # Repeated windows start where a run starts or originals end, and stop where a run ends or originals start.
-    starts = "sort_array(concat(runs.start, coalesce(original_ends, array())))"
-    stops = "sort_array(concat(transform(runs, run -> run.start + run.count), coalesce(original_starts, array())))"
-    repeats = f"filter(zip_with({starts}, {stops}, (a, b) -> struct(a AS start, b AS stop)), r -> r.start < r.stop)"
-    listed = runs.join(originals, "doc_id", "left").selectExpr("doc_id", f"{repeats} AS repeats")
-    ends = f"transform(repeats, r -> r.stop + {winnowing.window - 1}) AS ends"
-    return listed.selectExpr("doc_id", "repeats.start AS starts", ends)
+
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """The texts that an earlier document has too, each as one span. None of their windows can be an original."""
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    return digests.join(firsts, "doc_id", "left_anti").selectExpr("doc_id", "array(0) AS starts", "array(size) AS ends")
+
+
+def _first_excerpts(excerpts: pa.RecordBatch) -> pa.RecordBatch:
+    """The earliest of equal excerpts. A text that repeats a few bytes over and over has one for each repetition."""
+    excerpts = excerpts.sort_by([(name, "ascending") for name in _CORPUS_ORDER])
+    return excerpts.take(_first_places(excerpts["excerpt"]))
+
+
+def _first_places(values: pa.Array) -> np.ndarray:
+    """Where each distinct value first stands, in ascending order."""
+    return group_bounds(np.maximum.accumulate(values.dictionary_encode().indices.to_numpy()))[:-1]
+
+
+def _repeated_spans(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated windows start where a run starts or originals end, and stop where a run ends or originals start."""
+
+    def placed(column: pa.ListArray, values: pa.Array) -> np.ndarray:
+        return column.value_parent_indices().to_numpy().astype(np.int64) << 32 | values.to_numpy()
+
+    for batch in batches:
+        start, count, _ = batch["runs"].flatten().flatten()
+        runs = placed(batch["runs"], start)
+        first, last = (placed(batch[name], batch[name].flatten()) for name in ("original_starts", "original_ends"))
+        starts, stops = np.sort(np.append(runs, last)), np.sort(np.append(runs + count.to_numpy(), first))
+        starts, stops = merge_spans(starts[starts < stops], stops[starts < stops])
+        bounds = np.searchsorted(starts >> 32, np.arange(len(batch) + 1))
+        starts, ends = (lists(bounds, places.astype(np.int32)) for places in (starts, stops + window - 1))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "starts": starts, "ends": ends})
 
 
 def _widened_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,10 +130,9 @@ def _sort_shards(window: int, with_bytes: bool, shards: Groups) -> Iterator[pa.R
     for parts in shards:
         shard = pa.concat_batches(list(parts))
         data, bounds = flat_bytes(shard["excerpt"])
-        # Excerpts lie in corpus order, so the lowest position of a group is its earliest suffix.
-        buckets = suffix_buckets(data, gram_starts(bounds, window))
-        earliest = [np.minimum.reduceat(bucket, prefix_groups(data, bucket, window)) for bucket in buckets]
-        positions = np.sort(np.concatenate(earliest))
+        # Excerpts lie in corpus order, so the lowest position of a window is its earliest suffix.
+        unique, doubtful = _split_by_hash(data, bounds, window)
+        positions = np.sort(np.append(unique, _earliest_suffixes(data, doubtful, window)))
         excerpt = np.searchsorted(bounds, positions, "right") - 1
         stretches = group_bounds(excerpt, positions - np.arange(len(positions)))
         excerpt, position = excerpt[stretches[:-1]], positions[stretches[:-1]]
@@ -112,3 +143,32 @@ def _sort_shards(window: int, with_bytes: bool, shards: Groups) -> Iterator[pa.R
             spans = zip(position.tolist(), (position + end - start + window - 1).tolist())
             originals = originals.append_column("excerpt", pa.array([data[a:b] for a, b in spans], pa.binary()))
         yield originals
+
+
+def _split_by_hash(data: bytes, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of the windows whose hash no other has, so that they are surely unique, and those of the rest."""
+    units, hashes = np.frombuffer(data, np.uint8), []
+    for some in slices(bounds, CHUNK_BYTES // 8):
+        own = bounds[some.start : some.stop + 1]
+        hashes.append(gram_hashes(units[own[0] : own[-1]].astype(np.uint32), window)[gram_starts(own - own[0], window)])
+    starts = gram_starts(bounds, window)
+    ordered = np.sort(np.concatenate(hashes).astype(np.int64) << 32 | starts)
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = np.diff(ordered >> 32) != 0
+    alone, starts = apart[:-1] & apart[1:], ordered & 0xFFFFFFFF
+    return starts[alone], np.sort(starts[~alone])
+
+
+def _earliest_suffixes(data: bytes, positions: np.ndarray, window: int) -> np.ndarray:
+    """The lowest of the ascending ``positions`` for each window, from a suffix array of just the bytes they cover."""
+    if not len(positions):
+        return positions
+    stretches = group_bounds(positions - np.arange(len(positions)))
+    starts, ends = positions[stretches[:-1]], positions[stretches[1:] - 1] + window
+    pieces = pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.large_binary())
+    firsts = _first_places(pieces)
+    text, bounds = flat_bytes(pieces.take(firsts))
+    buckets = suffix_buckets(text, gram_starts(bounds, window))
+    earliest = np.concatenate([np.minimum.reduceat(bucket, prefix_groups(text, bucket, window)) for bucket in buckets])
+    earliest.sort()
+    return earliest + (starts[firsts] - bounds[:-1])[np.searchsorted(bounds, earliest, "right") - 1]

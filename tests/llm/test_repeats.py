@@ -2,10 +2,12 @@ import random
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablesmith.llm import suffix_dedup
 from tablesmith.llm.anchors import Winnowing
 from tablesmith.llm.arrays import bounds_of
 from tablesmith.llm.substring_dedup import remove_repeated_passages
@@ -75,3 +77,35 @@ def test_runs_hold_every_window_once_and_equal_windows_have_equal_anchors(texts,
             chosen = (key, start + offset - first)
             assert anchors.setdefault(tuple(texts[row][first : first + window]), chosen) == chosen
     assert places == [(row, first) for row, text in enumerate(texts) for first in range(len(text) - window + 1)]
+
+
+def test_copies_and_endless_repetitions_send_few_excerpts(spark, monkeypatch):
+    sent, original_suffixes = [], suffix_dedup._original_suffixes
+
+    def watched(excerpts, *others):
+        sent.append(excerpts.count())
+        return original_suffixes(excerpts, *others)
+
+    monkeypatch.setattr(suffix_dedup, "_original_suffixes", watched)
+    copied = "".join(random.Random(1).choices("abcdefgé ", k=2000))
+    corpus = list(enumerate([copied, "short", copied[:99]] * 40 + ["=" * 5000, "ab" * 3000]))
+    expected = expected_cuts({doc_id: text.encode() for doc_id, text in corpus}, 100, True)
+    result = rows_of(remove_repeated_bytes(documents(spark, corpus)))
+    assert {doc_id: (*counts, list(kept)) for doc_id, *counts, kept in result} == expected
+    assert sent[0] < 50
+
+
+def test_only_suffixes_whose_window_may_recur_are_sorted(monkeypatch):
+    sizes = []
+
+    def watched(data, positions):
+        sizes.append(len(data))
+        return suffix_buckets(data, positions)
+
+    monkeypatch.setattr(suffix_dedup, "suffix_buckets", watched)
+    excerpts = [random.Random(seed).randbytes(130) for seed in range(200)]
+    excerpts.append(excerpts[0][20:] + b"end")
+    shard = pa.record_batch({"doc_id": list(range(201)), "start": [0] * 201, "excerpt": excerpts})
+    (originals,) = suffix_dedup._sort_shards(100, False, [[shard]])
+    assert list(zip(*originals.to_pydict().values())) == [*((n, 0, 31) for n in range(200)), (200, 11, 14)]
+    assert sizes == [110]
