@@ -56,7 +56,7 @@ def judge_statements(
     asked = claims.where(f"turn > {BEFORE_ALL}")
     granted = _grant(asked.where("unsound IS NULL"), claims.where(f"turn = {BEFORE_ALL}"), most, wave_size)
 
-    refused = without_keys(asked, granted, ["turn"])
+    refused = materialize(without_keys(asked, granted, ["turn"]))
     failures = _with_earlier(refused, most, taken=with_keys(granted, refused, ["resource"])).groupBy("turn")
     failures = failures.agg(F.expr(f"min({_failing_row('taken', 'taken')}) AS blocked"))
     return statements.join(failures, "turn", "left").selectExpr(
@@ -81,7 +81,8 @@ def _grant(pending: DataFrame, granted: DataFrame, most: int, wave_size: int) ->
         granted, pending = granted.union(latest), decided.where("commits IS NULL").drop("commits")
         size, before = pending.count(), size
         stalled = not stalled and size > _STALLED * before
-    return granted
+    # Spark would repeat a join with this union for each of its parts, and run them all together in very few tasks.
+    return materialize(granted)
 
 
 def _claims(rows: DataFrame, cap: int | None) -> DataFrame:

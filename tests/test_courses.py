@@ -17,6 +17,7 @@ from tests.support import (
     bytes_added,
     frame,
     only_files_with,
+    physical_plan,
     read_rows,
     rows_of,
 )
@@ -207,6 +208,16 @@ def test_statements_that_all_contest_one_module_are_decided_without_a_walk(spark
     assert_rows(judged, Courses().run_statements(as_dicts("course_changes", rows)))
 
 
+def test_the_plan_of_the_verdicts_does_not_grow_with_a_chain_of_statements(spark, scattered):
+    def joins(length):
+        rows = scripted(*([("insert", "author", n, None), ("insert", "author", n + 1, None)] for n in range(length)))
+        judged = judge_statements(frame(spark, "course_changes", rows), nothing_stored(spark), ALL_RULES)
+        assert_rows(judged.select("statement_id", "committed"), [(n, n % 2 == 0) for n in range(length)])
+        return physical_plan(judged).count("Join")
+
+    assert joins(4) == joins(2)
+
+
 def test_a_statement_sees_its_own_earlier_rows(spark):
     parents = [("insert", "module", None, "1"), *(("insert", "author", aid, None) for aid in range(7))]
     links = [("insert", "link", aid, "1") for aid in range(7)]
