@@ -7,13 +7,14 @@ So a rare full name needs no clue, and a common name needs a rare one. Agreeing
 shared key, never compared pair by pair, and conflicting given names, initials or suffixes are never joined.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesmith.functions.text import fold_name
 from tablesmith.operators.components import label_components
-from tablesmith.operators.joins import lookup, with_keys
+from tablesmith.operators.joins import lookup, union_all
 from tablesmith.operators.ordered import number_rows
+from tablesmith.operators.partitions import deal
 from tablesmith.plans.bibliography.tables import APPEARANCE, NAME
 from tablesmith.sources.scratch import materialize
 
@@ -23,6 +24,8 @@ COLUMNS = ("record_no", "issn_text", "author_entries")
 MAX_NAMESAKES = 0.02
 # In a shorter surname, one different letter makes another name rather than a slip.
 MIN_SLIP_LENGTH = 5
+# The clues under a common name key are spread over lanes of about this many.
+LANE_SIZE = 200_000
 
 # The parts in which two entries of one person cannot differ, if both give them.
 _TRAITS = ("given", "middle", "suffix")
@@ -104,17 +107,27 @@ def _blocks(forms: DataFrame) -> DataFrame:
 
     A key is as common as its most common form, so a slip in a common name does not pass for a rare name.
     """
-    exact = "struct(form_id AS block, TRUE AS whole_name)"
-    abbreviated = "struct(xxhash64(form.surname, form.initial) AS block, FALSE AS whole_name)"
-    shortened = "struct(xxhash64('near', overlay(form.surname, '', cut, 1), form.given) AS block, TRUE AS whole_name)"
-    near = f"""IF(form.given IS NULL OR length(form.surname) < {MIN_SLIP_LENGTH}, array(),
-        array_distinct(transform(sequence(1, length(form.surname) + 1), cut -> {shortened})))"""
-    keys = materialize(forms.selectExpr("*", f"inline(array({exact}, {abbreviated}) || {near})").drop("form"))
-    blocks = keys.groupBy("block").agg(
-        F.expr("max(IF(whole_name, by_name, by_initial)) AS namesakes"),
-        F.expr("count(*) > 1 OR any(block = form_id) AS useful"),
-    )
-    return lookup(keys.select("form_id", "block", "whole_name"), blocks.where("useful"), ["block"], "inner")
+    exact = forms.selectExpr("form_id", "form_id AS block", "TRUE AS whole_name", "by_name AS namesakes")
+    keys = forms.selectExpr("form_id", "xxhash64(form.surname, form.initial) block", "FALSE whole_name", "by_initial")
+    shared = keys.groupBy("block").agg(F.max("by_initial").alias("namesakes"), F.count("*").alias("forms"))
+    abbreviated = lookup(keys, shared.where("forms > 1"), ["block"], "inner")
+    return union_all([exact, abbreviated, _near_spellings(forms)]).select(*exact.columns)
+
+
+def _near_spellings(forms: DataFrame) -> DataFrame:
+    """The keys that several forms share, of a given name and a surname that is whole or lacks one letter.
+
+    Forms travel by given name and the length of such a surname, so that their many keys need no shuffle.
+    """
+    long = forms.select("*", "form.*").where(f"given IS NOT NULL AND len(surname) >= {MIN_SLIP_LENGTH}")
+    sized = long.withColumn("kept", F.expr("explode(array(len(surname), len(surname) - 1))"))
+    dealt = deal(sized, long.agg(F.sum(F.length("surname"))).first()[0] or 0, "given", "kept")
+    shortened = "array_distinct(transform(sequence(1, kept + 1), cut -> overlay(surname, '', cut, 1)))"
+    keys = dealt.withColumn("spelling", F.expr(f"explode(IF(kept = len(surname), array(surname), {shortened}))"))
+    keys = keys.withColumns({"block": F.expr("xxhash64('near', spelling, given)"), "whole_name": F.lit(True)})
+    shared = Window.partitionBy("block", "given", "kept")
+    weighed = keys.withColumns({"namesakes": F.max("by_name").over(shared), "forms": F.count("*").over(shared)})
+    return weighed.where("forms > 1")
 
 
 def _nodes(entries: DataFrame, forms: DataFrame, blocks: DataFrame, max_namesakes: float) -> DataFrame:
@@ -131,35 +144,50 @@ def _nodes(entries: DataFrame, forms: DataFrame, blocks: DataFrame, max_namesake
 
 
 def _agreements(nodes: DataFrame, blocks: DataFrame, max_namesakes: float) -> DataFrame:
-    """Edges among the nodes under each name key and clue that are too rare together to be shared by chance."""
-    clues = nodes.selectExpr("node", "form_id", *_TRAITS, "explode(clues) AS clue")
-    weighed = lookup(clues.distinct(), clues.groupBy("clue").count().where("count > 1"), ["clue"], "inner")
+    """Edges among the nodes under each name key and clue that are too rare together to be shared by chance.
+
+    An entry's co-authors travel to its name keys as one list, and become rows only in the task that compares them.
+    """
     contested = materialize(_contested(blocks, nodes))
-    weighed = weighed.unionByName(_coauthor_clues(with_keys(nodes, contested, ["form_id"]), nodes))
-    telling = weighed.join(contested, "form_id").where(f"namesakes * count <= {max_namesakes * nodes.count()}D")
-    telling = materialize(telling.select("block", "clue", "node", *_TRAITS))
-    centres = telling.groupBy("block", "clue").agg(
-        F.min("node").alias("centre"), F.expr(f"min(node) < max(node) AND NOT ({_CONFLICT}) AS agree")
-    )
-    return lookup(telling, centres.where("agree"), ["block", "clue"], "inner").select("centre", "node")
+    keys = contested.groupBy("form_id").agg(F.collect_list(F.struct("block", "namesakes", "lanes")).alias("keys"))
+    undecided = nodes.select(*APPEARANCE, "node", "form_id", *_TRAITS).join(keys, "form_id")
+    keyed = undecided.join(_record_clues(nodes), "record_no").selectExpr("*", "inline(keys)")
+    telling = f"""filter(weighed, c -> namesakes * c.count <= {max_namesakes * nodes.count()}D
+        AND c.own = (c.position = position) AND pmod(c.clue, lanes) = lane).clue"""
+    laned = keyed.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+    lists = laned.selectExpr("block", "lane", "node", *_TRAITS, f"{telling} AS clues")
+    dealt = deal(lists, contested.agg(F.sum("clues")).first()[0] or 0, "block", "lane")
+    clues = dealt.withColumn("clue", F.explode_outer("clues")).dropna(subset="clue")
+    shared = Window.partitionBy("clue", "block", "lane")
+    differs = ((F.min(trait).over(shared) < F.max(trait).over(shared)).alias(trait) for trait in _TRAITS)
+    met = clues.select(F.min("node").over(shared).alias("centre"), "node", *differs)
+    return met.where(f"centre < node AND ({' OR '.join(_TRAITS)}) IS NOT TRUE").select("centre", "node")
 
 
 def _contested(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The name keys under which more than one node falls. Under the others there is nothing to decide."""
-    extremes = nodes.groupBy("form_id").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    several = blocks.join(extremes, "form_id").groupBy("block").agg(F.expr("min(low) < max(high) AS several"))
-    return with_keys(blocks, several.where("several"), ["block"])
+    """The name keys under which more than one node falls, with their ``lanes``. The others leave nothing to decide."""
+    extremes = nodes.groupBy("form_id").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.expr("sum(others + size(clues)) AS clues")
+    )
+    sized = blocks.join(extremes, "form_id")
+    several = sized.groupBy("block").agg(
+        F.expr("min(low) < max(high) AS several"), F.expr(f"zeroifnull(sum(clues)) div {LANE_SIZE} + 1 AS lanes")
+    )
+    return lookup(sized.select("form_id", "block", "namesakes", "clues"), several.where("several"), ["block"], "inner")
 
 
-def _coauthor_clues(undecided: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every co-author of the ``undecided`` entries who is on another record too, with the ``count`` of that clue.
+def _record_clues(nodes: DataFrame) -> DataFrame:
+    """Each record's clues that recur, ``weighed`` by their ``count``.
 
-    A list is never paired with itself in full: only its undecided entries meet its recurring names.
+    A clue is either the ``own`` one of the entry at its ``position``, or that entry's name as a clue to all the others.
     """
-    listed = nodes.selectExpr("record_no", "position AS other", "as_coauthor AS clue", "others").dropna()
+    clues = nodes.selectExpr(*APPEARANCE, "TRUE AS own", "explode(clues) AS clue")
+    own = lookup(clues, clues.groupBy("clue").count().where("count > 1"), ["clue"], "inner")
+    listed = nodes.selectExpr(*APPEARANCE, "FALSE AS own", "as_coauthor AS clue", "others").dropna()
     uses = listed.groupBy("clue").agg(F.sum("others").alias("count"), F.expr("min(record_no) < max(record_no) recurs"))
-    met = undecided.join(lookup(listed, uses.where("recurs"), ["clue"], "inner"), "record_no")
-    return met.where("position <> other").select("node", "form_id", *_TRAITS, "clue", "count").distinct()
+    names = lookup(listed, uses.where("recurs"), ["clue"], "inner").select(*own.columns)
+    weighed = F.collect_list(F.struct("position", "own", "clue", "count")).alias("weighed")
+    return own.union(names).groupBy("record_no").agg(weighed)
 
 
 def _named(entries: DataFrame) -> DataFrame:

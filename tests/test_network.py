@@ -125,3 +125,20 @@ def test_a_co_author_from_the_middle_of_a_long_list_joins_two_spellings(spark):
     parsed = readable_records(frame(spark, "publication_xml", filler + records), *people.COLUMNS)
     person = {row[3]: row[4] for row in rows_of(people.identify_people(parsed)) if row[2] == "Rare"}
     assert person["Kora"] == person["K"] != person["K Z"]
+
+
+def test_long_lists_of_contested_names_are_never_stored_as_pairs(spark, monkeypatch):
+    stored, materialize = [], people.materialize
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(people, "materialize", watched)
+    monkeypatch.setattr(people, "LANE_SIZE", 50, raising=False)
+    lists = ["".join(author_xml(f"N{n}", fore_name) for n in range(80)) for fore_name in ("Kora", "K")]
+    records = delivered([article_xml(pmid, issn=f"issn {pmid}", authors=own) for pmid, own in enumerate(lists)])
+    parsed = readable_records(frame(spark, "publication_xml", records), *people.COLUMNS)
+    found = people.identify_people(parsed, max_namesakes=2).select("position", "person_id")
+    assert_rows(found, [(n, n) for n in range(1, 81)] * 2)
+    assert max(table.count() for table in stored) <= 2 * 160
