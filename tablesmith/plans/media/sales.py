@@ -10,6 +10,7 @@ from tablesmith.functions.money import TOTAL, line_amount
 from tablesmith.functions.periods import period_bits, periods_in
 from tablesmith.operators.changes import with_unknown_member
 from tablesmith.operators.joins import lookup, union_all
+from tablesmith.operators.partitions import deal
 from tablesmith.operators.selection import top_per_key
 from tablesmith.sources.store import Table, TableStore
 
@@ -38,11 +39,14 @@ def build_revenue_star(
 
     Lines whose genre is not known go to the unknown member, and undated invoices to year 0, month 0.
     """
-    track_genres = tracks.join(genres, "genre_id", "left_semi").select("track_id", "genre_id")
+    track_genres = tracks.join(genres.hint("shuffle_hash"), "genre_id", "left_semi").select("track_id", "genre_id")
     dates = invoices.withColumns(
         {"year": F.zeroifnull(F.year("invoice_date")), "month": F.zeroifnull(F.month("invoice_date"))}
     ).withColumn("periods", period_bits("month"))
-    sold = items.join(track_genres, "track_id", "left").join(dates, "invoice_id")
+    # Lines stream past hashed tracks and invoices. To sort them, a task would have to hold all those of a best seller.
+    size = items.count() + invoices.count()
+    lines = deal(items.join(track_genres.hint("shuffle_hash"), "track_id", "left"), size, "invoice_id")
+    sold = lines.join(deal(dates, size, "invoice_id").hint("shuffle_hash"), "invoice_id")
     # One shuffle serves all periods: a row per month holds the sums, and a row per buyer and year holds
     # the periods in which they bought, as bits.
     per_month, per_buyer = ["genre_id", "year", "month"], ["genre_id", "year", "customer_id"]

@@ -6,10 +6,11 @@ from random import Random
 
 import pytest
 
-from tablesmith.plans.media import baskets, catalogue, discount, people, queries, recommend, sql
+from tablesmith.operators import partitions
+from tablesmith.plans.media import baskets, catalogue, discount, people, queries, recommend, sales, sql
 from tablesmith.sources.inputs import inline_rows
 from tests.conftest import table_set
-from tests.support import assert_matches_sql, assert_rows, frame, read_rows, rows_of, run_duckdb
+from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, read_rows, rows_of, run_duckdb
 
 STATED_IN_SQL = {
     queries.buyers_in_countries: sql.BUYERS_IN_COUNTRIES,
@@ -110,6 +111,26 @@ def test_a_discount_never_compounds_and_follows_the_lines(spark, store):
         assert_rows(store.read(discount.INVOICES).select("invoice_id", "disc_price"), expected)
 
 
+def test_revenue_lines_are_never_sorted_and_more_lines_get_more_tasks(spark, store, scattered, monkeypatch):
+    plans, commit = [], store.commit
+
+    def watched(replace):
+        plans.append(physical_plan(replace[sales.REVENUE]))
+        commit(replace=replace)
+
+    monkeypatch.setattr(store, "commit", watched)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    tables = {
+        "invoice_items": [(n, n % 10, 1, Decimal(2), 1) for n in range(160)],
+        "invoices": [(n, n % 3, datetime(2024, 5, 1), None) for n in range(10)],
+        "tracks": [(1, "Track", None, 7, 1, Decimal(1))],
+        "genres": [(7, "Genre")],
+    }
+    sales.build_revenue_star(*(frame(spark, name, rows) for name, rows in tables.items()), store)
+    assert_rows(store.read(sales.REVENUE), [(7, 2024, period, 160, 320, 3) for period in (5, 13, 15)])
+    assert "SortMergeJoin" not in plans[0] and ", 17)" in plans[0]
+
+
 def test_every_customer_is_offered_ten_unbought_catalogue_tracks(run, data_dir):
     catalogue_tracks = {row["track_id"] for row in read_rows(data_dir, "tracks")}
     customer_of = {row["invoice_id"]: row["customer_id"] for row in read_rows(data_dir, "invoices")}
