@@ -3,21 +3,34 @@
 Customers and playlists are both collections of tracks. Tastes are communities of the graph between
 collections and tracks, found by label propagation that maximises bipartite modularity (Barber and Clark,
 Phys. Rev. E 80, 2009), starting from the albums. Every step is linear in the number of purchases: no track is
-paired with another, and no customer is scored against the whole catalogue.
+paired with another, and no customer is scored against the whole catalogue. The graph is stored once as lists of
+neighbours, so that a vote shuffles a row per purchase only once.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.joins import lookup, union_all, without_keys
 from tablesmith.operators.ordered import Running, running_aggregates
+from tablesmith.operators.partitions import deal
 from tablesmith.operators.selection import first_per_key, top_per_key
+from tablesmith.session import run_together
 from tablesmith.sources.scratch import materialize
 
 # Tastes count as stable once choosing them again raises the modularity, which is at most 1, by no more than this.
 MIN_GAIN = 0.02
 # A taste's shares are smoothed towards overall popularity with the weight of this many collections.
 PRIOR_WEIGHT = 5
+# A track or collection with more neighbours than this has them spread over several lanes of about this size.
+LANE_SIZE = 20_000
+
+# Sorts compare the first key without reading the row, so the one that tells rows apart leads.
+_OWNER = ["owner", "bought"]
 
 
 def recommend_tracks(
@@ -39,16 +52,22 @@ def recommend_tracks(
         playlist_tracks.selectExpr("FALSE", "playlist_id", "track_id")
     )
     first_tastes = tracks.selectExpr("track_id", "coalesce(album_id, xxhash64(track_id)) AS taste")
-    holdings = materialize(collections.distinct().join(first_tastes, "track_id"))
-    tastes = learn_tastes(holdings, min_gain)
-    holdings = holdings.drop("taste").join(tastes, ["bought", "owner"])
-    charts = materialize(_charts(holdings, tastes))
+    held = deal(collections, items.count() + playlist_tracks.count(), *_OWNER, "track_id").distinct()
+    holdings = materialize(held.join(first_tastes.hint("shuffle_hash"), "track_id"))
+    owners, catalogue = run_together(
+        items.sparkSession,
+        partial(_Side, holdings, _OWNER, ["track_id"]),
+        partial(_Side, holdings, ["track_id"], _OWNER, "taste"),
+    )
+    tastes = _learn_tastes(owners, catalogue, min_gain)
+    holdings = owners.lists.join(tastes, _OWNER).selectExpr(*_OWNER, "taste", "degree", "inline(neighbours)")
+    charts = materialize(_charts(deal(holdings, owners.total, "track_id", "taste"), tastes, catalogue.degrees))
 
     own_tastes = tastes.where("bought").selectExpr("owner AS customer_id", "taste")
     readers = union_all([own_tastes, buyers.select("customer_id").distinct()])
-    owned = holdings.where("bought").selectExpr("owner AS customer_id", "track_id", "explode(array(taste, NULL)) taste")
+    owned = holdings.where("bought").selectExpr("owner AS customer_id", "degree", "track_id", "taste")
     offers = lookup(_free_places(readers, owned, charts, places), charts, ["taste", "place"], "inner")
-    scored = offers.groupBy("customer_id", "track_id").agg(
+    scored = deal(offers, owners.total, "customer_id").groupBy("customer_id", "track_id").agg(
         F.max("score").alias("score"),
         F.expr("IF(max(IF(taste IS NULL, NULL, score)) = max(score), 'taste', 'popularity') AS basis"),
     )
@@ -56,32 +75,79 @@ def recommend_tracks(
     return best.select("customer_id", "rank", "track_id", "score", "basis")
 
 
-def learn_tastes(holdings: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
-    """The ``taste`` of each collection, from holdings that carry a first taste of their track.
+class _Side:
+    """The collections or the tracks: their ``degrees``, and ``lists`` of their ``neighbours`` on the other side."""
+
+    def __init__(self, holdings: DataFrame, keys: list[str], other: list[str], *carried: str):
+        self.keys, self.total = keys, max(holdings.count(), 1)
+        self.degrees = materialize(holdings.dropna(subset=other).groupBy(*keys).agg(F.count("*").alias("degree")))
+        dealt, group = self._dealt(holdings, *other), [*keys, "lane", *carried]
+        schema = dealt.select(*group, *(F.array(name).alias(name) for name in other)).schema.toNullable()
+        lists = dealt.mapInArrow(partial(_list_neighbours, group, other), schema)
+        neighbours = F.arrays_zip(*other).alias("neighbours")
+        self.lists = materialize(lists.select(*keys, *carried, neighbours, F.size(other[0]).alias("n")))
+
+    def vote(self, lists: DataFrame) -> DataFrame:
+        """Each member takes the taste that it meets most often beyond chance, in the other side's ``lists``."""
+        volumes = lists.groupBy("taste").agg(F.sum("n").alias("volume"))
+        votes = lookup(lists, volumes, ["taste"], "inner").selectExpr("inline(neighbours)", "taste", "volume")
+        dealt = self._dealt(votes, "taste")
+        schema = dealt.selectExpr(*self.keys, "taste", "degree", "0D AS surplus").schema.toNullable()
+        chosen = dealt.mapInArrow(partial(_count_votes, self.keys, self.total), schema)
+        return materialize(first_per_key(chosen, self.keys, [F.desc("surplus"), "taste"]))
+
+    def _dealt(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Bring each member's rows together. A hub's are spread over lanes by ``by``, and so carry its ``degree``."""
+        hubs = F.broadcast(self.degrees.where(f"degree >= {LANE_SIZE}"))
+        sized = rows.join(hubs, self.keys, "left").withColumn("degree", F.zeroifnull("degree"))
+        lane = F.pmod(F.xxhash64(*by), F.expr(f"degree div {LANE_SIZE} + 1"))
+        return deal(sized.withColumn("lane", lane), self.total, *self.keys, "lane")
+
+
+def _list_neighbours(group: list[str], other: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        lists = pa.Table.from_batches(held).group_by(group, use_threads=False).aggregate([(c, "list") for c in other])
+        yield from lists.rename_columns([*group, *other]).to_batches()
+
+
+def _count_votes(keys: list[str], total: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each member's best taste among one task's votes; a tie goes to the lowest."""
+    if not (held := list(batches)):
+        return
+    votes, member = pa.concat_batches(held), 0
+    for key in keys:
+        codes = votes[key].dictionary_encode("encode")
+        member = member * len(codes.dictionary) + codes.indices.to_numpy().astype(np.int64)
+    tastes, taste = np.unique(votes["taste"].to_numpy(), return_inverse=True)
+    order = np.argsort(pairs := member * len(tastes) + taste)
+    starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    rows, counts = order[starts], np.diff(starts, append=len(order))
+
+    opens = np.diff(member[rows], prepend=-1) != 0
+    firsts, voter = np.flatnonzero(opens), np.cumsum(opens) - 1
+    degree = np.maximum(np.add.reduceat(counts, firsts)[voter], votes["degree"].to_numpy()[rows])
+    surplus = counts - degree * (votes["volume"].to_numpy()[rows] / total)
+    tied = np.flatnonzero(surplus == np.maximum.reduceat(surplus, firsts)[voter])
+    best = tied[np.diff(voter[tied], prepend=-1) != 0]
+    chosen = {name: votes[name].take(rows[best]) for name in (*keys, "taste")}
+    yield pa.record_batch({**chosen, "degree": degree[best], "surplus": surplus[best]})
+
+
+def _learn_tastes(owners: _Side, catalogue: _Side, min_gain: float) -> DataFrame:
+    """The ``taste`` and ``degree`` of each collection, from tracks that carry a first taste.
 
     Tracks and collections choose in turn until the modularity rises by no more than ``min_gain``.
     """
-    owner, total = ["bought", "owner"], max(holdings.count(), 1)
-    links = holdings.drop("taste")
-    tastes, reached = _vote(holdings, owner, total), -1.0
-    while (modularity := (tastes.agg(F.sum("surplus")).first()[0] or 0) / total) > reached + min_gain:
-        of_tracks = _vote(links.join(tastes, owner), ["track_id"], total)
-        tastes, reached = _vote(links.join(of_tracks, "track_id"), owner, total), modularity
+    tastes, reached = owners.vote(catalogue.lists), -1.0
+    while (modularity := (tastes.agg(F.sum("surplus")).first()[0] or 0) / owners.total) > reached + min_gain:
+        of_tracks = catalogue.vote(owners.lists.join(tastes, _OWNER))
+        tastes, reached = owners.vote(catalogue.lists.drop("taste").join(of_tracks, "track_id")), modularity
     return tastes.drop("surplus")
 
 
-def _vote(holdings: DataFrame, voter: list[str], total: int) -> DataFrame:
-    """Each voter takes the taste that it meets most often beyond what chance would give."""
-    votes = materialize(holdings.groupBy(*voter, "taste").count())
-    spread = lookup(votes, votes.groupBy("taste").agg(F.sum("count").alias("volume")), ["taste"], "inner")
-    spread = lookup(spread, votes.groupBy(*voter).agg(F.sum("count").alias("degree")), voter, "inner")
-    spread = spread.withColumn("surplus", F.expr(f"count - degree * (volume / {total})"))
-    return materialize(first_per_key(spread, voter, [F.desc("surplus"), "taste"]).select(*voter, "taste", "surplus"))
-
-
-def _charts(holdings: DataFrame, tastes: DataFrame) -> DataFrame:
+def _charts(holdings: DataFrame, tastes: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each taste's tracks, and under a null taste all held tracks, with ``score`` and ``place`` from 0."""
-    popular = holdings.groupBy("track_id").agg((F.count("*") / max(tastes.count(), 1)).alias("score"))
+    popular = tracks.select("track_id", (F.col("degree") / max(tastes.count(), 1)).alias("score"))
     sizes = tastes.groupBy("taste").agg(F.count("*").alias("size"))
     liked = holdings.groupBy("taste", "track_id").count().where("count > 1")
     # One holder says nothing about a taste, since every collection has tracks of its own.
@@ -94,10 +160,10 @@ def _charts(holdings: DataFrame, tastes: DataFrame) -> DataFrame:
 def _free_places(readers: DataFrame, owned: DataFrame, charts: DataFrame, places: int) -> DataFrame:
     """For each customer and chart, the first ``places`` places whose track they do not own, however far down."""
     reader = ["customer_id", "taste"]
-    taken = lookup(owned, charts, ["taste", "track_id"], "inner").select(*reader, "place")
-    reach = owned.groupBy(*reader).count()
-    taken = lookup(taken, reach, reader, "inner").where(f"place < count + {places}").drop("count")
-    skipped = running_aggregates(taken, reader, ["place"], earlier=Running("sum", "1"))
+    liked = owned.join(charts.hint("shuffle_hash"), ["track_id", "taste"])
+    popular = owned.drop("taste").join(charts.where("taste IS NULL").hint("shuffle_hash"), "track_id")
+    taken = liked.unionByName(popular).where(f"place < degree + {places}").select(*reader, "place")
+    skipped = running_aggregates(materialize(taken), reader, ["place"], earlier=Running("sum", "1"))
     skipped = materialize(skipped.where(f"place - earlier < {places}"))
     first = readers.selectExpr(*reader, f"explode(sequence(0L, {places - 1})) AS place")
     return without_keys(first.union(skipped.selectExpr(*reader, f"earlier + {places}")), skipped, [*reader, "place"])

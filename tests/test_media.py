@@ -159,3 +159,25 @@ def test_recommendations_find_held_out_purchases_far_better_than_popularity(spar
     offered = set(rows_of(recommend.recommend_tracks(*frames, 10).select("customer_id", "track_id")))
     popular = {track for track, _ in Counter(track for _, track in kept).most_common(11)}
     assert len(held_out & offered) > 0.6 * len(held_out) > 10 * sum(track in popular for _, track in held_out)
+
+
+def test_votes_store_a_row_per_voter_and_lanes_change_no_offer(spark, monkeypatch):
+    random, stored, materialize = Random(2), [], recommend.materialize
+    bought = [(customer, track) for customer in range(60) for track in [0, *random.sample(range(1, 400), 30)]]
+    tables = {
+        "invoice_items": [(n, *pair, Decimal(1), 1) for n, pair in enumerate(bought)],
+        "invoices": [(n, n, None, None) for n in range(60)],
+        "tracks": [(track, "Track", track // 2, None, 1, Decimal(1)) for track in range(400)],
+        "playlist_tracks": [(1, "List", track) for track in range(50)],
+    }
+    frames = [frame(spark, name, rows) for name, rows in tables.items()]
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(recommend, "materialize", watched)
+    offers = rows_of(recommend.recommend_tracks(*frames, 3, min_gain=1))
+    assert sum(table.count() > 0.8 * len(bought) for table in stored) == 1
+    monkeypatch.setattr(recommend, "LANE_SIZE", 7)
+    assert_rows(recommend.recommend_tracks(*frames, 3, min_gain=1), offers)
