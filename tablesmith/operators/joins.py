@@ -12,6 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most this many words of 64 bits, however many keys it stands for.
+SIEVE_WORDS = 1 << 19
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``table``, which has one row per key. A null key matches a null key."""
@@ -37,6 +40,21 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose key may occur in ``other`` and those whose key does not.
+
+    Only a bitmap of bounded size is broadcast, with a bit set for the hash of each key. So a join of a large table with
+    a batch has to move only the first part, and stays exact.
+    """
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+    sieve = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(is_set).drop("_word", "_bits"), marked.where(~is_set).drop("_word", "_bits")
+
+
 def flag_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``: whether the row's key occurs in ``other``."""
     present = other.select(*keys).distinct().withColumn(name, F.lit(True))

@@ -27,6 +27,8 @@ def around_keys(batch: DataFrame, column: str, most_ranges: int = MOST_RANGES) -
 
     The values are cut at their widest gaps into at most ``most_ranges`` ranges. So a batch of recent keys with a few
     late ones, or of several distant neighbourhoods, does not cover what lies between them, however many keys it has.
+    Gaps so narrow that together they add under a quarter to the ranges are left in: keys that lie all over a table
+    would otherwise give a long condition that is slow for every row and skips nothing.
     """
     kind = batch.schema[column].dataType
     found = _candidates(batch.select(F.col(column).alias("key")), most_ranges)
@@ -42,6 +44,8 @@ def around_keys(batch: DataFrame, column: str, most_ranges: int = MOST_RANGES) -
     if keys:
         gaps = (gap for gap in _gaps(keys) if gap.width > 1 or not isinstance(kind, IntegralType))
         cuts = sorted(nlargest(most_ranges - 1, gaps, key=attrgetter("width")))
+        covered = keys[-1].position - keys[0].position - sum(cut.width for cut in cuts)
+        cuts = [cut for cut in cuts if 4 * most_ranges * cut.width >= covered]
         lows, highs = [keys[0].text, *(cut.above for cut in cuts)], [*(cut.below for cut in cuts), keys[-1].text]
         condition = F.expr(within(list(zip(map(literal, lows), map(literal, highs)))))
     return condition | F.isnull(column) if len(found) > len(keys) else condition

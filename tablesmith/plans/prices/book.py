@@ -1,13 +1,16 @@
 """The stored prices and their journal. Each job is one commit, so they always agree on what has committed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesmith.functions.dates import month_start
 from tablesmith.operators.changes import add_by_key
-from tablesmith.operators.joins import union_all, unseen, with_keys, without_keys
+from tablesmith.operators.joins import sift, union_all, unseen, with_keys, without_keys
 from tablesmith.operators.ordered import number_rows
 from tablesmith.plans.prices.settle import PRICE, REQUEST, settle_requests
+from tablesmith.session import run_together
 from tablesmith.sources.inputs import SCHEMAS
 from tablesmith.sources.scratch import frees_scratch, materialize
 from tablesmith.sources.store import Table, TableStore, Writes
@@ -37,15 +40,20 @@ def apply_requests(
     """Apply the requests that the store has not seen, journal the commits and report the failures.
 
     ``tracks`` and ``items`` give the starting prices of a new store. After that only the key ranges that the requests
-    name are read, and only the files that they change are written.
+    name are read, and only the files that they change are written. Rows that no request names are sifted out before
+    any join.
     """
     store.create(JOURNAL, FAILED)
     seeded = TRACKS in store
     seen = union_all(store.read(log, requests, by="request_id").select("request_id") for log in (JOURNAL, FAILED))
     fresh = materialize(unseen(requests.distinct(), seen, "request_id")) if seeded else requests
-    prices = {TRACKS: tracks, ITEMS: items}
-    if seeded:
-        prices = {table: materialize(with_keys(store.read(table, near=fresh), fresh, table.key)) for table in prices}
+    start, others = {TRACKS: tracks, ITEMS: items}, {}
+
+    def asked_for(table: Table) -> DataFrame:
+        rows, others[table] = sift(store.read(table, near=fresh) if seeded else start[table], fresh, table.key)
+        return materialize(rows)
+
+    prices = dict(zip(start, run_together(store.spark, *(partial(asked_for, table) for table in start))))
     outcomes = settle_requests(fresh, *prices.values(), own_lines_only)
 
     commits = outcomes.where("reason IS NULL").withColumn("change_date", F.to_date("requested_at"))
@@ -54,7 +62,9 @@ def apply_requests(
     if seeded:
         store.commit(append=logged, upsert=_repriced(prices, entries, "inner"))
     else:
-        store.commit(append=logged, replace=_repriced(prices, entries, "left"))
+        repriced = _repriced(prices, entries, "left")
+        kept = {table: rows.withColumn("unit_price", F.col("unit_price").cast(PRICE)) for table, rows in others.items()}
+        store.commit(append=logged, replace={table: repriced[table].unionByName(kept[table]) for table in start})
 
 
 def _repriced(prices: Writes, entries: DataFrame, how: str) -> Writes:

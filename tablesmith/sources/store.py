@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesmith.operators.joins import union_all, with_keys, without_keys
+from tablesmith.operators.joins import sift, union_all, with_keys, without_keys
 from tablesmith.operators.ordered import last_id
 from tablesmith.operators.ranges import around_keys
 from tablesmith.session import run_together
@@ -227,13 +227,16 @@ class TableStore:
         batches, sizes = zip(*map(materialize_sized, keyed.values()))
         keys = union_all(batch.select(*entry.key) for batch in batches)
         affected = self._files_with(entry, keys)
-        rows = self._scan(entry, affected)
+        rows, untouched = self._scan(entry, affected), []
+        if self._is_large(entry, affected):
+            rows, *untouched = sift(rows, keys, entry.key)
         for mode, batch in zip(keyed, batches):
             rows = union_all([without_keys(rows, batch, entry.key), *([batch] if mode == "upsert" else [])])
 
         jobs = [partial(self._write, entry, without_keys(more, keys, entry.key)) for more in added]
         if affected or "upsert" in keyed:
-            jobs.append(partial(self._write, entry, rows, sum(map(entry.files.get, affected)) + sum(sizes)))
+            size = sum(map(entry.files.get, affected)) + sum(sizes)
+            jobs.append(partial(self._write, entry, union_all([rows, *untouched]), size))
         written = run_together(self.spark, *jobs)
         return entry.swapping(affected, {path: size for files in written for path, size in files.items()})
 
@@ -242,6 +245,8 @@ class TableStore:
         if not entry.files:
             return []
         stored = self._scan_near(entry, keys, entry.key[0]).withColumn("_file", F.col("_metadata.file_name"))
+        if self._is_large(entry, entry.files):
+            stored, _ = sift(stored, keys, entry.key)
         names = {name for (name,) in with_keys(stored, keys, entry.key).select("_file").distinct().collect()}
         return [path for path in entry.files if path.rpartition("/")[2] in names]
 
@@ -275,7 +280,10 @@ class TableStore:
     def _scan_near(self, entry: _Entry, batch: DataFrame, column: str) -> DataFrame:
         """A table of less than one full file is read sooner than the batch's ranges are found."""
         rows = self._scan(entry, entry.files)
-        return rows.where(around_keys(batch, column)) if sum(entry.files.values()) > self._file_bytes else rows
+        return rows.where(around_keys(batch, column)) if self._is_large(entry, entry.files) else rows
+
+    def _is_large(self, entry: _Entry, paths: Iterable[str]) -> bool:
+        return sum(map(entry.files.get, paths)) > self._file_bytes
 
     def _last_id(self, entry: _Entry) -> int:
         """Only the latest write can hold ids that are not recorded yet, so Spark skips all older files."""

@@ -4,7 +4,9 @@ from random import Random
 
 import pytest
 
+from tablesmith.operators import joins
 from tablesmith.plans.prices import book, queries, settle, slices, sql
+from tablesmith.sources import store as stores
 from tablesmith.sources.filesystem import Location
 from tablesmith.sources.store import TableStore
 from tests.models.changes import Prices
@@ -162,3 +164,27 @@ def test_slices_whose_failures_concern_different_lines_are_walked_side_by_side(s
     expected = [(line, None if line % 3 else 10_001 + line // 3) for line in range(300)]
     assert_rows(settled.select("request_id", "track_price"), expected)
     assert list(map(len, walked)) == [1, 8, 21]
+
+
+def test_scattered_requests_join_only_the_lines_that_they_name(spark, store, file_bytes, monkeypatch):
+    joined, settle_requests, without_keys = [], book.settle_requests, stores.without_keys
+
+    def settling(requests, tracks, items, own_lines_only):
+        joined.append(items.count())
+        return settle_requests(requests, tracks, items, own_lines_only)
+
+    def replacing(rows, batch, keys):
+        joined.append(rows.count())
+        return without_keys(rows, batch, keys)
+
+    monkeypatch.setattr(book, "settle_requests", settling)
+    monkeypatch.setattr(stores, "without_keys", replacing)
+    # So small a sieve lets through many lines that no request names, which must keep their price too.
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 16, raising=False)
+    tracks = three_tracks(spark)[1]
+    items = spark.range(30_000).selectExpr("int(id) AS invoice_line_id", "1L AS track_id", "1.00 AS unit_price")
+    for first in (0, 1):
+        requests = [(first * 30_000 + line, START, 1, line, Decimal(first + 1)) for line in range(first, 30_000, 1000)]
+        book.apply_requests(frame(spark, "price_requests", requests), tracks, items, store, own_lines_only=True)
+    assert_rows(store.read(book.ITEMS).groupBy("unit_price").count(), [(1, 29_940), (2, 30), (3, 30)])
+    assert 30 < max(joined) < 1500

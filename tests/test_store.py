@@ -153,3 +153,10 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, store):
     with pytest.raises(FileExistsError):
         stale.commit(replace={ITEMS: items(spark, b=2)})
     assert_rows(TableStore(spark, store.root).read(ITEMS), [(1, "a")])
+
+
+def test_keys_that_lie_all_over_give_a_short_condition(spark):
+    keys = spark.range(0, 1_000_000, 50).union(spark.range(5_000_000, 5_000_001))
+    condition = around_keys(keys, "id")
+    assert str(condition).count(">=") == 3
+    assert spark.range(6_000_000).where(condition).count() == 999_951 + 1
